@@ -11,7 +11,7 @@ from grantscope.functions.json_values import computed_once
 from grantscope.functions.times import days_before
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.usage import by_principal, last_activity
-from grantscope.primitives.joins import join_skewed, stack
+from grantscope.primitives.joins import join_skewed, large, stack
 from grantscope.workspace import checkpoint, checkpoint_counting
 
 Policy = list[str]
@@ -45,7 +45,7 @@ def service_needs(audited: DataFrame, services: DataFrame, activity: DataFrame,
     service = F.col("service_namespace")
     used = F.col("last_event_time") >= days_before(as_of, F.col("threshold_days"))
     return (
-        audited.join(evidence, list(PRINCIPAL), "left")
+        audited.join(large(evidence), list(PRINCIPAL), "left")
         .groupBy(*PRINCIPAL)
         .agg(
             F.sort_array(F.collect_set(F.when(used, service))).alias("used"),

@@ -24,10 +24,12 @@ def triage_scores(findings: DataFrame, accounts: DataFrame, train_before: dateti
         .when(F.col("updated_at") < instant(train_before), "train")
         .otherwise("test")
     )
-    owned = join_skewed(findings, account_settings(accounts).select("account_id", "environment"), ["account_id"], "left")
+    environments = account_settings(accounts).select("account_id", "environment")
+    owned = join_skewed(findings, environments, ["account_id"], "left")
     described = owned.withColumns({"grantee": principal_account(F.col("principal")), "data_split": split})
     described = checkpoint(flag_registered(described, accounts, "grantee", "grantee_registered"))
-    score = learn_probability(described.where("data_split = 'train'"), _features(), F.col("review_label") == "unintended")
+    examples = described.where("data_split = 'train'")
+    score = learn_probability(examples, _features(), F.col("review_label") == "unintended")
     return described.select("finding_id", "data_split", score.alias("unintended_score"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from grantscope.functions.times import DAY, Moment, days_before, iso_text, whole_units
 from grantscope.operators.accounts import DEFAULT_THRESHOLD_DAYS
 from grantscope.operators.inventory import PRINCIPAL
+from grantscope.primitives.joins import large
 
 GRANT = (*PRINCIPAL, "service_namespace")
 """The key of one principal's permission to use one service."""
@@ -39,10 +40,10 @@ def attach_service_access(principals: DataFrame, jobs: DataFrame | None, service
     if jobs is None:
         checked = principals.withColumn("error", F.lit(None).cast("string"))
     else:
-        checked = principals.join(jobs.select(*PRINCIPAL, "error"), list(PRINCIPAL), "left")
+        checked = principals.join(large(jobs.select(*PRINCIPAL, "error")), list(PRINCIPAL), "left")
     held = services.withColumnsRenamed({"account_id": "_account_id", "entity_arn": "_entity_arn"})
     holds = F.expr("account_id = _account_id AND entity_arn = _entity_arn AND error IS NULL")
-    return checked.join(held, holds, "left").drop("_account_id", "_entity_arn")
+    return checked.join(large(held), holds, "left").drop("_account_id", "_entity_arn")
 
 
 def granted_only(attached: DataFrame) -> DataFrame:

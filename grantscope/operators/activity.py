@@ -10,13 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.arns import arn_account
-from grantscope.functions.times import HOUR, MINUTE, WEEK, days_before, elapsed, instant, time_slice, utc_date, whole_units
+from grantscope.functions.times import (
+    HOUR,
+    MINUTE,
+    WEEK,
+    days_before,
+    elapsed,
+    instant,
+    time_slice,
+    utc_date,
+    whole_units,
+)
 from grantscope.operators.access import access_status
 from grantscope.operators.accounts import account_settings, attach_account_settings, flag_registered
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.resource_settings import ACCESS_KEY, account_security, with_settings
 from grantscope.primitives.graphs import chain_ends
-from grantscope.primitives.joins import first_per_key, join_skewed
+from grantscope.primitives.joins import first_per_key, join_skewed, large
 from grantscope.primitives.timelines import as_of_join, long_gaps
 from grantscope.workspace import checkpoint
 
@@ -104,13 +114,14 @@ def retired_key_activity(activity: DataFrame, items: DataFrame) -> DataFrame:
         )
     )
     # Only calls after a key's first retirement can qualify, which is a sliver of the log.
-    retired = states.where("state.retirement IS NOT NULL").groupBy("access_key_id").agg(F.min("state.at").alias("since"))
-    suspects = (
-        join_skewed(activity, retired, ["access_key_id"])
+    retirements = states.where("state.retirement IS NOT NULL")
+    first_retired = retirements.groupBy("access_key_id").agg(F.min("state.at").alias("since"))
+    calls = checkpoint(
+        join_skewed(activity, first_retired, ["access_key_id"])
         .where("event_time >= since")
         .withColumn("succeeded", F.isnull("error_code"))
+        .transform(distinct_events, "account_id", "access_key_id", "entity_arn", "event_time", "succeeded")
     )
-    calls = checkpoint(distinct_events(suspects, "account_id", "access_key_id", "entity_arn", "event_time", "succeeded"))
     return (
         as_of_join(calls, states, ["access_key_id"], "event_time")
         .where("state.retirement IS NOT NULL")
@@ -154,7 +165,7 @@ def session_origins(activity: DataFrame) -> DataFrame:
     return (
         sessions.select("node", "resource_arn")
         .join(chain_ends(sessions), "node")
-        .join(calls, "node", "left")
+        .join(large(calls), "node", "left")
         .selectExpr(
             "node AS issued_key_id",
             "resource_arn AS role_arn",

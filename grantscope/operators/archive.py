@@ -158,7 +158,9 @@ def unused_permission_trend(runs: DataFrame, as_of: datetime, weeks: int = 52) -
     )
 
 
-def missed_runs(runs: DataFrame, accounts: DataFrame, as_of: datetime, period: int = WEEK, grace: int = DAY) -> DataFrame:
+def missed_runs(
+    runs: DataFrame, accounts: DataFrame, as_of: datetime, period: int = WEEK, grace: int = DAY
+) -> DataFrame:
     """Stretches in which an account that should publish did not: ``SKIPPED``, ``OVERDUE`` or ``NEVER``."""
     publishing = account_settings(accounts).where("reports_bucket IS NOT NULL")
     observed = runs.selectExpr("account_id", "generated_at AS at").where(F.col("at") <= instant(as_of))

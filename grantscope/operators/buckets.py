@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from grantscope.operators.compliance import compliance_of
 from grantscope.operators.resource_settings import BUCKET, PUBLIC_ACCESS_FLAGS, if_readable, with_settings
 from grantscope.operators.statements import names_action
+from grantscope.primitives.joins import large
 
 _SECURE_TRANSPORT = "$.Bool['aws:SecureTransport']"
 
@@ -38,7 +39,7 @@ def bucket_baseline(current: DataFrame, statements: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        buckets.join(guarded, ["account_id", "bucket_arn"], "left")
+        buckets.join(large(guarded), ["account_id", "bucket_arn"], "left")
         .fillna(False, "tls_only")
         .withColumn("compliance", compliance_of(~F.expr("versioned AND encrypted AND public_blocked AND tls_only")))
     )

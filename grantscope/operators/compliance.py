@@ -22,7 +22,7 @@ from grantscope.operators.resource_settings import (
     if_readable,
     with_settings,
 )
-from grantscope.primitives.joins import stack
+from grantscope.primitives.joins import large, stack
 from grantscope.primitives.timelines import collapse_runs
 
 COMPLIANT = "COMPLIANT"
@@ -92,7 +92,7 @@ def compliance_of(breach: Column) -> Column:
 
 
 def _security_of(accounts: DataFrame, current: DataFrame) -> DataFrame:
-    return accounts.select("account_id").join(account_security(current), "account_id", "left")
+    return accounts.select("account_id").join(large(account_security(current)), "account_id", "left")
 
 
 def account_rules(accounts: DataFrame, current: DataFrame, *rule_names: str) -> DataFrame:
@@ -147,7 +147,7 @@ def rule_user_no_policies(accounts: DataFrame, current: DataFrame, principals: D
     recorded = with_settings(current, USER).select(
         "account_id", F.col("resource_id").alias("entity_arn"), _direct_policies().alias("direct_policies")
     )
-    return users.join(recorded, list(inventory.PRINCIPAL), "left").select(
+    return users.join(large(recorded), list(inventory.PRINCIPAL), "left").select(
         *inventory.PRINCIPAL, "direct_policies", compliance_of(F.col("direct_policies") > 0).alias("compliance")
     )
 

@@ -10,6 +10,7 @@ from grantscope.operators.access import access_status
 from grantscope.operators.accounts import attach_account_settings, flag_registered, in_registered_accounts
 from grantscope.operators.statements import STATEMENT, allow_statements, lower_case_actions
 from grantscope.operators.usage import calls_until
+from grantscope.primitives.joins import large
 
 SHARING_POLICY_KINDS = ("resource", "trust")
 
@@ -75,7 +76,7 @@ def share_usage(findings: DataFrame, activity: DataFrame, accounts: DataFrame, a
         .groupBy(*share)
         .agg(F.count_distinct("event_id").alias("calls"), F.max("event_time").alias("last_used_at"))
     )
-    shares = findings.where("NOT is_public").select(*share).distinct().join(uses, share, "left")
+    shares = findings.where("NOT is_public").select(*share).distinct().join(large(uses), share, "left")
     return attach_account_settings(shares, accounts, "threshold_days").select(
         *share,
         F.zeroifnull("calls").alias("calls"),

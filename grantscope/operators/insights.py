@@ -7,21 +7,13 @@ without services. Both carry the principal's inventory columns and its account's
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions.times import DAY, days_before, shifted, whole_units
-from grantscope.operators.access import (
-    GRANT,
-    NEVER_ACCESSED,
-    UNUSED,
-    USED,
-    access_status,
-    has_status,
-    status_counts,
-)
+from grantscope.operators.access import GRANT, USED, access_status, has_status, status_counts
 from grantscope.operators.inventory import PRINCIPAL, ROLE, USER
-from grantscope.primitives.joins import join_skewed, stack, total
+from grantscope.primitives.joins import join_skewed, large, stack, total
 
 THRESHOLDS_TO_COMPARE = (30, 60, 90, 180, 365)
 
@@ -137,30 +129,22 @@ def access_changes(granted: DataFrame, jobs: DataFrame, baseline: DataFrame) ->
 
     Principals whose job failed this time are left out: their permissions are unknown, not gone.
     """
-    ranked = F.lit([NEVER_ACCESSED, UNUSED, USED])
-
-    def rank_as(name: str) -> Column:
-        return F.array_position(ranked, F.col("status")).cast("int").alias(name)
-
     sides = [
-        baseline.select(*GRANT, rank_as("old")).dropna(),
-        granted.select(*GRANT, rank_as("new")),
+        baseline.selectExpr(*GRANT, "status AS old_status").dropna(),
+        granted.selectExpr(*GRANT, "status AS new_status"),
     ]
+    # Of a service listed twice the most active status counts, which is also the greatest as text.
     differences = (
         stack(sides)
         .groupBy(*GRANT)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        .where(~F.equal_null("old", "new"))
-        .join(jobs.where("error IS NOT NULL"), list(PRINCIPAL), "left_anti")
+        .agg(F.max("old_status").alias("old_status"), F.max("new_status").alias("new_status"))
+        .where(~F.equal_null("old_status", "new_status"))
+        .join(large(jobs.where("error IS NOT NULL")), list(PRINCIPAL), "left_anti")
     )
     baseline_times = baseline.groupBy("account_id").agg(F.max("generated_at").alias("baseline_at"))
-    kind = F.when(F.isnull("old"), "ADDED").when(F.isnull("new"), "REMOVED").otherwise("CHANGED")
+    kind = F.when(F.isnull("old_status"), "ADDED").when(F.isnull("new_status"), "REMOVED").otherwise("CHANGED")
     return join_skewed(differences, baseline_times, ["account_id"]).select(
-        *GRANT,
-        "baseline_at",
-        F.element_at(ranked, F.col("old")).alias("old_status"),
-        F.element_at(ranked, F.col("new")).alias("new_status"),
-        kind.alias("change_kind"),
+        *GRANT, "baseline_at", "old_status", "new_status", kind.alias("change_kind")
     )
 
 
@@ -173,7 +157,7 @@ def report_log_reconciliation(granted: DataFrame, last_uses: DataFrame, as_of: d
     return (
         granted.groupBy(*GRANT, "threshold_days")
         .agg(F.max("last_authenticated").alias("reported_at"))
-        .join(last_uses.withColumnRenamed("last_event_time", "logged_at"), list(GRANT), "left")
+        .join(large(last_uses.withColumnRenamed("last_event_time", "logged_at")), list(GRANT), "left")
         .where(in_report != in_log)
         .select(*GRANT, "reported_at", "logged_at", verdict.alias("verdict"))
     )

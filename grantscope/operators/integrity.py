@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.arns import is_account_id
 from grantscope.operators.deliveries import path_account
-from grantscope.primitives.joins import join_skewed, stack
+from grantscope.primitives.joins import join_skewed, large, stack
 
 VALID = "VALID"
 MODIFIED = "MODIFIED"
@@ -63,6 +63,6 @@ def manifest_chain(manifest: DataFrame) -> DataFrame:
     return (
         join_skewed(entries, predecessors, ["previous_path"], "left")
         .select("file_path", "previous_path", link_state.alias("link_state"))
-        .join(successors, "file_path", "left")
+        .join(large(successors), "file_path", "left")
         .fillna(0, "successors")
     )

@@ -10,6 +10,7 @@ from grantscope.operators.grants import match_actions
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.statements import OWNER, STATEMENT, allow_statements, statement_list
 from grantscope.operators.usage import held_by, with_recent_call
+from grantscope.primitives.joins import large
 
 
 def statement_proposals(
@@ -63,7 +64,7 @@ def proposed_documents(proposals: DataFrame, policies: DataFrame) -> DataFrame:
 
     document = _with_member(F.col("document"), "Statement", F.to_variant_object("remaining"))
     return (
-        js.with_document(policies.join(edits, "policy_id"), "policy_text")
+        js.with_document(policies.join(large(edits), "policy_id"), "policy_text")
         .withColumn("remaining", F.array_compact(F.transform(statement_list("document"), edited)))
         .select(
             "policy_id",

@@ -10,7 +10,7 @@ from grantscope.operators.access import SERVICE_LISTS
 from grantscope.operators.accounts import account_settings
 from grantscope.operators.inventory import ROLE, USER
 from grantscope.operators.summary import SUMMARY_COUNTERS
-from grantscope.primitives.joins import join_skewed, stack
+from grantscope.primitives.joins import join_skewed, large, stack
 
 # Object keys in a report bucket: <root>/<account name>/<run stamp>/<file>, and the pointer one level up.
 REPORT_ROOT = "iam-audit-reports"
@@ -101,7 +101,7 @@ def account_reports(metadata: DataFrame, summary: DataFrame) -> DataFrame:
         F.struct(*METADATA_FIELDS).alias("report_metadata"),
         F.struct(*SUMMARY_COUNTERS, top_entities, "recommendation").alias("summary"),
     )
-    return summary.join(metadata, "account_id").withColumn("summary_json", document)
+    return summary.join(large(metadata), "account_id").withColumn("summary_json", document)
 
 
 def report_document(reports: DataFrame, records: DataFrame) -> DataFrame:

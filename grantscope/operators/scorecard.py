@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grantscope.operators.compliance import NON_COMPLIANT, PACK_NAME
 from grantscope.operators.deliveries import path_account
 from grantscope.operators.integrity import MISSING, MODIFIED
+from grantscope.primitives.joins import large
 from grantscope.primitives.ranking import with_rank
 from grantscope.workspace import checkpoint
 
@@ -36,5 +37,5 @@ def posture_scorecard(
     )
     lines = accounts.select("account_id", "account_name")
     for part in (unused, rules, exposure, damage):
-        lines = lines.join(part, "account_id", "left")
+        lines = lines.join(large(part), "account_id", "left")
     return with_rank(checkpoint(lines.fillna(0)), RANKED_BY, "attention_rank")

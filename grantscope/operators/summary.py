@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.operators.inventory import ROLE, USER
-from grantscope.primitives.joins import stack
+from grantscope.primitives.joins import large, stack
 
 TOP_ENTITIES = 10
 
@@ -88,7 +88,7 @@ def full_summary(counts: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     return (
         audit_summary(counts, accounts)
-        .join(top, "account_id", "left")
+        .join(large(top), "account_id", "left")
         .withColumn("top_entities", F.coalesce("top_entities", F.array()))
         .transform(recommendation_text)
     )

@@ -15,7 +15,7 @@ from grantscope.functions.times import days_before, instant
 from grantscope.operators.access import GRANT, access_status, status_counts
 from grantscope.operators.accounts import DEFAULT_THRESHOLD_DAYS
 from grantscope.operators.inventory import PRINCIPAL
-from grantscope.primitives.joins import join_skewed, stack, total
+from grantscope.primitives.joins import join_skewed, large, stack, total
 
 ACTION_GRANT = (*GRANT, "action_name")
 
@@ -33,7 +33,7 @@ def last_activity(activity: DataFrame, as_of: datetime | None = None, per: Seque
 
 def held_by(audited: DataFrame, grants: DataFrame) -> DataFrame:
     """The grants that audited principals own, with the principal's columns."""
-    return audited.join(by_principal(grants), list(PRINCIPAL))
+    return audited.join(large(by_principal(grants)), list(PRINCIPAL))
 
 
 def by_principal(grants: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def with_last_use(
 ) -> DataFrame:
     """Add ``last_event_time`` and ``status`` to rows keyed by principal and service."""
     status = access_status("last_event_time", as_of, threshold_days)
-    return grants.join(last_uses, list(GRANT), "left").withColumn("status", status)
+    return grants.join(large(last_uses), list(GRANT), "left").withColumn("status", status)
 
 
 def audit_history(
@@ -87,7 +87,7 @@ def audit_history(
     )
     run_time = F.explode(F.array(*runs)).alias("run_time")
     per_principal = (
-        held.join(histories, list(GRANT), "left")
+        held.join(large(histories), list(GRANT), "left")
         .repartition(*PRINCIPAL)
         .select("*", run_time)
         .where("create_date IS NULL OR create_date <= run_time")
@@ -151,8 +151,8 @@ def activity_without_grant(
             F.min("event_time").alias("first_call"),
             F.max("event_time").alias("last_call"),
         )
-        .join(known_grants, list(GRANT), "left_anti")
-        .join(audited, list(PRINCIPAL), "left_semi")
-        .join(doubtful, list(PRINCIPAL), "left")
+        .join(large(known_grants), list(GRANT), "left_anti")
+        .join(large(audited), list(PRINCIPAL), "left_semi")
+        .join(large(doubtful), list(PRINCIPAL), "left")
         .fillna(False, "has_unsupported_policy")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grantscope.operators import access, inventory, reports, responses, summary
 from grantscope.operators.accounts import attach_account_settings
+from grantscope.primitives.joins import large
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ class Audit:
     @cached_property
     def notifications(self) -> DataFrame:
         """One message for each account that wants one."""
-        return reports.notification_messages(self.summary.join(self.metadata, "account_id"))
+        return reports.notification_messages(self.summary.join(large(self.metadata), "account_id"))
 
     def reports(self, stored_records: DataFrame | None = None) -> DataFrame:
         """One row per account with all that is published; given stored :attr:`records`, derived from those."""

@@ -25,4 +25,5 @@ def run_conformance_pack(
 
 def write_config_intervals(estate: Estate, output: str) -> DataFrame:
     """Write ``config_intervals``, in which the state of a resource at any past time can be looked up."""
-    return write_table(configuration.history_intervals(estate.tables.config_items), output, "config_intervals", estate.as_of)
+    intervals = configuration.history_intervals(estate.tables.config_items)
+    return write_table(intervals, output, "config_intervals", estate.as_of)

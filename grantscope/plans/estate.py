@@ -12,6 +12,7 @@ from grantscope.operators.findings import archive_findings
 from grantscope.operators.resource_settings import USER, with_settings
 from grantscope.operators.statements import policy_statements
 from grantscope.plans.audit import Audit, AuditRequest, audited_principals, run_audit
+from grantscope.primitives.joins import spread
 from grantscope.sources.tables import Tables
 
 
@@ -48,10 +49,15 @@ class Estate:
         """The services in the provider's last-accessed responses."""
         return responses.service_access(self.tables.access_reports)
 
+    @cached_property
+    def policies(self) -> DataFrame:
+        """The policy documents, laid out for parsing in parallel."""
+        return spread(self.tables.policies, "policy_id")
+
     @cached_property
     def statements(self) -> DataFrame:
         """Every statement of every readable policy."""
-        return policy_statements(self.tables.policies)
+        return policy_statements(self.policies)
 
     @cached_property
     def granted_services(self) -> DataFrame:
@@ -90,5 +96,6 @@ class Estate:
 
     def log_audit(self, last_uses: DataFrame | None = None) -> Audit:
         """The audit by policies and activity alone, from the given last uses or the whole log."""
-        services = usage.service_last_accessed(self.granted_services, self.last_uses if last_uses is None else last_uses)
+        uses = self.last_uses if last_uses is None else last_uses
+        services = usage.service_last_accessed(self.granted_services, uses)
         return run_audit(self.principals, services, self.tables.accounts, self.as_of)

@@ -10,6 +10,7 @@ from grantscope import folders
 from grantscope.operators import deliveries, integrity
 from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, Feed
 from grantscope.plans.estate import Estate
+from grantscope.primitives.joins import spread
 from grantscope.sinks.tables import append_events, append_new, write_table
 from grantscope.workspace import checkpoint
 
@@ -48,7 +49,8 @@ def validate_log_files(estate: Estate, output: str) -> DataFrame:
 
 def _unpack(estate: Estate, output: str, feed: Feed) -> DataFrame:
     """The feed's valid records; everything else is added to ``quarantine/log_records``."""
-    parsed = checkpoint(deliveries.parse_deliveries(estate.tables.log_files, estate.tables.accounts, feed))
+    files = spread(estate.tables.log_files, "file_path")
+    parsed = checkpoint(deliveries.parse_deliveries(files, estate.tables.accounts, feed))
     append_new(deliveries.rejected_records(parsed), f"{output}/quarantine/log_records", ["file_path", "position"])
     return deliveries.accepted_records(parsed, feed)
 

@@ -19,7 +19,7 @@ _EXPOSURES = """
 
 def write_policy_statements(estate: Estate, output: str) -> DataFrame:
     """Write the table ``policy_statements`` and quarantine the policies that give none."""
-    quarantine(rejected_policies(estate.tables.policies), output, "policies", estate.as_of)
+    quarantine(rejected_policies(estate.policies), output, "policies", estate.as_of)
     return write_table(estate.statements, output, "policy_statements", estate.as_of)
 
 
@@ -30,14 +30,15 @@ def propose_least_privilege(estate: Estate, output: str) -> DataFrame:
         estate.statements, estate.audited, tables.service_catalog, tables.activity_log, estate.as_of
     )
     proposals = write_table(proposals, output, "statement_proposals", estate.as_of)
-    write_table(least_privilege.proposed_documents(proposals, tables.policies), output, "proposed_policies", estate.as_of)
+    documents = least_privilege.proposed_documents(proposals, tables.policies)
+    write_table(documents, output, "proposed_policies", estate.as_of)
     return proposals
 
 
 def external_access_scan(estate: Estate, output: str, scope: str = ACCOUNT_SCOPE) -> DataFrame:
     """Write the table ``findings`` for the zone of trust ``scope`` and quarantine unusable policies."""
     found = estate.findings(scope)
-    scanned = estate.tables.policies.where(F.col("policy_kind").isin(*SHARING_POLICY_KINDS))
+    scanned = estate.policies.where(F.col("policy_kind").isin(*SHARING_POLICY_KINDS))
     quarantine(rejected_policies(scanned), output, "sharing_policies", estate.as_of)
     return write_table(found, output, "findings", estate.as_of)
 
@@ -55,7 +56,7 @@ def track_exposures(estate: Estate, output: str) -> DataFrame:
         fresh=estate.findings(),
         exported=in_registered_accounts(findings.current_findings(tables.analyzer_findings), tables.accounts),
         tracked=tracked,
-        unreadable_policies=rejected_policies(tables.policies).where("NOT readable"),
+        unreadable_policies=rejected_policies(estate.policies).where("NOT readable"),
         as_of=estate.as_of,
     )
     table.replace(table.next_version(), tracked, merged)

@@ -1,7 +1,6 @@
 """Jobs of the audit by the provider's exports, from inventory to published reports."""
 
 import logging
-from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,7 +11,6 @@ from grantscope.operators import access, inventory
 from grantscope.operators.reports import notification_messages
 from grantscope.plans.audit import AuditRequest
 from grantscope.plans.estate import Estate
-from grantscope.primitives.joins import stack
 from grantscope.sinks.reports import publish_reports, read_publication, write_full_report
 from grantscope.sinks.tables import quarantine, write_table
 
@@ -40,16 +38,13 @@ def unused_access_audit(estate: Estate, output: str, request: AuditRequest = Aud
     return reports
 
 
-def filtered_access_audit(estate: Estate, output: str, requests: Mapping[str, AuditRequest]) -> DataFrame:
-    """Run on-demand audits, each writing ``entity_audit`` and ``account_reports`` under its name.
+def on_demand_audit(estate: Estate, output: str, request: AuditRequest) -> DataFrame:
+    """Write ``entity_audit`` and ``account_reports`` for a narrowed audit, without publishing.
 
-    Nothing is published. Returns the counts per ``request_name`` and principal.
+    Returns each selected principal's counts by status.
     """
-    results = []
-    for name, request in requests.items():
-        records, _ = _write_audit(estate, f"{output}/{name}", request)
-        results.append(access.counts_of_records(records).withColumn("request_name", F.lit(name)))
-    return stack(results)
+    records, _ = _write_audit(estate, output, request)
+    return access.counts_of_records(records)
 
 
 def publish_audit_reports(estate: Estate, output: str) -> DataFrame:

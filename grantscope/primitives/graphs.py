@@ -87,9 +87,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = checkpoint(edges.where("src != dst").select("src", "dst"))
     levels = []
     for step in count():
-        candidate = F.least(*(F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in links.columns))
+        ends = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in ("src", "dst")]
         leaders, _ = checkpoint_counting(
-            links.select(F.explode(F.array("src", "dst")).alias("node"), candidate.alias("candidate"))
+            links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("candidate"))
             .groupBy("node")
             .agg(F.min("candidate")["node"].alias("label"))
         )

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantscope.operators import archive, compliance, insights, integrity, responses, sketches, summary
 from grantscope.operators.export_quality import export_quality
@@ -10,6 +11,7 @@ from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.scorecard import posture_scorecard
 from grantscope.plans import unused_access
 from grantscope.plans.audit import AuditRequest
+from grantscope.primitives.joins import stack
 from grantscope.queries import AUDIT_TIME, open_estate
 from grantscope.sources.tables import Tables
 from grantscope.workspace import checkpoint, scratch_folder
@@ -38,7 +40,11 @@ def unused_access_audit(spark: SparkSession, folder: str, as_of: datetime = AUDI
 def filtered_access_audit(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Each principal's counts under the narrowed audits in :data:`STANDING_REQUESTS`."""
     estate = open_estate(spark, folder, as_of)
-    return unused_access.filtered_access_audit(estate, scratch_folder(spark), STANDING_REQUESTS).select(
+    results = [
+        unused_access.on_demand_audit(estate, scratch_folder(spark), request).withColumn("request_name", F.lit(name))
+        for name, request in STANDING_REQUESTS.items()
+    ]
+    return stack(results).select(
         "request_name",
         *PRINCIPAL,
         "entity_name",
@@ -140,7 +146,8 @@ def audit_changes_since_last_report(spark: SparkSession, folder: str, as_of: dat
     """What changed since each account's last full report."""
     estate = open_estate(spark, folder, as_of)
     baseline = archive.baseline_details(estate.tables.report_objects, estate.tables.accounts, as_of)
-    return insights.access_changes(estate.audit().granted, responses.job_errors(estate.access_jobs), checkpoint(baseline))
+    jobs = responses.job_errors(estate.access_jobs)
+    return insights.access_changes(estate.audit().granted, jobs, checkpoint(baseline))
 
 
 def report_log_reconciliation(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:

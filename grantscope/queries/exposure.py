@@ -48,5 +48,5 @@ def unused_external_access(spark: SparkSession, folder: str, as_of: datetime = A
 
 def condition_aware_exposure(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Which outside access is left once conditions, denials and public access blocks are applied."""
-    tables = Tables(spark, folder)
-    return effective_exposure(tables.policies, tables.accounts, tables.config_items, as_of)
+    estate = open_estate(spark, folder, as_of)
+    return effective_exposure(estate.policies, estate.tables.accounts, estate.tables.config_items, as_of)

@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.operators import access, accounts, compliance, exposure, inventory, reports, responses, retention, summary, usage
+from grantscope.operators import (
+    access,
+    accounts,
+    compliance,
+    exposure,
+    inventory,
+    reports,
+    responses,
+    retention,
+    summary,
+    usage,
+)
 from grantscope.operators.access import GRANT
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.queries import AUDIT_TIME, open_estate

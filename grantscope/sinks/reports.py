@@ -14,7 +14,7 @@ from grantscope.operators.reports import (
     pointer_json,
     report_document,
 )
-from grantscope.primitives.joins import join_skewed, latest_per_key, stack
+from grantscope.primitives.joins import join_skewed, large, latest_per_key, stack
 from grantscope.sinks import documents
 
 # A full report with more principals than this is assembled from pieces of so many listing pages.
@@ -87,7 +87,7 @@ def write_latest_pointer(reports: DataFrame, root: str, archive: DataFrame | Non
         archived = current_pointers(archive).select(
             object_path("bucket_name", "object_key").alias("path"), F.col("object_text").alias("text")
         )
-        candidates.append(archived.join(proposed, "path", "left_semi"))
+        candidates.append(archived.join(large(proposed), "path", "left_semi"))
     dated = stack(candidates).withColumn("generated_at", parse_pointer("text")["generated_at"])
     winners = latest_per_key(dated, ["path"], "generated_at", "is_new", "in_place")
     return documents.write_documents(winners.where(F.isnull("in_place")), root)
@@ -121,7 +121,7 @@ def read_publication(reports: DataFrame, root: str) -> DataFrame:
     )
     counts = ["role_count", "user_count", "total_unused"]
     return (
-        files.join(contents, "path", "left")
+        files.join(large(contents), "path", "left")
         .groupBy(*named)
         .agg(*(F.max(name).alias(name) for name in (*counts, "pointer")))
         .selectExpr(

@@ -36,22 +36,25 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into shared storage and cut its lineage."""
+    """Compute ``frame`` once into shared storage and cut its lineage.
+
+    Going through the cache hands the optimizer the real size of the result, so whether it is later
+    broadcast rests on a measurement. In a loop, estimates would also multiply from step to step.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    cached = frame.persist()
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
 
 
 def checkpoint_counting(frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
     """Checkpoint one step of a loop and count, in the same pass, all ``rows`` and those per condition.
 
     The counts are for steering loops, not for results: recomputed partitions may count twice.
-    Going through the cache hands the optimizer the real size of the result. Without it, size
-    estimates multiply from step to step and nothing is ever small enough to broadcast.
     """
     observation = Observation()
     counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    cached = frame.observe(observation, F.count("*").alias("rows"), *counters).persist()
-    try:
-        return checkpoint(cached), observation.get
-    finally:
-        cached.unpersist()
+    saved = checkpoint(frame.observe(observation, F.count("*").alias("rows"), *counters))
+    return saved, observation.get
