@@ -26,13 +26,9 @@ def parse_object(text: Column) -> Column:
     # Spark stops reading after the first value. With the text inside a list, followed by its own
     # hash, anything left over either breaks the list or pushes the hash out of second place.
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        whole = F.try_variant_get(pair, "$[1]", "string") == seal
-        return F.when(whole & is_object(pair, "$[0]"), value_at(pair, "$[0]"))
-
-    return F.transform(F.array(sealed), unseal)[0]
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    whole = text.rlike(r"\A\s*+\{") & (F.get_json_object(sealed, "$[1]") == seal)
+    return F.when(whole, F.try_parse_json(text))
 
 
 def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

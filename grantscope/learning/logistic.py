@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.workspace import checkpoint
+
 
 def learn_probability(examples: DataFrame, features: Mapping[str, Column], label: Column) -> Column:
     """Fit ``label`` on ``examples`` and return the probability as an expression over ``features``.
@@ -16,11 +18,13 @@ def learn_probability(examples: DataFrame, features: Mapping[str, Column], label
     outcomes, the result is the smoothed share of positive ones.
     """
     values = [feature.cast("double") for feature in features.values()]
-    training = examples.select(array_to_vector(F.array(*values)).alias("features"), label.cast("int").alias("label"))
+    training = checkpoint(examples.select(F.array(*values).alias("values"), label.cast("int").alias("label")))
     size, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
-    model = LogisticRegression(regParam=max(5 / size, 0.001), maxIter=60, tol=1e-5).fit(training)
+    # With few features, reweighted least squares needs a tenth of the passes that gradient methods do.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=max(5 / size, 0.001), tol=1e-4)
+    model = regression.fit(training.withColumn("features", array_to_vector("values")))
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients.toArray()))
     log_odds = sum(terms, F.lit(model.intercept))
     # Sums over partitions differ in their last bits from run to run; scores should not.

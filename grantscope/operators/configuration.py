@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from grantscope.functions import json_values as js
 from grantscope.functions.times import MINUTE, instant
-from grantscope.operators.grants import catalog_actions
-from grantscope.primitives.joins import join_skewed, latest_per_key
+from grantscope.operators.actions import catalog_actions
+from grantscope.primitives.joins import join_skewed, latest_per_key, without_copies
 from grantscope.primitives.timelines import as_of_join, collapse_runs, with_previous
 
 RESOURCE = ("account_id", "resource_type", "resource_id")
@@ -36,7 +36,7 @@ def history_intervals(items: DataFrame) -> DataFrame:
     """One validity interval per unbroken run of items with the same text; a deletion ends a run."""
     state = F.when(~F.col("deleted"), F.struct("config_text"))
     return (
-        collapse_runs(items.dropDuplicates(ITEM), RESOURCE, *ITEM_ORDER, state)
+        collapse_runs(without_copies(items, ITEM), RESOURCE, *ITEM_ORDER, state)
         .where("state IS NOT NULL")
         .selectExpr(
             *RESOURCE,
@@ -51,7 +51,7 @@ def history_intervals(items: DataFrame) -> DataFrame:
 
 def config_drift(items: DataFrame) -> DataFrame:
     """One row per top-level setting whose JSON value differs between consecutive readable items."""
-    texts = items.withColumn("text", F.when(~F.col("deleted"), F.col("config_text"))).dropDuplicates(ITEM)
+    texts = without_copies(items, ITEM).withColumn("text", F.when(~F.col("deleted"), F.col("config_text")))
     changed = (
         with_previous(texts.select(*ITEM, "captured_at", "text"), RESOURCE, ITEM_ORDER, "text")
         .where("text != previous.text")

@@ -109,6 +109,11 @@ def accepted_records(parsed: DataFrame, feed: Feed) -> DataFrame:
     return first.select("account_id", *feed.fields, "file_path", "delivered_at")
 
 
+def delivered_records(files: DataFrame, accounts: DataFrame, feed: Feed) -> DataFrame:
+    """The :func:`accepted_records` of these files, for callers with no use for the rejected ones."""
+    return accepted_records(parse_deliveries(files, accounts, feed), feed)
+
+
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """What could not be used, with the reason and the record's text; position -1 is a whole file."""
     return parsed.where("reason IS NOT NULL").selectExpr(

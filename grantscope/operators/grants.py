@@ -1,15 +1,13 @@
-"""What identity policies grant, resolved against the service catalog.
+"""The services that identity policies grant, directly or through groups.
 
-These are screens on the text of policies and give an upper bound; they do not simulate requests.
-Wildcards become equi-joins because the catalog is listed under every key that can select an entry.
+This is a screen on the text of ``Allow`` statements and gives an upper bound.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions.wildcards import as_like_pattern, has_wildcard
 from grantscope.operators.access import GRANT
-from grantscope.operators.statements import OWNER, STATEMENT, allow_statements, on_every_resource
+from grantscope.operators.statements import OWNER, allow_statements
 from grantscope.primitives.joins import join_skewed
 
 
@@ -18,7 +16,7 @@ def granted_services(statements: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``only_by_star`` is true where no other action grants the service.
     """
-    selector = F.lower(F.regexp_extract("action", r"\A(?:[^:]*:|\*\z)", 0))
+    selector = F.expr("if(action = '*', '*', coalesce(lower(left(action, instr(action, ':'))), ''))")
     wanted = (
         allow_statements(statements, "identity")
         .select(*OWNER, F.explode_outer("actions").alias("action"))
@@ -34,84 +32,6 @@ def granted_services(statements: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def catalog_actions(catalog: DataFrame) -> DataFrame:
-    """One row per named catalog action: ``service_namespace``, ``action_name``, ``access_level``."""
-    return catalog.select("service_namespace", F.inline("actions")).where("action_name IS NOT NULL")
-
-
-def match_actions(statements: DataFrame, catalog: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per statement, ``pattern`` among its actions, and catalog action that the pattern matches.
-
-    Case is ignored. With ``how="left"``, a pattern that matches nothing keeps a row with a null
-    ``action_name``, and a statement without actions keeps a row with a null ``pattern``.
-    """
-    pattern = F.col("_pattern")
-    selector = F.when(
-        has_wildcard(pattern) & pattern.contains(":"), F.concat(F.substring_index(pattern, ":", 1), F.lit(":*"))
-    ).otherwise(pattern)
-    stem = F.rtrim(pattern, F.lit("*"))
-    patterns = (
-        statements.withColumn("pattern", F.explode_outer("actions"))
-        .drop("actions")
-        .withColumn("_pattern", F.lower("pattern"))
-        .withColumns(
-            {"_wanted": selector, "_stem": stem, "_like": F.when(has_wildcard(stem), as_like_pattern(pattern))}
-        )
-    )
-    offered = (
-        catalog_actions(catalog)
-        .withColumn("_action", F.expr("lower(service_namespace || ':' || action_name)"))
-        .withColumn("_offered", F.expr("explode(array('*', lower(service_namespace) || ':*', _action))"))
-    )
-    # Most patterns are a plain prefix, which spares compiling a LIKE pattern for each candidate.
-    matches = F.expr("_wanted = _offered AND if(_like IS NULL, startswith(_action, _stem), _action LIKE _like)")
-    return patterns.join(offered, matches, how).drop("_pattern", "_wanted", "_stem", "_like", "_action", "_offered")
-
-
-def granted_actions(statements: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The single actions that each owner is allowed and not denied outright.
-
-    Only a ``Deny`` without a condition, on all resources, takes an action away.
-    """
-    denies = F.col("effect") == "Deny"
-    decisive = (F.col("effect") == "Allow") | (denies & ~F.col("has_condition") & on_every_resource())
-    rules = (
-        statements.where("policy_kind = 'identity'")
-        .where(decisive)
-        .select(*OWNER, "actions", "has_condition", denies.alias("denies"))
-    )
-    return (
-        match_actions(rules, catalog)
-        .groupBy(*OWNER, "service_namespace", "action_name")
-        .agg(F.bool_or("denies").alias("denied"), F.bool_and("has_condition").alias("only_conditional"))
-        .where("NOT denied")
-        .drop("denied")
-    )
-
-
-def risky_statements(statements: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per identity ``Allow`` statement and ``risk``, with the actions that are its ``evidence``."""
-    pattern, everywhere = F.col("pattern"), F.col("everywhere")
-    tests = {
-        "FULL_ADMIN": everywhere & (pattern == "*"),
-        "SERVICE_WILDCARD": pattern.endswith(":*"),
-        "CHANGES_PERMISSIONS": everywhere & (F.col("access_level") == "Permissions"),
-        "UNKNOWN_ACTION": pattern.isNotNull() & F.isnull("action_name"),
-        "UNSUPPORTED": F.col("unsupported"),
-    }
-    allowed = allow_statements(statements, "identity").select(
-        *STATEMENT, *OWNER, "actions", "has_condition", "unsupported", on_every_resource().alias("everywhere")
-    )
-    evidence = F.sort_array(F.collect_set(F.when(F.col("risk") != "UNSUPPORTED", pattern)))
-    return (
-        match_actions(allowed, catalog, "left")
-        .withColumn("risk", F.explode(F.array(*(F.when(test, risk) for risk, test in tests.items()))))
-        .where(F.isnotnull("risk"))
-        .groupBy(*STATEMENT, "risk", *OWNER)
-        .agg(evidence.alias("evidence"), F.bool_or("has_condition").alias("has_condition"))
-    )
-
-
 def inherited_services(users: DataFrame, services: DataFrame) -> DataFrame:
     """The services that users hold through their ``groups``, from :func:`granted_services` rows.
 

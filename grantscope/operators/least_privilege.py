@@ -1,47 +1,45 @@
 """Proposals to trim identity policies to the actions that their owners really use."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions import json_values as js
-from grantscope.operators.grants import match_actions
-from grantscope.operators.inventory import PRINCIPAL
+from grantscope.operators.actions import BLOCK, match_actions, names_in, with_block_names
 from grantscope.operators.statements import OWNER, STATEMENT, allow_statements, statement_list
-from grantscope.operators.usage import held_by, with_recent_call
-from grantscope.primitives.joins import large
+from grantscope.primitives.joins import join_skewed, large
 
 
-def statement_proposals(
-    statements: DataFrame, audited: DataFrame, catalog: DataFrame, activity: DataFrame, as_of: datetime
-) -> DataFrame:
+def statement_proposals(statements: DataFrame, called: DataFrame, audited: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each ``Allow`` statement of an audited principal: the actions to keep, and a ``proposal``.
 
-    An action is kept if the statement matches it and the owner called it with success within the
-    threshold, so a proposal never allows anything new. A statement that is not fully understood
-    gets ``REVIEW``; the others get ``REMOVE``, ``KEEP`` or ``NARROW``.
+    An action is kept if the statement matches it and it is in the owner's ``called`` masks, so a
+    proposal never allows anything new. A statement that is not fully understood gets ``REVIEW``;
+    the others get ``REMOVE``, ``KEEP`` or ``NARROW``.
     """
-    owned = held_by(audited, allow_statements(statements, "identity")).select(
-        *STATEMENT, *PRINCIPAL, "threshold_days", "unsupported", "actions"
+    statement = [*STATEMENT, *OWNER, "unsupported"]
+    matched = (
+        match_actions(allow_statements(statements, "identity"), catalog, "left")
+        .groupBy(*statement, *BLOCK)
+        .agg(F.bit_or("bit").alias("matched"))
     )
-    matched = with_recent_call(match_actions(owned, catalog, "left"), activity.where("error_code IS NULL"), as_of)
-    action = F.concat("service_namespace", F.lit(":"), "action_name")
-    kept = F.array_size("kept_actions")
+    compared = join_skewed(matched, called.withColumnRenamed("entity_arn", "owner_arn"), [*OWNER, *BLOCK], "left")
+    kept = F.transform(names_in("matched & called"), lambda name: F.concat("service_namespace", F.lit(":"), name))
     proposal = (
         F.when(F.col("unsupported"), "REVIEW")
-        .when(kept == 0, "REMOVE")
-        .when(kept == F.col("matched_count"), "KEEP")
+        .when(F.array_size("kept_actions") == 0, "REMOVE")
+        .when(F.array_size("kept_actions") == F.col("matched_count"), "KEEP")
         .otherwise("NARROW")
     )
-    return (
-        matched.groupBy(*STATEMENT, "account_id", F.col("entity_arn").alias("owner_arn"), "unsupported")
+    proposals = (
+        with_block_names(compared, catalog)
+        .groupBy(*statement)
         .agg(
-            F.array_size(F.collect_set(action)).cast("long").alias("matched_count"),
-            F.sort_array(F.collect_set(F.when(F.col("called"), action))).alias("kept_actions"),
+            F.zeroifnull(F.sum(F.bit_count("matched"))).alias("matched_count"),
+            F.sort_array(F.flatten(F.collect_list(kept))).alias("kept_actions"),
         )
-        .withColumn("proposal", proposal)
-        .drop("unsupported")
+    )
+    return join_skewed(proposals, audited.withColumnRenamed("entity_arn", "owner_arn"), OWNER, "left_semi").select(
+        *STATEMENT, *OWNER, "matched_count", "kept_actions", proposal.alias("proposal")
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.operators.inventory import PRINCIPAL
+from grantscope.primitives.joins import without_copies
 
 # Error texts, worded as in published reports.
 FETCH_FAILED = "Failed to get report: %s"
@@ -17,7 +18,7 @@ UNKNOWN_NAMESPACE = "unknown"
 
 
 def _distinct_pages(access_reports: DataFrame) -> DataFrame:
-    return access_reports.dropDuplicates([*PRINCIPAL, "page_no"])
+    return without_copies(access_reports, [*PRINCIPAL, "page_no"])
 
 
 def _first_page() -> Column:

@@ -65,7 +65,7 @@ def administrators(statements: DataFrame) -> DataFrame:
 def hops_to_admin(edges: DataFrame, admins: DataFrame) -> DataFrame:
     """Each identity's shortest way to an administrator: its length, its end and its first step."""
     graph = checkpoint(_entity_graph(edges))
-    seeds = admins.selectExpr("owner_arn AS node", "owner_arn AS nearest_admin")
+    seeds = checkpoint(admins).selectExpr("owner_arn AS node", "owner_arn AS nearest_admin")
     reached = graphs.propagate(seeds, graphs.reverse(graph), least=["hops", "nearest_admin"])
     first_steps = (
         join_skewed(graph, reached.selectExpr("node AS dst", "hops + 1 AS hops"), ["dst"])

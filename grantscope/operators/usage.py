@@ -11,13 +11,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantscope.functions.times import days_before, instant
+from grantscope.functions.times import instant
 from grantscope.operators.access import GRANT, access_status, status_counts
 from grantscope.operators.accounts import DEFAULT_THRESHOLD_DAYS
 from grantscope.operators.inventory import PRINCIPAL
-from grantscope.primitives.joins import join_skewed, large, stack, total
-
-ACTION_GRANT = (*GRANT, "action_name")
+from grantscope.primitives.joins import large, stack, total
 
 
 def calls_until(activity: DataFrame, as_of: datetime | None) -> DataFrame:
@@ -106,30 +104,6 @@ def audit_history(
     )
 
 
-def with_recent_call(actions: DataFrame, activity: DataFrame, as_of: datetime) -> DataFrame:
-    """Add ``called``: whether the principal called the row's action within its ``threshold_days``."""
-    recent = F.col("last_event_time") >= days_before(as_of, F.col("threshold_days"))
-    last_calls = last_activity(activity, as_of, per=ACTION_GRANT)
-    return (
-        join_skewed(actions, last_calls, ACTION_GRANT, "left")
-        .withColumn("called", F.coalesce(recent, F.lit(False)))
-        .drop("last_event_time")
-    )
-
-
-def unused_actions(held_actions: DataFrame, activity: DataFrame, as_of: datetime) -> DataFrame:
-    """Per principal and service: how many actions are granted and used, and which are not used."""
-    return (
-        with_recent_call(held_actions, activity, as_of)
-        .groupBy(*GRANT)
-        .agg(
-            F.count("*").alias("granted_count"),
-            F.count_if("called").alias("used_count"),
-            F.expr("sort_array(collect_list(if(called, NULL, action_name))) AS unused_action_names"),
-        )
-    )
-
-
 def activity_without_grant(
     activity: DataFrame, audited: DataFrame, known_grants: DataFrame, statements: DataFrame, as_of: datetime
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from grantscope import folders
 from grantscope.operators import deliveries, integrity
 from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, Feed
 from grantscope.plans.estate import Estate
-from grantscope.primitives.joins import spread
+from grantscope.primitives.joins import spread, without_copies
 from grantscope.sinks.tables import append_events, append_new, write_table
 from grantscope.workspace import checkpoint
 
@@ -56,4 +56,4 @@ def _unpack(estate: Estate, output: str, feed: Feed) -> DataFrame:
 
 
 def _without_file(stored: DataFrame, feed: Feed) -> DataFrame:
-    return stored.dropDuplicates(feed.key).withColumn("file_path", F.lit(None).cast("string"))
+    return without_copies(stored, feed.key).withColumn("file_path", F.lit(None).cast("string"))

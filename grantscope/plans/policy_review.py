@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grantscope.operators import findings, least_privilege
 from grantscope.operators.accounts import in_registered_accounts
+from grantscope.operators.actions import called_masks
 from grantscope.operators.exposure import ACCOUNT_SCOPE, SHARING_POLICY_KINDS
 from grantscope.operators.statements import rejected_policies
 from grantscope.plans.estate import Estate
@@ -26,9 +27,9 @@ def write_policy_statements(estate: Estate, output: str) -> DataFrame:
 def propose_least_privilege(estate: Estate, output: str) -> DataFrame:
     """Write and return ``statement_proposals``, and write the changed documents to ``proposed_policies``."""
     tables = estate.tables
-    proposals = least_privilege.statement_proposals(
-        estate.statements, estate.audited, tables.service_catalog, tables.activity_log, estate.as_of
-    )
+    successes = tables.activity_log.where("error_code IS NULL")
+    called = called_masks(successes, tables.service_catalog, tables.accounts, estate.as_of)
+    proposals = least_privilege.statement_proposals(estate.statements, called, estate.audited, tables.service_catalog)
     proposals = write_table(proposals, output, "statement_proposals", estate.as_of)
     documents = least_privilege.proposed_documents(proposals, tables.policies)
     write_table(documents, output, "proposed_policies", estate.as_of)

@@ -49,6 +49,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFra
     return first_per_key(rows, keys, *map(F.desc, order))
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for tables in which rows with equal keys are equal.
+
+    On wide rows this is markedly cheaper than ``dropDuplicates``, which aggregates every column.
+    """
+    return first_per_key(rows, keys, keys[0])
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.operators import duplicates, grants, usage
+from grantscope.operators import actions, duplicates, usage
 from grantscope.operators.access import GRANT
 from grantscope.plans import log_audit, policy_review
 from grantscope.queries import AUDIT_TIME, open_estate
@@ -24,13 +24,13 @@ def granted_services(spark: SparkSession, folder: str) -> DataFrame:
 def granted_actions(spark: SparkSession, folder: str) -> DataFrame:
     """The single actions that each owner holds, with wildcards expanded and blanket denials taken off."""
     estate = open_estate(spark, folder)
-    return grants.granted_actions(estate.statements, estate.tables.service_catalog)
+    return actions.granted_actions(estate.statements, estate.tables.service_catalog)
 
 
 def risky_policy_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Statements that are too broad, can change permissions or name unknown actions."""
     estate = open_estate(spark, folder)
-    return grants.risky_statements(estate.statements, estate.tables.service_catalog)
+    return actions.risky_statements(estate.statements, estate.tables.service_catalog)
 
 
 def duplicate_policies(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +73,10 @@ def group_inherited_services(spark: SparkSession, folder: str, as_of: datetime =
 def unused_actions(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """The granted actions that each principal has not called within its threshold."""
     estate = open_estate(spark, folder, as_of)
-    actions = grants.granted_actions(estate.statements, estate.tables.service_catalog)
-    return usage.unused_actions(usage.held_by(estate.audited, actions), estate.tables.activity_log, as_of)
+    tables = estate.tables
+    granted = actions.granted_masks(estate.statements, tables.service_catalog)
+    called = actions.called_masks(tables.activity_log, tables.service_catalog, tables.accounts, as_of)
+    return actions.unused_actions(granted, called, estate.audited, tables.service_catalog)
 
 
 def least_privilege_policies(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:

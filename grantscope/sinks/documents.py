@@ -86,6 +86,7 @@ def _write(parts: DataFrame, root: str, content: Callable[[str], Iterable[bytes]
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _open_root(uri)
+        file_system.create_dir(f"{base}/{STAGING_FOLDER}")
         rows = (row for batch in batches for row in batch.to_pylist())
         written = 0
         for (path, _), document in groupby(rows, key=lambda row: (row["path"], row["owner"])):
@@ -137,8 +138,7 @@ def _put(file_system: fs.FileSystem, base: str, path: str, blocks: Iterable[byte
     # Concurrent attempts of a task get different drafts; a restarted job takes up its old ones.
     draft_name = f"{hashlib.sha256(path.encode()).hexdigest()}-{TaskContext.get().attemptNumber()}"
     draft = f"{base}/{STAGING_FOLDER}/{draft_name}"
-    for file in (target, draft):
-        file_system.create_dir(posixpath.dirname(file))
+    file_system.create_dir(posixpath.dirname(target))
     with file_system.open_output_stream(draft, compression=None, buffer_size=_BLOCK_BYTES) as stream:
         for block in blocks:
             stream.write(block)

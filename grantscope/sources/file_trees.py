@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grantscope import folders
 from grantscope.operators import archive
-from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, accepted_records, parse_deliveries
+from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, delivered_records
 from grantscope.operators.reports import FULL_REPORT_FILE
 
 
@@ -65,12 +65,12 @@ def read_report_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_activity_log(spark: SparkSession, root: str, accounts: DataFrame) -> DataFrame:
     """The valid events delivered under ``root`` for registered accounts, each once."""
-    return accepted_records(parse_deliveries(read_log_files(spark, root), accounts, ACTIVITY_FEED), ACTIVITY_FEED)
+    return delivered_records(read_log_files(spark, root), accounts, ACTIVITY_FEED)
 
 
 def scan_config_items(spark: SparkSession, root: str, accounts: DataFrame) -> DataFrame:
     """The valid configuration items delivered under ``root`` for registered accounts, each once."""
-    return accepted_records(parse_deliveries(read_log_files(spark, root), accounts, CONFIG_FEED), CONFIG_FEED)
+    return delivered_records(read_log_files(spark, root), accounts, CONFIG_FEED)
 
 
 def scan_report_archive(spark: SparkSession, root: str, kind: str = "summary") -> DataFrame:

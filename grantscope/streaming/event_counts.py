@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from grantscope.functions.times import utc_date
 from grantscope.operators import activity as calls
 from grantscope.operators.inventory import PRINCIPAL
-from grantscope.primitives.joins import join_skewed
+from grantscope.primitives.joins import join_skewed, without_copies
 from grantscope.sinks.tables import append_events
 from grantscope.sinks.upserts import UpsertTable
 from grantscope.streaming.job import StreamJob
@@ -28,7 +28,7 @@ def store_events(batch: DataFrame, number: int, path: str) -> DataFrame:
     days = [row.day for row in batch.select(utc_date("event_time").alias("day")).distinct().collect()]
     months = {day.isoformat()[:7] for day in days}
     touched = F.col("event_month").isin(months) & F.col("event_date").isin(days)
-    events = batch.dropDuplicates(["event_id"]).withColumn("first_batch", F.lit(number).cast("long"))
+    events = without_copies(batch, ["event_id"]).withColumn("first_batch", F.lit(number).cast("long"))
     return append_events(events, path, among=touched).where(touched)
 
 

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from grantscope.session import STATE_STORE_SETTINGS, preferring
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -26,13 +28,14 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, by default once a minute; see ``DataStreamWriter.trigger``."""
-        return (
-            self.updates.writeStream.outputMode("update")
-            .foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .start()
-        )
+        with preferring(self.updates.sparkSession, STATE_STORE_SETTINGS):
+            return (
+                self.updates.writeStream.outputMode("update")
+                .foreachBatch(self.apply)
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .trigger(**(trigger or {"processingTime": "1 minute"}))
+                .start()
+            )
 
     def catch_up(self) -> DataFrame:
         """Process all input that earlier runs have not, stop, and return the result."""

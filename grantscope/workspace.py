@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from grantscope.session import preferring
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,7 +44,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     broadcast rests on a measurement. In a loop, estimates would also multiply from step to step.
     """
     shared_folder(frame.sparkSession)
-    cached = frame.persist()
+    # Lets a small result, such as a late step of a loop, shrink to a few partitions and files.
+    with preferring(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        cached = frame.persist()
     try:
         return cached.checkpoint()
     finally:

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from grantscope.operators import actions
 from grantscope.operators.findings import ArchiveRule, Filter, archive_findings
 from grantscope.operators.reachability import effective_exposure
 from grantscope.plans import policy_review
@@ -165,3 +166,23 @@ def test_proposed_documents_change_nothing_but_the_unused_actions(spark, tmp_pat
         "mixed": {"Version": "2012-10-17", "Statement": [{**narrowed, "Action": ["s3:GetObject"]}, *untouched]},
         "idle": {"Version": "2012-10-17", "Statement": []},
     }
+
+
+def test_a_service_with_more_actions_than_one_mask_holds(spark):
+    names = [f"Do{number:03d}" for number in range(200)]
+    denied, used = {"Effect": "Deny", "Action": "ec2:do19?", "Resource": "*"}, [names[n] for n in (0, 63, 64, 127, 199)]
+    estate = estate_of(
+        spark,
+        accounts=[account()],
+        role_pages=[listing("role", "app")],
+        user_pages=[],
+        service_catalog=catalog(ec2=names[::-1]),
+        activity_log=[event(ago(days=1), service="ec2", action_name=name) for name in used],
+        policies=[policy(arn("role/app"), {"Action": "*"}, denied)],
+    )
+    tables = estate.tables
+    granted = actions.granted_masks(estate.statements, tables.service_catalog)
+    called = actions.called_masks(tables.activity_log, tables.service_catalog, tables.accounts, AUDIT_TIME)
+    (row,) = actions.unused_actions(granted, called, estate.audited, tables.service_catalog).collect()
+    assert (row.granted_count, row.used_count) == (190, 4)
+    assert row.unused_action_names == [name for name in names[:190] if name not in used]
