@@ -1,6 +1,7 @@
 """Run one job from the command line, as a scheduler would."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime, timezone
@@ -11,16 +12,44 @@ from grantscope.functions.times import in_utc
 from grantscope.operators.compliance import MAX_KEY_AGE_DAYS, PasswordRequirements
 from grantscope.operators.exposure import ACCOUNT_SCOPE, SCOPES
 from grantscope.operators.retention import RetentionLimits
-from grantscope.plans import conformance, log_audit, log_store, policy_review, report_buckets, unused_access
+from grantscope.plans import (
+    conformance,
+    live_tables,
+    log_audit,
+    log_store,
+    policy_review,
+    report_buckets,
+    unused_access,
+)
 from grantscope.plans.audit import AuditRequest
 from grantscope.plans.estate import Estate
+from grantscope.queries.index import QUERIES
 from grantscope.session import build_session
+from grantscope.sinks.tables import write_table
 from grantscope.sources import file_trees
 from grantscope.sources.tables import Tables
+from grantscope.streaming.job import StreamJob
+
+
+def run_stream(estate: Estate, output: str, name: str, every: str | None) -> DataFrame:
+    """Bring a live table up to date and export it as ``result``, or with --every keep it current."""
+    job = STREAMS[name](estate, output)
+    if every:
+        job.start(processingTime=every).awaitTermination()
+    return write_table(job.catch_up(), output, "result", estate.as_of)
+
+
+def run_query(estate: Estate, output: str, name: str, folder: str) -> DataFrame:
+    """Write the result of a ready-made query over Parquet tables to ``queries/NAME``."""
+    query = QUERIES[name]
+    timed = {"as_of": estate.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    return write_table(query(estate.tables.spark, folder, **timed), output, f"queries/{name}", estate.as_of)
+
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "audit": unused_access.unused_access_audit,
     "audit-on-demand": unused_access.on_demand_audit,
+    "report-documents": unused_access.write_report_documents,
     "audit-from-logs": log_audit.incremental_audit,
     "backfill": log_audit.backfill_audit_history,
     "publish": unused_access.publish_audit_reports,
@@ -38,6 +67,18 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "load-reports": report_buckets.load_archived_details,
     "repair-pointers": report_buckets.repair_latest_pointers,
     "plan-lifecycle": report_buckets.plan_bucket_lifecycle,
+    "stream": run_stream,
+    "query": run_query,
+}
+STREAMS: dict[str, Callable[[Estate, str], StreamJob]] = {
+    "last-activity": live_tables.last_activity,
+    "daily-usage": live_tables.daily_usage,
+    "denied-bursts": live_tables.denied_bursts,
+    "sessions": live_tables.sessions,
+    "reactivations": live_tables.reactivations,
+    "resources": live_tables.resources,
+    "violations": live_tables.violations,
+    "log-integrity": live_tables.log_integrity,
 }
 
 
@@ -62,11 +103,13 @@ def _parser() -> argparse.ArgumentParser:
         name: jobs.add_parser(name, parents=[common], help=job.__doc__.splitlines()[0].replace("``", ""))
         for name, job in JOBS.items()
     }
-    _add_request_options(commands["audit"])
-    _add_request_options(commands["audit-on-demand"])
+    for name in ("audit", "audit-on-demand", "report-documents"):
+        _add_request_options(commands[name])
     _add_rule_options(commands["conformance"])
     _add_scope_option(commands["scan-exposure"])
     _add_retention_options(commands["plan-lifecycle"])
+    _add_stream_options(commands["stream"])
+    _add_query_options(commands["query"])
     return parser
 
 
@@ -107,6 +150,17 @@ def _add_retention_options(command: argparse.ArgumentParser) -> None:
     command.set_defaults(options=lambda arguments: {"limits": _from_arguments(RetentionLimits, arguments)})
 
 
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("--every", help='keep running, with a batch at this interval, such as "1 minute"')
+    command.set_defaults(options=lambda arguments: {"name": arguments.name, "every": arguments.every})
+
+
+def _add_query_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
+    command.set_defaults(options=lambda arguments: {"name": arguments.name, "folder": arguments.input})
+
+
 def _open_tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
     trees = {}
     if arguments.log_tree:

@@ -1,9 +1,15 @@
 """Role mining: a few shared policies that cover what principals use while granting little else."""
 
 import json
+import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +17,18 @@ from grantscope.functions.json_values import computed_once
 from grantscope.functions.times import days_before
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.usage import by_principal, last_activity
-from grantscope.primitives.joins import join_skewed, large, stack
-from grantscope.workspace import checkpoint, checkpoint_counting
+from grantscope.primitives.joins import large, stack
+from grantscope.workspace import checkpoint
 
 Policy = list[str]
 
+# Tasks receive this module's functions with the job, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class Tradeoff:
-    """What a shared policy is worth to a principal, in units of one needed service covered."""
+    """How many policies to learn, and what counts against one, in units of one needed service covered."""
 
     max_policies: int = 40
     excess_cost: float = 0.5
@@ -27,15 +36,9 @@ class Tradeoff:
     min_members: int = 2
     candidates: int = 1000
 
-    def gain(self, policy: Column, shared: Column) -> Column:
-        """The worth of adding ``policy`` to the services ``shared`` so far; null if it is not allowed.
-
-        A principal never gets a policy with a service that it neither holds nor uses today.
-        """
-        added = F.array_except(policy, shared)
-        needed = F.array_size(F.array_intersect(added, "used"))
-        worth = needed - self.excess_cost * (F.array_size(added) - needed) - self.attachment_cost
-        return F.when(F.array_size(F.array_except(policy, "held")) == 0, worth)
+    def gain(self, added: Column | np.ndarray, needed: Column | np.ndarray) -> Column | np.ndarray:
+        """What a policy is worth to a principal if it adds so many services, of which so many are needed."""
+        return needed - self.excess_cost * (added - needed) - self.attachment_cost
 
 
 def service_needs(audited: DataFrame, services: DataFrame, activity: DataFrame, as_of: datetime) -> DataFrame:
@@ -59,7 +62,7 @@ def consolidation_plan(needs: DataFrame, tradeoff: Tradeoff = Tradeoff()) -> Dat
 
     ``shared_policies`` and ``individual_services`` together cover everything the principal uses.
     ``excess_services`` are those that its shared policies grant beyond that, and ``revoked_count`` is
-    the number of services it holds today and would lose.
+    the number of services it holds today and would lose. Nobody gets a service that it does not hold.
     """
     needs = checkpoint(needs)
     policies = learn_policies(needs, tradeoff)
@@ -81,14 +84,13 @@ def learn_policies(needs: DataFrame, tradeoff: Tradeoff) -> list[Policy]:
     not affect each other's gain, so a pass takes all those whose gain is near the best.
     """
     profiles = checkpoint(needs.where("size(used) > 0").groupBy("used", "held").agg(F.count("*").alias("weight")))
-    candidates, _ = checkpoint_counting(
+    most_covering = (
         profiles.selectExpr("weight", "explode(array_union(array(used), transform(used, s -> array(s)))) AS policy")
         .groupBy("policy")
         .agg(F.expr("sum(weight) * size(policy) AS covered"))
         .orderBy(F.desc("covered"), "policy")
-        .limit(tradeoff.candidates)
-        .selectExpr("policy", "explode(policy) AS service")
     )
+    candidates = [row.policy for row in most_covering.head(tradeoff.candidates)]
     policies: list[Policy] = []
     while len(policies) < tradeoff.max_policies:
         gains = _gains(_assign(profiles, policies, tradeoff), candidates, tradeoff)
@@ -102,19 +104,37 @@ def learn_policies(needs: DataFrame, tradeoff: Tradeoff) -> list[Policy]:
     return policies[: tradeoff.max_policies]
 
 
-def _gains(assigned: DataFrame, candidates: DataFrame, tradeoff: Tradeoff) -> list[tuple[float, Policy]]:
-    """The total gain of each worthwhile candidate, best first."""
-    wanting = assigned.withColumn("wanted", F.array_except("used", "shared")).withColumn("service", F.explode("wanted"))
-    totals = (
-        join_skewed(wanting, candidates, ["service"])
-        .where("service = array_min(array_intersect(policy, wanted))")
-        .withColumn("gain", tradeoff.gain(F.col("policy"), F.col("shared")))
-        .where("gain > 0")
-        .groupBy("policy")
-        .agg(F.expr("sum(gain * weight) AS gain"), F.sum("weight").alias("members"))
+def _gains(assigned: DataFrame, candidates: list[Policy], tradeoff: Tradeoff) -> list[tuple[float, Policy]]:
+    """The total gain of each worthwhile candidate, best first. Each task scores its share as matrix products."""
+    services = pa.array(sorted({service for policy in candidates for service in policy}), pa.string())
+    offers = _indicators(pa.array(candidates, pa.list_(pa.string())), services).T
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            used, held, shared = (_indicators(batch[name], services) for name in ("used", "held", "shared"))
+            gain = tradeoff.gain((1 - shared) @ offers, (used * (1 - shared)) @ offers)
+            takes = (gain > 0) & ((1 - held) @ offers == 0)
+            weight = batch["weight"].to_numpy().astype(float)
+            totals = {"gain": weight @ (gain * takes), "members": weight @ takes}
+            yield pa.record_batch({"candidate": np.arange(len(candidates)), **totals})
+
+    worthwhile = (
+        assigned.select("used", "held", "shared", "weight")
+        .mapInArrow(score, "candidate long, gain double, members double")
+        .groupBy("candidate")
+        .agg(F.sum("gain").alias("gain"), F.sum("members").alias("members"))
         .where(F.col("members") >= tradeoff.min_members)
     )
-    return sorted(((row.gain, row.policy) for row in totals.collect()), reverse=True)
+    return sorted(((row.gain, candidates[row.candidate]) for row in worthwhile.collect()), reverse=True)
+
+
+def _indicators(sets: pa.ListArray, services: pa.Array) -> np.ndarray:
+    """A 0/1 matrix with a row for each set and a column for each of ``services``."""
+    columns = pc.index_in(sets.flatten(), services)
+    rows = pc.list_parent_indices(sets).filter(columns.is_valid())
+    matrix = np.zeros((len(sets), len(services)), np.float32)
+    matrix[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
+    return matrix
 
 
 def _assign(needs: DataFrame, policies: list[Policy], tradeoff: Tradeoff) -> DataFrame:
@@ -123,8 +143,11 @@ def _assign(needs: DataFrame, policies: list[Policy], tradeoff: Tradeoff) -> Dat
     offered = F.from_json(F.lit(numbered), "array<struct<policy_no: int, services: array<string>>>")
 
     def consider(taken: Column, policy: Column) -> Column:
-        worthwhile = tradeoff.gain(policy["services"], F.flatten(taken["services"])) > 0
-        return F.when(worthwhile, F.array_append(taken, policy)).otherwise(taken)
+        added = F.array_except(policy["services"], F.flatten(taken["services"]))
+        worthwhile = tradeoff.gain(F.array_size(added), F.array_size(F.array_intersect(added, "used"))) > 0
+        wanted = F.arrays_overlap(policy["services"], "used")
+        already_held = F.array_size(F.array_except(policy["services"], "held")) == 0
+        return F.when(wanted & worthwhile & already_held, F.array_append(taken, policy)).otherwise(taken)
 
     assigned = computed_once(needs, "shared_policies", F.aggregate(offered, F.slice(offered, 1, 0), consider))
     return assigned.withColumn("shared", F.flatten("shared_policies.services"))

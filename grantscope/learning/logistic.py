@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.workspace import checkpoint
+from grantscope.workspace import checkpoint_counting
 
 
 def learn_probability(examples: DataFrame, features: Mapping[str, Column], label: Column) -> Column:
@@ -18,8 +18,11 @@ def learn_probability(examples: DataFrame, features: Mapping[str, Column], label
     outcomes, the result is the smoothed share of positive ones.
     """
     values = [feature.cast("double") for feature in features.values()]
-    training = checkpoint(examples.select(F.array(*values).alias("values"), label.cast("int").alias("label")))
-    size, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    training, counts = checkpoint_counting(
+        examples.select(F.array(*values).alias("values"), label.cast("int").alias("label")),
+        positives=F.col("label") == 1,
+    )
+    size, positives = counts["rows"], counts["positives"]
     if positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
     # With few features, reweighted least squares needs a tenth of the passes that gradient methods do.

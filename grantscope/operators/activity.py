@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.arns import arn_account
 from grantscope.functions.times import (
+    DAY,
     HOUR,
     MINUTE,
-    WEEK,
     days_before,
     elapsed,
     instant,
@@ -58,17 +58,20 @@ def cross_account_activity(activity: DataFrame, accounts: DataFrame) -> DataFram
     return flagged.select(*traffic.columns[:2], "caller_registered", *traffic.columns[2:])
 
 
-def trail_silences(activity: DataFrame, accounts: DataFrame, as_of: datetime, longer_than: int = WEEK) -> DataFrame:
-    """Stretches without any recorded call, within the period that an account's audit looks at."""
+def trail_silences(activity: DataFrame, accounts: DataFrame, as_of: datetime, over_days: int = 7) -> DataFrame:
+    """Stretches of more than ``over_days`` without a call, within the period that an account's audit looks at."""
     start, end = days_before(as_of, F.col("threshold_days")), instant(as_of)
-    observed = (
-        attach_account_settings(activity.selectExpr("account_id", "event_time AS at"), accounts, "threshold_days")
-        .where(F.col("at").between(start, end))
-        .drop("threshold_days")
-    )
+    # The period begins a whole number of days before its end, so a day's first and last call suffice.
+    day_limits = (
+        activity.where(F.col("event_time") <= end)
+        .groupBy("account_id", whole_units(as_of, "event_time", DAY))
+        .agg(F.array(F.min("event_time"), F.max("event_time")).alias("times"))
+        .select("account_id", F.explode("times").alias("at"))
+    )
+    observed = attach_account_settings(day_limits, accounts, "threshold_days").where(F.col("at").between(start, end))
     limits = account_settings(accounts).select("account_id", F.explode(F.array(start, end)).alias("at"))
     return (
-        long_gaps(observed, limits, ["account_id"], longer_than)
+        long_gaps(observed, limits, ["account_id"], over_days * DAY)
         .where("gap_start IS NOT NULL")
         .select(
             "account_id",

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions.times import DAY, SECOND, days_before, instant, whole_units
+from grantscope.functions.times import DAY, SECOND, Moment, days_before, instant, whole_units
 from grantscope.operators import inventory
 from grantscope.operators.accounts import in_registered_accounts
 from grantscope.operators.configuration import ITEM, ITEM_ORDER, RESOURCE, items_until
@@ -82,10 +82,6 @@ def _setting_breaches() -> dict[str, Column]:
     }
 
 
-def _key_overdue(as_of: datetime, max_age_days: int) -> Column:
-    return F.when(F.col("active"), F.col("created_at") < days_before(as_of, max_age_days))
-
-
 def compliance_of(breach: Column) -> Column:
     """The verdict for a three-valued breach: what is unknown never passes."""
     return F.when(breach, NON_COMPLIANT).when(~breach, COMPLIANT).otherwise(INSUFFICIENT_DATA)
@@ -156,6 +152,7 @@ def rule_access_keys_rotated(
     accounts: DataFrame, current: DataFrame, as_of: datetime, max_age_days: int = MAX_KEY_AGE_DAYS
 ) -> DataFrame:
     """Whether each access key that is not known to be inactive is at most ``max_age_days`` old."""
+    overdue = F.when(F.col("active"), F.col("created_at") < days_before(as_of, max_age_days))
     return (
         in_registered_accounts(with_settings(current, ACCESS_KEY), accounts)
         .where("active IS NOT FALSE")
@@ -165,7 +162,7 @@ def rule_access_keys_rotated(
             "entity_arn",
             "created_at",
             whole_units("created_at", as_of, DAY).alias("age_days"),
-            compliance_of(_key_overdue(as_of, max_age_days)).alias("compliance"),
+            compliance_of(overdue).alias("compliance"),
         )
     )
 
@@ -230,18 +227,33 @@ def conformance_pack(evaluations: DataFrame, accounts: DataFrame, name: str = PA
     )
 
 
-def failed_rules(items: DataFrame, as_of: datetime, max_key_age_days: int = MAX_KEY_AGE_DAYS) -> DataFrame:
-    """Each item up to ``as_of`` that a rule applies to, with the list of ``failed_rules``. Works on streams."""
-    breaches = {**_setting_breaches(), ACCESS_KEYS_ROTATED: _key_overdue(as_of, max_key_age_days)}
+def judge_items(items: DataFrame) -> DataFrame:
+    """Each item that a rule applies to, with the list of ``failed_rules``. Works on streams too.
+
+    A key breaks its rule by ageing, so it gets ``active_since`` instead, for :func:`violations`.
+    """
+
+    def describes(resource_type: str) -> Column:
+        return ~F.col("deleted") & (F.col("resource_type") == resource_type)
+
     failures = [
-        F.when(~F.col("deleted") & (F.col("resource_type") == RULE_RESOURCE_TYPES[name]) & breach, name)
-        for name, breach in breaches.items()
+        F.when(describes(RULE_RESOURCE_TYPES[name]) & breach, name) for name, breach in _setting_breaches().items()
     ]
-    return with_settings(items_until(items, as_of), ACCOUNT_SECURITY, USER, ACCESS_KEY).select(
-        *ITEM, "captured_at", F.array_compact(F.array(*failures)).alias("failed_rules")
+    return with_settings(items, ACCOUNT_SECURITY, USER, ACCESS_KEY).select(
+        *ITEM,
+        "captured_at",
+        F.array_compact(F.array(*failures)).alias("failed_rules"),
+        F.when(describes(ACCESS_KEY) & F.col("active"), F.col("created_at")).alias("active_since"),
     )
 
 
+def violations(judged: DataFrame, now: Moment, max_key_age_days: int = MAX_KEY_AGE_DAYS) -> DataFrame:
+    """One row per :func:`judge_items` row and rule that it fails at the time ``now``."""
+    overdue = F.col("active_since") < days_before(now, max_key_age_days)
+    rule_names = F.when(overdue, F.lit([ACCESS_KEYS_ROTATED])).otherwise(F.col("failed_rules"))
+    return judged.select("account_id", "resource_id", F.explode(rule_names).alias("rule_name"), "captured_at")
+
+
 def noncompliance_episodes(items: DataFrame, as_of: datetime) -> DataFrame:
     """One row per unbroken run of an account's or user's items that break a rule.
 
@@ -250,7 +262,7 @@ def noncompliance_episodes(items: DataFrame, as_of: datetime) -> DataFrame:
     account_level = [name for name, kind in RULE_RESOURCE_TYPES.items() if kind == ACCOUNT_SECURITY]
     applicable = F.when(F.col("resource_type") == USER, F.lit([USER_NO_POLICIES])).otherwise(F.lit(account_level))
     checks = (
-        failed_rules(items.where(F.col("resource_type") != ACCESS_KEY), as_of)
+        judge_items(items_until(items, as_of).where(F.col("resource_type") != ACCESS_KEY))
         .distinct()
         .withColumn("rule_name", F.explode(applicable))
     )

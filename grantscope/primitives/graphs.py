@@ -57,21 +57,23 @@ def propagate(
         if not counts["at_horizon"]:
             return best
         if explored == 2 * stride and _two_jump_walks(jumps, layers) <= budget:
-            jumps, _ = checkpoint_counting(_doubled(jumps, layers))
+            jumps = checkpoint(_doubled(jumps, layers))
             stride *= 2
 
 
-def _two_jump_walks(jumps: DataFrame, layers: Sequence[str]) -> float:
-    """The number of rows that joining ``jumps`` to itself would give, from node degrees alone."""
+def _degrees(edges: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
     return (
-        jumps.select(*layers, F.posexplode(F.array("src", "dst")).alias("side", "node"))
+        edges.select(*layers, F.posexplode(F.array("src", "dst")).alias("side", "node"))
         .groupBy(*layers, "node")
-        .agg(F.expr("double(count_if(side = 0)) * count_if(side = 1)").alias("walks"))
-        .agg(F.coalesce(F.sum("walks"), F.lit(0.0)))
-        .first()[0]
+        .agg(F.expr("count_if(side = 0) AS out_links"), F.expr("count_if(side = 1) AS in_links"))
     )
 
 
+def _two_jump_walks(jumps: DataFrame, layers: Sequence[str]) -> float:
+    """The number of rows that joining ``jumps`` to itself would give, from node degrees alone."""
+    return _degrees(jumps, layers).selectExpr("coalesce(sum(double(in_links) * out_links), 0)").first()[0]
+
+
 def _doubled(jumps: DataFrame, layers: Sequence[str]) -> DataFrame:
     first, second = jumps.withColumnRenamed("dst", "via"), jumps.withColumnRenamed("src", "via")
     return join_skewed(first, second, [*layers, "via"]).drop("via").where("src != dst").distinct()
@@ -88,7 +90,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     for step in count():
         ends = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in ("src", "dst")]
-        leaders, _ = checkpoint_counting(
+        leaders = checkpoint(
             links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("candidate"))
             .groupBy("node")
             .agg(F.min("candidate")["node"].alias("label"))
@@ -138,9 +140,10 @@ def _without_loose_ends(edges: DataFrame) -> tuple[DataFrame, int]:
     edges, counts = checkpoint_counting(edges)
     size, before = counts["rows"], float("inf")
     while 0 < size < 0.8 * before:
-        entered = join_skewed(edges, edges.selectExpr("dst AS src").distinct(), ["src"], "left_semi")
-        continued = join_skewed(entered, edges.selectExpr("src AS dst").distinct(), ["dst"], "left_semi")
-        edges, counts = checkpoint_counting(continued)
+        passable = _degrees(edges).where("in_links > 0 AND out_links > 0")
+        for end in ("src", "dst"):
+            edges = join_skewed(edges, passable.selectExpr(f"node AS {end}"), [end], "left_semi")
+        edges, counts = checkpoint_counting(edges)
         size, before = counts["rows"], size
     return edges, size
 
@@ -217,12 +220,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     touch few nodes. The weights follow from the flows' totals at the end.
     """
     links = checkpoint(edges.where("src != dst").select("src", "dst").distinct())
-    nodes, _ = checkpoint_counting(
-        links.select(F.posexplode(F.array("src", "dst")).alias("side", "node"))
-        .groupBy("node")
-        .agg(F.expr("count_if(side = 0) AS out_links"), F.expr("count_if(side = 1) AS in_links"))
-    )
-    shares, _ = checkpoint_counting(
+    nodes = checkpoint(_degrees(links))
+    shares = checkpoint(
         join_skewed(links.withColumnRenamed("src", "node"), nodes, ["node"]).select(
             "node", "dst", (damping / F.col("out_links")).alias("share")
         )

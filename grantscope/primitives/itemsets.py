@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.primitives.joins import join_skewed, stack
-from grantscope.workspace import checkpoint_counting
+from grantscope.workspace import checkpoint, checkpoint_counting
 
 
 def frequent_itemsets(baskets: DataFrame, max_size: int, min_support: Fraction, min_count: int = 1) -> DataFrame:
@@ -17,7 +17,7 @@ def frequent_itemsets(baskets: DataFrame, max_size: int, min_support: Fraction,
     frequent sets are extended by a further item. MLlib's FP-growth has no limit on size, and would
     list every subset of a large basket that many rows share.
     """
-    weighted, _ = checkpoint_counting(
+    weighted = checkpoint(
         baskets.groupBy(F.sort_array("items").alias("items")).agg(F.count("*").alias("weight"))
     )
     basket_total = weighted.agg(F.sum("weight")).first()[0] or 0

@@ -1,5 +1,7 @@
 """The single steps of the jobs, for tracing where a figure in a report came from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,14 +58,14 @@ def normalize_services(spark: SparkSession, folder: str) -> DataFrame:
     return responses.normalize_services(open_estate(spark, folder).reported_services)
 
 
-def classify_access(spark: SparkSession, folder: str) -> DataFrame:
+def classify_access(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """All reported services classified under the default threshold."""
-    return access.classify_access(normalize_services(spark, folder), AUDIT_TIME)
+    return access.classify_access(normalize_services(spark, folder), as_of)
 
 
-def access_age(spark: SparkSession, folder: str) -> DataFrame:
+def access_age(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """All reported services with the age of their last access."""
-    return access.access_age(normalize_services(spark, folder), AUDIT_TIME)
+    return access.access_age(normalize_services(spark, folder), as_of)
 
 
 def attach_service_access(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,99 +81,99 @@ def attach_account_settings(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.attach_account_settings(estate.principals.select(*PRINCIPAL), estate.tables.accounts, *settings)
 
 
-def service_last_accessed(spark: SparkSession, folder: str) -> DataFrame:
+def service_last_accessed(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Last-accessed data derived from policies and logs, for every policy owner."""
-    estate = open_estate(spark, folder)
+    estate = open_estate(spark, folder, as_of)
     services = usage.service_last_accessed(estate.granted_services, estate.last_uses)
     return services.select(*GRANT, "service_name", "service_pos", "last_authenticated", "total_authenticated_entities")
 
 
-def entity_audit(spark: SparkSession, folder: str) -> DataFrame:
+def entity_audit(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Each principal's audit record, without writing it."""
-    return open_estate(spark, folder).audit().records
+    return open_estate(spark, folder, as_of).audit().records
 
 
-def entity_unused_counts(spark: SparkSession, folder: str) -> DataFrame:
+def entity_unused_counts(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Each audited principal's services counted by status."""
-    return open_estate(spark, folder).audit().counts
+    return open_estate(spark, folder, as_of).audit().counts
 
 
-def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
+def audit_summary(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Each account's counters."""
-    return open_estate(spark, folder).audit().summary
+    return open_estate(spark, folder, as_of).audit().summary
 
 
-def recommendation_text(spark: SparkSession, folder: str) -> DataFrame:
+def recommendation_text(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Each account's recommendation."""
-    return summary.recommendation_text(audit_summary(spark, folder)).select("account_id", "recommendation")
+    return summary.recommendation_text(audit_summary(spark, folder, as_of)).select("account_id", "recommendation")
 
 
-def run_audit(spark: SparkSession, folder: str) -> DataFrame:
+def run_audit(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """The outcome of the whole audit as a dry run that writes nothing."""
-    return open_estate(spark, folder).audit().reports().select(*OUTCOME_COLUMNS)
+    return open_estate(spark, folder, as_of).audit().reports().select(*OUTCOME_COLUMNS)
 
 
-def report_metadata(spark: SparkSession, folder: str) -> DataFrame:
+def report_metadata(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """The metadata that heads each account's reports."""
-    return reports.report_metadata(Tables(spark, folder).accounts, AUDIT_TIME).select(*reports.METADATA_FIELDS)
+    return reports.report_metadata(Tables(spark, folder).accounts, as_of).select(*reports.METADATA_FIELDS)
 
 
-def report_paths(spark: SparkSession, folder: str) -> DataFrame:
+def report_paths(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Where each account's reports go."""
-    paths = reports.report_paths(reports.report_metadata(Tables(spark, folder).accounts, AUDIT_TIME))
+    paths = reports.report_paths(reports.report_metadata(Tables(spark, folder).accounts, as_of))
     return paths.select("account_id", "report_key", "summary_key", "pointer_key", "report_location")
 
 
-def report_document(spark: SparkSession, folder: str) -> DataFrame:
+def report_document(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """The lines of each account's full report."""
-    return reports.report_document(*_reports_and_records(spark, folder))
+    return reports.report_document(*_reports_and_records(spark, folder, as_of))
 
 
-def notification_messages(spark: SparkSession, folder: str) -> DataFrame:
+def notification_messages(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """The messages that the audit would put into the outbox."""
-    return open_estate(spark, folder).audit().notifications
+    return open_estate(spark, folder, as_of).audit().notifications
 
 
-def write_full_report(spark: SparkSession, folder: str) -> DataFrame:
+def write_full_report(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Write the full reports alone; the path and size of each file."""
-    account_reports, records = _reports_and_records(spark, folder)
+    account_reports, records = _reports_and_records(spark, folder, as_of)
     root = scratch_folder(spark)
     publishing.write_full_report(account_reports, records, root)
     return _written(account_reports, "report_key", root)
 
 
-def write_summary_report(spark: SparkSession, folder: str) -> DataFrame:
+def write_summary_report(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Write the summaries alone; the path and size of each file."""
-    account_reports, root = checkpoint(open_estate(spark, folder).audit().reports()), scratch_folder(spark)
+    account_reports, root = checkpoint(open_estate(spark, folder, as_of).audit().reports()), scratch_folder(spark)
     publishing.write_summary_report(account_reports, root)
     return _written(account_reports, "summary_key", root)
 
 
-def write_latest_pointer(spark: SparkSession, folder: str) -> DataFrame:
+def write_latest_pointer(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Write the pointers alone, keeping newer archived ones; the path and size of each file."""
     tables, root = Tables(spark, folder), scratch_folder(spark)
-    runs = reports.report_paths(reports.report_metadata(tables.accounts, AUDIT_TIME))
+    runs = reports.report_paths(reports.report_metadata(tables.accounts, as_of))
     publishing.write_latest_pointer(runs, root, tables.report_objects)
     return _written(runs, "pointer_key", root)
 
 
-def rule_root_mfa(spark: SparkSession, folder: str) -> DataFrame:
+def rule_root_mfa(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """The rule on the root identity's multi-factor authentication alone."""
-    estate = open_estate(spark, folder)
+    estate = open_estate(spark, folder, as_of)
     return compliance.rule_root_mfa(estate.tables.accounts, estate.current_config)
 
 
-def rule_root_access_key(spark: SparkSession, folder: str) -> DataFrame:
+def rule_root_access_key(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """The rule on the root identity's access keys alone."""
-    estate = open_estate(spark, folder)
+    estate = open_estate(spark, folder, as_of)
     return compliance.rule_root_access_key(estate.tables.accounts, estate.current_config)
 
 
-def conformance_pack(spark: SparkSession, folder: str) -> DataFrame:
+def conformance_pack(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """The pack's verdicts as a dry run that writes nothing."""
-    estate = open_estate(spark, folder)
+    estate = open_estate(spark, folder, as_of)
     register = estate.tables.accounts
-    evaluations = compliance.evaluate_rules(register, estate.current_config, estate.principals, AUDIT_TIME)
+    evaluations = compliance.evaluate_rules(register, estate.current_config, estate.principals, as_of)
     return compliance.conformance_pack(evaluations, register)
 
 
@@ -181,18 +183,18 @@ def external_access_findings(spark: SparkSession, folder: str) -> DataFrame:
     return exposure.external_access_findings(estate.statements, estate.tables.accounts)
 
 
-def report_retention(spark: SparkSession, folder: str) -> DataFrame:
+def report_retention(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """The storage tier of each current report object."""
-    return retention.report_retention(Tables(spark, folder).report_objects, AUDIT_TIME)
+    return retention.report_retention(Tables(spark, folder).report_objects, as_of)
 
 
-def noncurrent_version_expiry(spark: SparkSession, folder: str) -> DataFrame:
+def noncurrent_version_expiry(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """When each object version was superseded, and whether it has expired since."""
-    return retention.noncurrent_version_expiry(Tables(spark, folder).report_objects, AUDIT_TIME)
+    return retention.noncurrent_version_expiry(Tables(spark, folder).report_objects, as_of)
 
 
-def _reports_and_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    audit = open_estate(spark, folder).audit()
+def _reports_and_records(spark: SparkSession, folder: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    audit = open_estate(spark, folder, as_of).audit()
     records = checkpoint(audit.records)
     return checkpoint(audit.reports(records)), records
 

@@ -4,57 +4,46 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.queries import AUDIT_TIME
-from grantscope.sources.tables import Tables
-from grantscope.streaming import event_counts, latest_state, spans
+from grantscope.plans import live_tables
+from grantscope.queries import AUDIT_TIME, open_estate
 from grantscope.workspace import scratch_folder
 
 
 def stream_last_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each caller's last use of each service."""
-    activity = Tables(spark, folder).stream("activity_log")
-    return latest_state.stream_last_activity(activity, scratch_folder(spark)).catch_up()
+    return live_tables.last_activity(open_estate(spark, folder), scratch_folder(spark)).catch_up()
 
 
 def stream_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Daily call counts per account and service."""
-    activity = Tables(spark, folder).stream("activity_log")
-    return event_counts.stream_daily_usage(activity, scratch_folder(spark)).catch_up()
+    return live_tables.daily_usage(open_estate(spark, folder), scratch_folder(spark)).catch_up()
 
 
 def stream_denied_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Callers with ten or more denied calls in ten minutes."""
-    activity = Tables(spark, folder).stream("activity_log")
-    return event_counts.stream_denied_bursts(activity, scratch_folder(spark)).catch_up()
+    return live_tables.denied_bursts(open_estate(spark, folder), scratch_folder(spark)).catch_up()
 
 
 def stream_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each caller's working sessions."""
-    activity = Tables(spark, folder).stream("activity_log")
-    return spans.stream_activity_sessions(activity, scratch_folder(spark)).catch_up()
+    return live_tables.sessions(open_estate(spark, folder), scratch_folder(spark)).catch_up()
 
 
 def stream_dormant_reactivation(spark: SparkSession, folder: str) -> DataFrame:
     """Permissions that were used again after having gone unused."""
-    tables = Tables(spark, folder)
-    job = spans.stream_dormant_reactivation(tables.stream("activity_log"), tables.accounts, scratch_folder(spark))
-    return job.catch_up()
+    return live_tables.reactivations(open_estate(spark, folder), scratch_folder(spark)).catch_up()
 
 
 def stream_config_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Every resource's latest state."""
-    items = Tables(spark, folder).stream("config_items")
-    return latest_state.stream_config_upsert(items, scratch_folder(spark)).catch_up()
+    return live_tables.resources(open_estate(spark, folder), scratch_folder(spark)).catch_up()
 
 
 def stream_compliance_status(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """The live list of rule violations."""
-    items = Tables(spark, folder).stream("config_items")
-    return latest_state.stream_compliance_status(items, scratch_folder(spark), as_of).catch_up()
+    return live_tables.violations_at_audit_time(open_estate(spark, folder, as_of), scratch_folder(spark)).catch_up()
 
 
 def stream_log_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's tally of valid and damaged log files."""
-    tables = Tables(spark, folder)
-    files, manifest = tables.stream("log_files"), tables.stream("log_manifest")
-    return latest_state.stream_log_validation(files, manifest, scratch_folder(spark)).catch_up()
+    return live_tables.log_integrity(open_estate(spark, folder), scratch_folder(spark)).catch_up()

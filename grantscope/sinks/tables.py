@@ -14,13 +14,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_table(rows: DataFrame, output: str, name: str, as_of: datetime | None = None) -> DataFrame:
-    """Write the table ``<output>/<name>`` and return it as written.
+def write_table(rows: DataFrame, output: str, name: str, as_of: datetime) -> DataFrame:
+    """Write the partition ``run=<stamp>`` of the table ``<output>/<name>`` and return it as written.
 
-    With ``as_of`` the rows become the partition ``run=<stamp>``: a rerun for the same time replaces
-    its own rows and leaves other runs alone.
+    A rerun for the same time replaces its own rows and leaves other runs alone.
     """
-    path = f"{output}/{name}" if as_of is None else f"{output}/{name}/run={run_stamp(as_of)}"
+    path = f"{output}/{name}/run={run_stamp(as_of)}"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -33,19 +32,20 @@ def write_runs(rows: DataFrame, output: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def quarantine(rows: DataFrame, output: str, name: str, as_of: datetime | None = None) -> DataFrame:
+def quarantine(rows: DataFrame, output: str, name: str, as_of: datetime) -> DataFrame:
     """Set aside input that a job could not use, as the table ``<output>/quarantine/<name>``."""
     return write_table(rows, output, f"quarantine/{name}", as_of)
 
 
 def append_new(
-    rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (), among: Column | None = None
+    rows: DataFrame, path: str, keys: Sequence[str], layout: Sequence[str] = (), among: Column | None = None
 ) -> DataFrame:
     """Append the rows whose unique key is not in the table yet, and return the whole table.
 
     This is safe to repeat, also after a stop halfway. ``among`` may narrow the stored rows to those
     that could share a key with ``rows``. They are then narrowed to the keys on offer, so while
     ``rows`` is small enough to be broadcast, the stored table is scanned but never shuffled.
+    The table is partitioned by the first column of ``layout``, and its files are sorted by the others.
     """
     spark, keys = rows.sparkSession, list(keys)
 
@@ -57,11 +57,13 @@ def append_new(
         stored = table() if among is None else table().where(among)
         known = stored.select(*keys).join(rows.select(*keys), keys, "left_semi")
         new_rows = rows.join(known, keys, "left_anti").select(*rows.columns)
-    new_rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    if layout:
+        new_rows = new_rows.sortWithinPartitions(*layout)
+    new_rows.write.mode("append").partitionBy(*layout[:1]).parquet(path)
     return table()
 
 
 def append_events(events: DataFrame, path: str, among: Column | None = None) -> DataFrame:
     """:func:`append_new` for activity events. The table gains ``event_date`` and is split by ``event_month``."""
     dated = events.withColumns({"event_date": utc_date("event_time"), "event_month": utc_month("event_time")})
-    return append_new(dated, path, ["event_id"], ["event_month"], among)
+    return append_new(dated, path, ["event_id"], ["event_month", "event_date"], among)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantscope import folders
 from grantscope.primitives.joins import join_skewed, latest_per_key
@@ -87,7 +88,7 @@ class UpsertTable:
         self.upsert(version, differences.select("_row.*", "_gone"), removed=F.col("_gone"))
 
     def _columns(self) -> list[str]:
-        return empty_table(self.spark, self.schema).columns
+        return StructType.fromDDL(self.schema).names
 
     def _live_folders(self, before: int | None = None) -> dict[int, str]:
         """The complete folders by version, back to the newest snapshot."""

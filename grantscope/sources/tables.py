@@ -32,8 +32,9 @@ class Tables:
             self._frames[name] = self.spark.read.load(path, self._format, SCHEMAS[name], mode="FAILFAST")
         return self._frames[name]
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        """The table as a stream of its files; ``options`` such as ``maxBytesPerTrigger`` size the batches."""
+    def stream(self, name: str, batch_bytes: int = 2**40) -> DataFrame:
+        """The table as a stream of its files. ``batch_bytes`` bounds the work that a failure can cost."""
         # Written as a glob, the path may name a single file as well as a folder.
         path = f"{self._folder}/{{{name}.{self._format}}}"
-        return self.spark.readStream.load(path, self._format, SCHEMAS[name], mode="FAILFAST", **options)
+        options = {"mode": "FAILFAST", "maxBytesPerTrigger": batch_bytes}
+        return self.spark.readStream.load(path, self._format, SCHEMAS[name], **options)

@@ -25,9 +25,11 @@ def store_events(batch: DataFrame, number: int, path: str) -> DataFrame:
     ``first_batch`` is the number of the batch that brought an event. It is stored with the event, so
     a replayed batch finds exactly the same events to be its own.
     """
-    days = [row.day for row in batch.select(utc_date("event_time").alias("day")).distinct().collect()]
-    months = {day.isoformat()[:7] for day in days}
-    touched = F.col("event_month").isin(months) & F.col("event_date").isin(days)
+    touched = F.lit(True)
+    if number > 0:
+        days = [row.day for row in batch.select(utc_date("event_time").alias("day")).distinct().collect()]
+        months = {day.isoformat()[:7] for day in days}
+        touched = F.col("event_month").isin(months) & F.col("event_date").isin(days)
     events = without_copies(batch, ["event_id"]).withColumn("first_batch", F.lit(number).cast("long"))
     return append_events(events, path, among=touched).where(touched)
 

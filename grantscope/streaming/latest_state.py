@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grantscope.operators import compliance, integrity, usage
 from grantscope.operators.access import GRANT
-from grantscope.operators.configuration import ITEM_ORDER, RESOURCE
+from grantscope.operators.configuration import ITEM_ORDER, RESOURCE, items_until
 from grantscope.sinks.upserts import UpsertTable
 from grantscope.streaming.job import StreamJob
 
@@ -46,17 +46,18 @@ def stream_config_upsert(items: DataFrame, folder: str) -> StreamJob:
     return _upserting(_latest_items(items, "deleted", "config_text"), folder, "resources", RESOURCE)
 
 
-def stream_compliance_status(items: DataFrame, folder: str, as_of: datetime) -> StreamJob:
-    """Keep the list of rule violations as of ``as_of``; a mended or deleted resource leaves it.
+def stream_compliance_status(items: DataFrame, folder: str, as_of: datetime | None = None) -> StreamJob:
+    """Keep the list of rule violations; a mended or deleted resource leaves it.
 
     Items are judged before the shuffle, so the state holds rule names and no configuration text.
+    Active keys stay in the table and show in the result once they are overdue. With ``as_of`` the
+    list is pinned to that time and later items are skipped for good, so it needs a folder of its own.
     """
-
-    def per_rule(violators: DataFrame) -> DataFrame:
-        return violators.selectExpr("account_id", "resource_id", "explode(failed_rules) AS rule_name", "captured_at")
-
-    judged = _latest_items(compliance.failed_rules(items, as_of), "failed_rules")
-    return _upserting(judged, folder, "violations", RESOURCE, F.array_size("failed_rules") == 0, per_rule)
+    judged = compliance.judge_items(items if as_of is None else items_until(items, as_of))
+    clean = (F.array_size("failed_rules") == 0) & F.isnull("active_since")
+    now = F.current_timestamp() if as_of is None else as_of
+    updates = _latest_items(judged, "failed_rules", "active_since")
+    return _upserting(updates, folder, "violations", RESOURCE, clean, lambda rows: compliance.violations(rows, now))
 
 
 def stream_log_validation(files: DataFrame, manifest: DataFrame, folder: str) -> StreamJob:

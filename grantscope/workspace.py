@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,27 +40,32 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into shared storage and cut its lineage.
+    """Compute ``frame`` once into shared storage and cut its lineage."""
+    with _measured(frame) as cached:
+        return cached.checkpoint()
+
+
+def checkpoint_counting(frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """:func:`checkpoint`, counting in the same pass all ``rows`` and those that meet each condition."""
+    observation = Observation()
+    counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    with _measured(frame) as cached:
+        saved = cached.observe(observation, F.count("*").alias("rows"), *counters).checkpoint()
+        return saved, observation.get
+
+
+@contextmanager
+def _measured(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` while it is checkpointed, which hands the optimizer its real size.
 
-    Going through the cache hands the optimizer the real size of the result, so whether it is later
-    broadcast rests on a measurement. In a loop, estimates would also multiply from step to step.
+    Whether the result is later broadcast then rests on a measurement. A plain checkpoint would keep
+    the estimate, and in a loop estimates multiply from step to step.
     """
     shared_folder(frame.sparkSession)
     # Lets a small result, such as a late step of a loop, shrink to a few partitions and files.
     with preferring(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         cached = frame.persist()
     try:
-        return cached.checkpoint()
+        yield cached
     finally:
         cached.unpersist()
-
-
-def checkpoint_counting(frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Checkpoint one step of a loop and count, in the same pass, all ``rows`` and those per condition.
-
-    The counts are for steering loops, not for results: recomputed partitions may count twice.
-    """
-    observation = Observation()
-    counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    saved = checkpoint(frame.observe(observation, F.count("*").alias("rows"), *counters))
-    return saved, observation.get

@@ -71,6 +71,14 @@ def test_retention_limits_are_parameters(spark, tmp_path):
         RetentionLimits(expiry_days=10)
 
 
+def test_streams_and_queries_run_from_the_command_line(spark, tmp_path):
+    deliver(tmp_path, "activity_log", [event(ago(days=1)), event(ago(days=-1))])
+    run("stream", tmp_path, "last-activity")
+    run("query", tmp_path, "last_activity")
+    for table, latest in (("result", ago(days=-1)), ("queries/last_activity", ago(days=1))):
+        assert rows_of(spark.read.parquet(f"{tmp_path}/out/{table}"), "last_event_time") == [(latest,)]
+
+
 def test_the_command_line_refuses_a_time_without_a_zone(capsys):
     with pytest.raises(SystemExit):
         cli.main(["audit", "--input", "in", "--output", "out", "--as-of", "2026-06-01T06:00:00"])

@@ -1,20 +1,11 @@
 """Every query that plain SQL can state gives the same rows as DuckDB."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from grantscope import queries
 from grantscope.queries import sql
+from grantscope.queries.index import QUERIES
 from tests.compare import assert_same_rows, duckdb_result
 
-QUERIES = {
-    name: function
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, function in vars(importlib.import_module(module.name)).items()
-    if name in sql.names() and getattr(function, "__module__", None) == module.name
-}
 ALSO_ON_SAMPLE = [
     "unused_access_audit",
     "account_posture_scorecard",
@@ -25,7 +16,7 @@ ALSO_ON_SAMPLE = [
 ]
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
 def test_on_awkward_tables(spark, awkward_folder, name):
     expected = duckdb_result(awkward_folder, sql.statement(name))
     assert expected.num_rows > 0

@@ -1,7 +1,7 @@
 """Streams give the batch answer whatever the arrival order, the batches, and the stops between."""
 
 import dataclasses
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +14,7 @@ from grantscope.sinks.upserts import UpsertTable
 from grantscope.sources.tables import Tables
 from grantscope.streaming import event_counts, latest_state, spans
 from grantscope.streaming.last_use import track_last_use
-from tests.builders import account, ago, deliver, event, frame, rows_of
+from tests.builders import account, ago, config_item, deliver, event, frame, rows_of
 from tests.compare import assert_same_rows, duckdb_result
 
 STREAMED_TABLES = {
@@ -89,6 +89,20 @@ def test_a_late_event_corrects_and_then_withdraws_an_alert(spark, tmp_path):
     assert idle_days_after(90) == []
 
 
+def test_the_live_violation_list_follows_the_clock_and_forgets_mended_keys(spark, tmp_path):
+    def overdue_after(*items):
+        deliver(tmp_path, "config_items", list(items))
+        stream = Tables(spark, str(tmp_path)).stream("config_items")
+        return rows_of(latest_state.stream_compliance_status(stream, str(tmp_path / "state")).catch_up(), "resource_id")
+
+    def key(name, age_days, active=True):
+        created_at = datetime.now(timezone.utc) - timedelta(days=age_days)
+        return config_item("AccessKey", name, {"active": active, "created_at": created_at.isoformat()})
+
+    assert overdue_after(key("old", 91), key("young", 89)) == [("old",)]
+    assert overdue_after(key("old", 91, active=False)) == []
+
+
 def test_recurring_audit_remembers_events_ahead_of_an_earlier_run(spark, awkward_rows, awkward_folder, tmp_path):
     tables, state = Tables(spark, awkward_folder), str(tmp_path / "state")
     for part, as_of in enumerate([ago(days=100), ago(days=7)]):
