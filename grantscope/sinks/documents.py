@@ -16,7 +16,7 @@ from itertools import groupby, islice
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope import folders
@@ -65,14 +65,18 @@ def write_large_documents(parts: DataFrame, root: str) -> int:
     return _write(pieces.withColumns({"part_no": F.col("piece"), "text": piece_file}), root, piece_bytes)
 
 
-def read_document_lines(paths: DataFrame, root: str) -> DataFrame:
-    """``path`` and ``text`` for every line of the documents at the given paths that exist."""
-    return _read(paths, root, by_line=True)
+def read_document_lines(paths: DataFrame, root: str, splits: Column | int = 1) -> DataFrame:
+    """``path`` and ``text`` for every line of the documents at the given paths that exist.
+
+    Each document is read as ``splits`` byte ranges, which go to different tasks.
+    """
+    ranges = paths.select("path", F.lit(splits).alias("splits"))
+    return _read(ranges.withColumn("split_no", F.expr("explode(sequence(0, splits - 1))")), root, _lines)
 
 
 def read_documents(paths: DataFrame, root: str) -> DataFrame:
     """``path`` and whole ``text`` of the small documents at the given paths that exist."""
-    return _read(paths, root, by_line=False)
+    return _read(paths.select("path"), root, lambda file: [file.read()])
 
 
 def _task_count(frame: DataFrame) -> int:
@@ -104,21 +108,24 @@ def _write(parts: DataFrame, root: str, content: Callable[[str], Iterable[bytes]
     return sum(task.written for task in counts.collect())
 
 
-def _read(paths: DataFrame, root: str, by_line: bool) -> DataFrame:
-    uri = folders.full_uri(paths.sparkSession, root)
+def _read(requests: DataFrame, root: str, read: Callable[..., Iterable[bytes]]) -> DataFrame:
+    """Call ``read`` once per distinct request, with the open file and the columns other than ``path``."""
+    uri = folders.full_uri(requests.sparkSession, root)
 
     def read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _open_root(uri)
-        rows = (
-            {"path": path, "text": text}
-            for batch in batches
-            for path in batch["path"].to_pylist()
-            for text in _get(file_system, _under(base, path), by_line)
-        )
+
+        def rows_for(path: str, **arguments: int) -> Iterator[dict[str, str]]:
+            if file_system.get_file_info(_under(base, path)).is_file:
+                with file_system.open_input_file(_under(base, path)) as file:
+                    for content in read(file, **arguments):
+                        yield {"path": path, "text": content.decode(errors="replace")}
+
+        rows = (row for batch in batches for request in batch.to_pylist() for row in rows_for(**request))
         while chunk := list(islice(rows, _LINES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk)
 
-    spread = paths.select("path").repartition(_task_count(paths), "path").distinct()
+    spread = requests.repartition(_task_count(requests), *requests.columns).distinct()
     return spread.mapInArrow(read_partition, "path string, text string")
 
 
@@ -145,9 +152,12 @@ def _put(file_system: fs.FileSystem, base: str, path: str, blocks: Iterable[byte
     file_system.move(draft, target)
 
 
-def _get(file_system: fs.FileSystem, file: str, by_line: bool) -> Iterator[str]:
-    if not file_system.get_file_info(file).is_file:
-        return
-    stream = file_system.open_input_stream(file, compression=None)
-    with io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline="\n") as reader:
-        yield from reader if by_line else [reader.read()]
+def _lines(file: pa.NativeFile, split_no: int, splits: int) -> Iterator[bytes]:
+    """The lines that begin within one of a file's equal byte ranges."""
+    start, end = (file.size() * number // splits for number in (split_no, split_no + 1))
+    reader = io.BufferedReader(file, _BLOCK_BYTES)
+    if start:
+        reader.seek(start - 1)
+        reader.readline()
+    while reader.tell() < end and (line := reader.readline()):
+        yield line

@@ -18,7 +18,7 @@ from grantscope.primitives.joins import join_skewed, large, latest_per_key, stac
 from grantscope.sinks import documents
 
 # A full report with more principals than this is assembled from pieces of so many listing pages.
-LARGE_REPORT_PRINCIPALS = 100_000
+LARGE_REPORT_PRINCIPALS = 20_000
 PAGES_PER_PIECE = 256
 
 
@@ -32,6 +32,10 @@ def with_path(reports: DataFrame, key: str) -> DataFrame:
     return reports.where("reports_bucket IS NOT NULL").withColumn("path", object_path("reports_bucket", key))
 
 
+def _principal_count() -> Column:
+    return F.col("total_roles_audited") + F.col("total_users_audited")
+
+
 def publish_reports(reports: DataFrame, records: DataFrame, root: str, archive: DataFrame | None = None) -> None:
     """Write all full reports, then all summaries, then the pointers, for accounts that have a bucket.
 
@@ -57,7 +61,7 @@ def write_full_report(
         return lines.withColumns({"owner": F.col("account_id"), "part_no": F.struct("section", "list_pos")})
 
     wanted = with_path(reports, "report_key")
-    is_large = F.col("total_roles_audited") + F.col("total_users_audited") > large_from
+    is_large = _principal_count() > large_from
     written = documents.write_document_parts(parts_of(wanted.where(~is_large)), root)
     if not wanted.where(is_large).isEmpty():
         piece = F.struct("section", floor_div(F.col("list_pos"), pages_per_piece * POSITIONS_PER_PAGE))
@@ -99,15 +103,16 @@ def read_publication(reports: DataFrame, root: str) -> DataFrame:
     named = ["account_id", "reports_bucket", *keys]
     files = (
         reports.where("reports_bucket IS NOT NULL")
-        .select(*named, F.explode(F.array(*keys)).alias("key"))
+        .withColumn("key", F.explode(F.array(*keys)))
         .withColumn("path", object_path("reports_bucket", "key"))
     )
     in_report, in_summary, in_pointer = (
         F.col("path").endswith(f"/{file}") for file in (FULL_REPORT_FILE, SUMMARY_FILE, POINTER_FILE)
     )
+    splits = floor_div(_principal_count(), LARGE_REPORT_PRINCIPALS) + 1
     texts = stack(
         [
-            documents.read_document_lines(files.where(in_report), root),
+            documents.read_document_lines(files.where(in_report), root, splits),
             documents.read_documents(files.where(~in_report), root),
         ]
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from grantscope import folders
 from grantscope.primitives.joins import join_skewed, latest_per_key
 from grantscope.sinks.tables import empty_table
+from grantscope.workspace import checkpoint
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -72,7 +73,10 @@ class UpsertTable:
             narrowed = entries if affected is None else entries.where(affected)
             return join_skewed(narrowed, arrivals.select(*group).distinct(), group, "left_semi")
 
-        before = self._rows(self._live_folders(before=version), in_scope)
+        earlier = self._live_folders(before=version)
+        if earlier:
+            arrivals = checkpoint(arrivals)
+        before = self._rows(earlier, in_scope)
         after = combine(before.unionByName(arrivals, allowMissingColumns=True))
         self.replace(version, before, after)
 

@@ -9,7 +9,7 @@ from grantscope.plans.estate import Estate
 from grantscope.plans.report_buckets import repair_latest_pointers
 from grantscope.plans.unused_access import unused_access_audit
 from grantscope.queries import AUDIT_TIME, open_estate, sql
-from grantscope.sinks.documents import write_documents
+from grantscope.sinks.documents import read_document_lines, write_documents
 from grantscope.sinks.reports import publish_reports, write_full_report, write_latest_pointer
 from grantscope.sources.file_trees import read_report_objects, scan_report_archive
 from grantscope.sources.tables import Tables
@@ -134,6 +134,14 @@ def test_full_reports_hold_every_record_whether_or_not_built_from_pieces(spark,
     assert files_under(tmp_path / "whole") == files_under(tmp_path / "pieces")
 
 
+@pytest.mark.parametrize("splits", [1, 3, 100])
+def test_split_reading_gives_every_line_once(spark, tmp_path, splits):
+    lines = ["zürich\n", "\n", "a much longer line than the others\n", "x\n", "no line feed"]
+    put(tmp_path / "document", "".join(lines))
+    paths = spark.sql("SELECT explode(array('document', 'document', 'absent')) AS path")
+    assert sorted(row.text for row in read_document_lines(paths, str(tmp_path), splits).collect()) == sorted(lines)
+
+
 def test_a_name_cannot_lead_out_of_the_root(spark, tmp_path):
     escaping = spark.sql("SELECT 'bucket/../../escaped.json' AS path, '{}' AS text")
     with pytest.raises(PythonException, match="leads out of its folder"):

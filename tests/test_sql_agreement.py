@@ -6,6 +6,15 @@ from grantscope.queries import sql
 from grantscope.queries.index import QUERIES
 from tests.compare import assert_same_rows, duckdb_result
 
+STATEMENT_OF = {
+    **{name: name for name in QUERIES if name in sql.names()},
+    "union_entities": "listing_entries",
+    "normalize_services": "reported_services",
+    "entity_audit": "entity_audit_details",
+    "run_audit": "unused_access_audit",
+    "notification_messages": "audit_notifications",
+    "conformance_pack": "conformance_pack_run",
+}
 ALSO_ON_SAMPLE = [
     "unused_access_audit",
     "account_posture_scorecard",
@@ -16,9 +25,9 @@ ALSO_ON_SAMPLE = [
 ]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
+@pytest.mark.parametrize("name", STATEMENT_OF)
 def test_on_awkward_tables(spark, awkward_folder, name):
-    expected = duckdb_result(awkward_folder, sql.statement(name))
+    expected = duckdb_result(awkward_folder, sql.statement(STATEMENT_OF[name]))
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, awkward_folder).toArrow(), expected)
 
