@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.times import parse_iso
+from grantscope.primitives.planning import computed_once
 
 Variant = Column | str
 Reader = Callable[[Variant, str], Column]
@@ -31,11 +32,6 @@ def parse_object(text: Column) -> Column:
     return F.when(whole, F.try_parse_json(text))
 
 
-def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that the optimizer cannot copy into later filters and projections."""
-    return frame.withColumn(name, F.explode_outer(F.array(value)))
-
-
 def with_document(frame: DataFrame, text: str, name: str = "document") -> DataFrame:
     """Add the :func:`parse_object` variant of column ``text``, parsing each row once."""
     return computed_once(frame, name, parse_object(F.col(text)))

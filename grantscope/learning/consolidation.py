@@ -13,11 +13,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions.json_values import computed_once
 from grantscope.functions.times import days_before
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.usage import by_principal, last_activity
-from grantscope.primitives.joins import large, stack
+from grantscope.primitives.joins import stack
+from grantscope.primitives.planning import computed_once, large
 from grantscope.workspace import checkpoint
 
 Policy = list[str]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantscope.functions.times import DAY, Moment, days_before, iso_text, whole_units
 from grantscope.operators.accounts import DEFAULT_THRESHOLD_DAYS
 from grantscope.operators.inventory import PRINCIPAL
-from grantscope.primitives.joins import large
+from grantscope.primitives.planning import large
 
 GRANT = (*PRINCIPAL, "service_namespace")
 """The key of one principal's permission to use one service."""

@@ -16,7 +16,8 @@ from grantscope.operators.accounts import attach_account_settings
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.statements import OWNER, STATEMENT, allow_statements, on_every_resource
 from grantscope.operators.usage import by_principal, last_activity
-from grantscope.primitives.joins import join_skewed, large
+from grantscope.primitives.joins import join_skewed
+from grantscope.primitives.planning import large
 
 BLOCK = ("service_namespace", "block")
 

@@ -26,7 +26,8 @@ from grantscope.operators.accounts import account_settings, attach_account_setti
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.resource_settings import ACCESS_KEY, account_security, with_settings
 from grantscope.primitives.graphs import chain_ends
-from grantscope.primitives.joins import first_per_key, join_skewed, large
+from grantscope.primitives.joins import first_per_key, join_skewed
+from grantscope.primitives.planning import large
 from grantscope.primitives.timelines import as_of_join, long_gaps
 from grantscope.workspace import checkpoint
 

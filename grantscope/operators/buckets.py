@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantscope.operators.compliance import compliance_of
 from grantscope.operators.resource_settings import BUCKET, PUBLIC_ACCESS_FLAGS, if_readable, with_settings
 from grantscope.operators.statements import names_action
-from grantscope.primitives.joins import large
+from grantscope.primitives.planning import large
 
 _SECURE_TRANSPORT = "$.Bool['aws:SecureTransport']"
 

@@ -22,7 +22,8 @@ from grantscope.operators.resource_settings import (
     if_readable,
     with_settings,
 )
-from grantscope.primitives.joins import large, stack
+from grantscope.primitives.joins import stack
+from grantscope.primitives.planning import large
 from grantscope.primitives.timelines import collapse_runs
 
 COMPLIANT = "COMPLIANT"

@@ -9,6 +9,7 @@ from grantscope.functions import json_values as js
 from grantscope.functions.times import MINUTE, instant
 from grantscope.operators.actions import catalog_actions
 from grantscope.primitives.joins import join_skewed, latest_per_key, without_copies
+from grantscope.primitives.planning import computed_once
 from grantscope.primitives.timelines import as_of_join, collapse_runs, with_previous
 
 RESOURCE = ("account_id", "resource_type", "resource_id")
@@ -55,8 +56,8 @@ def config_drift(items: DataFrame) -> DataFrame:
     changed = (
         with_previous(texts.select(*ITEM, "captured_at", "text"), RESOURCE, ITEM_ORDER, "text")
         .where("text != previous.text")
-        .transform(js.computed_once, "old", _settings(F.col("previous.text")))
-        .transform(js.computed_once, "new", _settings(F.col("text")))
+        .transform(computed_once, "old", _settings(F.col("previous.text")))
+        .transform(computed_once, "new", _settings(F.col("text")))
     )
     old, new = F.col("old_json"), F.col("new_json")
     kind = F.when(old.isNull(), "ADDED").when(new.isNull(), "REMOVED").otherwise("CHANGED")

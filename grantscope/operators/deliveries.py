@@ -10,6 +10,7 @@ from grantscope.functions import json_values as js
 from grantscope.operators.accounts import flag_registered
 from grantscope.operators.configuration import ITEM
 from grantscope.primitives.joins import first_per_key
+from grantscope.primitives.planning import computed_once
 
 # Delivered files lie under <root>/<account id>/<feed folder>/.
 LOG_ROOT = "AWSLogs"
@@ -83,8 +84,8 @@ def parse_deliveries(files: DataFrame, accounts: DataFrame, feed: Feed) -> DataF
     )
     expected = F.col("registered") & _belongs_to(feed)
     listed = (
-        placed.transform(js.computed_once, "document", F.when(expected, js.parse_object(F.col("file_text"))))
-        .transform(js.computed_once, "records", js.list_at("document", f"$.{feed.list_key}"))
+        placed.transform(computed_once, "document", F.when(expected, js.parse_object(F.col("file_text"))))
+        .transform(computed_once, "records", js.list_at("document", f"$.{feed.list_key}"))
     )
     file_reason = F.coalesce(
         F.when(~expected, "outside the prefixes of registered accounts"),

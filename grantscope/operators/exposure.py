@@ -10,7 +10,7 @@ from grantscope.operators.access import access_status
 from grantscope.operators.accounts import attach_account_settings, flag_registered, in_registered_accounts
 from grantscope.operators.statements import STATEMENT, allow_statements, lower_case_actions
 from grantscope.operators.usage import calls_until
-from grantscope.primitives.joins import large
+from grantscope.primitives.planning import large
 
 SHARING_POLICY_KINDS = ("resource", "trust")
 

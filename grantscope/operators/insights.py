@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from grantscope.functions.times import DAY, days_before, shifted, whole_units
 from grantscope.operators.access import GRANT, USED, access_status, has_status, status_counts
 from grantscope.operators.inventory import PRINCIPAL, ROLE, USER
-from grantscope.primitives.joins import join_skewed, large, stack, total
+from grantscope.primitives.joins import join_skewed, stack, total
+from grantscope.primitives.planning import large
 
 THRESHOLDS_TO_COMPARE = (30, 60, 90, 180, 365)
 

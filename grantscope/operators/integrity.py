@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.arns import is_account_id
 from grantscope.operators.deliveries import path_account
-from grantscope.primitives.joins import join_skewed, large, stack
+from grantscope.primitives.joins import join_skewed, stack
+from grantscope.primitives.planning import large
 
 VALID = "VALID"
 MODIFIED = "MODIFIED"

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from grantscope.functions import json_values as js
 from grantscope.operators.actions import BLOCK, match_actions, names_in, with_block_names
 from grantscope.operators.statements import OWNER, STATEMENT, allow_statements, statement_list
-from grantscope.primitives.joins import join_skewed, large
+from grantscope.primitives.joins import join_skewed
+from grantscope.primitives.planning import large
 
 
 def statement_proposals(statements: DataFrame, called: DataFrame, audited: DataFrame, catalog: DataFrame) -> DataFrame:

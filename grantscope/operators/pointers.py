@@ -16,7 +16,8 @@ from grantscope.operators.reports import (
     object_key,
     pointer_json,
 )
-from grantscope.primitives.joins import join_skewed, large
+from grantscope.primitives.joins import join_skewed
+from grantscope.primitives.planning import computed_once, large
 
 _POINTER_KEY = rf"\A{REPORT_ROOT}/([^/]+)/{re.escape(POINTER_FILE)}\z"
 _POINTER_LAYOUT = {"latest_report": js.text_at, "generated_at": js.time_at}
@@ -86,7 +87,7 @@ def corrected_pointers(states: DataFrame, objects: DataFrame) -> DataFrame:
         parse_run_stamp(F.regexp_extract("object_key", run_key_pattern(SUMMARY_FILE), 2)),
     )
     return (
-        js.computed_once(wrong.join(large(their_summaries), list(OBJECT)), "generated", generated_at)
+        computed_once(wrong.join(large(their_summaries), list(OBJECT)), "generated", generated_at)
         .withColumn("generated_at", iso_text("generated"))
         .select(
             "bucket_name",

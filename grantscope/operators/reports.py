@@ -10,7 +10,8 @@ from grantscope.operators.access import SERVICE_LISTS
 from grantscope.operators.accounts import account_settings
 from grantscope.operators.inventory import ROLE, USER
 from grantscope.operators.summary import SUMMARY_COUNTERS
-from grantscope.primitives.joins import join_skewed, large, stack
+from grantscope.primitives.joins import join_skewed, stack
+from grantscope.primitives.planning import large
 
 # Object keys in a report bucket: <root>/<account name>/<run stamp>/<file>, and the pointer one level up.
 REPORT_ROOT = "iam-audit-reports"

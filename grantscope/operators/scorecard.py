@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantscope.operators.compliance import NON_COMPLIANT, PACK_NAME
 from grantscope.operators.deliveries import path_account
 from grantscope.operators.integrity import MISSING, MODIFIED
-from grantscope.primitives.joins import large
+from grantscope.primitives.planning import large
 from grantscope.primitives.ranking import with_rank
 from grantscope.workspace import checkpoint
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.operators.inventory import ROLE, USER
-from grantscope.primitives.joins import large, stack
+from grantscope.primitives.joins import stack
+from grantscope.primitives.planning import large
 
 TOP_ENTITIES = 10
 

@@ -48,11 +48,11 @@ def _entity_graph(edges: DataFrame, *layers: str) -> DataFrame:
 def role_reachability(edges: DataFrame) -> DataFrame:
     """Every other role that each identity can reach, and the least number of ``hops``."""
     graph = checkpoint(_entity_graph(edges))
-    first_steps = graph.selectExpr("src AS source_arn", "dst AS node")
+    first_steps = graph.selectExpr("src AS source_arn", "dst AS node", "1 AS hops")
     return (
         graphs.propagate(first_steps, graph, per=["source_arn"])
         .where("source_arn != node")
-        .selectExpr("source_arn", "node AS role_arn", "hops + 1 AS hops")
+        .withColumnRenamed("node", "role_arn")
     )
 
 
@@ -65,7 +65,7 @@ def administrators(statements: DataFrame) -> DataFrame:
 def hops_to_admin(edges: DataFrame, admins: DataFrame) -> DataFrame:
     """Each identity's shortest way to an administrator: its length, its end and its first step."""
     graph = checkpoint(_entity_graph(edges))
-    seeds = checkpoint(admins).selectExpr("owner_arn AS node", "owner_arn AS nearest_admin")
+    seeds = checkpoint(admins).selectExpr("owner_arn AS node", "0 AS hops", "owner_arn AS nearest_admin")
     reached = graphs.propagate(seeds, graphs.reverse(graph), least=["hops", "nearest_admin"])
     first_steps = (
         join_skewed(graph, reached.selectExpr("node AS dst", "hops + 1 AS hops"), ["dst"])
@@ -85,12 +85,12 @@ def external_role_reach(edges: DataFrame, accounts: DataFrame) -> DataFrame:
         flag_registered(in_registered_accounts(edges, accounts), accounts, "source_account", "insider")
     ).withColumn("unconditional", F.expr("explode(if(always_conditional, array(false), array(false, true)))"))
     entries = layered.where("source = '*' OR (source_account IS NOT NULL AND NOT insider)").selectExpr(
-        "coalesce(source_account, '*') AS outsider", "unconditional", "role_arn AS node"
+        "coalesce(source_account, '*') AS outsider", "unconditional", "role_arn AS node", "1 AS hops"
     )
     return (
         graphs.propagate(entries, _entity_graph(layered, "unconditional"), per=["outsider", "unconditional"])
         .groupBy("outsider", F.col("node").alias("role_arn"))
-        .agg((F.min("hops") + 1).alias("hops"), F.bool_or("unconditional").alias("without_condition"))
+        .agg(F.min("hops").alias("hops"), F.bool_or("unconditional").alias("without_condition"))
     )
 
 

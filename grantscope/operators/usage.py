@@ -15,7 +15,8 @@ from grantscope.functions.times import instant
 from grantscope.operators.access import GRANT, access_status, status_counts
 from grantscope.operators.accounts import DEFAULT_THRESHOLD_DAYS
 from grantscope.operators.inventory import PRINCIPAL
-from grantscope.primitives.joins import large, stack, total
+from grantscope.primitives.joins import stack, total
+from grantscope.primitives.planning import large
 
 
 def calls_until(activity: DataFrame, as_of: datetime | None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantscope.operators import access, inventory, reports, responses, summary
 from grantscope.operators.accounts import attach_account_settings
-from grantscope.primitives.joins import large
+from grantscope.primitives.planning import large
 
 
 @dataclass(frozen=True)

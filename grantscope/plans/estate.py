@@ -12,7 +12,7 @@ from grantscope.operators.findings import archive_findings
 from grantscope.operators.resource_settings import USER, with_settings
 from grantscope.operators.statements import policy_statements
 from grantscope.plans.audit import Audit, AuditRequest, audited_principals, run_audit
-from grantscope.primitives.joins import spread
+from grantscope.primitives.planning import spread
 from grantscope.sources.tables import Tables
 
 

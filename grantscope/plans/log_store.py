@@ -10,7 +10,8 @@ from grantscope import folders
 from grantscope.operators import deliveries, integrity
 from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, Feed
 from grantscope.plans.estate import Estate
-from grantscope.primitives.joins import spread, without_copies
+from grantscope.primitives.joins import without_copies
+from grantscope.primitives.planning import spread
 from grantscope.sinks.tables import append_events, append_new, write_table
 from grantscope.workspace import checkpoint
 

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from grantscope.primitives.joins import join_skewed, stack
 from grantscope.workspace import checkpoint, checkpoint_counting
 
-# The jump table of a search may grow to this many times the number of edges.
-_MAX_JUMP_GROWTH = 8
 _PAGE_RANK_STEPS_PER_CHECKPOINT = 5
 
 
@@ -27,38 +25,38 @@ def reverse(edges: DataFrame) -> DataFrame:
 def propagate(
     seeds: DataFrame, edges: DataFrame, per: Sequence[str] = (), least: Sequence[str] = ("hops",)
 ) -> DataFrame:
-    """Carry the ``seeds`` rows from their ``node`` along the edges, counting ``hops`` from 0.
+    """Carry the ``seeds`` rows from their ``node`` along the edges, raising their ``hops`` if they have any.
 
     For each node and each value of the ``per`` columns, the arrival that is smallest in the
     ``least`` columns is kept. Further columns of ``edges`` divide the graph into separate layers
     and must be among ``per``.
 
-    The stride doubles at each step, so a chain of n edges takes about log n steps. Where doubling
-    would make the jump table much larger than the graph, the search goes on at its current stride.
+    Each step passes on only what the last one improved, and adds shortcuts of twice the length. A
+    chain of n edges therefore takes about log n steps.
     """
     layers = [name for name in edges.columns if name not in ("src", "dst")]
-    jumps, counts = checkpoint_counting(edges.where("src != dst").distinct())
-    budget = _MAX_JUMP_GROWTH * counts["rows"]
-    best = seeds.withColumn("hops", F.lit(0))
-    stride = explored = 1
-    while True:
-        frontier = best.where(F.col("hops") >= explored - stride).withColumnRenamed("node", "src")
-        arrivals = join_skewed(frontier, jumps, [*layers, "src"]).withColumns(
-            {"node": F.col("dst"), "hops": F.col("hops") + stride}
+    longest, counts = checkpoint_counting(edges.where("src != dst").distinct())
+    edge_count = longest_count = counts["rows"]
+    jumps = [longest.withColumn("length", F.lit(1))]
+    best = seeds.withColumn("step", F.lit(0))
+    for step in count(1):
+        improved = best.where(F.col("step") == step - 1).withColumnRenamed("node", "src")
+        arrivals = join_skewed(improved, stack(jumps), [*layers, "src"]).selectExpr(
+            *per, "dst AS node", *("hops + length AS hops" if name == "hops" else name for name in least)
         )
-        explored += stride
         best, counts = checkpoint_counting(
-            best.unionByName(arrivals.select(*best.columns))
+            best.unionByName(arrivals.withColumn("step", F.lit(step)))
             .groupBy(*per, "node")
-            .agg(F.min(F.struct(*least)).alias("_least"))
+            .agg(F.min(F.struct(*least, "step")).alias("_least"))
             .select(*per, "node", "_least.*"),
-            at_horizon=F.col("hops") == explored - 1,
+            improved=F.col("step") == step,
         )
-        if not counts["at_horizon"]:
-            return best
-        if explored == 2 * stride and _two_jump_walks(jumps, layers) <= budget:
-            jumps = checkpoint(_doubled(jumps, layers))
-            stride *= 2
+        if not counts["improved"]:
+            return best.drop("step")
+        if 0 < longest_count <= 2 * edge_count and 2 ** len(jumps) <= edge_count:
+            longest, counts = checkpoint_counting(_doubled(longest, layers))
+            longest_count = counts["rows"]
+            jumps.append(longest.withColumn("length", F.lit(2 ** len(jumps))))
 
 
 def _degrees(edges: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
@@ -69,14 +67,16 @@ def _degrees(edges: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _two_jump_walks(jumps: DataFrame, layers: Sequence[str]) -> float:
-    """The number of rows that joining ``jumps`` to itself would give, from node degrees alone."""
-    return _degrees(jumps, layers).selectExpr("coalesce(sum(double(in_links) * out_links), 0)").first()[0]
-
-
 def _doubled(jumps: DataFrame, layers: Sequence[str]) -> DataFrame:
-    first, second = jumps.withColumnRenamed("dst", "via"), jumps.withColumnRenamed("src", "via")
-    return join_skewed(first, second, [*layers, "via"]).drop("via").where("src != dst").distinct()
+    """Two jumps in a row, except through hubs, where pairing all ways in with all ways out would explode.
+
+    The result has at most twice as many rows as ``jumps``. Leaving out a shortcut loses no path.
+    """
+    narrow = _degrees(jumps, layers).where("least(in_links, out_links) = 1 OR greatest(in_links, out_links) = 2")
+    via = [*layers, "node"]
+    entering = join_skewed(jumps.withColumnRenamed("dst", "node"), narrow, via, "left_semi")
+    walks = join_skewed(entering, jumps.withColumnRenamed("src", "node"), via)
+    return walks.drop("node").where("src != dst").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def _pivots(edges: DataFrame, seed: int) -> DataFrame:
         .distinct()
         .withColumns({"priority": F.xxhash64("node", F.lit(seed)), "pivot": F.col("node")})
     )
-    reached = propagate(seeds, layered, per=["forward"], least=["priority", "pivot", "hops"])
+    reached = propagate(seeds, layered, per=["forward"], least=["priority", "pivot"])
     ancestor = F.max(F.when(F.col("forward"), F.col("pivot"))).alias("ancestor")
     descendant = F.max(F.when(~F.col("forward"), F.col("pivot"))).alias("descendant")
     return reached.groupBy("node").agg(F.struct(ancestor, descendant).alias("label"))

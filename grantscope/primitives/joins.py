@@ -7,21 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def large(rows: DataFrame) -> DataFrame:
-    """Mark a join side that grows with the data, so that neither side of the join is broadcast.
-
-    Spark estimates sizes from compressed files and ignores what ``explode`` and JSON parsing add, so
-    it can take such a side for a hundred times smaller than it is.
-    """
-    return rows.hint("merge")
-
-
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Share a freshly read table among all cores, if it has too few splits for the costly work ahead."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which one key may hold a large share of ``rows``.
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.times import floor_div
 from grantscope.primitives.joins import join_skewed, stack
+from grantscope.primitives.planning import computed_once, full_parallelism
 from grantscope.workspace import checkpoint, checkpoint_counting
 
-SEEKERS_PER_BUCKET = 64
+SEEKERS_PER_BUCKET = 128
 
 
 def one_similar_set(sets: DataFrame, threshold: Fraction, seekers_per_bucket: int = SEEKERS_PER_BUCKET) -> DataFrame:
@@ -21,28 +22,35 @@ def one_similar_set(sets: DataFrame, threshold: Fraction, seekers_per_bucket: in
 
     This is prefix filtering (Bayardo, Ma and Srikant, 2007), deepened where needed. With its items
     in order of rarity, a set can skip only a few before it meets the first one it shares with a
-    similar set, so the two fall into a common bucket. In each bucket, the sets that still seek a
-    partner are compared with all members, provided they are at most ``seekers_per_bucket``. In a
-    more crowded bucket everyone is compared with the smallest member only, which settles families
-    of near copies at once, and the bucket is split by the next shared item. No candidate is lost,
-    and the comparisons in a bucket stay proportional to its size.
+    similar set, so the two fall into a common bucket. In each bucket:
+
+    1. Everyone is compared with the smallest member, which settles families of near copies at once.
+    2. If at most ``seekers_per_bucket`` members still seek a partner, they are compared with all.
+    3. Otherwise the bucket is split by the next shared item. Two similar sets that share no further
+       item are parted here, but each is then similar to the smallest member too, or is that member.
+
+    No partner is lost, and the comparisons in a bucket stay proportional to its size.
     """
-    members = _rarest_first(sets).withColumns({"bucket": F.lit(0).cast("long"), "taken": F.lit(0)})
-    members = members.withColumn("seeking", F.lit(True))
+    members = _by_size_class(_rarest_first(sets), threshold)
     found = []
     for depth in count(1):
         members = checkpoint(_split_by_next_item(members, depth, threshold))
-        buckets, counts = checkpoint_counting(_open_buckets(members, seekers_per_bucket), crowded=F.col("crowded"))
-        members = join_skewed(members, buckets, ["bucket"])
-        partners = _compare_within_buckets(members, threshold)
+        smallest = members.groupBy("bucket").agg(F.expr("min(struct(size(items), id, items, seeking)) AS first"))
+        found.append(checkpoint(_partners(members, smallest.select("bucket", "first.*"), threshold)))
+        members = _no_longer_seeking(members, found[-1])
+
+        is_crowded = F.col("count") > seekers_per_bucket
+        buckets, counts = checkpoint_counting(members.where("seeking").groupBy("bucket").count(), crowded=is_crowded)
+        seekers = join_skewed(members.where("seeking"), buckets.where(~is_crowded), ["bucket"], "left_semi")
+        found.append(checkpoint(_partners(members, seekers, threshold)))
         if not counts["crowded"]:
-            return stack([*found, partners])
-        found.append(checkpoint(partners))
-        members = (
-            members.where("crowded")
-            .join(found[-1], "id", "left")
-            .selectExpr("id", "items", "bucket", "taken", "seeking AND similar_id IS NULL AS seeking")
-        )
+            return stack(found)
+        members = join_skewed(members, buckets.where(is_crowded), ["bucket"], "left_semi")
+        members = _no_longer_seeking(members, found[-1])
+
+
+def _size_times(factor: Fraction) -> Column:
+    return floor_div(F.array_size("items") * factor.numerator, factor.denominator).cast("int")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -50,47 +58,39 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     entries = sets.selectExpr("id", "explode(items) AS item").selectExpr("id", "xxhash64(item) AS item")
     return (
         join_skewed(entries, entries.groupBy("item").count(), ["item"])
+        .repartition(full_parallelism(sets), "id")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
     )
 
 
+def _by_size_class(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The first buckets, by powers of two: each set joins those of all larger sets that could be similar."""
+    own, largest = (F.length(F.bin(size)) for size in (F.array_size("items"), _size_times(1 / threshold)))
+    classes = F.explode(F.sequence(own, largest)).alias("bucket")
+    return sets.select("id", "items", classes, F.lit(0).alias("taken"), F.lit(True).alias("seeking"))
+
+
 def _split_by_next_item(members: DataFrame, depth: int, threshold: Fraction) -> DataFrame:
     """Put each member into one sub-bucket for every item that could be its ``depth``-th shared one."""
-    slack = 1 - threshold
-    may_skip = floor_div(F.array_size("items") * slack.numerator, slack.denominator).cast("int")
-    choices = F.slice("items", F.col("taken") + 1, may_skip + depth - F.col("taken"))
+    choices = F.slice("items", F.col("taken") + 1, _size_times(1 - threshold) + depth - F.col("taken"))
     return members.select("*", F.posexplode(choices).alias("skipped", "item")).selectExpr(
         "id", "items", "seeking", "xxhash64(bucket, item) AS bucket", "taken + skipped + 1 AS taken"
     )
 
 
-def _open_buckets(members: DataFrame, seekers_per_bucket: int) -> DataFrame:
-    return (
-        members.groupBy("bucket")
-        .agg(
-            F.count("*").alias("members"),
-            F.count_if("seeking").alias("seekers"),
-            F.min_by("id", F.struct(F.array_size("items"), "id")).alias("smallest"),
-        )
-        .where("members > 1 AND seekers > 0")
-        .select("bucket", "smallest", (F.col("seekers") > seekers_per_bucket).alias("crowded"))
-    )
+def _no_longer_seeking(members: DataFrame, partnered: DataFrame) -> DataFrame:
+    marked = join_skewed(members, partnered, ["id"], "left")
+    return marked.selectExpr("id", "items", "bucket", "taken", "seeking AND similar_id IS NULL AS seeking")
 
 
-def _compare_within_buckets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The best partner that each seeking set meets at this depth.
-
-    Two sets that share nothing beyond their bucket's items do not meet again in a sub-bucket. If
-    they are similar, each is also similar to the bucket's smallest member, or is that member.
-    """
+def _partners(members: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare members with the few ``probes`` of their bucket; the best partner of each seeker on either side."""
 
     def reaches_threshold(part: Column, whole: Column) -> Column:
         return part * threshold.denominator >= whole * threshold.numerator
 
-    probes = members.where("if(crowded, id = smallest, seeking)").selectExpr(
-        "bucket", "id AS probe_id", "items AS probe_items", "seeking AS probe_seeking"
-    )
+    probes = probes.selectExpr("bucket", "id AS probe_id", "items AS probe_items", "seeking AS probe_seeking")
     size, probe_size = F.array_size("items"), F.array_size("probe_items")
     union = size + probe_size - F.col("shared")
     both_ways = F.expr(
@@ -99,9 +99,9 @@ def _compare_within_buckets(members: DataFrame, threshold: Fraction) -> DataFram
     )
     return (
         join_skewed(members, probes, ["bucket"])
-        .where("id != probe_id")
+        .where("id != probe_id AND (seeking OR probe_seeking)")
         .where(reaches_threshold(F.least(size, probe_size), F.greatest(size, probe_size)))
-        .withColumn("shared", F.array_size(F.array_intersect("items", "probe_items")))
+        .transform(computed_once, "shared", F.array_size(F.array_intersect("items", "probe_items")))
         .where(reaches_threshold(F.col("shared"), union))
         .select((F.col("shared") / union).alias("similarity"), both_ways)
         .where("wanted")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope import folders
+from grantscope.primitives.planning import full_parallelism
 from grantscope.workspace import scratch_folder
 
 STAGING_FOLDER = "_staging"
@@ -79,12 +80,6 @@ def read_documents(paths: DataFrame, root: str) -> DataFrame:
     return _read(paths.select("path"), root, lambda file: [file.read()])
 
 
-def _task_count(frame: DataFrame) -> int:
-    """File calls, not bytes, set the pace here, so the partitions must not be merged by size."""
-    spark = frame.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _write(parts: DataFrame, root: str, content: Callable[[str], Iterable[bytes]]) -> int:
     uri = folders.full_uri(parts.sparkSession, root)
 
@@ -100,7 +95,7 @@ def _write(parts: DataFrame, root: str, content: Callable[[str], Iterable[bytes]
 
     counts = (
         parts.select("path", "owner", "part_no", "text")
-        .repartition(_task_count(parts), "path")
+        .repartition(full_parallelism(parts), "path")
         .sortWithinPartitions("path", "owner", "part_no")
         .drop("part_no")
         .mapInArrow(write_partition, "written long")
@@ -125,8 +120,8 @@ def _read(requests: DataFrame, root: str, read: Callable[..., Iterable[bytes]])
         while chunk := list(islice(rows, _LINES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk)
 
-    spread = requests.repartition(_task_count(requests), *requests.columns).distinct()
-    return spread.mapInArrow(read_partition, "path string, text string")
+    distinct = requests.repartition(full_parallelism(requests), *requests.columns).distinct()
+    return distinct.mapInArrow(read_partition, "path string, text string")
 
 
 def _open_root(uri: str) -> tuple[fs.FileSystem, str]:

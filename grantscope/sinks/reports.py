@@ -14,7 +14,8 @@ from grantscope.operators.reports import (
     pointer_json,
     report_document,
 )
-from grantscope.primitives.joins import join_skewed, large, latest_per_key, stack
+from grantscope.primitives.joins import join_skewed, latest_per_key, stack
+from grantscope.primitives.planning import large
 from grantscope.sinks import documents
 
 # A full report with more principals than this is assembled from pieces of so many listing pages.

@@ -20,7 +20,7 @@ def random_edges(nodes, edges, seed):
 
 GRAPHS = {
     "long_chain_between_rings": path(*range(70), 0) + path(*range(69, 130)) + path(129, 130, 131, 129, 129),
-    "hub_with_a_tail": [edge for spoke in range(1, 60) for edge in path(0, spoke, 0)] + path(*range(59, 66)),
+    "hub_with_a_tail": [edge for spoke in range(1, 60) for edge in path(0, spoke, 0)] + path(*range(59, 100)),
     "random": random_edges(90, 110, seed=3) * 2,
     "empty": [],
 }
@@ -63,8 +63,8 @@ def collected(result, *columns):
 
 def test_propagate_finds_shortest_paths(spark, pairs):
     edges = strings(spark, ["src", "dst"], pairs)
-    reached = graphs.propagate(edges.selectExpr("src AS start", "dst AS node"), edges, per=["start"])
-    expected = sorted((src, dst, hops - 1) for (src, dst), hops in distances(pairs).items())
+    reached = graphs.propagate(edges.selectExpr("src AS start", "dst AS node", "1 AS hops"), edges, per=["start"])
+    expected = sorted((src, dst, hops) for (src, dst), hops in distances(pairs).items())
     assert collected(reached, "start", "node", "hops") == expected
 
 
