@@ -1,8 +1,11 @@
-"""Questions about paths, answered by the file system that Spark itself uses for them."""
+"""Folders, handled through the file system that Spark itself uses for their paths."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Writer options for folders that `is_complete` is asked about; some clusters switch the marker off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +31,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet."""
+    (file_system, source_path), (_, target_path) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute, percent-encoded URI, with the default file system filled in."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -33,7 +33,7 @@ def unused_access_audit(estate: Estate, output: str, request: AuditRequest = Aud
     publish_reports(reports, records, f"{output}/{BUCKETS_FOLDER}")
     try:
         write_table(notification_messages(reports), output, "outbox", estate.as_of)
-    except (PySparkException, Py4JJavaError):
+    except (PySparkException, Py4JJavaError, OSError):
         _log.warning("The reports are published, but the notification outbox could not be written", exc_info=True)
     return reports
 

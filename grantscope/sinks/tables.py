@@ -1,5 +1,10 @@
-"""Plain Parquet output tables."""
+"""Plain Parquet output tables.
 
+Nothing here deletes data. What a rerun replaces is kept in the table's ``_replaced`` folder, which
+readers of the table skip.
+"""
+
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -7,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from grantscope import folders
 from grantscope.functions.times import run_stamp, utc_date, utc_month
+from grantscope.workspace import checkpoint
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -17,19 +23,38 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def write_table(rows: DataFrame, output: str, name: str, as_of: datetime) -> DataFrame:
     """Write the partition ``run=<stamp>`` of the table ``<output>/<name>`` and return it as written.
 
-    A rerun for the same time replaces its own rows and leaves other runs alone.
+    A rerun for the same time replaces its own rows, once the new ones are complete, and leaves other
+    runs alone.
     """
-    path = f"{output}/{name}/run={run_stamp(as_of)}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, table, run = rows.sparkSession, f"{output}/{name}", f"run={run_stamp(as_of)}"
+    if folders.exists(spark, f"{table}/{run}"):
+        pending = _pending_folder(table)
+        rows.write.parquet(pending)
+        _put_in_place(spark, pending, table, run)
+    else:
+        rows.write.parquet(f"{table}/{run}")
+    return spark.read.schema(rows.schema).parquet(f"{table}/{run}")
 
 
 def write_runs(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Replace the partitions named in the column ``run``, and return the whole table."""
-    path = f"{output}/{name}"
-    writer = rows.hint("rebalance", "run").write.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").partitionBy("run").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """As :func:`write_table` for all the stamps in the column ``run``; returns the whole table."""
+    spark, table = rows.sparkSession, f"{output}/{name}"
+    pending = _pending_folder(table)
+    rows.hint("rebalance", "run").write.partitionBy("run").parquet(pending)
+    for run in folders.child_names(spark, pending):
+        if run.startswith("run="):
+            _put_in_place(spark, f"{pending}/{run}", table, run)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
+def _pending_folder(table: str) -> str:
+    return f"{table}/_pending/{uuid.uuid4().hex}"
+
+
+def _put_in_place(spark: SparkSession, pending: str, table: str, run: str) -> None:
+    if folders.exists(spark, f"{table}/{run}"):
+        folders.rename(spark, f"{table}/{run}", f"{table}/_replaced/{uuid.uuid4().hex}/{run}")
+    folders.rename(spark, pending, f"{table}/{run}")
 
 
 def quarantine(rows: DataFrame, output: str, name: str, as_of: datetime) -> DataFrame:
@@ -54,12 +79,13 @@ def append_new(
 
     new_rows = rows
     if folders.exists(spark, path):
+        rows = checkpoint(rows)
         stored = table() if among is None else table().where(among)
         known = stored.select(*keys).join(rows.select(*keys), keys, "left_semi")
         new_rows = rows.join(known, keys, "left_anti").select(*rows.columns)
     if layout:
         new_rows = new_rows.sortWithinPartitions(*layout)
-    new_rows.write.mode("append").partitionBy(*layout[:1]).parquet(path)
+    new_rows.write.options(**folders.MARK_COMPLETE).mode("append").partitionBy(*layout[:1]).parquet(path)
     return table()
 
 

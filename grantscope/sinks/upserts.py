@@ -53,7 +53,7 @@ class UpsertTable:
             if earlier:
                 changes = latest_per_key(self._entries(earlier).unionByName(changes), self.keys, "_version")
             changes = changes.where("NOT _removed")
-        changes.write.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+        changes.write.options(**folders.MARK_COMPLETE).parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
 
     def merge(
         self,

@@ -7,6 +7,7 @@ import pytest
 from grantscope import cli, workspace
 from grantscope.operators.retention import RetentionLimits
 from grantscope.plans.log_audit import backfill_audit_history
+from grantscope.sinks.tables import write_table
 from tests.builders import (
     HOME,
     account,
@@ -102,6 +103,19 @@ def test_backfill_replaces_only_the_run_times_it_is_given(spark, tmp_path):
     assert history_after([event(ago(days=30))], [ago(days=7)]) == {(ago(days=7), 1), (ago(days=0), 0)}
 
 
+def test_a_rerun_replaces_a_partition_only_on_success_and_deletes_nothing(spark, tmp_path):
+    def write(value):
+        write_table(spark.range(1).selectExpr(f"string({value}) AS value"), str(tmp_path), "table", ago(days=0))
+
+    write("'first'")
+    with pytest.raises(Exception, match="halfway"):
+        write("raise_error('halfway')")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/table"), "value") == [("first",)]
+    write("'second'")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/table"), "value") == [("second",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/table/_replaced/*/*"), "value") == [("first",)]
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.scratch_folder(spark)
 
