@@ -33,6 +33,7 @@ from grantscope.workspace import checkpoint
 
 ACCESS_DENIED = "AccessDenied"
 BURST_WINDOW = 10 * MINUTE
+LATE_AFTER = HOUR
 
 
 def distinct_events(activity: DataFrame, *columns: str) -> DataFrame:
@@ -181,7 +182,7 @@ def session_origins(activity: DataFrame) -> DataFrame:
     )
 
 
-def daily_usage(events: DataFrame, late_after: int = HOUR) -> DataFrame:
+def daily_usage(events: DataFrame, late_after: int = LATE_AFTER) -> DataFrame:
     """All, failed and late-delivered calls per account, UTC date and service, from distinct events."""
     return events.groupBy("account_id", utc_date("event_time").alias("event_date"), "service_namespace").agg(
         F.count("*").alias("calls"),
@@ -190,6 +191,16 @@ def daily_usage(events: DataFrame, late_after: int = HOUR) -> DataFrame:
     )
 
 
+def delivery_lag(activity: DataFrame, late_after: int = LATE_AFTER) -> DataFrame:
+    """How late each account's calls arrive from each region, and so how long an audit should wait for them."""
+    lag = elapsed("event_time", "delivered_at")
+    return activity.groupBy("account_id", "event_region").agg(
+        F.count_distinct(F.when(lag > late_after, F.col("event_id"))).alias("late_calls"),
+        F.max(whole_units("event_time", "delivered_at", MINUTE)).alias("longest_lag_minutes"),
+        F.max("delivered_at").alias("last_delivery"),
+    )
+
+
 def denied_calls(activity: DataFrame) -> DataFrame:
     """The denied calls of known callers, each with the ``window_start`` of its ten minutes."""
     window_start = F.timestamp_micros(time_slice("event_time", BURST_WINDOW) * BURST_WINDOW)

@@ -7,7 +7,7 @@ without services. Both carry the principal's inventory columns and its account's
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions.times import DAY, days_before, shifted, whole_units
@@ -96,11 +96,15 @@ def threshold_sensitivity(
     )
 
 
+def _is_settled(as_of: datetime) -> Column:
+    """Whether a principal has existed for longer than its threshold, or for an unknown time."""
+    return F.isnull("create_date") | (F.col("create_date") < days_before(as_of, F.col("threshold_days")))
+
+
 def dormant_principals(granted: DataFrame, as_of: datetime) -> DataFrame:
     """Principals that use none of their permissions and are too old for that to be a matter of time."""
-    settled = F.isnull("create_date") | (F.col("create_date") < days_before(as_of, F.col("threshold_days")))
     return (
-        granted.where(settled)
+        granted.where(_is_settled(as_of))
         .groupBy(*PRINCIPAL, "entity_name", "entity_type")
         .agg(
             F.count("*").alias("total_services_granted"),
@@ -149,16 +153,33 @@ def access_changes(granted: DataFrame, jobs: DataFrame, baseline: DataFrame) ->
     )
 
 
-def report_log_reconciliation(granted: DataFrame, last_uses: DataFrame, as_of: datetime) -> DataFrame:
-    """Permissions that exactly one of the provider's report and the activity log shows as used."""
+def _both_sources(granted: DataFrame, last_uses: DataFrame, as_of: datetime) -> DataFrame:
+    """Each distinct permission with its last use by report and by log, and whether each shows it as used."""
     in_report, in_log = (
         access_status(time, as_of, F.col("threshold_days")) == USED for time in ("reported_at", "logged_at")
     )
-    verdict = F.when(in_log, "USED_IN_LOG_ONLY").otherwise("USED_IN_REPORT_ONLY")
     return (
         granted.groupBy(*GRANT, "threshold_days")
         .agg(F.max("last_authenticated").alias("reported_at"))
         .join(large(last_uses.withColumnRenamed("last_event_time", "logged_at")), list(GRANT), "left")
-        .where(in_report != in_log)
-        .select(*GRANT, "reported_at", "logged_at", verdict.alias("verdict"))
+        .withColumns({"in_report": in_report, "in_log": in_log})
+    )
+
+
+def report_log_reconciliation(granted: DataFrame, last_uses: DataFrame, as_of: datetime) -> DataFrame:
+    """Permissions that exactly one of the provider's report and the activity log shows as used."""
+    verdict = F.when(F.col("in_log"), "USED_IN_LOG_ONLY").otherwise("USED_IN_REPORT_ONLY")
+    disputed = _both_sources(granted, last_uses, as_of).where("in_report != in_log")
+    return disputed.select(*GRANT, "reported_at", "logged_at", verdict.alias("verdict"))
+
+
+def revocation_candidates(granted: DataFrame, last_uses: DataFrame, silences: DataFrame, as_of: datetime) -> DataFrame:
+    """Permissions of settled principals that neither the provider's report nor the log shows as used.
+
+    ``silent_hours`` adds up the account's ``silences``, in which a use could have gone unlogged.
+    """
+    unused = _both_sources(granted.where(_is_settled(as_of)), last_uses, as_of).where("NOT (in_report OR in_log)")
+    unwatched = silences.groupBy("account_id").agg(total("silent_hours"))
+    return join_skewed(unused, unwatched, ["account_id"], "left").select(
+        *GRANT, "reported_at", "logged_at", F.zeroifnull("silent_hours").alias("silent_hours")
     )

@@ -1,13 +1,18 @@
 """The trust graph: who may assume which role, and where chains of such steps lead."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions.arns import names_whole_account, principal_account
-from grantscope.operators.accounts import flag_registered, in_registered_accounts
+from grantscope.functions.arns import arn_account, names_whole_account, principal_account
+from grantscope.operators.access import access_status
+from grantscope.operators.accounts import attach_account_settings, flag_registered, in_registered_accounts
 from grantscope.operators.statements import allow_statements, names_action, on_every_resource
+from grantscope.operators.usage import last_activity
 from grantscope.primitives import graphs
 from grantscope.primitives.joins import join_skewed
+from grantscope.primitives.planning import large
 from grantscope.workspace import checkpoint
 
 # Lower-case actions that let a principal assume a role, and those that make it an administrator.
@@ -41,6 +46,28 @@ def trust_edges(statements: DataFrame) -> DataFrame:
     )
 
 
+def trust_usage(edges: DataFrame, activity: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
+    """When each trusted source last assumed the role, and the ``status`` under the role's account's threshold.
+
+    Trust in an account is used by any of its callers, and public trust by anyone.
+    """
+    last_by_caller = last_activity(
+        activity.where("action_name = 'AssumeRole' AND error_code IS NULL"), as_of, per=["resource_arn", "entity_arn"]
+    )
+    last_by_party = (
+        last_by_caller.withColumn("party", F.explode(F.array("entity_arn", arn_account("entity_arn"), F.lit("*"))))
+        .groupBy(F.col("resource_arn").alias("role_arn"), "party")
+        .agg(F.max("last_event_time").alias("last_assumed_at"))
+    )
+    status = access_status("last_assumed_at", as_of, F.col("threshold_days"))
+    return (
+        attach_account_settings(edges, accounts, "threshold_days")
+        .withColumn("party", F.expr("if(source_kind = 'ACCOUNT', source_account, source)"))
+        .join(large(last_by_party), ["role_arn", "party"], "left")
+        .select("account_id", "role_arn", "source", "source_kind", "last_assumed_at", status.alias("status"))
+    )
+
+
 def _entity_graph(edges: DataFrame, *layers: str) -> DataFrame:
     return edges.where("source_kind = 'ENTITY'").selectExpr("source AS src", "role_arn AS dst", *layers)
 

@@ -24,14 +24,18 @@ def write_policy_statements(estate: Estate, output: str) -> DataFrame:
     return write_table(estate.statements, output, "policy_statements", estate.as_of)
 
 
-def propose_least_privilege(estate: Estate, output: str) -> DataFrame:
-    """Write and return ``statement_proposals``, and write the changed documents to ``proposed_policies``."""
+def statement_proposals(estate: Estate) -> DataFrame:
+    """What to keep of each statement, judged by its owner's successful calls."""
     tables = estate.tables
     successes = tables.activity_log.where("error_code IS NULL")
     called = called_masks(successes, tables.service_catalog, tables.accounts, estate.as_of)
-    proposals = least_privilege.statement_proposals(estate.statements, called, estate.audited, tables.service_catalog)
-    proposals = write_table(proposals, output, "statement_proposals", estate.as_of)
-    documents = least_privilege.proposed_documents(proposals, tables.policies)
+    return least_privilege.statement_proposals(estate.statements, called, estate.audited, tables.service_catalog)
+
+
+def propose_least_privilege(estate: Estate, output: str) -> DataFrame:
+    """Write and return ``statement_proposals``, and write the changed documents to ``proposed_policies``."""
+    proposals = write_table(statement_proposals(estate), output, "statement_proposals", estate.as_of)
+    documents = least_privilege.proposed_documents(proposals, estate.tables.policies)
     write_table(documents, output, "proposed_policies", estate.as_of)
     return proposals
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.operators import archive, compliance, insights, integrity, responses, sketches, summary
+from grantscope.operators.activity import trail_silences
 from grantscope.operators.export_quality import export_quality
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.scorecard import posture_scorecard
@@ -156,6 +157,13 @@ def report_log_reconciliation(spark: SparkSession, folder: str, as_of: datetime
     return insights.report_log_reconciliation(estate.audit().granted, estate.last_uses, as_of)
 
 
+def revocation_candidates(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """Permissions that both the provider's reports and the activity log show as not used."""
+    estate = open_estate(spark, folder, as_of)
+    silences = trail_silences(estate.tables.activity_log, estate.tables.accounts, as_of)
+    return insights.revocation_candidates(estate.audit().granted, estate.last_uses, silences, as_of)
+
+
 def approx_access_age_quantiles(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """How long ago each service was typically last used."""
     return sketches.access_age_quantiles(open_estate(spark, folder, as_of).audit().granted)

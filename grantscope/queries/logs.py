@@ -60,6 +60,11 @@ def trail_silences(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIM
     return activity.trail_silences(tables.activity_log, tables.accounts, as_of)
 
 
+def log_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How late calls are delivered, per account and region."""
+    return activity.delivery_lag(Tables(spark, folder).activity_log)
+
+
 def cross_account_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Which accounts call into which others."""
     tables = Tables(spark, folder)

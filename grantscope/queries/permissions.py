@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.operators import actions, duplicates, usage
+from grantscope.operators import actions, duplicates, least_privilege, usage
 from grantscope.operators.access import GRANT
 from grantscope.plans import log_audit, policy_review
 from grantscope.queries import AUDIT_TIME, open_estate
@@ -84,6 +84,12 @@ def least_privilege_policies(spark: SparkSession, folder: str, as_of: datetime =
     return policy_review.propose_least_privilege(open_estate(spark, folder, as_of), scratch_folder(spark))
 
 
+def proposed_policy_documents(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """The trimmed JSON document of every identity policy that allows more than its owner uses."""
+    estate = open_estate(spark, folder, as_of)
+    return least_privilege.proposed_documents(policy_review.statement_proposals(estate), estate.tables.policies)
+
+
 def activity_without_grant(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Successful calls to services that no known policy grants the caller."""
     estate = open_estate(spark, folder, as_of)

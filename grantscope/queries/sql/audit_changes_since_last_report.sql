@@ -3,7 +3,8 @@ WITH baselines AS (
     SELECT account_id, bucket_name, object_key, generated_at AS baseline_at
     FROM archived_service_details SEMI JOIN accounts USING (account_id)
     WHERE generated_at < $as_of
-    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY generated_at DESC, object_key DESC, bucket_name DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY account_id ORDER BY generated_at DESC, object_key DESC, bucket_name DESC) = 1
 ), earlier AS (
     SELECT account_id, entity_arn, service_namespace, max(status) AS old_status
     FROM archived_service_details JOIN baselines USING (account_id, bucket_name, object_key)

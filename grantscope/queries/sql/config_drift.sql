@@ -1,6 +1,7 @@
 -- Top-level settings that differ between consecutive items; values are compared as sets of leaves.
 WITH steps AS (
-    SELECT *, row_number() OVER (PARTITION BY account_id, resource_type, resource_id ORDER BY captured_at, item_seq) AS n
+    SELECT *,
+           row_number() OVER (PARTITION BY account_id, resource_type, resource_id ORDER BY captured_at, item_seq) AS n
     FROM item_settings QUALIFY NOT deleted AND doc IS NOT NULL
 ), settings AS (
     SELECT account_id, resource_type, resource_id, n, member.key AS setting, member.value::VARCHAR AS json,

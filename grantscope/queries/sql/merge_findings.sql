@@ -7,7 +7,8 @@ WITH stored AS (
 ), fresh AS (
     SELECT DISTINCT account_id, resource_arn, principal_type, principal, true AS seen FROM external_access_scan
 ), unreadable AS (
-    SELECT [account_id, owner_arn] FROM policies WHERE json_type(try_cast(policy_text AS JSON)) IS DISTINCT FROM 'OBJECT'
+    SELECT [account_id, owner_arn] FROM policies
+    WHERE json_type(try_cast(policy_text AS JSON)) IS DISTINCT FROM 'OBJECT'
 )
 SELECT account_id, resource_arn, principal_type, principal,
        CASE WHEN ids IS NULL THEN 'NEW' WHEN seen THEN 'OPEN'

@@ -1,9 +1,11 @@
 """Chains of role trust."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantscope.operators import trust
-from grantscope.queries import open_estate
+from grantscope.queries import AUDIT_TIME, open_estate
 
 
 def role_trust_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -11,6 +13,12 @@ def role_trust_edges(spark: SparkSession, folder: str) -> DataFrame:
     return open_estate(spark, folder).trust_edges
 
 
+def unused_role_trust(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """Whether each trusted source still assumes the role; trust that is not used can be withdrawn."""
+    estate = open_estate(spark, folder, as_of)
+    return trust.trust_usage(estate.trust_edges, estate.tables.activity_log, estate.tables.accounts, as_of)
+
+
 def role_reachability(spark: SparkSession, folder: str) -> DataFrame:
     """Every role that each identity can reach by assuming one role after another."""
     return trust.role_reachability(open_estate(spark, folder).trust_edges)

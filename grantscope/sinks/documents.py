@@ -11,6 +11,7 @@ import posixpath
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -141,10 +142,15 @@ def _put(file_system: fs.FileSystem, base: str, path: str, blocks: Iterable[byte
     draft_name = f"{hashlib.sha256(path.encode()).hexdigest()}-{TaskContext.get().attemptNumber()}"
     draft = f"{base}/{STAGING_FOLDER}/{draft_name}"
     file_system.create_dir(posixpath.dirname(target))
-    with file_system.open_output_stream(draft, compression=None, buffer_size=_BLOCK_BYTES) as stream:
-        for block in blocks:
-            stream.write(block)
-    file_system.move(draft, target)
+    try:
+        with file_system.open_output_stream(draft, compression=None, buffer_size=_BLOCK_BYTES) as stream:
+            for block in blocks:
+                stream.write(block)
+        file_system.move(draft, target)
+    except Exception:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
 
 
 def _lines(file: pa.NativeFile, split_no: int, splits: int) -> Iterator[bytes]:
