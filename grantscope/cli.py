@@ -95,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--format", choices=("parquet", "json"), default="parquet", help="format of the input tables")
     common.add_argument("--log-tree", help="folder of delivered log files, read in place of the log_files table")
     common.add_argument("--report-tree", help="folder of report buckets, read in place of the report_objects table")
+    common.add_argument("--within", default="", help="glob that narrows either tree, such as one day's folders")
     common.set_defaults(options=lambda arguments: {})
 
     parser = argparse.ArgumentParser(prog="grantscope", description=__doc__)
@@ -164,9 +165,9 @@ def _add_query_options(command: argparse.ArgumentParser) -> None:
 def _open_tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
     trees = {}
     if arguments.log_tree:
-        trees["log_files"] = file_trees.read_log_files(spark, arguments.log_tree)
+        trees["log_files"] = file_trees.read_log_files(spark, arguments.log_tree, arguments.within)
     if arguments.report_tree:
-        trees["report_objects"] = file_trees.read_report_objects(spark, arguments.report_tree)
+        trees["report_objects"] = file_trees.read_report_objects(spark, arguments.report_tree, arguments.within)
     return Tables(spark, arguments.input, arguments.format, **trees)
 
 

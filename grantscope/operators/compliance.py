@@ -248,10 +248,14 @@ def judge_items(items: DataFrame) -> DataFrame:
     )
 
 
-def violations(judged: DataFrame, now: Moment, max_key_age_days: int = MAX_KEY_AGE_DAYS) -> DataFrame:
+def key_overdue(now: Moment, max_age_days: int = MAX_KEY_AGE_DAYS) -> Column:
+    """Whether a :func:`judge_items` row is an active key that is too old at the time ``now``; never null."""
+    return F.coalesce(F.col("active_since") < days_before(now, max_age_days), F.lit(False))
+
+
+def violations(judged: DataFrame, now: Moment) -> DataFrame:
     """One row per :func:`judge_items` row and rule that it fails at the time ``now``."""
-    overdue = F.col("active_since") < days_before(now, max_key_age_days)
-    rule_names = F.when(overdue, F.lit([ACCESS_KEYS_ROTATED])).otherwise(F.col("failed_rules"))
+    rule_names = F.when(key_overdue(now), F.lit([ACCESS_KEYS_ROTATED])).otherwise(F.col("failed_rules"))
     return judged.select("account_id", "resource_id", F.explode(rule_names).alias("rule_name"), "captured_at")
 
 

@@ -1,5 +1,7 @@
 """Folder trees of delivered log files and of published reports, read as the input tables.
 
+A glob such as ``AWSLogs/*/*/*/2026/05/31``, given as ``within``, spares listing a whole large tree.
+
 Spark does not list files of zero bytes, nor names that begin with ``_`` or ``.``. A log file that
 was emptied in place therefore shows as missing rather than modified.
 """
@@ -18,11 +20,16 @@ from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, delivere
 from grantscope.operators.reports import FULL_REPORT_FILE
 
 
-def _files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` with its bytes and its ``relative_path``."""
+def _files(spark: SparkSession, root: str, within: str) -> DataFrame:
+    """Every file under ``<root>/<within>`` with its bytes and its ``relative_path`` from ``root``.
+
+    The path comes from the file's metadata, so that a filter on it skips files without opening them.
+    """
     depth = urlsplit(folders.full_uri(spark, root)).path.rstrip("/").count("/")
-    relative = F.regexp_replace("path", rf"^[^:]+:(//[^/]*)?+(/[^/]+){{{depth}}}/", "")
-    return spark.read.load(root, "binaryFile", recursiveFileLookup=True).withColumn("relative_path", relative)
+    encoded = F.regexp_replace("_metadata.file_path", rf"^[^:]+:(//[^/]*)?+(/[^/]+){{{depth}}}/", "")
+    relative = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    files = spark.read.load(f"{root}/{within}", "binaryFile", recursiveFileLookup=True)
+    return files.withColumn("relative_path", relative)
 
 
 def _gunzip(content: Column) -> Column:
@@ -41,19 +48,19 @@ def _gunzip(content: Column) -> Column:
     return gunzip(content)
 
 
-def read_log_files(spark: SparkSession, root: str) -> DataFrame:
+def read_log_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
     """The plain and gzip files under ``root`` as a ``log_files`` table; paths lose their ``.gz``."""
     packed, content = F.col("relative_path").endswith(".gz"), F.col("content")
-    return _files(spark, root).select(
+    return _files(spark, root, within).select(
         F.regexp_replace("relative_path", r"\.gz\z", "").alias("file_path"),
         F.col("modificationTime").alias("delivered_at"),
         F.when(~packed, content).otherwise(_gunzip(F.when(packed, content))).cast("string").alias("file_text"),
     )
 
 
-def read_report_objects(spark: SparkSession, root: str) -> DataFrame:
+def read_report_objects(spark: SparkSession, root: str, within: str = "") -> DataFrame:
     """The files under ``root``, which has a folder per bucket, as a ``report_objects`` table."""
-    return _files(spark, root).select(
+    return _files(spark, root, within).select(
         F.xxhash64("relative_path").alias("version_id"),
         F.substring_index("relative_path", "/", 1).alias("bucket_name"),
         F.regexp_replace("relative_path", "^[^/]*/", "").alias("object_key"),

@@ -53,10 +53,12 @@ def stream_compliance_status(items: DataFrame, folder: str, as_of: datetime | No
     Active keys stay in the table and show in the result once they are overdue. With ``as_of`` the
     list is pinned to that time and later items are skipped for good, so it needs a folder of its own.
     """
-    judged = compliance.judge_items(items if as_of is None else items_until(items, as_of))
-    clean = (F.array_size("failed_rules") == 0) & F.isnull("active_since")
-    now = F.current_timestamp() if as_of is None else as_of
-    updates = _latest_items(judged, "failed_rules", "active_since")
+    if as_of is None:
+        now, watched = F.current_timestamp(), F.isnotnull("active_since")
+    else:
+        now, watched, items = as_of, compliance.key_overdue(as_of), items_until(items, as_of)
+    updates = _latest_items(compliance.judge_items(items), "failed_rules", "active_since")
+    clean = (F.array_size("failed_rules") == 0) & ~watched
     return _upserting(updates, folder, "violations", RESOURCE, clean, lambda rows: compliance.violations(rows, now))
 
 

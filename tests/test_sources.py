@@ -78,6 +78,7 @@ def test_a_tree_of_plain_and_gzip_files_reads_like_the_table(spark, tmp_path):
     contents = {
         "a b%20+.json": records(1).encode(),
         "packed.json.gz": gzip.compress(records(2).encode()),
+        "empty.json": b"",
         "torn.json.gz": gzip.compress(records(3).encode())[:-12],
     }
     (root / prefix).mkdir(parents=True)
@@ -91,10 +92,24 @@ def test_a_tree_of_plain_and_gzip_files_reads_like_the_table(spark, tmp_path):
     ]
     listed = [
         {"file_path": f"{prefix}/{name}.json", "sha256": hashlib.sha256(records(number).encode()).hexdigest()}
-        for name, number in (("packed", 2), ("torn", 3))
+        for name, number in (("packed", 2), ("torn", 3), ("empty", 4))
+    ]
+    files = file_trees.read_log_files(spark, str(root), within="AWSLogs/*/CloudTrail")
+    statuses = rows_of(validate_log_files(files, frame(spark, "log_manifest", listed)), "file_path", "status")
+    assert [status for _, status in statuses] == ["UNLISTED", "MISSING", "VALID", "MISSING"]
+
+
+def test_reading_summaries_does_not_open_full_reports(spark, tmp_path):
+    run = tmp_path / "bucket" / "iam-audit-reports" / "zürich 100%" / "stamp"
+    run.mkdir(parents=True)
+    metadata = {"account_id": HOME, "generated_at": "2026-05-01T00:00:00Z"}
+    (run / "summary.json").write_text(json.dumps({"report_metadata": metadata}, indent=2))
+    (run / "full-report.json").write_text(" " * 2000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    assert rows_of(file_trees.scan_report_archive(session, str(tmp_path)), "account_id", "object_key") == [
+        (HOME, "iam-audit-reports/zürich 100%/stamp/summary.json")
     ]
-    statuses = validate_log_files(file_trees.read_log_files(spark, str(root)), frame(spark, "log_manifest", listed))
-    assert [status for _, status in rows_of(statuses, "file_path", "status")] == ["UNLISTED", "VALID", "MISSING"]
 
 
 def test_loading_again_adds_only_what_is_new(spark, tmp_path):
