@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from grantscope.folders import full_uri
 from grantscope.session import preferring
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -21,8 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if in_use is None or (configured and not full_uri(spark, in_use).startswith(full_uri(spark, configured))):
+        context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -45,3 +46,16 @@ def awkward_folder(spark, awkward_rows, tmp_path_factory):
     for name, rows in awkward_rows.items():
         deliver(folder, name, rows)
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start ``work`` for all selected cases of a parametrised test at once; tiny jobs mostly wait."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+
+        def start(test, work):
+            selected = [item for item in request.session.items if item.function is test]
+            return {case: pool.submit(work, case) for item in selected for case in item.callspec.params.values()}
+
+        yield start
+        pool.shutdown(cancel_futures=True)

@@ -18,17 +18,16 @@ def random_edges(nodes, edges, seed):
     return [(generator.randrange(nodes), generator.randrange(nodes)) for _ in range(edges)]
 
 
-GRAPHS = {
-    "long_chain_between_rings": path(*range(70), 0) + path(*range(69, 130)) + path(129, 130, 131, 129, 129),
-    "hub_with_a_tail": [edge for spoke in range(1, 60) for edge in path(0, spoke, 0)] + path(*range(59, 100)),
+SHAPES = {
+    "chain-between-rings": path(*range(70), 0) + path(*range(69, 130)) + path(129, 130, 131, 129, 129),
+    "hub-with-a-tail": [edge for spoke in range(1, 60) for edge in path(0, spoke, 0)] + path(*range(59, 100)),
     "random": random_edges(90, 110, seed=3) * 2,
-    "empty": [],
 }
 
 
-@pytest.fixture(params=GRAPHS)
+@pytest.fixture(params=[SHAPES, {}], ids=["all shapes together", "empty"])
 def pairs(request):
-    return [(f"n{src}", f"n{dst}") for src, dst in GRAPHS[request.param]]
+    return [(f"{shape}-{src}", f"{shape}-{dst}") for shape, edges in request.param.items() for src, dst in edges]
 
 
 def strings(spark, columns, rows):

@@ -25,14 +25,23 @@ ALSO_ON_SAMPLE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_folder, side_by_side):
+    return side_by_side(test_on_awkward_tables, lambda name: QUERIES[name](spark, awkward_folder).toArrow())
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, sample_folder, side_by_side):
+    return side_by_side(test_on_sample_tables, lambda name: QUERIES[name](spark, sample_folder).toArrow())
+
+
 @pytest.mark.parametrize("name", STATEMENT_OF)
-def test_on_awkward_tables(spark, awkward_folder, name):
+def test_on_awkward_tables(awkward_results, awkward_folder, name):
     expected = duckdb_result(awkward_folder, sql.statement(STATEMENT_OF[name]))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_folder).toArrow(), expected)
+    assert_same_rows(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ALSO_ON_SAMPLE)
-def test_on_sample_tables(spark, sample_folder, name):
-    expected = duckdb_result(sample_folder, sql.statement(name))
-    assert_same_rows(QUERIES[name](spark, sample_folder).toArrow(), expected)
+def test_on_sample_tables(sample_results, sample_folder, name):
+    assert_same_rows(sample_results[name].result(), duckdb_result(sample_folder, sql.statement(name)))

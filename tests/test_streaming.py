@@ -40,28 +40,41 @@ def stop_before_commit(job):
         dataclasses.replace(job, apply=apply_and_fail).catch_up()
 
 
-@pytest.mark.parametrize("make_job", STREAMED_TABLES, ids=lambda function: function.__name__)
-def test_shuffled_deliveries_and_a_crash_give_the_batch_result(spark, awkward_rows, awkward_folder, tmp_path, make_job):
-    landing, names = tmp_path / "landing", STREAMED_TABLES[make_job]
+def deliver_in_parts_with_a_crash(spark, make_job, rows, folder):
+    names = STREAMED_TABLES[make_job]
     settings = {
         latest_state.stream_compliance_status: {"as_of": AUDIT_TIME},
-        spans.stream_dormant_reactivation: {"accounts": Tables(spark, awkward_folder).accounts},
+        spans.stream_dormant_reactivation: {"accounts": frame(spark, "accounts", rows["accounts"])},
     }.get(make_job, {})
 
     def deliver_part(part):
         for name in names:
-            deliver(landing, name, awkward_rows[name][part::3])
+            deliver(folder, name, rows[name][part::3])
 
     def job():
-        streams = [Tables(spark, str(landing)).stream(name) for name in names]
-        return make_job(*streams, folder=str(tmp_path / "state"), **settings)
+        streams = [Tables(spark, str(folder)).stream(name) for name in names]
+        return make_job(*streams, folder=str(folder / "state"), **settings)
 
     deliver_part(0)
     job().catch_up()
     deliver_part(1)
     stop_before_commit(job())
     deliver_part(2)
-    assert_same_rows(job().catch_up().toArrow(), duckdb_result(awkward_folder, sql.statement(make_job.__name__)))
+    return job().catch_up().toArrow()
+
+
+@pytest.fixture(scope="module")
+def final_results(spark, awkward_rows, tmp_path_factory, side_by_side):
+    root = tmp_path_factory.mktemp("streams")
+    return side_by_side(
+        test_shuffled_deliveries_and_a_crash_give_the_batch_result,
+        lambda make_job: deliver_in_parts_with_a_crash(spark, make_job, awkward_rows, root / make_job.__name__),
+    )
+
+
+@pytest.mark.parametrize("make_job", STREAMED_TABLES, ids=lambda function: function.__name__)
+def test_shuffled_deliveries_and_a_crash_give_the_batch_result(final_results, awkward_folder, make_job):
+    assert_same_rows(final_results[make_job].result(), duckdb_result(awkward_folder, sql.statement(make_job.__name__)))
 
 
 def test_a_late_event_unites_two_sessions(spark, tmp_path):
