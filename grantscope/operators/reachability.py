@@ -14,14 +14,14 @@ from grantscope.functions.arns import names_whole_account, principal_account
 from grantscope.functions.wildcards import covers, may_overlap
 from grantscope.operators import conditions
 from grantscope.operators.accounts import flag_registered, in_registered_accounts
-from grantscope.operators.configuration import ITEM_ORDER, items_until
+from grantscope.operators.configuration import ITEM_ORDER, RESOURCE, items_until
 from grantscope.operators.exposure import SHARING_POLICY_KINDS
 from grantscope.operators.resource_settings import BUCKET, with_settings
 from grantscope.operators.statements import STATEMENT, lower_case_actions, policy_statements
 from grantscope.primitives.joins import join_skewed, latest_per_key, stack
 from grantscope.workspace import checkpoint
 
-_RESOURCE = ("account_id", "resource_arn")
+_OWNER = ("account_id", "resource_arn")
 _FINDING = (*STATEMENT, "principal_type", "principal")
 
 
@@ -47,7 +47,7 @@ def effective_exposure(policies: DataFrame, accounts: DataFrame, items: DataFram
     )
     grants = checkpoint(_outside_grants(statements, as_of))
     weighed = grants.join(_after_denials(grants, _denials(statements)), list(_FINDING), "left")
-    weighed = join_skewed(weighed, _closed_resources(grants, items, as_of), _RESOURCE, "left")
+    weighed = join_skewed(weighed, _closed_resources(grants, items, as_of), _OWNER, "left")
 
     guards = F.sort_array(F.array_union("requirements.kind", F.coalesce("denial_guards", F.array())))
     verdict = (
@@ -62,7 +62,7 @@ def effective_exposure(policies: DataFrame, accounts: DataFrame, items: DataFram
     reachable = verdict.isin("GUARDED", "OPEN")
     return flag_registered(weighed, accounts, "principal_account", "in_organization").select(
         *_FINDING,
-        *_RESOURCE,
+        *_OWNER,
         "principal_account",
         "is_public",
         "in_organization",
@@ -101,7 +101,7 @@ def _outside_grants(statements: DataFrame, as_of: datetime) -> DataFrame:
         .select("*", F.inline(principals))
         .select(
             *_FINDING,
-            *_RESOURCE,
+            *_OWNER,
             "clauses",
             principal_account(F.col("principal")).alias("principal_account"),
             (F.col("principal") == "*").alias("is_public"),
@@ -134,7 +134,7 @@ def _denials(statements: DataFrame) -> DataFrame:
         .withColumn("exemption", exemption)
         .where((escapes == 0) | ((escapes == 1) & F.isnotnull("exemption")))
         .select(
-            *_RESOURCE,
+            *_OWNER,
             "exemption",
             F.col("actions").alias("denied_actions"),
             F.expr("transform(not_actions, action -> lower(action)) AS spared_actions"),
@@ -161,7 +161,7 @@ def _after_denials(grants: DataFrame, denials: DataFrame) -> DataFrame:
         "target", F.expr("explode(array_distinct(array('*', principal, coalesce(principal_account, '*'))))")
     )
     return (
-        join_skewed(requests, denials, [*_RESOURCE, "target"], "left")
+        join_skewed(requests, denials, [*_OWNER, "target"], "left")
         .groupBy(*_FINDING, "action")
         .agg(
             (F.count_if(hits & inescapable) == 0).alias("undenied"),
@@ -179,13 +179,14 @@ def _after_denials(grants: DataFrame, denials: DataFrame) -> DataFrame:
 
 def _closed_resources(grants: DataFrame, items: DataFrame, as_of: datetime) -> DataFrame:
     """The resources that are ``deleted``, or ``blocked`` by a bucket's restriction of public policies."""
-    latest = latest_per_key(items_until(items, as_of), ["account_id", "resource_id"], *ITEM_ORDER)
-    latest = latest.withColumn("resource_arn", F.col("resource_id"))
+    latest = latest_per_key(items_until(items, as_of), RESOURCE, *ITEM_ORDER)
+    latest = latest.withColumnRenamed("resource_id", "resource_arn")
+    deleted = latest.groupBy(*_OWNER).agg(F.bool_and("deleted").alias("deleted")).where("deleted")
     public = grants.where("is_public AND NOT excluded AND size(requirements) = 0 AND size(actions) > 0")
     blocked = (
         with_settings(latest, BUCKET)
         .where("NOT deleted AND public_access_block.restrict_public_buckets")
-        .join(public.select(*_RESOURCE).distinct(), list(_RESOURCE))
-        .selectExpr(*_RESOURCE, "true AS blocked")
+        .join(public.select(*_OWNER).distinct(), list(_OWNER))
+        .selectExpr(*_OWNER, "true AS blocked")
     )
-    return stack([blocked, latest.where("deleted").select(*_RESOURCE, "deleted")])
+    return stack([blocked, deleted])

@@ -12,6 +12,7 @@ from grantscope.operators.inventory import ROLE, USER
 from grantscope.operators.summary import SUMMARY_COUNTERS
 from grantscope.primitives.joins import join_skewed, stack
 from grantscope.primitives.planning import large
+from grantscope.workspace import checkpoint
 
 # Object keys in a report bucket: <root>/<account name>/<run stamp>/<file>, and the pointer one level up.
 REPORT_ROOT = "iam-audit-reports"
@@ -105,8 +106,8 @@ def account_reports(metadata: DataFrame, summary: DataFrame) -> DataFrame:
     return summary.join(large(metadata), "account_id").withColumn("summary_json", document)
 
 
-def report_document(reports: DataFrame, records: DataFrame) -> DataFrame:
-    """The full reports as lines: ``account_id``, ``section``, ``list_pos`` and ``text``.
+def report_document(reports: DataFrame, records: DataFrame, *carried: str) -> DataFrame:
+    """The full ``reports`` as lines: ``account_id``, any ``carried`` columns, ``section``, ``list_pos``, ``text``.
 
     An account's lines, in section and list order, form one JSON document. Each principal has a line
     of its own, so the report of even the largest account is rendered in parallel and never has to
@@ -117,15 +118,21 @@ def report_document(reports: DataFrame, records: DataFrame) -> DataFrame:
     frame = F.array(
         F.concat(unclosed, F.lit(f',"{role_section}":[\n')), F.lit(f'],"{user_section}":[\n'), F.lit("]}\n")
     )
-    frame_lines = reports.select("account_id", F.posexplode(frame).alias("pos", "text")).selectExpr(
-        "account_id", "2 * pos AS section", "0L AS list_pos", "text"
+    document = ["account_id", *carried]
+    frame_lines = reports.select(*document, F.posexplode(frame).alias("pos", "text")).selectExpr(
+        *document, "2 * pos AS section", "0L AS list_pos", "text"
     )
 
+    # The roles go between the first two frame lines and the users between the last two.
     section_key = ["account_id", "entity_type"]
-    openers = records.groupBy(*section_key).agg(F.min("list_pos").alias("first_pos"))
+    sections = checkpoint(
+        records.groupBy(*section_key)
+        .agg(F.min("list_pos").alias("first_pos"))
+        .join(reports.select(*document), "account_id")
+    )
     separator = F.when(F.col("list_pos") == F.col("first_pos"), " ").otherwise(",")
-    entity_lines = join_skewed(records, openers, section_key).select(
-        "account_id",
+    entity_lines = join_skewed(records, sections, section_key).select(
+        *document,
         F.when(F.col("entity_type") == ROLE, 1).otherwise(3).alias("section"),
         "list_pos",
         F.concat(separator, _json(*DETAIL_FIELDS), F.lit("\n")).alias("text"),

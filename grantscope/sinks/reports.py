@@ -14,7 +14,7 @@ from grantscope.operators.reports import (
     pointer_json,
     report_document,
 )
-from grantscope.primitives.joins import join_skewed, latest_per_key, stack
+from grantscope.primitives.joins import latest_per_key, stack
 from grantscope.primitives.planning import large
 from grantscope.sinks import documents
 
@@ -58,7 +58,7 @@ def write_full_report(
     """Write one ``full-report.json`` per account; returns how many."""
 
     def parts_of(chosen: DataFrame) -> DataFrame:
-        lines = join_skewed(report_document(chosen, records), chosen.select("account_id", "path"), ["account_id"])
+        lines = report_document(chosen, records, "path")
         return lines.withColumns({"owner": F.col("account_id"), "part_no": F.struct("section", "list_pos")})
 
     wanted = with_path(reports, "report_key")

@@ -36,5 +36,6 @@ class Tables:
         """The table as a stream of its files. ``batch_bytes`` bounds the work that a failure can cost."""
         # Written as a glob, the path may name a single file as well as a folder.
         path = f"{self._folder}/{{{name}.{self._format}}}"
-        options = {"mode": "FAILFAST", "maxBytesPerTrigger": batch_bytes}
+        # By default Spark would pass over a new file whose modification time is a week behind the others.
+        options = {"mode": "FAILFAST", "maxBytesPerTrigger": batch_bytes, "maxFileAge": "3650d"}
         return self.spark.readStream.load(path, self._format, SCHEMAS[name], **options)

@@ -38,11 +38,12 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
-def deliver(folder: Path, name: str, rows: list[dict]) -> None:
+def deliver(folder: Path, name: str, rows: list[dict]) -> Path:
     """Add one file to a table in ``folder``."""
-    table = folder / f"{name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{uuid.uuid4().hex}.parquet")
+    file = folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), file)
+    return file
 
 
 def estate_of(spark: SparkSession, as_of: datetime = AUDIT_TIME, **tables: list[dict]) -> Estate:

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, the batches, and the stops between."""
 
 import dataclasses
+import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -90,6 +91,18 @@ def test_a_late_event_unites_two_sessions(spark, tmp_path):
     assert sessions_after(event(ago(minutes=30)), last) == [(ago(minutes=60), ago(minutes=0), 3, 2)]
 
 
+def test_a_file_with_an_old_modification_time_is_still_read(spark, tmp_path):
+    def services():
+        stream = Tables(spark, str(tmp_path)).stream("activity_log")
+        return latest_state.stream_last_activity(stream, str(tmp_path / "state")).catch_up().count()
+
+    deliver(tmp_path, "activity_log", [event(ago(days=1))])
+    assert services() == 1
+    restored = deliver(tmp_path, "activity_log", [event(ago(days=300), service="ec2")])
+    os.utime(restored, (0, restored.stat().st_mtime - 300 * 86_400))
+    assert services() == 2
+
+
 def test_a_late_event_corrects_and_then_withdraws_an_alert(spark, tmp_path):
     def idle_days_after(*days):
         deliver(tmp_path, "activity_log", [event(ago(days=back)) for back in days])
