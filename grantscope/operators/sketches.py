@@ -22,12 +22,16 @@ def active_principals(activity: DataFrame, precision_bits: int = 14) -> DataFram
         # Hashed first, because the sketch would skip an empty string.
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), precision_bits)
 
+    def estimate(name: str) -> Column:
+        # A sketch that was never merged estimates by its order of arrival; the union with itself drops that.
+        return F.hll_sketch_estimate(F.hll_union(F.hll_union_agg(name), F.hll_union_agg(name)))
+
     return (
         activity.groupBy("service_namespace", utc_month("event_time").alias("month"))
         .agg(*(sketch(column).alias(name) for name, column in counted.items()))
         .withColumn("period_name", F.explode(F.array("month", F.lit("ALL"))))
         .groupBy("service_namespace", "period_name")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
+        .agg(*(estimate(name).alias(name) for name in counted))
     )
 
 

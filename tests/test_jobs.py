@@ -1,5 +1,7 @@
 """Job parameters, reruns, the command line and the use of shared storage."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from grantscope import cli, workspace
 from grantscope.operators.retention import RetentionLimits
 from grantscope.plans.log_audit import backfill_audit_history
+from grantscope.queries.index import QUERIES
 from grantscope.sinks.tables import write_table
 from tests.builders import (
     HOME,
@@ -80,6 +83,14 @@ def test_streams_and_queries_run_from_the_command_line(spark, tmp_path):
         assert rows_of(spark.read.parquet(f"{tmp_path}/out/{table}"), "last_event_time") == [(latest,)]
 
 
+def test_every_query_and_job_is_documented():
+    root = Path(__file__).parent.parent
+    listed = re.findall(r"^\| `(\w+)`", (root / "docs" / "queries.md").read_text(encoding="utf-8"), re.MULTILINE)
+    assert sorted(listed) == sorted(QUERIES)
+    readme = (root / "README.md").read_text(encoding="utf-8")
+    assert [name for name in (*cli.JOBS, *cli.STREAMS) if f"`{name}" not in readme] == []
+
+
 def test_the_command_line_refuses_a_time_without_a_zone(capsys):
     with pytest.raises(SystemExit):
         cli.main(["audit", "--input", "in", "--output", "out", "--as-of", "2026-06-01T06:00:00"])

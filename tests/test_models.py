@@ -16,7 +16,7 @@ from grantscope.learning.reuse import reuse_scores
 from grantscope.learning.service_usage import peer_groups
 from grantscope.learning.triage import triage_scores
 from grantscope.operators.findings import current_findings
-from grantscope.operators.sketches import heavy_callers
+from grantscope.operators.sketches import active_principals, heavy_callers
 from grantscope.queries import AUDIT_TIME, audit, logs, models, permissions, sql
 from grantscope.sources.tables import Tables
 from tests.builders import ago, arn, event, frame, rows_of
@@ -192,6 +192,18 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
     assert estimated.to_numpy() == pytest.approx(true.to_numpy(), rel=0.05)
 
 
+def test_distinct_counts_do_not_depend_on_order_or_repeats(spark):
+    activity = spark.range(30_000).selectExpr(
+        "'s3' AS service_namespace",
+        "timestamp_seconds(0) AS event_time",
+        "string(id) AS entity_arn",
+        "string(NULL) AS source_ip",
+    )
+    estimates = rows_of(active_principals(activity.coalesce(1)), "callers", "addresses")
+    assert estimates == rows_of(active_principals(activity.union(activity).repartition(3)), "callers", "addresses")
+    assert estimates == [(pytest.approx(30_000, rel=0.05), 0)] * 2
+
+
 def test_quantiles_are_within_one_percent_of_rank(spark, folder):
     ages = exact(folder, "FROM classified_access WHERE days_since_access IS NOT NULL")
     by_service = dict(list(ages.groupby("service_namespace").days_since_access))
