@@ -28,7 +28,6 @@ _FINDING = (*STATEMENT, "principal_type", "principal")
 def effective_exposure(policies: DataFrame, accounts: DataFrame, items: DataFrame, as_of: datetime) -> DataFrame:
     """One row per statement and outside principal, with the first ``verdict`` that applies.
 
-    - ``RESOURCE_DELETED``: the resource is recorded as gone.
     - ``GRANTS_NOTHING``: the statement has no action, or negates them all.
     - ``CONDITION_EXCLUDES``: its condition has expired, or admits only other accounts.
     - ``DENIED``: ``Deny`` statements that the principal cannot escape cover all its actions.
@@ -36,8 +35,10 @@ def effective_exposure(policies: DataFrame, accounts: DataFrame, items: DataFram
     - ``GUARDED``: reachable, but only past the ``guards`` listed, such as a network or a secret.
     - ``OPEN``: reachable with nothing in the way.
 
-    ``reachable`` is true for the last two, and ``effective_actions`` lists what is then left. An
-    ``Allow`` with ``NotPrincipal`` counts as public; ``negated`` marks such statements.
+    ``reachable`` is true for the last two, and ``effective_actions`` lists what is then left, short of
+    the ``excepted_actions`` of a ``NotAction``. An ``Allow`` with ``NotPrincipal`` counts as public.
+    ``recorded_deleted`` notes that the resource may be gone; as its policy still exists, that alone
+    dismisses nothing.
     """
     sharing = in_registered_accounts(policies.where(F.col("policy_kind").isin(*SHARING_POLICY_KINDS)), accounts)
     statements = checkpoint(
@@ -47,12 +48,11 @@ def effective_exposure(policies: DataFrame, accounts: DataFrame, items: DataFram
     )
     grants = checkpoint(_outside_grants(statements, as_of))
     weighed = grants.join(_after_denials(grants, _denials(statements)), list(_FINDING), "left")
-    weighed = join_skewed(weighed, _closed_resources(grants, items, as_of), _OWNER, "left")
+    weighed = join_skewed(weighed, _resource_states(grants, items, as_of), _OWNER, "left")
 
     guards = F.sort_array(F.array_union("requirements.kind", F.coalesce("denial_guards", F.array())))
     verdict = (
-        F.when(F.col("deleted"), "RESOURCE_DELETED")
-        .when(F.array_size("actions") == 0, "GRANTS_NOTHING")
+        F.when(F.array_size("actions") == 0, "GRANTS_NOTHING")
         .when(F.col("excluded"), "CONDITION_EXCLUDES")
         .when(F.array_size("undenied") == 0, "DENIED")
         .when(F.col("blocked"), "BLOCKED")
@@ -71,6 +71,8 @@ def effective_exposure(policies: DataFrame, accounts: DataFrame, items: DataFram
         reachable.alias("reachable"),
         guards.alias("guards"),
         F.when(reachable, F.col("undenied")).otherwise(F.array()).alias("effective_actions"),
+        "excepted_actions",
+        F.isnotnull("deleted").alias("recorded_deleted"),
     )
 
 
@@ -84,18 +86,20 @@ def _shuts_out(guard: Column) -> Column:
 
 
 def _outside_grants(statements: DataFrame, as_of: datetime) -> DataFrame:
-    anyone = F.expr("array(named_struct('principal_type', 'AWS', 'principal', '*'))")
-    principals = F.when(F.isnull("not_principals"), F.col("principals")).when(
-        ~F.array_contains("not_principals.principal", "*"), anyone
-    )
-    actions = (
-        F.when(F.array_contains("not_actions", "*") | F.array_contains("not_resources", "*"), F.array())
-        .when(F.isnotnull("not_actions"), F.lit(["*"]))
-        .otherwise(F.col("actions"))
-    )
-    # Within the policy of one resource, "everything" is that resource and what lies inside it.
+    def widened(listed: Column, negation_applies: Column, everything: Column) -> Column:
+        return F.when(negation_applies, F.array_union(listed, F.array(everything))).otherwise(listed)
+
+    anyone = F.expr("named_struct('principal_type', 'AWS', 'principal', '*')")
+    principals = widened(F.col("principals"), ~F.array_contains("not_principals.principal", "*"), anyone)
+    # Within the policy of one resource, "everything" is the actions of its service on it and inside it.
+    service = F.expr("if(policy_kind = 'trust', 'sts', nullif(split_part(resource_arn, ':', 3), ''))")
+    all_actions = F.concat_ws(":", F.lower(service), F.lit("*"))
+    excepts_all = F.exists("not_actions", lambda action: F.lower(action).isin(F.lit("*"), all_actions))
+    named_actions = F.transform("actions", lambda action: F.when(action == "*", all_actions).otherwise(action))
+    nowhere = F.array_contains("not_resources", "*")
+    actions = F.when(nowhere, F.array()).otherwise(widened(named_actions, ~excepts_all, all_actions))
     itself = F.expr("if(policy_kind = 'trust', array(resource_arn), array(resource_arn, resource_arn || '/*'))")
-    everything = (F.array_size("resources") == 0) | F.array_contains("resources", "*")
+    everywhere = (F.array_size("resources") == 0) | F.array_contains("resources", "*")
     return (
         statements.where("effect = 'Allow'")
         .select("*", F.inline(principals))
@@ -107,7 +111,8 @@ def _outside_grants(statements: DataFrame, as_of: datetime) -> DataFrame:
             (F.col("principal") == "*").alias("is_public"),
             F.expr("not_principals IS NOT NULL OR coalesce(not_actions, not_resources) IS NOT NULL AS negated"),
             actions.alias("actions"),
-            F.when(everything, itself).otherwise(F.col("resources")).alias("resources"),
+            F.coalesce("not_actions", F.array()).alias("excepted_actions"),
+            F.when(everywhere, itself).otherwise(F.col("resources")).alias("resources"),
             conditions.requirements("clauses").alias("requirements"),
         )
         .where("principal_type != 'Service' AND (is_public OR principal_account != account_id)")
@@ -177,7 +182,7 @@ def _after_denials(grants: DataFrame, denials: DataFrame) -> DataFrame:
     )
 
 
-def _closed_resources(grants: DataFrame, items: DataFrame, as_of: datetime) -> DataFrame:
+def _resource_states(grants: DataFrame, items: DataFrame, as_of: datetime) -> DataFrame:
     """The resources that are ``deleted``, or ``blocked`` by a bucket's restriction of public policies."""
     latest = latest_per_key(items_until(items, as_of), RESOURCE, *ITEM_ORDER)
     latest = latest.withColumnRenamed("resource_id", "resource_arn")

@@ -17,7 +17,7 @@ def policy_statements(policies: DataFrame, with_negations: bool = False) -> Data
 
     ``unsupported`` marks statements with further keys, such as ``NotAction``. With
     ``with_negations`` those are parsed too, into ``not_principals``, ``not_actions`` and
-    ``not_resources``, which are null where the key is absent.
+    ``not_resources``, which are null where the key is absent or lists nothing.
     """
     statement = F.col("statement")
     has_condition = F.zeroifnull(F.size(js.members_at(statement, "$.Condition"))) > 0
@@ -38,7 +38,8 @@ def policy_statements(policies: DataFrame, with_negations: bool = False) -> Data
             ("not_actions", "NotAction", js.texts_at),
             ("not_resources", "NotResource", js.texts_at),
         ):
-            fields[name] = F.when(F.array_contains(keys, key), read(statement, f"$.{key}"))
+            listed = read(statement, f"$.{key}")
+            fields[name] = F.when(F.array_size(listed) > 0, listed)
     return (
         js.with_document(policies, "policy_text")
         .select("*", F.posexplode(statement_list("document")).alias("statement_no", "statement"))

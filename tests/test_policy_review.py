@@ -8,7 +8,7 @@ from grantscope.operators import actions
 from grantscope.operators.findings import ArchiveRule, Filter, archive_findings
 from grantscope.operators.reachability import effective_exposure
 from grantscope.plans import policy_review
-from grantscope.queries import AUDIT_TIME
+from grantscope.queries import AUDIT_TIME, exposure, sql
 from tests.builders import (
     HOME,
     OUTSIDER,
@@ -25,6 +25,7 @@ from tests.builders import (
     policy,
     rows_of,
 )
+from tests.compare import duckdb_result
 
 PUBLIC = {"Principal": "*", "Action": ["s3:GetObject", "s3:Put*"], "Resource": "*"}
 SHARED = {**PUBLIC, "Principal": {"AWS": arn("role/partner", OUTSIDER)}}
@@ -65,7 +66,9 @@ EXPOSURE_CASES = {
     "no action left": ("GRANTS_NOTHING", [negating(PUBLIC, "Action", "*")]),
     "restricted bucket": ("BLOCKED", [PUBLIC, SHARED]),
     "restricted but not public": ("OPEN", [SHARED]),
-    "deleted bucket": ("RESOURCE_DELETED", [PUBLIC]),
+    "deleted bucket": ("OPEN", [PUBLIC]),
+    "arn:demo:s3:::all-its-actions-denied": ("DENIED", [{**SHARED, "Action": "*"}, DENY]),
+    "arn:demo:s3:::all-its-actions-excepted": ("GRANTS_NOTHING", [negating(SHARED, "Action", "S3:*")]),
 }
 
 
@@ -95,9 +98,19 @@ def test_exposure_names_its_guards_and_remaining_actions(exposures):
     assert by_resource["denied off the network"].guards == ["NETWORK"]
     assert by_resource["role"].guards == ["SHARED_SECRET"]
     assert by_resource["all but one account"].is_public and by_resource["all but one account"].negated
+    assert [row.resource_arn for row in exposures if row.recorded_deleted] == ["deleted bucket"]
     assert all(row.reachable == bool(row.effective_actions) for row in exposures)
 
 
+def test_every_plain_finding_gets_exactly_one_verdict(spark, awkward_folder):
+    key = ["policy_id", "statement_no", "principal_type", "principal"]
+    weighed = exposure.condition_aware_exposure(spark, awkward_folder).toPandas().set_index(key)
+    plain = duckdb_result(awkward_folder, sql.statement("external_access_scan")).to_pandas().set_index(key)
+    assert weighed.index.is_unique and weighed.reachable.notna().all()
+    assert plain.index.isin(weighed.index).all()
+    assert weighed.drop(plain.index).negated.all()
+
+
 def test_archive_rules_come_from_data_and_default_to_the_same_account_rule(spark):
     common = {"account_id": HOME, "principal_type": "AWS", "is_public": False}
     principals = [arn("root"), arn("role/a.c", OUTSIDER), arn("role/abc", OUTSIDER), None]
