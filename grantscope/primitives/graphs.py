@@ -8,7 +8,7 @@ a limit on path length. Nodes with very many edges are handled by partial aggreg
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.primitives.joins import join_skewed, stack
@@ -35,28 +35,29 @@ def propagate(
     chain of n edges therefore takes about log n steps.
     """
     layers = [name for name in edges.columns if name not in ("src", "dst")]
-    longest, counts = checkpoint_counting(edges.where("src != dst").distinct())
+    longest, counts = checkpoint_counting(edges.where("src != dst").distinct().withColumn("length", F.lit(1)))
     edge_count = longest_count = counts["rows"]
-    jumps = [longest.withColumn("length", F.lit(1))]
-    best = seeds.withColumn("step", F.lit(0))
-    for step in count(1):
-        improved = best.where(F.col("step") == step - 1).withColumnRenamed("node", "src")
-        arrivals = join_skewed(improved, stack(jumps), [*layers, "src"]).selectExpr(
-            *per, "dst AS node", *("hops + length AS hops" if name == "hops" else name for name in least)
+    jumps = [longest]
+    best = seeds.withColumn("improved", F.lit(True))
+    while True:
+        senders = best.where("improved").withColumnRenamed("node", "src")
+        arrivals = join_skewed(senders, stack(jumps), [*layers, "src"]).selectExpr(
+            *per, "dst AS node", "improved", *("hops + length AS hops" if name == "hops" else name for name in least)
         )
+        # False sorts first, so an arrival that merely equals what is known is no improvement.
         best, counts = checkpoint_counting(
-            best.unionByName(arrivals.withColumn("step", F.lit(step)))
+            stack([best.withColumn("improved", F.lit(False)), arrivals])
             .groupBy(*per, "node")
-            .agg(F.min(F.struct(*least, "step")).alias("_least"))
+            .agg(F.min(F.struct(*least, "improved")).alias("_least"))
             .select(*per, "node", "_least.*"),
-            improved=F.col("step") == step,
+            improved=F.col("improved"),
         )
         if not counts["improved"]:
-            return best.drop("step")
+            return best.drop("improved")
         if 0 < longest_count <= 2 * edge_count and 2 ** len(jumps) <= edge_count:
             longest, counts = checkpoint_counting(_doubled(longest, layers))
             longest_count = counts["rows"]
-            jumps.append(longest.withColumn("length", F.lit(2 ** len(jumps))))
+            jumps.append(longest)
 
 
 def _degrees(edges: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
@@ -75,8 +76,13 @@ def _doubled(jumps: DataFrame, layers: Sequence[str]) -> DataFrame:
     narrow = _degrees(jumps, layers).where("least(in_links, out_links) = 1 OR greatest(in_links, out_links) = 2")
     via = [*layers, "node"]
     entering = join_skewed(jumps.withColumnRenamed("dst", "node"), narrow, via, "left_semi")
-    walks = join_skewed(entering, jumps.withColumnRenamed("src", "node"), via)
-    return walks.drop("node").where("src != dst").distinct()
+    walks = join_skewed(entering.drop("length"), jumps.withColumnRenamed("src", "node"), via)
+    return walks.selectExpr(*layers, "src", "dst", "2 * length AS length").where("src != dst").distinct()
+
+
+def _shuffled(node: str, seed: int) -> Column:
+    """A repeatable random order of nodes. As text, the seed stays out of the generated code, which is reused."""
+    return F.xxhash64(node, F.lit(str(seed)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -89,7 +95,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = checkpoint(edges.where("src != dst").select("src", "dst"))
     levels = []
     for step in count():
-        ends = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in ("src", "dst")]
+        ends = [F.struct(_shuffled(end, step), F.col(end).alias("node")) for end in ("src", "dst")]
         leaders = checkpoint(
             links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("candidate"))
             .groupBy("node")
@@ -154,7 +160,7 @@ def _pivots(edges: DataFrame, seed: int) -> DataFrame:
     seeds = (
         layered.select("forward", F.explode(F.array("src", "dst")).alias("node"))
         .distinct()
-        .withColumns({"priority": F.xxhash64("node", F.lit(seed)), "pivot": F.col("node")})
+        .withColumns({"priority": _shuffled("node", seed), "pivot": F.col("node")})
     )
     reached = propagate(seeds, layered, per=["forward"], least=["priority", "pivot"])
     ancestor = F.max(F.when(F.col("forward"), F.col("pivot"))).alias("ancestor")
@@ -246,7 +252,7 @@ def _flows(flow: DataFrame, shares: DataFrame, iterations: int) -> list[DataFram
         flow = (
             join_skewed(shares, flow, ["node"])
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("flow") * F.col("share")).alias("flow"), F.lit(moves).alias("moves"))
+            .agg(F.sum(F.col("flow") * F.col("share")).alias("flow"), (F.max("moves") + 1).alias("moves"))
         )
         pending.append(flow)
         if len(pending) == _PAGE_RANK_STEPS_PER_CHECKPOINT or moves == iterations:
