@@ -1,5 +1,9 @@
 """Folders, handled through the file system that Spark itself uses for their paths."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -39,6 +43,25 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name under ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield path
+    finally:
+        file_system.delete(hadoop_path, True)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute, percent-encoded URI, with the default file system filled in."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -1,20 +1,25 @@
 """Intermediate results, kept in storage that outlives any executor."""
 
 import atexit
+import io
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+import zipfile
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.folders import full_uri
+from grantscope.folders import full_uri, temporary_folder, write_file
 from grantscope.session import preferring
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -41,6 +46,40 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
 
 
+def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``frame`` once into a new Parquet table in shared storage, and read it from there.
+
+    For wide or many rows this is cheaper than :func:`checkpoint`: nothing is cached, later steps
+    read only the columns they need, and the shuffle files behind the table are released at once.
+    """
+    spark = frame.sparkSession
+    path = path or scratch_folder(spark)
+    with preferring(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Give a :func:`stage` function whose tables last only until the block ends."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda frame: stage(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even where it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if any(Path(name).match(f"{package.name}*.zip") for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
+    write_file(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage and cut its lineage."""
     with _measured(frame) as cached:
