@@ -6,8 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.primitives.planning import full_parallelism
-
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null read as the empty text."""
@@ -49,8 +47,8 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def group_count(rows: DataFrame, amount: int, per_group: int) -> int:
-    """How many groups to hash ``amount`` into, so that each holds at most ``per_group`` and tasks come out even."""
-    return max(math.ceil(amount / per_group), 4 * full_parallelism(rows))
+    """How many groups to divide ``amount`` into, so that each holds at most ``per_group`` and no core is idle."""
+    return max(math.ceil(amount / per_group), 4 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
