@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from grantscope.llm.batches import GOLDEN, expand, text_bytes, text_portions
 from grantscope.llm.frames import text_or_empty, unwrapped, wrapped
 from grantscope.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
-from grantscope.primitives.joins import join_skewed, stack, without_copies
+from grantscope.primitives.joins import join_skewed, stack, total, without_copies
 from grantscope.workspace import ship_package, stage, staging
 
 # A document is known by its id and its checksum; a piece of it also by the byte at which it begins.
@@ -109,12 +109,13 @@ def _merged(ranges: DataFrame, keys: list[str]) -> DataFrame:
 def _shared_passages(pieces: DataFrame, sizes: _Sizes) -> DataFrame:
     """The ranges of window starts whose anchors occur elsewhere too, each with its ``home``."""
     anchors = pieces.mapInArrow(
-        partial(_anchor_ranges, sizes), "document long, checksum long, origin long, start long, stop long, anchor long"
+        partial(_anchor_ranges, sizes),
+        "document long, checksum long, origin long, start long, stop long, anchor long, occurrences long",
     )
     stretch = F.floor(F.col("start") / sizes.stretch)
     homes = (
         anchors.groupBy("anchor")
-        .agg(F.min(F.xxhash64(*_PIECE, stretch)).alias("home"), F.count("*").alias("occurrences"))
+        .agg(F.min(F.xxhash64(*_PIECE, stretch)).alias("home"), total("occurrences"))
         .where("occurrences > 1")
     )
     shared = join_skewed(anchors, homes, ["anchor"]).withColumn("stretch", stretch)
@@ -153,7 +154,7 @@ def _anchor_ranges(sizes: _Sizes, batches: Iterator[pa.RecordBatch]) -> Iterator
         windows = (np.diff(bounds) - sizes.window + 1).clip(min=0)
         if not windows.any():
             continue
-        changes, anchors = _anchor_changes(data, sizes)
+        changes, anchors, handovers = _anchor_changes(data, sizes)
         stretches = -(-windows // sizes.stretch)
         cuts = np.repeat(bounds[:-1], stretches) + sizes.stretch * expand(np.zeros_like(stretches), stretches)
         cuts = np.sort(np.concatenate([changes, cuts]))
@@ -162,25 +163,30 @@ def _anchor_ranges(sizes: _Sizes, batches: Iterator[pa.RecordBatch]) -> Iterator
         stops = np.minimum(starts + np.diff(cuts, append=len(data)), windows[owners])
         columns = {name: pieces[name].to_numpy()[owners] for name in _PIECE}
         columns |= {"start": starts, "stop": stops, "anchor": anchors[np.searchsorted(changes, cuts, "right") - 1]}
+        lasts = bounds[owners] + stops - 1
+        columns["occurrences"] = 1 + np.searchsorted(handovers, lasts) - np.searchsorted(handovers, cuts)
         yield pa.record_batch(columns).filter(starts < stops)
 
 
-def _anchor_changes(data: np.ndarray, sizes: _Sizes, at_once: int = 2**15) -> tuple[np.ndarray, np.ndarray]:
-    """The positions whose window has another anchor than the window before, and those anchors."""
-    positions, anchors = [], []
+def _anchor_changes(data: np.ndarray, sizes: _Sizes, at_once: int = 2**15) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions whose window has another anchor than the window before, those anchors, and the handovers.
+
+    At a handover the anchor leaves the window and an equal one takes its place, as in periodic text.
+    """
+    positions, anchors, handovers = [], [], []
     for first in range(0, len(data) - sizes.window + 1, at_once):
-        values = data[first : first + at_once + sizes.window - 1].astype(np.uint64)
+        hashes = data[first : first + at_once + sizes.window].astype(np.uint64)
         for step in _doubling_steps(sizes.anchor):
-            values = (values[:-step] ^ (values[:-step] >> np.uint64(29))) * GOLDEN + values[step:]
-        values = (values * GOLDEN).view(np.int64)
+            hashes = (hashes[:-step] ^ (hashes[:-step] >> np.uint64(29))) * GOLDEN + hashes[step:]
+        least = hashes = (hashes * GOLDEN).view(np.int64)
         for step in _doubling_steps(sizes.window - sizes.anchor + 1):
-            values = np.minimum(values[:-step], values[step:])
-        changes = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+            least = np.minimum(least[:-step], least[step:])
+        stays = least[1:] == least[:-1]
+        changes = np.flatnonzero(np.r_[first == 0, ~stays])
         positions.append(first + changes)
-        anchors.append(values[changes])
-    positions, anchors = np.concatenate(positions), np.concatenate(anchors)
-    changed = np.r_[True, anchors[1:] != anchors[:-1]]
-    return positions[changed], anchors[changed]
+        anchors.append(least[changes])
+        handovers.append(first + np.flatnonzero(stays & (hashes[: len(stays)] == least[:-1])))
+    return np.concatenate(positions), np.concatenate(anchors), np.concatenate(handovers)
 
 
 def _doubling_steps(width: int) -> Iterator[int]:
