@@ -13,9 +13,10 @@ WITH texts AS (
     FROM split
     WHERE doc_id IS NULL AND len(words) > 0
 ), phrases AS (
-    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM split, (SELECT DISTINCT width FROM windows)
+    SELECT doc_id, width, start, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id, width ORDER BY start ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split),
+        (SELECT DISTINCT width FROM windows)
     WHERE doc_id IS NOT NULL
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id))) AS items
