@@ -1,29 +1,23 @@
 """Role mining: a few shared policies that cover what principals use while granting little else."""
 
 import json
-import sys
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.times import days_before
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.usage import by_principal, last_activity
-from grantscope.primitives.joins import stack
-from grantscope.primitives.planning import computed_once, large
+from grantscope.primitives.joins import first_per_key, join_skewed, stack
+from grantscope.primitives.planning import computed_once, full_parallelism, large
 from grantscope.workspace import checkpoint
 
 Policy = list[str]
 
-# Tasks receive this module's functions with the job, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A service is split into parts with about this many of the profiles that hold it.
+_PROFILES_PER_PART = 2000
 
 
 @dataclass(frozen=True)
@@ -34,25 +28,33 @@ class Tradeoff:
     excess_cost: float = 0.5
     attachment_cost: float = 0.5
     min_members: int = 2
-    candidates: int = 1000
 
-    def gain(self, added: Column | np.ndarray, needed: Column | np.ndarray) -> Column | np.ndarray:
-        """What a policy is worth to a principal if it adds so many services, of which so many are needed."""
-        return needed - self.excess_cost * (added - needed) - self.attachment_cost
+    def gain(self, policy: Column, shared: Column) -> Column:
+        """What a policy is worth to a row's principal that already gets the ``shared`` services."""
+        added = F.array_except(policy, shared)
+        needed = F.array_size(F.array_intersect(added, "used"))
+        return (1 + self.excess_cost) * needed - self.excess_cost * F.array_size(added) - self.attachment_cost
 
 
 def service_needs(audited: DataFrame, services: DataFrame, activity: DataFrame, as_of: datetime) -> DataFrame:
-    """Per audited principal: the services it ``used`` with success within its threshold, and all it ``held``."""
+    """Per audited principal: the services ``held`` by its own policies, and those of them that it ``used``.
+
+    Use is a successful call within the threshold. Use of any other service is ``ungranted``: it came
+    through a group or by means unknown, and is no reason to grant the service.
+    """
     calls = last_activity(activity.where("error_code IS NULL"), as_of)
     evidence = stack([by_principal(services).select(*PRINCIPAL, "service_namespace"), calls])
     service = F.col("service_namespace")
-    used = F.col("last_event_time") >= days_before(as_of, F.col("threshold_days"))
+    recent = F.col("last_event_time") >= days_before(as_of, F.col("threshold_days"))
     return (
         audited.join(large(evidence), list(PRINCIPAL), "left")
         .groupBy(*PRINCIPAL)
         .agg(
-            F.sort_array(F.collect_set(F.when(used, service))).alias("used"),
-            F.sort_array(F.collect_set(F.when(used | F.isnull("last_event_time"), service))).alias("held"),
+            F.sort_array(F.collect_set(F.when(recent, service))).alias("called"),
+            F.sort_array(F.collect_set(F.when(F.isnull("last_event_time"), service))).alias("held"),
+        )
+        .selectExpr(
+            *PRINCIPAL, "held", "array_intersect(called, held) AS used", "array_except(called, held) AS ungranted"
         )
     )
 
@@ -60,9 +62,10 @@ def service_needs(audited: DataFrame, services: DataFrame, activity: DataFrame,
 def consolidation_plan(needs: DataFrame, tradeoff: Tradeoff = Tradeoff()) -> DataFrame:
     """Learn the shared policies from :func:`service_needs` and assign them; one row per principal.
 
-    ``shared_policies`` and ``individual_services`` together cover everything the principal uses.
-    ``excess_services`` are those that its shared policies grant beyond that, and ``revoked_count`` is
-    the number of services it holds today and would lose. Nobody gets a service that it does not hold.
+    ``shared_policies`` and ``individual_services`` together cover all granted services that the
+    principal uses. ``excess_services`` are those that its shared policies grant beyond that, and
+    ``revoked_count`` is the number of services it holds today and would lose. Nobody gets a service
+    that it does not hold; ``ungranted_services`` lists the use of such services for review.
     """
     needs = checkpoint(needs)
     policies = learn_policies(needs, tradeoff)
@@ -74,67 +77,76 @@ def consolidation_plan(needs: DataFrame, tradeoff: Tradeoff = Tradeoff()) -> Dat
         "sort_array(array_except(shared, used)) AS excess_services",
         "size(held) AS held_count",
         "size(array_except(held, array_union(used, shared))) AS revoked_count",
+        "ungranted AS ungranted_services",
     )
 
 
 def learn_policies(needs: DataFrame, tradeoff: Tradeoff) -> list[Policy]:
-    """Greedy weighted set cover over the most common usage sets and single services.
+    """Greedy weighted set cover, whose candidates are all usage sets and all single services.
 
-    Each pass scores every candidate against all principals. Candidates without a common service do
-    not affect each other's gain, so a pass takes all those whose gain is near the best.
+    Each pass scores every candidate and brings back only its winners. Candidates without a common
+    service do not affect each other's gain, so a pass takes all that are near the best and lead on
+    each of their services.
     """
     profiles = checkpoint(needs.where("size(used) > 0").groupBy("used", "held").agg(F.count("*").alias("weight")))
-    most_covering = (
-        profiles.selectExpr("weight", "explode(array_union(array(used), transform(used, s -> array(s)))) AS policy")
-        .groupBy("policy")
-        .agg(F.expr("sum(weight) * size(policy) AS covered"))
-        .orderBy(F.desc("covered"), "policy")
-    )
-    candidates = [row.policy for row in most_covering.head(tradeoff.candidates)]
+    holders, candidates = _meeting_by_service(profiles)
     policies: list[Policy] = []
-    while len(policies) < tradeoff.max_policies:
-        gains = _gains(_assign(profiles, policies, tradeoff), candidates, tradeoff)
-        if not gains:
+    while free := tradeoff.max_policies - len(policies):
+        leaders = _leaders(_gains(_assign(holders, policies, tradeoff), candidates, tradeoff))
+        winners = leaders.orderBy(F.desc("gain"), "policy").limit(free).collect()
+        if not winners:
             break
-        taken: set[str] = set()
-        for gain, policy in gains:
-            if gain >= gains[0][0] / 2 and taken.isdisjoint(policy):
-                policies.append(policy)
-                taken.update(policy)
-    return policies[: tradeoff.max_policies]
-
-
-def _gains(assigned: DataFrame, candidates: list[Policy], tradeoff: Tradeoff) -> list[tuple[float, Policy]]:
-    """The total gain of each worthwhile candidate, best first. Each task scores its share as matrix products."""
-    services = pa.array(sorted({service for policy in candidates for service in policy}), pa.string())
-    offers = _indicators(pa.array(candidates, pa.list_(pa.string())), services).T
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            used, held, shared = (_indicators(batch[name], services) for name in ("used", "held", "shared"))
-            gain = tradeoff.gain((1 - shared) @ offers, (used * (1 - shared)) @ offers)
-            takes = (gain > 0) & ((1 - held) @ offers == 0)
-            weight = batch["weight"].to_numpy().astype(float)
-            totals = {"gain": weight @ (gain * takes), "members": weight @ takes}
-            yield pa.record_batch({"candidate": np.arange(len(candidates)), **totals})
-
-    worthwhile = (
-        assigned.select("used", "held", "shared", "weight")
-        .mapInArrow(score, "candidate long, gain double, members double")
-        .groupBy("candidate")
-        .agg(F.sum("gain").alias("gain"), F.sum("members").alias("members"))
-        .where(F.col("members") >= tradeoff.min_members)
+        policies += [row.policy for row in winners if row.gain >= winners[0].gain / 2]
+    return policies
+
+
+def _meeting_by_service(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The profiles with their ``places``, and each candidate at its ``service`` and every ``part`` of that.
+
+    Only holders of all its services can take a policy, so it need only meet the holders of its rarest.
+    """
+    holdings = profiles.withColumn("service", F.explode("held"))
+    services = holdings.groupBy("service").count().withColumn("parts", F.ceil(F.col("count") / _PROFILES_PER_PART))
+    place = F.struct("service", F.pmod(F.xxhash64("used", "held"), "parts").alias("part"))
+    holders = (
+        join_skewed(holdings, services, ["service"])
+        .groupBy(*profiles.columns)
+        .agg(F.collect_list(place).alias("places"))
     )
-    return sorted(((row.gain, candidates[row.candidate]) for row in worthwhile.collect()), reverse=True)
+    offers = (
+        profiles.selectExpr("explode(array_union(array(used), transform(used, s -> array(s)))) AS policy")
+        .distinct()
+        .withColumn("service", F.explode("policy"))
+    )
+    rarest = first_per_key(join_skewed(offers, services, ["service"]), ["policy"], "count", "service")
+    candidates = rarest.selectExpr("policy", "service", "explode(sequence(0, parts - 1)) AS part")
+    return checkpoint(holders), checkpoint(candidates)
+
+
+def _gains(assigned: DataFrame, candidates: DataFrame, tradeoff: Tradeoff) -> DataFrame:
+    """The total ``gain`` of each candidate ``policy`` that enough principals would take."""
+    place, policy = ["service", "part"], F.col("policy")
+    return (
+        assigned.select("used", "held", "shared", "weight", F.inline("places"))
+        .repartition(full_parallelism(assigned), *place)
+        .join(candidates, place)
+        .where(_suits(policy))
+        .withColumn("gain", tradeoff.gain(policy, F.col("shared")))
+        .groupBy("policy")
+        .agg(F.expr("sum(weight * greatest(gain, 0)) AS gain"), F.expr("sum(if(gain > 0, weight, 0)) AS members"))
+        .where(F.col("members") >= max(tradeoff.min_members, 1))
+    )
+
+
+def _leaders(gains: DataFrame) -> DataFrame:
+    """The candidates that have the greatest gain on each of their services; no two share a service."""
+    best = first_per_key(gains.withColumn("service", F.explode("policy")), ["service"], F.desc("gain"), "policy")
+    return best.groupBy("policy", "gain").count().where("count = size(policy)")
 
 
-def _indicators(sets: pa.ListArray, services: pa.Array) -> np.ndarray:
-    """A 0/1 matrix with a row for each set and a column for each of ``services``."""
-    columns = pc.index_in(sets.flatten(), services)
-    rows = pc.list_parent_indices(sets).filter(columns.is_valid())
-    matrix = np.zeros((len(sets), len(services)), np.float32)
-    matrix[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
-    return matrix
+def _suits(policy: Column) -> Column:
+    """Whether a row's principal uses one of the policy's services and already holds them all."""
+    return F.arrays_overlap(policy, "used") & (F.array_size(F.array_except(policy, "held")) == 0)
 
 
 def _assign(needs: DataFrame, policies: list[Policy], tradeoff: Tradeoff) -> DataFrame:
@@ -143,11 +155,8 @@ def _assign(needs: DataFrame, policies: list[Policy], tradeoff: Tradeoff) -> Dat
     offered = F.from_json(F.lit(numbered), "array<struct<policy_no: int, services: array<string>>>")
 
     def consider(taken: Column, policy: Column) -> Column:
-        added = F.array_except(policy["services"], F.flatten(taken["services"]))
-        worthwhile = tradeoff.gain(F.array_size(added), F.array_size(F.array_intersect(added, "used"))) > 0
-        wanted = F.arrays_overlap(policy["services"], "used")
-        already_held = F.array_size(F.array_except(policy["services"], "held")) == 0
-        return F.when(wanted & worthwhile & already_held, F.array_append(taken, policy)).otherwise(taken)
+        worthwhile = tradeoff.gain(policy["services"], F.flatten(taken["services"])) > 0
+        return F.when(_suits(policy["services"]) & worthwhile, F.array_append(taken, policy)).otherwise(taken)
 
     assigned = computed_once(needs, "shared_policies", F.aggregate(offered, F.slice(offered, 1, 0), consider))
     return assigned.withColumn("shared", F.flatten("shared_policies.services"))

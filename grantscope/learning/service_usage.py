@@ -3,19 +3,18 @@
 from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantscope.operators.access import USED, has_status
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.responses import UNKNOWN_NAMESPACE
 from grantscope.primitives.itemsets import frequent_itemsets
 from grantscope.primitives.joins import join_skewed
-from grantscope.workspace import checkpoint
-
-# The clustering model has one coordinate for each of at most this many of the most common services.
-MODEL_DIMENSIONS = 2**16
+from grantscope.primitives.ranking import with_number
+from grantscope.workspace import checkpoint, checkpoint_counting
 
 
 def _service_sets(granted: DataFrame) -> DataFrame:
@@ -46,27 +45,41 @@ def peer_groups(granted: DataFrame, groups: int = 12, seed: int = 1) -> DataFram
     K-means runs on the distinct sets of services, weighted by how many principals have each. The
     distance is the squared Euclidean one, to the exact mean of the group as finally assigned.
     """
-    members = checkpoint(_service_sets(granted.where("last_authenticated IS NOT NULL")))
-    profiles = checkpoint(members.groupBy("items").agg(F.count("*").alias("weight")))
-    assigned = checkpoint(_cluster(profiles, groups, seed))
-    return join_skewed(members, _distances(assigned), ["items"]).select(
+    sets = _service_sets(granted.where("last_authenticated IS NOT NULL"))
+    members = checkpoint(sets.withColumn("profile", F.unhex(F.sha2(F.to_json("items"), 256))))
+    profiles = members.groupBy("profile", "items").agg(F.count("*").alias("weight"))
+    cells = checkpoint(profiles.select("profile", "weight", F.explode("items").alias("item")))
+    assigned = checkpoint(_cluster(cells, groups, seed))
+    return join_skewed(members, _distances(cells, assigned), ["profile"]).select(
         *PRINCIPAL, "peer_group", "group_size", "distance"
     )
 
 
-def _cluster(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
-    services = profiles.selectExpr("explode(items) AS item").groupBy("item").count()
-    vocabulary = [row.item for row in services.orderBy(F.desc("count"), "item").head(MODEL_DIMENSIONS)]
-    if not vocabulary:
-        return profiles.withColumn("peer_group", F.lit(0))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "items", "features").transform(profiles)
+def _cluster(cells: DataFrame, groups: int, seed: int) -> DataFrame:
+    """The ``peer_group`` of each ``profile``. Every service has a coordinate; only their number is collected."""
+    coordinates, counts = checkpoint_counting(with_number(cells.select("item").distinct(), "item", "coordinate"))
+    if not counts["rows"]:
+        return cells.select("profile", "weight", F.lit(0).alias("peer_group"))
+    vectors = checkpoint(
+        join_skewed(cells, coordinates, ["item"])
+        .groupBy("profile", "weight")
+        .agg(_indicator_vector(F.sort_array(F.collect_list("coordinate")), counts["rows"]).alias("features"))
+    )
     k_means = KMeans(k=groups, seed=seed, weightCol="weight", predictionCol="peer_group", maxIter=50, tol=0.005)
     return k_means.fit(vectors).transform(vectors).drop("features")
 
 
-def _distances(assigned: DataFrame) -> DataFrame:
+def _indicator_vector(coordinates: Column, size: int) -> Column:
+    """A sparse vector with ones at the sorted coordinates. Reading its JSON form is the one built-in way to one."""
+    ones = F.array_repeat(F.lit(1.0), F.size(coordinates))
+    layout = f'{{"vector": {{"type": 0, "size": {size}, "indices": %s, "values": %s}}}}'
+    text = F.format_string(layout, F.to_json(coordinates), F.to_json(ones))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _distances(cells: DataFrame, assigned: DataFrame) -> DataFrame:
     """For a 0/1 vector v and a mean m, the squared distance is |v| - 2 v.m + m.m."""
-    cells = assigned.withColumn("item", F.explode("items"))
+    cells = cells.join(assigned.drop("weight"), "profile")
     sizes = assigned.groupBy("peer_group").agg(F.sum("weight").alias("group_size"))
     means = (
         cells.groupBy("peer_group", "item")
@@ -77,9 +90,9 @@ def _distances(assigned: DataFrame) -> DataFrame:
     norms = means.groupBy("peer_group").agg(F.expr("sum(mean * mean) AS norm"))
     products = (
         join_skewed(cells, means, ["peer_group", "item"])
-        .groupBy("items", "peer_group", "group_size")
-        .agg(F.sum("mean").alias("product"))
+        .groupBy("profile", "peer_group", "group_size")
+        .agg(F.sum("mean").alias("product"), F.count("*").alias("ones"))
     )
     return join_skewed(products, norms, ["peer_group"]).withColumn(
-        "distance", F.expr("greatest(size(items) - 2 * product + norm, 0D)")
+        "distance", F.expr("greatest(ones - 2 * product + norm, 0D)")
     )

@@ -1,4 +1,4 @@
-"""A rank over a whole table without sorting it in one task."""
+"""Ranks and numbers over a whole table without sorting it in one task."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from grantscope.primitives.joins import join_skewed
 
 _DIGIT_BITS = 16
+_NUMBERING_GROUPS = 4096
+
+
+def with_number(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the rows from 0 without gaps, in a repeatable order of their unique ``key``."""
+    grouped = rows.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(_NUMBERING_GROUPS)))
+    so_far = F.sum("count").over(Window.orderBy("_group"))
+    ends = grouped.groupBy("_group").count().select("_group", so_far.alias("_end"))
+    within = F.row_number().over(Window.partitionBy("_group").orderBy(key))
+    return grouped.join(ends, "_group").select(*rows.columns, (F.col("_end") - within).alias(name))
 
 
 def with_rank(rows: DataFrame, scores: Sequence[str], name: str) -> DataFrame:

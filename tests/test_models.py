@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.times import instant
 from grantscope.learning.anomalies import anomaly_scores
-from grantscope.learning.consolidation import Tradeoff, consolidation_plan
+from grantscope.learning.consolidation import Tradeoff, consolidation_plan, learn_policies, service_needs
 from grantscope.learning.reuse import reuse_scores
 from grantscope.learning.service_usage import peer_groups
 from grantscope.learning.triage import triage_scores
@@ -19,7 +19,7 @@ from grantscope.operators.findings import current_findings
 from grantscope.operators.sketches import active_principals, heavy_callers
 from grantscope.queries import AUDIT_TIME, audit, logs, models, permissions, sql
 from grantscope.sources.tables import Tables
-from tests.builders import ago, arn, event, frame, rows_of
+from tests.builders import account, ago, arn, catalog, estate_of, event, frame, listing, policy, rows_of
 from tests.compare import duckdb_result
 
 GRANT = ["account_id", "entity_arn", "service_namespace"]
@@ -105,6 +105,13 @@ def test_peer_groups_of_identical_principals_or_none(spark, principals):
     assert rows_of(peer_groups(granted), "peer_group", "group_size", "distance") == [(0, 3, 0.0)] * principals
 
 
+def test_peer_groups_have_a_coordinate_for_the_rarest_of_very_many_services(spark):
+    common = spark.range(140_000).selectExpr("string(id % 2) AS entity_arn", "string(id div 2) AS service_namespace")
+    rare = spark.range(100).selectExpr("string(2 + id % 2)", "'rare' || id")
+    granted = common.union(rare).selectExpr("*", "'a' AS account_id", "now() AS last_authenticated")
+    assert rows_of(peer_groups(granted, groups=3), "group_size", "distance") == [(1, 0), (1, 0), (2, 0), (2, 0)]
+
+
 def test_a_break_with_habit_is_flagged_but_constant_variety_is_not(spark):
     generator = random.Random(1)
     steady = [event(ago(days=day), "user/steady", source_ip=f"192.0.2.{day}") for day in range(1, 40)]
@@ -129,13 +136,38 @@ def test_a_break_with_habit_is_flagged_but_constant_variety_is_not(spark):
     assert flagged.anomaly_score == pytest.approx(4 * np.log2(39))
 
 
+def needs_table(spark, needs):
+    rows = [{"account_id": "a", "entity_arn": n, "used": used, "held": held} for n, (used, held) in enumerate(needs)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).withColumn("ungranted", F.slice("used", 1, 0))
+
+
+def test_the_best_policy_is_found_behind_thousands_that_cover_more(spark):
+    loners = [["common", *(f"{number}-{place}" for place in range(9))] for number in range(2500)]
+    needs = [(services, services) for services in [*loners, ["x", "y"], ["x", "y"]]]
+    assert learn_policies(needs_table(spark, needs), Tradeoff()) == [["common"], ["x", "y"]]
+
+
+def test_a_call_that_no_policy_grants_is_reported_and_not_granted(spark):
+    estate = estate_of(
+        spark,
+        accounts=[account()],
+        role_pages=[listing("role", "a", "b")],
+        user_pages=[],
+        service_catalog=catalog(s3=["Get"], kms=["Decrypt"]),
+        policies=[policy(arn(f"role/{name}"), {"Action": "s3:*"}) for name in "ab"],
+        activity_log=[event(ago(days=1), f"role/{name}", service) for name in "ab" for service in ("s3", "kms")],
+    )
+    needs = service_needs(estate.audited, estate.granted_services, estate.tables.activity_log, AUDIT_TIME)
+    plan = rows_of(consolidation_plan(needs), "shared_policies.services", "individual_services", "ungranted_services")
+    assert plan == [([["s3"]], [], ["kms"])] * 2
+
+
 def test_consolidation_recovers_planted_jobs_and_never_widens_access(spark):
     generator = random.Random(2)
     jobs = [[f"{job}{number}" for number in range(5)] for job in "abc"]
     needs = [(sorted(generator.sample(job, generator.randint(4, 5))), [*job, "idle"]) for job in jobs * 30]
     needs += [([], jobs[0]), (["rare"], ["rare"]), (jobs[0][:4], jobs[0][:4])]
-    rows = [{"account_id": "a", "entity_arn": n, "used": used, "held": held} for n, (used, held) in enumerate(needs)]
-    plan = consolidation_plan(spark.createDataFrame(pa.Table.from_pylist(rows)), Tradeoff(max_policies=3))
+    plan = consolidation_plan(needs_table(spark, needs), Tradeoff(max_policies=3))
     *regulars, idle, rare, narrow = plan.orderBy("entity_arn").collect()
 
     assert [[policy.services for policy in row.shared_policies] for row in regulars] == [[job] for job in jobs * 30]
