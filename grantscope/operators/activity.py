@@ -209,10 +209,15 @@ def denied_calls(activity: DataFrame) -> DataFrame:
     )
 
 
-def denied_bursts(denials: DataFrame, min_calls: int = 10) -> DataFrame:
-    """The windows in which one caller has at least ``min_calls`` distinct :func:`denied_calls`."""
-    return (
-        denials.groupBy(*PRINCIPAL, "window_start")
-        .agg(F.count("*").alias("denied_calls"), F.count_distinct("service_namespace").alias("service_count"))
-        .where(F.col("denied_calls") >= min_calls)
+def denial_windows(denials: DataFrame) -> DataFrame:
+    """Per caller and window, the number of distinct :func:`denied_calls` and the ``services`` they went to."""
+    return denials.groupBy(*PRINCIPAL, "window_start").agg(
+        F.count("*").alias("denied_calls"), F.collect_set("service_namespace").alias("services")
+    )
+
+
+def denied_bursts(windows: DataFrame, min_calls: int = 10) -> DataFrame:
+    """The :func:`denial_windows` with at least ``min_calls`` calls."""
+    return windows.where(F.col("denied_calls") >= min_calls).selectExpr(
+        *PRINCIPAL, "window_start", "denied_calls", "bigint(size(services)) AS service_count"
     )

@@ -13,7 +13,7 @@ from grantscope.plans.estate import Estate
 from grantscope.primitives.joins import without_copies
 from grantscope.primitives.planning import spread
 from grantscope.sinks.tables import append_events, append_new, write_table
-from grantscope.workspace import checkpoint
+from grantscope.workspace import stage
 
 
 def ingest_activity_files(estate: Estate, output: str) -> DataFrame:
@@ -51,7 +51,7 @@ def validate_log_files(estate: Estate, output: str) -> DataFrame:
 def _unpack(estate: Estate, output: str, feed: Feed) -> DataFrame:
     """The feed's valid records; everything else is added to ``quarantine/log_records``."""
     files = spread(estate.tables.log_files, "file_path")
-    parsed = checkpoint(deliveries.parse_deliveries(files, estate.tables.accounts, feed))
+    parsed = stage(deliveries.parse_deliveries(files, estate.tables.accounts, feed))
     append_new(deliveries.rejected_records(parsed), f"{output}/quarantine/log_records", ["file_path", "position"])
     return deliveries.accepted_records(parsed, feed)
 

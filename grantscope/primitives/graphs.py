@@ -11,10 +11,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.primitives.joins import join_skewed, stack
+from grantscope.primitives.joins import join_skewed, possible_matches, stack
 from grantscope.workspace import checkpoint, checkpoint_counting
 
 _PAGE_RANK_STEPS_PER_CHECKPOINT = 5
+_EXPECTED_FAN_OUT = 8
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -32,28 +33,30 @@ def propagate(
     and must be among ``per``.
 
     Each step passes on only what the last one improved, and adds shortcuts of twice the length. A
-    chain of n edges therefore takes about log n steps.
+    chain of n edges therefore takes about log n steps, unless hubs on it allow no shortcuts. A step
+    writes only the rows that it improves, and shuffles only those earlier rows that it may challenge.
     """
     layers = [name for name in edges.columns if name not in ("src", "dst")]
     longest, counts = checkpoint_counting(edges.where("src != dst").distinct().withColumn("length", F.lit(1)))
     edge_count = longest_count = counts["rows"]
     jumps = [longest]
-    best = seeds.withColumn("improved", F.lit(True))
-    while True:
-        senders = best.where("improved").withColumnRenamed("node", "src")
-        arrivals = join_skewed(senders, stack(jumps), [*layers, "src"]).selectExpr(
-            *per, "dst AS node", "improved", *("hops + length AS hops" if name == "hops" else name for name in least)
-        )
+    place = [*per, "node"]
+
+    def smallest(rows: DataFrame) -> DataFrame:
         # False sorts first, so an arrival that merely equals what is known is no improvement.
-        best, counts = checkpoint_counting(
-            stack([best.withColumn("improved", F.lit(False)), arrivals])
-            .groupBy(*per, "node")
-            .agg(F.min(F.struct(*least, "improved")).alias("_least"))
-            .select(*per, "node", "_least.*"),
-            improved=F.col("improved"),
+        return rows.groupBy(*place).agg(F.min(F.struct(*least, "new")).alias("_least")).select(*place, "_least.*")
+
+    found, sender_count = [seeds.select(*place, *least)], edge_count
+    while True:
+        arrivals = join_skewed(found[-1].withColumnRenamed("node", "src"), stack(jumps), [*layers, "src"]).selectExpr(
+            *per, "dst AS node", "true AS new", *("hops + length AS hops" if name == "hops" else name for name in least)
         )
-        if not counts["improved"]:
-            return best.drop("improved")
+        known = stack(found).withColumn("new", F.lit(False))
+        challenged = possible_matches(known, arrivals, place, _EXPECTED_FAN_OUT * sender_count)
+        improved, counts = checkpoint_counting(smallest(stack([challenged, arrivals])).where("new").drop("new"))
+        if not (sender_count := counts["rows"]):
+            return checkpoint(smallest(known).drop("new"))
+        found.append(improved)
         if 0 < longest_count <= 2 * edge_count and 2 ** len(jumps) <= edge_count:
             longest, counts = checkpoint_counting(_doubled(longest, layers))
             longest_count = counts["rows"]

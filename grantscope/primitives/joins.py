@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The sizes of a Bloom filter in 64-bit words. They are few, so that loops can reuse their generated code.
+_FILTER_WORDS = (2**15, 2**18, 2**21)
+
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which one key may hold a large share of ``rows``.
@@ -20,6 +23,25 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_route")
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
+    """The ``rows`` whose key is in ``wanted``, and a few others, without shuffling ``rows``.
+
+    This is a Bloom filter to put before an exact join with a large stored table. It is sized for
+    ``wanted_count`` keys, up to a fixed number of words; a fuller filter only lets more rows through.
+    """
+    hashed = F.xxhash64(*keys)
+    words = next((size for size in _FILTER_WORDS if 4 * size >= wanted_count), _FILTER_WORDS[-1])
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(words))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    bits = reduce(
+        lambda some, more: some.bitwiseOR(more),
+        (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places),
+    )
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key in the given order.
 

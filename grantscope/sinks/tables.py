@@ -1,18 +1,20 @@
 """Plain Parquet output tables.
 
 Nothing here deletes data. What a rerun replaces is kept in the table's ``_replaced`` folder, which
-readers of the table skip.
+readers of the table skip. A replacement is committed by one move into ``_ready``; if a job stops
+before it is in place, the next write to the table completes it.
 """
 
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from grantscope import folders
 from grantscope.functions.times import run_stamp, utc_date, utc_month
-from grantscope.workspace import checkpoint
+from grantscope.primitives.joins import possible_matches
+from grantscope.workspace import checkpoint_counting
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -27,6 +29,7 @@ def write_table(rows: DataFrame, output: str, name: str, as_of: datetime) -> Dat
     runs alone.
     """
     spark, table, run = rows.sparkSession, f"{output}/{name}", f"run={run_stamp(as_of)}"
+    _install_ready_runs(spark, table)
     if folders.exists(spark, f"{table}/{run}"):
         pending = _pending_folder(table)
         rows.write.parquet(pending)
@@ -39,6 +42,7 @@ def write_table(rows: DataFrame, output: str, name: str, as_of: datetime) -> Dat
 def write_runs(rows: DataFrame, output: str, name: str) -> DataFrame:
     """As :func:`write_table` for all the stamps in the column ``run``; returns the whole table."""
     spark, table = rows.sparkSession, f"{output}/{name}"
+    _install_ready_runs(spark, table)
     pending = _pending_folder(table)
     rows.hint("rebalance", "run").write.partitionBy("run").parquet(pending)
     for run in folders.child_names(spark, pending):
@@ -52,9 +56,15 @@ def _pending_folder(table: str) -> str:
 
 
 def _put_in_place(spark: SparkSession, pending: str, table: str, run: str) -> None:
-    if folders.exists(spark, f"{table}/{run}"):
-        folders.rename(spark, f"{table}/{run}", f"{table}/_replaced/{uuid.uuid4().hex}/{run}")
-    folders.rename(spark, pending, f"{table}/{run}")
+    folders.rename(spark, pending, f"{table}/_ready/{run.removeprefix('run=')}")
+    _install_ready_runs(spark, table)
+
+
+def _install_ready_runs(spark: SparkSession, table: str) -> None:
+    for stamp in folders.child_names(spark, f"{table}/_ready"):
+        if folders.exists(spark, f"{table}/run={stamp}"):
+            folders.rename(spark, f"{table}/run={stamp}", f"{table}/_replaced/{uuid.uuid4().hex}/run={stamp}")
+        folders.rename(spark, f"{table}/_ready/{stamp}", f"{table}/run={stamp}")
 
 
 def quarantine(rows: DataFrame, output: str, name: str, as_of: datetime) -> DataFrame:
@@ -62,34 +72,35 @@ def quarantine(rows: DataFrame, output: str, name: str, as_of: datetime) -> Data
     return write_table(rows, output, f"quarantine/{name}", as_of)
 
 
-def append_new(
-    rows: DataFrame, path: str, keys: Sequence[str], layout: Sequence[str] = (), among: Column | None = None
-) -> DataFrame:
+def without_stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``stored``, a table that may be far larger.
+
+    Only its key columns are scanned. A Bloom filter of the keys on offer keeps nearly all others out
+    of the shuffle, and an exact join decides.
+    """
+    rows, counts = checkpoint_counting(rows)
+    suspects = possible_matches(stored.select(*keys), rows, keys, counts["rows"])
+    return rows.join(suspects, list(keys), "left_anti").select(*rows.columns)
+
+
+def append_new(rows: DataFrame, path: str, keys: Sequence[str], layout: Sequence[str] = ()) -> DataFrame:
     """Append the rows whose unique key is not in the table yet, and return the whole table.
 
-    This is safe to repeat, also after a stop halfway. ``among`` may narrow the stored rows to those
-    that could share a key with ``rows``. They are then narrowed to the keys on offer, so while
-    ``rows`` is small enough to be broadcast, the stored table is scanned but never shuffled.
-    The table is partitioned by the first column of ``layout``, and its files are sorted by the others.
+    This is safe to repeat, also after a stop halfway. The table is partitioned by the first column
+    of ``layout``, and its files are sorted by the others.
     """
-    spark, keys = rows.sparkSession, list(keys)
 
     def table() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(path)
-
-    new_rows = rows
-    if folders.exists(spark, path):
-        rows = checkpoint(rows)
-        stored = table() if among is None else table().where(among)
-        known = stored.select(*keys).join(rows.select(*keys), keys, "left_semi")
-        new_rows = rows.join(known, keys, "left_anti").select(*rows.columns)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    new_rows = without_stored_keys(rows, table(), keys) if folders.exists(rows.sparkSession, path) else rows
     if layout:
-        new_rows = new_rows.sortWithinPartitions(*layout)
+        new_rows = new_rows.hint("rebalance", layout[0]).sortWithinPartitions(*layout)
     new_rows.write.options(**folders.MARK_COMPLETE).mode("append").partitionBy(*layout[:1]).parquet(path)
     return table()
 
 
-def append_events(events: DataFrame, path: str, among: Column | None = None) -> DataFrame:
+def append_events(events: DataFrame, path: str) -> DataFrame:
     """:func:`append_new` for activity events. The table gains ``event_date`` and is split by ``event_month``."""
     dated = events.withColumns({"event_date": utc_date("event_time"), "event_month": utc_month("event_time")})
-    return append_new(dated, path, ["event_id"], ["event_month", "event_date"], among)
+    return append_new(dated, path, ["event_id"], ["event_month", "event_date"])

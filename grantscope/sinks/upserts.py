@@ -1,7 +1,7 @@
 """Upserts and removals on plain Parquet, for jobs that keep a keyed table current."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,76 +9,79 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantscope import folders
-from grantscope.primitives.joins import join_skewed, latest_per_key
+from grantscope.primitives.joins import join_skewed, latest_per_key, possible_matches
 from grantscope.sinks.tables import empty_table
 from grantscope.workspace import checkpoint
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, changed by numbered batches from a single writer.
 
-    Each batch writes only its changed rows, into a new folder that counts once Spark has marked it
-    complete. Nothing is rewritten in place, so a stop at any point leaves the last version intact,
-    and a batch that is replayed under its number has no further effect. Every ``snapshot_every``
-    batches the whole table is written out; folders before the newest snapshot are no longer read.
+    Rows are divided into ``buckets`` by ``group``, a part of the key and by default all of it. Each
+    batch writes its changed rows, and one bucket in turn in full, into a new folder that counts once
+    Spark has marked it complete. A stop at any point thus leaves the last version intact, and a batch
+    that is replayed under its number has no further effect. Only the last ``buckets`` batches are
+    read; much older ones move to ``_retired``.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    group: Sequence[str] = ()
+    buckets: int = 16
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._rows(self._live_folders())
+        return self._rows(self._batches(), range(self.buckets))
 
     def next_version(self) -> int:
         """The number after that of the last complete batch."""
-        return max(self._live_folders(), default=-1) + 1
+        return max((version for version, _, _ in self._batches()), default=-1) + 1
 
     def upsert(self, version: int, rows: DataFrame, removed: Column | None = None) -> None:
         """Insert or replace ``rows``, which have unique keys; take out those where ``removed`` holds."""
         if version < self.next_version() - 1:
             raise ValueError(f"{self.path} is already past version {version}; was its checkpoint lost?")
-        flag = F.lit(False) if removed is None else removed
-        changes = rows.select(*self._columns(), flag.alias("_removed"), F.lit(version).cast("long").alias("_version"))
-        earlier = self._live_folders(before=version)
-        kind = _CHANGES if 0 < len(earlier) < self.snapshot_every else _SNAPSHOT
-        if kind == _SNAPSHOT:
-            if earlier:
-                changes = latest_per_key(self._entries(earlier).unionByName(changes), self.keys, "_version")
-            changes = changes.where("NOT _removed")
-        changes.write.options(**folders.MARK_COMPLETE).parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+        stamp = F.lit(version).cast("long").alias("_version")
+        changes = rows.select(*self._columns(), (F.lit(False) if removed is None else removed).alias("_removed"), stamp)
+        earlier = self._batches(before=version)
+        turn = (earlier[0][1] + 1) % self.buckets if earlier else 0
+        if earlier:
+            changes = latest_per_key(self._entries(earlier, [turn]).unionByName(changes), self.keys, "_version")
+        written = changes.select(*self._columns(), "_removed", stamp, self._bucket().alias("bucket"))
+        in_full = F.col("bucket") == turn if earlier else F.lit(True)
+        writer = written.where(~(F.col("_removed") & in_full)).hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.options(**folders.MARK_COMPLETE).parquet(f"{self.path}/{version:012d}-{turn}-{uuid.uuid4().hex}")
+        for _, _, name in earlier[2 * self.buckets :]:
+            folders.rename(self.spark, f"{self.path}/{name}", f"{self.path}/_retired/{name}")
 
     def merge(
         self,
         version: int,
         arrivals: DataFrame,
-        group: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         affected: Column | None = None,
     ) -> None:
         """Replace each group that has arrivals by ``combine`` of its stored rows and the arrivals.
 
-        ``group`` is a part of the key. ``affected`` narrows the stored rows further; once it holds
-        for a row, it must hold for all later versions of that row.
+        Only the buckets of those groups are read, and little but their own rows is shuffled.
+        ``affected`` narrows the stored rows further; once it holds for a row, it must hold for all
+        later versions of that row.
         """
+        earlier, group, sizes = self._batches(before=version), self.group or self.keys, {}
+        if earlier:
+            arrivals = checkpoint(arrivals)
+            sizes = dict(arrivals.groupBy(self._bucket()).count().collect())
 
         def in_scope(entries: DataFrame) -> DataFrame:
             narrowed = entries if affected is None else entries.where(affected)
+            narrowed = possible_matches(narrowed, arrivals, group, sum(sizes.values()))
             return join_skewed(narrowed, arrivals.select(*group).distinct(), group, "left_semi")
 
-        earlier = self._live_folders(before=version)
-        if earlier:
-            arrivals = checkpoint(arrivals)
-        before = self._rows(earlier, in_scope)
-        after = combine(before.unionByName(arrivals, allowMissingColumns=True))
-        self.replace(version, before, after)
+        before = self._rows(earlier, sizes, in_scope)
+        self.replace(version, before, combine(before.unionByName(arrivals, allowMissingColumns=True)))
 
     def replace(self, version: int, before: DataFrame, after: DataFrame) -> None:
         """Put ``after`` in the place of the stored rows ``before``, writing only what differs."""
@@ -94,27 +97,35 @@ class UpsertTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _live_folders(self, before: int | None = None) -> dict[int, str]:
-        """The complete folders by version, back to the newest snapshot."""
-        live = {}
-        for name in reversed(folders.child_names(self.spark, self.path)):
-            number, _, rest = name.partition("-")
-            if not number.isdigit() or (before is not None and int(number) >= before):
-                continue
-            if folders.is_complete(self.spark, f"{self.path}/{name}"):
-                live[int(number)] = f"{self.path}/{name}"
-                if rest.startswith(_SNAPSHOT):
-                    break
-        return live
-
-    def _entries(self, live: dict[int, str]) -> DataFrame:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*(self.group or self.keys)), F.lit(self.buckets))
+
+    def _batches(self, before: float = float("inf")) -> list[tuple[int, int, str]]:
+        """The version, fully written bucket and folder of each complete batch, newest first."""
+        complete = {}
+        for name in folders.child_names(self.spark, self.path):
+            if name[0].isdigit() and folders.is_complete(self.spark, f"{self.path}/{name}"):
+                version, turn = map(int, name.split("-")[:2])
+                complete[version] = (version, turn, name)
+        return [batch for version, batch in reversed(complete.items()) if version < before]
+
+    def _entries(self, batches: list[tuple[int, int, str]], buckets: Iterable[int]) -> DataFrame:
+        """All versions of the rows in these buckets, back to where each was last written in full."""
+        wanted, paths = {f"bucket={bucket}" for bucket in buckets}, []
+        for _, turn, name in batches[: self.buckets]:
+            children = folders.child_names(self.spark, f"{self.path}/{name}")
+            paths += [f"{self.path}/{name}/{child}" for child in children if child in wanted]
+            wanted.discard(f"bucket={turn}")
         schema = f"{self.schema}, _removed boolean, _version bigint"
-        return self.spark.read.schema(schema).parquet(*live.values())
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
-    def _rows(self, live: dict[int, str], scope: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        if not live:
-            return empty_table(self.spark, self.schema)
-        entries = self._entries(live) if scope is None else scope(self._entries(live))
-        if len(live) > 1:
+    def _rows(
+        self,
+        batches: list[tuple[int, int, str]],
+        buckets: Iterable[int],
+        scope: Callable[[DataFrame], DataFrame] = lambda entries: entries,
+    ) -> DataFrame:
+        entries = scope(self._entries(batches, buckets))
+        if len(batches) > 1:
             entries = latest_per_key(entries, self.keys, "_version").where("NOT _removed")
         return entries.select(*self._columns())

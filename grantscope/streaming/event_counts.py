@@ -1,64 +1,94 @@
 """Streams that must count each event exactly once, however late its copy arrives.
 
 Remembering every event id in the state store would grow without end. The events go to a written
-table instead. A copy has the time of its original, so a batch is checked only against the days
-that it touches.
+table instead, with a folder per day and files sorted by hour. A copy has the time of its original,
+so a batch opens only the days, and reads only the hours, that it touches.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions.times import utc_date
+from grantscope import folders
+from grantscope.functions.times import HOUR, time_slice, utc_date
 from grantscope.operators import activity as calls
 from grantscope.operators.inventory import PRINCIPAL
-from grantscope.primitives.joins import join_skewed, without_copies
-from grantscope.sinks.tables import append_events
+from grantscope.primitives.joins import possible_matches, total, without_copies
+from grantscope.sinks.tables import empty_table
 from grantscope.sinks.upserts import UpsertTable
 from grantscope.streaming.job import StreamJob
+from grantscope.workspace import checkpoint, checkpoint_counting
 
 
 def store_events(batch: DataFrame, number: int, path: str) -> DataFrame:
-    """Store the batch's new events and return all stored events of the days it touches.
+    """Store and return the events that no earlier batch has brought.
 
     ``first_batch`` is the number of the batch that brought an event. It is stored with the event, so
     a replayed batch finds exactly the same events to be its own.
     """
-    touched = F.lit(True)
-    if number > 0:
-        days = [row.day for row in batch.select(utc_date("event_time").alias("day")).distinct().collect()]
-        months = {day.isoformat()[:7] for day in days}
-        touched = F.col("event_month").isin(months) & F.col("event_date").isin(days)
-    events = without_copies(batch, ["event_id"]).withColumn("first_batch", F.lit(number).cast("long"))
-    return append_events(events, path, among=touched).where(touched)
+    events = without_copies(batch, ["event_id"]).withColumns(
+        {
+            "first_batch": F.lit(number).cast("long"),
+            "event_date": utc_date("event_time"),
+            "event_hour": time_slice("event_time", HOUR),
+        }
+    )
+    events, counts = checkpoint_counting(events)
+    own = unstored = events
+    if folders.exists(batch.sparkSession, path):
+        stored = possible_matches(stored_in_same_hours(events, path), events, ["event_id"], counts["rows"])
+        marked = checkpoint(events.join(stored.selectExpr("event_id", "first_batch AS stored_by"), "event_id", "left"))
+        unstored = marked.where("stored_by IS NULL").select(*events.columns)
+        own = marked.where("stored_by IS NULL OR stored_by = first_batch").select(*events.columns)
+    by_day = unstored.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_hour")
+    by_day.write.parquet(path, "append", "event_date")
+    return own
+
+
+def stored_in_same_hours(events: DataFrame, path: str) -> DataFrame:
+    """``event_id`` and ``first_batch`` of the stored events in the hours that ``events`` has."""
+    spark, schema = events.sparkSession, "event_id bigint, first_batch bigint, event_hour bigint"
+    day_of = dict(events.select("event_hour", F.col("event_date").cast("string")).distinct().collect())
+    days = [folder for day in set(day_of.values()) if folders.exists(spark, folder := f"{path}/event_date={day}")]
+    stored = spark.read.schema(schema).parquet(*days) if days else empty_table(spark, schema)
+    return stored.where(f"event_hour IN ({', '.join(map(str, day_of)) or 'NULL'})")
 
 
-def _recounting(
-    events: DataFrame, folder: str, name: str, keys: Sequence[str], count: Callable[[DataFrame], DataFrame]
+def _adding_up(
+    events: DataFrame,
+    folder: str,
+    name: str,
+    keys: Sequence[str],
+    count: Callable[[DataFrame], DataFrame],
+    sums: Sequence[Column],
+    view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamJob:
-    """Count again, from the stored events, each group to which a batch added one."""
+    """Count each batch's own events, and add that to the stored counts by the aggregates ``sums``."""
     table = UpsertTable(events.sparkSession, f"{folder}/{name}", count(events).schema.toDDL(), keys)
 
     def apply(batch: DataFrame, number: int) -> None:
-        stored = store_events(batch, number, f"{folder}/events")
-        if number > 0:
-            grown = stored.where(F.col("first_batch") == number).select(*keys).distinct()
-            stored = join_skewed(stored, grown, keys, "left_semi")
-        table.upsert(number, count(stored))
+        counts = count(store_events(batch, number, f"{folder}/events"))
+        table.merge(number, counts, lambda both: both.groupBy(*keys).agg(*sums))
 
-    return StreamJob(folder, events, apply, table.read)
+    return StreamJob(folder, events, apply, lambda: view(table.read()))
 
 
 def stream_daily_usage(activity: DataFrame, folder: str) -> StreamJob:
     """Collect all events in ``<folder>/events`` and keep call counts per account, day and service."""
-    keys = ["account_id", "event_date", "service_namespace"]
-    return _recounting(activity, folder, "daily_usage", keys, calls.daily_usage)
+    keys, counters = ["account_id", "event_date", "service_namespace"], ["calls", "failed_calls", "late_calls"]
+    return _adding_up(activity, folder, "daily_usage", keys, calls.daily_usage, list(map(total, counters)))
 
 
 def stream_denied_bursts(activity: DataFrame, folder: str, min_calls: int = 10) -> StreamJob:
     """Keep one alert per caller and ten-minute window with at least ``min_calls`` denied calls."""
-    keys = [*PRINCIPAL, "window_start"]
-    return _recounting(
-        calls.denied_calls(activity), folder, "alerts", keys, lambda denials: calls.denied_bursts(denials, min_calls)
+    services = F.sort_array(F.array_distinct(F.flatten(F.collect_list("services")))).alias("services")
+    return _adding_up(
+        calls.denied_calls(activity),
+        folder,
+        "denial_windows",
+        [*PRINCIPAL, "window_start"],
+        calls.denial_windows,
+        [total("denied_calls"), services],
+        lambda windows: calls.denied_bursts(windows, min_calls),
     )

@@ -21,7 +21,7 @@ def track_last_use(activity: DataFrame, folder: str, as_of: datetime) -> StreamJ
     one: their files will not be read again, and it is not yet known where the next audit times will
     fall. An audit time before a settled use can no longer be answered and is refused.
     """
-    table = UpsertTable(activity.sparkSession, f"{folder}/last_use", _USES, [*GRANT, "event_time"])
+    table = UpsertTable(activity.sparkSession, f"{folder}/last_use", _USES, [*GRANT, "event_time"], GRANT)
     upcoming = F.col("event_time") > instant(as_of)
     if not table.read().where(upcoming & F.col("settled")).isEmpty():
         raise ValueError(f"The state in {folder} has moved past {as_of}; audit that time from the full log")
@@ -36,6 +36,6 @@ def track_last_use(activity: DataFrame, folder: str, as_of: datetime) -> StreamJ
     return StreamJob(
         folder,
         activity.where("entity_arn IS NOT NULL").select(*GRANT, "event_time"),
-        lambda batch, number: table.merge(number, settle(batch), GRANT, settle),
+        lambda batch, number: table.merge(number, settle(batch), settle),
         lambda: last_activity(table.read(), as_of),
     )

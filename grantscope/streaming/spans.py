@@ -29,14 +29,14 @@ _PERIODS_OF_USE = """
 
 def stream_activity_sessions(activity: DataFrame, folder: str, gap: int = 30 * MINUTE) -> StreamJob:
     """Keep each caller's working sessions; a pause of more than ``gap`` starts a new one."""
-    table = UpsertTable(activity.sparkSession, f"{folder}/sessions", _SESSIONS, [*PRINCIPAL, "span_start"])
+    table = UpsertTable(activity.sparkSession, f"{folder}/sessions", _SESSIONS, [*PRINCIPAL, "span_start"], PRINCIPAL)
 
     def unite(spans: DataFrame) -> DataFrame:
         services = F.sort_array(F.array_distinct(F.flatten(F.collect_list("services")))).alias("services")
         return merge_spans(spans, PRINCIPAL, gap, total("calls"), total("failed_calls"), services)
 
     def apply(batch: DataFrame, number: int) -> None:
-        fresh = store_events(batch, number, f"{folder}/events").where(F.col("first_batch") == number)
+        fresh = store_events(batch, number, f"{folder}/events")
         earliest = fresh.agg(F.min(micros("event_time"))).first()[0]
         if earliest is None:
             return
@@ -47,7 +47,7 @@ def stream_activity_sessions(activity: DataFrame, folder: str, gap: int = 30 * M
         ]
         arrivals = slice_spans(fresh, PRINCIPAL, "event_time", gap, *measures)
         within_reach = F.col("span_end") >= F.timestamp_micros(F.lit(earliest - gap))
-        table.merge(number, arrivals, PRINCIPAL, unite, affected=within_reach)
+        table.merge(number, arrivals, unite, affected=within_reach)
 
     def sessions() -> DataFrame:
         return table.read().selectExpr(
@@ -70,7 +70,8 @@ def stream_dormant_reactivation(activity: DataFrame, accounts: DataFrame, folder
     inside a pause shortens it or unites the two periods, which withdraws the alert. Nothing is
     counted, so copies of events are harmless and no event needs to be stored.
     """
-    table = UpsertTable(activity.sparkSession, f"{folder}/periods_of_use", _PERIODS_OF_USE, [*GRANT, "span_start"])
+    keys = [*GRANT, "span_start"]
+    table = UpsertTable(activity.sparkSession, f"{folder}/periods_of_use", _PERIODS_OF_USE, keys, GRANT)
     gap = F.greatest("threshold_days", F.lit(0)) * DAY
 
     def unite(spans: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def stream_dormant_reactivation(activity: DataFrame, accounts: DataFrame, folder
 
     def apply(batch: DataFrame, number: int) -> None:
         uses = attach_account_settings(batch, accounts, "threshold_days")
-        table.merge(number, slice_spans(uses, GRANT, "event_time", gap), GRANT, unite)
+        table.merge(number, slice_spans(uses, GRANT, "event_time", gap), unite)
 
     def alerts() -> DataFrame:
         return table.read().where("previous_end IS NOT NULL").select(
