@@ -7,7 +7,7 @@ field never affects another. Paths are JSON paths such as ``$.summary.total``.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.functions.times import parse_iso
@@ -22,21 +22,52 @@ _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-+.0-9E]*+|[^-"0-9]++'
 _RENDERED_DOUBLE = r"\A-?[0-9]+\.(0|[0-9]+E-?[0-9]+)\z"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count. By default Spark would call the whole text unreadable.
+
+    This is a setting of the session that must hold until results are computed, so it stays set.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _sealed(text: Column) -> tuple[Column, Column]:
+    """A JSON list of the text, if that begins like an object, followed by a seal; and the seal.
+
+    Spark stops reading after the first value. Inside the list, anything left over either breaks the
+    list or pushes the seal, which is the text's own hash, out of second place.
+    """
+    seal = F.xxhash64(text).cast("string")
+    return F.when(text.rlike(r"\A\s*+\{"), F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))), seal
+
+
 def parse_object(text: Column) -> Column:
     """The variant for a text that is exactly one complete JSON object, otherwise null."""
-    # Spark stops reading after the first value. With the text inside a list, followed by its own
-    # hash, anything left over either breaks the list or pushes the hash out of second place.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    whole = text.rlike(r"\A\s*+\{") & (F.get_json_object(sealed, "$[1]") == seal)
-    return F.when(whole, F.try_parse_json(text))
+    accept_repeated_keys(SparkSession.active())
+    sealed, seal = _sealed(text)
+    return F.transform(
+        F.array(F.try_parse_json(sealed)),
+        lambda both: F.when(F.try_variant_get(both, "$[1]", "string") == seal, value_at(both, "$[0]")),
+    )[0]
 
 
 def with_document(frame: DataFrame, text: str, name: str = "document") -> DataFrame:
     """Add the :func:`parse_object` variant of column ``text``, parsing each row once."""
+    accept_repeated_keys(frame.sparkSession)
     return computed_once(frame, name, parse_object(F.col(text)))
 
 
+def with_members(frame: DataFrame, text: str, members: str, name: str = "document") -> DataFrame:
+    """As :func:`with_document`, as a struct of the top-level ``members``, each a variant or an array of them.
+
+    A variant has a size limit, so this is how to read a document whose lists grow without end.
+    """
+    accept_repeated_keys(frame.sparkSession)
+    sealed, seal = _sealed(F.col(text))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole = F.get_json_object(sealed, "$[1]") == seal
+    return computed_once(frame, name, F.when(whole, F.from_json(text, members, options)))
+
+
 def unreadable_reason(text: str, document: str = "document") -> Column:
     """Why ``text`` gave no ``document``; null if it gave one."""
     return (

@@ -19,6 +19,10 @@ Moment = datetime | Column | str
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _ISO_WITH_ZONE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# The rarer forms: without seconds or minutes, with a decimal comma, or without dashes and colons.
+_ANY_ISO_WITH_ZONE = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](?<fraction>\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 
 
 def in_utc(moment: datetime) -> datetime:
@@ -97,7 +101,10 @@ def iso_text(moment: Moment) -> Column:
 
 def parse_iso(text: Column) -> Column:
     """The instant in an ISO-8601 text that ends in ``Z`` or an offset; null for any other text."""
-    return F.regexp_extract(text, _ISO_WITH_ZONE, 0).try_cast("timestamp")
+    usual = F.regexp_extract(text, _ISO_WITH_ZONE, 0)
+    rare = F.regexp_extract(text, _ANY_ISO_WITH_ZONE, 0)
+    with_gaps = F.regexp_replace(rare, _ANY_ISO_WITH_ZONE, "$1-$2-$3T$4:$5:$6.${fraction}0$8")
+    return F.coalesce(usual.try_cast("timestamp"), F.regexp_replace(with_gaps, r":(?!\d)", ":00").try_cast("timestamp"))
 
 
 def parse_run_stamp(text: Column) -> Column:

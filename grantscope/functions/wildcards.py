@@ -23,7 +23,12 @@ def covers(pattern: Column, other: Column) -> Column:
     return F.like(other, as_like_pattern(pattern)) & ~(pattern.contains("?") & other.contains("*"))
 
 
+def literal_start(pattern: Column) -> Column:
+    """What every match of the pattern begins with."""
+    return F.regexp_extract(pattern, r"^[^*?]*", 0)
+
+
 def may_overlap(pattern: Column, other: Column) -> Column:
     """Whether two patterns might match a common text; false only if their literal starts rule that out."""
-    start, other_start = (F.regexp_extract(text, r"^[^*?]*", 0) for text in (pattern, other))
+    start, other_start = literal_start(pattern), literal_start(other)
     return start.startswith(other_start) | other_start.startswith(start)

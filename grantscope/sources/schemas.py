@@ -51,3 +51,4 @@ SCHEMAS = {
         file_path string, sha256 string, listed_at timestamp, previous_path string, previous_sha256 string
     """,
 }
+SCHEMAS["perimeter_policies"] = SCHEMAS["policies"]

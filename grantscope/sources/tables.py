@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantscope.functions.json_values import accept_repeated_keys
 from grantscope.sources.schemas import SCHEMAS
 
 
@@ -19,9 +20,11 @@ class Tables:
     ) -> None:
         if unknown := replacements.keys() - SCHEMAS.keys():
             raise ValueError(f"Unknown tables: {sorted(unknown)}")
+        accept_repeated_keys(spark)
         self.spark = spark
         self._folder = folder.rstrip("/")
         self._format = file_format
+        self._replaced = set(replacements)
         self._frames = dict(replacements)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -33,9 +36,16 @@ class Tables:
         return self._frames[name]
 
     def stream(self, name: str, batch_bytes: int = 2**40) -> DataFrame:
-        """The table as a stream of its files. ``batch_bytes`` bounds the work that a failure can cost."""
+        """The table as a stream of its files. ``batch_bytes`` bounds the work that a failure can cost.
+
+        A DataFrame that took the table's place must itself be a stream.
+        """
+        if name in self._replaced:
+            if not self._frames[name].isStreaming:
+                raise ValueError(f"What was given in place of {name} cannot be read as a stream")
+            return self._frames[name]
         # Written as a glob, the path may name a single file as well as a folder.
         path = f"{self._folder}/{{{name}.{self._format}}}"
-        # By default Spark would pass over a new file whose modification time is a week behind the others.
-        options = {"mode": "FAILFAST", "maxBytesPerTrigger": batch_bytes, "maxFileAge": "3650d"}
+        # Spark passes over a new file that is older than the others by this age, so it is one no file can reach.
+        options = {"mode": "FAILFAST", "maxBytesPerTrigger": batch_bytes, "maxFileAge": "100000000d"}
         return self.spark.readStream.load(path, self._format, SCHEMAS[name], **options)

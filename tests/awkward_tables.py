@@ -44,6 +44,7 @@ class AwkwardTables:
             "report_objects": [self.report_object(version_id) for version_id in range(150)],
             "log_files": files,
             "log_manifest": self.with_copies(self.log_manifest(files)),
+            "perimeter_policies": [self.perimeter_policy(policy_id) for policy_id in range(390, 480)],
         }
 
     def pick(self, *values):
@@ -270,6 +271,22 @@ class AwkwardTables:
             "policy_text": self.text({"Statement": self.one_or_some(statement)}),
         }
 
+    def perimeter_policy(self, policy_id: int) -> dict:
+        def statement() -> dict:
+            keys = ["aws:PrincipalAccount", "aws:SourceAccount", "aws:SecureTransport", "aws:sourceaccount"]
+            tests = {
+                self.pick("StringEquals", "StringNotEquals", "Bool", "stringequals"): {
+                    self.mostly(*keys): self.one_or_some(lambda: self.pick(*ACCOUNTS))
+                }
+                for _ in range(self.pick(0, 1, 1, 2))
+            }
+            named = self.mostly({self.mostly("AWS", "Federated"): self.one_or_some(self.principal)}, "*", "*", None, {})
+            who = self.pick("Principal", "Principal", "NotPrincipal")
+            return {"Effect": self.pick("Allow", "Deny", "Deny", "deny"), who: named, "Action": "*", "Condition": tests}
+
+        owner = {"account_id": self.pick(*ACCOUNTS), "owner_arn": self.pick(*BUCKETS), "policy_kind": "resource"}
+        return {"policy_id": policy_id, **owner, "policy_text": self.text({"Statement": self.some(statement, 4)})}
+
     def analyzer_findings(self) -> list[dict]:
         return [
             {

@@ -63,6 +63,17 @@ def test_time_text_round_trips_whatever_the_session_zone(spark):
     assert list(there_and_back.values()) == moments
 
 
+def test_times_may_leave_out_seconds_and_use_a_comma(spark):
+    midnight = datetime(2026, 5, 1, tzinfo=timezone.utc)
+    spellings = ["2026-05-01T00:00Z", "2026-05-01T02:30+02:30", "2026-05-01T00Z", "20260501T010000+01"]
+    expected = {
+        **dict.fromkeys(spellings, midnight),
+        "2026-05-01T00:00:00,25Z": midnight.replace(microsecond=250_000),
+        **dict.fromkeys(["2026-05-01T00:00", "2026-05-01T00:00:Z", "2026-05-01T00:60Z"]),
+    }
+    assert evaluate(spark, times.parse_iso, expected) == expected
+
+
 def test_a_time_needs_a_zone(spark):
     texts = ["2026-01-01T00:00:00", "2026-01-01", "2026-02-30T00:00:00Z", "2026-01-01T00:00:00Z\n", "now", ""]
     assert set(evaluate(spark, times.parse_iso, texts).values()) == {None}

@@ -3,6 +3,7 @@
 import dataclasses
 import os
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -99,7 +100,7 @@ def test_a_file_with_an_old_modification_time_is_still_read(spark, tmp_path):
     deliver(tmp_path, "activity_log", [event(ago(days=1))])
     assert services() == 1
     restored = deliver(tmp_path, "activity_log", [event(ago(days=300), service="ec2")])
-    os.utime(restored, (0, restored.stat().st_mtime - 300 * 86_400))
+    os.utime(restored, (0, 0))
     assert services() == 2
 
 
@@ -146,7 +147,7 @@ def test_recurring_audit_remembers_events_ahead_of_an_earlier_run(spark, awkward
 
 
 def test_upsert_table_survives_replays_unfinished_writes_and_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "id int, value string", ["id"], snapshot_every=3)
+    table = UpsertTable(spark, str(tmp_path), "id int, value string", ["id"], buckets=2)
 
     def after_upsert(version, values):
         table.upsert(version, spark.sql(f"VALUES {values} AS t(id, value)"), removed=F.col("value") == "gone")
@@ -161,7 +162,44 @@ def test_upsert_table_survives_replays_unfinished_writes_and_snapshots(spark, tm
     assert table.next_version() == 2
     assert after_upsert(2, "(2, 'B')") == [(2, "B"), (3, "c")]
     assert after_upsert(3, "(3, 'gone')") == [(2, "B")]
-    assert len(table.read().inputFiles()) == 1
+    assert {int(Path(file).parent.parent.name[:12]) for file in table.read().inputFiles()} <= {2, 3}
     assert after_upsert(4, "(1, 'back')") == [(1, "back"), (2, "B")]
     with pytest.raises(ValueError, match="already past"):
         after_upsert(0, "(9, 'z')")
+    assert after_upsert(7, "(2, 'gone')") == [(1, "back")]
+    assert [folder.name[:12] for folder in (tmp_path / "_retired").iterdir()] == ["000000000000"]
+
+
+def test_a_merge_reads_only_the_buckets_of_its_arrivals(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, calls bigint", ["id"])
+    table.upsert(0, spark.range(1000).selectExpr("id", "1L AS calls"))
+    opened = []
+
+    def add_up(both):
+        opened.extend(both.inputFiles())
+        return both.groupBy("id").agg(F.sum("calls").alias("calls"))
+
+    table.merge(1, spark.range(7, 8).selectExpr("id", "2L AS calls"), add_up)
+    assert len({Path(file).parent for file in opened}) == 1
+    assert spark.read.parquet(str(max(tmp_path.iterdir()))).count() < 100
+    assert rows_of(table.read().groupBy("calls").count()) == [(1, 999), (3, 1)]
+
+
+def test_a_small_batch_reads_only_the_days_and_hours_that_it_touches(spark, tmp_path):
+    path, history = str(tmp_path / "events"), [event(ago(hours=hours)) for hours in range(120)]
+    event_counts.store_events(frame(spark, "activity_log", history), 0, path)
+    late = event(ago(hours=50))
+    for _ in range(2):
+        own = event_counts.store_events(frame(spark, "activity_log", [history[50], late]), 1, path)
+        assert rows_of(own, "event_id") == [(late["event_id"],)]
+    probed = event_counts.stored_in_same_hours(own, path)
+    assert {Path(file).parent.name for file in probed.inputFiles()} == {"event_date=2026-05-30"}
+    assert rows_of(probed, "first_batch") == [(0,), (1,)]
+
+
+def test_a_replaced_table_is_streamed_or_refused(spark, tmp_path):
+    deliver(tmp_path, "log_files", [])
+    stream = Tables(spark, str(tmp_path)).stream("log_files")
+    assert Tables(spark, "elsewhere", log_files=stream).stream("log_files") is stream
+    with pytest.raises(ValueError, match="cannot be read as a stream"):
+        Tables(spark, str(tmp_path), log_files=frame(spark, "log_files", [])).stream("log_files")
