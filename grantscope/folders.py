@@ -1,10 +1,12 @@
 """Folders, handled through the file system that Spark itself uses for their paths."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Writer options for folders that `is_complete` is asked about; some clusters switch the marker off.
@@ -66,3 +68,8 @@ def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute, percent-encoded URI, with the default file system filled in."""
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
+def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path for a :func:`full_uri`, for Python tasks, which cannot reach Spark's."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

@@ -3,21 +3,24 @@
 import re
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions import json_values as js
 from grantscope.functions.times import DAY, WEEK, elapsed, floor_div, instant, shifted, whole_units
-from grantscope.operators.access import GRANT, SERVICE_LISTS
+from grantscope.operators.access import GRANT, SERVICE_LISTS, USED
 from grantscope.operators.accounts import account_settings, in_registered_accounts
 from grantscope.operators.reports import DETAIL_SECTIONS, FULL_REPORT_FILE, REPORT_ROOT, SUMMARY_FILE
-from grantscope.operators.summary import SUMMARY_COUNTERS
-from grantscope.primitives.joins import latest_per_key
+from grantscope.operators.summary import SUMMARY_COUNTERS, summary_counters
+from grantscope.primitives.joins import join_skewed, latest_per_key
+from grantscope.primitives.planning import large
 from grantscope.primitives.timelines import long_gaps
+from grantscope.workspace import checkpoint, stage
 
 OBJECT = ("bucket_name", "object_key")
 VERSION_ORDER = ("created_at", "version_id")
 
+_RUN = (*OBJECT, "account_id", "generated_at")
 _RUN_ORDER = ("generated_at", "object_key", "bucket_name")
 _METADATA_LAYOUT = {
     "report_id": js.text_at,
@@ -39,23 +42,53 @@ def current_versions(objects: DataFrame) -> DataFrame:
     return latest_per_key(objects, OBJECT, *VERSION_ORDER)
 
 
-def parse_reports(objects: DataFrame, file: str) -> DataFrame:
-    """The current summaries or full reports, with their metadata and parsed ``document``.
-
-    ``reason`` says why a report cannot be used and is null otherwise. An older version never stands
-    in for a damaged one.
-    """
+def _current_files(objects: DataFrame, file: str) -> DataFrame:
+    """The latest version of this file of every run. It is chosen on the key columns, so no text is sorted."""
     key = F.col("object_key")
-    current = current_versions(objects.where(key.endswith(file) & key.rlike(run_key_pattern(file))))
+    versions = objects.where(key.endswith(file) & key.rlike(run_key_pattern(file)))
+    keys = versions.select(*OBJECT, *VERSION_ORDER)
+    superseded = checkpoint(keys.join(current_versions(keys), "version_id", "left_anti").select("version_id"))
+    return versions.join(superseded, "version_id", "left_anti")
+
+
+def _with_metadata(reports: DataFrame) -> DataFrame:
+    """Add the fields of ``document.report_metadata``, and the ``reason`` why a report cannot be used."""
     reason = (
         js.unreadable_reason("object_text")
         .when(F.isnull("account_id"), "no account id")
         .when(F.isnull("generated_at"), "no generation time")
     )
+    described = reports.select("*", *js.read_fields("document.report_metadata", _METADATA_LAYOUT))
+    return described.select(*OBJECT, *_METADATA_LAYOUT, "document", reason.alias("reason"))
+
+
+def parse_summaries(objects: DataFrame) -> DataFrame:
+    """The current summaries, with their metadata and parsed ``document``.
+
+    ``reason`` says why a report cannot be used and is null otherwise. An older version never stands
+    in for a damaged one.
+    """
+    files = _current_files(objects, SUMMARY_FILE)
+    return _with_metadata(js.with_members(files, "object_text", "report_metadata variant, summary variant"))
+
+
+def parse_full_reports(objects: DataFrame) -> DataFrame:
+    """The current full reports as one row per ``entity``, spread over the tasks whatever the reports' sizes.
+
+    A report is cut into entities as it is read, in any layout, and never becomes one parsed value.
+    One that has no entities, or cannot be used for the ``reason`` given, has rows without an ``entity_type``.
+    """
+    members = ", ".join(["report_metadata variant", *(f"{name} array<variant>" for name in DETAIL_SECTIONS)])
+    sections = [
+        F.struct(F.lit(entity_type).alias("section"), F.col(f"document.{name}").alias("entities"))
+        for name, entity_type in DETAIL_SECTIONS.items()
+    ]
     return (
-        js.with_document(current, "object_text")
-        .select("*", *js.read_fields("document", _METADATA_LAYOUT, "$.report_metadata"))
-        .select(*OBJECT, *_METADATA_LAYOUT, "document", reason.alias("reason"))
+        _with_metadata(js.with_members(_current_files(objects, FULL_REPORT_FILE), "object_text", members))
+        .select(*_RUN, "reason", F.inline_outer(F.when(F.isnull("reason"), F.array(*sections))))
+        .select(*_RUN, "reason", "section", F.posexplode_outer("entities").alias("position", "entity"))
+        .repartition(*OBJECT, "position")
+        .select(*_RUN, "reason", F.when(F.isnotnull("position"), F.col("section")).alias("entity_type"), "entity")
     )
 
 
@@ -66,7 +99,7 @@ def rejected_reports(parsed: DataFrame) -> DataFrame:
 
 def summaries(parsed: DataFrame) -> DataFrame:
     """One row per usable report with its metadata and counters; missing counters are null."""
-    counters = js.read_fields("document", dict.fromkeys(SUMMARY_COUNTERS, js.integer_at), "$.summary")
+    counters = js.read_fields("document.summary", dict.fromkeys(SUMMARY_COUNTERS, js.integer_at))
     return (
         parsed.where("reason IS NULL")
         .select(*OBJECT, *_METADATA_LAYOUT, *counters)
@@ -76,29 +109,20 @@ def summaries(parsed: DataFrame) -> DataFrame:
 
 def archived_summaries(objects: DataFrame) -> DataFrame:
     """The :func:`summaries` of all published summary reports."""
-    return summaries(parse_reports(objects, SUMMARY_FILE))
+    return summaries(parse_summaries(objects))
 
 
-def _labelled_lists(variant: str, labels: dict[str, str], label: str) -> Column:
-    """Rows of ``label`` and ``elements``, one for each of the variant's named lists."""
+def service_details(entities: DataFrame) -> DataFrame:
+    """One row per principal and service, from :func:`parse_full_reports`."""
     lists = [
-        F.struct(F.lit(value).alias(label), js.list_at(variant, f"$.{name}").alias("elements"))
-        for name, value in labels.items()
+        F.struct(F.lit(status).alias("status"), js.list_at("entity", f"$.{name}").alias("services"))
+        for name, status in SERVICE_LISTS.items()
     ]
-    return F.inline(F.array(*lists))
-
-
-def service_details(parsed: DataFrame) -> DataFrame:
-    """One row per principal and service of each usable full report."""
-    run = [*OBJECT, "account_id", "generated_at"]
-    entity = [*run, "entity_arn", "entity_type"]
+    entity = [*_RUN, "entity_arn", "entity_type"]
     return (
-        parsed.where("reason IS NULL")
-        .select(*run, _labelled_lists("document", DETAIL_SECTIONS, "entity_type"))
-        .select(*run, "entity_type", F.explode("elements").alias("entity"))
-        .withColumn("entity_arn", js.text_at("entity", "$.entity_arn"))
-        .select(*entity, _labelled_lists("entity", SERVICE_LISTS, "status"))
-        .select(*entity, "status", F.explode("elements").alias("service"))
+        entities.withColumn("entity_arn", js.text_at("entity", "$.entity_arn"))
+        .select(*entity, F.inline(F.array(*lists)))
+        .select(*entity, "status", F.explode("services").alias("service"))
         .select("*", *js.read_fields("service", _SERVICE_LAYOUT))
         .select(*entity, "service_namespace", "status", "last_accessed", "days_since_access")
     )
@@ -106,18 +130,41 @@ def service_details(parsed: DataFrame) -> DataFrame:
 
 def baseline_details(objects: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
     """The service statuses in each registered account's last full report before ``as_of`` that has any."""
+    earlier = parse_full_reports(objects).where(F.col("generated_at") < instant(as_of))
+    details = stage(service_details(earlier).select(*GRANT, "status", *_RUN_ORDER))
+    latest = latest_per_key(details.select(*_RUN).distinct(), ["account_id"], *_RUN_ORDER)
+    baselines = join_skewed(details, in_registered_accounts(latest, accounts), _RUN, "left_semi")
+    return baselines.select(*GRANT, "status", "generated_at")
+
 
-    def has_services(entity: Column) -> Column:
-        return F.isnotnull(F.coalesce(*(js.value_at(entity, f"$.{name}[0]") for name in SERVICE_LISTS)))
+def verify_reports(entities: DataFrame, runs: DataFrame) -> DataFrame:
+    """Recount each usable full report from its :func:`parse_full_reports` rows, and check the summary beside it.
 
-    sections = [F.exists(js.list_at("document", f"$.{name}"), has_services) for name in DETAIL_SECTIONS]
-    candidates = (
-        parse_reports(objects, FULL_REPORT_FILE)
-        .where(F.isnull("reason") & (F.col("generated_at") < instant(as_of)))
-        .where(F.greatest(*sections))
+    ``runs`` is the :func:`summaries`. The ``verdict`` is ``NO_SUMMARY``, ``MISMATCH`` with the
+    ``differing_fields``, or ``CONSISTENT``.
+    """
+    unused = sum(
+        F.zeroifnull(F.array_size(js.list_at("entity", f"$.{name}")))
+        for name, status in SERVICE_LISTS.items()
+        if status != USED
+    )
+    recounted = (
+        entities.where("reason IS NULL")
+        .withColumn("unused_permissions", unused)
+        .groupBy(*_RUN)
+        .agg(*summary_counters())
+    )
+    compared = sorted(["account_id", "generated_at", *SUMMARY_COUNTERS])
+    report_key = F.regexp_replace("object_key", r"[^/]+\z", FULL_REPORT_FILE).alias("object_key")
+    stated = runs.select("bucket_name", report_key, F.struct(*compared).alias("stated"))
+    differing = [F.when(F.isnotnull("stated") & ~F.equal_null(name, f"stated.{name}"), name) for name in compared]
+    verdict = F.when(F.isnull("stated"), "NO_SUMMARY").when(F.size("differing_fields") > 0, "MISMATCH")
+    return (
+        recounted.join(large(stated), list(OBJECT), "left")
+        .withColumn("differing_fields", F.array_compact(F.array(*differing)))
+        .withColumn("verdict", verdict.otherwise("CONSISTENT"))
+        .drop("stated")
     )
-    baselines = in_registered_accounts(latest_per_key(candidates, ["account_id"], *_RUN_ORDER), accounts)
-    return service_details(baselines).select(*GRANT, "status", "generated_at")
 
 
 def latest_report(runs: DataFrame) -> DataFrame:

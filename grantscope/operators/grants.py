@@ -20,7 +20,9 @@ def granted_services(statements: DataFrame, catalog: DataFrame) -> DataFrame:
     wanted = (
         allow_statements(statements, "identity")
         .select(*OWNER, F.explode_outer("actions").alias("action"))
-        .select(*OWNER, selector.alias("selector"))
+        .groupBy(*OWNER)
+        .agg(F.collect_set(selector).alias("selectors"))
+        .select(*OWNER, F.explode("selectors").alias("selector"))
     )
     offered = catalog.selectExpr(
         "service_namespace", "service_name", "explode(array('*', lower(service_namespace) || ':')) AS selector"

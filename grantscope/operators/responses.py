@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.primitives.joins import without_copies
+from grantscope.primitives.planning import large
 
 # Error texts, worded as in published reports.
 FETCH_FAILED = "Failed to get report: %s"
@@ -15,15 +16,23 @@ UNKNOWN_ERROR = "Unknown error"
 # What published reports show for a service without a name or namespace.
 UNKNOWN_SERVICE_NAME = "Unknown"
 UNKNOWN_NAMESPACE = "unknown"
+_SERVICE_DEFAULTS = {
+    "service_name": UNKNOWN_SERVICE_NAME,
+    "service_namespace": UNKNOWN_NAMESPACE,
+    "total_authenticated_entities": 0,
+}
 
 
 def _distinct_pages(access_reports: DataFrame) -> DataFrame:
     return without_copies(access_reports, [*PRINCIPAL, "page_no"])
 
 
+def _job() -> Column:
+    return F.struct("job_id", "failed_stage", "job_status", F.col("job_error.message").alias("error_message"))
+
+
 def _first_page() -> Column:
-    job = F.struct("job_id", "failed_stage", "job_status", F.col("job_error.message").alias("error_message"))
-    return F.min_by(job, "page_no").alias("job")
+    return F.min_by(_job(), "page_no").alias("job")
 
 
 def _page_length() -> Column:
@@ -82,10 +91,28 @@ def service_access(access_reports: DataFrame) -> DataFrame:
 
 def normalize_services(services: DataFrame) -> DataFrame:
     """Fill in a missing service name, namespace or number of authenticated entities."""
-    return services.fillna(
-        {
-            "service_name": UNKNOWN_SERVICE_NAME,
-            "service_namespace": UNKNOWN_NAMESPACE,
-            "total_authenticated_entities": 0,
-        }
+    return services.fillna(_SERVICE_DEFAULTS)
+
+
+def attach_responses(principals: DataFrame, access_reports: DataFrame) -> DataFrame:
+    """Each principal with its job's ``error`` and one row per normalised service, or one row without a service.
+
+    This gives what joining :func:`access_jobs` and :func:`service_access` would, from one scan and
+    one shuffle of the pages. Copies of a page are dropped before that shuffle.
+    """
+    page = F.struct("page_no", _job().alias("job"), F.coalesce("services_last_accessed", F.array()).alias("services"))
+    answers = (
+        access_reports.groupBy(*PRINCIPAL)
+        .agg(F.sort_array(F.collect_set(page)).alias("pages"))
+        .selectExpr(*PRINCIPAL, "pages[0].job AS job", "flatten(pages.services) AS services")
+        .select(*PRINCIPAL, "job.*", "services")
+        .transform(job_errors)
+        .selectExpr(*PRINCIPAL, "error", "if(error IS NULL, services, NULL) AS services")
+    )
+    services = (
+        principals.join(large(answers), list(PRINCIPAL), "left")
+        .selectExpr("*", "posexplode_outer(services) AS (service_pos, service)")
+        .select(*principals.columns, "error", "service_pos", "service.*")
     )
+    listed = F.isnotnull("service_pos")
+    return normalize_services(services).withColumns({name: F.when(listed, F.col(name)) for name in _SERVICE_DEFAULTS})

@@ -12,12 +12,17 @@ OWNER = ("account_id", "owner_arn")
 SUPPORTED_KEYS = ["Sid", "Effect", "Principal", "Action", "Resource", "Condition"]
 
 
+def parse_policies(policies: DataFrame) -> DataFrame:
+    """Add each policy's parsed ``document``, unless that has been done."""
+    return policies if "document" in policies.columns else js.with_document(policies, "policy_text")
+
+
 def policy_statements(policies: DataFrame, with_negations: bool = False) -> DataFrame:
     """One row per statement of each readable policy, with string-or-list fields made lists.
 
     ``unsupported`` marks statements with further keys, such as ``NotAction``. With
     ``with_negations`` those are parsed too, into ``not_principals``, ``not_actions`` and
-    ``not_resources``, which are null where the key is absent or lists nothing.
+    ``not_resources``, which are null where the key is absent or its value has the wrong type.
     """
     statement = F.col("statement")
     has_condition = F.zeroifnull(F.size(js.members_at(statement, "$.Condition"))) > 0
@@ -33,15 +38,13 @@ def policy_statements(policies: DataFrame, with_negations: bool = False) -> Data
         "unsupported": F.exists(keys, lambda key: ~key.isin(SUPPORTED_KEYS)),
     }
     if with_negations:
-        for name, key, read in (
-            ("not_principals", "NotPrincipal", _principals_at),
-            ("not_actions", "NotAction", js.texts_at),
-            ("not_resources", "NotResource", js.texts_at),
-        ):
-            listed = read(statement, f"$.{key}")
-            fields[name] = F.when(F.array_size(listed) > 0, listed)
+        spares = js.is_object(statement, "$.NotPrincipal") | (js.text_at(statement, "$.NotPrincipal") == "*")
+        fields["not_principals"] = F.when(spares, _principals_at(statement, "$.NotPrincipal"))
+        for name, path in (("not_actions", "$.NotAction"), ("not_resources", "$.NotResource")):
+            given = F.isnotnull(js.list_at(statement, path)) | F.isnotnull(js.text_at(statement, path))
+            fields[name] = F.when(given, js.texts_at(statement, path))
     return (
-        js.with_document(policies, "policy_text")
+        parse_policies(policies)
         .select("*", F.posexplode(statement_list("document")).alias("statement_no", "statement"))
         .select(*STATEMENT, *OWNER, "policy_kind", *(value.alias(name) for name, value in fields.items()))
     )
@@ -70,8 +73,9 @@ def rejected_policies(policies: DataFrame) -> DataFrame:
     no_statement = F.zeroifnull(F.array_size(statement_list("document"))) == 0
     reason = js.unreadable_reason("policy_text").when(no_statement, "no statement")
     return (
-        js.with_document(policies, "policy_text")
-        .select(*policies.columns, F.isnotnull("document").alias("readable"), reason.alias("reason"))
+        parse_policies(policies)
+        .withColumns({"readable": F.isnotnull("document"), "reason": reason})
+        .drop("document")
         .where(F.isnotnull("reason"))
     )
 

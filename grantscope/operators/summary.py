@@ -1,6 +1,6 @@
 """Per-account totals and rankings of an audit."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.operators.inventory import ROLE, USER
@@ -23,23 +23,30 @@ RECOMMENDATION = (
 )
 
 
+def summary_counters() -> list[Column]:
+    """The aggregates for :data:`SUMMARY_COUNTERS`, over principals with their ``unused_permissions``."""
+    is_role, is_user = F.col("entity_type") == ROLE, F.col("entity_type") == USER
+    has_unused = F.col("unused_permissions") > 0
+    return [
+        F.count_if(is_role).alias("total_roles_audited"),
+        F.count_if(is_user).alias("total_users_audited"),
+        F.count_if(is_role & has_unused).alias("roles_with_unused_permissions"),
+        F.count_if(is_user & has_unused).alias("users_with_unused_permissions"),
+        F.zeroifnull(F.sum("unused_permissions")).alias("total_unused_service_permissions"),
+    ]
+
+
 def audit_summary(counts: DataFrame, accounts: DataFrame) -> DataFrame:
     """The counters of each account, from per-principal counts; an empty account gets zeros.
 
     A principal whose job failed counts as audited and holds nothing unused, so
     ``entities_with_errors`` is there to tell such an account from a clean one.
     """
-    is_role, is_user = F.col("entity_type") == ROLE, F.col("entity_type") == USER
-    has_unused = F.col("has_unused")
     return (
         stack([counts, accounts.select("account_id")])
         .groupBy("account_id")
         .agg(
-            F.count_if(is_role).alias("total_roles_audited"),
-            F.count_if(is_user).alias("total_users_audited"),
-            F.count_if(is_role & has_unused).alias("roles_with_unused_permissions"),
-            F.count_if(is_user & has_unused).alias("users_with_unused_permissions"),
-            F.zeroifnull(F.sum("unused_permissions")).alias("total_unused_service_permissions"),
+            *summary_counters(),
             F.zeroifnull(F.sum("never_accessed_count")).alias("never_accessed_permissions"),
             F.count("error").alias("entities_with_errors"),
         )

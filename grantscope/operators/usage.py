@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions.times import instant
-from grantscope.operators.access import GRANT, access_status, status_counts
+from grantscope.operators.access import GRANT, USED, access_status, status_counts
 from grantscope.operators.accounts import DEFAULT_THRESHOLD_DAYS
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.primitives.joins import stack, total
@@ -45,19 +45,17 @@ def service_last_accessed(grants: DataFrame, last_uses: DataFrame) -> DataFrame:
 
     A null time means only that the supplied logs hold no call. Services are numbered by namespace.
     """
-    by_namespace = Window.partitionBy(*PRINCIPAL).orderBy("service_namespace")
-    return (
-        stack([by_principal(grants).select(*GRANT, "service_name"), last_uses])
-        .repartition(*PRINCIPAL)
-        .groupBy(*GRANT)
-        .agg(F.max("service_name").alias("service_name"), F.max("last_event_time").alias("last_authenticated"))
-        .where("service_name IS NOT NULL")
-        .withColumns(
-            {
-                "service_pos": F.row_number().over(by_namespace) - 1,
-                "total_authenticated_entities": F.isnotnull("last_authenticated").cast("long"),
-            }
-        )
+    uses = last_uses.where("service_namespace IS NOT NULL").groupBy(*PRINCIPAL).agg(
+        F.expr("map_from_entries(collect_list(struct(service_namespace, last_event_time))) AS last_uses")
+    )
+    last_use = F.try_element_at("last_uses", "service_namespace")
+    position = F.row_number().over(Window.partitionBy(*PRINCIPAL).orderBy("service_namespace")) - 1
+    return by_principal(grants).join(large(uses), list(PRINCIPAL), "left").select(
+        *GRANT,
+        "service_name",
+        last_use.alias("last_authenticated"),
+        position.alias("service_pos"),
+        last_use.isNotNull().cast("long").alias("total_authenticated_entities"),
     )
 
 
@@ -69,6 +67,18 @@ def with_last_use(
     return grants.join(large(last_uses), list(GRANT), "left").withColumn("status", status)
 
 
+def cleared_permissions(held: DataFrame, uses: DataFrame, as_of: datetime) -> DataFrame:
+    """Per account, the ``held`` permissions that are in use only by those last ``uses`` that are ``gained``."""
+    return (
+        held.join(large(uses), list(GRANT))
+        .where(access_status("last_event_time", as_of, F.col("threshold_days")) == USED)
+        .groupBy(*GRANT)
+        .agg(F.bool_and("gained").alias("cleared"))
+        .groupBy("account_id")
+        .agg(F.count_if("cleared").alias("cleared_permissions"))
+    )
+
+
 def audit_history(
     held: DataFrame, activity: DataFrame, accounts: DataFrame, run_times: Sequence[datetime]
 ) -> DataFrame:

@@ -1,8 +1,9 @@
-"""The unused-access audit, composed from the operators. Nothing here reads or writes."""
+"""The unused-access audit, composed from the operators. Nothing here writes an output."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from grantscope.operators import access, inventory, reports, responses, summary
 from grantscope.operators.accounts import attach_account_settings
 from grantscope.primitives.planning import large
+from grantscope.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class Audit:
 
     def reports(self, stored_records: DataFrame | None = None) -> DataFrame:
         """One row per account with all that is published; given stored :attr:`records`, derived from those."""
-        counts = self.counts if stored_records is None else access.counts_of_records(stored_records)
+        counts = checkpoint(self.counts) if stored_records is None else access.counts_of_records(stored_records)
         return reports.account_reports(self.metadata, summary.full_summary(counts, self.accounts))
 
 
@@ -92,12 +94,34 @@ def run_audit(
     request: AuditRequest = AuditRequest(),
 ) -> Audit:
     """Audit all accounts at ``as_of``, from last-accessed data of the provider or of the logs."""
+    jobs = None if access_jobs is None else responses.job_errors(access_jobs)
+    attach = partial(access.attach_service_access, jobs=jobs, services=responses.normalize_services(service_access))
+    return _audit(principals, attach, accounts, as_of, request)
+
+
+def audit_responses(
+    principals: DataFrame,
+    access_reports: DataFrame,
+    accounts: DataFrame,
+    as_of: datetime,
+    request: AuditRequest = AuditRequest(),
+) -> Audit:
+    """:func:`run_audit` straight from the provider's response pages, which are then read only once."""
+    attach = partial(responses.attach_responses, access_reports=access_reports)
+    return _audit(principals, attach, accounts, as_of, request)
+
+
+def _audit(
+    principals: DataFrame,
+    attach_services: Callable[[DataFrame], DataFrame],
+    accounts: DataFrame,
+    as_of: datetime,
+    request: AuditRequest,
+) -> Audit:
     if request.threshold_days is not None:
         accounts = accounts.withColumn("threshold_days", F.lit(request.threshold_days))
-    jobs = None if access_jobs is None else responses.job_errors(access_jobs)
     classified = (
-        audited_principals(principals, accounts, request)
-        .transform(access.attach_service_access, jobs, responses.normalize_services(service_access))
+        attach_services(audited_principals(principals, accounts, request))
         .transform(access.access_age, as_of)
         .transform(access.classify_access, as_of, F.col("threshold_days"))
     )

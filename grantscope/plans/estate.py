@@ -11,7 +11,7 @@ from grantscope.operators.exposure import ACCOUNT_SCOPE, external_access_finding
 from grantscope.operators.findings import archive_findings
 from grantscope.operators.resource_settings import USER, with_settings
 from grantscope.operators.statements import policy_statements
-from grantscope.plans.audit import Audit, AuditRequest, audited_principals, run_audit
+from grantscope.plans.audit import Audit, AuditRequest, audit_responses, audited_principals, run_audit
 from grantscope.primitives.planning import spread
 from grantscope.sources.tables import Tables
 
@@ -54,6 +54,13 @@ class Estate:
         """The policy documents, laid out for parsing in parallel."""
         return spread(self.tables.policies, "policy_id")
 
+    @cached_property
+    def policies_with_perimeter(self) -> DataFrame:
+        """The policy documents together with those exported apart; these win where both have an id."""
+        perimeter = self.tables.perimeter_policies
+        others = self.policies.join(perimeter.select("policy_id"), "policy_id", "left_anti")
+        return others.unionByName(spread(perimeter, "policy_id"))
+
     @cached_property
     def statements(self) -> DataFrame:
         """Every statement of every readable policy."""
@@ -84,15 +91,15 @@ class Estate:
         """The services that users hold through their groups."""
         return grants.inherited_services(with_settings(self.current_config, USER), self.granted_services)
 
-    def findings(self, scope: str = ACCOUNT_SCOPE) -> DataFrame:
+    def findings(self, scope: str = ACCOUNT_SCOPE, statements: DataFrame | None = None) -> DataFrame:
         """Public and external access in resource and trust policies, with known noise archived."""
-        found = external_access_findings(self.statements, self.tables.accounts, scope)
+        statements = self.statements if statements is None else statements
+        found = external_access_findings(statements, self.tables.accounts, scope)
         return archive_findings(found).drop("rule_name")
 
     def audit(self, request: AuditRequest = AuditRequest()) -> Audit:
         """The audit by the provider's last-accessed responses."""
-        accounts = self.tables.accounts
-        return run_audit(self.principals, self.reported_services, accounts, self.as_of, self.access_jobs, request)
+        return audit_responses(self.principals, self.tables.access_reports, self.tables.accounts, self.as_of, request)
 
     def log_audit(self, last_uses: DataFrame | None = None) -> Audit:
         """The audit by policies and activity alone, from the given last uses or the whole log."""

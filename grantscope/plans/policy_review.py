@@ -7,10 +7,11 @@ from grantscope.operators import findings, least_privilege
 from grantscope.operators.accounts import in_registered_accounts
 from grantscope.operators.actions import called_masks
 from grantscope.operators.exposure import ACCOUNT_SCOPE, SHARING_POLICY_KINDS
-from grantscope.operators.statements import rejected_policies
+from grantscope.operators.statements import parse_policies, policy_statements, rejected_policies
 from grantscope.plans.estate import Estate
 from grantscope.sinks.tables import quarantine, write_table
 from grantscope.sinks.upserts import UpsertTable
+from grantscope.workspace import cached
 
 _EXPOSURES = """
     account_id string, resource_arn string, principal_type string, principal string,
@@ -20,8 +21,9 @@ _EXPOSURES = """
 
 def write_policy_statements(estate: Estate, output: str) -> DataFrame:
     """Write the table ``policy_statements`` and quarantine the policies that give none."""
-    quarantine(rejected_policies(estate.policies), output, "policies", estate.as_of)
-    return write_table(estate.statements, output, "policy_statements", estate.as_of)
+    with cached(parse_policies(estate.policies)) as parsed:
+        quarantine(rejected_policies(parsed), output, "policies", estate.as_of)
+        return write_table(policy_statements(parsed), output, "policy_statements", estate.as_of)
 
 
 def statement_proposals(estate: Estate) -> DataFrame:
@@ -42,10 +44,10 @@ def propose_least_privilege(estate: Estate, output: str) -> DataFrame:
 
 def external_access_scan(estate: Estate, output: str, scope: str = ACCOUNT_SCOPE) -> DataFrame:
     """Write the table ``findings`` for the zone of trust ``scope`` and quarantine unusable policies."""
-    found = estate.findings(scope)
-    scanned = estate.policies.where(F.col("policy_kind").isin(*SHARING_POLICY_KINDS))
-    quarantine(rejected_policies(scanned), output, "sharing_policies", estate.as_of)
-    return write_table(found, output, "findings", estate.as_of)
+    with cached(parse_policies(estate.policies.where(F.col("policy_kind").isin(*SHARING_POLICY_KINDS)))) as parsed:
+        found = estate.findings(scope, policy_statements(parsed))
+        quarantine(rejected_policies(parsed), output, "sharing_policies", estate.as_of)
+        return write_table(found, output, "findings", estate.as_of)
 
 
 def exposure_table(estate: Estate, output: str) -> UpsertTable:

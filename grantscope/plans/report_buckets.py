@@ -1,34 +1,40 @@
 """Jobs on the report buckets: reading the archive, mending pointers and planning retention."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
+from grantscope.functions.object_paths import object_path
 from grantscope.operators import archive, pointers, retention
-from grantscope.operators.reports import FULL_REPORT_FILE, SUMMARY_FILE
 from grantscope.operators.retention import RetentionLimits
 from grantscope.plans.estate import Estate
 from grantscope.plans.unused_access import BUCKETS_FOLDER
 from grantscope.sinks.documents import write_documents
-from grantscope.sinks.reports import object_path
 from grantscope.sinks.tables import quarantine, write_table
-from grantscope.workspace import checkpoint
+from grantscope.workspace import cached
 
 
 def load_archived_summaries(estate: Estate, output: str) -> DataFrame:
     """Write ``archived_summaries``, one row per published run, and quarantine unreadable summaries."""
-    return _load(estate, output, SUMMARY_FILE, "archived_summaries", archive.summaries)
+    with cached(archive.parse_summaries(estate.tables.report_objects)) as parsed:
+        return _write(archive.summaries(parsed), parsed, output, "archived_summaries", estate)
 
 
 def load_archived_details(estate: Estate, output: str) -> DataFrame:
     """Write ``archived_services``, one row per run, principal and service, and quarantine unreadable reports."""
-    return _load(estate, output, FULL_REPORT_FILE, "archived_services", archive.service_details)
+    with cached(archive.parse_full_reports(estate.tables.report_objects)) as parsed:
+        return _write(archive.service_details(parsed), parsed, output, "archived_services", estate)
+
+
+def verify_report_archive(estate: Estate, output: str) -> DataFrame:
+    """Write ``report_checks``, each full report recounted against its summary, and quarantine unreadable ones."""
+    objects = estate.tables.report_objects
+    with cached(archive.parse_full_reports(objects)) as parsed:
+        checks = archive.verify_reports(parsed, archive.archived_summaries(objects))
+        return _write(checks, parsed, output, "report_checks", estate)
 
 
-def _load(estate: Estate, output: str, file: str, name: str, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    parsed = checkpoint(archive.parse_reports(estate.tables.report_objects, file))
+def _write(rows: DataFrame, parsed: DataFrame, output: str, name: str, estate: Estate) -> DataFrame:
     quarantine(archive.rejected_reports(parsed), output, name, estate.as_of)
-    return write_table(flatten(parsed), output, name, estate.as_of)
+    return write_table(rows, output, name, estate.as_of)
 
 
 def repair_latest_pointers(estate: Estate, output: str) -> DataFrame:

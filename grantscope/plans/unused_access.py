@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantscope.operators import access, inventory
 from grantscope.operators.reports import notification_messages
-from grantscope.plans.audit import AuditRequest
+from grantscope.plans.audit import Audit, AuditRequest
 from grantscope.plans.estate import Estate
 from grantscope.sinks.reports import publish_reports, read_publication, write_full_report
 from grantscope.sinks.tables import quarantine, write_table
@@ -23,16 +23,22 @@ _log = logging.getLogger(__name__)
 def unused_access_audit(estate: Estate, output: str, request: AuditRequest = AuditRequest()) -> DataFrame:
     """Audit all accounts, publish their reports and fill the notification outbox.
 
-    Writes the tables ``entity_audit``, ``account_reports``, ``outbox`` and
-    ``quarantine/listing_entries``, and the JSON reports under ``buckets/``. A failed report stops the
-    run; a failed outbox is only logged, since the audit itself is complete by then. Returns
-    ``account_reports``.
+    Besides what :func:`publish_audit` writes, unusable entries go to ``quarantine/listing_entries``.
     """
     _quarantine_entries(estate, output)
-    records, reports = _write_audit(estate, output, request)
+    return publish_audit(estate.audit(request), output)
+
+
+def publish_audit(audit: Audit, output: str) -> DataFrame:
+    """Write ``entity_audit`` and ``account_reports``, then the JSON reports under ``buckets/``, then ``outbox``.
+
+    A failed report stops the run; a failed outbox is only logged, since the audit itself is complete
+    by then. Returns ``account_reports``.
+    """
+    records, reports = _write_audit(audit, output)
     publish_reports(reports, records, f"{output}/{BUCKETS_FOLDER}")
     try:
-        write_table(notification_messages(reports), output, "outbox", estate.as_of)
+        write_table(notification_messages(reports), output, "outbox", audit.as_of)
     except (PySparkException, Py4JJavaError, OSError):
         _log.warning("The reports are published, but the notification outbox could not be written", exc_info=True)
     return reports
@@ -43,14 +49,14 @@ def on_demand_audit(estate: Estate, output: str, request: AuditRequest) -> DataF
 
     Returns each selected principal's counts by status.
     """
-    records, _ = _write_audit(estate, output, request)
+    records, _ = _write_audit(estate.audit(request), output)
     return access.counts_of_records(records)
 
 
 def publish_audit_reports(estate: Estate, output: str) -> DataFrame:
     """Audit and publish with regard to the archived pointers; returns what the written files hold."""
     root = f"{output}/{BUCKETS_FOLDER}"
-    records, reports = _write_audit(estate, output, AuditRequest())
+    records, reports = _write_audit(estate.audit(), output)
     publish_reports(reports, records, root, estate.tables.report_objects)
     return read_publication(reports, root)
 
@@ -60,7 +66,7 @@ def write_report_documents(estate: Estate, output: str, request: AuditRequest =
 
     No pointer moves. Returns ``account_reports``.
     """
-    records, reports = _write_audit(estate, output, request)
+    records, reports = _write_audit(estate.audit(request), output)
     write_full_report(reports.withColumn("reports_bucket", F.lit(DOCUMENTS_FOLDER)), records, output)
     return reports
 
@@ -85,8 +91,7 @@ def _quarantine_entries(estate: Estate, output: str) -> None:
     quarantine(inventory.rejected_entries(estate.entries), output, "listing_entries", estate.as_of)
 
 
-def _write_audit(estate: Estate, output: str, request: AuditRequest) -> tuple[DataFrame, DataFrame]:
-    """The exports are joined once; everything later is derived from the written records."""
-    audit = estate.audit(request)
-    records = write_table(audit.records, output, "entity_audit", estate.as_of)
-    return records, write_table(audit.reports(records), output, "account_reports", estate.as_of)
+def _write_audit(audit: Audit, output: str) -> tuple[DataFrame, DataFrame]:
+    """The inputs are joined once; everything later is derived from the written records."""
+    records = write_table(audit.records, output, "entity_audit", audit.as_of)
+    return records, write_table(audit.reports(records), output, "account_reports", audit.as_of)

@@ -15,7 +15,7 @@ from grantscope.plans.audit import AuditRequest
 from grantscope.primitives.joins import stack
 from grantscope.queries import AUDIT_TIME, open_estate
 from grantscope.sources.tables import Tables
-from grantscope.workspace import checkpoint, scratch_folder
+from grantscope.workspace import scratch_folder
 
 STANDING_REQUESTS = {
     "named": AuditRequest(role_filter="test-", user_filter="admin-", threshold_days=90),
@@ -148,7 +148,7 @@ def audit_changes_since_last_report(spark: SparkSession, folder: str, as_of: dat
     estate = open_estate(spark, folder, as_of)
     baseline = archive.baseline_details(estate.tables.report_objects, estate.tables.accounts, as_of)
     jobs = responses.job_errors(estate.access_jobs)
-    return insights.access_changes(estate.audit().granted, jobs, checkpoint(baseline))
+    return insights.access_changes(estate.audit().granted, jobs, baseline)
 
 
 def report_log_reconciliation(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:

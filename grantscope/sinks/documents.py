@@ -1,70 +1,50 @@
-"""Text documents under exact names, written and fetched by the executors.
+"""JSON documents under exact names, written and fetched by the executors.
 
 Spark's own writers choose their file names, and its readers list whole folders. Published reports
 need fixed keys in an archive that keeps growing, so both directions go by key through Arrow's file
-systems (local, HDFS, S3, GCS). A document is streamed piece by piece and never held whole.
+systems (local, HDFS, S3, GCS). Python only moves blocks of bytes, and never holds a document whole.
 """
 
 import hashlib
 import io
 import posixpath
-import re
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
-from itertools import groupby, islice
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope import folders
 from grantscope.primitives.planning import full_parallelism
-from grantscope.workspace import scratch_folder
+from grantscope.workspace import ship_package
 
 STAGING_FOLDER = "_staging"
-_LINES_PER_BATCH = 2048
+# Offered with every document; a file system takes the headers that it knows.
+OBJECT_HEADERS = {"Content-Type": "application/json", "x-amz-server-side-encryption": "AES256"}
 _BLOCK_BYTES = 1 << 20
 
-# Tasks receive this module's functions with the job, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def write_documents(documents: DataFrame, root: str) -> int:
-    """Write each row's ``text`` to its ``path`` under ``root``; returns the number of documents."""
-    return write_document_parts(documents.selectExpr("path", "xxhash64(text) AS owner", "0 AS part_no", "text"), root)
+    """Write each row's ``text`` to its own ``path`` under ``root``; returns the number of documents."""
+    return _write(documents.selectExpr("path", "0 AS piece", "text"), root)
 
 
-def write_document_parts(parts: DataFrame, root: str) -> int:
-    """Write the ``text`` of each ``path`` in ``part_no`` order; returns the number of documents.
+def write_document_lines(lines: DataFrame, root: str) -> int:
+    """Write the ``text`` of each ``path`` in order of ``piece`` and ``line_no``; returns the number of documents.
 
-    Should two values of ``owner`` claim one path, their parts are not mixed: the last one wins.
+    The lines of each piece are sorted and joined in parallel, however large the document. All that
+    is left for one task is to copy the pieces' bytes into the file.
     """
-    return _write(parts, root, lambda text: [text.encode()])
-
-
-def write_large_documents(parts: DataFrame, root: str) -> int:
-    """As :func:`write_document_parts`, for documents too large to sort in one task.
-
-    The parts carry a ``piece`` that never falls as ``part_no`` rises. Pieces are sorted and written
-    to shared storage in parallel; all that is left for one task is to copy their bytes into the file.
-    """
-    spark = parts.sparkSession
-    scratch = scratch_folder(spark)
-    scratch_uri = folders.full_uri(spark, scratch)
-    piece_file = F.sha2(F.to_json(F.struct("path", "owner", "piece")), 256)
-
-    def piece_bytes(name: str) -> Iterator[bytes]:
-        file_system, base = _open_root(scratch_uri)
-        with file_system.open_input_stream(f"{base}/{name}", compression=None) as stream:
-            while block := stream.read(_BLOCK_BYTES):
-                yield block
-
-    write_document_parts(parts.withColumn("path", piece_file), scratch)
-    pieces = parts.select("path", "owner", "piece").distinct()
-    return _write(pieces.withColumns({"part_no": F.col("piece"), "text": piece_file}), root, piece_bytes)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    pieces = lines.repartition("path", "piece").groupBy("path", "piece").agg(F.concat_ws("", in_order).alias("text"))
+    return _write(pieces, root)
 
 
 def read_document_lines(paths: DataFrame, root: str, splits: Column | int = 1) -> DataFrame:
@@ -73,7 +53,8 @@ def read_document_lines(paths: DataFrame, root: str, splits: Column | int = 1) -
     Each document is read as ``splits`` byte ranges, which go to different tasks.
     """
     ranges = paths.select("path", F.lit(splits).alias("splits"))
-    return _read(ranges.withColumn("split_no", F.expr("explode(sequence(0, splits - 1))")), root, _lines)
+    blocks = _read(ranges.withColumn("split_no", F.expr("explode(sequence(0, splits - 1))")), root, _blocks_of_lines)
+    return blocks.withColumn("text", F.explode(F.regexp_extract_all("text", F.lit("[^\n]*+\n|[^\n]++"), 0)))
 
 
 def read_documents(paths: DataFrame, root: str) -> DataFrame:
@@ -81,52 +62,52 @@ def read_documents(paths: DataFrame, root: str) -> DataFrame:
     return _read(paths.select("path"), root, lambda file: [file.read()])
 
 
-def _write(parts: DataFrame, root: str, content: Callable[[str], Iterable[bytes]]) -> int:
-    uri = folders.full_uri(parts.sparkSession, root)
+def _write(pieces: DataFrame, root: str) -> int:
+    ship_package(pieces.sparkSession)
+    uri = folders.full_uri(pieces.sparkSession, root)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open_root(uri)
+        file_system, base = folders.arrow_file_system(uri)
         file_system.create_dir(f"{base}/{STAGING_FOLDER}")
-        rows = (row for batch in batches for row in batch.to_pylist())
         written = 0
-        for (path, _), document in groupby(rows, key=lambda row: (row["path"], row["owner"])):
-            _put(file_system, base, path, (block for part in document for block in content(part["text"])))
+        for path, runs in groupby((run for batch in batches for run in _bytes_by_path(batch)), itemgetter(0)):
+            _put(file_system, base, path, map(itemgetter(1), runs), TaskContext.get().attemptNumber())
             written += 1
         yield pa.record_batch({"written": pa.array([written], pa.int64())})
 
     counts = (
-        parts.select("path", "owner", "part_no", "text")
-        .repartition(full_parallelism(parts), "path")
-        .sortWithinPartitions("path", "owner", "part_no")
-        .drop("part_no")
+        pieces.repartition(full_parallelism(pieces), "path")
+        .sortWithinPartitions("path", "piece")
+        .select("path", "text")
         .mapInArrow(write_partition, "written long")
     )
     return sum(task.written for task in counts.collect())
 
 
+def _bytes_by_path(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each run of rows with one path, as a single slice of the batch's text buffer."""
+    texts, paths = batch["text"].cast(pa.large_binary()), pc.run_end_encode(batch["path"])
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][[0, *paths.run_ends.to_pylist()]].tolist()
+    return zip(paths.values.to_pylist(), (data[start:stop] for start, stop in pairwise(bounds)), strict=True)
+
+
 def _read(requests: DataFrame, root: str, read: Callable[..., Iterable[bytes]]) -> DataFrame:
     """Call ``read`` once per distinct request, with the open file and the columns other than ``path``."""
+    ship_package(requests.sparkSession)
     uri = folders.full_uri(requests.sparkSession, root)
 
     def read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open_root(uri)
-
-        def rows_for(path: str, **arguments: int) -> Iterator[dict[str, str]]:
+        file_system, base = folders.arrow_file_system(uri)
+        for request in (request for batch in batches for request in batch.to_pylist()):
+            path = request.pop("path")
             if file_system.get_file_info(_under(base, path)).is_file:
                 with file_system.open_input_file(_under(base, path)) as file:
-                    for content in read(file, **arguments):
-                        yield {"path": path, "text": content.decode(errors="replace")}
-
-        rows = (row for batch in batches for request in batch.to_pylist() for row in rows_for(**request))
-        while chunk := list(islice(rows, _LINES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk)
+                    for block in read(file, **request):
+                        yield pa.record_batch({"path": [path], "text": [block]})
 
     distinct = requests.repartition(full_parallelism(requests), *requests.columns).distinct()
-    return distinct.mapInArrow(read_partition, "path string, text string")
-
-
-def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return distinct.mapInArrow(read_partition, "path string, text binary").selectExpr("path", "string(text) AS text")
 
 
 def _under(base: str, path: str) -> str:
@@ -135,15 +116,14 @@ def _under(base: str, path: str) -> str:
     return f"{base}/{path}"
 
 
-def _put(file_system: fs.FileSystem, base: str, path: str, blocks: Iterable[bytes]) -> None:
+def _put(file_system: fs.FileSystem, base: str, path: str, blocks: Iterable[pa.Buffer], attempt: int) -> None:
     """Write beside the target and move into place, so that no reader sees half a document."""
     target = _under(base, path)
     # Concurrent attempts of a task get different drafts; a restarted job takes up its old ones.
-    draft_name = f"{hashlib.sha256(path.encode()).hexdigest()}-{TaskContext.get().attemptNumber()}"
-    draft = f"{base}/{STAGING_FOLDER}/{draft_name}"
+    draft = f"{base}/{STAGING_FOLDER}/{hashlib.sha256(path.encode()).hexdigest()}-{attempt}"
     file_system.create_dir(posixpath.dirname(target))
     try:
-        with file_system.open_output_stream(draft, compression=None, buffer_size=_BLOCK_BYTES) as stream:
+        with file_system.open_output_stream(draft, compression=None, metadata=OBJECT_HEADERS) as stream:
             for block in blocks:
                 stream.write(block)
         file_system.move(draft, target)
@@ -153,12 +133,12 @@ def _put(file_system: fs.FileSystem, base: str, path: str, blocks: Iterable[byte
         raise
 
 
-def _lines(file: pa.NativeFile, split_no: int, splits: int) -> Iterator[bytes]:
-    """The lines that begin within one of a file's equal byte ranges."""
+def _blocks_of_lines(file: pa.NativeFile, split_no: int, splits: int) -> Iterator[bytes]:
+    """The lines that begin within one of a file's equal byte ranges, many at a time."""
     start, end = (file.size() * number // splits for number in (split_no, split_no + 1))
-    reader = io.BufferedReader(file, _BLOCK_BYTES)
+    reader = io.BufferedReader(file)
     if start:
         reader.seek(start - 1)
         reader.readline()
-    while reader.tell() < end and (line := reader.readline()):
-        yield line
+    while (left := end - reader.tell()) > 0:
+        yield reader.read(min(left, _BLOCK_BYTES) - 1) + reader.readline()

@@ -1,40 +1,30 @@
 """Publishing an audit: each account's full report, summary and pointer, in a folder per bucket."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.functions.object_paths import object_path
 from grantscope.functions.times import floor_div
-from grantscope.operators.inventory import POSITIONS_PER_PAGE, ROLE, USER
+from grantscope.operators.inventory import ROLE, USER
 from grantscope.operators.pointers import current_pointers, parse_pointer
-from grantscope.operators.reports import (
-    FULL_REPORT_FILE,
-    POINTER_FILE,
-    SUMMARY_FILE,
-    line_entity_type,
-    pointer_json,
-    report_document,
-)
-from grantscope.primitives.joins import latest_per_key, stack
+from grantscope.operators.reports import line_entity_type, pointer_json, report_document
+from grantscope.primitives.joins import first_per_key, latest_per_key, stack
 from grantscope.primitives.planning import large
 from grantscope.sinks import documents
 
-# A full report with more principals than this is assembled from pieces of so many listing pages.
-LARGE_REPORT_PRINCIPALS = 20_000
-PAGES_PER_PIECE = 256
-
-
-def object_path(bucket: str, key: str) -> Column:
-    """Where an object lies under the publishing root, from its bucket and key columns."""
-    return F.concat(bucket, F.lit("/"), key)
+# A full report is rendered in pieces of at most so many principals, and read back in ranges of about so many.
+PRINCIPALS_PER_PIECE = 1024
+PRINCIPALS_PER_RANGE = 20_000
 
 
 def with_path(reports: DataFrame, key: str) -> DataFrame:
-    """The accounts that have a bucket, with the ``path`` of the object named in column ``key``."""
-    return reports.where("reports_bucket IS NOT NULL").withColumn("path", object_path("reports_bucket", key))
+    """The accounts that publish, with the ``path`` of the object named in column ``key``.
 
-
-def _principal_count() -> Column:
-    return F.col("total_roles_audited") + F.col("total_users_audited")
+    An account publishes if it has a bucket, and no account with a smaller id has the same bucket and name.
+    """
+    claims = reports.where("reports_bucket IS NOT NULL")
+    publishers = first_per_key(claims, ["reports_bucket", "account_name"], "account_id")
+    return publishers.withColumn("path", object_path("reports_bucket", key))
 
 
 def publish_reports(reports: DataFrame, records: DataFrame, root: str, archive: DataFrame | None = None) -> None:
@@ -49,25 +39,12 @@ def publish_reports(reports: DataFrame, records: DataFrame, root: str, archive:
 
 
 def write_full_report(
-    reports: DataFrame,
-    records: DataFrame,
-    root: str,
-    large_from: int = LARGE_REPORT_PRINCIPALS,
-    pages_per_piece: int = PAGES_PER_PIECE,
+    reports: DataFrame, records: DataFrame, root: str, principals_per_piece: int = PRINCIPALS_PER_PIECE
 ) -> int:
     """Write one ``full-report.json`` per account; returns how many."""
-
-    def parts_of(chosen: DataFrame) -> DataFrame:
-        lines = report_document(chosen, records, "path")
-        return lines.withColumns({"owner": F.col("account_id"), "part_no": F.struct("section", "list_pos")})
-
-    wanted = with_path(reports, "report_key")
-    is_large = _principal_count() > large_from
-    written = documents.write_document_parts(parts_of(wanted.where(~is_large)), root)
-    if not wanted.where(is_large).isEmpty():
-        piece = F.struct("section", floor_div(F.col("list_pos"), pages_per_piece * POSITIONS_PER_PAGE))
-        written += documents.write_large_documents(parts_of(wanted.where(is_large)).withColumn("piece", piece), root)
-    return written
+    lines = report_document(with_path(reports, "report_key"), records, "path")
+    piece = F.struct("section", floor_div(F.col("list_pos"), principals_per_piece))
+    return documents.write_document_lines(lines.withColumns({"piece": piece, "line_no": F.col("list_pos")}), root)
 
 
 def write_summary_report(reports: DataFrame, root: str) -> int:
@@ -99,38 +76,29 @@ def write_latest_pointer(reports: DataFrame, root: str, archive: DataFrame | Non
 
 
 def read_publication(reports: DataFrame, root: str) -> DataFrame:
-    """What the files under ``root`` really hold for each account's run, to verify a publication."""
+    """What the files under ``root`` really hold for each account's run, to verify a publication.
+
+    The contents are null for an account that has a bucket but left its keys to another account.
+    """
     keys = ["report_key", "summary_key", "pointer_key"]
-    named = ["account_id", "reports_bucket", *keys]
-    files = (
-        reports.where("reports_bucket IS NOT NULL")
-        .withColumn("key", F.explode(F.array(*keys)))
-        .withColumn("path", object_path("reports_bucket", "key"))
-    )
-    in_report, in_summary, in_pointer = (
-        F.col("path").endswith(f"/{file}") for file in (FULL_REPORT_FILE, SUMMARY_FILE, POINTER_FILE)
-    )
-    splits = floor_div(_principal_count(), LARGE_REPORT_PRINCIPALS) + 1
-    texts = stack(
-        [
-            documents.read_document_lines(files.where(in_report), root, splits),
-            documents.read_documents(files.where(~in_report), root),
-        ]
-    )
-    entity_type = F.when(in_report, line_entity_type(F.col("text")))
+    full_reports, summaries, pointers = (with_path(reports, key) for key in keys)
+    splits = floor_div(F.col("total_roles_audited") + F.col("total_users_audited"), PRINCIPALS_PER_RANGE) + 1
+    entity_type = line_entity_type(F.col("text"))
     total_unused = F.get_json_object("text", "$.summary.total_unused_service_permissions").cast("long")
-    contents = texts.withColumn("entity_type", entity_type).groupBy("path").agg(
-        F.count_if(F.col("entity_type") == ROLE).alias("role_count"),
-        F.count_if(F.col("entity_type") == USER).alias("user_count"),
-        F.max(F.when(in_summary, total_unused)).alias("total_unused"),
-        F.max(F.when(in_pointer, parse_pointer("text"))).alias("pointer"),
-    )
-    counts = ["role_count", "user_count", "total_unused"]
+    contents = [
+        documents.read_document_lines(full_reports, root, splits)
+        .groupBy("path")
+        .agg(F.count_if(entity_type == ROLE).alias("role_count"), F.count_if(entity_type == USER).alias("user_count")),
+        documents.read_documents(summaries, root).select("path", total_unused.alias("total_unused")),
+        documents.read_documents(pointers, root).select("path", parse_pointer("text").alias("pointer")),
+    ]
+    owners = stack(files.select("account_id", "path") for files in (full_reports, summaries, pointers))
+    named, counts = ["reports_bucket", *keys], ["role_count", "user_count", "total_unused"]
+    accounts = reports.where("reports_bucket IS NOT NULL").select("account_id", *named)
     return (
-        files.join(large(contents), "path", "left")
-        .groupBy(*named)
-        .agg(*(F.max(name).alias(name) for name in (*counts, "pointer")))
-        .selectExpr(
-            *named, *counts, "pointer.latest_report AS pointer_report", "pointer.generated_at AS pointer_generated_at"
-        )
+        stack([accounts, owners.join(large(stack(contents)), "path")])
+        .groupBy("account_id")
+        .agg(*(F.max(name).alias(name) for name in (*named, *counts, "pointer")))
+        .selectExpr("*", "pointer.latest_report AS pointer_report", "pointer.generated_at AS pointer_generated_at")
+        .drop("pointer")
     )

@@ -1,83 +1,59 @@
 """Folder trees of delivered log files and of published reports, read as the input tables.
 
-A glob such as ``AWSLogs/*/*/*/2026/05/31``, given as ``within``, spares listing a whole large tree.
-
-Spark does not list files of zero bytes, nor names that begin with ``_`` or ``.``. A log file that
-was emptied in place therefore shows as missing rather than modified.
+The executors list the tree, so no file is passed over for its name, size or age. A glob such as
+``AWSLogs/*/*/*/2026/05/31``, given as ``within``, spares listing the rest of a large tree.
 """
 
-import gzip
-import zlib
-from urllib.parse import urlsplit
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope import folders
+from grantscope.functions.object_paths import bucket_and_key
 from grantscope.operators import archive
-from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, delivered_records
-from grantscope.operators.reports import FULL_REPORT_FILE
-
-
-def _files(spark: SparkSession, root: str, within: str) -> DataFrame:
-    """Every file under ``<root>/<within>`` with its bytes and its ``relative_path`` from ``root``.
-
-    The path comes from the file's metadata, so that a filter on it skips files without opening them.
-    """
-    depth = urlsplit(folders.full_uri(spark, root)).path.rstrip("/").count("/")
-    encoded = F.regexp_replace("_metadata.file_path", rf"^[^:]+:(//[^/]*)?+(/[^/]+){{{depth}}}/", "")
-    relative = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    files = spark.read.load(f"{root}/{within}", "binaryFile", recursiveFileLookup=True)
-    return files.withColumn("relative_path", relative)
-
+from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, LOG_ROOT, Feed, delivered_records
+from grantscope.sources.listings import list_files, list_files_under, with_content
 
-def _gunzip(content: Column) -> Column:
-    """Null for a damaged archive, where Spark's own reader would fail the job or skip the file unseen."""
 
-    def unpack(packed: bytes) -> bytes | None:
-        try:
-            return gzip.decompress(packed)
-        except (OSError, EOFError, zlib.error):
-            return None
-
-    @F.pandas_udf("binary")
-    def gunzip(contents: pd.Series) -> pd.Series:
-        return contents.map(unpack, na_action="ignore")
-
-    return gunzip(content)
+def read_log_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
+    """The plain and gzip files under ``root`` as a ``log_files`` table."""
+    return as_log_files(list_files(spark, root, within), root)
 
 
-def read_log_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
-    """The plain and gzip files under ``root`` as a ``log_files`` table; paths lose their ``.gz``."""
-    packed, content = F.col("relative_path").endswith(".gz"), F.col("content")
-    return _files(spark, root, within).select(
-        F.regexp_replace("relative_path", r"\.gz\z", "").alias("file_path"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.when(~packed, content).otherwise(_gunzip(F.when(packed, content))).cast("string").alias("file_text"),
+def as_log_files(listing: DataFrame, root: str) -> DataFrame:
+    """Read the listed files. Paths lose their ``.gz``, and a damaged archive has a null text."""
+    return with_content(listing, root, inflate=True).select(
+        F.regexp_replace("path", r"\.gz\z", "").alias("file_path"),
+        F.col("modified_at").alias("delivered_at"),
+        F.col("content").cast("string").alias("file_text"),
     )
 
 
 def read_report_objects(spark: SparkSession, root: str, within: str = "") -> DataFrame:
     """The files under ``root``, which has a folder per bucket, as a ``report_objects`` table."""
-    return _files(spark, root, within).select(
-        F.xxhash64("relative_path").alias("version_id"),
-        F.substring_index("relative_path", "/", 1).alias("bucket_name"),
-        F.regexp_replace("relative_path", "^[^/]*/", "").alias("object_key"),
-        F.col("modificationTime").alias("created_at"),
-        F.col("length").alias("size_bytes"),
+    bucket, key = bucket_and_key(F.col("path"))
+    return with_content(list_files(spark, root, within), root).select(
+        F.xxhash64("path").alias("version_id"),
+        bucket.alias("bucket_name"),
+        key.alias("object_key"),
+        F.col("modified_at").alias("created_at"),
+        F.col("size").alias("size_bytes"),
         F.col("content").cast("string").alias("object_text"),
     )
 
 
 def scan_activity_log(spark: SparkSession, root: str, accounts: DataFrame) -> DataFrame:
     """The valid events delivered under ``root`` for registered accounts, each once."""
-    return delivered_records(read_log_files(spark, root), accounts, ACTIVITY_FEED)
+    return _scan_feed(root, accounts, ACTIVITY_FEED)
 
 
 def scan_config_items(spark: SparkSession, root: str, accounts: DataFrame) -> DataFrame:
     """The valid configuration items delivered under ``root`` for registered accounts, each once."""
-    return delivered_records(read_log_files(spark, root), accounts, CONFIG_FEED)
+    return _scan_feed(root, accounts, CONFIG_FEED)
+
+
+def _scan_feed(root: str, accounts: DataFrame, feed: Feed) -> DataFrame:
+    """Only the feed's own folder of each account is listed."""
+    prefixes = accounts.select(F.format_string(f"{LOG_ROOT}/%s/{feed.folder}", "account_id").alias("path"))
+    return delivered_records(as_log_files(list_files_under(prefixes, root), root), accounts, feed)
 
 
 def scan_report_archive(spark: SparkSession, root: str, kind: str = "summary") -> DataFrame:
@@ -87,4 +63,4 @@ def scan_report_archive(spark: SparkSession, root: str, kind: str = "summary") -
     objects = read_report_objects(spark, root)
     if kind == "summary":
         return archive.archived_summaries(objects)
-    return archive.service_details(archive.parse_reports(objects, FULL_REPORT_FILE))
+    return archive.service_details(archive.parse_full_reports(objects))

@@ -82,16 +82,16 @@ def ship_package(spark: SparkSession) -> None:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage and cut its lineage."""
-    with _measured(frame) as cached:
-        return cached.checkpoint()
+    with _measured(frame) as measured:
+        return measured.checkpoint()
 
 
 def checkpoint_counting(frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
     """:func:`checkpoint`, counting in the same pass all ``rows`` and those that meet each condition."""
     observation = Observation()
     counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    with _measured(frame) as cached:
-        saved = cached.observe(observation, F.count("*").alias("rows"), *counters).checkpoint()
+    with _measured(frame) as measured:
+        saved = measured.observe(observation, F.count("*").alias("rows"), *counters).checkpoint()
         return saved, observation.get
 
 
@@ -103,10 +103,17 @@ def _measured(frame: DataFrame) -> Iterator[DataFrame]:
     the estimate, and in a loop estimates multiply from step to step.
     """
     shared_folder(frame.sparkSession)
+    with cached(frame) as kept:
+        yield kept
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``frame`` only once for the outputs that the block writes. Lost parts are computed again."""
     # Lets a small result, such as a late step of a loop, shrink to a few partitions and files.
     with preferring(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        cached = frame.persist()
+        kept = frame.persist()
     try:
-        yield cached
+        yield kept
     finally:
-        cached.unpersist()
+        kept.unpersist()

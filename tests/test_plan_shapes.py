@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from grantscope.primitives.joins import join_skewed
+from grantscope.primitives.joins import join_skewed, possible_matches
 from grantscope.queries import audit, configuration, logs, permissions
 
 
@@ -43,6 +43,19 @@ def test_the_audit_cuts_rankings_before_the_shuffle_and_broadcasts_only_accounts
     assert len(re.findall(r"\) BroadcastExchange", plan)) == 1
 
 
+def test_the_audit_scans_the_responses_once(spark, sample_folder, capsys):
+    assert plan_of(audit.classified_access(spark, sample_folder), capsys).count("access_reports.parquet") == 1
+
+
+def test_stored_keys_are_thinned_before_any_shuffle_even_with_broadcasts_off(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    suspects = possible_matches(session.range(500_000), session.range(499_000, 550_000), ["id"], 51_000)
+    assert not re.search(r"hashpartitioning\((id|pmod)|SortMergeJoin", plan_of(suspects, capsys))
+    passed = {row.id for row in suspects.collect()}
+    assert passed >= set(range(499_000, 500_000)) and len(passed) < 2000
+
+
 def test_policy_text_is_parsed_once(spark, sample_folder, capsys):
     assert plan_of(permissions.granted_actions(spark, sample_folder), capsys).count("parseJson") == 1
 

@@ -1,15 +1,16 @@
 """Published files: their names, their content, their order, and what reruns and failures do."""
 
 import json
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PythonException
 
 from grantscope.plans.estate import Estate
 from grantscope.plans.report_buckets import repair_latest_pointers
-from grantscope.plans.unused_access import unused_access_audit
+from grantscope.plans.unused_access import publish_audit_reports, unused_access_audit
 from grantscope.queries import AUDIT_TIME, open_estate, sql
-from grantscope.sinks.documents import read_document_lines, write_documents
+from grantscope.sinks.documents import _put, read_document_lines, write_documents
 from grantscope.sinks.reports import publish_reports, write_full_report, write_latest_pointer
 from grantscope.sources.file_trees import read_report_objects, scan_report_archive
 from grantscope.sources.tables import Tables
@@ -114,12 +115,12 @@ def test_only_a_pointer_to_a_later_run_stays(reports_and_records, tmp_path, gene
     assert (load(pointer)["latest_report"] == "other") == stays
 
 
-def test_full_reports_hold_every_record_whether_or_not_built_from_pieces(spark, awkward_folder, tmp_path):
+def test_full_reports_hold_every_record_whatever_the_size_of_their_pieces(spark, awkward_folder, tmp_path):
     audit = open_estate(spark, awkward_folder).audit()
     records = checkpoint(audit.records)
     reports = checkpoint(audit.reports(records))
     write_full_report(reports, records, str(tmp_path / "whole"))
-    write_full_report(reports, records, str(tmp_path / "pieces"), large_from=3, pages_per_piece=1)
+    write_full_report(reports, records, str(tmp_path / "pieces"), principals_per_piece=2)
 
     expected = duckdb_result(awkward_folder, sql.statement("entity_audit_details") + " ORDER BY list_pos").to_pylist()
     for run in reports.where("reports_bucket IS NOT NULL").collect():
@@ -149,6 +150,30 @@ def test_a_name_cannot_lead_out_of_the_root(spark, tmp_path):
     assert files_under(tmp_path) == set()
 
 
+def test_unsafe_names_get_their_own_files_and_the_least_account_takes_a_shared_one(spark, tmp_path):
+    names = ["../../up", "a", "a/latest.json", "a//", "", "é" * 200, "a"]
+    accounts = [account(f"{number:012d}", account_name=name, reports_bucket="b") for number, name in enumerate(names)]
+    empty = dict.fromkeys(["role_pages", "user_pages", "access_reports", "report_objects"], [])
+    published = publish_audit_reports(estate_of(spark, accounts=accounts, **empty), str(tmp_path))
+
+    keys = [f"iam-audit-reports/{name}/2026-06-01_06-00-00/full-report.json" for name in names[:-1]]
+    found = [row[1:] for row in rows_of(published, "account_id", "role_count", "pointer_report")]
+    assert found == [*((0, key) for key in keys), (None, None)]
+    assert len(files_under(tmp_path / "buckets" / "b")) == len(files_under(tmp_path / "buckets")) == 3 * len(keys)
+    assert rows_of(scan_report_archive(spark, str(tmp_path / "buckets")), "account_id") == [
+        (f"{number:012d}",) for number in (1, 5)
+    ]
+
+
+def test_documents_are_offered_to_the_store_as_encrypted_json():
+    store = MagicMock()
+    _put(store, "bucket", "latest.json", [b"{}"], attempt=0)
+    assert store.open_output_stream.call_args.kwargs["metadata"] == {
+        "Content-Type": "application/json",
+        "x-amz-server-side-encryption": "AES256",
+    }
+
+
 def test_repair_rewrites_wrong_pointers_and_leaves_current_ones(spark, tmp_path):
     bucket = tmp_path / "buckets" / "reports"
     summary = json.dumps({"report_metadata": {"generated_at": "2026-05-25T06:00:00.250000Z"}}, indent=2)
