@@ -24,17 +24,20 @@ GUARD_KEYS = {
     "FEDERATED_SUBJECT": ".*:sub",
 }
 
+HOLDS, FAILS, UNKNOWN = "HOLDS", "FAILS", "UNKNOWN"
+
+_ACCOUNT_KEYS = ("aws:PrincipalAccount", "aws:SourceAccount")
 _MATCHING = r"^(ForAnyValue:)?((String|Arn)(Equals|EqualsIgnoreCase|Like)|IpAddress)$"
 _EXEMPTING = r"^((String|Arn)Not(Equals|EqualsIgnoreCase|Like)|NotIpAddress)(IfExists)?$"
 _MATCHES_ANYONE = r"^([*?]*\*[*?]*|.*/0)$"
 
 
 def clauses(condition_json: str) -> Column:
-    """A condition as a list of ``operator``, lower-case ``key`` and ``values``; empty without one."""
+    """A condition as a list of ``operator``, ``key`` and ``values``; empty without one."""
 
     def under(operator: Column) -> Column:
         def clause(entry: Column) -> Column:
-            key, values = F.lower(entry["key"]), js.texts_at(entry["value"])
+            key, values = entry["key"], js.texts_at(entry["value"])
             return F.struct(operator["key"].alias("operator"), key.alias("key"), values.alias("values"))
 
         return F.transform(F.map_entries(js.members_at(operator["value"])), clause)
@@ -53,6 +56,31 @@ def exemptions(clause_list: str) -> Column:
     return _guards(clause_list, _EXEMPTING)
 
 
+def other_clauses(clause_list: str) -> Column:
+    """The clauses of a ``Deny`` that are not among its :func:`exemptions`."""
+    return F.filter(clause_list, lambda clause: F.array_size(_guards(F.array(clause), _EXEMPTING)) == 0)
+
+
+def denial_state(clause_list: Column, account: Column) -> Column:
+    """Whether the condition of a ``Deny`` ``HOLDS`` for a caller from ``account``, ``FAILS``, or is ``UNKNOWN``.
+
+    Tests of the caller's account are decided; the public has no account and is in no list. A test of
+    the transport fails, since any caller can choose the other one.
+    """
+
+    def outcome(clause: Column) -> Column:
+        operator, on_account = clause["operator"], clause["key"].isin(*_ACCOUNT_KEYS)
+        listed = F.coalesce(F.array_contains(clause["values"], account), F.lit(False))
+        return (
+            F.when(on_account & (operator == "StringEquals"), listed)
+            .when(on_account & (operator == "StringNotEquals"), ~listed)
+            .when((operator == "Bool") & (clause["key"] == "aws:SecureTransport"), False)
+        )
+
+    holds = F.forall(clause_list, outcome)
+    return F.when(holds, HOLDS).when(~holds, FAILS).otherwise(UNKNOWN)
+
+
 def account_guard(names: Column) -> Column:
     """The guard that admits the accounts of these ids or ARNs; null if one names no single account."""
     accounts = F.transform(names, principal_account)
@@ -60,13 +88,14 @@ def account_guard(names: Column) -> Column:
     return F.when(F.forall(accounts, lambda account: account.isNotNull()), guard)
 
 
-def _guards(clause_list: str, operators: str) -> Column:
+def _guards(clause_list: Column | str, operators: str) -> Column:
     def narrows(clause: Column) -> Column:
         wide_open = F.exists(clause["values"], lambda value: value.rlike(_MATCHES_ANYONE))
         return clause["operator"].rlike(operators) & ~wide_open
 
     def guard(clause: Column) -> Column:
-        kind = F.coalesce(*(F.when(clause["key"].rlike(f"^({keys})$"), name) for name, keys in GUARD_KEYS.items()))
+        key = F.lower(clause["key"])
+        kind = F.coalesce(*(F.when(key.rlike(f"^({keys})$"), name) for name, keys in GUARD_KEYS.items()))
         other = F.struct(kind.alias("kind"), F.lit(None).cast("array<string>").alias("accounts"))
         return F.when(kind == ACCOUNT_GUARD, account_guard(clause["values"])).when(kind.isNotNull(), other)
 
@@ -77,7 +106,7 @@ def has_expired(clause_list: str, as_of: datetime) -> Column:
     """Whether the condition holds only before a time that has passed."""
 
     def passed(clause: Column) -> Column:
-        is_deadline = clause["operator"].startswith("DateLessThan") & (clause["key"] == "aws:currenttime")
+        is_deadline = clause["operator"].startswith("DateLessThan") & (F.lower(clause["key"]) == "aws:currenttime")
         return is_deadline & (F.array_max(F.transform(clause["values"], parse_iso)) < instant(as_of))
 
     return F.coalesce(F.exists(clause_list, passed), F.lit(False))

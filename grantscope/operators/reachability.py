@@ -15,14 +15,14 @@ from grantscope.functions.wildcards import covers, may_overlap
 from grantscope.operators import conditions
 from grantscope.operators.accounts import flag_registered, in_registered_accounts
 from grantscope.operators.configuration import ITEM_ORDER, RESOURCE, items_until
+from grantscope.operators.denials import FINDING, everyone, names_outsider
 from grantscope.operators.exposure import SHARING_POLICY_KINDS
 from grantscope.operators.resource_settings import BUCKET, with_settings
-from grantscope.operators.statements import STATEMENT, lower_case_actions, policy_statements
+from grantscope.operators.statements import lower_case_actions, policy_statements
 from grantscope.primitives.joins import join_skewed, latest_per_key, stack
 from grantscope.workspace import checkpoint
 
 _OWNER = ("account_id", "resource_arn")
-_FINDING = (*STATEMENT, "principal_type", "principal")
 
 
 def effective_exposure(policies: DataFrame, accounts: DataFrame, items: DataFrame, as_of: datetime) -> DataFrame:
@@ -38,7 +38,8 @@ def effective_exposure(policies: DataFrame, accounts: DataFrame, items: DataFram
     ``reachable`` is true for the last two, and ``effective_actions`` lists what is then left, short of
     the ``excepted_actions`` of a ``NotAction``. An ``Allow`` with ``NotPrincipal`` counts as public.
     ``recorded_deleted`` notes that the resource may be gone; as its policy still exists, that alone
-    dismisses nothing.
+    dismisses nothing. ``unevaluated_denial`` warns that a ``Deny`` covers one of the remaining
+    actions under a condition that could not be decided, so the verdict may be too open.
     """
     sharing = in_registered_accounts(policies.where(F.col("policy_kind").isin(*SHARING_POLICY_KINDS)), accounts)
     statements = checkpoint(
@@ -47,7 +48,7 @@ def effective_exposure(policies: DataFrame, accounts: DataFrame, items: DataFram
         .withColumns({"actions": lower_case_actions(), "clauses": conditions.clauses("condition_json")})
     )
     grants = checkpoint(_outside_grants(statements, as_of))
-    weighed = grants.join(_after_denials(grants, _denials(statements)), list(_FINDING), "left")
+    weighed = grants.join(_after_denials(grants, _denials(statements)), list(FINDING), "left")
     weighed = join_skewed(weighed, _resource_states(grants, items, as_of), _OWNER, "left")
 
     guards = F.sort_array(F.array_union("requirements.kind", F.coalesce("denial_guards", F.array())))
@@ -61,7 +62,7 @@ def effective_exposure(policies: DataFrame, accounts: DataFrame, items: DataFram
     )
     reachable = verdict.isin("GUARDED", "OPEN")
     return flag_registered(weighed, accounts, "principal_account", "in_organization").select(
-        *_FINDING,
+        *FINDING,
         *_OWNER,
         "principal_account",
         "is_public",
@@ -73,6 +74,7 @@ def effective_exposure(policies: DataFrame, accounts: DataFrame, items: DataFram
         F.when(reachable, F.col("undenied")).otherwise(F.array()).alias("effective_actions"),
         "excepted_actions",
         F.isnotnull("deleted").alias("recorded_deleted"),
+        (reachable & F.col("unevaluated").eqNullSafe(True)).alias("unevaluated_denial"),
     )
 
 
@@ -89,8 +91,7 @@ def _outside_grants(statements: DataFrame, as_of: datetime) -> DataFrame:
     def widened(listed: Column, negation_applies: Column, everything: Column) -> Column:
         return F.when(negation_applies, F.array_union(listed, F.array(everything))).otherwise(listed)
 
-    anyone = F.expr("named_struct('principal_type', 'AWS', 'principal', '*')")
-    principals = widened(F.col("principals"), ~F.array_contains("not_principals.principal", "*"), anyone)
+    principals = widened(F.col("principals"), ~F.array_contains("not_principals.principal", "*"), everyone())
     # Within the policy of one resource, "everything" is the actions of its service on it and inside it.
     service = F.expr("if(policy_kind = 'trust', 'sts', nullif(split_part(resource_arn, ':', 3), ''))")
     all_actions = F.concat_ws(":", F.lower(service), F.lit("*"))
@@ -104,7 +105,7 @@ def _outside_grants(statements: DataFrame, as_of: datetime) -> DataFrame:
         statements.where("effect = 'Allow'")
         .select("*", F.inline(principals))
         .select(
-            *_FINDING,
+            *FINDING,
             *_OWNER,
             "clauses",
             principal_account(F.col("principal")).alias("principal_account"),
@@ -122,62 +123,72 @@ def _outside_grants(statements: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _denials(statements: DataFrame) -> DataFrame:
-    """The distinct ``Deny`` rules per resource and ``target`` that leave at most one way of escape."""
+    """The distinct ``Deny`` rules per resource and ``target``, which is a principal, an account or ``*``."""
 
     def target(principal: Column) -> Column:
         return F.when(names_whole_account(principal), principal_account(principal)).otherwise(principal)
 
-    negated = F.isnotnull("not_principals")
-    escapes = F.array_size("clauses") + negated.cast("int")
-    exemption = F.when(negated, conditions.account_guard(F.col("not_principals.principal"))).otherwise(
-        F.get(conditions.exemptions("clauses"), 0)
-    )
-    targets = F.when(negated, F.lit(["*"])).otherwise(F.transform("principals.principal", target))
-    resources = F.when(F.col("policy_kind") == "trust", F.lit(["*"])).otherwise(F.col("resources"))
+    targets = F.when(F.isnotnull("not_principals"), F.lit(["*"])).otherwise(F.transform("principals.principal", target))
+    spared_identities = F.filter("not_principals", lambda spared: spared["principal_type"] != "Service")
+    whole_role = (F.col("policy_kind") == "trust") & F.isnull("not_resources")
     return (
         statements.where("effect = 'Deny'")
-        .withColumn("exemption", exemption)
-        .where((escapes == 0) | ((escapes == 1) & F.isnotnull("exemption")))
         .select(
             *_OWNER,
-            "exemption",
+            conditions.exemptions("clauses").alias("exemptions"),
+            conditions.other_clauses("clauses").alias("tests"),
+            F.col("not_principals").alias("spared_principals"),
+            conditions.account_guard(spared_identities["principal"]).alias("spared_accounts"),
             F.col("actions").alias("denied_actions"),
             F.expr("transform(not_actions, action -> lower(action)) AS spared_actions"),
-            resources.alias("denied_resources"),
-            F.explode(targets).alias("target"),
+            F.when(whole_role, F.lit(["*"])).otherwise(F.col("resources")).alias("denied_resources"),
+            F.col("not_resources").alias("spared_resources"),
+            targets.alias("target"),
         )
+        .withColumn("target", F.explode("target"))
         .distinct()
     )
 
 
 def _after_denials(grants: DataFrame, denials: DataFrame) -> DataFrame:
-    """Per finding: the ``undenied`` actions, and the ``denial_guards`` if each of those has one."""
+    """Per finding: the ``undenied`` actions, ``denial_guards`` if each of those has one, and ``unevaluated``."""
 
-    def any_covers(patterns: str, value: Column) -> Column:
-        return F.exists(patterns, lambda pattern: covers(pattern, value))
+    def within(denied: str, spared: str, value: Column) -> Column:
+        listed = F.exists(denied, lambda pattern: covers(pattern, value))
+        return listed | ~F.exists(spared, lambda pattern: may_overlap(pattern, value))
 
-    action = F.col("action")
-    not_spared = ~F.exists("spared_actions", lambda spared: may_overlap(spared, action))
-    hits = (any_covers("denied_actions", action) | not_spared) & F.forall(
-        "resources", lambda resource: any_covers("denied_resources", resource)
+    state = conditions.denial_state(F.col("tests"), F.col("principal_account"))
+    hits = (
+        within("denied_actions", "spared_actions", F.col("action"))
+        & F.forall("resources", lambda resource: within("denied_resources", "spared_resources", resource))
+        & ~F.coalesce(names_outsider("spared_principals"), F.lit(False))
+    )
+    applies = hits & (state == conditions.HOLDS)
+    # A NotPrincipal that spares single identities leaves a way in for a grant to their account, or to all.
+    many = F.col("is_public") | names_whole_account(F.col("principal"))
+    spares_some = F.isnotnull("spared_principals") & many & ~_shuts_out(F.col("spared_accounts"))
+    ways_in = F.array_append(
+        F.filter("exemptions", lambda guard: ~_shuts_out(guard))["kind"], F.when(spares_some, conditions.ACCOUNT_GUARD)
     )
-    inescapable = F.isnull("exemption") | _shuts_out(F.col("exemption"))
     requests = grants.withColumn("action", F.explode("actions")).withColumn(
         "target", F.expr("explode(array_distinct(array('*', principal, coalesce(principal_account, '*'))))")
     )
     return (
         join_skewed(requests, denials, [*_OWNER, "target"], "left")
-        .groupBy(*_FINDING, "action")
+        .withColumn("way_in", F.array_min(ways_in))
+        .groupBy(*FINDING, "action")
         .agg(
-            (F.count_if(hits & inescapable) == 0).alias("undenied"),
-            F.min(F.when(hits, F.col("exemption.kind"))).alias("guard"),
+            (F.count_if(applies & F.isnull("way_in")) == 0).alias("undenied"),
+            F.min(F.when(applies, F.col("way_in"))).alias("guard"),
+            F.bool_or(hits & (state == conditions.UNKNOWN)).alias("unevaluated"),
         )
-        .groupBy(*_FINDING)
+        .groupBy(*FINDING)
         .agg(
             F.expr("sort_array(collect_set(if(undenied, action, NULL)))").alias("undenied"),
             F.expr(
                 "if(bool_and(guard IS NOT NULL OR NOT undenied), collect_set(if(undenied, guard, NULL)), NULL)"
             ).alias("denial_guards"),
+            F.expr("bool_or(undenied AND unevaluated) AS unevaluated"),
         )
     )
 

@@ -41,6 +41,8 @@ def negating(statement, key, value):
     return {**{name: field for name, field in statement.items() if name != key}, f"Not{key}": value}
 
 
+COLLEAGUE = arn("role/colleague", OUTSIDER)
+NOT_HOME = when(DENY, "StringNotEquals", "aws:PrincipalAccount", HOME)
 EXPOSURE_CASES = {
     "plainly public": ("OPEN", [PUBLIC]),
     "own account only": ("CONDITION_EXCLUDES", [when(PUBLIC, "StringEquals", "aws:SourceAccount", HOME)]),
@@ -61,6 +63,15 @@ EXPOSURE_CASES = {
     "denied off the network": ("GUARDED", [PUBLIC, when(DENY, "NotIpAddress", "aws:SourceIp", "192.0.2.0/24")]),
     "denied but for the owner": ("DENIED", [SHARED, negating(DENY, "Principal", {"AWS": HOME})]),
     "denied but for other actions": ("DENIED", [SHARED, negating(DENY, "Action", "s3:List*")]),
+    "denied but for another resource": ("DENIED", [SHARED, negating(DENY, "Resource", "elsewhere/*")]),
+    "denied but for its folder": ("OPEN", [SHARED, negating(DENY, "Resource", "denied but for its folder/x/*")]),
+    "denied but for a colleague": ("DENIED", [SHARED, negating(DENY, "Principal", {"AWS": COLLEAGUE})]),
+    "denied but for itself": ("OPEN", [SHARED, negating(DENY, "Principal", SHARED["Principal"])]),
+    "denied but for one outside role": ("GUARDED", [PUBLIC, negating(DENY, "Principal", {"AWS": COLLEAGUE})]),
+    "denied by two exemptions": ("DENIED", [SHARED, when(NOT_HOME, "ArnNotLike", "aws:PrincipalArn", arn("role/*"))]),
+    "denied by two tests": ("DENIED", [SHARED, when(NOT_HOME, "StringEquals", "aws:SourceAccount", OUTSIDER)]),
+    "one of two tests fails": ("OPEN", [SHARED, when(NOT_HOME, "StringEquals", "aws:SourceAccount", SIBLING)]),
+    "one of two tests unknown": ("OPEN", [SHARED, when(NOT_HOME, "StringEquals", "aws:PrincipalTag/team", "x")]),
     "writes denied": ("OPEN", [SHARED, negating(DENY, "Action", "s3:Get*")]),
     "all but one account": ("OPEN", [negating(PUBLIC, "Principal", {"AWS": SIBLING})]),
     "no action left": ("GRANTS_NOTHING", [negating(PUBLIC, "Action", "*")]),
@@ -99,6 +110,7 @@ def test_exposure_names_its_guards_and_remaining_actions(exposures):
     assert by_resource["role"].guards == ["SHARED_SECRET"]
     assert by_resource["all but one account"].is_public and by_resource["all but one account"].negated
     assert [row.resource_arn for row in exposures if row.recorded_deleted] == ["deleted bucket"]
+    assert [row.resource_arn for row in exposures if row.unevaluated_denial] == ["one of two tests unknown"]
     assert all(row.reachable == bool(row.effective_actions) for row in exposures)
 
 
@@ -139,6 +151,13 @@ def test_scan_takes_a_scope_and_a_rerun_replaces_its_output(spark, tmp_path):
         policy_review.external_access_scan(estate, str(tmp_path), "account")
 
 
+def test_a_repeated_key_hides_no_finding_in_a_session_with_default_settings(spark):
+    text = '{"Version": "1", "Version": "2", "Statement": {"Effect": "Deny", "Principal": "*", "Effect": "Allow"}}'
+    public = policy("bucket", kind="resource", policy_text=text)
+    findings = estate_of(spark.newSession(), policies=[public], accounts=[account()]).findings()
+    assert rows_of(findings, "resource_arn", "is_public") == [("bucket", True)]
+
+
 def test_an_exposure_is_tracked_from_new_to_resolved(spark, tmp_path):
     def merge(days, *policies):
         estate = estate_of(spark, ago(days=days), policies=list(policies), accounts=[account()], analyzer_findings=[])
