@@ -14,6 +14,7 @@ from grantscope.operators.exposure import ACCOUNT_SCOPE, SCOPES
 from grantscope.operators.retention import RetentionLimits
 from grantscope.plans import (
     conformance,
+    delivered,
     live_tables,
     log_audit,
     log_store,
@@ -26,8 +27,10 @@ from grantscope.plans.estate import Estate
 from grantscope.queries.index import QUERIES
 from grantscope.session import build_session
 from grantscope.sinks.tables import write_table
-from grantscope.sources import file_trees
+from grantscope.sources import exports, file_trees
+from grantscope.sources.listings import lies_within
 from grantscope.sources.tables import Tables
+from grantscope.streaming.central_store import LogTree
 from grantscope.streaming.job import StreamJob
 
 
@@ -51,9 +54,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "audit-on-demand": unused_access.on_demand_audit,
     "report-documents": unused_access.write_report_documents,
     "audit-from-logs": log_audit.incremental_audit,
+    "audit-deliveries": delivered.delivered_log_audit,
     "backfill": log_audit.backfill_audit_history,
     "publish": unused_access.publish_audit_reports,
     "conformance": conformance.run_conformance_pack,
+    "conformance-deliveries": delivered.delivered_config_conformance,
     "config-intervals": conformance.write_config_intervals,
     "parse-policies": policy_review.write_policy_statements,
     "least-privilege": policy_review.propose_least_privilege,
@@ -65,11 +70,19 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "validate-logs": log_store.validate_log_files,
     "load-summaries": report_buckets.load_archived_summaries,
     "load-reports": report_buckets.load_archived_details,
+    "verify-reports": report_buckets.verify_report_archive,
     "repair-pointers": report_buckets.repair_latest_pointers,
     "plan-lifecycle": report_buckets.plan_bucket_lifecycle,
     "stream": run_stream,
     "query": run_query,
 }
+# These jobs list the log tree themselves, to read only its new files.
+DELIVERY_JOBS = ("audit-deliveries", "conformance-deliveries")
+EXPORTS = {
+    "role_pages": exports.scan_roles,
+    "user_pages": exports.scan_users,
+    "access_reports": exports.scan_access_reports,
+}
 STREAMS: dict[str, Callable[[Estate, str], StreamJob]] = {
     "last-activity": live_tables.last_activity,
     "daily-usage": live_tables.daily_usage,
@@ -96,6 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--log-tree", help="folder of delivered log files, read in place of the log_files table")
     common.add_argument("--report-tree", help="folder of report buckets, read in place of the report_objects table")
     common.add_argument("--within", default="", help="glob that narrows either tree, such as one day's folders")
+    for table in EXPORTS:
+        flag = f"--raw-{table.replace('_', '-')}"
+        common.add_argument(flag, dest=table, metavar="PATH", help=f"API responses, read in place of the {table} table")
     common.set_defaults(options=lambda arguments: {})
 
     parser = argparse.ArgumentParser(prog="grantscope", description=__doc__)
@@ -106,6 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     }
     for name in ("audit", "audit-on-demand", "report-documents"):
         _add_request_options(commands[name])
+    for name in DELIVERY_JOBS:
+        commands[name].set_defaults(options=_delivered_files)
     _add_rule_options(commands["conformance"])
     _add_scope_option(commands["scan-exposure"])
     _add_retention_options(commands["plan-lifecycle"])
@@ -162,13 +180,20 @@ def _add_query_options(command: argparse.ArgumentParser) -> None:
     command.set_defaults(options=lambda arguments: {"name": arguments.name, "folder": arguments.input})
 
 
+def _delivered_files(arguments: argparse.Namespace) -> dict[str, LogTree]:
+    return {"files": LogTree(arguments.log_tree, arguments.within)} if arguments.log_tree else {}
+
+
 def _open_tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
-    trees = {}
-    if arguments.log_tree:
-        trees["log_files"] = file_trees.read_log_files(spark, arguments.log_tree, arguments.within)
+    given = {table: scan(spark, path) for table, scan in EXPORTS.items() if (path := getattr(arguments, table))}
+    if arguments.log_tree and arguments.job not in DELIVERY_JOBS:
+        given["log_files"] = file_trees.read_log_files(spark, arguments.log_tree, arguments.within)
+    if arguments.log_tree and arguments.job == "validate-logs":
+        manifest = Tables(spark, arguments.input, arguments.format).log_manifest
+        given["log_manifest"] = manifest.where(lies_within(manifest.file_path, arguments.within.removesuffix(".gz")))
     if arguments.report_tree:
-        trees["report_objects"] = file_trees.read_report_objects(spark, arguments.report_tree, arguments.within)
-    return Tables(spark, arguments.input, arguments.format, **trees)
+        given["report_objects"] = file_trees.read_report_objects(spark, arguments.report_tree, arguments.within)
+    return Tables(spark, arguments.input, arguments.format, **given)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -208,6 +208,16 @@ def evaluate_rules(
     )
 
 
+def evaluation_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every evaluation of either side with its ``old_compliance`` and ``new_compliance``, null where it has none."""
+    key = ["account_id", "rule_name", "resource_id"]
+    return (
+        old.selectExpr(*key, "compliance AS old_compliance")
+        .join(new.selectExpr(*key, "compliance AS new_compliance"), key, "full")
+        .withColumn("changed", ~F.equal_null("old_compliance", "new_compliance"))
+    )
+
+
 def conformance_pack(evaluations: DataFrame, accounts: DataFrame, name: str = PACK_NAME) -> DataFrame:
     """Counts and a ``verdict`` per account for each rule, and under ``name`` for the whole pack.
 

@@ -14,6 +14,7 @@ from grantscope.primitives.planning import computed_once
 
 # Delivered files lie under <root>/<account id>/<feed folder>/.
 LOG_ROOT = "AWSLogs"
+MISPLACED = "outside the prefixes of registered accounts"
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def parse_deliveries(files: DataFrame, accounts: DataFrame, feed: Feed) -> DataF
         .transform(computed_once, "records", js.list_at("document", f"$.{feed.list_key}"))
     )
     file_reason = F.coalesce(
-        F.when(~expected, "outside the prefixes of registered accounts"),
+        F.when(~expected, MISPLACED),
         js.unreadable_reason("file_text"),
         F.when(F.isnull("records"), f"no {feed.list_key} list"),
     )
@@ -122,6 +123,12 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_files(rejected: DataFrame) -> DataFrame:
+    """Per registered account, how many of the :func:`rejected_records` are whole files under its own prefix."""
+    files = rejected.where((F.col("position") == -1) & (F.col("reason") != MISPLACED))
+    return files.groupBy(path_account().alias("account_id")).agg(F.count("*").alias("unreadable_files"))
+
+
 def merge_report(log: DataFrame) -> DataFrame:
     """Per account and day of the central log: the events it began with and those that files added."""
     return log.groupBy("account_id", "event_date").agg(

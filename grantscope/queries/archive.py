@@ -21,6 +21,11 @@ def archived_service_details(spark: SparkSession, folder: str) -> DataFrame:
     return report_buckets.load_archived_details(open_estate(spark, folder), scratch_folder(spark))
 
 
+def verify_report_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each published full report, recounted, agrees with the summary beside it."""
+    return report_buckets.verify_report_archive(open_estate(spark, folder), scratch_folder(spark))
+
+
 def latest_report_per_account(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's newest published run."""
     return archive.latest_report(archive.archived_summaries(Tables(spark, folder).report_objects))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantscope.operators import compliance, configuration
 from grantscope.operators.buckets import bucket_baseline
-from grantscope.plans import conformance
+from grantscope.operators.identities import reconcile_identities
+from grantscope.plans import conformance, delivered
 from grantscope.queries import AUDIT_TIME, open_estate
 from grantscope.sources.tables import Tables
 from grantscope.workspace import scratch_folder
@@ -22,6 +23,11 @@ def conformance_pack_run(spark: SparkSession, folder: str, as_of: datetime = AUD
     return conformance.run_conformance_pack(open_estate(spark, folder, as_of), scratch_folder(spark))
 
 
+def delivered_config_conformance(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """Every rule evaluation before and after the delivered configuration files are merged in."""
+    return delivered.delivered_config_conformance(open_estate(spark, folder, as_of), scratch_folder(spark))
+
+
 def rule_password_policy(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Whether each account has a password policy, and whether it is a strict one."""
     estate = open_estate(spark, folder, as_of)
@@ -72,3 +78,10 @@ def config_change_attribution(spark: SparkSession, folder: str) -> DataFrame:
 def noncompliance_episodes(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """When each account or user broke a rule, and for how long."""
     return compliance.noncompliance_episodes(Tables(spark, folder).config_items, as_of)
+
+
+def identity_reconciliation(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """Identities that the listings or the recorder miss, or that act after their deletion."""
+    estate = open_estate(spark, folder, as_of)
+    tables = estate.tables
+    return reconcile_identities(estate.principals, tables.config_items, tables.activity_log, tables.accounts, as_of)

@@ -1,14 +1,15 @@
 """What identity policies grant, and how that compares with the activity log."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.operators import actions, duplicates, least_privilege, usage
+from grantscope.functions.times import in_utc
+from grantscope.operators import actions, backtest, duplicates, least_privilege, resource_access, statements, usage
 from grantscope.operators.access import GRANT
-from grantscope.plans import log_audit, policy_review
+from grantscope.plans import delivered, log_audit, policy_review
 from grantscope.queries import AUDIT_TIME, open_estate
-from grantscope.workspace import scratch_folder
+from grantscope.workspace import checkpoint, scratch_folder
 
 
 def policy_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +60,11 @@ def incremental_audit(spark: SparkSession, folder: str, as_of: datetime = AUDIT_
     return log_audit.incremental_audit(open_estate(spark, folder, as_of), scratch_folder(spark))
 
 
+def delivered_log_audit(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """The published audit by the activity log and all delivered files, and what those files changed."""
+    return delivered.delivered_log_audit(open_estate(spark, folder, as_of), scratch_folder(spark))
+
+
 def weekly_audit_backfill(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """The log-based audit replayed for each of the last 26 weeks."""
     return log_audit.backfill_audit_history(open_estate(spark, folder, as_of), scratch_folder(spark))
@@ -96,3 +102,21 @@ def activity_without_grant(spark: SparkSession, folder: str, as_of: datetime = A
     own = usage.by_principal(estate.granted_services).select(*GRANT)
     known = own.unionByName(estate.inherited_services.select(*GRANT))
     return usage.activity_without_grant(estate.tables.activity_log, estate.audited, known, estate.statements, as_of)
+
+
+def revocation_backtest(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME, days: int = 90) -> DataFrame:
+    """The calls that would have been refused had idle actions been revoked 90 days ago."""
+    estate = open_estate(spark, folder, as_of)
+    catalog, then = estate.tables.service_catalog, in_utc(as_of) - timedelta(days=days)
+    granted = actions.granted_masks(estate.statements, catalog)
+    return backtest.revocation_backtest(granted, estate.audited, estate.tables.activity_log, catalog, then, as_of)
+
+
+def resource_access_review(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """How many principals may act on each resource at each access level, and how many do."""
+    estate = open_estate(spark, folder, as_of)
+    tables, rules = estate.tables, statements.policy_statements(estate.policies, with_negations=True)
+    current = checkpoint(estate.current_config)
+    return resource_access.resource_access_review(
+        current, estate.audited, rules, tables.activity_log, tables.service_catalog, tables.accounts, as_of
+    )

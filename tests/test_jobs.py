@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from grantscope import cli, workspace
+from grantscope import cli, folders, workspace
 from grantscope.operators.retention import RetentionLimits
 from grantscope.plans.log_audit import backfill_audit_history
 from grantscope.queries.index import QUERIES
@@ -127,6 +127,31 @@ def test_a_rerun_replaces_a_partition_only_on_success_and_deletes_nothing(spark,
     assert rows_of(spark.read.parquet(f"{tmp_path}/table/_replaced/*/*"), "value") == [("first",)]
 
 
+def test_a_rerun_that_stopped_between_its_moves_is_completed_by_the_next_write(spark, tmp_path, monkeypatch):
+    def write(value, days):
+        write_table(spark.range(value, value + 1), str(tmp_path), "table", ago(days=days))
+
+    def stop_before_the_last_move(spark, source, target, rename=folders.rename):
+        if "/_ready/" in source:
+            raise OSError("stopped on purpose")
+        rename(spark, source, target)
+
+    write(1, days=7)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(folders, "rename", stop_before_the_last_move)
+        write(2, days=7)
+    write(3, days=0)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/table"), "id") == [(2,), (3,)]
+
+
+def test_staged_tables_are_removed_with_their_block_and_nothing_else_is(spark):
+    lasting = workspace.stage(spark.range(3))
+    with workspace.staging(spark) as keep:
+        [file] = keep(spark.range(1).coalesce(1)).inputFiles()
+        assert spark.conf.get("spark.checkpoint.dir") in file and folders.exists(spark, file)
+    assert not folders.exists(spark, file) and lasting.count() == 3
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.scratch_folder(spark)
 

@@ -3,10 +3,14 @@
 import gzip
 import hashlib
 import json
+import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from grantscope.operators.integrity import validate_log_files
+from grantscope import cli
+from grantscope.operators import archive
 from grantscope.plans import log_store, report_buckets
 from grantscope.plans.estate import Estate
 from grantscope.queries import AUDIT_TIME
@@ -18,6 +22,7 @@ from tests.builders import (
     account,
     ago,
     config_item,
+    deliver,
     estate_of,
     event,
     frame,
@@ -66,6 +71,12 @@ def test_raw_exports_feed_the_audit(spark, tmp_path):
         (HOME, "kim", None, None, None),
     ]
 
+    files = {"role-pages": "roles", "user-pages": "users", "access-reports": "jobs"}
+    raw = [f"--raw-{table}={tmp_path}/{name}.json" for table, name in files.items()]
+    cli.main(["audit", f"--input={tmp_path}", "--format=json", f"--output={tmp_path}/out", *raw])
+    reports = spark.read.parquet(f"{tmp_path}/out/account_reports")
+    assert rows_of(reports, "total_roles_audited", "total_users_audited", "never_accessed_permissions") == [(1, 1, 1)]
+
 
 def test_a_malformed_export_line_stops_the_job(spark, tmp_path):
     (tmp_path / "roles.json").write_text('{"account_id": "000000000001", "Roles": [{"RoleN')
@@ -73,45 +84,98 @@ def test_a_malformed_export_line_stops_the_job(spark, tmp_path):
         exports.scan_roles(spark, str(tmp_path / "roles.json")).collect()
 
 
-def test_a_tree_of_plain_and_gzip_files_reads_like_the_table(spark, tmp_path):
-    root, prefix = tmp_path / "log störe+", f"AWSLogs/{HOME}/CloudTrail"
-    contents = {
-        "a b%20+.json": records(1).encode(),
-        "packed.json.gz": gzip.compress(records(2).encode()),
-        "empty.json": b"",
+@pytest.fixture
+def log_tree(tmp_path):
+    """A tree of files with awkward names and contents, and the rows of the table that it stands for."""
+    root = tmp_path / "log störe+"
+    texts = {"a b%20+:.json": records(1), "empty.json": "", "_b.json": records(4), ".x/_y/.planted.json": records(5)}
+    contents = {name: text.encode() for name, text in texts.items()} | {
+        "r/2026/05/01/deep/er/packed.json.gz": gzip.compress(records(2).encode()),
         "torn.json.gz": gzip.compress(records(3).encode())[:-12],
     }
-    (root / prefix).mkdir(parents=True)
     for name, content in contents.items():
-        (root / prefix / name).write_bytes(content)
+        path = root / log_file(name, None)["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+        os.utime(path, (0, ago(days=1).timestamp()))
+    texts |= {"r/2026/05/01/deep/er/packed.json": records(2), "torn.json": None}
+    return str(root), [log_file(name, text) for name, text in texts.items()]
+
+
+def test_a_tree_of_plain_and_gzip_files_reads_like_the_table(spark, log_tree):
+    root, files = log_tree
+    assert rows_of(file_trees.read_log_files(spark, root)) == rows_of(frame(spark, "log_files", files))
+    events = file_trees.scan_activity_log(spark, root, frame(spark, "accounts", [account(), account(OUTSIDER)]))
+    assert rows_of(events, "event_id", "account_id") == [(1, HOME), (2, HOME), (4, HOME), (5, HOME)]
+
+
+def test_validating_a_tree_sees_emptied_and_planted_files_within_the_glob(spark, log_tree, tmp_path):
+    def statuses(*options):
+        places = [f"--input={tmp_path}", f"--output={tmp_path}/out"]
+        cli.main(["validate-logs", *places, "--as-of=2026-06-01T06:00Z", *options])
+        found = spark.read.parquet(f"{tmp_path}/out/log_file_statuses")
+        return dict(found.selectExpr("substring_index(file_path, '/', -1)", "status").collect())
+
+    root, files = log_tree
+    listed = [*(file for file in files if "planted" not in file["file_path"]), log_file("gone.json", "x", OUTSIDER)]
+    hashes = [hashlib.sha256((file["file_text"] or "what it held").encode()).hexdigest() for file in listed]
+    deliver(tmp_path, "log_manifest", [{**file, "sha256": digest} for file, digest in zip(listed, hashes)])
+    assert statuses(f"--log-tree={root}") == {
+        **dict.fromkeys(["a b%20+:.json", "_b.json", "packed.json"], "VALID"),
+        **dict.fromkeys(["torn.json", "gone.json"], "MISSING"),
+        "empty.json": "MODIFIED",
+        ".planted.json": "UNLISTED",
+    }
+    assert statuses(f"--log-tree={root}", "--within=AWSLogs/*/{Config,CloudTrail}/?/2026") == {"packed.json": "VALID"}
 
-    events = file_trees.scan_activity_log(spark, str(root), frame(spark, "accounts", [account()]))
-    assert rows_of(events, "event_id", "account_id", "file_path") == [
-        (1, HOME, f"{prefix}/a b%20+.json"),
-        (2, HOME, f"{prefix}/packed.json"),
-    ]
-    listed = [
-        {"file_path": f"{prefix}/{name}.json", "sha256": hashlib.sha256(records(number).encode()).hexdigest()}
-        for name, number in (("packed", 2), ("torn", 3), ("empty", 4))
-    ]
-    files = file_trees.read_log_files(spark, str(root), within="AWSLogs/*/CloudTrail")
-    statuses = rows_of(validate_log_files(files, frame(spark, "log_manifest", listed)), "file_path", "status")
-    assert [status for _, status in statuses] == ["UNLISTED", "MISSING", "VALID", "MISSING"]
+
+def test_configuration_items_are_scanned_from_their_own_folders(spark, tmp_path):
+    item = {"resource_type": "Queue", "item_seq": 1, "captured_at": "2026-05-01T00:00Z", "deleted": False}
+    for folder in (f"{HOME}/Config", f"{HOME}/CloudTrail", f"{OUTSIDER}/Config"):
+        (tmp_path / "AWSLogs" / folder).mkdir(parents=True)
+        text = json.dumps({"configurationItems": [{**item, "resource_id": folder}]})
+        (tmp_path / "AWSLogs" / folder / "a.json").write_text(text)
+    items = file_trees.scan_config_items(spark, str(tmp_path), frame(spark, "accounts", [account()]))
+    assert rows_of(items, "resource_id", "captured_at") == [(f"{HOME}/Config", ago(days=31, hours=6))]
 
 
 def test_reading_summaries_does_not_open_full_reports(spark, tmp_path):
-    run = tmp_path / "bucket" / "iam-audit-reports" / "zürich 100%" / "stamp"
+    run = tmp_path / "bucket" / "iam-audit-reports" / "_zürich 100%" / "stamp"
     run.mkdir(parents=True)
     metadata = {"account_id": HOME, "generated_at": "2026-05-01T00:00:00Z"}
     (run / "summary.json").write_text(json.dumps({"report_metadata": metadata}, indent=2))
-    (run / "full-report.json").write_text(" " * 2000)
-    session = spark.newSession()
-    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
-    assert rows_of(file_trees.scan_report_archive(session, str(tmp_path)), "account_id", "object_key") == [
-        (HOME, "iam-audit-reports/zürich 100%/stamp/summary.json")
+    (run / "full-report.json").touch()
+    objects = file_trees.read_report_objects(spark, str(tmp_path))
+    (run / "full-report.json").unlink()
+    assert objects.count() == 2
+    assert rows_of(archive.archived_summaries(objects), "account_id", "object_key") == [
+        (HOME, "iam-audit-reports/_zürich 100%/stamp/summary.json")
     ]
 
 
+def test_a_full_report_is_read_per_entity_in_any_layout_but_not_when_cut_off(spark):
+    entities = [{"entity_arn": str(number), "used_services": [{"service_namespace": "s3"}]} for number in range(200)]
+    document = {"user_details": entities, "report_metadata": {"account_id": HOME, "generated_at": "2026-05-01T00:00Z"}}
+    texts = {"compact": json.dumps(document), "indented": json.dumps(document, indent=2)}
+    texts["cut off"] = texts["compact"][:-1]
+    objects = [report_object(f"iam-audit-reports/a/{name}/full-report.json", text) for name, text in texts.items()]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    details = archive.service_details(archive.parse_full_reports(frame(session, "report_objects", objects)))
+    placed = details.selectExpr("split_part(object_key, '/', 3) AS layout", "spark_partition_id() AS task").collect()
+    assert Counter(row.layout for row in placed) == {"compact": 200, "indented": 200}
+    assert len({row.task for row in placed if row.layout == "compact"}) > 4
+
+
+def test_a_report_larger_than_one_variant_is_read(spark):
+    head = '{"report_metadata": {"account_id": "1", "generated_at": "2026-05-01T00:00Z"}, "role_details": ['
+    entity = F.concat(F.lit('{"used_services": [{}], "error": "'), F.repeat(F.lit("x"), 10**5), F.lit('"},'))
+    objects = frame(spark, "report_objects", [report_object("iam-audit-reports/a/b/full-report.json", head)])
+    text = F.concat("object_text", F.repeat(entity, F.col("size_bytes").cast("int") * 1400), F.lit("{}]}"))
+    parsed = archive.parse_full_reports(objects.repartition(1).withColumn("object_text", text))
+    assert archive.service_details(parsed).count() == 1400
+
+
 def test_loading_again_adds_only_what_is_new(spark, tmp_path):
     files = [
         log_file("a", records(1, 2, 2, "3")),
