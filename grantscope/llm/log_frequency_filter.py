@@ -5,7 +5,7 @@ up to that one. Reading probes level after level until one is absent. A level is
 read too low, and the chance of reading it too high falls geometrically with the error.
 
 The filter is a table of equally large segments, each built by one task. All bits of one insertion
-lie in one 64-bit word, so a probe costs one memory access.
+lie in one 64-bit word, and a key's levels in consecutive words, so a count costs about one cache miss.
 """
 
 import math
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -28,7 +29,10 @@ ENTRIES = "keys array<long>, counts array<long>, insertions long"
 # The least count of each level from 1 on: the powers of 1.5, rounded up. A level stands for its middle.
 _FLOORS = np.unique(np.ceil(1.5 ** np.arange(100)).astype(np.int64))
 _ESTIMATES = np.concatenate([[0], (_FLOORS[:-1] + _FLOORS[1:] - 1) / 2])
-_BITS_SET = 5
+# An insertion sets five bits, by one of these fixed patterns (Putze, Sanders and Singler, 2007).
+_MASK_BITS = 14
+_MASKS = np.bitwise_or.reduce(1 << (mix(np.arange(5 << _MASK_BITS, dtype=np.uint64) * GOLDEN) >> 58).reshape(5, -1))
+_KEYS_AT_ONCE = 2**14
 _MIN_SEGMENTS, _MAX_SEGMENT_WORDS = 256, 2**18
 
 
@@ -63,7 +67,7 @@ class LogFrequencyFilter:
         """Fill a filter, sized to its content, from a stored table of :data:`ENTRIES`."""
         words = math.ceil(counts.agg(total("insertions")).first().insertions * bits_per_insertion / 64)
         segment_count = max(_MIN_SEGMENTS, math.ceil(words / _MAX_SEGMENT_WORDS))
-        segment_words = max(64, math.ceil(words / segment_count))
+        segment_words = math.ceil(words / segment_count) + len(_ESTIMATES) + 1
         segments = (
             counts.mapInArrow(partial(_by_segment, segment_count), "bucket long, keys array<long>, counts array<long>")
             .groupBy("bucket")
@@ -92,24 +96,30 @@ class LogFrequencyFilter:
 
 def estimate(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The count of each key, by probing ``bits`` for one level after the other."""
-    distinct, places = np.unique(keys, return_inverse=True)
-    words, segment_starts = bits.reshape(-1), bucket_of(distinct, len(bits)) * bits.shape[1]
-    reached, present = np.zeros(len(distinct), np.int64), np.arange(len(distinct))
-    for level in range(1, len(_ESTIMATES)):
-        word, mask = _word_and_mask(distinct[present], level, bits.shape[1])
-        present = present[words[segment_starts[present] + word] & mask == mask]
-        if not len(present):
-            break
-        reached[present] = level
-    return _ESTIMATES[reached][places]
-
-
-def _word_and_mask(keys: np.ndarray, level: int, segment_words: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes = mix(keys + np.uint64(level * int(GOLDEN) % 2**64))
-    mask = np.zeros_like(hashes)
-    for bit in range(_BITS_SET):
-        mask |= np.uint64(1) << (hashes >> np.uint64(6 * bit) & np.uint64(63))
-    return bucket_of(hashes, segment_words), mask
+    indices, distinct = pd.factorize(keys)
+    words, reached = bits.reshape(-1), np.zeros(len(distinct), np.int64)
+    for first in range(0, len(distinct), _KEYS_AT_ONCE):
+        some = distinct[first : first + _KEYS_AT_ONCE]
+        hashes, present = mix(some), np.arange(first, first + len(some))
+        places = bucket_of(some, len(bits)) * bits.shape[1] + _first_word(hashes, bits.shape[1])
+        for level in range(1, len(_ESTIMATES)):
+            masks = _masks(hashes, level)
+            found = np.flatnonzero(words[level:][places] & masks == masks)
+            if not len(found):
+                break
+            hashes, places, present = hashes[found], places[found], present[found]
+            reached[present] = level
+    return _ESTIMATES[reached][indices]
+
+
+def _first_word(hashes: np.ndarray, segment_words: int) -> np.ndarray:
+    """The word of a key's level 0 in its segment; its other levels follow."""
+    return bucket_of(hashes, segment_words - len(_ESTIMATES))
+
+
+def _masks(hashes: np.ndarray, level: int) -> np.ndarray:
+    multiplier = np.uint64(pow(int(GOLDEN), level, 2**64))
+    return _MASKS[(hashes * multiplier >> np.uint64(64 - _MASK_BITS)).view(np.int64)]
 
 
 def _summed(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -127,14 +137,14 @@ def _by_segment(segment_count: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _fill_segment(segment_words: int, rows: pa.Table) -> pa.Table:
     keys, counts = _summed(rows)
-    bits, heights = np.zeros(segment_words, np.uint64), levels(counts)
+    bits, hashes, heights = np.zeros(segment_words, np.uint64), mix(keys), levels(counts)
     for level in range(1, heights.max() + 1):
-        keys, heights = keys[heights >= level], heights[heights >= level]
-        np.bitwise_or.at(bits, *_word_and_mask(keys, level, segment_words))
+        hashes, heights = hashes[heights >= level], heights[heights >= level]
+        np.bitwise_or.at(bits, _first_word(hashes, segment_words) + level, _masks(hashes, level))
     return pa.table({"bucket": rows["bucket"][:1], "bits": [bits.tobytes()]})
 
 
 def _probe_segment(asked: pa.Table, segment: pa.Table) -> pa.Table:
-    bits = np.frombuffer(segment["bits"][0].as_py() if len(segment) else bytes(8), np.uint64)
+    bits = np.frombuffer(segment["bits"][0].as_py() if len(segment) else bytes(8 * len(_ESTIMATES)), np.uint64)
     estimates = estimate(bits[None], asked["key"].to_numpy().view(np.uint64))
     return pa.table({"key": asked["key"], "estimate": estimates}).filter(estimates > 0)
