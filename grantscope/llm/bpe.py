@@ -1,9 +1,10 @@
 """Byte-level byte-pair encoding and decoding with the vocabulary and merges of a tokenizer file."""
 
 import json
+import re
+import string
 from array import array
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +14,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm.batches import lists, portions
-from grantscope.llm.frames import text_or_empty
+from grantscope.llm.batches import WHITE_SPACE, lists, portions, text_bytes, text_portions
+from grantscope.llm.frames import text_or_empty, with_fields
 from grantscope.workspace import ship_package
 
 # The pieces that byte-level tokenizers merge within: contractions, words, numbers, signs and white space.
@@ -26,8 +27,12 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
 }
 
-# Each worker remembers the ids of this many pieces, of at most so many characters.
-_CACHED_PIECES, _CACHED_LENGTH = 2**19, 32
+# The first bytes of white space beyond ASCII, such as U+00A0 and U+3000.
+_WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
+_STOPS = b".,"
+
+# Each worker remembers the ids of this many words, of at most so many bytes.
+_CACHED_WORDS, _CACHED_BYTES = 2**20, 48
 _MERGED_AWAY = -1
 
 
@@ -39,16 +44,19 @@ class BytePairCodec:
         _require_plain_byte_level(definition)
         ids = definition["model"]["vocab"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"]]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        # By left symbol, then right symbol. The spare last table is that of _MERGED_AWAY.
+        self._ranks = [{} for _ in range(max(ids.values()) + 2)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[ids[left]][ids[right]] = rank
         self._results = [ids[left + right] for left, right in merges]
         self._byte_ids = [ids[letter] for letter in sorted(_BYTE_OF, key=_BYTE_OF.get)]
 
         self._special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         spellings = {number: _bytes_of(token) for token, number in (ids | self._special_ids).items()}
         self._spellings = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)])
-        self._cache = _PieceCache(self)
+        self._cache = _WordCache(self)
 
     def merge(self, piece: bytes) -> list[int]:
         """Apply the merges to one piece, lowest rank first and leftmost among equals, in ``n log n`` steps.
@@ -56,31 +64,30 @@ class BytePairCodec:
         The symbols are a doubly linked list, and a heap holds the rank and place of each pair that
         can merge. An entry whose pair has changed since it was pushed is skipped when it comes up.
         """
-        rank_of = self._ranks.get
+        ranks, results, size = self._ranks, self._results, len(piece)
         # A symbol that merges with nothing closes the list at both ends.
         symbols = [*map(self._byte_ids.__getitem__, piece), _MERGED_AWAY]
-        before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 2))
-        queue = [(rank, place) for place, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+        before, after = [*range(-1, size)], [*range(1, size + 2)]
+        queue = [(rank, at) for at in range(size) if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None]
         heapify(queue)
         while queue:
             rank, place = heappop(queue)
             absorbed = after[place]
-            if rank_of((symbols[place], symbols[absorbed])) != rank:
+            if ranks[symbols[place]].get(symbols[absorbed]) != rank:
                 continue
-            merged = symbols[place] = self._results[rank]
+            merged = symbols[place] = results[rank]
             symbols[absorbed] = _MERGED_AWAY
             left, right = before[place], after[absorbed]
             after[place], before[right] = right, place
-            if (rank := rank_of((symbols[left], merged))) is not None:
+            if (rank := ranks[symbols[left]].get(merged)) is not None:
                 heappush(queue, (rank, left))
-            if (rank := rank_of((merged, symbols[right]))) is not None:
+            if (rank := ranks[merged].get(symbols[right])) is not None:
                 heappush(queue, (rank, place))
         return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        encoded = [self._packed_ids(text.as_py()) for text in texts]
-        return lists(np.frombuffer(b"".join(encoded), np.int32), [len(ids) // 4 for ids in encoded])
+        return pa.concat_arrays([self._encode_by_words(texts[rows]) for rows in text_portions(texts)])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids: their spellings, joined."""
@@ -93,31 +100,59 @@ class BytePairCodec:
             texts.append(pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string()))
         return pa.concat_arrays(texts)
 
-    def _packed_ids(self, text: str) -> bytes:
-        parts = []
-        for place, part in enumerate(self._specials.split(text)):
-            if place % 2:
-                parts.append(array("i", [self._special_ids[part]]))
-            else:
-                parts.extend(map(self._cache.__getitem__, _PIECES.findall(part)))
-        return b"".join(parts)
+    def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
+        """Each distinct word is looked up once, and Arrow copies its ids to all its places."""
+        words, offsets = _split_into_words(texts, bytes(token.encode()[0] for token in self._special_ids))
+        distinct = words.dictionary_encode()
+        packed = map(self._cache.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))
+        ids, bounds = text_bytes(pa.array(list(packed), pa.large_binary()).take(distinct.indices))
+        return lists(ids.view(np.int32), np.diff(bounds[offsets]) // 4)
+
+    def _packed_ids(self, word: bytes) -> bytes:
+        """The ids of a word as 32-bit numbers. Special tokens are cut out first, and then the pieces."""
+        text = word.decode()
+        if text in self._special_ids:
+            return array("i", [self._special_ids[text]]).tobytes()
+        if len(parts := self._specials.split(text)) == 1 and len(parts := _PIECES.findall(text)) <= 1:
+            return array("i", self.merge(word)).tobytes()
+        return b"".join([self._cache[part.encode()] for part in parts])
 
 
-class _PieceCache(dict):
-    """The packed ids of pieces met lately. When it is full it starts afresh, and common pieces soon return."""
+class _WordCache(dict):
+    """The packed ids of words met lately. When it is full it starts afresh, and common words soon return."""
 
     def __init__(self, codec: BytePairCodec) -> None:
         self._codec = codec
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self._codec.merge(piece.encode())).tobytes()
-        if len(piece) <= _CACHED_LENGTH:
-            if len(self) >= _CACHED_PIECES:
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._codec._packed_ids(word)
+        if len(word) <= _CACHED_BYTES:
+            if len(self) >= _CACHED_WORDS:
                 self.clear()
-            self[piece] = ids
+            self[word] = ids
         return ids
 
 
+def _split_into_words(texts: pa.Array, special_starts: bytes) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a piece is sure to begin: at the last space before a word, and at a stop after one.
+
+    Returns the parts, which together hold every byte, and the offsets of the texts among them.
+    """
+    data, bounds = text_bytes(texts)
+    raw = data.tobytes()
+
+    def among(values: bytes) -> np.ndarray:
+        return np.frombuffer(raw.translate(bytes(byte in values for byte in range(256))), bool)
+
+    is_cut = np.zeros(len(raw) + 1, bool)
+    is_cut[:-2] = among(WHITE_SPACE)[:-1] & ~among(WHITE_SPACE + _WIDE_SPACE_STARTS + special_starts)[1:]
+    is_cut[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(_STOPS)[1:]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(raw)])
+    return words, np.searchsorted(cuts, bounds)
+
+
 def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``token_ids``, the ids of the whole text. The string of a special token becomes that token.
 
@@ -148,6 +183,19 @@ def decode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     return documents.withColumn("decoded", F.arrow_udf(byte_pair_decode, "string")("token_ids"))
 
 
+def round_trip_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """:func:`encode_documents` and :func:`decode_documents` in one pass, to verify that the ids lose nothing."""
+    ship_package(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(codec)
+
+    def byte_pair_round_trip(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
+
+    text = F.make_valid_utf8(text_or_empty())
+    return with_fields(documents, F.arrow_udf(byte_pair_round_trip, "token_ids array<int>, decoded string")(text))
+
+
 def _bytes_of(token: str) -> bytes:
     return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
 
@@ -159,6 +207,7 @@ def _require_plain_byte_level(definition: dict) -> None:
         definition.get("normalizer"),
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
+        *(re.search(r"[\s.,]", token["content"]) for token in definition["added_tokens"]),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token.get(name) for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
     ]

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from grantscope.llm.bpe import BytePairCodec, round_trip_documents
 from grantscope.llm.decontamination import benchmark_overlap
 from grantscope.llm.frames import fold, text_or_empty
 from grantscope.llm.identifiers import KINDS
@@ -111,8 +111,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
-    codec = default_codec(tokenizer_folder)
-    return decode_documents(encode_documents(_texts(spark, folder), codec), codec).select(
+    return round_trip_documents(_texts(spark, folder), default_codec(tokenizer_folder)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest_of_list(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),

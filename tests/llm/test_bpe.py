@@ -12,6 +12,7 @@ from grantscope.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, prose, with_clashing_columns
 
 FRAGMENTS = ["<|endoftext|>", "<|endoftext", " ", "  ", "\n", "'s", "'LL", "aaa", "===", "\x1c", "\x85", "12", "the"]
+FRAGMENTS += ["\t", "\u00a0", "\u1680", "\u2003", "\u3000", "«", "’", "'", "é"]
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, database=None, max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(exclude_categories=["Cs", "Cn"]))).map("".join))
 def test_encoding_equals_the_library_and_round_trips(codec, library, text):
     ids = codec.encode(pa.array([text]))
@@ -40,7 +41,7 @@ def test_decoding_any_ids_equals_the_library(codec, library, ids):
 
 
 def test_a_full_cache_changes_nothing(library, monkeypatch):
-    monkeypatch.setattr(bpe, "_CACHED_PIECES", 5)
+    monkeypatch.setattr(bpe, "_CACHED_WORDS", 5)
     text = prose(1, 500)
     assert queries.default_codec().encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
 
