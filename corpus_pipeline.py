@@ -11,7 +11,7 @@ and whatever their names, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.llm.bpe import decode_documents, encode_documents
+from grantscope.llm.bpe import round_trip_documents
 from grantscope.llm.decontamination import drop_contaminated
 from grantscope.llm.frames import text_or_empty, unwrapped, wrapped
 from grantscope.llm.near_duplicates import drop_near_duplicates
@@ -50,10 +50,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and whether decoding the ids gives the text back, as ``round_trips``."""
-    codec = default_codec()
-    coded = decode_documents(encode_documents(wrapped(docs, text=text_or_empty()), codec), codec)
     return unwrapped(
-        coded,
+        round_trip_documents(wrapped(docs, text=text_or_empty()), default_codec()),
         token_ids=F.col("token_ids"),
         n_tokens=F.size("token_ids").cast("long"),
         round_trips=F.col("decoded") == F.col("text"),
