@@ -9,8 +9,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from grantscope.llm.frames import bind
-
 SPANS = "array<struct<start: int, stop: int, kind: string, value: string>>"
 KINDS = ("email", "ip", "card", "phone")
 
@@ -44,10 +42,10 @@ def matches(text: Column, pattern: str, kind: str, accept: Callable[[Column], Co
     """The spans of the accepted matches. Positions follow from the lengths of the matches and their gaps."""
 
     def step(state: Column, piece: Column) -> Column:
-        start = state["reached"] + F.length(piece["gap"])
-        stop = start + F.length(piece["value"])
-        span = F.struct(start.alias("start"), stop.alias("stop"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
-        wanted = piece["value"].isNotNull() & accept(piece["value"])
+        value, start = piece["value"], state["reached"] + F.length(piece["gap"])
+        stop = start + F.length(value)
+        span = F.struct(start.alias("start"), stop.alias("stop"), F.lit(kind).alias("kind"), value.alias("value"))
+        wanted = value.isNotNull() & accept(value)
         spans = F.when(wanted, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(stop.alias("reached"), spans.alias("spans"))
 

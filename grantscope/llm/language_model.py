@@ -141,7 +141,8 @@ def _as_context(keys: np.ndarray) -> np.ndarray:
 def _repeats(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """Filter entries for the repeated n-grams of one length and for their contexts."""
     partial_counts = texts.mapInArrow(
-        partial(_ngram_counts, length, buckets), "bucket long, contexts array<long>, lasts array<int>, counts array<int>"
+        partial(_ngram_counts, length, buckets),
+        "bucket long, contexts array<long>, lasts array<int>, counts array<int>",
     )
     return partial_counts.groupBy("bucket").applyInArrow(_repeat_entries, ENTRIES)
 

@@ -42,20 +42,21 @@ def sanitise(
     support. An empty table gives no rows.
     """
     rows = computed_once(wrapped(documents, text=text_or_empty()), "identifiers", find_identifiers(F.col("text")))
-    exposed = stage(rows.where("size(identifiers) > 0").drop("text").withColumn("row_id", F.monotonically_increasing_id()))
+    exposed = rows.where("size(identifiers) > 0").select("row", "identifiers")
+    exposed = stage(exposed.withColumn("row_id", F.monotonically_increasing_id()))
     nearby = stage(_terms_near_entities(exposed, context_characters))
-    revealing = _revealing_terms(nearby, documents, max_disclosure, min_support)
-    replacements = (
-        join_skewed(nearby.select("row_id", "entity", F.explode("terms").alias("term")), large(revealing), ["entity", "term"])
+    pairs = nearby.select("row_id", "entity", F.explode("terms").alias("term"))
+    revealing = (
+        join_skewed(pairs, large(_revealing_terms(nearby, documents, max_disclosure, min_support)), ["entity", "term"])
         .groupBy("row_id")
         .agg(F.collect_set("term").alias("revealing"))
     )
 
     text = F.col("row.text").cast("string")
-    marked = computed_once(exposed.join(replacements, "row_id", "left"), "spans", _all_spans(text))
+    marked = computed_once(exposed.join(revealing, "row_id", "left"), "spans", _all_spans(text))
     changed = marked.select("row", "spans", _replaced(text, F.col("spans"), F.col("revealing")).alias("sanitised"))
-    unchanged = rows.where("size(identifiers) = 0").select("row", F.col("identifiers").alias("spans"), text.alias("sanitised"))
-    return unwrapped(changed.unionByName(unchanged), spans=F.col("spans"), sanitised=F.col("sanitised"))
+    unchanged = rows.where("size(identifiers) = 0").select("row", "identifiers", text)
+    return unwrapped(changed.union(unchanged), spans=F.col("spans"), sanitised=F.col("sanitised"))
 
 
 def _stem(term: Column) -> Column:

@@ -85,7 +85,8 @@ class ToxicityModel:
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         terms, weights, sizes = self.space.vectors(texts)
-        nearest = [self.index.nearest(terms[a:b], weights[a:b], self.neighbours) for a, b in pairwise(offsets_of(sizes))]
+        vectors = ((terms[start:stop], weights[start:stop]) for start, stop in pairwise(offsets_of(sizes)))
+        nearest = [self.index.nearest(*vector, self.neighbours) for vector in vectors]
         found, similarities = (np.concatenate(parts) for parts in zip(*nearest, strict=True))
         evidence = pa.StructArray.from_arrays(
             [self.example_ids[found], self.labels[found], similarities], ["doc_id", "toxic", "similarity"]
