@@ -31,10 +31,12 @@ from grantscope.llm.batches import (
 from grantscope.llm.block_max import BlockMaxIndex
 from grantscope.llm.frames import labelled_sample, text_or_empty, with_fields
 from grantscope.primitives.joins import total
-from grantscope.workspace import ship_package, staging
+from grantscope.workspace import Stage, ship_package, staging
 
-# A cue is at least this many times as common in toxic examples as in clean ones.
-_MIN_LIFT = 3
+# A cue is in so many examples at least, and so many times as common in toxic ones as in clean ones.
+_MIN_EXAMPLES, _MIN_LIFT = 3, 3
+# The share of the cues that may be expected to have passed by chance.
+_FALSE_CUES = 0.01
 # The penalty on the calibration's coefficients, which keeps them finite if the votes separate the labels.
 _RIDGE = 0.1
 _SCORES = "score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
@@ -134,7 +136,7 @@ def fit_toxicity_model(
     sample = labelled_sample(documents, known, max_examples).withColumn("text", _valid_text())
     with staging(spark) as keep:
         examples = keep(sample.groupBy("text", "label").agg(F.min("doc_id").cast("long").alias("doc_id")))
-        cues = _cues(examples, max_cues)
+        cues = _cues(examples, max_cues, keep)
         space = CueSpace(cues, _inverse_frequencies(documents, cues))
         vectors = examples.mapInArrow(
             partial(_example_vectors, space), "doc_id long, label int, terms array<long>, weights array<double>"
@@ -148,25 +150,29 @@ def fit_toxicity_model(
     return model._calibrated(terms, weights, sizes)
 
 
-def _cues(examples: DataFrame, max_cues: int) -> dict[bytes, int]:
-    """The words that are commoner in toxic examples, by a G-test whose bar rises with the number of examples."""
+def _cues(examples: DataFrame, max_cues: int, keep: Stage) -> dict[bytes, int]:
+    """The words that are commoner in toxic examples by a G-test, corrected by Benjamini and Hochberg's rule."""
     toxic, clean = examples.agg(F.expr("count_if(label = 1)"), F.expr("count_if(label = 0)")).first()
     if not toxic or not clean:
         return {}
-    counts = (
+    in_toxic, in_clean = F.col("toxic"), F.col("clean")
+    tested = keep(
         examples.mapInArrow(_word_counts_by_label, "word binary, toxic long, clean long")
         .groupBy("word")
         .agg(total("toxic"), total("clean"))
+        .where(in_toxic + in_clean >= _MIN_EXAMPLES)
     )
-    in_toxic, in_clean = F.col("toxic"), F.col("clean")
     divided = _log_likelihood(in_toxic, in_clean) + _log_likelihood(toxic - in_toxic, clean - in_clean)
-    chosen = (
-        counts.withColumn("gain", divided - _log_likelihood(F.lit(toxic), F.lit(clean)))
-        .where((in_toxic * clean >= _MIN_LIFT * in_clean * toxic) & (F.col("gain") >= math.log(toxic + clean)))
+    strongest = (
+        tested.where(in_toxic * clean >= _MIN_LIFT * in_clean * toxic)
+        .withColumn("gain", divided - _log_likelihood(F.lit(toxic), F.lit(clean)))
         .orderBy(F.desc("gain"), "word")
         .limit(max_cues)
+        .collect()
     )
-    return {bytes(row.word): number for number, row in enumerate(chosen.collect())}
+    allowance = _FALSE_CUES / max(tested.count(), 1)
+    ranks = [rank for rank, row in enumerate(strongest, 1) if math.erfc(math.sqrt(row.gain)) / 2 <= rank * allowance]
+    return {bytes(row.word): number for number, row in enumerate(strongest[: max(ranks, default=0)])}
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
