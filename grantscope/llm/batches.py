@@ -154,3 +154,25 @@ def pack(sorted_keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Rec
     """
     filled, sizes = np.unique(bucket_of(sorted_keys, buckets), return_counts=True)
     return pa.record_batch({"bucket": filled, **{name: lists(values, sizes) for name, values in columns.items()}})
+
+
+def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """The number and texts of each block in each batch."""
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        for block in np.unique(blocks):
+            yield block, batch["text"].filter(blocks == block)
+
+
+def questions(block: int, sorted_keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """The :func:`pack` of the ``keys`` that a ``block`` wants to know about."""
+    packed = pack(sorted_keys, buckets, keys=sorted_keys, **columns)
+    return packed.append_column("block", pa.array(np.full(len(packed), block)))
+
+
+def answers(asked: pa.RecordBatch | pa.Table, values: np.ndarray, worth_telling: np.ndarray) -> pa.Table:
+    """Rows of ``block``, ``keys`` and ``values`` in reply to :func:`questions`, given one value per key asked."""
+    senders = np.repeat(np.arange(len(asked)), pc.list_value_length(asked["keys"]).to_numpy())
+    sizes = np.bincount(senders[worth_telling], minlength=len(asked))
+    keys, values = (lists(column[worth_telling], sizes) for column in (flat_hashes(asked["keys"]), values))
+    return pa.table({"block": asked["block"], "keys": keys, "values": values}).filter(sizes > 0)

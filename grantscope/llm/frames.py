@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.primitives.joins import total
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null read as the empty text."""
@@ -51,6 +53,21 @@ def group_count(rows: DataFrame, amount: int, per_group: int) -> int:
     return max(math.ceil(amount / per_group), 4 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def numbered(texts: DataFrame) -> DataFrame:
+    """Add the ``size`` of each text and a ``number``, which is stable once the rows are stored."""
+    return texts.withColumns({"number": F.monotonically_increasing_id(), "size": F.octet_length("text")})
+
+
+def in_blocks(stored: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Give stored :func:`numbered` texts a ``block`` of about ``block_bytes``; also returns about how many there are.
+
+    A block's rows lie together, so a task can work on blocks without a shuffle and be answered by block.
+    """
+    count, size = stored.agg(F.count("*"), total("size")).first()
+    blocks = group_count(stored, size, block_bytes)
+    return stored.withColumn("block", F.expr(f"number DIV {max(1, math.ceil(count / blocks))}")), blocks
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` for at most ``max_rows`` rows of ``labels``, chosen by a hash of the id.
 

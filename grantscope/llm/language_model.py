@@ -21,28 +21,29 @@ from pyspark.sql import functions as F
 from grantscope.llm.batches import (
     GOLDEN,
     WHITE_SPACE,
+    by_block,
     expand,
     flat,
     flat_hashes,
-    lists,
     look_up,
     mix,
     offsets_of,
     pack,
+    questions,
     split_words,
     sum_by_key,
     text_portions,
 )
-from grantscope.llm.frames import group_count, text_digest, text_or_empty, unwrapped, wrapped
+from grantscope.llm.frames import group_count, in_blocks, numbered, text_or_empty, unwrapped, wrapped
 from grantscope.llm.log_frequency_filter import ENTRIES, LogFrequencyFilter, entries, estimate
 from grantscope.llm.unigrams import END, UnigramCounts
-from grantscope.primitives.joins import join_skewed, stack, without_copies
-from grantscope.primitives.planning import large
-from grantscope.workspace import staging
+from grantscope.primitives.joins import stack
+from grantscope.workspace import stage, staging
 
 # Quantising can make R(h) equal c(h). The shorter context always keeps about half a level's share.
 MAX_WEIGHT = 0.8
 _NGRAMS_PER_BUCKET = 2**20
+_BLOCK_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class BloomLanguageModel:
         """
         scores = partial(_scores, self.order, self.unigrams.tokens + self.unigrams.distinct + 1)
         if self.counts.size_bytes > max_broadcast_bytes:
-            return self._score_by_join(documents, scores)
+            return self._score_by_exchange(documents, scores)
         bits = documents.sparkSession.sparkContext.broadcast(self.counts.load())
 
         def log_probability(texts: pa.Array) -> pa.Array:
@@ -85,29 +86,21 @@ class BloomLanguageModel:
 
         return documents.withColumn("score", F.arrow_udf(log_probability, "double")(text_or_empty()))
 
-    def _score_by_join(self, documents: DataFrame, scores: Callable[..., pa.Array]) -> DataFrame:
-        order = self.order
+    def _score_by_exchange(self, documents: DataFrame, scores: Callable[..., pa.Array]) -> DataFrame:
+        """Each block of texts asks the segments about all its keys at once, and is scored from their answers."""
 
-        def needed_keys(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_needed_keys(order, texts[rows]) for rows in text_portions(texts)])
+        def score_block(block: pa.Table, found: pa.Table) -> pa.Table:
+            count_of = partial(look_up, known=flat_hashes(found["keys"]), values=flat(found["values"]), default=0.0)
+            return pa.table({"number": block["number"], "score": scores(count_of, block["text"])})
 
-        def log_probability(texts: pa.Array, keys: pa.Array, estimates: pa.Array) -> pa.Array:
-            def answers(rows: slice) -> Callable[[np.ndarray], np.ndarray]:
-                return partial(look_up, known=flat_hashes(keys[rows]), values=flat(estimates[rows]), default=0.0)
-
-            return pa.concat_arrays([scores(answers(rows), texts[rows]) for rows in text_portions(texts)])
-
-        rows = wrapped(documents, digest=text_digest())
-        text = F.col("row.text").cast("string")
-        keys = F.explode(F.array_distinct(F.arrow_udf(needed_keys, "array<long>")(text)))
-        asked = without_copies(rows, ["digest"]).select("digest", keys.alias("key"))
-        answered = (
-            join_skewed(large(asked), self.counts.probe(asked), ["key"])
-            .groupBy("digest")
-            .agg(F.collect_list(F.struct("key", "estimate")).alias("found"))
+        rows, _ = in_blocks(stage(numbered(wrapped(documents, text=text_or_empty())).drop("text")), _BLOCK_BYTES)
+        blocks = rows.select("block", "number", F.col("row.text").cast("string").alias("text"))
+        asked = blocks.mapInArrow(
+            partial(_needed_keys, self.order, self.counts.segment_count), "bucket long, keys array<long>, block long"
         )
-        score = F.arrow_udf(log_probability, "double")(text, "found.key", "found.estimate")
-        return unwrapped(join_skewed(rows, large(answered), ["digest"], "left"), score=score)
+        answered = blocks.groupBy("block").cogroup(self.counts.answer(asked).groupBy("block"))
+        scored = rows.join(answered.applyInArrow(score_block, "number long, score double"), "number")
+        return unwrapped(scored, score=F.col("score"))
 
 
 class _Tokens:
@@ -173,12 +166,14 @@ def _unigram_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield entries(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64), batch["count"].to_numpy())
 
 
-def _needed_keys(order: int, texts: pa.Array) -> pa.ListArray:
-    tokens = _Tokens(texts)
-    columns = [tokens.hashes]
-    for contexts, keys, exists in tokens.ngrams(order):
-        columns += [np.where(exists, needed, tokens.hashes) for needed in (_as_context(contexts), keys)]
-    return lists(np.column_stack(columns).ravel(), tokens.counts * len(columns))
+def _needed_keys(order: int, segments: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, texts in by_block(batches):
+        tokens = _Tokens(texts)
+        needed = [tokens.hashes]
+        for contexts, keys, exists in tokens.ngrams(order):
+            needed += [_as_context(contexts[exists]), keys[exists]]
+        ordered = np.sort(np.concatenate(needed))
+        yield questions(block, ordered[np.r_[True, ordered[1:] != ordered[:-1]]], segments)
 
 
 def _scores(order: int, add_one_total: int, count_of: Callable[[np.ndarray], np.ndarray], texts: pa.Array) -> pa.Array:

@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm.batches import GOLDEN, bucket_of, flat, flat_hashes, lists, mix, pack, portions, sum_by_key
-from grantscope.primitives.joins import total
+from grantscope.llm.batches import GOLDEN, answers, bucket_of, flat, flat_hashes, lists, mix, pack, portions, sum_by_key
+from grantscope.primitives.joins import stack, total
 from grantscope.workspace import stage
 
 ENTRIES = "keys array<long>, counts array<long>, insertions long"
@@ -87,11 +87,17 @@ class LogFrequencyFilter:
             bits[segment.bucket] = np.frombuffer(segment.bits, np.uint64)
         return bits
 
-    def probe(self, keys: DataFrame) -> DataFrame:
-        """``key`` and ``estimate`` for the distinct keys that the filter holds, asked where their segments are."""
-        bucket = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * self.segment_count, 32)
-        asked = keys.select("key").distinct().withColumn("bucket", bucket).groupBy("bucket")
-        return asked.cogroup(self.segments.groupBy("bucket")).applyInArrow(_probe_segment, "key long, estimate double")
+    def answer(self, asked: DataFrame) -> DataFrame:
+        """The estimates for the keys of :func:`~grantscope.llm.batches.questions`, without moving the whole filter.
+
+        A task holds one segment at a time, and the questions for that segment stream past it.
+        """
+        return (
+            stack([self.segments, asked])
+            .repartition("bucket")
+            .sortWithinPartitions("bucket", F.isnull("bits"))
+            .mapInArrow(_answer_by_segment, "block long, keys array<long>, values array<double>")
+        )
 
 
 def estimate(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -144,7 +150,14 @@ def _fill_segment(segment_words: int, rows: pa.Table) -> pa.Table:
     return pa.table({"bucket": rows["bucket"][:1], "bits": [bits.tobytes()]})
 
 
-def _probe_segment(asked: pa.Table, segment: pa.Table) -> pa.Table:
-    bits = np.frombuffer(segment["bits"][0].as_py() if len(segment) else bytes(8 * len(_ESTIMATES)), np.uint64)
-    estimates = estimate(bits[None], asked["key"].to_numpy().view(np.uint64))
-    return pa.table({"key": asked["key"], "estimate": estimates}).filter(estimates > 0)
+def _answer_by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, bits = None, None
+    for batch in batches:
+        buckets = batch["bucket"].to_numpy()
+        for bucket in np.unique(buckets):
+            asked = batch.filter(buckets == bucket)
+            if asked["bits"][0].is_valid:
+                held, bits, asked = bucket, np.frombuffer(asked["bits"][0].as_py(), np.uint64), asked[1:]
+            if held == bucket:
+                estimates = estimate(bits[None], flat_hashes(asked["keys"]))
+                yield from answers(asked, estimates, estimates > 0).to_batches()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.llm.batches import flat, flat_hashes, lists
-from grantscope.llm.frames import text_digest, text_or_empty, unwrapped, wrapped
+from grantscope.llm.frames import numbered, text_digest, text_or_empty, unwrapped, wrapped
 from grantscope.llm.shingles import shingle_vectors
 from grantscope.llm.weighted_minhash import band_keys, samples, weighted_jaccard
 from grantscope.primitives.graphs import connected_components
@@ -74,14 +74,13 @@ def _classes_of_texts(documents: DataFrame, likeness: Likeness) -> DataFrame:
     ship_package(spark)
     rows = documents.select("doc_id", text_digest().alias("digest"), F.make_valid_utf8(text_or_empty()).alias("text"))
     with staging(spark) as keep:
-        texts = keep(
-            first_per_key(rows, ["digest"], F.asc_nulls_last("doc_id")).withColumns(
-                {"node": F.monotonically_increasing_id(), "size": F.octet_length("text")}
-            )
-        )
+        texts = keep(numbered(first_per_key(rows, ["digest"], F.asc_nulls_last("doc_id"))))
         vectors = keep(shingle_vectors(texts, likeness.shingle_words, likeness.threshold - _SLACK, keep))
-        labels = _connect(vectors, likeness, keep)
-        labelled = texts.join(labels, "node", "left").selectExpr("digest", "doc_id", "coalesce(label, node) AS label")
+        labelled = (
+            texts.withColumnRenamed("number", "node")
+            .join(_connect(vectors, likeness, keep), "node", "left")
+            .selectExpr("digest", "doc_id", "coalesce(label, node) AS label")
+        )
         leaders = labelled.groupBy("label").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("leader"))
         classes = join_skewed(labelled, leaders, ["label"])
         return stage(classes.selectExpr("digest", "leader.doc_id AS class_id", "leader.digest = digest AS leads"))

@@ -79,8 +79,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, with the labelled examples that say so."""
     documents = _texts(spark, folder)
     scored = toxicity_model(documents, read_table(spark, folder, "labels")).score(documents)
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", fold(5).eqNullSafe(0).alias("held_out"), "score", predicted, "evidence")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,11 +19,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from grantscope.llm.batches import (
     GOLDEN,
     NOT_ALPHANUMERIC,
+    answers,
+    by_block,
     count_pairs,
     expand,
     flat,
@@ -31,11 +32,10 @@ from grantscope.llm.batches import (
     lists,
     look_up,
     mix,
-    pack,
+    questions,
     split_words,
 )
-from grantscope.llm.frames import group_count
-from grantscope.primitives.joins import total
+from grantscope.llm.frames import in_blocks
 from grantscope.workspace import Stage
 
 _BLOCK_BYTES = 2**23
@@ -43,28 +43,26 @@ _VECTORS = "node long, weight double, shared_weight double, keys array<long>, we
 
 
 def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float, keep: Stage) -> DataFrame:
-    """Vectors for a stored table of distinct texts with their ``size``, numbered in stored order by ``node``.
+    """Vectors for a stored table of distinct, :func:`~grantscope.llm.frames.numbered` texts, each a ``node``.
 
     A vector has sorted ``keys``, their ``weights``, the total ``weight``, and the ``shared_weight``
     of the shingles that other texts have too. A text whose shared part is under ``min_shared`` of
     its weight is not that similar to any other, and is left out; so is a text without words.
     """
-    count, size = texts.agg(F.count("*"), total("size")).first()
-    groups = group_count(texts, size, _BLOCK_BYTES)
-    block = F.expr(f"node DIV {max(1, math.ceil(count / groups))}")
-    blocks = texts.select(block.alias("block"), "node", "text")
+    blocks, buckets = in_blocks(texts, _BLOCK_BYTES)
+    blocks = blocks.select("block", "number", "text")
     frequencies = keep(
         blocks.mapInArrow(
-            partial(_local_frequencies, shingle_words, groups),
+            partial(_local_frequencies, shingle_words, buckets),
             "bucket long, keys array<long>, counts array<int>, block long",
         )
         .groupBy("bucket")
-        .applyInArrow(_shared_frequencies, "block long, keys array<long>, counts array<long>")
+        .applyInArrow(_shared_frequencies, "block long, keys array<long>, values array<long>")
     )
     return (
         blocks.groupBy("block")
         .cogroup(frequencies.groupBy("block"))
-        .applyInArrow(partial(_vectors, shingle_words, count, min_shared), _VECTORS)
+        .applyInArrow(partial(_vectors, shingle_words, texts.count(), min_shared), _VECTORS)
     )
 
 
@@ -86,33 +84,25 @@ def _shingles(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _local_frequencies(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        blocks = batch["block"].to_numpy()
-        for block in np.unique(blocks):
-            keys, _, indices, _ = _shingles(batch["text"].filter(blocks == block), length)
-            packed = pack(keys, buckets, keys=keys, counts=np.bincount(indices).astype(np.int32))
-            yield packed.append_column("block", pa.array(np.full(len(packed), block)))
+    for block, texts in by_block(batches):
+        keys, _, indices, _ = _shingles(texts, length)
+        yield questions(block, keys, buckets, counts=np.bincount(indices).astype(np.int32))
 
 
 def _shared_frequencies(bucket: pa.Table) -> pa.Table:
-    keys = flat_hashes(bucket["keys"])
-    _, indices = np.unique(keys, return_inverse=True)
-    counts = np.bincount(indices, flat(bucket["counts"])).astype(np.int64)[indices]
-    senders = np.repeat(np.arange(len(bucket)), pc.list_value_length(bucket["keys"]).to_numpy())
-    shared = counts > 1
-    sizes = np.bincount(senders[shared], minlength=len(bucket))
-    answers = {"block": bucket["block"], "keys": lists(keys[shared], sizes), "counts": lists(counts[shared], sizes)}
-    return pa.table(answers).filter(sizes > 0)
+    _, indices = np.unique(flat_hashes(bucket["keys"]), return_inverse=True)
+    frequencies = np.bincount(indices, flat(bucket["counts"])).astype(np.int64)[indices]
+    return answers(bucket, frequencies, frequencies > 1)
 
 
-def _vectors(length: int, text_count: int, min_shared: float, block: pa.Table, answers: pa.Table) -> pa.Table:
+def _vectors(length: int, text_count: int, min_shared: float, block: pa.Table, shared: pa.Table) -> pa.Table:
     keys, owners, indices, counts = _shingles(block["text"], length)
-    frequencies = look_up(keys, flat_hashes(answers["keys"]), flat(answers["counts"]), 1)[indices]
+    frequencies = look_up(keys, flat_hashes(shared["keys"]), flat(shared["values"]), 1)[indices]
     idf = 1 + np.log(text_count / frequencies) / math.log(max(text_count, 2))
     weights = ((1 + np.log(counts)) * idf).astype(np.float32)
     weight = np.bincount(owners, weights, len(block)).astype(float)
     shared_weight = np.bincount(owners, weights * (frequencies > 1), len(block)).astype(float)
     sizes = np.bincount(owners, minlength=len(block))
-    columns = [block["node"], weight, shared_weight, lists(keys[indices], sizes), lists(weights, sizes)]
+    columns = [block["number"], weight, shared_weight, lists(keys[indices], sizes), lists(weights, sizes)]
     vectors = pa.table(columns, ["node", "weight", "shared_weight", "keys", "weights"])
     return vectors.filter((sizes > 0) & (shared_weight >= min_shared * weight))
