@@ -1,7 +1,6 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +23,16 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, however often or deep in lambdas it is used."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def wrapped(rows: DataFrame, **columns: Column) -> DataFrame:
     """Each input row as the struct ``row`` beside working ``columns``, whose names then cannot clash with it."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))
 
 
+def beside_text(documents: DataFrame) -> DataFrame:
+    """:func:`wrapped` with the ``text`` beside the row and blank inside it, so that it is stored and moved once."""
+    return documents.select(F.struct("*").withField("text", F.lit("")).alias("row"), F.col("text").cast("string"))
+
+
 def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns inside ``row``, then ``results``, which replace input columns of their names."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]

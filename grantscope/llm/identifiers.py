@@ -4,12 +4,14 @@ A *span* is a struct of ``start`` and exclusive ``stop`` in code points, a ``kin
 that stands there.
 """
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start: int, stop: int, kind: string, value: string>>"
+from grantscope.llm.arrays import bind, running
+
 KINDS = ("email", "ip", "card", "phone")
 
 # The patterns start only where a run of their characters does and give nothing back, so a very long
@@ -41,20 +43,16 @@ def find_identifiers(text: Column) -> Column:
 def matches(text: Column, pattern: str, kind: str, accept: Callable[[Column], Column]) -> Column:
     """The spans of the accepted matches. Positions follow from the lengths of the matches and their gaps."""
 
-    def step(state: Column, piece: Column) -> Column:
-        value, start = piece["value"], state["reached"] + F.length(piece["gap"])
-        stop = start + F.length(value)
-        span = F.struct(start.alias("start"), stop.alias("stop"), F.lit(kind).alias("kind"), value.alias("value"))
-        wanted = value.isNotNull() & accept(value)
-        spans = F.when(wanted, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(stop.alias("reached"), spans.alias("spans"))
-
-    pieces = F.zip_with(
-        F.split(text, pattern),
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")),
-    )
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("reached"), _no_spans().alias("spans")), step)["spans"]
+    def located(values: Column) -> Column:
+        def span(value: Column, stop: Column) -> Column:
+            fields = {"start": stop - F.length(value), "stop": stop, "kind": F.lit(kind), "value": value}
+            return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+        steps = F.zip_with(F.split(text, pattern), values, lambda gap, value: F.length(gap) + F.length(value))
+        return F.zip_with(values, running(steps, operator.add), span)
+
+    spans = bind(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+    return F.filter(spans, lambda span: span["value"].isNotNull() & accept(span["value"]))
 
 
 def by_start(spans: Column) -> Column:
@@ -62,12 +60,8 @@ def by_start(spans: Column) -> Column:
     return F.array_sort(spans, lambda left, right: left["start"] - right["start"])
 
 
-def _no_spans() -> Column:
-    return F.array().cast(SPANS)
-
-
 def _if(condition: Column, spans: Column) -> Column:
-    return F.when(condition, spans).otherwise(_no_spans())
+    return F.when(condition, spans).otherwise(F.array())
 
 
 def _digits(value: Column) -> Column:

@@ -16,7 +16,8 @@ it is removed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm.frames import bind, text_or_empty, unwrapped, wrapped
+from grantscope.llm.arrays import bind, excerpt, hash_set, is_member, pages, running
+from grantscope.llm.frames import beside_text, text_or_empty, unwrapped
 from grantscope.llm.identifiers import by_start, find_identifiers, matches
 from grantscope.primitives.joins import join_skewed
 from grantscope.primitives.planning import computed_once, large
@@ -41,9 +42,8 @@ def sanitise(
     texts are searched whole. Each row is a document, so ids may be null and repeated rows add to the
     support. An empty table gives no rows.
     """
-    rows = computed_once(wrapped(documents, text=text_or_empty()), "identifiers", find_identifiers(F.col("text")))
-    exposed = rows.where("size(identifiers) > 0").select("row", "identifiers")
-    exposed = stage(exposed.withColumn("row_id", F.monotonically_increasing_id()))
+    rows = computed_once(beside_text(documents), "identifiers", find_identifiers(text_or_empty()))
+    exposed = stage(rows.where("size(identifiers) > 0").withColumn("row_id", F.monotonically_increasing_id()))
     nearby = stage(_terms_near_entities(exposed, context_characters))
     pairs = nearby.select("row_id", "entity", F.explode("terms").alias("term"))
     revealing = (
@@ -52,11 +52,13 @@ def sanitise(
         .agg(F.collect_set("term").alias("revealing"))
     )
 
-    text = F.col("row.text").cast("string")
-    marked = computed_once(exposed.join(revealing, "row_id", "left"), "spans", _all_spans(text))
-    changed = marked.select("row", "spans", _replaced(text, F.col("spans"), F.col("revealing")).alias("sanitised"))
-    unchanged = rows.where("size(identifiers) = 0").select("row", "identifiers", text)
-    return unwrapped(changed.union(unchanged), spans=F.col("spans"), sanitised=F.col("sanitised"))
+    marked = computed_once(exposed.join(revealing, "row_id", "left"), "revealing", hash_set(F.col("revealing")))
+    changed = computed_once(marked, "spans", _all_spans()).select(
+        "row", "text", "spans", bind(pages(F.col("text")), _replaced).alias("sanitised")
+    )
+    unchanged = rows.where("size(identifiers) = 0").select("row", "text", "identifiers", "text")
+    both = changed.union(unchanged).withColumn("row", F.col("row").withField("text", F.col("text")))
+    return unwrapped(both, spans=F.col("spans"), sanitised=F.col("sanitised"))
 
 
 def _stem(term: Column) -> Column:
@@ -72,20 +74,18 @@ def _terms_and_stems(text: Column) -> Column:
 
 def _terms_near_entities(exposed: DataFrame, reach: int) -> DataFrame:
     """One row per document and ``entity`` in it, with the ``terms`` that stand near any of its mentions."""
-    text = F.col("row.text").cast("string")
 
-    def mention(span: Column) -> Column:
+    def mention(paged: Column, span: Column) -> Column:
         # One character more is taken on each side, and a term that touches it is left out as cut off.
-        first = span["start"] - reach - 1
-        before = F.when(first >= 0, F.regexp_replace(F.substring(text, first + 1, reach + 1), f"^{_TERM}", ""))
-        before = before.otherwise(F.substring(text, 1, span["start"]))
-        after = F.rpad(F.substring(text, span["stop"] + 1, reach + 1), reach + 1, " ")
-        context = F.concat_ws(" ", before, F.regexp_replace(after, rf"{_TERM}\z", ""))
+        before = F.lpad(excerpt(paged, F.greatest(span["start"] - reach - 1, F.lit(0)), span["start"]), reach + 1, " ")
+        after = F.rpad(excerpt(paged, span["stop"], span["stop"] + reach + 1), reach + 1, " ")
+        context = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}\z", "")
         spelling = F.when(span["kind"].isin("card", "phone"), F.regexp_replace(span["value"], "[^0-9]", ""))
         entity = F.xxhash64(span["kind"], spelling.otherwise(F.lower(span["value"])))
         return F.struct(entity.alias("entity"), _terms_and_stems(context).alias("terms"))
 
-    mentions = exposed.select("row_id", F.inline(F.transform("identifiers", mention)))
+    found = bind(pages(F.col("text")), lambda paged: F.transform("identifiers", lambda span: mention(paged, span)))
+    mentions = exposed.select("row_id", found.alias("mentions")).select("row_id", F.inline_outer("mentions"))
     return mentions.groupBy("row_id", "entity").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
 
 
@@ -109,32 +109,34 @@ def _revealing_terms(nearby: DataFrame, documents: DataFrame, max_disclosure: fl
     return counts.where(mutual_information > max_disclosure * information).select("entity", "term")
 
 
-def _all_spans(text: Column) -> Column:
-    identifiers, revealing = F.col("identifiers"), F.col("revealing")
+def _all_spans() -> Column:
+    """The ``identifiers``, and the ``revealing`` terms that do not lie inside one of them."""
+
+    def standing_out(spans: Column) -> Column:
+        def stands_out(span: Column, covered: Column) -> Column:
+            return F.when((span["kind"] != "term") | (span["stop"] > covered), span)
+
+        return F.array_compact(F.zip_with(spans, _covered_before(spans), stands_out))
 
-    def outside_identifiers(term: Column) -> Column:
-        return ~F.exists(identifiers, lambda span: (span["start"] <= term["start"]) & (term["stop"] <= span["stop"]))
+    terms = matches(F.col("text"), _TERM, "term", lambda word: is_member(F.lower(word), F.col("revealing")))
+    both = bind(by_start(F.concat("identifiers", terms)), standing_out)
+    return F.when(F.isnull("revealing"), F.col("identifiers")).otherwise(both)
 
-    terms = matches(text, _TERM, "term", lambda word: F.array_contains(revealing, F.lower(word)))
-    both = by_start(F.concat(identifiers, F.filter(terms, outside_identifiers)))
-    return F.when(revealing.isNull(), identifiers).otherwise(both)
 
+def _covered_before(spans: Column) -> Column:
+    """How far the spans before each span reach, followed by how far they all do."""
+    return F.concat(F.array(F.lit(0)), running(spans["stop"], F.greatest))
 
-def _replaced(text: Column, spans: Column, revealing: Column) -> Column:
+
+def _replaced(paged: Column) -> Column:
     def substitute(span: Column) -> Column:
         stem = _stem(F.lower(span["value"]))
         generalises = (span["kind"] == "term") & (F.length(span["value"]) > _STEM_LETTERS)
         placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.when(generalises & ~F.array_contains(revealing, stem), stem).otherwise(placeholder)
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["reached"] + 1, span["start"] - state["reached"])
-        longer = F.concat(state["parts"], F.array(F.concat(gap, substitute(span))))
-        parts = F.when(span["start"] >= state["reached"], longer).otherwise(state["parts"])
-        return F.struct(F.greatest(state["reached"], span["stop"]).alias("reached"), parts.alias("parts"))
+        return F.when(generalises & ~is_member(stem, F.col("revealing")), stem).otherwise(placeholder)
 
-    def finish(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substr(text, state["reached"] + 1))
+    def part(span: Column, covered: Column) -> Column:
+        up_to_span = F.concat(excerpt(paged, covered, span["start"]), substitute(span))
+        return F.when(span.isNull(), F.substr(F.col("text"), covered + 1)).when(span["start"] >= covered, up_to_span)
 
-    start = F.struct(F.lit(0).alias("reached"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(spans, start, step, finish)
+    return F.concat_ws("", F.zip_with("spans", _covered_before(F.col("spans")), part))

@@ -85,6 +85,16 @@ def test_odd_rows(spark):
     assert_passed_through(rows)
 
 
+def test_a_long_text_full_of_identifiers_and_revealing_terms(spark):
+    def directory(entry):
+        return "".join(map(entry.format, range(20_000)))
+
+    corpus = documents(spark, [directory("😀 Name{0} is u{0}@mail.test\n")] * 2 + ["its name is x"] * 30)
+    first, *_ = by_id(sanitise(corpus, context_characters=20))
+    assert first.sanitised == directory("😀 nam* is [EMAIL]\n")
+    assert all(first.text[span.start : span.stop] == span.value for span in first.spans)
+
+
 def test_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
