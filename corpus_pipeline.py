@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from grantscope.llm.bpe import round_trip_documents
 from grantscope.llm.decontamination import drop_contaminated
-from grantscope.llm.frames import text_or_empty, unwrapped, wrapped
+from grantscope.llm.frames import beside_text, text_or_empty, unwrapped, wrapped
 from grantscope.llm.near_duplicates import drop_near_duplicates
 from grantscope.llm.queries import TOXIC_FROM, default_codec, read_table, toxicity_model
 from grantscope.llm.sanitisation import sanitise
@@ -43,9 +43,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     if "n_chars" in docs.columns:
         length = F.length("sanitised").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.size("spans") > 0, length).otherwise(F.col("row.n_chars")))
-    # The text travels beside the row only, not a second time inside it.
-    apart = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
-    return sanitise(apart).select(row.alias("row")).select("row.*")
+    return sanitise(beside_text(docs)).select(row.alias("row")).select("row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
