@@ -18,8 +18,21 @@ from grantscope.llm.batches import WHITE_SPACE, lists, portions, text_bytes, tex
 from grantscope.llm.frames import text_or_empty, with_fields
 from grantscope.workspace import ship_package
 
+# Letters and digits assigned after Unicode 16. To the tokenizers library they are signs like any other.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
+_LETTER, _DIGIT = rf"[a-zA-Z[\p{{L}}--[{_NEWER}]]]", rf"[\p{{N}}--[{_NEWER}]]"
+
 # The pieces that byte-level tokenizers merge within: contractions, words, numbers, signs and white space.
-_PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+_PIECES = regex.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTER}+| ?{_DIGIT}+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+", regex.VERSION1
+)
 
 # In a vocabulary, printable bytes stand for themselves and the others for the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -158,6 +171,7 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     Nothing is added, cut or padded, so null and empty texts have no ids. Rows are encoded one by
     one, whatever their ids, and an empty table gives no rows.
+    Other columns pass through, unless named like a result.
     """
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(codec)

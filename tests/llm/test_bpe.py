@@ -40,6 +40,12 @@ def test_decoding_any_ids_equals_the_library(codec, library, ids):
     assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False)]
 
 
+def test_every_character_is_of_the_same_kind_as_in_the_library(library):
+    text = "".join(chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000)
+    expected = [text[start:stop] for _, (start, stop) in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert bpe._PIECES.findall(text) == expected
+
+
 def test_a_full_cache_changes_nothing(library, monkeypatch):
     monkeypatch.setattr(bpe, "_CACHED_WORDS", 5)
     text = prose(1, 500)
