@@ -73,5 +73,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     The bound is what allows broadcasting the labels, so that no text is shuffled.
     """
     usable = labels.select("doc_id", "label").dropna()
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
+    # The smallest hashes are all but sure to be among these, so few rows reach the task that picks them.
+    share = (2 * max_rows + 100) / max(usable.count(), 1)
+    contenders = usable.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+    chosen = contenders.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
     return documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")

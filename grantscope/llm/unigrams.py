@@ -23,6 +23,7 @@ from grantscope.workspace import ship_package, stage
 END = b""
 
 _MAX_COMMON_WORD_BYTES = 64
+_CONTENDERS = 16
 _COMMON_PART = "n_tokens long, known long, log_counts double, rare array<struct<word: binary, times: long>>"
 
 
@@ -51,9 +52,12 @@ class UnigramCounts:
 
         A null or empty text is its end token alone. Rows are scored one by one, whatever their ids.
         If nothing was counted, no token is known and every score is 0.
+        Other columns pass through, unless named like a result.
         """
         spark = documents.sparkSession
-        short = self.table.where(F.length("word") <= _MAX_COMMON_WORD_BYTES)
+        # No more than _CONTENDERS times the wanted number of words can be this frequent.
+        frequent = self.table.where(F.col("count") >= self.tokens / (_CONTENDERS * common_words + 1))
+        short = frequent.where(F.length("word") <= _MAX_COMMON_WORD_BYTES)
         top = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow().to_pydict()
         common = spark.sparkContext.broadcast(dict(zip(top["word"], top["count"], strict=True)))
         ends = self.table.where(F.length("word") == 0).agg(total("count")).first()[0]
