@@ -38,7 +38,8 @@ def benchmark_overlap(
 
     Null and empty texts have no words on either side. Long texts are searched whole. Rows are judged
     one by one, so ids may be null or repeated. An item without an id gives hits but is not listed,
-    and an id that several rows share is listed once. With an empty benchmark nothing is hit.
+    and an id that several rows share is listed once. With an empty benchmark nothing is hit, and an
+    empty table gives no rows. Other columns pass through, unless named like a result.
     """
     spark = documents.sparkSession
     ship_package(spark)

@@ -53,7 +53,7 @@ def duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()) ->
     Case and ASCII punctuation are ignored, and long texts are compared whole. Null and empty texts
     are copies of each other; other texts without words match only their exact copies. Repeated rows
     each get their class. A null id names a class only if the class has no other. An empty table
-    gives no rows.
+    gives no rows. Other columns pass through, unless named like a result.
     """
     classes = _classes_of_texts(documents, likeness)
     rows = join_skewed(wrapped(documents, digest=text_digest()), classes, ["digest"])

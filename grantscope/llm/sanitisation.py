@@ -40,7 +40,7 @@ def sanitise(
 
     A document without identifiers has no spans and keeps its text, even a null or empty one. Long
     texts are searched whole. Each row is a document, so ids may be null and repeated rows add to the
-    support. An empty table gives no rows.
+    support. An empty table gives no rows. Other columns pass through, unless named like a result.
     """
     rows = computed_once(beside_text(documents), "identifiers", find_identifiers(text_or_empty()))
     exposed = stage(rows.where("size(identifiers) > 0").withColumn("row_id", F.monotonically_increasing_id()))

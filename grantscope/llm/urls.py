@@ -80,7 +80,8 @@ def judge_urls(
     a longer list lets more pages through to the join but changes no verdict.
 
     A null, empty or hostless URL matches no rule and no listed URL, and is allowed. Repeated pages
-    each get a row, and repeats in the list change nothing. An empty list blocks nothing.
+    each get a row, and repeats in the list change nothing. Long URLs are compared whole. An empty list
+    blocks nothing, and an empty table gives no rows. Other columns pass through, unless named like a result.
     """
     listed = stage(blocklist.select(canonical_url(F.col("url")).alias("canonical")).dropna().distinct())
     wanted_blocks = math.ceil(listed.count() * bits_per_url / (8 * _BLOCK_BYTES))
