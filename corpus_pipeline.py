@@ -3,9 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables ``labels`` and ``benchmark``. All but the last return the columns that they were given.
 
-A null or empty text is not toxic, contaminated or personal. One such row outlives the removal of
-duplicates and gets no tokens. Of repeated rows one stays. Other columns pass through, null or not
-and whatever their names, and an empty table stays empty.
+In every stage, long texts are read whole, an empty table stays empty, and the other columns pass
+through, null or not and whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,24 +20,36 @@ from grantscope.workspace import stage, staging
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that their nearest labelled examples do not show to be toxic."""
+    """Keep the documents that their nearest labelled examples do not show to be toxic.
+
+    A text without any evidence, such as a null or empty one, stays. Repeated rows stay or go together.
+    """
     model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     scored = model.score(wrapped(docs, text=F.col("text")))
     return scored.where((F.col("score") < TOXIC_FROM) | (F.size("evidence") == 0)).select("row.*")
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of exact and near copies."""
+    """Keep the document with the least id of each class of exact and near copies.
+
+    Null and empty texts are one class. Of repeated rows one stays, and a null id loses every tie.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that have less than a twentieth of their words in benchmark passages."""
+    """Keep the documents that have less than a twentieth of their words in benchmark passages.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that give them away, and correct ``n_chars`` where the text changes."""
+    """Replace identifiers and the terms that give them away, and correct ``n_chars`` where the text changes.
+
+    Every row stays. One without identifiers, such as a null or empty text, is not changed.
+    """
     row = F.col("row").withField("text", F.col("sanitised"))
     if "n_chars" in docs.columns:
         length = F.length("sanitised").cast(docs.schema["n_chars"].dataType)
@@ -47,7 +58,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and whether decoding the ids gives the text back, as ``round_trips``."""
+    """Add ``token_ids``, ``n_tokens``, and whether decoding the ids gives the text back, as ``round_trips``.
+
+    Every row stays, and a null or empty text has no tokens. Columns of these three names are replaced.
+    """
     return unwrapped(
         round_trip_documents(wrapped(docs, text=text_or_empty()), default_codec()),
         token_ids=F.col("token_ids"),
