@@ -8,15 +8,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from grantscope.sources.schemas import SCHEMAS
-
 
 def duckdb_result(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
