@@ -6,8 +6,9 @@ connected group of linked texts, with all their exact copies.
 
 The classes are those that comparing all pairs of every bucket would give, but few pairs are made.
 Each text is first compared with the most central text in its buckets, which connects a family of
-any size in one step. Then only texts outside the largest class of a bucket are compared with that
-bucket's other classes, some at a time, until every bucket is settled.
+any size in one step. Any link still missing in a bucket has an end outside its largest class, and
+an end with little weight of its own. The smaller of these two sets is compared with the bucket's
+other classes, some texts at a time, until every bucket is settled.
 """
 
 import math
@@ -101,7 +102,12 @@ def _connect(vectors: DataFrame, likeness: Likeness, keep: Stage) -> DataFrame:
 
     # The text with the least weight of its own is the likeliest source of the others.
     centrality = F.struct(F.expr("shared_weight / weight AS share"), "weight", "node").alias("centrality")
-    members = signatures.select("node", "weight", "shared_weight", centrality, F.explode("buckets").alias("bucket"))
+    # Two texts can reach the threshold only if their leeways add up to 0 or more.
+    bound = likeness.threshold - _SLACK
+    leeway = (F.col("shared_weight") * (1 + bound) / (2 * bound) - F.col("weight")).alias("leeway")
+    members = signatures.select(
+        "node", "weight", "shared_weight", leeway, centrality, F.explode("buckets").alias("bucket")
+    )
     labels = _components(links_among(_pairs_with_centres(members)))
     return _settle_buckets(members, keep(labels), likeness.threshold, links_among, keep)
 
@@ -126,9 +132,9 @@ def _settle_buckets(
 ) -> DataFrame:
     """Find the links that are still missing. A pivot meets its whole bucket, and then leaves it."""
     columns, pivot_count = members.columns, _FIRST_PIVOTS
-    while not (members := keep(_in_contested_buckets(members, labels))).isEmpty():
+    while not (members := keep(_in_contested_buckets(members, labels))).where("may_pivot").isEmpty():
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("centrality")))
-        pivots = members.where("label != largest").withColumn("turn", turn).where(F.col("turn") <= pivot_count)
+        pivots = members.where("may_pivot").withColumn("turn", turn).where(F.col("turn") <= pivot_count)
         overlap = F.least("shared_weight", "pivot.shared_weight")
         possible = overlap >= (threshold - _SLACK) * (F.col("weight") + F.col("pivot.weight") - overlap)
         pivot = F.struct("node", "label", "weight", "shared_weight").alias("pivot")
@@ -147,16 +153,25 @@ def _settle_buckets(
 
 
 def _in_contested_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with their ``label`` and the bucket's ``largest``."""
+    """The members that could still link two classes of a bucket, with their ``label`` and if they ``may_pivot``."""
     labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     contested = (
         labelled.groupBy("bucket", "label")
-        .count()
+        .agg(F.count("*").alias("texts"), F.expr("count_if(leeway >= 0) AS with_leeway"), F.max("leeway").alias("most"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("classes"))
-        .where("classes > 1")
+        .agg(
+            F.max(F.struct("texts", "label"))["label"].alias("largest"),
+            F.expr("sum(texts) - max(texts) AS outsiders"),
+            total("with_leeway"),
+            F.max("most").alias("most"),
+        )
+        .where("outsiders > 0 AND with_leeway > 0")
+    )
+    return (
+        join_skewed(large(labelled), contested, ["bucket"])
+        .where("leeway + most >= 0")
+        .selectExpr(*labelled.columns, "if(with_leeway < outsiders, leeway >= 0, label != largest) AS may_pivot")
     )
-    return join_skewed(large(labelled), contested, ["bucket"]).drop("classes")
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -74,6 +74,21 @@ def test_families_chains_and_near_misses_equal_brute_force(spark, monkeypatch):
     assert class_ids(duplicate_classes(documents(spark, texts), Likeness(bands=30, band_samples=2))) == expected
 
 
+def test_a_large_family_of_near_misses_needs_few_comparisons(spark, monkeypatch):
+    compared, verified = [], near_duplicates._verified
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    form = prose(1, 200)
+    filled_in = [form + "".join(f" f{number}x{field}" for field in range(18)) for number in range(3000)]
+    unfilled = [f"{form} {prose(2, 40)}", f"{form} {prose(2, 40)}!"]
+    assert class_ids(duplicate_classes(documents(spark, filled_in + unfilled))) == [*range(3001), 3000]
+    assert sum(compared) < 4 * len(filled_in)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(1, 200)
     texts, ids = [text, text, edited(text, 1, 1), None, "", "alone"], [5, 5, None, 8, 7, None]
