@@ -14,37 +14,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.llm.frames import text_or_empty, unwrapped, wrapped
-from grantscope.primitives.joins import total
+from grantscope.primitives.joins import join_skewed, total
 from grantscope.workspace import ship_package, stage, staging
 
 # Even a small corpus gets enough buckets to keep all tasks busy. A constant, so the order does not
 # depend on the cluster.
 _MIN_BUCKETS = 512
 _BUCKETS_PER_SECTION = 4096
+# What a row takes in memory besides its text.
+_ROW_BYTES = 128
 
 
 def shuffled_shards(documents: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 2**26) -> DataFrame:
     """Add each record's ``shard`` and its ``slot`` there, gapless from 0; shards differ by at most one row.
 
-    The order depends only on the records, ``seed`` and ``bucket_bytes``, which is the text that a
+    The order depends only on the records, ``seed`` and ``bucket_bytes``, which is about what a
     task holds in memory at once. Copies of a text scatter like any other records.
 
-    Every row is placed, whatever is null, empty or long in it. Rows equal in id and text share a
-    bucket and get different slots. An empty table gives no rows.
+    Every row is placed, whatever is null, empty or long in it, and repeated rows get different slots.
+    Rows so often equal in id and text that they would overfill a bucket are told apart by their place
+    in the input; the order then depends on that too. An empty table gives no rows.
     Other columns pass through, unless named like a result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    spark = documents.sparkSession
-    ship_package(spark)
-    ticket = F.xxhash64(F.lit(str(seed)), "doc_id", "text")
-    with staging(spark) as keep:
-        tickets = keep(documents.select(ticket.alias("ticket"), (F.octet_length(text_or_empty()) + 1).alias("size")))
+    ship_package(documents.sparkSession)
+    records = wrapped(
+        documents,
+        ticket=F.xxhash64(F.lit(str(seed)), "doc_id", "text"),
+        tie_break=_hash_of_other_columns(documents),
+        size=F.octet_length(text_or_empty()) + _ROW_BYTES,
+    )
+    with staging(documents.sparkSession) as keep:
+        records, tickets = _without_crowds(records, keep(records.select("ticket", "size")), bucket_bytes)
         rows, size = tickets.agg(F.count("*"), total("size")).first()
         bucket = F.pmod("ticket", F.lit(max(_MIN_BUCKETS, math.ceil(size / bucket_bytes))))
         offsets = stage(_offsets(tickets.groupBy(bucket.alias("bucket")).count()))
 
-    records = wrapped(documents, ticket=ticket, tie_break=_hash_of_other_columns(documents))
     ordered = (
         records.withColumn("bucket", bucket)
         .groupBy("bucket")
@@ -76,6 +82,21 @@ def _hash_of_other_columns(documents: DataFrame) -> Column:
     return F.xxhash64(F.to_json(F.struct("*").dropFields("doc_id", "text")))
 
 
+def _without_crowds(records: DataFrame, tickets: DataFrame, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Give a ticket of its own to each row that shares one with a quarter of a bucket or more."""
+    crowds = tickets.groupBy("ticket").agg(F.expr("sum(size) - max(size) AS surplus"))
+    crowds = stage(crowds.where(F.col("surplus") >= bucket_bytes / 4))
+    if crowds.isEmpty():
+        return records, tickets
+    own_ticket = F.xxhash64("ticket", F.monotonically_increasing_id())
+    scattered = stage(join_skewed(records, crowds, ["ticket"], "left_semi").withColumn("ticket", own_ticket))
+    records, tickets = (
+        join_skewed(rows, crowds, ["ticket"], "left_anti").unionByName(scattered.select(*rows.columns))
+        for rows in (records, tickets)
+    )
+    return records, tickets
+
+
 def _offsets(counts: DataFrame) -> DataFrame:
     """The rows before each bucket. Sums run within sections of buckets, and then over the few sections."""
     counts = counts.withColumn("section", F.floor(F.col("bucket") / _BUCKETS_PER_SECTION))

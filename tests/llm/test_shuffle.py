@@ -52,6 +52,14 @@ def test_odd_rows_are_all_placed(spark):
     assert_passed_through(rows)
 
 
+def test_a_crowd_of_equal_rows_is_spread_over_all_buckets(spark):
+    corpus = documents(spark, [None] * 3000, [number if number % 3 else None for number in range(3000)])
+    rows = shuffled_shards(corpus, 4, bucket_bytes=4096).collect()
+    assert_even_and_gapless(rows, 4)
+    crowd = Counter(row.shard for row in rows if row.doc_id is None)
+    assert crowd.total() == 1000 and all(200 < crowd[shard] < 300 for shard in range(4))
+
+
 def test_files_hold_their_rows_in_slot_order(spark, tmp_path):
     write_shuffled_shards(documents(spark, ["x"] * 500), str(tmp_path / "shards"), 2)
     slots = [pq.read_table(file)["slot"].to_pylist() for file in tmp_path.glob("shards/shard=1/*.parquet")]
