@@ -1,12 +1,11 @@
 """Folders, handled through the file system that Spark itself uses for their paths."""
 
-import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import urlencode
 
 from py4j.java_gateway import JavaObject
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Writer options for folders that `is_complete` is asked about; some clusters switch the marker off.
@@ -70,6 +69,16 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
-def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path for a :func:`full_uri`, for Python tasks, which cannot reach Spark's."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` for Arrow's ``FileSystem.from_uri``, which Python tasks use since they cannot reach Spark's."""
+    return translated_uri(full_uri(spark, path), spark._jsc.hadoopConfiguration().get)
+
+
+def translated_uri(uri: str, hadoop_setting: Callable[[str], str | None]) -> str:
+    """A Hadoop URI as Arrow spells it, with the S3 region and endpoint that Hadoop is set to use."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in ("s3", "s3a", "s3n"):
+        return uri
+    transport, _, host = (hadoop_setting("fs.s3a.endpoint") or "").rpartition("://")
+    options = {"region": hadoop_setting("fs.s3a.endpoint.region"), "endpoint_override": host, "scheme": transport}
+    return f"s3:{rest}?{urlencode({name: value for name, value in options.items() if value})}".removesuffix("?")

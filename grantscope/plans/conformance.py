@@ -1,11 +1,16 @@
 """Jobs on recorded configuration: the rule pack and the history of resources."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantscope.operators import compliance, configuration
 from grantscope.operators.compliance import MAX_KEY_AGE_DAYS, PasswordRequirements
 from grantscope.plans.estate import Estate
 from grantscope.sinks.tables import write_table
+from grantscope.workspace import cached
 
 
 def run_conformance_pack(
@@ -15,12 +20,24 @@ def run_conformance_pack(
     password_requirements: PasswordRequirements | None = None,
 ) -> DataFrame:
     """Write every rule result to ``evaluations``, then write and return the ``verdicts`` per account."""
-    accounts = estate.tables.accounts
-    evaluations = compliance.evaluate_rules(
-        accounts, estate.current_config, estate.principals, estate.as_of, max_key_age_days, password_requirements
-    )
-    evaluations = write_table(evaluations, output, "evaluations", estate.as_of)
-    return write_table(compliance.conformance_pack(evaluations, accounts), output, "verdicts", estate.as_of)
+    with evaluations_of(estate, estate.tables.config_items, max_key_age_days, password_requirements) as evaluations:
+        written = write_table(evaluations, output, "evaluations", estate.as_of)
+    return write_table(compliance.conformance_pack(written, estate.tables.accounts), output, "verdicts", estate.as_of)
+
+
+@contextmanager
+def evaluations_of(
+    estate: Estate,
+    items: DataFrame,
+    max_key_age_days: int = MAX_KEY_AGE_DAYS,
+    password_requirements: PasswordRequirements | None = None,
+) -> Iterator[DataFrame]:
+    """All rule results over a history of ``items``. Within the block, the rules share one scan of it."""
+    judged = items.where(F.col("resource_type").isin(*compliance.RULE_RESOURCE_TYPES.values()))
+    with cached(configuration.current_config_items(judged, estate.as_of)) as current:
+        yield compliance.evaluate_rules(
+            estate.tables.accounts, current, estate.principals, estate.as_of, max_key_age_days, password_requirements
+        )
 
 
 def write_config_intervals(estate: Estate, output: str) -> DataFrame:

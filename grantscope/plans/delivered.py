@@ -7,23 +7,25 @@ Each run reads only new files, and then judges everything anew, since verdicts a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators import compliance, configuration, usage
+from grantscope.operators import compliance, usage
 from grantscope.operators.access import GRANT
 from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, unreadable_files
 from grantscope.operators.summary import SUMMARY_COUNTERS
+from grantscope.plans.conformance import evaluations_of
 from grantscope.plans.estate import Estate
 from grantscope.plans.unused_access import publish_audit
 from grantscope.primitives.joins import stack, total
 from grantscope.sinks.tables import write_table
 from grantscope.streaming.central_store import CentralStore, LogTree
-from grantscope.workspace import checkpoint
+from grantscope.workspace import cached, checkpoint
 
 
 def delivered_log_audit(estate: Estate, state_folder: str, files: DataFrame | LogTree | None = None) -> DataFrame:
     """Load new activity files into ``central_log``, audit every grant by it, and publish the reports.
 
-    Returns each account's counters, with the ``loaded_events`` that files have added, the
-    ``unreadable_files``, and the ``cleared_permissions`` that only those events show to be in use.
+    Also writes and returns ``account_summary``: each account's counters, the ``loaded_events`` that
+    files have added, the ``unreadable_files``, and the ``cleared_permissions`` that only those events
+    show to be in use.
     """
     tables, as_of = estate.tables, estate.as_of
     log = CentralStore(f"{state_folder}/central_log", ACTIVITY_FEED, tables.accounts)
@@ -32,14 +34,16 @@ def delivered_log_audit(estate: Estate, state_folder: str, files: DataFrame | Lo
     events = log.rows().withColumn("gained", F.isnotnull("file_path"))
     uses = checkpoint(usage.last_activity(events, as_of, per=[*GRANT, "gained"]))
     last_uses = uses.groupBy(*GRANT).agg(F.max("last_event_time").alias("last_event_time"))
-    counts = [
-        publish_audit(estate.log_audit(last_uses), state_folder),
-        log.gained().groupBy("account_id").agg(F.count("*").alias("loaded_events")),
-        unreadable_files(log.quarantined()),
-        usage.cleared_permissions(usage.held_by(estate.audited, estate.granted_services), uses, as_of),
-    ]
     further = ["never_accessed_permissions", "loaded_events", "unreadable_files", "cleared_permissions"]
-    return stack(counts).groupBy("account_id").agg(*map(total, [*SUMMARY_COUNTERS, *further]))
+    with cached(estate.granted_services) as grants:
+        counts = [
+            publish_audit(estate.log_audit(last_uses), state_folder),
+            log.gained().groupBy("account_id").agg(F.count("*").alias("loaded_events")),
+            unreadable_files(log.quarantined()),
+            usage.cleared_permissions(usage.held_by(estate.audited, grants), uses, as_of),
+        ]
+        summary = stack(counts).groupBy("account_id").agg(*map(total, [*SUMMARY_COUNTERS, *further]))
+        return write_table(summary, state_folder, "account_summary", as_of)
 
 
 def delivered_config_conformance(
@@ -47,16 +51,14 @@ def delivered_config_conformance(
 ) -> DataFrame:
     """Load new configuration files into ``config_history``, and write ``evaluations`` and ``verdicts`` by it.
 
-    Returns every evaluation beside the one that the starting history alone would give.
+    Also writes and returns ``evaluation_changes``: each evaluation beside that of the starting history.
     """
     tables, as_of = estate.tables, estate.as_of
     history = CentralStore(f"{state_folder}/config_history", CONFIG_FEED, tables.accounts)
     history.catch_up(tables.config_items, tables.stream("log_files") if files is None else files)
 
-    def evaluate(items: DataFrame) -> DataFrame:
-        current = configuration.current_config_items(items, as_of)
-        return compliance.evaluate_rules(tables.accounts, current, estate.principals, as_of)
-
-    evaluations = write_table(evaluate(history.rows()), state_folder, "evaluations", as_of)
-    write_table(compliance.conformance_pack(evaluations, tables.accounts), state_folder, "verdicts", as_of)
-    return compliance.evaluation_changes(evaluate(history.recorded()), evaluations)
+    with evaluations_of(estate, history.rows()) as evaluations:
+        new = write_table(evaluations, state_folder, "evaluations", as_of)
+    write_table(compliance.conformance_pack(new, tables.accounts), state_folder, "verdicts", as_of)
+    with evaluations_of(estate, history.recorded()) as old:
+        return write_table(compliance.evaluation_changes(old, new), state_folder, "evaluation_changes", as_of)

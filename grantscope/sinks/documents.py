@@ -64,10 +64,10 @@ def read_documents(paths: DataFrame, root: str) -> DataFrame:
 
 def _write(pieces: DataFrame, root: str) -> int:
     ship_package(pieces.sparkSession)
-    uri = folders.full_uri(pieces.sparkSession, root)
+    uri = folders.arrow_uri(pieces.sparkSession, root)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = folders.arrow_file_system(uri)
+        file_system, base = fs.FileSystem.from_uri(uri)
         file_system.create_dir(f"{base}/{STAGING_FOLDER}")
         written = 0
         for path, runs in groupby((run for batch in batches for run in _bytes_by_path(batch)), itemgetter(0)):
@@ -95,10 +95,10 @@ def _bytes_by_path(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
 def _read(requests: DataFrame, root: str, read: Callable[..., Iterable[bytes]]) -> DataFrame:
     """Call ``read`` once per distinct request, with the open file and the columns other than ``path``."""
     ship_package(requests.sparkSession)
-    uri = folders.full_uri(requests.sparkSession, root)
+    uri = folders.arrow_uri(requests.sparkSession, root)
 
     def read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = folders.arrow_file_system(uri)
+        file_system, base = fs.FileSystem.from_uri(uri)
         for request in (request for batch in batches for request in batch.to_pylist()):
             path = request.pop("path")
             if file_system.get_file_info(_under(base, path)).is_file:

@@ -52,10 +52,10 @@ def with_content(listing: DataFrame, root: str, inflate: bool = False) -> DataFr
     With ``inflate``, ``.gz`` files are unpacked, and a damaged one has no content.
     """
     spark = listing.sparkSession
-    uri = folders.full_uri(spark, root)
+    uri = folders.arrow_uri(spark, root)
 
     def file_content(paths: pa.Array) -> pa.Array:
-        file_system, base = folders.arrow_file_system(uri)
+        file_system, base = fs.FileSystem.from_uri(uri)
 
         def read(path: str) -> bytes | None:
             with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
@@ -87,7 +87,7 @@ def _dealt_out(entries: DataFrame) -> DataFrame:
 def _list(tops: DataFrame, root: str, steps: Sequence[int], segments: list[str]) -> DataFrame:
     """The listing is stored, so that all later steps and retries see the same files."""
     ship_package(tops.sparkSession)
-    descend = partial(_descend, folders.full_uri(tops.sparkSession, root), segments)
+    descend = partial(_descend, folders.arrow_uri(tops.sparkSession, root), segments)
     entries, schema = tops, "path string, size long, modified long"
     for levels in steps:
         entries = _dealt_out(entries.mapInArrow(partial(descend, levels), schema))
@@ -99,7 +99,7 @@ def _descend(
     uri: str, segments: list[str], levels: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each folder, which is an entry without a size, by what lies up to ``levels`` below it."""
-    file_system, base = folders.arrow_file_system(uri)
+    file_system, base = fs.FileSystem.from_uri(uri)
 
     def below(entry: dict, left: float) -> Iterator[dict]:
         if entry.get("size") is not None or not left:

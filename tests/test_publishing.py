@@ -6,6 +6,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.errors import PythonException
 
+from grantscope.folders import translated_uri
 from grantscope.plans.estate import Estate
 from grantscope.plans.report_buckets import repair_latest_pointers
 from grantscope.plans.unused_access import publish_audit_reports, unused_access_audit
@@ -174,6 +175,15 @@ def test_documents_are_offered_to_the_store_as_encrypted_json():
     }
 
 
+def test_tasks_reach_the_store_that_hadoop_is_set_to():
+    settings = {"fs.s3a.endpoint": "http://store.test:9000", "fs.s3a.endpoint.region": "north-1"}
+    assert translated_uri("s3a://bucket/a%20b", settings.get) == (
+        "s3://bucket/a%20b?region=north-1&endpoint_override=store.test%3A9000&scheme=http"
+    )
+    assert translated_uri("s3a://bucket/a", {}.get) == "s3://bucket/a"
+    assert translated_uri("hdfs://node/a", settings.get) == "hdfs://node/a"
+
+
 def test_repair_rewrites_wrong_pointers_and_leaves_current_ones(spark, tmp_path):
     bucket = tmp_path / "buckets" / "reports"
     summary = json.dumps({"report_metadata": {"generated_at": "2026-05-25T06:00:00.250000Z"}}, indent=2)
