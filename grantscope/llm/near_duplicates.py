@@ -4,11 +4,14 @@ Two distinct texts are linked if they share a band of consistent weighted sample
 Jaccard similarity of their :mod:`~grantscope.llm.shingles` reaches the threshold. A class is a
 connected group of linked texts, with all their exact copies.
 
-The classes are those that comparing all pairs of every bucket would give, but few pairs are made.
-Each text is first compared with the most central text in its buckets, which connects a family of
-any size in one step. Any link still missing in a bucket has an end outside its largest class, and
-an end with little weight of its own. The smaller of these two sets is compared with the bucket's
-other classes, some texts at a time, until every bucket is settled.
+No link is lost, yet the texts of a band's bucket are never all paired:
+
+1. Each text is compared with the most central text in its buckets, which connects a family of any
+   size in one step.
+2. Buckets that still hold several classes are split by prefix filtering (Bayardo, Ma and Srikant,
+   2007): two linked texts share one of their rarest shingles.
+3. In those parts, a missing link has an end outside the largest class, and an end with little
+   weight of its own. The smaller of these two sets is compared with the other classes.
 """
 
 import math
@@ -18,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.llm.batches import flat, flat_hashes, lists
@@ -100,21 +103,22 @@ def _connect(vectors: DataFrame, likeness: Likeness, keep: Stage) -> DataFrame:
     def links_among(pairs: DataFrame) -> DataFrame:
         return keep(_verified(keep(pairs), vectors, likeness.threshold, pivot_groups))
 
-    # The text with the least weight of its own is the likeliest source of the others.
-    centrality = F.struct(F.expr("shared_weight / weight AS share"), "weight", "node").alias("centrality")
-    # Two texts can reach the threshold only if their leeways add up to 0 or more.
+    members = signatures.select("node", "weight", "shared_weight", F.explode("buckets").alias("bucket"))
+    labels = keep(_components(links_among(_pairs_with_centres(members))))
     bound = likeness.threshold - _SLACK
-    leeway = (F.col("shared_weight") * (1 + bound) / (2 * bound) - F.col("weight")).alias("leeway")
-    members = signatures.select(
-        "node", "weight", "shared_weight", leeway, centrality, F.explode("buckets").alias("bucket")
-    )
-    labels = _components(links_among(_pairs_with_centres(members)))
-    return _settle_buckets(members, keep(labels), likeness.threshold, links_among, keep)
+    unsettled = vectors.join(_in_contested_buckets(members, labels, bound).select("node").distinct(), "node")
+    parts = unsettled.mapInArrow(partial(_prefixes, bound), members.schema)
+    return _settle_buckets(keep(parts), labels, bound, links_among, keep)
+
+
+def _centrality() -> Column:
+    """The text with the least weight of its own is the likeliest source of the others."""
+    return F.struct(F.expr("shared_weight / weight AS share"), (-F.col("weight")).alias("lightness"), "node")
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
     """Each ``node`` with the most central text that shares a bucket with it, as its ``pivot``."""
-    centres = members.groupBy("bucket").agg(F.max("centrality").alias("centre"), F.count("*").alias("texts"))
+    centres = members.groupBy("bucket").agg(F.max(_centrality()).alias("centre"), F.count("*").alias("texts"))
     return (
         join_skewed(large(members), centres.where("texts > 1"), ["bucket"])
         .groupBy("node")
@@ -126,17 +130,16 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
 def _settle_buckets(
     members: DataFrame,
     labels: DataFrame,
-    threshold: float,
+    bound: float,
     links_among: Callable[[DataFrame], DataFrame],
     keep: Stage,
 ) -> DataFrame:
     """Find the links that are still missing. A pivot meets its whole bucket, and then leaves it."""
     columns, pivot_count = members.columns, _FIRST_PIVOTS
-    while not (members := keep(_in_contested_buckets(members, labels))).where("may_pivot").isEmpty():
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("centrality")))
+    while not (members := keep(_in_contested_buckets(members, labels, bound))).where("may_pivot").isEmpty():
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(_centrality().desc()))
         pivots = members.where("may_pivot").withColumn("turn", turn).where(F.col("turn") <= pivot_count)
-        overlap = F.least("shared_weight", "pivot.shared_weight")
-        possible = overlap >= (threshold - _SLACK) * (F.col("weight") + F.col("pivot.weight") - overlap)
+        possible = _may_link(F.least("shared_weight", "pivot.shared_weight"), F.col("pivot.weight"), bound)
         pivot = F.struct("node", "label", "weight", "shared_weight").alias("pivot")
         links = links_among(
             join_skewed(members, pivots.select("bucket", pivot), ["bucket"])
@@ -152,25 +155,33 @@ def _settle_buckets(
     return labels
 
 
-def _in_contested_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _may_link(overlap: Column, other_weight: Column, bound: float) -> Column:
+    """Whether so much overlap between the row's text and another would be a similarity of ``bound``."""
+    return overlap >= bound * (F.col("weight") + other_weight - overlap)
+
+
+def _in_contested_buckets(members: DataFrame, labels: DataFrame, bound: float) -> DataFrame:
     """The members that could still link two classes of a bucket, with their ``label`` and if they ``may_pivot``."""
     labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    # The lighter end of a link could also link to a text of its own weight.
+    lighter_end = _may_link(F.col("shared_weight"), F.col("weight"), bound)
     contested = (
         labelled.groupBy("bucket", "label")
-        .agg(F.count("*").alias("texts"), F.expr("count_if(leeway >= 0) AS with_leeway"), F.max("leeway").alias("most"))
+        .agg(F.count("*").alias("texts"), F.count_if(lighter_end).alias("ends"), F.min("weight").alias("lightest"))
         .groupBy("bucket")
         .agg(
             F.max(F.struct("texts", "label"))["label"].alias("largest"),
             F.expr("sum(texts) - max(texts) AS outsiders"),
-            total("with_leeway"),
-            F.max("most").alias("most"),
+            total("ends"),
+            F.min("lightest").alias("lightest"),
         )
-        .where("outsiders > 0 AND with_leeway > 0")
+        .where("outsiders > 0 AND ends > 0")
     )
+    may_pivot = F.when(F.col("ends") < F.col("outsiders"), lighter_end).otherwise(F.col("label") != F.col("largest"))
     return (
         join_skewed(large(labelled), contested, ["bucket"])
-        .where("leeway + most >= 0")
-        .selectExpr(*labelled.columns, "if(with_leeway < outsiders, leeway >= 0, label != largest) AS may_pivot")
+        .where(_may_link(F.col("shared_weight"), F.col("lightest"), bound))
+        .select(*labelled.columns, may_pivot.alias("may_pivot"))
     )
 
 
@@ -209,6 +220,21 @@ def _signatures(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield described.append_column("shingles", batch["keys"].value_lengths()).append_column("buckets", buckets)
 
 
+def _prefixes(bound: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A ``bucket`` for each shingle that could be the rarest one that a text has in common with a linked text.
+
+    The two then overlap by at most the ``shared_weight`` of that shingle and all commoner ones.
+    """
+    for vector in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        frequencies, weight = flat(vector["frequencies"]), vector["weight"][0].as_py()
+        commonest_first = np.argsort(-frequencies, kind="stable")
+        reach = np.cumsum(flat(vector["weights"])[commonest_first], dtype=float)
+        in_prefix = (reach >= bound * weight) & (frequencies[commonest_first] > 1)
+        repeated = vector.select(["node", "weight"]).take(np.zeros(np.count_nonzero(in_prefix), int))
+        columns = [*repeated.columns, reach[in_prefix], flat(vector["keys"])[commonest_first[in_prefix]]]
+        yield pa.record_batch(columns, ["node", "weight", "shared_weight", "bucket"])
+
+
 def _compare(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, held = None, {}
     for batch in batches:

@@ -39,15 +39,18 @@ from grantscope.llm.frames import in_blocks
 from grantscope.workspace import Stage
 
 _BLOCK_BYTES = 2**23
-_VECTORS = "node long, weight double, shared_weight double, keys array<long>, weights array<float>"
+_VECTORS = """
+    node long, weight double, shared_weight double, keys array<long>, weights array<float>, frequencies array<long>
+"""
 
 
 def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float, keep: Stage) -> DataFrame:
     """Vectors for a stored table of distinct, :func:`~grantscope.llm.frames.numbered` texts, each a ``node``.
 
-    A vector has sorted ``keys``, their ``weights``, the total ``weight``, and the ``shared_weight``
-    of the shingles that other texts have too. A text whose shared part is under ``min_shared`` of
-    its weight is not that similar to any other, and is left out; so is a text without words.
+    A vector has sorted ``keys``, their ``weights`` and ``frequencies``, the total ``weight``, and the
+    ``shared_weight`` of the shingles that other texts have too. A text whose shared part is under
+    ``min_shared`` of its weight is not that similar to any other, and is left out; so is a text
+    without words.
     """
     blocks, buckets = in_blocks(texts, _BLOCK_BYTES)
     blocks = blocks.select("block", "number", "text")
@@ -103,6 +106,7 @@ def _vectors(length: int, text_count: int, min_shared: float, block: pa.Table, s
     weight = np.bincount(owners, weights, len(block)).astype(float)
     shared_weight = np.bincount(owners, weights * (frequencies > 1), len(block)).astype(float)
     sizes = np.bincount(owners, minlength=len(block))
-    columns = [block["number"], weight, shared_weight, lists(keys[indices], sizes), lists(weights, sizes)]
-    vectors = pa.table(columns, ["node", "weight", "shared_weight", "keys", "weights"])
+    per_shingle = {"keys": keys[indices], "weights": weights, "frequencies": frequencies}
+    totals = {"node": block["number"], "weight": weight, "shared_weight": shared_weight}
+    vectors = pa.table(totals | {name: lists(values, sizes) for name, values in per_shingle.items()})
     return vectors.filter((sizes > 0) & (shared_weight >= min_shared * weight))
