@@ -4,6 +4,7 @@ import json
 import re
 import string
 from array import array
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -14,8 +15,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm.batches import WHITE_SPACE, lists, portions, text_bytes, text_portions
-from grantscope.llm.frames import text_or_empty, with_fields
+from grantscope.llm.batches import WHITE_SPACE, lists, portions, text_bytes
+from grantscope.llm.frames import per_text, text_or_empty, with_fields
 from grantscope.workspace import ship_package
 
 # Letters and digits assigned after Unicode 16. To the tokenizers library they are signs like any other.
@@ -45,7 +46,7 @@ _WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
 _STOPS = b".,"
 
 # Each worker remembers the ids of this many words, of at most so many bytes.
-_CACHED_WORDS, _CACHED_BYTES = 2**20, 48
+_CACHED_WORDS, _CACHED_BYTES = 2**19, 48
 _MERGED_AWAY = -1
 
 
@@ -69,7 +70,7 @@ class BytePairCodec:
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         spellings = {number: _bytes_of(token) for token, number in (ids | self._special_ids).items()}
         self._spellings = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)])
-        self._cache = _WordCache(self)
+        self._cache: dict[bytes, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Apply the merges to one piece, lowest rank first and leftmost among equals, in ``n log n`` steps.
@@ -99,8 +100,12 @@ class BytePairCodec:
         return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
-        return pa.concat_arrays([self._encode_by_words(texts[rows]) for rows in text_portions(texts)])
+        """The token ids of each text. Each distinct word is looked up once, and Arrow copies its ids."""
+        words, offsets = _split_into_words(texts, bytes(token.encode()[0] for token in self._special_ids))
+        distinct = words.dictionary_encode()
+        packed = self._remembered_ids(distinct.dictionary.to_numpy(zero_copy_only=False))
+        ids, bounds = text_bytes(pa.array(packed, pa.large_binary()).take(distinct.indices))
+        return lists(ids.view(np.int32), np.diff(bounds[offsets]) // 4)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids: their spellings, joined."""
@@ -113,13 +118,18 @@ class BytePairCodec:
             texts.append(pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string()))
         return pa.concat_arrays(texts)
 
-    def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
-        """Each distinct word is looked up once, and Arrow copies its ids to all its places."""
-        words, offsets = _split_into_words(texts, bytes(token.encode()[0] for token in self._special_ids))
-        distinct = words.dictionary_encode()
-        packed = map(self._cache.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))
-        ids, bounds = text_bytes(pa.array(list(packed), pa.large_binary()).take(distinct.indices))
-        return lists(ids.view(np.int32), np.diff(bounds[offsets]) // 4)
+    def _remembered_ids(self, words: Iterable[bytes]) -> list[bytes]:
+        """:meth:`_packed_ids` through a cache. When that is full it starts afresh, and common words soon return."""
+        cache, found = self._cache, []
+        for word in words:
+            if (ids := cache.get(word)) is None:
+                if len(cache) >= _CACHED_WORDS:
+                    cache.clear()
+                ids = self._packed_ids(word)
+                if len(word) <= _CACHED_BYTES:
+                    cache[word] = ids
+            found.append(ids)
+        return found
 
     def _packed_ids(self, word: bytes) -> bytes:
         """The ids of a word as 32-bit numbers. Special tokens are cut out first, and then the pieces."""
@@ -128,22 +138,7 @@ class BytePairCodec:
             return array("i", [self._special_ids[text]]).tobytes()
         if len(parts := self._specials.split(text)) == 1 and len(parts := _PIECES.findall(text)) <= 1:
             return array("i", self.merge(word)).tobytes()
-        return b"".join([self._cache[part.encode()] for part in parts])
-
-
-class _WordCache(dict):
-    """The packed ids of words met lately. When it is full it starts afresh, and common words soon return."""
-
-    def __init__(self, codec: BytePairCodec) -> None:
-        self._codec = codec
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._codec._packed_ids(word)
-        if len(word) <= _CACHED_BYTES:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        return b"".join(self._remembered_ids(map(str.encode, parts)))
 
 
 def _split_into_words(texts: pa.Array, special_starts: bytes) -> tuple[pa.Array, np.ndarray]:
@@ -175,12 +170,8 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     """
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(codec)
-
-    def byte_pair_encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
-
     text = F.make_valid_utf8(text_or_empty())
-    return documents.withColumn("token_ids", F.arrow_udf(byte_pair_encode, "array<int>")(text))
+    return documents.withColumn("token_ids", per_text(lambda texts: shared.value.encode(texts), "array<int>", text))
 
 
 def decode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -207,7 +198,7 @@ def round_trip_documents(documents: DataFrame, codec: BytePairCodec) -> DataFram
         return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
 
     text = F.make_valid_utf8(text_or_empty())
-    return with_fields(documents, F.arrow_udf(byte_pair_round_trip, "token_ids array<int>, decoded string")(text))
+    return with_fields(documents, per_text(byte_pair_round_trip, "token_ids array<int>, decoded string", text))
 
 
 def _bytes_of(token: str) -> bytes:

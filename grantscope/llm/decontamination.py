@@ -8,8 +8,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm.batches import NOT_ALPHANUMERIC, count_pairs, expand, lists, offsets_of, split_words, text_portions
-from grantscope.llm.frames import text_or_empty, unwrapped, wrapped
+from grantscope.llm.batches import NOT_ALPHANUMERIC, count_pairs, expand, lists, offsets_of, split_words
+from grantscope.llm.frames import per_text, text_or_empty, unwrapped, wrapped
 from grantscope.llm.wu_manber import WuManber
 from grantscope.primitives.joins import total
 from grantscope.workspace import ship_package, stage
@@ -75,10 +75,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _overlap(windows: Broadcast, text: Column) -> Column:
-    def benchmark_windows(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([windows.value.find(texts[rows]) for rows in text_portions(texts)])
-
-    return F.arrow_udf(benchmark_windows, _OVERLAP)(text.cast("string"))
+    return per_text(lambda texts: windows.value.find(texts), _OVERLAP, text.cast("string"))
 
 
 class BenchmarkWindows:

@@ -1,10 +1,13 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
 import math
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.llm.batches import text_portions
 from grantscope.primitives.joins import total
 
 
@@ -47,6 +50,18 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return unwrapped(both, **{name: F.col("result")[name] for name in both.schema["result"].dataType.names})
 
 
+def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+    """Apply an Arrow function to a few megabytes of texts at a time, however large Spark's batches are."""
+
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(texts[rows]) for rows in text_portions(texts))
+        # The worker outlives the task, and Arrow would otherwise hold on to its peak memory.
+        pa.default_memory_pool().release_unused()
+
+    return F.arrow_udf(in_portions, result_type)(text)
+
+
 def group_count(rows: DataFrame, amount: int, per_group: int) -> int:
     """How many groups to divide ``amount`` into, so that each holds at most ``per_group`` and no core is idle."""
     return max(math.ceil(amount / per_group), 4 * rows.sparkSession.sparkContext.defaultParallelism)

@@ -34,7 +34,7 @@ from grantscope.llm.batches import (
     sum_by_key,
     text_portions,
 )
-from grantscope.llm.frames import group_count, in_blocks, numbered, text_or_empty, unwrapped, wrapped
+from grantscope.llm.frames import group_count, in_blocks, numbered, per_text, text_or_empty, unwrapped, wrapped
 from grantscope.llm.log_frequency_filter import ENTRIES, LogFrequencyFilter, entries, estimate
 from grantscope.llm.unigrams import END, UnigramCounts
 from grantscope.primitives.joins import stack
@@ -80,12 +80,8 @@ class BloomLanguageModel:
         if self.counts.size_bytes > max_broadcast_bytes:
             return self._score_by_exchange(documents, scores)
         bits = documents.sparkSession.sparkContext.broadcast(self.counts.load())
-
-        def log_probability(texts: pa.Array) -> pa.Array:
-            count_of = partial(estimate, bits.value)
-            return pa.concat_arrays([scores(count_of, texts[rows]) for rows in text_portions(texts)])
-
-        return documents.withColumn("score", F.arrow_udf(log_probability, "double")(text_or_empty()))
+        score = per_text(lambda texts: scores(partial(estimate, bits.value), texts), "double", text_or_empty())
+        return documents.withColumn("score", score)
 
     def _score_by_exchange(self, documents: DataFrame, scores: Callable[..., pa.Array]) -> DataFrame:
         """Each block of texts asks the segments about all its keys at once, and is scored from their answers."""

@@ -29,7 +29,7 @@ from grantscope.llm.batches import (
     text_portions,
 )
 from grantscope.llm.block_max import BlockMaxIndex
-from grantscope.llm.frames import labelled_sample, text_or_empty, with_fields
+from grantscope.llm.frames import labelled_sample, per_text, text_or_empty, with_fields
 from grantscope.primitives.joins import total
 from grantscope.workspace import Stage, ship_package, staging
 
@@ -80,11 +80,7 @@ class ToxicityModel:
         spark = documents.sparkSession
         ship_package(spark)
         model = spark.sparkContext.broadcast(self)
-
-        def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([model.value._judge(texts[rows]) for rows in text_portions(texts)])
-
-        return with_fields(documents, F.arrow_udf(toxicity, _SCORES)(_valid_text()))
+        return with_fields(documents, per_text(lambda texts: model.value._judge(texts), _SCORES, _valid_text()))
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         terms, weights, sizes = self.space.vectors(texts)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.batches import WHITE_SPACE, count_pairs, lists, split_words, text_portions
-from grantscope.llm.frames import text_or_empty, unwrapped, wrapped
+from grantscope.llm.frames import per_text, text_or_empty, unwrapped, wrapped
 from grantscope.primitives.joins import join_skewed, total
 from grantscope.primitives.planning import large
 from grantscope.workspace import ship_package, stage
@@ -62,10 +62,8 @@ class UnigramCounts:
         common = spark.sparkContext.broadcast(dict(zip(top["word"], top["count"], strict=True)))
         ends = self.table.where(F.length("word") == 0).agg(total("count")).first()[0]
 
-        def common_word_scores(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_common_part(common.value, ends, texts[rows]) for rows in text_portions(texts)])
-
-        rows = wrapped(documents, part=F.arrow_udf(common_word_scores, _COMMON_PART)(text_or_empty()))
+        part = per_text(lambda texts: _common_part(common.value, ends, texts), _COMMON_PART, text_or_empty())
+        rows = wrapped(documents, part=part)
         without_text = F.col("row").withField("text", F.lit("")).alias("row")
         rows = stage(rows.select(without_text, "part.*", F.monotonically_increasing_id().alias("row_id")))
         rare = (
