@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.batches import WHITE_SPACE, lists, portions, text_bytes
-from grantscope.llm.frames import per_text, text_or_empty, with_fields
+from grantscope.llm.frames import streamed_per_text, text_or_empty, with_fields
 from grantscope.workspace import ship_package
 
 # Letters and digits assigned after Unicode 16. To the tokenizers library they are signs like any other.
@@ -171,7 +171,8 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(codec)
     text = F.make_valid_utf8(text_or_empty())
-    return documents.withColumn("token_ids", per_text(lambda texts: shared.value.encode(texts), "array<int>", text))
+    token_ids = streamed_per_text(lambda texts: shared.value.encode(texts), "array<int>", text)
+    return documents.withColumn("token_ids", token_ids)
 
 
 def decode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -198,7 +199,7 @@ def round_trip_documents(documents: DataFrame, codec: BytePairCodec) -> DataFram
         return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
 
     text = F.make_valid_utf8(text_or_empty())
-    return with_fields(documents, per_text(byte_pair_round_trip, "token_ids array<int>, decoded string", text))
+    return with_fields(documents, streamed_per_text(byte_pair_round_trip, "token_ids array<int>, decoded string", text))
 
 
 def _bytes_of(token: str) -> bytes:

@@ -51,7 +51,16 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
-    """Apply an Arrow function to a few megabytes of texts at a time, however large Spark's batches are."""
+    """Apply an Arrow function to a few megabytes of texts at a time. Several such columns share one worker."""
+
+    def in_portions(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(texts[rows]) for rows in text_portions(texts)])
+
+    return F.arrow_udf(in_portions, result_type)(text)
+
+
+def streamed_per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+    """:func:`per_text` for results as large as the texts: each portion is sent back at once, by a worker of its own."""
 
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
