@@ -28,7 +28,7 @@ from grantscope.llm.batches import flat, flat_hashes, lists
 from grantscope.llm.frames import numbered, text_digest, text_or_empty, unwrapped, wrapped
 from grantscope.llm.shingles import shingle_vectors
 from grantscope.llm.weighted_minhash import band_keys, samples, weighted_jaccard
-from grantscope.primitives.graphs import connected_components
+from grantscope.primitives.graphs import chain_ends, connected_components
 from grantscope.primitives.joins import first_per_key, join_skewed, stack, total
 from grantscope.primitives.planning import full_parallelism, large
 from grantscope.workspace import Stage, ship_package, stage, staging
@@ -91,7 +91,7 @@ def _classes_of_texts(documents: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _connect(vectors: DataFrame, likeness: Likeness, keep: Stage) -> DataFrame:
-    """``node`` and ``label`` of the texts that are linked to another; a class has one label."""
+    """The ``label`` of each linked ``node``'s class. A node without a row is its own label."""
     signatures = keep(
         vectors.repartition(full_parallelism(vectors), "node").mapInArrow(
             partial(_signatures, likeness),
@@ -104,7 +104,9 @@ def _connect(vectors: DataFrame, likeness: Likeness, keep: Stage) -> DataFrame:
         return keep(_verified(keep(pairs), vectors, likeness.threshold, pivot_groups))
 
     members = signatures.select("node", "weight", "shared_weight", F.explode("buckets").alias("bucket"))
-    labels = keep(_components(links_among(_pairs_with_centres(members))))
+    # Each text has one centre, which is more central than itself, so these links form trees.
+    trees = links_among(_pairs_with_centres(members)).selectExpr("dst AS node", "src AS parent", "src AS payload")
+    labels = keep(chain_ends(trees).selectExpr("node", "payload AS label"))
     bound = likeness.threshold - _SLACK
     unsettled = vectors.join(_in_contested_buckets(members, labels, bound).select("node").distinct(), "node")
     parts = unsettled.mapInArrow(partial(_prefixes, bound), members.schema)
@@ -148,7 +150,8 @@ def _settle_buckets(
             .distinct()
         )
         if not links.isEmpty():
-            labels = keep(_components(stack([links, labels.selectExpr("node AS src", "label AS dst")])))
+            united = connected_components(stack([links, labels.selectExpr("node AS src", "label AS dst")]))
+            labels = keep(united.selectExpr("node", "group_id AS label"))
         retired = pivots.select("bucket", "node")
         members = members.join(retired, ["bucket", "node"], "left_anti").select(*columns)
         pivot_count = min(8 * pivot_count, _MAX_PIVOTS)
@@ -185,10 +188,6 @@ def _in_contested_buckets(members: DataFrame, labels: DataFrame, bound: float) -
     )
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links).selectExpr("node", "group_id AS label")
-
-
 def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float, pivot_groups: int) -> DataFrame:
     """The pairs that reach the threshold, as ``src`` and ``dst``.
 
