@@ -132,6 +132,12 @@ def lists(values: np.ndarray | pa.Array, sizes: np.ndarray | list[int]) -> pa.Li
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
 
 
+def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Cut the bytes of ``data`` at ``offsets``, which undoes :func:`text_bytes`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of a list column, one list after the other."""
     return pc.list_flatten(column).to_numpy()

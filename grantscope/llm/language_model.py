@@ -6,6 +6,7 @@ The smoothing is interpolated absolute discounting with a discount of 1, over ad
     P(w | h) = weight * r(h w) / R(h) + (1 - weight) * P(w | shorter h),    weight = R(h) / c(h)
 
 An n-gram seen once has no repeats, so it needs no room in the filter, and most n-grams are such.
+``R(h)`` is kept under the twin of the key of ``h``.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,29 +22,36 @@ from pyspark.sql import functions as F
 from grantscope.llm.batches import (
     GOLDEN,
     WHITE_SPACE,
-    by_block,
     expand,
     flat,
     flat_hashes,
-    look_up,
     mix,
     offsets_of,
     pack,
-    questions,
     split_words,
     sum_by_key,
     text_portions,
 )
-from grantscope.llm.frames import group_count, in_blocks, numbered, per_text, text_or_empty, unwrapped, wrapped
-from grantscope.llm.log_frequency_filter import ENTRIES, LogFrequencyFilter, entries, estimate
+from grantscope.llm.frames import group_count, numbered, per_text, text_or_empty, unwrapped, wrapped
+from grantscope.llm.log_frequency_filter import (
+    ENTRIES,
+    QUESTIONS,
+    Inquiry,
+    LogFrequencyFilter,
+    entries,
+    estimate,
+    twins,
+)
 from grantscope.llm.unigrams import END, UnigramCounts
-from grantscope.primitives.joins import stack
+from grantscope.primitives.joins import stack, total
 from grantscope.workspace import stage, staging
 
 # Quantising can make R(h) equal c(h). The shorter context always keeps about half a level's share.
 MAX_WEIGHT = 0.8
 _NGRAMS_PER_BUCKET = 2**20
 _BLOCK_BYTES = 2**22
+# Questions take about three times the room of their texts, so the blocks take turns to ask.
+_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -80,24 +88,37 @@ class BloomLanguageModel:
         if self.counts.size_bytes > max_broadcast_bytes:
             return self._score_by_exchange(documents, scores)
         bits = documents.sparkSession.sparkContext.broadcast(self.counts.load())
-        score = per_text(lambda texts: scores(partial(estimate, bits.value), texts), "double", text_or_empty())
-        return documents.withColumn("score", score)
+
+        def score_texts(texts: pa.Array) -> pa.Array:
+            return scores(partial(estimate, bits.value), _Tokens(texts))
+
+        return documents.withColumn("score", per_text(score_texts, "double", text_or_empty()))
 
     def _score_by_exchange(self, documents: DataFrame, scores: Callable[..., pa.Array]) -> DataFrame:
-        """Each block of texts asks the segments about all its keys at once, and is scored from their answers."""
+        """Each block of texts asks the segments about all its keys at once, and is scored from their answers.
 
-        def score_block(block: pa.Table, found: pa.Table) -> pa.Table:
-            count_of = partial(look_up, known=flat_hashes(found["keys"]), values=flat(found["values"]), default=0.0)
-            return pa.table({"number": block["number"], "score": scores(count_of, block["text"])})
+        Texts are dealt to blocks at random, so neither copies nor a run of long texts overfill one.
+        """
+        order, segment_count = self.order, self.counts.segment_count
 
-        rows, _ = in_blocks(stage(numbered(wrapped(documents, text=text_or_empty())).drop("text")), _BLOCK_BYTES)
-        blocks = rows.select("block", "number", F.col("row.text").cast("string").alias("text"))
-        asked = blocks.mapInArrow(
-            partial(_needed_keys, self.order, self.counts.segment_count), "bucket long, keys array<long>, block long"
-        )
-        answered = blocks.groupBy("block").cogroup(self.counts.answer(asked).groupBy("block"))
-        scored = rows.join(answered.applyInArrow(score_block, "number long, score double"), "number")
-        return unwrapped(scored, score=F.col("score"))
+        def ask(block: pa.Table) -> pa.Table:
+            return _Tokens(block["text"]).inquiry(order).questions(block["block"][0].as_py(), segment_count)
+
+        def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+            tokens = _Tokens(block["text"])
+            count_of = tokens.inquiry(order).estimator(answers)
+            return pa.table({"number": block["number"], "score": scores(count_of, tokens)})
+
+        rows = stage(numbered(wrapped(documents, text=text_or_empty())).drop("text"))
+        block_count = group_count(rows, rows.agg(total("size")).first()[0], _BLOCK_BYTES)
+        dealt = F.pmod(F.xxhash64("number"), F.lit(block_count))
+        blocks = rows.select(dealt.alias("block"), "number", F.col("row.text").cast("string").alias("text"))
+        with staging(documents.sparkSession) as keep:
+            turns = (blocks.where(F.col("block") % _TURNS == turn).groupBy("block") for turn in range(_TURNS))
+            answers = stack([keep(self.counts.answer(turn.applyInArrow(ask, QUESTIONS))) for turn in turns])
+            answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+            scored = stage(answered.applyInArrow(score_block, "number long, score double"))
+        return unwrapped(rows.join(scored, "number"), score=F.col("score"))
 
 
 class _Tokens:
@@ -117,17 +138,16 @@ class _Tokens:
             keys = _extended(contexts, self.short_hashes)
             yield contexts, keys, places >= length - 2
 
+    def inquiry(self, order: int) -> Inquiry:
+        """All n-grams up to ``order``. Every context is one of them."""
+        return Inquiry(np.concatenate([self.hashes, *(keys[exists] for _, keys, exists in self.ngrams(order))]))
+
 
 def _extended(contexts: np.ndarray, short_hashes: np.ndarray) -> np.ndarray:
     """The keys of the n-grams made of these contexts and last tokens."""
     return mix(contexts * GOLDEN + short_hashes)
 
 
-def _as_context(keys: np.ndarray) -> np.ndarray:
-    """The keys under which the filter holds R(h) for these n-grams."""
-    return ~keys
-
-
 def _repeats(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """Filter entries for the repeated n-grams of one length and for their contexts."""
     partial_counts = texts.mapInArrow(
@@ -153,7 +173,7 @@ def _repeat_entries(bucket: pa.Table) -> pa.Table:
     places, counts = sum_by_key(keys, flat(bucket["counts"]))
     places, repeats = places[counts > 1], counts[counts > 1] - 1
     context_places, sums = sum_by_key(contexts[places], repeats)
-    context_keys = _as_context(contexts[places[context_places]])
+    context_keys = twins(contexts[places[context_places]])
     return pa.Table.from_batches([entries(keys[places], repeats), entries(context_keys, sums)])
 
 
@@ -163,29 +183,18 @@ def _unigram_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield entries(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64), batch["count"].to_numpy())
 
 
-def _needed_keys(order: int, segments: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, texts in by_block(batches):
-        tokens = _Tokens(texts)
-        needed = [tokens.hashes]
-        for contexts, keys, exists in tokens.ngrams(order):
-            needed += [_as_context(contexts[exists]), keys[exists]]
-        ordered = np.sort(np.concatenate(needed))
-        yield questions(block, ordered[np.r_[True, ordered[1:] != ordered[:-1]]], segments)
-
-
-def _scores(order: int, add_one_total: int, count_of: Callable[[np.ndarray], np.ndarray], texts: pa.Array) -> pa.Array:
+def _scores(order: int, add_one_total: int, count_of: Callable[[np.ndarray], np.ndarray], tokens: _Tokens) -> pa.Array:
     def probed(keys: np.ndarray, possible: np.ndarray) -> np.ndarray:
         found = np.zeros(len(keys))
         found[possible] = count_of(keys[possible])
         return found
 
-    tokens = _Tokens(texts)
     counts = count_of(tokens.hashes)
     chances = np.minimum((counts + 1) / add_one_total, 1)
     for contexts, keys, exists in tokens.ngrams(order):
         # An n-gram repeats only if both its parts do. Not asking otherwise spares time and false positives.
         context_counts = np.roll(counts, 1)
-        context_repeats = probed(_as_context(contexts), exists & (context_counts > 1))
+        context_repeats = probed(twins(contexts), exists & (context_counts > 1))
         repeats = np.minimum(probed(keys, (context_repeats > 0) & (counts > 1)), context_repeats)
         weights = np.minimum(context_repeats / context_counts.clip(min=1), MAX_WEIGHT)
         chances = weights * repeats / context_repeats.clip(min=1) + (1 - weights) * chances

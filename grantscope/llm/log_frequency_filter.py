@@ -9,7 +9,7 @@ lie in one 64-bit word, and a key's levels in consecutive words, so a count cost
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,11 +20,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm.batches import GOLDEN, answers, bucket_of, flat, flat_hashes, lists, mix, pack, portions, sum_by_key
+from grantscope.llm.batches import (
+    GOLDEN,
+    binaries,
+    bucket_of,
+    flat,
+    flat_hashes,
+    lists,
+    mix,
+    pack,
+    portions,
+    sum_by_key,
+    text_bytes,
+    text_portions,
+)
 from grantscope.primitives.joins import stack, total
 from grantscope.workspace import stage
 
 ENTRIES = "keys array<long>, counts array<long>, insertions long"
+QUESTIONS = "block long, bucket long, keys binary"
 
 # The least count of each level from 1 on: the powers of 1.5, rounded up. A level stands for its middle.
 _FLOORS = np.unique(np.ceil(1.5 ** np.arange(100)).astype(np.int64))
@@ -33,6 +47,7 @@ _ESTIMATES = np.concatenate([[0], (_FLOORS[:-1] + _FLOORS[1:] - 1) / 2])
 _MASK_BITS = 14
 _MASKS = np.bitwise_or.reduce(1 << (mix(np.arange(5 << _MASK_BITS, dtype=np.uint64) * GOLDEN) >> 58).reshape(5, -1))
 _KEYS_AT_ONCE = 2**14
+_TWIN_BIT = np.uint64(1)
 _MIN_SEGMENTS, _MAX_SEGMENT_WORDS = 256, 2**18
 
 
@@ -46,6 +61,11 @@ def quantised(counts: np.ndarray) -> np.ndarray:
     return _ESTIMATES[levels(counts)]
 
 
+def twins(keys: np.ndarray) -> np.ndarray:
+    """A second key for each key, in the same segment, so that one question fetches both counts."""
+    return keys ^ _TWIN_BIT
+
+
 def entries(keys: np.ndarray, counts: np.ndarray, per_row: int = 1024) -> pa.RecordBatch:
     """Rows of :data:`ENTRIES` for hashed keys and their counts. Counts of one key in several rows add up."""
     starts = np.arange(0, len(keys), per_row)
@@ -88,7 +108,7 @@ class LogFrequencyFilter:
         return bits
 
     def answer(self, asked: DataFrame) -> DataFrame:
-        """The estimates for the keys of :func:`~grantscope.llm.batches.questions`, without moving the whole filter.
+        """The ``levels`` for each row of :meth:`Inquiry.questions`, without moving the whole filter to anyone.
 
         A task holds one segment at a time, and the questions for that segment stream past it.
         """
@@ -96,16 +116,47 @@ class LogFrequencyFilter:
             stack([self.segments, asked])
             .repartition("bucket")
             .sortWithinPartitions("bucket", F.isnull("bits"))
-            .mapInArrow(_answer_by_segment, "block long, keys array<long>, values array<double>")
+            .mapInArrow(partial(_answer_by_segment, self.segment_words), "block long, bucket long, levels binary")
         )
 
 
+class Inquiry:
+    """The keys that a block of texts wants from a filter that is too large to broadcast.
+
+    A key and its twin are asked for once, in eight bytes. The answer is one byte for each of the two,
+    in the order of the questions, so no key travels back.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        ordered = np.sort(keys & ~_TWIN_BIT)
+        self._keys = ordered[np.r_[True, ordered[1:] != ordered[:-1]]]
+
+    def questions(self, block: int, segment_count: int) -> pa.Table:
+        """One row of :data:`QUESTIONS` for each segment that has to be asked."""
+        buckets = bucket_of(self._keys, segment_count)
+        firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
+        keys = binaries(self._keys, self._keys.itemsize * np.append(firsts, len(buckets)))
+        return pa.table({"block": np.full(len(firsts), block), "bucket": buckets[firsts], "keys": keys})
+
+    def estimator(self, answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+        """What :func:`estimate` gives for the keys asked and their twins, from the answers to all questions."""
+        reached = text_bytes(answers.sort_by("bucket")["levels"])[0].reshape(len(self._keys), 2)
+        found = np.flatnonzero(reached[:, 0] | reached[:, 1])
+        # Most keys are absent and stay out of the index. Their place is -1, which is the row of zeros.
+        index, reached = pd.Index(self._keys[found]), np.pad(reached[found], ((0, 1), (0, 0)))
+        return lambda keys: _ESTIMATES[reached[index.get_indexer(keys & ~_TWIN_BIT), keys & _TWIN_BIT]]
+
+
 def estimate(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The count of each key, by probing ``bits`` for one level after the other."""
     indices, distinct = pd.factorize(keys)
-    words, reached = bits.reshape(-1), np.zeros(len(distinct), np.int64)
-    for first in range(0, len(distinct), _KEYS_AT_ONCE):
-        some = distinct[first : first + _KEYS_AT_ONCE]
+    return _ESTIMATES[_probe(bits, distinct)][indices]
+
+
+def _probe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    words, reached = bits.reshape(-1), np.zeros(len(keys), np.uint8)
+    for first in range(0, len(keys), _KEYS_AT_ONCE):
+        some = keys[first : first + _KEYS_AT_ONCE]
         hashes, present = mix(some), np.arange(first, first + len(some))
         places = bucket_of(some, len(bits)) * bits.shape[1] + _first_word(hashes, bits.shape[1])
         for level in range(1, len(_ESTIMATES)):
@@ -115,7 +166,7 @@ def estimate(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
                 break
             hashes, places, present = hashes[found], places[found], present[found]
             reached[present] = level
-    return _ESTIMATES[reached][indices]
+    return reached
 
 
 def _first_word(hashes: np.ndarray, segment_words: int) -> np.ndarray:
@@ -150,14 +201,19 @@ def _fill_segment(segment_words: int, rows: pa.Table) -> pa.Table:
     return pa.table({"bucket": rows["bucket"][:1], "bits": [bits.tobytes()]})
 
 
-def _answer_by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer_by_segment(segment_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, bits = None, None
-    for batch in batches:
-        buckets = batch["bucket"].to_numpy()
+    for rows in (batch[part] for batch in batches for part in text_portions(batch["keys"])):
+        buckets = rows["bucket"].to_numpy()
         for bucket in np.unique(buckets):
-            asked = batch.filter(buckets == bucket)
+            asked = rows.filter(buckets == bucket)
             if asked["bits"][0].is_valid:
-                held, bits, asked = bucket, np.frombuffer(asked["bits"][0].as_py(), np.uint64), asked[1:]
-            if held == bucket:
-                estimates = estimate(bits[None], flat_hashes(asked["keys"]))
-                yield from answers(asked, estimates, estimates > 0).to_batches()
+                bits, asked = np.frombuffer(asked["bits"][0].as_py(), np.uint64), asked[1:]
+            elif held != bucket:
+                bits = np.zeros(segment_words, np.uint64)
+            held = bucket
+            data, offsets = text_bytes(asked["keys"])
+            keys = data.view(np.uint64)
+            reached = _probe(bits[None], np.column_stack([keys, twins(keys)]).ravel())
+            answers = binaries(reached, 2 * offsets // keys.itemsize)
+            yield asked.select(["block", "bucket"]).append_column("levels", answers)

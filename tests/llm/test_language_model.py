@@ -11,6 +11,7 @@ from grantscope.llm import queries, sql
 from grantscope.llm.language_model import MAX_WEIGHT, BloomLanguageModel
 from grantscope.llm.log_frequency_filter import LogFrequencyFilter, entries, estimate, quantised
 from grantscope.llm.unigrams import UnigramCounts
+from grantscope.session import preferring
 from grantscope.workspace import ship_package
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -87,6 +88,16 @@ def test_scores_equal_those_from_exact_tables(spark, model, max_broadcast_bytes)
     assert_passed_through(rows)
 
 
+@pytest.mark.parametrize("order", [1, 4])
+def test_exchange_repeats_the_broadcast_scores_with_their_false_positives(spark, order):
+    crowded = BloomLanguageModel.fit(documents(spark, TRAINING), order, bits_per_insertion=4)
+    corpus = documents(spark, [*TRAINING, *(prose(seed, 300) for seed in range(100))])
+    broadcast = by_id(crowded.score(corpus))
+    with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        exchanged = by_id(crowded.score(corpus, max_broadcast_bytes=0))
+    assert exchanged == broadcast
+
+
 def test_word_order_matters(spark, model):
     words = phrases(502, 50).split()
     jumbled = random.Random(1).sample(words, len(words))
@@ -105,10 +116,11 @@ def test_unigram_scores_by_hand(spark, common_words):
     assert_passed_through(rows)
 
 
-def test_empty_tables(spark, model):
-    assert model.unigrams.score(model.score(documents(spark, []))).collect() == []
+@pytest.mark.parametrize("max_broadcast_bytes", [2**28, 0])
+def test_empty_tables(spark, model, max_broadcast_bytes):
+    assert model.unigrams.score(model.score(documents(spark, []), max_broadcast_bytes)).collect() == []
     untrained = BloomLanguageModel.fit(documents(spark, []))
-    [row] = untrained.unigrams.score(untrained.score(documents(spark, ["a b"]))).collect()
+    [row] = untrained.unigrams.score(untrained.score(documents(spark, ["a b"]), max_broadcast_bytes)).collect()
     assert (row.score, row.n_tokens, row.n_known, row.base_score) == (0, 3, 0, 0)
 
 
