@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.batches import text_portions
-from grantscope.primitives.joins import total
+from grantscope.primitives.joins import first_per_key, total
 
 
 def text_or_empty() -> Column:
@@ -94,11 +94,13 @@ def in_blocks(stored: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` for at most ``max_rows`` rows of ``labels``, chosen by a hash of the id.
 
-    The bound is what allows broadcasting the labels, so that no text is shuffled.
+    The bound is what allows broadcasting the labels, so that only the chosen texts are shuffled. Of
+    documents that share an id, the one whose text sorts first is taken, so the bound holds for them too.
     """
     usable = labels.select("doc_id", "label").dropna()
     # The smallest hashes are all but sure to be among these, so few rows reach the task that picks them.
     share = (2 * max_rows + 100) / max(usable.count(), 1)
     contenders = usable.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
     chosen = contenders.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
-    return documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    return first_per_key(texts, ["doc_id", "label"], "text")
