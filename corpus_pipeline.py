@@ -7,15 +7,19 @@ In every stage, long texts are read whole, an empty table stays empty, and the o
 through, null or not and whatever their names.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantscope import folders
 from grantscope.llm.bpe import round_trip_documents
 from grantscope.llm.decontamination import drop_contaminated
 from grantscope.llm.frames import beside_text, text_or_empty, unwrapped, wrapped
 from grantscope.llm.near_duplicates import drop_near_duplicates
 from grantscope.llm.queries import TOXIC_FROM, default_codec, read_table, toxicity_model
 from grantscope.llm.sanitisation import sanitise
+from grantscope.session import build_session
 from grantscope.workspace import stage, staging
 
 
@@ -87,3 +91,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, step in filters:
             docs = keep(step(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """As :func:`run`, but keep each result as the table ``<output>/<stage>``; returns the rows of each one written.
+
+    A table gets its name only when it is complete, and work starts after the last stage that has one.
+    A stopped job thus goes on where it was. Changed input needs a new ``output``.
+    """
+    tables = [f"{sf_dir}/documents.parquet", *(f"{output}/{name}" for name, _ in STAGES)]
+    done = max((number for number, table in enumerate(tables) if folders.exists(spark, table)), default=0)
+    rows = {}
+    for number, (name, step) in enumerate(STAGES[done:], done):
+        with folders.temporary_folder(spark, output) as draft:
+            rows[name] = stage(step(spark, spark.read.parquet(tables[number]), sf_dir), f"{draft}/{name}").count()
+            folders.rename(spark, f"{draft}/{name}", tables[number + 1])
+    return rows
+
+
+def main() -> None:
+    """Run :func:`write_stages` from the command line and print what each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables; name it again to resume")
+    options = parser.parse_args()
+    # A missing tokenizer should stop the job now, not after four stages.
+    default_codec()
+    for name, rows in write_stages(build_session("corpus-pipeline"), options.input, options.output).items():
+        print(f"{name}: {rows} documents")
+
+
+if __name__ == "__main__":
+    main()

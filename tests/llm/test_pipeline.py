@@ -74,3 +74,20 @@ def test_tokens_spell_the_masked_texts(stage_results):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, folder_of(tmp_path, []))
     assert result.collect() == [] and result.columns[-3:] == ["token_ids", "n_tokens", "round_trips"]
+
+
+def test_a_stopped_job_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    def use_stages(**conditions):
+        stages = [(name, lambda _, docs, __, keep=keep: docs.where(keep)) for name, keep in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    folder, output = folder_of(tmp_path, [(number, "text") for number in range(6)]), tmp_path / "output"
+    use_stages(first="doc_id > 0", second="assert_true(doc_id < 5, 'stopped') IS NULL", third="doc_id > 2")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.write_stages(spark, folder, str(output))
+    assert [table.name for table in output.iterdir()] == ["first"]
+
+    use_stages(first="false", second="doc_id != 5", third="doc_id > 2")
+    assert corpus_pipeline.write_stages(spark, folder, str(output)) == {"second": 4, "third": 2}
+    assert corpus_pipeline.write_stages(spark, folder, str(output)) == {}
+    assert [row.doc_id for row in by_id(spark.read.parquet(str(output / "third")))] == [3, 4]
