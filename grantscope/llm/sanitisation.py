@@ -7,7 +7,7 @@ address does. Each distinct identifier is a protected entity ``e``, whose inform
     PMI(e, t) / -log p(e),    PMI(e, t) = log(p(e, t) / (p(e) p(t)))
 
 of it, which is 1 if the term never occurs without the entity. The probabilities are shares of all
-documents, and a term co-occurs with an entity where it stands near it.
+documents, and a term co-occurs with an entity in every document that holds both, at any distance.
 
 A term that discloses too much is generalised to its first letters. If even these disclose too much,
 it is removed.
@@ -21,22 +21,20 @@ from grantscope.llm.frames import beside_text, text_or_empty, unwrapped
 from grantscope.llm.identifiers import by_start, find_identifiers, matches
 from grantscope.primitives.joins import join_skewed
 from grantscope.primitives.planning import computed_once, large
-from grantscope.workspace import stage
+from grantscope.workspace import Stage, stage, staging
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
 _STEM_LETTERS = 3
 
 
-def sanitise(
-    documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 2, context_characters: int = 120
-) -> DataFrame:
+def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
     """Add the ``spans`` of personal data in each text, and the ``sanitised`` text in which they are replaced.
 
     The spans are those of :func:`find_identifiers`, and with the kind ``term`` every occurrence of a
-    term that stands within ``context_characters`` of an identifier in this document and in at least
-    ``min_support`` documents, and that discloses more than ``max_disclosure`` of it. An identifier
-    becomes its kind, as in ``[EMAIL]``, and a term becomes its stem, as in ``zab*``, or ``[TERM]``.
-    Overlapping spans are replaced as one.
+    term that discloses more than ``max_disclosure`` of an identifier anywhere in the same document.
+    The two must share at least ``min_support`` documents.
+    An identifier becomes its kind, as in ``[EMAIL]``, and a term becomes its stem, as in ``zab*``, or
+    ``[TERM]``. Overlapping spans are replaced as one.
 
     A document without identifiers has no spans and keeps its text, even a null or empty one. Long
     texts are searched whole. Each row is a document, so ids may be null and repeated rows add to the
@@ -44,13 +42,8 @@ def sanitise(
     """
     rows = computed_once(beside_text(documents), "identifiers", find_identifiers(text_or_empty()))
     exposed = stage(rows.where("size(identifiers) > 0").withColumn("row_id", F.monotonically_increasing_id()))
-    nearby = stage(_terms_near_entities(exposed, context_characters))
-    pairs = nearby.select("row_id", "entity", F.explode("terms").alias("term"))
-    revealing = (
-        join_skewed(pairs, large(_revealing_terms(nearby, documents, max_disclosure, min_support)), ["entity", "term"])
-        .groupBy("row_id")
-        .agg(F.collect_set("term").alias("revealing"))
-    )
+    with staging(documents.sparkSession) as keep:
+        revealing = large(stage(_revealing_terms(exposed, documents, max_disclosure, min_support, keep)))
 
     marked = computed_once(exposed.join(revealing, "row_id", "left"), "revealing", hash_set(F.col("revealing")))
     changed = computed_once(marked, "spans", _all_spans()).select(
@@ -72,45 +65,68 @@ def _terms_and_stems(text: Column) -> Column:
     return bind(terms, lambda found: F.array_distinct(F.concat(found, F.transform(found, _stem))))
 
 
-def _terms_near_entities(exposed: DataFrame, reach: int) -> DataFrame:
-    """One row per document and ``entity`` in it, with the ``terms`` that stand near any of its mentions."""
+def _entities(exposed: DataFrame) -> DataFrame:
+    """One row per document and ``entity`` in it, with the number of documents ``with_entity``.
+
+    Entities that occur in just the same documents are given away by the same terms, so one stands for
+    them all. A directory of addresses and its copies thus cost no more than a single address.
+    """
 
-    def mention(paged: Column, span: Column) -> Column:
-        # One character more is taken on each side, and a term that touches it is left out as cut off.
-        before = F.lpad(excerpt(paged, F.greatest(span["start"] - reach - 1, F.lit(0)), span["start"]), reach + 1, " ")
-        after = F.rpad(excerpt(paged, span["stop"], span["stop"] + reach + 1), reach + 1, " ")
-        context = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}\z", "")
+    def entity(span: Column) -> Column:
         spelling = F.when(span["kind"].isin("card", "phone"), F.regexp_replace(span["value"], "[^0-9]", ""))
-        entity = F.xxhash64(span["kind"], spelling.otherwise(F.lower(span["value"])))
-        return F.struct(entity.alias("entity"), _terms_and_stems(context).alias("terms"))
+        return F.xxhash64(span["kind"], spelling.otherwise(F.lower(span["value"])))
+
+    held = exposed.select("row_id", F.explode(F.array_distinct(F.transform("identifiers", entity))).alias("entity"))
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "row_id")).alias(half) for half in ("high", "low")))
+    representatives = (
+        held.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), digest.alias("holders"))
+        .groupBy("with_entity", "holders")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return join_skewed(held, large(representatives.drop("holders")), ["entity"])
 
-    found = bind(pages(F.col("text")), lambda paged: F.transform("identifiers", lambda span: mention(paged, span)))
-    mentions = exposed.select("row_id", found.alias("mentions")).select("row_id", F.inline_outer("mentions"))
-    return mentions.groupBy("row_id", "entity").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
 
+def _revealing_terms(
+    exposed: DataFrame, documents: DataFrame, max_disclosure: float, min_support: int, keep: Stage
+) -> DataFrame:
+    """For each ``row_id``, the ``revealing`` terms and stems: those that disclose too much of one of its entities."""
+    information = F.log(documents.count() / F.col("with_entity"))
 
-def _revealing_terms(nearby: DataFrame, documents: DataFrame, max_disclosure: float, min_support: int) -> DataFrame:
-    """The pairs of ``entity`` and ``term``, or stem, whose disclosure is above the limit."""
-    together = (
-        nearby.select("entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
+    def discloses(with_both: Column) -> Column:
+        return information + F.log(with_both / F.col("with_term")) > max_disclosure * information
+
+    term = F.explode(_terms_and_stems(text_or_empty())).alias("term")
+    frequencies = documents.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = join_skewed(exposed.select("row_id", term), large(frequencies), ["term"])
+    pairs = join_skewed(terms, large(_entities(exposed)), ["row_id"])
+    # A pair is in no more documents than its rarer part, which rules out common terms before pairs are counted.
+    candidates = keep(pairs.where(discloses(F.least("with_entity", "with_term"))))
+    disclosing = (
+        candidates.groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.count("*").alias("with_both"))
         .where(F.col("with_both") >= min_support)
+        .where(discloses(F.col("with_both")))
+        .select("entity", "term")
     )
-    entities = nearby.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    terms = (
-        documents.select(F.explode(_terms_and_stems(text_or_empty())).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
-    counts = join_skewed(join_skewed(together, entities, ["entity"]), large(terms), ["term"])
-    information = F.log(documents.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    return counts.where(mutual_information > max_disclosure * information).select("entity", "term")
+    found = join_skewed(candidates, large(disclosing), ["entity", "term"])
+    return found.groupBy("row_id").agg(F.collect_set("term").alias("revealing"))
 
 
 def _all_spans() -> Column:
-    """The ``identifiers``, and the ``revealing`` terms that do not lie inside one of them."""
+    """The ``identifiers``, and the ``revealing`` terms that do not lie inside one of them.
+
+    A term that runs into an identifier ends where that begins, so its stem shows nothing of it.
+    """
+
+    def up_to_next(spans: Column) -> Column:
+        def shortened(span: Column, at: Column) -> Column:
+            stop = F.least(span["stop"], F.get(spans, at + 1)["start"])
+            value = F.substring(span["value"], 1, stop - span["start"])
+            head = span.withField("stop", stop).withField("value", value)
+            return F.when(span["kind"] == "term", head).otherwise(span)
+
+        return F.transform(spans, shortened)
 
     def standing_out(spans: Column) -> Column:
         def stands_out(span: Column, covered: Column) -> Column:
@@ -119,7 +135,7 @@ def _all_spans() -> Column:
         return F.array_compact(F.zip_with(spans, _covered_before(spans), stands_out))
 
     terms = matches(F.col("text"), _TERM, "term", lambda word: is_member(F.lower(word), F.col("revealing")))
-    both = bind(by_start(F.concat("identifiers", terms)), standing_out)
+    both = bind(bind(by_start(F.concat("identifiers", terms)), standing_out), up_to_next)
     return F.when(F.isnull("revealing"), F.col("identifiers")).otherwise(both)
 
 

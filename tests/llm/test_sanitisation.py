@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from grantscope.llm import queries
@@ -75,6 +76,19 @@ def test_the_limit_is_a_share_of_the_information_content(spark):
     assert [row.sanitised for row in by_id(sanitise(corpus, 0.76))[1:3]] == ["Bo [IP]", "Bo"]
 
 
+@pytest.mark.parametrize("near", [0, 3, 9])
+def test_a_term_is_counted_and_masked_at_any_distance(spark, near):
+    gaps = [" "] * near + [" the" * 100 + " "] * (10 - near)
+    corpus = documents(spark, [f"Zorblat{gap}z@clinic.test" for gap in gaps] + ["the"] * 90)
+    assert [row.sanitised for row in by_id(sanitise(corpus))[:10]] == [f"[TERM]{gap}[EMAIL]" for gap in gaps]
+
+
+def test_a_term_that_runs_into_an_identifier_shows_nothing_of_it(spark):
+    first, *_ = by_id(sanitise(documents(spark, ["x4111111111111111"] * 2 + ["x41"] * 30)))
+    assert first.sanitised == "[TERM][CARD]"
+    assert first.spans == [(0, 1, "term", "x"), (1, 17, "card", "4111111111111111")]
+
+
 def test_odd_rows(spark):
     runs = " x ".join(["7" * 200_000, "a" * 200_000, "1 " * 100_000, "+1" + "(" * 50_000, prose(1, 50_000)])
     texts = [*ODD_TEXTS, "+1 192.100.200.255", "+1 192.100.200.255", f"{runs} a@" + "b." * 50_000 + "test"]
@@ -90,7 +104,7 @@ def test_a_long_text_full_of_identifiers_and_revealing_terms(spark):
         return "".join(map(entry.format, range(20_000)))
 
     corpus = documents(spark, [directory("😀 Name{0} is u{0}@mail.test\n")] * 2 + ["its name is x"] * 30)
-    first, *_ = by_id(sanitise(corpus, context_characters=20))
+    first, *_ = by_id(sanitise(corpus))
     assert first.sanitised == directory("😀 nam* is [EMAIL]\n")
     assert all(first.text[span.start : span.stop] == span.value for span in first.spans)
 
