@@ -10,7 +10,8 @@ of it, which is 1 if the term never occurs without the entity. The probabilities
 documents, and a term co-occurs with an entity in every document that holds both, at any distance.
 
 A term that discloses too much is generalised to its first letters. If even these disclose too much,
-it is removed.
+it is removed. One document is evidence enough. Counts cannot tell a unique surname from any other
+unique word there, so both are masked.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,23 +28,22 @@ _TERM = r"[\p{L}\p{M}\p{N}]++"
 _STEM_LETTERS = 3
 
 
-def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
+def sanitise(documents: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """Add the ``spans`` of personal data in each text, and the ``sanitised`` text in which they are replaced.
 
     The spans are those of :func:`find_identifiers`, and with the kind ``term`` every occurrence of a
     term that discloses more than ``max_disclosure`` of an identifier anywhere in the same document.
-    The two must share at least ``min_support`` documents.
     An identifier becomes its kind, as in ``[EMAIL]``, and a term becomes its stem, as in ``zab*``, or
     ``[TERM]``. Overlapping spans are replaced as one.
 
     A document without identifiers has no spans and keeps its text, even a null or empty one. Long
     texts are searched whole. Each row is a document, so ids may be null and repeated rows add to the
-    support. An empty table gives no rows. Other columns pass through, unless named like a result.
+    counts. An empty table gives no rows. Other columns pass through, unless named like a result.
     """
     rows = computed_once(beside_text(documents), "identifiers", find_identifiers(text_or_empty()))
     exposed = stage(rows.where("size(identifiers) > 0").withColumn("row_id", F.monotonically_increasing_id()))
     with staging(documents.sparkSession) as keep:
-        revealing = large(stage(_revealing_terms(exposed, documents, max_disclosure, min_support, keep)))
+        revealing = large(stage(_revealing_terms(exposed, documents, max_disclosure, keep)))
 
     marked = computed_once(exposed.join(revealing, "row_id", "left"), "revealing", hash_set(F.col("revealing")))
     changed = computed_once(marked, "spans", _all_spans()).select(
@@ -87,9 +87,7 @@ def _entities(exposed: DataFrame) -> DataFrame:
     return join_skewed(held, large(representatives.drop("holders")), ["entity"])
 
 
-def _revealing_terms(
-    exposed: DataFrame, documents: DataFrame, max_disclosure: float, min_support: int, keep: Stage
-) -> DataFrame:
+def _revealing_terms(exposed: DataFrame, documents: DataFrame, max_disclosure: float, keep: Stage) -> DataFrame:
     """For each ``row_id``, the ``revealing`` terms and stems: those that disclose too much of one of its entities."""
     information = F.log(documents.count() / F.col("with_entity"))
 
@@ -105,7 +103,6 @@ def _revealing_terms(
     disclosing = (
         candidates.groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.count("*").alias("with_both"))
-        .where(F.col("with_both") >= min_support)
         .where(discloses(F.col("with_both")))
         .select("entity", "term")
     )

@@ -1,4 +1,4 @@
-"""The insults and the address here are made up for the tests."""
+"""The insults, the name and the addresses here are made up for the tests."""
 
 import pyarrow as pa
 import pytest
@@ -60,10 +60,18 @@ def test_only_personal_data_changes_a_row(stage_results):
     before = {row.doc_id: row for row in stage_results["input"].collect()}
     assert all(frame.schema == stage_results["input"].schema for frame in [*stage_results.values()][:-1])
     [changed] = [row for row in stage_results["personal_data"].collect() if row != before[row.doc_id]]
-    masked = f"{prose(105, 20)} write to [EMAIL]"
+    # No other document holds "write" or "to".
+    masked = f"{prose(105, 20)} [TERM] [TERM] [EMAIL]"
     assert changed == (105, masked, None, len(masked), *EXTRA_COLUMNS)
 
 
+def test_a_rare_name_is_masked_in_the_one_copy_that_stays(spark, tmp_path):
+    others = [(number, f"{prose(number, 30)} write to us at home") for number in range(200, 220)]
+    copies = [(number, "write to Zorblat at z@clinic.test") for number in (300, 301, 302)]
+    rows = by_id(corpus_pipeline.run(spark, folder_of(tmp_path, others + copies)))
+    assert [(row.doc_id, row.text) for row in rows] == [*others, (300, "write to [TERM] at [EMAIL]")]
+
+
 def test_tokens_spell_the_masked_texts(stage_results):
     rows = by_id(stage_results["tokens"])
     decoded = default_codec().decode(pa.array([row.token_ids for row in rows])).to_pylist()

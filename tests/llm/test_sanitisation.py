@@ -1,6 +1,7 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -60,13 +61,15 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark):
         *["Dr Ada of the clinic is at the market"] * 20,
     ]
     rows = by_id(sanitise(documents(spark, texts)))
+    # Like the names, "once", "ask", "in" and "or" never occur without their identifier here.
     assert [row.sanitised for row in rows] == [
-        "Dr [TERM] of mar*: [EMAIL], once. " + "the " * 40 + "[TERM]",
-        "Ask [TERM] in mar* at [EMAIL]",
-        "The clinic is at [EMAIL] or [PHONE]",
+        "Dr [TERM] of mar*: [EMAIL], [TERM]. " + "the " * 40 + "[TERM]",
+        "[TERM] [TERM] [TERM] mar* at [EMAIL]",
+        "The clinic is at [EMAIL] [TERM] [PHONE]",
         *texts[3:],
     ]
-    assert [span[:3] for span in rows[1].spans] == [(4, 11, "term"), (15, 22, "term"), (26, 39, "email")]
+    terms = [(0, 3, "term"), (4, 11, "term"), (12, 14, "term"), (15, 22, "term")]
+    assert [span[:3] for span in rows[1].spans] == [*terms, (26, 39, "email")]
 
 
 def test_the_limit_is_a_share_of_the_information_content(spark):
@@ -83,6 +86,24 @@ def test_a_term_is_counted_and_masked_at_any_distance(spark, near):
     assert [row.sanitised for row in by_id(sanitise(corpus))[:10]] == [f"[TERM]{gap}[EMAIL]" for gap in gaps]
 
 
+def test_term_spans_equal_the_definition_over_all_pairs(spark):
+    generator, addresses = random.Random(1), [f"u{number}@mail.test" for number in range(30)]
+    texts = [" ".join([prose(seed, 60), *generator.sample(addresses, seed % 3)]) for seed in range(60)]
+    holders = {word: {text for text in texts if word in text.split()} for word in set(" ".join(texts).split())}
+
+    def discloses(term, entity):
+        both = len(term & entity) * len(texts) / (len(term) * len(entity))
+        return math.log(both) / math.log(len(texts) / len(entity)) > 0.7
+
+    def revealing(text):
+        held = [holders[word] for word in text.split() if word in addresses]
+        words = [word for word in text.split() if word not in addresses]
+        return [word for word in words if any(discloses(holders[word], entity) for entity in held)]
+
+    rows = by_id(sanitise(documents(spark, texts), 0.7))
+    assert [[span.value for span in row.spans if span.kind == "term"] for row in rows] == [*map(revealing, texts)]
+
+
 def test_a_term_that_runs_into_an_identifier_shows_nothing_of_it(spark):
     first, *_ = by_id(sanitise(documents(spark, ["x4111111111111111"] * 2 + ["x41"] * 30)))
     assert first.sanitised == "[TERM][CARD]"
@@ -94,8 +115,10 @@ def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "+1 192.100.200.255", "+1 192.100.200.255", f"{runs} a@" + "b." * 50_000 + "test"]
     corpus = documents(spark, texts, [*range(len(ODD_TEXTS)), 20, 20, None])
     rows = by_id(sanitise(with_clashing_columns(corpus, "spans", "sanitised")))
-    assert [row.sanitised for row in rows] == [*ODD_TEXTS, "[PHONE]", "[PHONE]", f"{runs} [EMAIL]"]
-    assert [len(row.spans) for row in rows] == [0] * len(ODD_TEXTS) + [2, 2, 1]
+    # Of the long text's words, only "x" and "1" occur in another document.
+    masked, terms = re.subn(r"\w{2,}", "[TERM]", runs)
+    assert [row.sanitised for row in rows] == [*ODD_TEXTS, "[PHONE]", "[PHONE]", f"{masked} [EMAIL]"]
+    assert [len(row.spans) for row in rows] == [0] * len(ODD_TEXTS) + [2, 2, terms + 1]
     assert_passed_through(rows)
 
 
