@@ -1,12 +1,12 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
-The smoothing is interpolated absolute discounting with a discount of 1, over add-one unigrams. With
-``r(h w) = c(h w) - 1``, the *repeats* of an n-gram, and ``R(h)`` their sum for a context:
+The smoothing is interpolated absolute discounting with a discount ``D`` below 1, over add-one unigrams,
+so an n-gram seen once has weight too. With ``M(h)`` the sum of a context's discounted counts:
 
-    P(w | h) = weight * r(h w) / R(h) + (1 - weight) * P(w | shorter h),    weight = R(h) / c(h)
+    P(w | h) = weight * max(c(h w) - D, 0) / M(h) + (1 - weight) * P(w | shorter h),    weight = M(h) / c(h)
 
-An n-gram seen once has no repeats, so it needs no room in the filter, and most n-grams are such.
-``R(h)`` is kept under the twin of the key of ``h``.
+``M(h)`` is ``(1 - D) c(h) + D R(h)``, where ``R(h)`` sums the *repeats* ``c(h w) - 1``. It is ``R(h)`` that
+is kept, under the twin of the key of ``h``, since most contexts have no repeats and then need no room.
 """
 
 from collections.abc import Callable, Iterator
@@ -46,7 +46,8 @@ from grantscope.llm.unigrams import END, UnigramCounts
 from grantscope.primitives.joins import stack, total
 from grantscope.workspace import stage, staging
 
-# Quantising can make R(h) equal c(h). The shorter context always keeps about half a level's share.
+DISCOUNT = 0.75
+# Quantising can make M(h) equal c(h). The shorter context always keeps about half a level's share.
 MAX_WEIGHT = 0.8
 _NGRAMS_PER_BUCKET = 2**20
 _BLOCK_BYTES = 2**22
@@ -70,7 +71,7 @@ class BloomLanguageModel:
         buckets = group_count(texts, unigrams.tokens, _NGRAMS_PER_BUCKET)
         with staging(documents.sparkSession) as keep:
             # One length at a time, so that only one large shuffle is on disk at once.
-            parts = [keep(_repeats(texts, length, buckets)) for length in range(order, 1, -1)]
+            parts = [keep(_ngram_entries(texts, length, buckets)) for length in range(order, 1, -1)]
             parts.append(keep(unigrams.table.mapInArrow(_unigram_entries, ENTRIES)))
             return cls(order, unigrams, LogFrequencyFilter.build(stack(parts), bits_per_insertion))
 
@@ -148,13 +149,13 @@ def _extended(contexts: np.ndarray, short_hashes: np.ndarray) -> np.ndarray:
     return mix(contexts * GOLDEN + short_hashes)
 
 
-def _repeats(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Filter entries for the repeated n-grams of one length and for their contexts."""
+def _ngram_entries(texts: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Filter entries for all n-grams of one length and for the repeats of their contexts."""
     partial_counts = texts.mapInArrow(
         partial(_ngram_counts, length, buckets),
         "bucket long, contexts array<long>, lasts array<int>, counts array<int>",
     )
-    return partial_counts.groupBy("bucket").applyInArrow(_repeat_entries, ENTRIES)
+    return partial_counts.groupBy("bucket").applyInArrow(_bucket_entries, ENTRIES)
 
 
 def _ngram_counts(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,14 +168,13 @@ def _ngram_counts(length: int, buckets: int, batches: Iterator[pa.RecordBatch])
         yield pack(keys[places], buckets, contexts=contexts[places], lasts=lasts, counts=counts.astype(np.int32))
 
 
-def _repeat_entries(bucket: pa.Table) -> pa.Table:
+def _bucket_entries(bucket: pa.Table) -> pa.Table:
     contexts = flat_hashes(bucket["contexts"])
     keys = _extended(contexts, flat(bucket["lasts"]).view(np.uint32))
     places, counts = sum_by_key(keys, flat(bucket["counts"]))
-    places, repeats = places[counts > 1], counts[counts > 1] - 1
-    context_places, sums = sum_by_key(contexts[places], repeats)
-    context_keys = twins(contexts[places[context_places]])
-    return pa.Table.from_batches([entries(keys[places], repeats), entries(context_keys, sums)])
+    repeated = contexts[places[counts > 1]]
+    context_places, repeats = sum_by_key(repeated, counts[counts > 1] - 1)
+    return pa.Table.from_batches([entries(keys[places], counts), entries(twins(repeated[context_places]), repeats)])
 
 
 def _unigram_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,11 +192,11 @@ def _scores(order: int, add_one_total: int, count_of: Callable[[np.ndarray], np.
     counts = count_of(tokens.hashes)
     chances = np.minimum((counts + 1) / add_one_total, 1)
     for contexts, keys, exists in tokens.ngrams(order):
-        # An n-gram repeats only if both its parts do. Not asking otherwise spares time and false positives.
-        context_counts = np.roll(counts, 1)
-        context_repeats = probed(twins(contexts), exists & (context_counts > 1))
-        repeats = np.minimum(probed(keys, (context_repeats > 0) & (counts > 1)), context_repeats)
-        weights = np.minimum(context_repeats / context_counts.clip(min=1), MAX_WEIGHT)
-        chances = weights * repeats / context_repeats.clip(min=1) + (1 - weights) * chances
-        counts = repeats + (repeats > 0)
+        # An n-gram occurs only if both its parts do. Not asking otherwise spares time and false positives.
+        context_counts = np.roll(counts, 1) * exists
+        masses = (1 - DISCOUNT) * context_counts + DISCOUNT * probed(twins(contexts), context_counts > 1)
+        counts = np.minimum(probed(keys, (context_counts > 0) & (counts > 0)), context_counts)
+        shares = (counts - DISCOUNT).clip(0, masses) / masses.clip(min=1 - DISCOUNT)
+        weights = np.minimum(masses / context_counts.clip(min=1), MAX_WEIGHT)
+        chances = weights * shares + (1 - weights) * chances
     return pa.array(np.add.reduceat(np.log10(chances), offsets_of(tokens.counts)[:-1]))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from grantscope.llm import queries, sql
-from grantscope.llm.language_model import MAX_WEIGHT, BloomLanguageModel
+from grantscope.llm.language_model import DISCOUNT, MAX_WEIGHT, BloomLanguageModel
 from grantscope.llm.log_frequency_filter import LogFrequencyFilter, entries, estimate, quantised
 from grantscope.llm.unigrams import UnigramCounts
 from grantscope.session import preferring
@@ -48,12 +48,12 @@ def exact_scores(texts):
         if len(ngram) == 1:
             return (quantised(counts[ngram]) + 1) / total
         context, shorter = ngram[:-1], chance(ngram[1:])
-        if not repeats[context]:
+        if not counts[context]:
             return shorter
-        seen = quantised(counts[context]) if len(context) == 1 else quantised(counts[context] - 1) + 1
-        mass = quantised(repeats[context])
+        seen = quantised(counts[context])
+        mass = (1 - DISCOUNT) * seen + DISCOUNT * quantised(repeats[context])
         weight = min(mass / seen, MAX_WEIGHT)
-        return weight * quantised(max(counts[ngram] - 1, 0)) / mass + (1 - weight) * shorter
+        return weight * min(max(quantised(counts[ngram]) - DISCOUNT, 0) / mass, 1) + (1 - weight) * shorter
 
     return [
         sum(math.log10(chance(tuple(tokens[max(end - 3, 0) : end]))) for end in range(2, len(tokens) + 1))
@@ -98,6 +98,13 @@ def test_exchange_repeats_the_broadcast_scores_with_their_false_positives(spark,
     assert exchanged == broadcast
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [2**28, 0])
+def test_ngrams_seen_once_raise_the_score(spark, max_broadcast_bytes):
+    once = BloomLanguageModel.fit(documents(spark, ["a b c", "d b e", "f g h"]), bits_per_insertion=2000)
+    trigram, bigram, neither = by_id(once.score(documents(spark, ["a b c", "a b e", "a b h"]), max_broadcast_bytes))
+    assert trigram.score > bigram.score > neither.score
+
+
 def test_word_order_matters(spark, model):
     words = phrases(502, 50).split()
     jumbled = random.Random(1).sample(words, len(words))
