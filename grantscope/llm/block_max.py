@@ -26,21 +26,25 @@ class BlockMaxIndex:
         cells = terms * self._blocks + places // block_size
         order = np.argsort(cells, kind="stable")
         self._slots, self._weights = places[order] % block_size, weights[order]
-        self._cell_starts = offsets_of(np.bincount(cells, minlength=term_count * self._blocks))
-        self._maxima = np.zeros((term_count, self._blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
+        # Only cells with postings are kept, so a large vocabulary takes no more room than its postings.
+        self._cells, sizes = np.unique(cells, return_counts=True)
+        self._cell_starts = offsets_of(sizes)
+        self._term_starts = np.searchsorted(self._cells, np.arange(term_count + 1) * self._blocks)
+        self._maxima = np.maximum.reduceat(self._weights, self._cell_starts[:-1])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` examples with the greatest positive dot products, and those; ties go to the smaller number.
 
         Blocks are opened in falling order of their bounds, until none left can reach the best so far.
         """
-        bounds = weights @ self._maxima[terms] * _ROUNDING
+        sizes = self._term_starts[terms + 1] - self._term_starts[terms]
+        cells, weights = expand(self._term_starts[terms], sizes), np.repeat(weights, sizes)
+        bounds = np.bincount(self._cells[cells] % self._blocks, weights * self._maxima[cells]) * _ROUNDING
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         best, scores, least, step = np.empty(0, np.int64), np.empty(0), np.finfo(float).tiny, 8
         while len(waiting):
             opened, waiting = waiting[:step], waiting[step:]
-            products = self._products(terms, weights, opened)
+            products = self._products(cells, weights, opened)
             blocks, slots = np.nonzero(products >= least)
             best = np.concatenate([best, self._examples[opened[blocks] * self._block_size + slots]])
             scores = np.concatenate([scores, products[blocks, slots]])
@@ -52,13 +56,13 @@ class BlockMaxIndex:
             step *= 4
         return best, scores
 
-    def _products(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The dot products with all examples of ``blocks``, a row for each block."""
-        cells = (terms[:, None] * self._blocks + blocks).ravel()
-        starts = self._cell_starts[cells]
-        sizes = self._cell_starts[cells + 1] - starts
+    def _products(self, cells: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The dot products with all examples of ``blocks``, a row for each block, from the query's weighted cells."""
+        row_of = np.full(self._blocks, -1)
+        row_of[blocks] = np.arange(len(blocks))
+        rows, starts = row_of[self._cells[cells] % self._blocks], self._cell_starts[cells]
+        sizes = np.where(rows >= 0, self._cell_starts[cells + 1] - starts, 0)
         postings = expand(starts, sizes)
-        term, block = np.divmod(np.repeat(np.arange(len(cells)), sizes), len(blocks))
-        targets = block * self._block_size + self._slots[postings]
-        sums = np.bincount(targets, weights[term] * self._weights[postings], len(blocks) * self._block_size)
+        targets = np.repeat(rows, sizes) * self._block_size + self._slots[postings]
+        sums = np.bincount(targets, np.repeat(weights, sizes) * self._weights[postings], len(blocks) * self._block_size)
         return sums.reshape(len(blocks), self._block_size)

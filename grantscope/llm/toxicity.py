@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -118,14 +119,14 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 2048, neighbours: int = 15
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, neighbours: int = 15
 ) -> ToxicityModel:
     """Learn from ``labels``, a table of ``doc_id`` and ``toxic`` (0 or 1); other values and null ids are ignored.
 
     The examples are at most ``max_examples`` labelled documents, chosen by a hash of the id, and
-    copies among them count once. With ``max_cues`` this bounds the model, which is broadcast.
-    Document frequencies are counted over all of ``documents``. Without any example, no text is
-    scored as toxic.
+    copies among them count once. Every significant word of theirs is a cue, so the model, which is
+    broadcast, grows only with their texts. Document frequencies are counted over all of ``documents``.
+    Without any example, no text is scored as toxic.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -133,7 +134,7 @@ def fit_toxicity_model(
     sample = labelled_sample(documents, known, max_examples).withColumn("text", _valid_text())
     with staging(spark) as keep:
         examples = keep(sample.groupBy("text", "label").agg(F.min("doc_id").cast("long").alias("doc_id")))
-        cues = _cues(examples, max_cues, keep)
+        cues = _cues(examples, keep)
         space = CueSpace(cues, _inverse_frequencies(documents, cues))
         vectors = examples.mapInArrow(
             partial(_example_vectors, space), "doc_id long, label int, terms array<long>, weights array<double>"
@@ -147,7 +148,7 @@ def fit_toxicity_model(
     return model._calibrated(terms, weights, sizes)
 
 
-def _cues(examples: DataFrame, max_cues: int, keep: Stage) -> dict[bytes, int]:
+def _cues(examples: DataFrame, keep: Stage) -> dict[bytes, int]:
     """The words that are commoner in toxic examples by a G-test, corrected by Benjamini and Hochberg's rule."""
     toxic, clean = examples.agg(F.expr("count_if(label = 1)"), F.expr("count_if(label = 0)")).first()
     if not toxic or not clean:
@@ -160,11 +161,13 @@ def _cues(examples: DataFrame, max_cues: int, keep: Stage) -> dict[bytes, int]:
         .where(in_toxic + in_clean >= _MIN_EXAMPLES)
     )
     divided = _log_likelihood(in_toxic, in_clean) + _log_likelihood(toxic - in_toxic, clean - in_clean)
+    # Even the last rank needs a p-value of at most _FALSE_CUES, so a word with less gain cannot pass.
+    least_gain = NormalDist().inv_cdf(_FALSE_CUES) ** 2 / 2
     strongest = (
         tested.where(in_toxic * clean >= _MIN_LIFT * in_clean * toxic)
         .withColumn("gain", divided - _log_likelihood(F.lit(toxic), F.lit(clean)))
+        .where(F.col("gain") >= least_gain)
         .orderBy(F.desc("gain"), "word")
-        .limit(max_cues)
         .collect()
     )
     allowance = _FALSE_CUES / max(tested.count(), 1)

@@ -70,6 +70,15 @@ def test_evidence_is_the_nearest_examples_by_cosine(spark, model):
     assert [example.similarity for example in row.evidence] == pytest.approx([cosines[e.doc_id] for e in row.evidence])
 
 
+def test_every_significant_word_is_a_cue(spark):
+    common, rarer = (" ".join(f"{insult}{number}" for number in range(2100)) for insult in INSULTS[:2])
+    corpus = documents(spark, [f"{text} n{at}" for at, text in enumerate([common] * 20 + [rarer] * 15 + ["ba"] * 60)])
+    varied = fit_toxicity_model(corpus, labels_of(spark, [(number, int(number < 35)) for number in range(95)]))
+    assert set(varied.space.cues) == set(f"{common} {rarer}".encode().split())
+    [row] = varied.score(documents(spark, [rarer])).collect()
+    assert row.score > 0.5 and [example.doc_id for example in row.evidence] == [*range(20, 35)]
+
+
 def test_odd_rows(spark, model):
     long_text = prose(1, 100_000) + " " + " ".join(INSULTS * 500)
     texts = [*ODD_TEXTS, text_of(0), text_of(0), long_text]
