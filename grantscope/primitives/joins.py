@@ -1,5 +1,6 @@
 """Joins and per-key reductions that do not send a hot key to a single task."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 # The sizes of a Bloom filter in 64-bit words. They are few, so that loops can reuse their generated code.
 _FILTER_WORDS = (2**15, 2**18, 2**21)
+_TILES_PER_TASK = 8
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +25,28 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_route")
 
 
+def join_tiled(left: DataFrame, right: DataFrame, key: str, tile_side: int = 1024) -> DataFrame:
+    """Inner join of two stored tables in which one key may have very many rows on both sides.
+
+    Adaptive execution judges a join by its input, so it leaves such a product to one task. Here each
+    key's product is cut into tiles of about ``tile_side`` rows a side, and there are as many tasks as
+    the whole product needs.
+    """
+    sides = {"_rows": left, "_columns": right}
+    sizes = stack(rows.groupBy(key).agg(F.count("*").alias(name)) for name, rows in sides.items())
+    sizes = sizes.groupBy(key).agg(*map(total, sides)).where("_rows > 0 AND _columns > 0")
+    pairs = sizes.agg(F.sum(F.col("_rows") * F.col("_columns"))).first()[0] or 0
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / tile_side**2 / _TILES_PER_TASK))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        own_cuts, other_cuts = (F.ceil(F.col(name) / tile_side) for name in (own, other))
+        cut = F.pmod(F.xxhash64(*sides[own].columns), own_cuts)
+        placed = join_skewed(sides[own], sizes, [key]).withColumn(own, cut)
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_cuts - 1))).repartition(tasks, key, *sides)
+
+    return tiled("_rows", "_columns").hint("merge").join(tiled("_columns", "_rows"), [key, *sides]).drop(*sides)
+
+
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
     """The ``rows`` whose key is in ``wanted``, and a few others, without shuffling ``rows``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.primitives.joins import join_skewed
+from grantscope.workspace import Stage
 
 _DIGIT_BITS = 16
 _NUMBERING_GROUPS = 4096
@@ -20,6 +21,31 @@ def with_number(rows: DataFrame, key: str, name: str) -> DataFrame:
     return grouped.join(ends, "_group").select(*rows.columns, (F.col("_end") - within).alias(name))
 
 
+def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Stage) -> DataFrame:
+    """Add each row's ``place`` in ``order``, from 0 without gaps, among the ``peers`` rows that share its ``keys``.
+
+    The table is sorted in ranges that cut through large keys and through runs of equal rows. Only
+    the ranges' counts meet in a window. Nulls sort first and are a key like any other.
+    """
+    sort_order = [*keys, *order, "_number"]
+    numbered = keep(rows.withColumn("_number", F.monotonically_increasing_id()))
+    ranges = numbered.repartitionByRange(*sort_order).sortWithinPartitions(*sort_order)
+    ranges = keep(ranges.withColumns({"_number": F.monotonically_increasing_id(), "_range": F.spark_partition_id()}))
+    ranges = ranges.withColumn("_piece", F.struct(F.struct(F.lit(0), *keys).alias("key"), "_range"))
+    same_key = Window.partitionBy("_piece.key")
+    pieces = (
+        ranges.groupBy("_piece")
+        .agg(F.count("*").alias("_rows"), F.max("_number").alias("_last"))
+        .select(
+            "_piece",
+            (F.sum("_rows").over(same_key.orderBy("_piece._range")) - F.col("_last") - 1).alias("_shift"),
+            F.sum("_rows").over(same_key).alias("peers"),
+        )
+    )
+    place = (F.col("_number") + F.col("_shift")).alias("place")
+    return join_skewed(ranges, pieces, ["_piece"]).select(*rows.columns, place, "peers")
+
+
 def with_rank(rows: DataFrame, scores: Sequence[str], name: str) -> DataFrame:
     """Add 1 plus the number of rows strictly ahead, by non-negative integer ``scores``, descending.
 

@@ -2,14 +2,18 @@
 
 import atexit
 import io
+import posixpath
 import shutil
 import tempfile
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +84,19 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(path)
 
 
+def on_every_executor(spark: SparkSession, path: str) -> Callable[[], str]:
+    """Give all executors a file of shared storage; the result tells a task where to open or map it.
+
+    A mounted folder is on every machine already. From any other store each executor fetches the file
+    once, for all its Python workers.
+    """
+    uri = urlparse(full_uri(spark, path))
+    if uri.scheme == "file":
+        return partial(unquote, uri.path)
+    spark.sparkContext.addFile(uri.geturl())
+    return partial(SparkFiles.get, unquote(posixpath.basename(uri.path)))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage and cut its lineage."""
     with _measured(frame) as measured:
