@@ -1,8 +1,8 @@
 """Arrow batches as NumPy arrays: texts split into words, and many small records packed into few rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # 2^64 divided by the golden ratio. Multiplying by it keeps the parts of a combined hash in order.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_ROWS_PER_BATCH = 10_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -162,6 +163,18 @@ def pack(sorted_keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Rec
     return pa.record_batch({"bucket": filled, **{name: lists(values, sizes) for name, values in columns.items()}})
 
 
+def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches, for work that runs across their borders."""
+    for batch in batches:
+        yield from zip(*batch.to_pydict().values(), strict=True)
+
+
+def batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The reverse of :func:`tuples_of`."""
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some, strict=True))), schema)
+
+
 def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
     """The number and texts of each block in each batch."""
     for batch in batches:

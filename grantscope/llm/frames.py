@@ -1,13 +1,17 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
+import hashlib
 import math
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from grantscope.llm.batches import text_portions
+from grantscope.llm.batches import batches_of, text_portions, tuples_of
 from grantscope.primitives.joins import first_per_key, total
 
 
@@ -21,6 +25,12 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z in lower case and all else unchanged. ``lower`` is far faster, but only right for ASCII."""
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(letter_by_letter)
+
+
 def fold(folds: int) -> Column:
     """A repeatable division of documents into ``folds`` parts: the CRC-32 of ``doc_id`` as text, modulo ``folds``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
@@ -39,9 +49,9 @@ def beside_text(documents: DataFrame) -> DataFrame:
 def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns inside ``row``, then ``results``, which replace input columns of their names."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in names), *(column.alias(name) for name, column in results.items())
-    )
+    # In a single projection, a name inside a lambda would mean the input column of that name.
+    computed = rows.select("row", *(column.alias(name) for name, column in results.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -71,6 +81,27 @@ def streamed_per_text(function: Callable[[pa.Array], pa.Array], result_type: str
     return F.arrow_udf(in_portions, result_type)(text)
 
 
+def digests_of_pieces(pieces: DataFrame, keys: Sequence[str], separator: str) -> DataFrame:
+    """For each key the ``sha256`` of its ``text`` values, joined by ``separator`` in the order of ``piece``.
+
+    SHA-256 cannot be computed in parts, so one key's pieces pass through one task, but only as a stream.
+    """
+
+    def hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def digests() -> Iterator[tuple]:
+            for key, rows in groupby(tuples_of(batches), lambda row: row[:-1]):
+                digest = hashlib.sha256(next(rows)[-1].encode())
+                for row in rows:
+                    digest.update((separator + row[-1]).encode())
+                yield *key, digest.hexdigest()
+
+        return batches_of(digests(), to_arrow_schema(schema))
+
+    schema = pieces.select(*keys, F.lit(None).cast("string").alias("sha256")).schema
+    in_order = pieces.repartition(*keys).sortWithinPartitions(*keys, "piece")
+    return in_order.select(*keys, "text").mapInArrow(hash_pieces, schema)
+
+
 def group_count(rows: DataFrame, amount: int, per_group: int) -> int:
     """How many groups to divide ``amount`` into, so that each holds at most ``per_group`` and no core is idle."""
     return max(math.ceil(amount / per_group), 4 * rows.sparkSession.sparkContext.defaultParallelism)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from grantscope.llm.bpe import BytePairCodec, round_trip_documents
 from grantscope.llm.decontamination import benchmark_overlap
-from grantscope.llm.frames import fold, text_or_empty
+from grantscope.llm.frames import digests_of_pieces, fold, text_or_empty
 from grantscope.llm.identifiers import KINDS
 from grantscope.llm.language_model import BloomLanguageModel
+from grantscope.llm.lines import drop_common_lines
+from grantscope.llm.manifest import write_manifest
 from grantscope.llm.near_duplicates import duplicate_classes
+from grantscope.llm.prefix_trie import NODE, prefix_trie
 from grantscope.llm.quality import fit_quality_model
 from grantscope.llm.repeats import remove_repeats
 from grantscope.llm.sanitisation import sanitise
@@ -22,6 +25,7 @@ from grantscope.llm.toxicity import ToxicityModel, fit_toxicity_model
 from grantscope.llm.urls import UrlRule, judge_urls
 from grantscope.workspace import scratch_folder
 
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 SHARDS = 8
 TOXIC_FROM = 0.5
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -150,6 +154,47 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 
 
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when lines of 40 characters that five documents share stay only in the last of them."""
+    return drop_common_lines(_texts(spark, folder)).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the conversations that end there."""
+    trie = prefix_trie(turns, conversations)
+    pieces = trie.ends.select(*NODE, F.col("members")[0].alias("piece"), F.expr("array_join(members, ',') AS text"))
+    ends = digests_of_pieces(pieces, NODE, ",")
+    return trie.nodes.join(ends, list(NODE), "left").select(
+        *NODE,
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def manifest_proofs(documents: DataFrame, received: DataFrame) -> DataFrame:
+    """Write the manifest of ``documents`` with a tree per language, and prove each ``received`` row against it."""
+    manifest = write_manifest(documents, scratch_folder(documents.sparkSession), MANIFEST_FIELDS, group="lang")
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return manifest.verify(received).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
