@@ -66,7 +66,8 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute, percent-encoded URI, with the default file system filled in."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+    # Hadoop writes a missing authority in two ways, depending on how the path was spelled.
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString().replace(":///", ":/", 1)
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
