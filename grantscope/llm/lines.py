@@ -34,7 +34,7 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 5, min_length:
         occurrences = keep(_long_lines(documents.select(row_key.alias("row_key"), text.alias("text")), min_length))
         surplus = stage(_surplus_positions(occurrences, min_documents))
 
-    rows = join_skewed(wrapped(documents, row_key=row_key), surplus, ["row_key"], "left")
+    rows = join_skewed(wrapped(documents, row_key=row_key), large(surplus), ["row_key"], "left")
     whole = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     line_feeds = F.octet_length(whole) - F.octet_length(F.replace(whole, F.lit("\n"), F.lit("")))
     return unwrapped(
