@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.llm.frames import unwrapped, wrapped
 from grantscope.llm.postorder_log import DIGEST_LENGTH, NODES, Layout, around, fold_proof
 from grantscope.primitives.joins import first_per_key, join_skewed, stack
 from grantscope.primitives.planning import large
@@ -89,20 +88,20 @@ class Manifest:
         return cls(head.root, head.fields, head.trees, Layout(head.fan_out, head.height), entries, log)
 
     def verify(self, documents: DataFrame) -> DataFrame:
-        """Prove any rows against the manifest, and add whether each is ``verified``.
+        """Prove any rows against the manifest: each row's ``doc_id``, its ``digest``, and whether it is ``verified``.
 
-        Also adds the listed ``leaf`` of the row's ``doc_id``, its ``subroot``, its ``proof`` as
-        :func:`fold_proof` takes it, and the ``folded_root`` that this proof gives for the row as it is now.
+        Also gives the listed ``leaf`` of that id, its ``subroot``, its ``proof`` as :func:`fold_proof` takes
+        it, and the ``folded_root`` that this proof makes of the row's digest. No text is shuffled.
 
         Where several leaves share the id, the row is held against the first with its own digest, or else
-        the first of all. A row whose id is not listed is not verified, and its other results are null.
+        the first of all. A row whose id is not listed is not verified, and has nulls for these four.
         Null is an id like any other, and repeated rows get equal results. An empty table gives no rows.
-        Other columns pass through, unless named like a result.
+        Other columns are ignored.
         """
-        claims = self._located(wrapped(documents, id=F.struct("doc_id"), digest=leaf_digest(self.fields)))
-        entry, fan_out = F.col("entry"), self.layout.fan_out
-        claims = claims.withColumn("first", self._first_of_run())
+        claims = documents.select(F.struct("doc_id").alias("id"), leaf_digest(self.fields).alias("digest"))
+        claims = self._located(claims).withColumn("first", self._first_of_run())
         rows = join_skewed(claims, self._ways_up(documents), ["first"], "left")
+        entry, fan_out = F.col("entry"), self.layout.fan_out
 
         def own_step(step: Column, level: Column) -> Column:
             among_leaves = (level == 0) & (entry["leaves"] > 1)
@@ -113,13 +112,14 @@ class Manifest:
         subroot = F.substring(first_on_top["siblings"], first_on_top["slot"] * DIGEST_LENGTH + 1, DIGEST_LENGTH)
         root = F.lit(self.root).cast("string")
         proved = rows.withColumn("proof", F.transform("way", own_step))
-        return unwrapped(
-            proved.withColumn("folded_root", fold_proof(F.col("digest"), F.col("proof"))),
-            leaf=entry["digest"],
-            subroot=F.when(entry.isNotNull(), F.coalesce(subroot, root)),
-            proof=F.col("proof"),
-            folded_root=F.col("folded_root"),
-            verified=F.coalesce(F.col("folded_root") == root, F.lit(False)),
+        return proved.withColumn("folded_root", fold_proof(F.col("digest"), F.col("proof"))).select(
+            "id.doc_id",
+            "digest",
+            entry["digest"].alias("leaf"),
+            F.when(entry.isNotNull(), F.coalesce(subroot, root)).alias("subroot"),
+            "proof",
+            "folded_root",
+            F.coalesce(F.col("folded_root") == root, F.lit(False)).alias("verified"),
         )
 
     def missing_from(self, documents: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ class Manifest:
         for name, keys in {"unchanged": ["id", "digest"], "namesake": ["id"]}.items():
             firsts = first_per_key(self._listed(), keys, "entry").select(*keys, F.col("entry").alias(name))
             claims = join_skewed(claims, firsts, keys, "left")
-        return claims.select("row", "digest", F.coalesce("unchanged", "namesake").alias("entry"))
+        return claims.select("id", "digest", F.coalesce("unchanged", "namesake").alias("entry"))
 
     def _first_of_run(self) -> Column:
         return F.expr(f"struct(entry.tree, entry.leaves, entry.place - entry.place % {self.layout.fan_out} AS place)")

@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from grantscope.llm import queries
 from grantscope.llm.manifest import TOP_TREE, Manifest, write_manifest
 from grantscope.llm.postorder_log import Layout, fold_proof
 from grantscope.workspace import ship_package, stage
-from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, by_id, prose, with_clashing_columns
 
 FIELDS = ["doc_id", "lang", "text"]
 SCHEMA = "doc_id long, lang string, text string"
@@ -96,11 +97,11 @@ def test_proofs_of_odd_rows_equal_brute_force(spark, odd_rows, odd_manifest):
     root, proved = brute_force([(row[1], row[0], leaf_of(row)) for row in odd_rows], 3)
     corpus = with_clashing_columns(spark.createDataFrame(odd_rows, SCHEMA), "leaf", "proof", "entry", "way", "id")
     rows = odd_manifest.verify(corpus).collect()
-    assert odd_manifest.root == root and len(rows) == len(odd_rows)
+    assert odd_manifest.root == root
+    assert Counter(row[:2] for row in rows) == Counter((row[0], leaf_of(row)) for row in odd_rows)
     for row in rows:
-        assert (row.leaf, row.folded_root, row.verified) == (leaf_of(row[:3]), root, True)
+        assert (row.leaf, row.folded_root, row.verified) == (row.digest, root, True)
         assert (row.subroot, row.proof) == proved[row.leaf]
-    assert_passed_through(rows)
 
 
 def test_changed_unknown_and_lost_rows_are_found(spark, odd_rows, odd_manifest):
@@ -110,7 +111,7 @@ def test_changed_unknown_and_lost_rows_are_found(spark, odd_rows, odd_manifest):
     rows = by_id(odd_manifest.verify(spark.createDataFrame([*received, (5000, "a", "new")], SCHEMA)))
     assert [row.verified for row in rows] == [False, False, False, True, False]
     assert [row.leaf for row in rows] == [*map(leaf_of, (null_text, moved, padded, intact)), None]
-    assert rows[-1][3:7] == (None,) * 4
+    assert rows[-1][2:6] == (None,) * 4
     lost = odd_manifest.missing_from(spark.createDataFrame([received[0], *odd_rows[2:]], SCHEMA))
     assert [row.doc_id for row in by_id(lost)] == [-20, -19]
 
@@ -125,7 +126,7 @@ def test_a_lone_row_is_its_own_root(spark, tmp_path):
     corpus = spark.createDataFrame([(1, "en", "é")], SCHEMA)
     [row] = write_manifest(corpus, str(tmp_path / "lone"), FIELDS, "lang").verify(corpus).collect()
     leaf = sha256("1:1", "2:en", "2:é")
-    assert row[3:] == (leaf, leaf, [], leaf, True)
+    assert row == (1, leaf, leaf, leaf, [], leaf, True)
 
 
 def test_empty_tables(spark, odd_manifest, tmp_path):
@@ -134,7 +135,7 @@ def test_empty_tables(spark, odd_manifest, tmp_path):
     manifest = write_manifest(nothing, str(tmp_path / "empty"), FIELDS, "lang")
     assert manifest.root is None
     unknown = manifest.verify(spark.createDataFrame([(1, "en", "x")], SCHEMA)).first()
-    assert unknown[3:] == (None, None, None, None, False)
+    assert unknown[2:] == (None, None, None, None, False)
 
 
 def test_query_equals_brute_force(spark, corpus_folder, corpus_tables):
