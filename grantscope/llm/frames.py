@@ -107,6 +107,11 @@ def group_count(rows: DataFrame, amount: int, per_group: int) -> int:
     return max(math.ceil(amount / per_group), 4 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def one_task_each(rows: DataFrame, group: str, groups: int) -> DataFrame:
+    """Give each value of ``group``, a number below ``groups``, its own partition, whatever the session's settings."""
+    return rows.withColumn(group, F.col(group).cast("int")).repartitionById(groups, group)
+
+
 def numbered(texts: DataFrame) -> DataFrame:
     """Add the ``size`` of each text and a ``number``, which is stable once the rows are stored."""
     return texts.withColumns({"number": F.monotonically_increasing_id(), "size": F.octet_length("text")})

@@ -1,4 +1,4 @@
-"""An n-gram language model whose counts live in a log-frequency Bloom filter.
+"""An n-gram language model whose counts live in log-frequency Bloom filters, one for each length.
 
 The smoothing is interpolated absolute discounting with a discount ``D`` below 1, over add-one unigrams,
 so an n-gram seen once has weight too. With ``M(h)`` the sum of a context's discounted counts:
@@ -9,12 +9,13 @@ so an n-gram seen once has weight too. With ``M(h)`` the sum of a context's disc
 is kept, under the twin of the key of ``h``, since most contexts have no repeats and then need no room.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from grantscope.llm.batches import (
     expand,
     flat,
     flat_hashes,
+    lists,
     mix,
     offsets_of,
     pack,
@@ -32,170 +34,237 @@ from grantscope.llm.batches import (
     sum_by_key,
     text_portions,
 )
-from grantscope.llm.frames import group_count, numbered, per_text, text_or_empty, unwrapped, wrapped
+from grantscope.llm.frames import group_count, one_task_each, per_text, text_digest, text_or_empty, unwrapped, wrapped
 from grantscope.llm.log_frequency_filter import (
-    ENTRIES,
+    KEYS_PER_SEGMENT,
     QUESTIONS,
     Inquiry,
     LogFrequencyFilter,
-    entries,
-    estimate,
+    filled_segment,
     twins,
 )
 from grantscope.llm.unigrams import END, UnigramCounts
-from grantscope.primitives.joins import stack, total
+from grantscope.primitives.joins import join_skewed, stack
+from grantscope.primitives.planning import large
+from grantscope.sinks.tables import empty_table
 from grantscope.workspace import stage, staging
 
 DISCOUNT = 0.75
 # Quantising can make M(h) equal c(h). The shorter context always keeps about half a level's share.
 MAX_WEIGHT = 0.8
-_NGRAMS_PER_BUCKET = 2**20
-_BLOCK_BYTES = 2**22
-# Questions take about three times the room of their texts, so the blocks take turns to ask.
-_TURNS = 3
+_COUNTED_BYTES, _BLOCK_BYTES = 2**23, 2**22
+
+# What the task of a range of keys is sent: n-grams as their context and last token, and finished keys.
+_NGRAMS = "bucket long, contexts array<long>, lasts array<int>, times array<int>"
+_KEYS = "bucket long, keys array<long>, counts array<long>"
+_BLOCKS = "digests array<binary>, vocabulary binary, codes binary, counts binary"
+
+# From a length, whether the twins are meant, and the wanted tokens, to the counts of the n-grams that end there.
+_LookUp = Callable[[int, bool, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
-    """The filter of an n-gram model, and the exact unigram counts that it started from."""
+    """The ``filters`` for the lengths from 1 on, and the exact unigram counts that they started from."""
 
-    order: int
     unigrams: UnigramCounts
-    counts: LogFrequencyFilter
+    filters: Sequence[LogFrequencyFilter]
 
     @classmethod
     def fit(cls, documents: DataFrame, order: int = 3, bits_per_insertion: int = 12) -> "BloomLanguageModel":
-        """Count every n-gram of every row. At 12 bits, about one probe in a hundred is a false positive."""
+        """Count every n-gram of every row. At 12 bits, about one probe in a hundred is a false positive.
+
+        The lengths are counted from the longest down, so only one large shuffle is on disk at a time.
+        The repeats that one length finds ride along in the shuffle of the next, where their contexts are.
+        """
         unigrams = UnigramCounts.of(documents)
         texts = documents.select(text_or_empty().alias("text"))
-        buckets = group_count(texts, unigrams.tokens, _NGRAMS_PER_BUCKET)
-        with staging(documents.sparkSession) as keep:
-            # One length at a time, so that only one large shuffle is on disk at once.
-            parts = [keep(_ngram_entries(texts, length, buckets)) for length in range(order, 1, -1)]
-            parts.append(keep(unigrams.table.mapInArrow(_unigram_entries, ENTRIES)))
-            return cls(order, unigrams, LogFrequencyFilter.build(stack(parts), bits_per_insertion))
+        most_keys = [0, unigrams.distinct, *[unigrams.tokens] * (order - 1)]
+        buckets = [group_count(texts, keys, KEYS_PER_SEGMENT) for keys in most_keys]
+        no_ngrams, repeats = (empty_table(documents.sparkSession, schema) for schema in (_NGRAMS, _KEYS))
+        filters = []
+        for length in range(order, 0, -1):
+            if length > 1:
+                found = texts.mapInArrow(partial(_ngram_counts, length, buckets[length]), _NGRAMS)
+            else:
+                found = unigrams.table.mapInArrow(partial(_unigram_counts, buckets[length]), _KEYS)
+            ranges = one_task_each(stack([found, repeats, no_ngrams]), "bucket", buckets[length])
+            fill = partial(_segment_and_repeats, bits_per_insertion, buckets[length - 1])
+            filled = stage(ranges.mapInArrow(fill, f"{_KEYS}, bits binary"))
+            filters.insert(0, LogFrequencyFilter(filled.select("bucket", "bits").dropna(), buckets[length]))
+            repeats = filled.drop("bits").where("keys IS NOT NULL")
+        return cls(unigrams, filters)
+
+    @property
+    def size_bytes(self) -> int:
+        """The size of all filters together."""
+        return sum(counts.size_bytes for counts in self.filters)
 
     def score(self, documents: DataFrame, max_broadcast_bytes: int = 2**28) -> DataFrame:
         """Add ``score``, the log10 probability of the whole text and its end.
 
-        The filter grows with the corpus. Up to ``max_broadcast_bytes`` it is broadcast and no text
-        moves. Beyond that, the probes are sent to the filter's segments, with the same result.
+        The filters grow with the corpus. Up to ``max_broadcast_bytes`` they are broadcast and no text
+        moves. Beyond that, the probes are sent to the filters' segments, with the same result.
 
         A null or empty text is its end token alone. Equal texts get equal scores, whatever their
         ids. A model fitted to no rows scores every text 0, and an empty table gives no rows.
         Other columns pass through, unless named like a result.
         """
-        scores = partial(_scores, self.order, self.unigrams.tokens + self.unigrams.distinct + 1)
-        if self.counts.size_bytes > max_broadcast_bytes:
+        scores = partial(_scores, len(self.filters), self.unigrams.tokens + self.unigrams.distinct + 1)
+        if self.size_bytes >= max_broadcast_bytes:
             return self._score_by_exchange(documents, scores)
-        bits = documents.sparkSession.sparkContext.broadcast(self.counts.load())
+        estimators = [counts.broadcast for counts in self.filters]
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            return scores(partial(estimate, bits.value), _Tokens(texts))
+            def look_up(length: int, twin: bool, wanted: np.ndarray) -> np.ndarray:
+                keys = tokens.keys(length)[wanted]
+                return estimators[length - 1](twins(keys) if twin else keys)
+
+            tokens = _Tokens.of(texts)
+            return scores(look_up, tokens)
 
         return documents.withColumn("score", per_text(score_texts, "double", text_or_empty()))
 
     def _score_by_exchange(self, documents: DataFrame, scores: Callable[..., pa.Array]) -> DataFrame:
         """Each block of texts asks the segments about all its keys at once, and is scored from their answers.
 
-        Texts are dealt to blocks at random, so neither copies nor a run of long texts overfill one.
+        Texts are tokenised once, where they are read. Only their digests and scores stay stored.
         """
-        order, segment_count = self.order, self.counts.segment_count
-
-        def ask(block: pa.Table) -> pa.Table:
-            return _Tokens(block["text"]).inquiry(order).questions(block["block"][0].as_py(), segment_count)
 
         def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            tokens = _Tokens(block["text"])
-            count_of = tokens.inquiry(order).estimator(answers)
-            return pa.table({"number": block["number"], "score": scores(count_of, tokens)})
-
-        rows = stage(numbered(wrapped(documents, text=text_or_empty())).drop("text"))
-        block_count = group_count(rows, rows.agg(total("size")).first()[0], _BLOCK_BYTES)
-        dealt = F.pmod(F.xxhash64("number"), F.lit(block_count))
-        blocks = rows.select(dealt.alias("block"), "number", F.col("row.text").cast("string").alias("text"))
+            def look_up(length: int, twin: bool, wanted: np.ndarray) -> np.ndarray:
+                if length not in answered:
+                    own = answers.filter(pc.field("length") == length)
+                    answered[length] = Inquiry(tokens.inquired(length)).counts(own)
+                return answered[length][:, int(twin)][tokens.codes[wanted] if length == 1 else wanted]
+
+            tokens, answered = _Tokens.from_block(block.to_pylist()[0]), {}
+            return pa.table({"digest": pc.list_flatten(block["digests"]), "score": scores(look_up, tokens)})
+
+        texts = documents.select(text_digest().alias("digest"), text_or_empty().alias("text"))
         with staging(documents.sparkSession) as keep:
-            turns = (blocks.where(F.col("block") % _TURNS == turn).groupBy("block") for turn in range(_TURNS))
-            answers = stack([keep(self.counts.answer(turn.applyInArrow(ask, QUESTIONS))) for turn in turns])
-            answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-            scored = stage(answered.applyInArrow(score_block, "number long, score double"))
-        return unwrapped(rows.join(scored, "number"), score=F.col("score"))
+            blocks = keep(texts.mapInArrow(_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
+            answers = []
+            for length, counts in enumerate(self.filters, 1):
+                asked = blocks.drop("digests").mapInArrow(partial(_questions, length, counts.segment_count), QUESTIONS)
+                answers.append(keep(counts.answer(asked)).withColumn("length", F.lit(length)))
+            with_answers = blocks.groupBy("block").cogroup(stack(answers).groupBy("block"))
+            scored = stage(with_answers.applyInArrow(score_block, "digest binary, score double"))
+        per_digest = scored.groupBy("digest").agg(F.min("score").alias("score"))
+        rows = join_skewed(large(wrapped(documents, digest=text_digest())), per_digest, ["digest"])
+        return unwrapped(rows, score=F.col("score"))
 
 
 class _Tokens:
-    """The hashed tokens of some texts in one row. The end of one text is the first context of the next."""
+    """The tokens of some texts in one row. The end of one text is the first context of the next."""
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, vocabulary: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> None:
+        self.vocabulary, self.codes, self.counts = vocabulary, codes, counts
+        self._keys = []
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Tokens":
         words = split_words(texts, WHITE_SPACE)
-        self.hashes = np.insert(words.hashes(), words.offsets[1:], np.uint64(xxhash.xxh3_64_intdigest(END)))
-        self.short_hashes = self.hashes.astype(np.uint32)
-        self.counts = words.counts + 1
+        codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
+        return cls(_word_keys([*words.vocabulary, END]), codes, words.counts + 1)
 
-    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length from 2 on: the keys of each token's context and n-gram, and whether the text has it."""
-        places, keys = expand(np.zeros_like(self.counts), self.counts), self.hashes
-        for length in range(2, order + 1):
-            contexts = np.roll(keys, 1)
-            keys = _extended(contexts, self.short_hashes)
-            yield contexts, keys, places >= length - 2
+    @classmethod
+    def from_block(cls, row: dict) -> "_Tokens":
+        layout = {"vocabulary": np.uint64, "codes": np.int32, "counts": np.int64}
+        return cls(*(np.frombuffer(row[name], kind) for name, kind in layout.items()))
 
-    def inquiry(self, order: int) -> Inquiry:
-        """All n-grams up to ``order``. Every context is one of them."""
-        return Inquiry(np.concatenate([self.hashes, *(keys[exists] for _, keys, exists in self.ngrams(order))]))
+    def keys(self, length: int) -> np.ndarray:
+        """The key of the n-gram of this length that ends with each token, also where it reaches out of its text."""
+        if not self._keys:
+            self._keys.append(self.vocabulary[self.codes])
+        while len(self._keys) < length:
+            self._keys.append(_extended(np.roll(self._keys[-1], 1), self._keys[0].astype(np.uint32)))
+        return self._keys[length - 1]
 
+    def inquired(self, length: int) -> np.ndarray:
+        """What a block asks about: its :meth:`keys`, or for single tokens only its vocabulary."""
+        return self.vocabulary if length == 1 else self.keys(length)
 
-def _extended(contexts: np.ndarray, short_hashes: np.ndarray) -> np.ndarray:
-    """The keys of the n-grams made of these contexts and last tokens."""
-    return mix(contexts * GOLDEN + short_hashes)
+    def places(self) -> np.ndarray:
+        """How many tokens of its text come before each token."""
+        return expand(np.zeros_like(self.counts), self.counts)
 
 
-def _ngram_entries(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Filter entries for all n-grams of one length and for the repeats of their contexts."""
-    partial_counts = texts.mapInArrow(
-        partial(_ngram_counts, length, buckets),
-        "bucket long, contexts array<long>, lasts array<int>, counts array<int>",
-    )
-    return partial_counts.groupBy("bucket").applyInArrow(_bucket_entries, ENTRIES)
+def _word_keys(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
 
 
-def _ngram_counts(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in (batch["text"][rows] for batch in batches for rows in text_portions(batch["text"], 2**23)):
-        tokens = _Tokens(texts)
-        *_, (contexts, keys, exists) = tokens.ngrams(length)
-        places, counts = sum_by_key(keys[exists], np.ones(np.count_nonzero(exists), np.int8))
-        places = np.flatnonzero(exists)[places]
-        lasts = tokens.short_hashes[places].view(np.int32)
-        yield pack(keys[places], buckets, contexts=contexts[places], lasts=lasts, counts=counts.astype(np.int32))
+def _extended(contexts: np.ndarray, short_hashes: np.ndarray) -> np.ndarray:
+    """The keys of the n-grams made of these contexts and last tokens."""
+    return mix(contexts * GOLDEN + short_hashes)
 
 
-def _bucket_entries(bucket: pa.Table) -> pa.Table:
-    contexts = flat_hashes(bucket["contexts"])
-    keys = _extended(contexts, flat(bucket["lasts"]).view(np.uint32))
-    places, counts = sum_by_key(keys, flat(bucket["counts"]))
-    repeated = contexts[places[counts > 1]]
-    context_places, repeats = sum_by_key(repeated, counts[counts > 1] - 1)
-    return pa.Table.from_batches([entries(keys[places], counts), entries(twins(repeated[context_places]), repeats)])
+def _ngram_counts(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in (batch["text"][rows] for batch in batches for rows in text_portions(batch["text"], _COUNTED_BYTES)):
+        tokens = _Tokens.of(texts)
+        ends = np.flatnonzero(tokens.places() >= length - 2)
+        distinct, times = sum_by_key(tokens.keys(length)[ends], np.ones(len(ends), np.int8))
+        ends = ends[distinct]
+        contexts, lasts = tokens.keys(length - 1)[ends - 1], tokens.keys(1)[ends].astype(np.uint32)
+        packed = {"contexts": contexts, "lasts": lasts.view(np.int32), "times": times.astype(np.int32)}
+        yield pack(_extended(contexts, lasts), buckets, **packed)
 
 
-def _unigram_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unigram_counts(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = batch["word"].to_numpy(zero_copy_only=False)
-        yield entries(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64), batch["count"].to_numpy())
-
-
-def _scores(order: int, add_one_total: int, count_of: Callable[[np.ndarray], np.ndarray], tokens: _Tokens) -> pa.Array:
-    def probed(keys: np.ndarray, possible: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(keys))
-        found[possible] = count_of(keys[possible])
+        keys = _word_keys(batch["word"].to_numpy(zero_copy_only=False))
+        places, counts = sum_by_key(keys, batch["count"].to_numpy())
+        yield pack(keys[places], buckets, keys=keys[places], counts=counts)
+
+
+def _segment_and_repeats(
+    bits_per_insertion: int, context_buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row with the ``bits`` of the task's range of keys, and rows of ``_KEYS`` with the repeats of its contexts."""
+    if not (batches := list(batches)):
+        return
+    received = pa.Table.from_batches(batches)
+    contexts, finished = flat_hashes(received["contexts"]), flat_hashes(received["keys"])
+    ngrams = _extended(contexts, flat(received["lasts"]).view(np.uint32))
+    places, times = sum_by_key(ngrams, flat(received["times"]))
+    others, counts = sum_by_key(finished, flat(received["counts"]))
+    bits = filled_segment(np.r_[ngrams[places], finished[others]], np.r_[times, counts], bits_per_insertion)
+
+    repeated = twins(contexts[places[times > 1]])
+    places, repeats = sum_by_key(repeated, times[times > 1] - 1)
+    onward = pa.table(pack(repeated[places], context_buckets, keys=repeated[places], counts=repeats))
+    segment = pa.table({"bucket": [received["bucket"][0].as_py()], "bits": [bits]})
+    yield from pa.concat_tables([onward, segment], promote_options="default").to_batches()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in (batch[rows] for batch in batches for rows in text_portions(batch["text"], _BLOCK_BYTES)):
+        tokens = _Tokens.of(texts["text"])
+        arrays = {name: [getattr(tokens, name).tobytes()] for name in ("vocabulary", "codes", "counts")}
+        yield pa.record_batch({"digests": lists(texts["digest"], [len(texts)]), **arrays})
+
+
+def _questions(length: int, segment_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for [block] in (batch[row : row + 1].to_pylist() for batch in batches for row in range(len(batch))):
+        yield Inquiry(_Tokens.from_block(block).inquired(length)).questions(block["block"], segment_count)
+
+
+def _scores(order: int, add_one_total: int, look_up: _LookUp, tokens: _Tokens) -> pa.Array:
+    def probed(length: int, twin: bool, possible: np.ndarray) -> np.ndarray:
+        found, wanted = np.zeros(len(possible)), np.flatnonzero(possible)
+        found[wanted] = look_up(length, twin, wanted)
         return found
 
-    counts = count_of(tokens.hashes)
+    places = tokens.places()
+    counts = probed(1, False, places >= 0)
     chances = np.minimum((counts + 1) / add_one_total, 1)
-    for contexts, keys, exists in tokens.ngrams(order):
+    for length in range(2, order + 1):
         # An n-gram occurs only if both its parts do. Not asking otherwise spares time and false positives.
+        exists = places >= length - 2
         context_counts = np.roll(counts, 1) * exists
-        masses = (1 - DISCOUNT) * context_counts + DISCOUNT * probed(twins(contexts), context_counts > 1)
-        counts = np.minimum(probed(keys, (context_counts > 0) & (counts > 0)), context_counts)
+        repeats = np.roll(probed(length - 1, True, counts > 1), 1) * exists
+        masses = (1 - DISCOUNT) * context_counts + DISCOUNT * repeats
+        counts = np.minimum(probed(length, False, (context_counts > 0) & (counts > 0)), context_counts)
         shares = (counts - DISCOUNT).clip(0, masses) / masses.clip(min=1 - DISCOUNT)
         weights = np.minimum(masses / context_counts.clip(min=1), MAX_WEIGHT)
         chances = weights * shares + (1 - weights) * chances

@@ -4,41 +4,34 @@ A count is quantised to a level on a logarithmic scale, and its key is inserted
 up to that one. Reading probes level after level until one is absent. A level is therefore never
 read too low, and the chance of reading it too high falls geometrically with the error.
 
-The filter is a table of equally large segments, each built by one task. All bits of one insertion
-lie in one 64-bit word, and a key's levels in consecutive words, so a count costs about one cache miss.
+The filter is a table of segments, one for each range of keys. The task that counts a range also sizes
+and fills its segment, so the counts themselves are never stored. Within a segment a key is known by its
+low 32 bits, its *fingerprint*. All bits of one insertion lie in one 64-bit word, and a key's levels in
+consecutive words, so a count costs about one cache miss.
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm.batches import (
-    GOLDEN,
-    binaries,
-    bucket_of,
-    flat,
-    flat_hashes,
-    lists,
-    mix,
-    pack,
-    portions,
-    sum_by_key,
-    text_bytes,
-    text_portions,
-)
-from grantscope.primitives.joins import stack, total
-from grantscope.workspace import stage
-
-ENTRIES = "keys array<long>, counts array<long>, insertions long"
-QUESTIONS = "block long, bucket long, keys binary"
+from grantscope.folders import arrow_uri
+from grantscope.llm.batches import GOLDEN, binaries, bucket_of, mix, text_bytes, text_portions
+from grantscope.llm.frames import one_task_each
+from grantscope.primitives.joins import stack
+from grantscope.workspace import on_every_executor, shared_folder
+
+QUESTIONS = "block long, bucket long, fingerprints binary"
+# With so many keys in a segment, one in two thousand shares its fingerprint or that of its twin.
+KEYS_PER_SEGMENT = 2**20
 
 # The least count of each level from 1 on: the powers of 1.5, rounded up. A level stands for its middle.
 _FLOORS = np.unique(np.ceil(1.5 ** np.arange(100)).astype(np.int64))
@@ -47,8 +40,7 @@ _ESTIMATES = np.concatenate([[0], (_FLOORS[:-1] + _FLOORS[1:] - 1) / 2])
 _MASK_BITS = 14
 _MASKS = np.bitwise_or.reduce(1 << (mix(np.arange(5 << _MASK_BITS, dtype=np.uint64) * GOLDEN) >> 58).reshape(5, -1))
 _KEYS_AT_ONCE = 2**14
-_TWIN_BIT = np.uint64(1)
-_MIN_SEGMENTS, _MAX_SEGMENT_WORDS = 256, 2**18
+_EMPTY_SEGMENT = bytes(8 * len(_ESTIMATES))
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -63,102 +55,99 @@ def quantised(counts: np.ndarray) -> np.ndarray:
 
 def twins(keys: np.ndarray) -> np.ndarray:
     """A second key for each key, in the same segment, so that one question fetches both counts."""
-    return keys ^ _TWIN_BIT
+    return keys ^ keys.dtype.type(1)
 
 
-def entries(keys: np.ndarray, counts: np.ndarray, per_row: int = 1024) -> pa.RecordBatch:
-    """Rows of :data:`ENTRIES` for hashed keys and their counts. Counts of one key in several rows add up."""
-    starts = np.arange(0, len(keys), per_row)
-    sizes = np.diff(starts, append=len(keys))
-    insertions = np.add.reduceat(levels(counts), starts)
-    return pa.record_batch({"keys": lists(keys, sizes), "counts": lists(counts, sizes), "insertions": insertions})
+def filled_segment(keys: np.ndarray, counts: np.ndarray, bits_per_insertion: int) -> bytes:
+    """The bits for the distinct keys of one range and their whole counts."""
+    hashes, heights = _hashes(keys), levels(counts)
+    room = math.ceil(heights.sum() * bits_per_insertion / 64)
+    bits, places = np.zeros(room + len(_ESTIMATES), np.uint64), bucket_of(hashes, room)
+    for level in range(1, heights.max(initial=0) + 1):
+        reaching = np.flatnonzero(heights >= level)
+        hashes, places, heights = hashes[reaching], places[reaching], heights[reaching]
+        np.bitwise_or.at(bits, places + level, _masks(hashes, level))
+    return bits.tobytes()
 
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """The ``bits`` of every segment, or ``bucket``, that holds a key."""
+    """A stored table with the ``bits`` of each range of keys, or ``bucket``, that holds a key."""
 
     segments: DataFrame
     segment_count: int
-    segment_words: int
-
-    @classmethod
-    def build(cls, counts: DataFrame, bits_per_insertion: int) -> "LogFrequencyFilter":
-        """Fill a filter, sized to its content, from a stored table of :data:`ENTRIES`."""
-        words = math.ceil(counts.agg(total("insertions")).first().insertions * bits_per_insertion / 64)
-        segment_count = max(_MIN_SEGMENTS, math.ceil(words / _MAX_SEGMENT_WORDS))
-        segment_words = math.ceil(words / segment_count) + len(_ESTIMATES) + 1
-        segments = (
-            counts.mapInArrow(partial(_by_segment, segment_count), "bucket long, keys array<long>, counts array<long>")
-            .groupBy("bucket")
-            .applyInArrow(lambda rows: _fill_segment(segment_words, rows), "bucket long, bits binary")
-        )
-        return cls(stage(segments), segment_count, segment_words)
-
-    @property
+
+    @cached_property
     def size_bytes(self) -> int:
-        """The exact size of what :meth:`load` returns."""
-        return 8 * self.segment_count * self.segment_words
+        """The size of all segments together."""
+        return self.segments.agg(F.zeroifnull(F.sum(F.length("bits")))).first()[0]
 
-    def load(self) -> np.ndarray:
-        """The whole filter, a row of words per segment, for :func:`estimate`. Check :attr:`size_bytes` first."""
-        bits = np.zeros((self.segment_count, self.segment_words), np.uint64)
-        for segment in self.segments.toLocalIterator(prefetchPartitions=True):
-            bits[segment.bucket] = np.frombuffer(segment.bits, np.uint64)
-        return bits
+    @cached_property
+    def broadcast(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function for tasks that gives the count of each key. Check :attr:`size_bytes` first.
+
+        Every executor gets the whole filter as one file. Its Python workers map that file, and so share
+        one copy in memory, where each would unpickle its own from a broadcast variable.
+        """
+        spark = self.segments.sparkSession
+        folder = shared_folder(spark)
+        write = partial(_write_file, arrow_uri(spark, folder), self.segment_count)
+        [(name,)] = self.segments.coalesce(1).mapInArrow(write, "name string").collect() or [(None,)]
+        return partial(_estimate, on_every_executor(spark, f"{folder}/{name}"), self.segment_count) if name else _zeros
 
     def answer(self, asked: DataFrame) -> DataFrame:
         """The ``levels`` for each row of :meth:`Inquiry.questions`, without moving the whole filter to anyone.
 
-        A task holds one segment at a time, and the questions for that segment stream past it.
+        A task holds one segment, and the questions for that segment stream past it.
         """
-        return (
-            stack([self.segments, asked])
-            .repartition("bucket")
-            .sortWithinPartitions("bucket", F.isnull("bits"))
-            .mapInArrow(partial(_answer_by_segment, self.segment_words), "block long, bucket long, levels binary")
-        )
+        rows = one_task_each(stack([self.segments, asked]), "bucket", self.segment_count)
+        segment_first = rows.sortWithinPartitions(F.isnull("bits"))
+        return segment_first.mapInArrow(_answer_from_segment, "block long, bucket int, levels binary")
 
 
 class Inquiry:
     """The keys that a block of texts wants from a filter that is too large to broadcast.
 
-    A key and its twin are asked for once, in eight bytes. The answer is one byte for each of the two,
+    A key and its twin are asked for once, in four bytes. The answer is one byte for each of the two,
     in the order of the questions, so no key travels back.
     """
 
     def __init__(self, keys: np.ndarray) -> None:
-        ordered = np.sort(keys & ~_TWIN_BIT)
-        self._keys = ordered[np.r_[True, ordered[1:] != ordered[:-1]]]
+        self._keys = keys
 
-    def questions(self, block: int, segment_count: int) -> pa.Table:
+    def questions(self, block: int, segment_count: int) -> pa.RecordBatch:
         """One row of :data:`QUESTIONS` for each segment that has to be asked."""
-        buckets = bucket_of(self._keys, segment_count)
+        ordered = np.sort(self._keys)
+        distinct = ordered[np.diff(ordered, prepend=~ordered[:1]) != 0]
+        buckets = bucket_of(distinct, segment_count)
         firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        keys = binaries(self._keys, self._keys.itemsize * np.append(firsts, len(buckets)))
-        return pa.table({"block": np.full(len(firsts), block), "bucket": buckets[firsts], "keys": keys})
+        fingerprints = binaries(distinct.astype(np.uint32), 4 * np.append(firsts, len(buckets)))
+        columns = {"block": np.full(len(firsts), block), "bucket": buckets[firsts], "fingerprints": fingerprints}
+        return pa.record_batch(columns)
 
-    def estimator(self, answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
-        """What :func:`estimate` gives for the keys asked and their twins, from the answers to all questions."""
-        reached = text_bytes(answers.sort_by("bucket")["levels"])[0].reshape(len(self._keys), 2)
-        found = np.flatnonzero(reached[:, 0] | reached[:, 1])
-        # Most keys are absent and stay out of the index. Their place is -1, which is the row of zeros.
-        index, reached = pd.Index(self._keys[found]), np.pad(reached[found], ((0, 1), (0, 0)))
-        return lambda keys: _ESTIMATES[reached[index.get_indexer(keys & ~_TWIN_BIT), keys & _TWIN_BIT]]
+    def counts(self, answers: pa.Table) -> np.ndarray:
+        """For each key its count and that of its twin, from the answers to all questions."""
+        reached = text_bytes(answers.sort_by("bucket")["levels"])[0].view(np.uint16)
+        return _ESTIMATES[reached[np.unique(self._keys, return_inverse=True)[1]].view(np.uint8)].reshape(-1, 2)
 
 
-def estimate(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The count of each key, by probing ``bits`` for one level after the other."""
-    indices, distinct = pd.factorize(keys)
-    return _ESTIMATES[_probe(bits, distinct)][indices]
+def _hashes(keys: np.ndarray) -> np.ndarray:
+    return mix(keys.astype(np.uint32) + GOLDEN)
+
+
+def _masks(hashes: np.ndarray, level: int) -> np.ndarray:
+    multiplier = np.uint64(pow(int(GOLDEN), level, 2**64))
+    return _MASKS[(hashes * multiplier >> np.uint64(64 - _MASK_BITS)).view(np.int64)]
 
 
-def _probe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    words, reached = bits.reshape(-1), np.zeros(len(keys), np.uint8)
+def _probe(words: np.ndarray, extents: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The level of each key. ``extents`` tells where in ``words`` each segment starts, and how long it is."""
+    reached = np.zeros(len(keys), np.uint8)
+    starts, rooms = extents[:, 0], extents[:, 1] - len(_ESTIMATES)
     for first in range(0, len(keys), _KEYS_AT_ONCE):
         some = keys[first : first + _KEYS_AT_ONCE]
-        hashes, present = mix(some), np.arange(first, first + len(some))
-        places = bucket_of(some, len(bits)) * bits.shape[1] + _first_word(hashes, bits.shape[1])
+        hashes, buckets, present = _hashes(some), bucket_of(some, len(extents)), np.arange(first, first + len(some))
+        places = starts[buckets] + bucket_of(hashes, rooms[buckets])
         for level in range(1, len(_ESTIMATES)):
             masks = _masks(hashes, level)
             found = np.flatnonzero(words[level:][places] & masks == masks)
@@ -169,51 +158,40 @@ def _probe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return reached
 
 
-def _first_word(hashes: np.ndarray, segment_words: int) -> np.ndarray:
-    """The word of a key's level 0 in its segment; its other levels follow."""
-    return bucket_of(hashes, segment_words - len(_ESTIMATES))
+def _write_file(folder: str, segment_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An empty segment, all others as they come, and their extents. Each attempt writes a file of its own."""
+    (file_system, base), name = fs.FileSystem.from_uri(folder), f"filter-{uuid.uuid4().hex}"
+    extents = np.tile([0, len(_EMPTY_SEGMENT)], (segment_count, 1))
+    with file_system.open_output_stream(f"{base}/{name}") as file:
+        file.write(_EMPTY_SEGMENT)
+        for batch in batches:
+            for bucket, bits in zip(batch["bucket"].to_pylist(), batch["bits"], strict=True):
+                extents[bucket] = file.tell(), file.write(bits.as_buffer())
+        file.write((extents // 8).tobytes())
+    yield pa.record_batch({"name": [name]})
 
 
-def _masks(hashes: np.ndarray, level: int) -> np.ndarray:
-    multiplier = np.uint64(pow(int(GOLDEN), level, 2**64))
-    return _MASKS[(hashes * multiplier >> np.uint64(64 - _MASK_BITS)).view(np.int64)]
+@lru_cache(maxsize=8)
+def _mapped(path: str) -> np.ndarray:
+    return np.asarray(np.memmap(path, np.uint64, "r"))
+
+
+def _estimate(locate: Callable[[], str], segment_count: int, keys: np.ndarray) -> np.ndarray:
+    words, (indices, distinct) = _mapped(locate()), pd.factorize(keys)
+    extents = words[-2 * segment_count :].view(np.int64).reshape(-1, 2)
+    return _ESTIMATES[_probe(words, extents, distinct)][indices]
+
+
+def _zeros(keys: np.ndarray) -> np.ndarray:
+    return np.zeros(len(keys))
 
 
-def _summed(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = flat_hashes(rows["keys"])
-    places, counts = sum_by_key(keys, flat(rows["counts"]))
-    return keys[places], counts
-
-
-def _by_segment(segment_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in portions(pc.list_value_length(batch["keys"]).to_numpy(), 2**20):
-            keys, counts = _summed(batch[rows])
-            yield pack(keys, segment_count, keys=keys, counts=counts)
-
-
-def _fill_segment(segment_words: int, rows: pa.Table) -> pa.Table:
-    keys, counts = _summed(rows)
-    bits, hashes, heights = np.zeros(segment_words, np.uint64), mix(keys), levels(counts)
-    for level in range(1, heights.max() + 1):
-        hashes, heights = hashes[heights >= level], heights[heights >= level]
-        np.bitwise_or.at(bits, _first_word(hashes, segment_words) + level, _masks(hashes, level))
-    return pa.table({"bucket": rows["bucket"][:1], "bits": [bits.tobytes()]})
-
-
-def _answer_by_segment(segment_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, bits = None, None
-    for rows in (batch[part] for batch in batches for part in text_portions(batch["keys"])):
-        buckets = rows["bucket"].to_numpy()
-        for bucket in np.unique(buckets):
-            asked = rows.filter(buckets == bucket)
-            if asked["bits"][0].is_valid:
-                bits, asked = np.frombuffer(asked["bits"][0].as_py(), np.uint64), asked[1:]
-            elif held != bucket:
-                bits = np.zeros(segment_words, np.uint64)
-            held = bucket
-            data, offsets = text_bytes(asked["keys"])
-            keys = data.view(np.uint64)
-            reached = _probe(bits[None], np.column_stack([keys, twins(keys)]).ravel())
-            answers = binaries(reached, 2 * offsets // keys.itemsize)
-            yield asked.select(["block", "bucket"]).append_column("levels", answers)
+def _answer_from_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = np.frombuffer(_EMPTY_SEGMENT, np.uint64)
+    for asked in (batch[part] for batch in batches for part in text_portions(batch["fingerprints"])):
+        if asked["bits"][0].is_valid:
+            words, asked = np.frombuffer(asked["bits"][0].as_py(), np.uint64), asked[1:]
+        data, offsets = text_bytes(asked["fingerprints"])
+        keys = data.view(np.uint32).astype(np.uint64)
+        reached = _probe(words, np.array([[0, len(words)]]), np.column_stack([keys, twins(keys)]).ravel())
+        yield asked.select(["block", "bucket"]).append_column("levels", binaries(reached, offsets // 2))

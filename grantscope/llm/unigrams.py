@@ -17,7 +17,7 @@ from grantscope.llm.batches import WHITE_SPACE, count_pairs, lists, split_words,
 from grantscope.llm.frames import per_text, text_or_empty, unwrapped, wrapped
 from grantscope.primitives.joins import join_skewed, total
 from grantscope.primitives.planning import large
-from grantscope.workspace import ship_package, stage
+from grantscope.workspace import ship_package, stage, staging
 
 # No word is empty, so the empty word can stand for the end of a text.
 END = b""
@@ -65,7 +65,11 @@ class UnigramCounts:
         part = per_text(lambda texts: _common_part(common.value, ends, texts), _COMMON_PART, text_or_empty())
         rows = wrapped(documents, part=part)
         without_text = F.col("row").withField("text", F.lit("")).alias("row")
-        rows = stage(rows.select(without_text, "part.*", F.monotonically_increasing_id().alias("row_id")))
+        with staging(spark) as keep:
+            rows = keep(rows.select(without_text, "part.*", F.monotonically_increasing_id().alias("row_id")))
+            return stage(self._with_rare_words(rows))
+
+    def _with_rare_words(self, rows: DataFrame) -> DataFrame:
         rare = (
             join_skewed(large(rows.select("row_id", F.inline("rare"))), self.table, ["word"])
             .groupBy("row_id")

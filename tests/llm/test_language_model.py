@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from grantscope.llm import queries, sql
+from grantscope.llm.batches import bucket_of
 from grantscope.llm.language_model import DISCOUNT, MAX_WEIGHT, BloomLanguageModel
-from grantscope.llm.log_frequency_filter import LogFrequencyFilter, entries, estimate, quantised
+from grantscope.llm.log_frequency_filter import LogFrequencyFilter, filled_segment, quantised
 from grantscope.llm.unigrams import UnigramCounts
 from grantscope.session import preferring
 from grantscope.workspace import ship_package
@@ -71,11 +72,15 @@ def test_filter_never_underestimates_and_seldom_overestimates(spark):
     generator = np.random.default_rng(1)
     keys, absent = generator.integers(0, 2**64, (2, 60_000), np.uint64)
     counts = generator.zipf(2.0, len(keys))
-    rows = pa.Table.from_batches([entries(keys, counts - counts // 2), entries(keys, counts // 2)])
-    bits = LogFrequencyFilter.build(spark.createDataFrame(rows), bits_per_insertion=12).load()
-    assert np.all(estimate(bits, keys) >= quantised(counts))
-    assert np.mean(estimate(bits, keys) > quantised(counts)) < 0.02
-    assert 0 < np.mean(estimate(bits, absent) > 0) < 0.02
+    # One segment is left out, as happens to a range without keys.
+    keys, counts = (values[bucket_of(keys, 5) != 3] for values in (keys, counts))
+    ranges = {bucket: bucket_of(keys, 5) == bucket for bucket in (0, 1, 2, 4)}
+    rows = [(bucket, filled_segment(keys[own], counts[own], bits_per_insertion=12)) for bucket, own in ranges.items()]
+    estimate = LogFrequencyFilter(spark.createDataFrame(rows, "bucket long, bits binary"), 5).broadcast
+    assert np.all(estimate(keys) >= quantised(counts))
+    assert np.mean(estimate(keys) > quantised(counts)) < 0.02
+    assert 0 < np.mean(estimate(absent[bucket_of(absent, 5) != 3]) > 0) < 0.02
+    assert not np.any(estimate(absent[bucket_of(absent, 5) == 3]))
     assert np.all(abs(quantised(counts) / counts - 1) <= 0.25)
 
 
