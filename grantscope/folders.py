@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from functools import partial
 from urllib.parse import urlencode
 
 from py4j.java_gateway import JavaObject
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 
 # Writer options for folders that `is_complete` is asked about; some clusters switch the marker off.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+S3_SCHEMES = ("s3", "s3a", "s3n")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -36,6 +38,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a path that does not exist yet."""
     (file_system, source_path), (_, target_path) = _resolve(spark, source), _resolve(spark, target)
@@ -70,15 +78,20 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString().replace(":///", ":/", 1)
 
 
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """A setting of the file systems that Spark uses."""
+    return spark._jsc.hadoopConfiguration().get(name)
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """``path`` for Arrow's ``FileSystem.from_uri``, which Python tasks use since they cannot reach Spark's."""
-    return translated_uri(full_uri(spark, path), spark._jsc.hadoopConfiguration().get)
+    return translated_uri(full_uri(spark, path), partial(hadoop_setting, spark))
 
 
 def translated_uri(uri: str, hadoop_setting: Callable[[str], str | None]) -> str:
     """A Hadoop URI as Arrow spells it, with the S3 region and endpoint that Hadoop is set to use."""
     scheme, _, rest = uri.partition(":")
-    if scheme not in ("s3", "s3a", "s3n"):
+    if scheme not in S3_SCHEMES:
         return uri
     transport, _, host = (hadoop_setting("fs.s3a.endpoint") or "").rpartition("://")
     options = {"region": hadoop_setting("fs.s3a.endpoint.region"), "endpoint_override": host, "scheme": transport}

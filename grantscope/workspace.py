@@ -70,6 +70,19 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         yield lambda frame: stage(frame, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def bucketed(frame: DataFrame, key: str, buckets: int) -> Iterator[DataFrame]:
+    """Store ``frame`` for the block in buckets of ``key``, so that a join on it moves only the other side."""
+    spark, name = frame.sparkSession, f"grantscope_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{folder}/{name}", compression="zstd")
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package, even where it is not installed."""
     context, package = spark.sparkContext, Path(__file__).parent
