@@ -9,9 +9,12 @@ so an n-gram seen once has weight too. With ``M(h)`` the sum of a context's disc
 is kept, under the twin of the key of ``h``, since most contexts have no repeats and then need no room.
 """
 
+import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,7 @@ from grantscope.llm.batches import (
     sum_by_key,
     text_portions,
 )
-from grantscope.llm.frames import group_count, one_task_each, per_text, text_digest, text_or_empty, unwrapped, wrapped
+from grantscope.llm.frames import group_count, one_task_each, per_text, text_digest, text_or_empty
 from grantscope.llm.log_frequency_filter import (
     KEYS_PER_SEGMENT,
     QUESTIONS,
@@ -47,11 +50,12 @@ from grantscope.llm.unigrams import END, UnigramCounts
 from grantscope.primitives.joins import join_skewed, stack
 from grantscope.primitives.planning import large
 from grantscope.sinks.tables import empty_table
-from grantscope.workspace import stage, staging
+from grantscope.workspace import bucketed, stage, staging
 
 DISCOUNT = 0.75
 # Quantising can make M(h) equal c(h). The shorter context always keeps about half a level's share.
 MAX_WEIGHT = 0.8
+MAX_BROADCAST_BYTES = 2**28
 _COUNTED_BYTES, _BLOCK_BYTES = 2**23, 2**22
 
 # What the task of a range of keys is sent: n-grams as their context and last token, and finished keys.
@@ -59,9 +63,6 @@ _NGRAMS = "bucket long, contexts array<long>, lasts array<int>, times array<int>
 _KEYS = "bucket long, keys array<long>, counts array<long>"
 _BLOCKS = "digests array<binary>, vocabulary binary, codes binary, counts binary"
 
-# From a length, whether the twins are meant, and the wanted tokens, to the counts of the n-grams that end there.
-_LookUp = Callable[[int, bool, np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
@@ -95,64 +96,62 @@ class BloomLanguageModel:
             repeats = filled.drop("bits").where("keys IS NOT NULL")
         return cls(unigrams, filters)
 
-    @property
-    def size_bytes(self) -> int:
-        """The size of all filters together."""
-        return sum(counts.size_bytes for counts in self.filters)
-
-    def score(self, documents: DataFrame, max_broadcast_bytes: int = 2**28) -> DataFrame:
+    def score(self, documents: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Add ``score``, the log10 probability of the whole text and its end.
 
-        The filters grow with the corpus. Up to ``max_broadcast_bytes`` they are broadcast and no text
-        moves. Beyond that, the probes are sent to the filters' segments, with the same result.
+        The filters grow with the corpus. From the shortest n-grams on, they are broadcast as far as they
+        fit into ``max_broadcast_bytes`` together. Probes of the others are sent to their segments, with
+        the same result.
 
         A null or empty text is its end token alone. Equal texts get equal scores, whatever their
         ids. A model fitted to no rows scores every text 0, and an empty table gives no rows.
         Other columns pass through, unless named like a result.
         """
-        scores = partial(_scores, len(self.filters), self.unigrams.tokens + self.unigrams.distinct + 1)
-        if self.size_bytes >= max_broadcast_bytes:
-            return self._score_by_exchange(documents, scores)
-        estimators = [counts.broadcast for counts in self.filters]
-
-        def score_texts(texts: pa.Array) -> pa.Array:
-            def look_up(length: int, twin: bool, wanted: np.ndarray) -> np.ndarray:
-                keys = tokens.keys(length)[wanted]
-                return estimators[length - 1](twins(keys) if twin else keys)
-
-            tokens = _Tokens.of(texts)
-            return scores(look_up, tokens)
-
-        return documents.withColumn("score", per_text(score_texts, "double", text_or_empty()))
-
-    def _score_by_exchange(self, documents: DataFrame, scores: Callable[..., pa.Array]) -> DataFrame:
+        return self._scored(documents, max_broadcast_bytes, lambda rows: rows)
+
+    def compare_with_unigrams(self, documents: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+        """Replace ``text`` by the results of :meth:`score` and of the unigrams' own. No text is ever shuffled."""
+        return self._scored(documents, max_broadcast_bytes, self.unigrams.score)
+
+    def _scored(self, documents: DataFrame, room: int, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        fitting = bisect_left(list(accumulate(counts.size_bytes for counts in self.filters)), room)
+        add_one_total = self.unigrams.tokens + self.unigrams.distinct + 1
+        scorer = _Scorer(len(self.filters), add_one_total, [counts.broadcast for counts in self.filters[:fitting]])
+        if fitting == len(self.filters):
+            score = per_text(lambda texts: scorer.scores(_Tokens.of(texts), {}), "double", text_or_empty())
+            return narrow(documents.withColumn("score", score))
+        key = f"digest_{uuid.uuid4().hex}"
+        scores = self._scores_by_exchange(documents, scorer).withColumnRenamed("digest", key)
+        rows = narrow(documents.drop("score").withColumn(key, text_digest()))
+        return join_skewed(large(rows), scores, [key]).drop(key)
+
+    def _scores_by_exchange(self, documents: DataFrame, scorer: "_Scorer") -> DataFrame:
         """Each block of texts asks the segments about all its keys at once, and is scored from their answers.
 
-        Texts are tokenised once, where they are read. Only their digests and scores stay stored.
+        Texts are tokenised once, where they are read, and the answers come to the stored blocks. Only the
+        ``score`` of each text's ``digest`` stays stored.
         """
 
         def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            def look_up(length: int, twin: bool, wanted: np.ndarray) -> np.ndarray:
-                if length not in answered:
-                    own = answers.filter(pc.field("length") == length)
-                    answered[length] = Inquiry(tokens.inquired(length)).counts(own)
-                return answered[length][:, int(twin)][tokens.codes[wanted] if length == 1 else wanted]
-
-            tokens, answered = _Tokens.from_block(block.to_pylist()[0]), {}
-            return pa.table({"digest": pc.list_flatten(block["digests"]), "score": scores(look_up, tokens)})
-
+            tokens = _Tokens.from_block(block.to_pylist()[0])
+            answered = {
+                length: Inquiry(tokens.inquired(length)).counts(answers.filter(pc.field("length") == length))
+                for length in asked_lengths
+            }
+            return pa.table({"digest": pc.list_flatten(block["digests"]), "score": scorer.scores(tokens, answered)})
+
+        asked_lengths = range(len(scorer.at_hand) + 1, scorer.order + 1)
         texts = documents.select(text_digest().alias("digest"), text_or_empty().alias("text"))
-        with staging(documents.sparkSession) as keep:
-            blocks = keep(texts.mapInArrow(_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
+        blocks = texts.mapInArrow(_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+        with staging(texts.sparkSession) as keep, bucketed(blocks, "block", self.filters[-1].segment_count) as blocks:
             answers = []
-            for length, counts in enumerate(self.filters, 1):
+            for length, counts in zip(asked_lengths, self.filters[len(scorer.at_hand) :], strict=True):
                 asked = blocks.drop("digests").mapInArrow(partial(_questions, length, counts.segment_count), QUESTIONS)
-                answers.append(keep(counts.answer(asked)).withColumn("length", F.lit(length)))
+                answered = keep(counts.answer(asked, with_twins=length < scorer.order))
+                answers.append(answered.withColumn("length", F.lit(length)))
             with_answers = blocks.groupBy("block").cogroup(stack(answers).groupBy("block"))
             scored = stage(with_answers.applyInArrow(score_block, "digest binary, score double"))
-        per_digest = scored.groupBy("digest").agg(F.min("score").alias("score"))
-        rows = join_skewed(large(wrapped(documents, digest=text_digest())), per_digest, ["digest"])
-        return unwrapped(rows, score=F.col("score"))
+        return scored.groupBy("digest").agg(F.min("score").alias("score"))
 
 
 class _Tokens:
@@ -249,23 +248,37 @@ def _questions(length: int, segment_count: int, batches: Iterator[pa.RecordBatch
         yield Inquiry(_Tokens.from_block(block).inquired(length)).questions(block["block"], segment_count)
 
 
-def _scores(order: int, add_one_total: int, look_up: _LookUp, tokens: _Tokens) -> pa.Array:
-    def probed(length: int, twin: bool, possible: np.ndarray) -> np.ndarray:
-        found, wanted = np.zeros(len(possible)), np.flatnonzero(possible)
-        found[wanted] = look_up(length, twin, wanted)
-        return found
-
-    places = tokens.places()
-    counts = probed(1, False, places >= 0)
-    chances = np.minimum((counts + 1) / add_one_total, 1)
-    for length in range(2, order + 1):
-        # An n-gram occurs only if both its parts do. Not asking otherwise spares time and false positives.
-        exists = places >= length - 2
-        context_counts = np.roll(counts, 1) * exists
-        repeats = np.roll(probed(length - 1, True, counts > 1), 1) * exists
-        masses = (1 - DISCOUNT) * context_counts + DISCOUNT * repeats
-        counts = np.minimum(probed(length, False, (context_counts > 0) & (counts > 0)), context_counts)
-        shares = (counts - DISCOUNT).clip(0, masses) / masses.clip(min=1 - DISCOUNT)
-        weights = np.minimum(masses / context_counts.clip(min=1), MAX_WEIGHT)
-        chances = weights * shares + (1 - weights) * chances
-    return pa.array(np.add.reduceat(np.log10(chances), offsets_of(tokens.counts)[:-1]))
+@dataclass(frozen=True)
+class _Scorer:
+    """The smoothing, with the broadcast filters that are ``at_hand`` in a task."""
+
+    order: int
+    add_one_total: int
+    at_hand: Sequence[Callable[[np.ndarray], np.ndarray]]
+
+    def scores(self, tokens: _Tokens, answered: dict[int, np.ndarray]) -> pa.Array:
+        """The score of each text. ``answered`` has the counts of an :class:`Inquiry` for each further length."""
+
+        def probed(length: int, possible: np.ndarray, twin: bool = False) -> np.ndarray:
+            found, wanted = np.zeros(len(possible)), np.flatnonzero(possible)
+            if length in answered:
+                found[wanted] = answered[length][tokens.codes[wanted] if length == 1 else wanted, int(twin)]
+            else:
+                keys = tokens.keys(length)[wanted]
+                found[wanted] = self.at_hand[length - 1](twins(keys) if twin else keys)
+            return found
+
+        places = tokens.places()
+        counts = probed(1, places >= 0)
+        chances = np.minimum((counts + 1) / self.add_one_total, 1)
+        for length in range(2, self.order + 1):
+            # An n-gram occurs only if both its parts do. Not asking otherwise spares time and false positives.
+            exists = places >= length - 2
+            context_counts = np.roll(counts, 1) * exists
+            repeats = np.roll(probed(length - 1, counts > 1, twin=True), 1) * exists
+            masses = (1 - DISCOUNT) * context_counts + DISCOUNT * repeats
+            counts = np.minimum(probed(length, (context_counts > 0) & (counts > 0)), context_counts)
+            shares = (counts - DISCOUNT).clip(0, masses) / masses.clip(min=1 - DISCOUNT)
+            weights = np.minimum(masses / context_counts.clip(min=1), MAX_WEIGHT)
+            chances = weights * shares + (1 - weights) * chances
+        return pa.array(np.add.reduceat(np.log10(chances), offsets_of(tokens.counts)[:-1]))

@@ -95,14 +95,14 @@ class LogFrequencyFilter:
         [(name,)] = self.segments.coalesce(1).mapInArrow(write, "name string").collect() or [(None,)]
         return partial(_estimate, on_every_executor(spark, f"{folder}/{name}"), self.segment_count) if name else _zeros
 
-    def answer(self, asked: DataFrame) -> DataFrame:
+    def answer(self, asked: DataFrame, with_twins: bool) -> DataFrame:
         """The ``levels`` for each row of :meth:`Inquiry.questions`, without moving the whole filter to anyone.
 
         A task holds one segment, and the questions for that segment stream past it.
         """
         rows = one_task_each(stack([self.segments, asked]), "bucket", self.segment_count)
-        segment_first = rows.sortWithinPartitions(F.isnull("bits"))
-        return segment_first.mapInArrow(_answer_from_segment, "block long, bucket int, levels binary")
+        answer = partial(_answer_from_segment, with_twins)
+        return rows.sortWithinPartitions(F.isnull("bits")).mapInArrow(answer, "block long, bucket int, levels binary")
 
 
 class Inquiry:
@@ -126,9 +126,9 @@ class Inquiry:
         return pa.record_batch(columns)
 
     def counts(self, answers: pa.Table) -> np.ndarray:
-        """For each key its count and that of its twin, from the answers to all questions."""
-        reached = text_bytes(answers.sort_by("bucket")["levels"])[0].view(np.uint16)
-        return _ESTIMATES[reached[np.unique(self._keys, return_inverse=True)[1]].view(np.uint8)].reshape(-1, 2)
+        """For each key its count, and that of its twin if it was answered, from the answers to all questions."""
+        distinct, indices = np.unique(self._keys, return_inverse=True)
+        return _ESTIMATES[text_bytes(answers.sort_by("bucket")["levels"])[0].reshape(len(distinct), -1)[indices]]
 
 
 def _hashes(keys: np.ndarray) -> np.ndarray:
@@ -186,12 +186,13 @@ def _zeros(keys: np.ndarray) -> np.ndarray:
     return np.zeros(len(keys))
 
 
-def _answer_from_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer_from_segment(with_twins: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words = np.frombuffer(_EMPTY_SEGMENT, np.uint64)
     for asked in (batch[part] for batch in batches for part in text_portions(batch["fingerprints"])):
         if asked["bits"][0].is_valid:
             words, asked = np.frombuffer(asked["bits"][0].as_py(), np.uint64), asked[1:]
         data, offsets = text_bytes(asked["fingerprints"])
         keys = data.view(np.uint32).astype(np.uint64)
-        reached = _probe(words, np.array([[0, len(words)]]), np.column_stack([keys, twins(keys)]).ravel())
-        yield asked.select(["block", "bucket"]).append_column("levels", binaries(reached, offsets // 2))
+        wanted = [keys, twins(keys)] if with_twins else [keys]
+        reached = _probe(words, np.array([[0, len(words)]]), np.column_stack(wanted).ravel())
+        yield asked.select(["block", "bucket"]).append_column("levels", binaries(reached, offsets // 4 * len(wanted)))

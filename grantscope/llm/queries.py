@@ -104,7 +104,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _texts(spark, folder).withColumn("held_out", fold(7).eqNullSafe(2))
     model = BloomLanguageModel.fit(documents.where("NOT held_out"))
     train_tokens = F.lit(model.unigrams.tokens).cast("long").alias("train_tokens")
-    scored = model.unigrams.score(model.score(documents))
+    scored = model.compare_with_unigrams(documents)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

@@ -103,6 +103,14 @@ def test_exchange_repeats_the_broadcast_scores_with_their_false_positives(spark,
     assert exchanged == broadcast
 
 
+def test_short_ngrams_are_broadcast_where_the_longest_do_not_fit(spark, model):
+    texts, room = [*ODD_TEXTS, phrases(503, 40)], sum(counts.size_bytes for counts in model.filters) - 1
+    rows = by_id(model.compare_with_unigrams(with_clashing_columns(documents(spark, texts), "score"), room))
+    assert [row.score for row in rows] == pytest.approx(exact_scores(texts))
+    assert [row.n_tokens for row in rows] == [len(tokens_of(text)) - 1 for text in texts]
+    assert_passed_through(rows)
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [2**28, 0])
 def test_ngrams_seen_once_raise_the_score(spark, max_broadcast_bytes):
     once = BloomLanguageModel.fit(documents(spark, ["a b c", "d b e", "f g h"]), bits_per_insertion=2000)
