@@ -1,8 +1,10 @@
 """Upserts and removals on plain Parquet, for jobs that keep a keyed table current."""
 
+import math
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +13,33 @@ from pyspark.sql.types import StructType
 from grantscope import folders
 from grantscope.primitives.joins import join_skewed, latest_per_key, possible_matches
 from grantscope.sinks.tables import empty_table
-from grantscope.workspace import checkpoint
+from grantscope.workspace import checkpoint_counting
+
+# A layer is compacted with the newer ones once they are so many together, and add this share to its size.
+_LAYERS_TO_COMPACT, _SHARE_TO_COMPACT = 4, 0.5
+
+
+class _Layer(NamedTuple):
+    """A folder with the changes of the batches from ``since`` to ``version``."""
+
+    version: int
+    since: int
+    buckets: int
+    name: str
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, changed by numbered batches from a single writer.
 
-    Rows are divided into ``buckets`` by ``group``, a part of the key and by default all of it. Each
-    batch writes its changed rows, and one bucket in turn in full, into a new folder that counts once
-    Spark has marked it complete. A stop at any point thus leaves the last version intact, and a batch
-    that is replayed under its number has no further effect. Only the last ``buckets`` batches are
-    read; much older ones move to ``_retired``.
+    Each batch writes only its changed rows, as a new *layer* that counts once Spark has marked it
+    complete. A stop at any point thus leaves the last version intact, and a batch that is replayed under
+    its number has no further effect. A layer is rewritten only when the changes above it amount to half
+    its size, so a small batch costs the same however large the table is.
+
+    A layer is divided into as many buckets as it needs for each to stay under ``bucket_bytes``, by
+    ``group``, a part of the key and by default all of it. Layers that none of the last ``readable_versions``
+    needs move to ``_retired``.
     """
 
     spark: SparkSession
@@ -30,32 +47,28 @@ class UpsertTable:
     schema: str
     keys: Sequence[str]
     group: Sequence[str] = ()
-    buckets: int = 16
+    bucket_bytes: int = 2**25
+    readable_versions: int = 16
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._rows(self._batches(), range(self.buckets))
+        return self._rows(self._layers())
 
     def next_version(self) -> int:
         """The number after that of the last complete batch."""
-        return max((version for version, _, _ in self._batches()), default=-1) + 1
+        return max((layer.version for layer in self._layers()), default=-1) + 1
 
     def upsert(self, version: int, rows: DataFrame, removed: Column | None = None) -> None:
         """Insert or replace ``rows``, which have unique keys; take out those where ``removed`` holds."""
         if version < self.next_version() - 1:
             raise ValueError(f"{self.path} is already past version {version}; was its checkpoint lost?")
-        stamp = F.lit(version).cast("long").alias("_version")
-        changes = rows.select(*self._columns(), (F.lit(False) if removed is None else removed).alias("_removed"), stamp)
-        earlier = self._batches(before=version)
-        turn = (earlier[0][1] + 1) % self.buckets if earlier else 0
-        if earlier:
-            changes = latest_per_key(self._entries(earlier, [turn]).unionByName(changes), self.keys, "_version")
-        written = changes.select(*self._columns(), "_removed", stamp, self._bucket().alias("bucket"))
-        in_full = F.col("bucket") == turn if earlier else F.lit(True)
-        writer = written.where(~(F.col("_removed") & in_full)).hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.options(**folders.MARK_COMPLETE).parquet(f"{self.path}/{version:012d}-{turn}-{uuid.uuid4().hex}")
-        for _, _, name in earlier[2 * self.buckets :]:
-            folders.rename(self.spark, f"{self.path}/{name}", f"{self.path}/_retired/{name}")
+        self._write(rows.withColumn("_removed", F.lit(False) if removed is None else removed), version, version, 1)
+        self._compact()
+        oldest = version - self.readable_versions + 1
+        needed = {layer.name for layer in self._layers(before=oldest)}
+        for name in folders.child_names(self.spark, self.path):
+            if name[0].isdigit() and int(name.split("-")[0]) < oldest and name not in needed:
+                folders.rename(self.spark, f"{self.path}/{name}", f"{self.path}/_retired/{name}")
 
     def merge(
         self,
@@ -70,17 +83,20 @@ class UpsertTable:
         ``affected`` narrows the stored rows further; once it holds for a row, it must hold for all
         later versions of that row.
         """
-        earlier, group, sizes = self._batches(before=version), self.group or self.keys, {}
-        if earlier:
-            arrivals = checkpoint(arrivals)
-            sizes = dict(arrivals.groupBy(self._bucket()).count().collect())
+        earlier, group = self._layers(before=version), self.group or self.keys
+        if not earlier:
+            self.upsert(version, combine(self._rows([]).unionByName(arrivals, allowMissingColumns=True)))
+            return
+        arrivals, counts = checkpoint_counting(arrivals)
+        finest = max(layer.buckets for layer in earlier)
+        touched = [row[0] for row in arrivals.select(self._bucket(finest)).distinct().collect()] if finest > 1 else [0]
 
         def in_scope(entries: DataFrame) -> DataFrame:
             narrowed = entries if affected is None else entries.where(affected)
-            narrowed = possible_matches(narrowed, arrivals, group, sum(sizes.values()))
+            narrowed = possible_matches(narrowed, arrivals, group, counts["rows"])
             return join_skewed(narrowed, arrivals.select(*group).distinct(), group, "left_semi")
 
-        before = self._rows(earlier, sizes, in_scope)
+        before = self._rows(earlier, touched, in_scope)
         self.replace(version, before, combine(before.unionByName(arrivals, allowMissingColumns=True)))
 
     def replace(self, version: int, before: DataFrame, after: DataFrame) -> None:
@@ -97,35 +113,58 @@ class UpsertTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*(self.group or self.keys)), F.lit(self.buckets))
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(self.group or self.keys)), F.lit(buckets))
 
-    def _batches(self, before: float = float("inf")) -> list[tuple[int, int, str]]:
-        """The version, fully written bucket and folder of each complete batch, newest first."""
-        complete = {}
-        for name in folders.child_names(self.spark, self.path):
-            if name[0].isdigit() and folders.is_complete(self.spark, f"{self.path}/{name}"):
-                version, turn = map(int, name.split("-")[:2])
-                complete[version] = (version, turn, name)
-        return [batch for version, batch in reversed(complete.items()) if version < before]
-
-    def _entries(self, batches: list[tuple[int, int, str]], buckets: Iterable[int]) -> DataFrame:
-        """All versions of the rows in these buckets, back to where each was last written in full."""
-        wanted, paths = {f"bucket={bucket}" for bucket in buckets}, []
-        for _, turn, name in batches[: self.buckets]:
-            children = folders.child_names(self.spark, f"{self.path}/{name}")
-            paths += [f"{self.path}/{name}/{child}" for child in children if child in wanted]
-            wanted.discard(f"bucket={turn}")
-        schema = f"{self.schema}, _removed boolean, _version bigint"
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
-
-    def _rows(
+    def _write(self, changes: DataFrame, version: int, since: int, buckets: int) -> None:
+        stamp = F.lit(version).cast("long").alias("_version")
+        entries = changes.select(*self._columns(), "_removed", stamp, self._bucket(buckets).alias("bucket"))
+        writer = entries.hint("rebalance", *["bucket"] * (buckets > 1)).write.partitionBy("bucket")
+        name = f"{version:012d}-{since}-{buckets}-{uuid.uuid4().hex}"
+        writer.options(**folders.MARK_COMPLETE).parquet(f"{self.path}/{name}")
+
+    def _compact(self) -> None:
+        """Unite the newest layers, down to the deepest that has enough change above it or too few buckets."""
+        layers = self._layers()
+        sizes = [folders.size_bytes(self.spark, f"{self.path}/{layer.name}") for layer in layers]
+
+        def is_due(depth: int) -> bool:
+            changed = depth + 1 >= _LAYERS_TO_COMPACT and sum(sizes[:depth]) >= _SHARE_TO_COMPACT * sizes[depth]
+            return changed or sizes[depth] > 2 * layers[depth].buckets * self.bucket_bytes
+
+        if united := layers[: max(filter(is_due, range(len(layers))), default=-1) + 1]:
+            entries = self._entries(united)
+            # A removal has to be remembered only while an older layer may hold its row.
+            entries = entries.where("NOT _removed") if united == layers else entries
+            # With powers of two, a group's bucket in the finest layer tells its bucket in all others.
+            buckets = 2 ** max(0, math.ceil(math.log2(max(sum(sizes[: len(united)]), 1) / self.bucket_bytes)))
+            self._write(entries, united[0].version, united[-1].since, buckets)
+
+    def _layers(self, before: float = math.inf) -> list[_Layer]:
+        """The fewest complete layers that make up the table before a version, newest first."""
+        names = [name for name in folders.child_names(self.spark, self.path) if name[0].isdigit()]
+        written, layers = [_Layer(*map(int, name.split("-")[:3]), name) for name in names], []
+        for layer in sorted(written, key=lambda layer: (-layer.version, layer.since, -layer.buckets)):
+            if layer.version < before and folders.is_complete(self.spark, f"{self.path}/{layer.name}"):
+                layers.append(layer)
+                before = layer.since
+        return layers
+
+    def _entries(
         self,
-        batches: list[tuple[int, int, str]],
-        buckets: Iterable[int],
+        layers: list[_Layer],
+        buckets: Collection[int] | None = None,
         scope: Callable[[DataFrame], DataFrame] = lambda entries: entries,
     ) -> DataFrame:
-        entries = scope(self._entries(batches, buckets))
-        if len(batches) > 1:
-            entries = latest_per_key(entries, self.keys, "_version").where("NOT _removed")
-        return entries.select(*self._columns())
+        """The latest entry of each key in these layers, removals included; ``buckets`` are those of the finest."""
+        paths = []
+        for layer in layers:
+            numbers = range(layer.buckets) if buckets is None else buckets
+            wanted, folder = {f"bucket={number % layer.buckets}" for number in numbers}, f"{self.path}/{layer.name}"
+            paths += [f"{folder}/{child}" for child in folders.child_names(self.spark, folder) if child in wanted]
+        schema = f"{self.schema}, _removed boolean, _version bigint"
+        entries = scope(self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema))
+        return latest_per_key(entries, self.keys, "_version") if len(layers) > 1 else entries
+
+    def _rows(self, layers: list[_Layer], *narrowing: object) -> DataFrame:
+        return self._entries(layers, *narrowing).where("NOT _removed").select(*self._columns())

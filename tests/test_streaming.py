@@ -4,6 +4,7 @@ import dataclasses
 import os
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -147,7 +148,7 @@ def test_recurring_audit_remembers_events_ahead_of_an_earlier_run(spark, awkward
 
 
 def test_upsert_table_survives_replays_unfinished_writes_and_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "id int, value string", ["id"], buckets=2)
+    table = UpsertTable(spark, str(tmp_path), "id int, value string", ["id"], readable_versions=4)
 
     def after_upsert(version, values):
         table.upsert(version, spark.sql(f"VALUES {values} AS t(id, value)"), removed=F.col("value") == "gone")
@@ -167,11 +168,38 @@ def test_upsert_table_survives_replays_unfinished_writes_and_snapshots(spark, tm
     with pytest.raises(ValueError, match="already past"):
         after_upsert(0, "(9, 'z')")
     assert after_upsert(7, "(2, 'gone')") == [(1, "back")]
-    assert [folder.name[:12] for folder in (tmp_path / "_retired").iterdir()] == ["000000000000"]
+    assert {int(folder.name[:12]) for folder in (tmp_path / "_retired").iterdir()} == {0, 1, 2, 3}
+
+
+def test_small_batches_cost_the_same_when_the_table_grows_tenfold(spark, tmp_path):
+    def after_small_batches(rows):
+        folder = tmp_path / str(rows)
+        table = UpsertTable(spark, str(folder), "id bigint, value string", ["id"], bucket_bytes=2**17)
+        table.upsert(0, spark.range(rows).selectExpr("id", "md5(string(id)) AS value"))
+        at_first, buckets = set(folder.rglob("*.parquet")), table.read().inputFiles()
+        for version in range(1, 8):
+            changes = spark.range(version, 5000, 50).selectExpr("id", "'new' AS value")
+            table.upsert(version, changes, removed=F.col("id") < 50)
+        assert table.read().agg(F.count("*"), F.count_if(F.col("value") == "new")).first() == (rows - 7, 7 * 99)
+        assert len(table.read().inputFiles()) <= len(buckets) + 4
+        return len(buckets), sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - at_first)
+
+    (few_buckets, small), (many_buckets, tenfold) = after_small_batches(10_000), after_small_batches(100_000)
+    assert many_buckets >= 8 * few_buckets
+    assert tenfold == pytest.approx(small, rel=0.05) and small < 2**15
+
+
+def test_a_stop_before_a_compaction_ends_loses_nothing(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    for version in range(4):
+        table.upsert(version, spark.range(version, version + 2).withColumn("value", F.lit(version)))
+    [compacted] = {Path(urlparse(file).path).parent.parent for file in table.read().inputFiles()}
+    (compacted / "_SUCCESS").unlink()
+    assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
 
 
 def test_a_merge_reads_only_the_buckets_of_its_arrivals(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "id bigint, calls bigint", ["id"])
+    table = UpsertTable(spark, str(tmp_path), "id bigint, calls bigint", ["id"], bucket_bytes=512)
     table.upsert(0, spark.range(1000).selectExpr("id", "1L AS calls"))
     opened = []
 
