@@ -15,6 +15,11 @@ def as_like_pattern(pattern: Column) -> Column:
     return F.translate(F.regexp_replace(escaped, r"\*+", "%"), "?", "_")
 
 
+def matches(pattern: Column, text: Column) -> Column:
+    """Whether the pattern matches the whole text. The common forms need no regular expression."""
+    return (pattern == "*") | (pattern == text) | (has_wildcard(pattern) & F.like(text, as_like_pattern(pattern)))
+
+
 def covers(pattern: Column, other: Column) -> Column:
     """Whether ``pattern`` surely matches everything that the pattern ``other`` matches.
 

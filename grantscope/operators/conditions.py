@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from grantscope.functions import json_values as js
+from grantscope.functions.addresses import address_bits, in_range
 from grantscope.functions.arns import principal_account
 from grantscope.functions.times import instant, parse_iso
 
@@ -33,12 +34,13 @@ _MATCHES_ANYONE = r"^([*?]*\*[*?]*|.*/0)$"
 
 
 def clauses(condition_json: str) -> Column:
-    """A condition as a list of ``operator``, ``key`` and ``values``; empty without one."""
+    """A condition as a list of ``operator``, ``key``, string ``values`` and if that is ``all_values``."""
 
     def under(operator: Column) -> Column:
         def clause(entry: Column) -> Column:
             key, values = entry["key"], js.texts_at(entry["value"])
-            return F.struct(operator["key"].alias("operator"), key.alias("key"), values.alias("values"))
+            complete = (F.size(values) == F.size(js.one_or_many_at(entry["value"]))).alias("all_values")
+            return F.struct(operator["key"].alias("operator"), key.alias("key"), values.alias("values"), complete)
 
         return F.transform(F.map_entries(js.members_at(operator["value"])), clause)
 
@@ -62,20 +64,35 @@ def other_clauses(clause_list: str) -> Column:
 
 
 def denial_state(clause_list: Column, account: Column) -> Column:
-    """Whether the condition of a ``Deny`` ``HOLDS`` for a caller from ``account``, ``FAILS``, or is ``UNKNOWN``.
+    """The :func:`condition_state` of a ``Deny`` for any caller from ``account``."""
+    return condition_state(clause_list, account, F.lit(False))
+
+
+def condition_state(clause_list: Column, account: Column, allows: Column, source_ip: Column | None = None) -> Column:
+    """Whether a statement's condition ``HOLDS`` for a caller from ``account``, ``FAILS``, or is ``UNKNOWN``.
 
     Tests of the caller's account are decided; the public has no account and is in no list. A test of
-    the transport fails, since any caller can choose the other one.
+    the transport holds only if the statement ``allows``, since the caller can choose. With a ``source_ip``,
+    tests of the address are decided too, unless it or any listed range is null or malformed.
     """
 
+    def from_listed_range(clause: Column) -> Column:
+        answers = F.transform(clause["values"], lambda network: in_range(source_ip, network))
+        sound = clause["all_values"] & address_bits(source_ip).isNotNull() & F.forall(answers, F.isnotnull)
+        return F.when(sound, F.array_contains(answers, True))
+
     def outcome(clause: Column) -> Column:
         operator, on_account = clause["operator"], clause["key"].isin(*_ACCOUNT_KEYS)
         listed = F.coalesce(F.array_contains(clause["values"], account), F.lit(False))
-        return (
+        decided = (
             F.when(on_account & (operator == "StringEquals"), listed)
             .when(on_account & (operator == "StringNotEquals"), ~listed)
-            .when((operator == "Bool") & (clause["key"] == "aws:SecureTransport"), False)
+            .when((operator == "Bool") & (clause["key"] == "aws:SecureTransport"), allows)
         )
+        if source_ip is None:
+            return decided
+        on_address = operator.isin("IpAddress", "NotIpAddress") & (clause["key"] == "aws:SourceIp")
+        return decided.when(on_address, from_listed_range(clause) == (operator == "IpAddress"))
 
     holds = F.forall(clause_list, outcome)
     return F.when(holds, HOLDS).when(~holds, FAILS).otherwise(UNKNOWN)

@@ -33,15 +33,19 @@ def names_outsider(principals: Column | str) -> Column:
     return F.exists(principals, names)
 
 
+def outside_grants(statements: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The exposure findings of statements with parsed negations; an ``Allow`` with ``NotPrincipal`` is public."""
+    principals = F.when(F.isnotnull("not_principals"), F.array(everyone())).otherwise(F.col("principals"))
+    return external_access_findings(statements.withColumn("principals", principals), accounts)
+
+
 def exposure_denials(statements: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per finding and ``Deny`` of the same resource that names its principal, or fails to spare it.
 
     ``statements`` must have their negations parsed; an ``Allow`` with ``NotPrincipal`` counts as
     public. ``condition_state`` is the :func:`~grantscope.operators.conditions.denial_state`.
     """
-    negated = F.isnotnull("not_principals")
-    addressed = checkpoint(statements.where(negated | (F.array_size("principals") > 0)))
-    widened = addressed.withColumn("principals", F.when(negated, F.array(everyone())).otherwise(F.col("principals")))
+    addressed = checkpoint(statements.where("not_principals IS NOT NULL OR size(principals) > 0"))
     denials = addressed.where("effect = 'Deny'").select(
         "account_id",
         F.col("owner_arn").alias("resource_arn"),
@@ -52,7 +56,7 @@ def exposure_denials(statements: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     state = conditions.denial_state(F.col("clauses"), F.col("principal_account"))
     return (
-        join_skewed(external_access_findings(widened, accounts), denials, ["account_id", "resource_arn"])
+        join_skewed(outside_grants(addressed, accounts), denials, ["account_id", "resource_arn"])
         .where(names_outsider("principals") | ~names_outsider("not_principals"))
         .select(*FINDING, "deny_policy_id", "deny_statement_no", state.alias("condition_state"))
     )

@@ -22,7 +22,8 @@ def policy_statements(policies: DataFrame, with_negations: bool = False) -> Data
 
     ``unsupported`` marks statements with further keys, such as ``NotAction``. With
     ``with_negations`` those are parsed too, into ``not_principals``, ``not_actions`` and
-    ``not_resources``, which are null where the key is absent or its value has the wrong type.
+    ``not_resources``, which are null where the key is absent or its value has the wrong type, and
+    ``any_resource`` marks statements with neither ``Resource`` nor ``NotResource``.
     """
     statement = F.col("statement")
     has_condition = F.zeroifnull(F.size(js.members_at(statement, "$.Condition"))) > 0
@@ -41,8 +42,8 @@ def policy_statements(policies: DataFrame, with_negations: bool = False) -> Data
         spares = js.is_object(statement, "$.NotPrincipal") | (js.text_at(statement, "$.NotPrincipal") == "*")
         fields["not_principals"] = F.when(spares, _principals_at(statement, "$.NotPrincipal"))
         for name, path in (("not_actions", "$.NotAction"), ("not_resources", "$.NotResource")):
-            given = F.isnotnull(js.list_at(statement, path)) | F.isnotnull(js.text_at(statement, path))
-            fields[name] = F.when(given, js.texts_at(statement, path))
+            fields[name] = F.when(_has_texts(statement, path), js.texts_at(statement, path))
+        fields["any_resource"] = ~_has_texts(statement, "$.Resource") & ~_has_texts(statement, "$.NotResource")
     return (
         parse_policies(policies)
         .select("*", F.posexplode(statement_list("document")).alias("statement_no", "statement"))
@@ -56,6 +57,10 @@ def statement_list(document: str) -> Column:
     return F.when(F.forall(statements, lambda statement: js.is_object(statement)), statements)
 
 
+def _has_texts(statement: Column, path: str) -> Column:
+    return F.isnotnull(js.list_at(statement, path)) | F.isnotnull(js.text_at(statement, path))
+
+
 def _principals_at(statement: Column, path: str) -> Column:
     def principal(principal_type: Column, name: Column) -> Column:
         return F.struct(principal_type.alias("principal_type"), name.alias("principal"))

@@ -66,6 +66,11 @@ class Estate:
         """Every statement of every readable policy."""
         return policy_statements(self.policies)
 
+    @cached_property
+    def all_statements(self) -> DataFrame:
+        """The statements of the perimeter policies as well, with their negated fields."""
+        return policy_statements(self.policies_with_perimeter, with_negations=True)
+
     @cached_property
     def granted_services(self) -> DataFrame:
         """The services that each role, user or group holds by its own policies."""

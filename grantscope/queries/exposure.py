@@ -4,10 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.operators import denials, exposure, findings
+from grantscope.operators import denials, exposure, findings, requests
 from grantscope.operators.findings import SAME_ACCOUNT_RULE, ArchiveRule, Filter
 from grantscope.operators.reachability import effective_exposure
-from grantscope.operators.statements import policy_statements
 from grantscope.plans import policy_review
 from grantscope.queries import AUDIT_TIME, open_estate
 from grantscope.sources.tables import Tables
@@ -50,14 +49,20 @@ def unused_external_access(spark: SparkSession, folder: str, as_of: datetime = A
 def condition_aware_exposure(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Which outside access is left once conditions, denials and public access blocks are applied."""
     estate = open_estate(spark, folder, as_of)
+    tables = estate.tables
+    return requests.open_actions(estate.all_statements, tables.accounts, tables.service_catalog, estate.current_config)
+
+
+def guarded_exposure(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """What stands between each outsider and a share, such as a network, an organization or a shared secret."""
+    estate = open_estate(spark, folder, as_of)
     return effective_exposure(estate.policies, estate.tables.accounts, estate.tables.config_items, as_of)
 
 
 def exposure_denials(spark: SparkSession, folder: str) -> DataFrame:
     """The ``Deny`` statements that name each outsider, and whether their conditions hold."""
     estate = open_estate(spark, folder)
-    statements = policy_statements(estate.policies_with_perimeter, with_negations=True)
-    return denials.exposure_denials(statements, estate.tables.accounts)
+    return denials.exposure_denials(estate.all_statements, estate.tables.accounts)
 
 
 def perimeter_exposure(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:

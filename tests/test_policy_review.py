@@ -116,7 +116,7 @@ def test_exposure_names_its_guards_and_remaining_actions(exposures):
 
 def test_every_plain_finding_gets_exactly_one_verdict(spark, awkward_folder):
     key = ["policy_id", "statement_no", "principal_type", "principal"]
-    weighed = exposure.condition_aware_exposure(spark, awkward_folder).toPandas().set_index(key)
+    weighed = exposure.guarded_exposure(spark, awkward_folder).toPandas().set_index(key)
     plain = duckdb_result(awkward_folder, sql.statement("external_access_scan")).to_pandas().set_index(key)
     assert weighed.index.is_unique and weighed.reachable.notna().all()
     assert plain.index.isin(weighed.index).all()
