@@ -154,11 +154,16 @@ def root_activity(activity: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def issuing_calls(activity: DataFrame) -> DataFrame:
+    """For each temporary key, the first successful call that handed it out."""
+    issuing = activity.where("error_code IS NULL AND issued_key_id IS NOT NULL")
+    return first_per_key(issuing, ["issued_key_id"], "event_time", "event_id")
+
+
 def session_origins(activity: DataFrame) -> DataFrame:
     """Each temporary key traced back, through the calls that issued it, to the caller who began the chain."""
-    issuing = activity.where("error_code IS NULL AND issued_key_id IS NOT NULL")
     sessions = checkpoint(
-        first_per_key(issuing, ["issued_key_id"], "event_time", "event_id").selectExpr(
+        issuing_calls(activity).selectExpr(
             "issued_key_id AS node", "access_key_id AS parent", "entity_arn AS payload", "resource_arn"
         )
     )

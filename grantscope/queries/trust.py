@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from grantscope.operators import trust
+from grantscope.operators.assumed_access import assumed_access
 from grantscope.queries import AUDIT_TIME, open_estate
 
 
@@ -24,6 +25,13 @@ def role_reachability(spark: SparkSession, folder: str) -> DataFrame:
     return trust.role_reachability(open_estate(spark, folder).trust_edges)
 
 
+def assumed_access_audit(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """The services that each principal can reach by assuming roles, and whether its sessions have used them."""
+    estate = open_estate(spark, folder, as_of)
+    reach = trust.role_reachability(estate.trust_edges)
+    return assumed_access(estate.audited, reach, estate.granted_services, estate.tables.activity_log, as_of)
+
+
 def hops_to_admin(spark: SparkSession, folder: str) -> DataFrame:
     """Who can become an administrator, and by which shortest way."""
     estate = open_estate(spark, folder)
