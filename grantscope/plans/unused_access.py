@@ -12,6 +12,7 @@ from grantscope.operators.reports import notification_messages
 from grantscope.plans.audit import Audit, AuditRequest
 from grantscope.plans.estate import Estate
 from grantscope.sinks.reports import publish_reports, read_publication, write_full_report
+from grantscope.sinks.stores import Store
 from grantscope.sinks.tables import quarantine, write_table
 
 BUCKETS_FOLDER = "buckets"
@@ -20,23 +21,25 @@ DOCUMENTS_FOLDER = "documents"
 _log = logging.getLogger(__name__)
 
 
-def unused_access_audit(estate: Estate, output: str, request: AuditRequest = AuditRequest()) -> DataFrame:
+def unused_access_audit(
+    estate: Estate, output: str, request: AuditRequest = AuditRequest(), buckets: Store | None = None
+) -> DataFrame:
     """Audit all accounts, publish their reports and fill the notification outbox.
 
     Besides what :func:`publish_audit` writes, unusable entries go to ``quarantine/listing_entries``.
     """
     _quarantine_entries(estate, output)
-    return publish_audit(estate.audit(request), output)
+    return publish_audit(estate.audit(request), output, buckets)
 
 
-def publish_audit(audit: Audit, output: str) -> DataFrame:
+def publish_audit(audit: Audit, output: str, buckets: Store | None = None) -> DataFrame:
     """Write ``entity_audit`` and ``account_reports``, then the JSON reports under ``buckets/``, then ``outbox``.
 
-    A failed report stops the run; a failed outbox is only logged, since the audit itself is complete
-    by then. Returns ``account_reports``.
+    The reports go to the store ``buckets`` instead, if one is given. A failed report stops the run; a
+    failed outbox is only logged, since the audit itself is complete by then. Returns ``account_reports``.
     """
     records, reports = _write_audit(audit, output)
-    publish_reports(reports, records, f"{output}/{BUCKETS_FOLDER}")
+    publish_reports(reports, records, buckets or f"{output}/{BUCKETS_FOLDER}")
     try:
         write_table(notification_messages(reports), output, "outbox", audit.as_of)
     except (PySparkException, Py4JJavaError, OSError):
@@ -53,9 +56,9 @@ def on_demand_audit(estate: Estate, output: str, request: AuditRequest) -> DataF
     return access.counts_of_records(records)
 
 
-def publish_audit_reports(estate: Estate, output: str) -> DataFrame:
+def publish_audit_reports(estate: Estate, output: str, buckets: Store | None = None) -> DataFrame:
     """Audit and publish with regard to the archived pointers; returns what the written files hold."""
-    root = f"{output}/{BUCKETS_FOLDER}"
+    root = buckets or f"{output}/{BUCKETS_FOLDER}"
     records, reports = _write_audit(estate.audit(), output)
     publish_reports(reports, records, root, estate.tables.report_objects)
     return read_publication(reports, root)

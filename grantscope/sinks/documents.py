@@ -1,42 +1,41 @@
 """JSON documents under exact names, written and fetched by the executors.
 
 Spark's own writers choose their file names, and its readers list whole folders. Published reports
-need fixed keys in an archive that keeps growing, so both directions go by key through Arrow's file
-systems (local, HDFS, S3, GCS). Python only moves blocks of bytes, and never holds a document whole.
+need fixed keys in an archive that keeps growing, so both directions go by key through one of the
+:mod:`~grantscope.sinks.stores`. ``root`` is such a store, or a folder or URI to pick one for. Python
+only moves blocks of bytes, and never holds a document whole.
 """
 
-import hashlib
 import io
-import posixpath
+import logging
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
+from dataclasses import replace
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope import folders
 from grantscope.primitives.planning import full_parallelism
+from grantscope.sinks.stores import ENCRYPTION, Store, store_at
 from grantscope.workspace import ship_package
 
-STAGING_FOLDER = "_staging"
-# Offered with every document; a file system takes the headers that it knows.
-OBJECT_HEADERS = {"Content-Type": "application/json", "x-amz-server-side-encryption": "AES256"}
+_log = logging.getLogger(__name__)
+
 _BLOCK_BYTES = 1 << 20
 
 
-def write_documents(documents: DataFrame, root: str) -> int:
+def write_documents(documents: DataFrame, root: str | Store) -> int:
     """Write each row's ``text`` to its own ``path`` under ``root``; returns the number of documents."""
     return _write(documents.selectExpr("path", "0 AS piece", "text"), root)
 
 
-def write_document_lines(lines: DataFrame, root: str) -> int:
+def write_document_lines(lines: DataFrame, root: str | Store) -> int:
     """Write the ``text`` of each ``path`` in order of ``piece`` and ``line_no``; returns the number of documents.
 
     The lines of each piece are sorted and joined in parallel, however large the document. All that
@@ -47,7 +46,7 @@ def write_document_lines(lines: DataFrame, root: str) -> int:
     return _write(pieces, root)
 
 
-def read_document_lines(paths: DataFrame, root: str, splits: Column | int = 1) -> DataFrame:
+def read_document_lines(paths: DataFrame, root: str | Store, splits: Column | int = 1) -> DataFrame:
     """``path`` and ``text`` for every line of the documents at the given paths that exist.
 
     Each document is read as ``splits`` byte ranges, which go to different tasks.
@@ -57,31 +56,37 @@ def read_document_lines(paths: DataFrame, root: str, splits: Column | int = 1) -
     return blocks.withColumn("text", F.explode(F.regexp_extract_all("text", F.lit("[^\n]*+\n|[^\n]++"), 0)))
 
 
-def read_documents(paths: DataFrame, root: str) -> DataFrame:
+def read_documents(paths: DataFrame, root: str | Store) -> DataFrame:
     """``path`` and whole ``text`` of the small documents at the given paths that exist."""
     return _read(paths.select("path"), root, lambda file: [file.read()])
 
 
-def _write(pieces: DataFrame, root: str) -> int:
-    ship_package(pieces.sparkSession)
-    uri = folders.arrow_uri(pieces.sparkSession, root)
+def _for_tasks(spark: SparkSession, root: str | Store) -> Store:
+    """The store without any connection that it has opened here."""
+    ship_package(spark)
+    return replace(store_at(spark, root))
+
+
+def _write(pieces: DataFrame, root: str | Store) -> int:
+    store = _for_tasks(pieces.sparkSession, root)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(uri)
-        file_system.create_dir(f"{base}/{STAGING_FOLDER}")
-        written = 0
-        for path, runs in groupby((run for batch in batches for run in _bytes_by_path(batch)), itemgetter(0)):
-            _put(file_system, base, path, map(itemgetter(1), runs), TaskContext.get().attemptNumber())
-            written += 1
-        yield pa.record_batch({"written": pa.array([written], pa.int64())})
+        documents = groupby((run for batch in batches for run in _bytes_by_path(batch)), itemgetter(0))
+        attempt = TaskContext.get().attemptNumber()
+        marks = [store.put(path, map(itemgetter(1), runs), attempt) for path, runs in documents]
+        yield pa.record_batch({"written": [len(marks)], "marked": [sum(marks)]})
 
     counts = (
         pieces.repartition(full_parallelism(pieces), "path")
         .sortWithinPartitions("path", "piece")
         .select("path", "text")
-        .mapInArrow(write_partition, "written long")
+        .mapInArrow(write_partition, "written long, marked long")
+        .collect()
     )
-    return sum(task.written for task in counts.collect())
+    written, marked = (sum(task[name] for task in counts) for name in ("written", "marked"))
+    if marked < written:
+        _log.warning("%d documents in %s are not marked as %s-encrypted", written - marked, root, ENCRYPTION)
+    return written
 
 
 def _bytes_by_path(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
@@ -92,17 +97,14 @@ def _bytes_by_path(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
     return zip(paths.values.to_pylist(), (data[start:stop] for start, stop in pairwise(bounds)), strict=True)
 
 
-def _read(requests: DataFrame, root: str, read: Callable[..., Iterable[bytes]]) -> DataFrame:
+def _read(requests: DataFrame, root: str | Store, read: Callable[..., Iterable[bytes]]) -> DataFrame:
     """Call ``read`` once per distinct request, with the open file and the columns other than ``path``."""
-    ship_package(requests.sparkSession)
-    uri = folders.arrow_uri(requests.sparkSession, root)
+    store = _for_tasks(requests.sparkSession, root)
 
     def read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(uri)
         for request in (request for batch in batches for request in batch.to_pylist()):
-            path = request.pop("path")
-            if file_system.get_file_info(_under(base, path)).is_file:
-                with file_system.open_input_file(_under(base, path)) as file:
+            if (file := store.open(path := request.pop("path"))) is not None:
+                with file:
                     for block in read(file, **request):
                         yield pa.record_batch({"path": [path], "text": [block]})
 
@@ -110,35 +112,13 @@ def _read(requests: DataFrame, root: str, read: Callable[..., Iterable[bytes]])
     return distinct.mapInArrow(read_partition, "path string, text binary").selectExpr("path", "string(text) AS text")
 
 
-def _under(base: str, path: str) -> str:
-    if ".." in path.split("/"):
-        raise ValueError(f"The document path {path!r} leads out of its folder")
-    return f"{base}/{path}"
-
-
-def _put(file_system: fs.FileSystem, base: str, path: str, blocks: Iterable[pa.Buffer], attempt: int) -> None:
-    """Write beside the target and move into place, so that no reader sees half a document."""
-    target = _under(base, path)
-    # Concurrent attempts of a task get different drafts; a restarted job takes up its old ones.
-    draft = f"{base}/{STAGING_FOLDER}/{hashlib.sha256(path.encode()).hexdigest()}-{attempt}"
-    file_system.create_dir(posixpath.dirname(target))
-    try:
-        with file_system.open_output_stream(draft, compression=None, metadata=OBJECT_HEADERS) as stream:
-            for block in blocks:
-                stream.write(block)
-        file_system.move(draft, target)
-    except Exception:
-        with suppress(OSError):
-            file_system.delete_file(draft)
-        raise
-
-
-def _blocks_of_lines(file: pa.NativeFile, split_no: int, splits: int) -> Iterator[bytes]:
+def _blocks_of_lines(file: BinaryIO, split_no: int, splits: int) -> Iterator[bytes]:
     """The lines that begin within one of a file's equal byte ranges, many at a time."""
-    start, end = (file.size() * number // splits for number in (split_no, split_no + 1))
     reader = io.BufferedReader(file)
+    size = reader.seek(0, io.SEEK_END)
+    start, end = (size * number // splits for number in (split_no, split_no + 1))
+    reader.seek(max(start - 1, 0))
     if start:
-        reader.seek(start - 1)
         reader.readline()
     while (left := end - reader.tell()) > 0:
         yield reader.read(min(left, _BLOCK_BYTES) - 1) + reader.readline()

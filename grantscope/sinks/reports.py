@@ -11,6 +11,7 @@ from grantscope.operators.reports import line_entity_type, pointer_json, report_
 from grantscope.primitives.joins import first_per_key, latest_per_key, stack
 from grantscope.primitives.planning import large
 from grantscope.sinks import documents
+from grantscope.sinks.stores import Store
 
 # A full report is rendered in pieces of at most so many principals, and read back in ranges of about so many.
 PRINCIPALS_PER_PIECE = 1024
@@ -27,7 +28,9 @@ def with_path(reports: DataFrame, key: str) -> DataFrame:
     return publishers.withColumn("path", object_path("reports_bucket", key))
 
 
-def publish_reports(reports: DataFrame, records: DataFrame, root: str, archive: DataFrame | None = None) -> None:
+def publish_reports(
+    reports: DataFrame, records: DataFrame, root: str | Store, archive: DataFrame | None = None
+) -> None:
     """Write all full reports, then all summaries, then the pointers, for accounts that have a bucket.
 
     A failed write raises before any later kind of file is touched, so a pointer never names a
@@ -39,7 +42,7 @@ def publish_reports(reports: DataFrame, records: DataFrame, root: str, archive:
 
 
 def write_full_report(
-    reports: DataFrame, records: DataFrame, root: str, principals_per_piece: int = PRINCIPALS_PER_PIECE
+    reports: DataFrame, records: DataFrame, root: str | Store, principals_per_piece: int = PRINCIPALS_PER_PIECE
 ) -> int:
     """Write one ``full-report.json`` per account; returns how many."""
     lines = report_document(with_path(reports, "report_key"), records, "path")
@@ -47,12 +50,12 @@ def write_full_report(
     return documents.write_document_lines(lines.withColumns({"piece": piece, "line_no": F.col("list_pos")}), root)
 
 
-def write_summary_report(reports: DataFrame, root: str) -> int:
+def write_summary_report(reports: DataFrame, root: str | Store) -> int:
     """Write one ``summary.json`` per account; returns how many."""
     return documents.write_documents(with_path(reports, "summary_key").selectExpr("path", "summary_json AS text"), root)
 
 
-def write_latest_pointer(reports: DataFrame, root: str, archive: DataFrame | None = None) -> int:
+def write_latest_pointer(reports: DataFrame, root: str | Store, archive: DataFrame | None = None) -> int:
     """Point each account's ``latest.json`` at this run, unless a pointer to a later run exists.
 
     Existing pointers are those under ``root`` and, if given, those in the ``archive`` of report
@@ -75,7 +78,7 @@ def write_latest_pointer(reports: DataFrame, root: str, archive: DataFrame | Non
     return documents.write_documents(winners.where(F.isnull("in_place")), root)
 
 
-def read_publication(reports: DataFrame, root: str) -> DataFrame:
+def read_publication(reports: DataFrame, root: str | Store) -> DataFrame:
     """What the files under ``root`` really hold for each account's run, to verify a publication.
 
     The contents are null for an account that has a bucket but left its keys to another account.
