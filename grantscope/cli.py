@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantscope.functions.object_paths import unpacked_path
 from grantscope.functions.times import in_utc
 from grantscope.operators.compliance import MAX_KEY_AGE_DAYS, PasswordRequirements
 from grantscope.operators.exposure import ACCOUNT_SCOPE, SCOPES
@@ -26,11 +27,12 @@ from grantscope.plans.audit import AuditRequest
 from grantscope.plans.estate import Estate
 from grantscope.queries.index import QUERIES
 from grantscope.session import build_session
+from grantscope.sinks.stores import Store, store_at
 from grantscope.sinks.tables import write_table
 from grantscope.sources import exports, file_trees
+from grantscope.sources.file_trees import FileTree
 from grantscope.sources.listings import lies_within
 from grantscope.sources.tables import Tables
-from grantscope.streaming.central_store import LogTree
 from grantscope.streaming.job import StreamJob
 
 
@@ -68,6 +70,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "merge-activity": log_store.merge_activity_deliveries,
     "ingest-config": log_store.ingest_config_files,
     "validate-logs": log_store.validate_log_files,
+    "tamper-impact": log_store.log_tamper_impact,
     "load-summaries": report_buckets.load_archived_summaries,
     "load-reports": report_buckets.load_archived_details,
     "verify-reports": report_buckets.verify_report_archive,
@@ -78,6 +81,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 # These jobs list the log tree themselves, to read only its new files.
 DELIVERY_JOBS = ("audit-deliveries", "conformance-deliveries")
+PUBLISHING_JOBS = ("audit", "audit-deliveries", "publish", "repair-pointers")
 EXPORTS = {
     "role_pages": exports.scan_roles,
     "user_pages": exports.scan_users,
@@ -124,6 +128,10 @@ def _parser() -> argparse.ArgumentParser:
         _add_request_options(commands[name])
     for name in DELIVERY_JOBS:
         commands[name].set_defaults(options=_delivered_files)
+    for name in ("load-reports", "verify-reports"):
+        commands[name].set_defaults(options=_streamed_reports)
+    for name in PUBLISHING_JOBS:
+        _add_store_options(commands[name])
     _add_rule_options(commands["conformance"])
     _add_scope_option(commands["scan-exposure"])
     _add_retention_options(commands["plan-lifecycle"])
@@ -180,17 +188,34 @@ def _add_query_options(command: argparse.ArgumentParser) -> None:
     command.set_defaults(options=lambda arguments: {"name": arguments.name, "folder": arguments.input})
 
 
-def _delivered_files(arguments: argparse.Namespace) -> dict[str, LogTree]:
-    return {"files": LogTree(arguments.log_tree, arguments.within)} if arguments.log_tree else {}
+def _add_store_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--buckets", help="where reports go (default: OUTPUT/buckets); s3:// for each account's own")
+    command.add_argument("--require-encryption", action="store_true", help="stop unless the store confirms AES256")
+
+
+def _delivered_files(arguments: argparse.Namespace) -> dict[str, FileTree]:
+    return {"files": FileTree(arguments.log_tree, arguments.within)} if arguments.log_tree else {}
+
+
+def _streamed_reports(arguments: argparse.Namespace) -> dict[str, FileTree]:
+    return {"tree": FileTree(arguments.report_tree, arguments.within)} if arguments.report_tree else {}
+
+
+def _report_store(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, Store]:
+    if arguments.job not in PUBLISHING_JOBS:
+        return {}
+    root = arguments.buckets or f"{arguments.output}/{unused_access.BUCKETS_FOLDER}"
+    return {"buckets": store_at(spark, root, arguments.require_encryption)}
 
 
 def _open_tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
     given = {table: scan(spark, path) for table, scan in EXPORTS.items() if (path := getattr(arguments, table))}
     if arguments.log_tree and arguments.job not in DELIVERY_JOBS:
         given["log_files"] = file_trees.read_log_files(spark, arguments.log_tree, arguments.within)
-    if arguments.log_tree and arguments.job == "validate-logs":
+    if arguments.log_tree and arguments.job in ("validate-logs", "tamper-impact"):
         manifest = Tables(spark, arguments.input, arguments.format).log_manifest
-        given["log_manifest"] = manifest.where(lies_within(manifest.file_path, arguments.within.removesuffix(".gz")))
+        in_scope = lies_within(unpacked_path("file_path"), arguments.within.removesuffix(".gz"))
+        given["log_manifest"] = manifest.where(in_scope)
     if arguments.report_tree:
         given["report_objects"] = file_trees.read_report_objects(spark, arguments.report_tree, arguments.within)
     return Tables(spark, arguments.input, arguments.format, **given)
@@ -201,4 +226,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(f"grantscope {arguments.job}")
     estate = Estate(_open_tables(spark, arguments), arguments.as_of or datetime.now(timezone.utc))
-    JOBS[arguments.job](estate, arguments.output, **arguments.options(arguments))
+    JOBS[arguments.job](estate, arguments.output, **arguments.options(arguments), **_report_store(spark, arguments))

@@ -18,6 +18,8 @@ Reader = Callable[[Variant, str], Column]
 Layout = Mapping[str, Reader]
 """A declared JSON schema: each field's name and the reader for its type."""
 
+EMPTY_TEXT, NOT_AN_OBJECT = "empty text", "not one complete JSON object"
+
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-+.0-9E]*+|[^-"0-9]++'
 _RENDERED_DOUBLE = r"\A-?[0-9]+\.(0|[0-9]+E-?[0-9]+)\z"
 
@@ -72,8 +74,8 @@ def unreadable_reason(text: str, document: str = "document") -> Column:
     """Why ``text`` gave no ``document``; null if it gave one."""
     return (
         F.when(F.isnull(text), "no text")
-        .when(F.col(text) == "", "empty text")
-        .when(F.isnull(document), "not one complete JSON object")
+        .when(F.col(text) == "", EMPTY_TEXT)
+        .when(F.isnull(document), NOT_AN_OBJECT)
     )
 
 

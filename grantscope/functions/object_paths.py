@@ -33,3 +33,8 @@ def bucket_and_key(path: Column) -> tuple[Column, Column]:
         return F.when(part.rlike(_ESCAPED), original).otherwise(part)
 
     return restored(F.substring_index(path, "/", 1)), restored(F.regexp_replace(path, "^[^/]*/", ""))
+
+
+def unpacked_path(path: str) -> Column:
+    """The path that a gzip file would have unpacked; any other path, and a twice packed one, as it is."""
+    return F.regexp_replace(path, r"(?<!\.gz)\.gz\z", "")

@@ -3,7 +3,7 @@
 import re
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions import json_values as js
@@ -12,7 +12,7 @@ from grantscope.operators.access import GRANT, SERVICE_LISTS, USED
 from grantscope.operators.accounts import account_settings, in_registered_accounts
 from grantscope.operators.reports import DETAIL_SECTIONS, FULL_REPORT_FILE, REPORT_ROOT, SUMMARY_FILE
 from grantscope.operators.summary import SUMMARY_COUNTERS, summary_counters
-from grantscope.primitives.joins import join_skewed, latest_per_key
+from grantscope.primitives.joins import join_skewed, latest_per_key, stack
 from grantscope.primitives.planning import large
 from grantscope.primitives.timelines import long_gaps
 from grantscope.workspace import checkpoint, stage
@@ -51,12 +51,11 @@ def _current_files(objects: DataFrame, file: str) -> DataFrame:
     return versions.join(superseded, "version_id", "left_anti")
 
 
-def _with_metadata(reports: DataFrame) -> DataFrame:
+def _with_metadata(reports: DataFrame, unreadable: Column | None = None) -> DataFrame:
     """Add the fields of ``document.report_metadata``, and the ``reason`` why a report cannot be used."""
-    reason = (
-        js.unreadable_reason("object_text")
-        .when(F.isnull("account_id"), "no account id")
-        .when(F.isnull("generated_at"), "no generation time")
+    reason = F.coalesce(
+        js.unreadable_reason("object_text") if unreadable is None else unreadable,
+        F.when(F.isnull("account_id"), "no account id").when(F.isnull("generated_at"), "no generation time"),
     )
     described = reports.select("*", *js.read_fields("document.report_metadata", _METADATA_LAYOUT))
     return described.select(*OBJECT, *_METADATA_LAYOUT, "document", reason.alias("reason"))
@@ -92,6 +91,26 @@ def parse_full_reports(objects: DataFrame) -> DataFrame:
     )
 
 
+def entities_of_pieces(files: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The rows of :func:`parse_full_reports` from reports that were cut up while they were read.
+
+    ``files`` has each report's ``path``, bucket, key and any ``reason`` why it is unreadable. ``pieces``
+    has the ``text`` of its metadata and of each entity, by ``path``, ``member`` and ``position``.
+    """
+    js.accept_repeated_keys(files.sparkSession)
+    metadata = pieces.where("member = 'report_metadata'").select("path", "text")
+    document = F.struct(F.try_parse_json("text").alias("report_metadata"), "path")
+    described = files.join(large(metadata), "path", "left").withColumn("document", document)
+    runs = _with_metadata(described, F.col("reason")).select(*_RUN, "reason", "document.path")
+    entity_type = F.coalesce(*(F.when(F.col("member") == name, kind) for name, kind in DETAIL_SECTIONS.items()))
+    entities = (
+        join_skewed(pieces.where("position IS NOT NULL"), runs.where("reason IS NULL"), ["path"])
+        .repartition("path", "position")
+        .select(*_RUN, "reason", entity_type.alias("entity_type"), F.try_parse_json("text").alias("entity"))
+    )
+    return stack([entities, runs.drop("path")])
+
+
 def rejected_reports(parsed: DataFrame) -> DataFrame:
     """The key and ``reason`` of each report that cannot be used."""
     return parsed.where("reason IS NOT NULL").select(*OBJECT, "reason")

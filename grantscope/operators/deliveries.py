@@ -19,8 +19,9 @@ MISPLACED = "outside the prefixes of registered accounts"
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of delivered file: where it lies, and the declared layout of its records."""
+    """One kind of delivered file: the ``table`` that it continues, where it lies, and the layout of its records."""
 
+    table: str
     folder: str
     list_key: str
     key: Sequence[str]
@@ -33,6 +34,7 @@ class Feed:
 
 
 ACTIVITY_FEED = Feed(
+    table="activity_log",
     folder="CloudTrail",
     list_key="Records",
     key=("event_id",),
@@ -48,6 +50,7 @@ ACTIVITY_FEED = Feed(
     ),
 )
 CONFIG_FEED = Feed(
+    table="config_items",
     folder="Config",
     list_key="configurationItems",
     key=ITEM,
@@ -68,7 +71,13 @@ def path_account(path: str = "file_path") -> Column:
     return F.when(F.col(path).rlike(f"^{LOG_ROOT}/[^/]*/"), F.split_part(path, F.lit("/"), F.lit(2)))
 
 
-def _belongs_to(feed: Feed) -> Column:
+def with_stored_path(files: DataFrame) -> DataFrame:
+    """Give rows of the ``log_files`` table the ``stored_path`` that the files of a tree have."""
+    return files if "stored_path" in files.columns else files.withColumn("stored_path", F.col("file_path"))
+
+
+def belongs_to(feed: Feed) -> Column:
+    """Whether ``file_path`` lies in some account's folder of the feed."""
     return F.col("file_path").rlike(f"^{LOG_ROOT}/[^/]*/{feed.folder}/")
 
 
@@ -79,11 +88,10 @@ def parse_deliveries(files: DataFrame, accounts: DataFrame, feed: Feed) -> DataF
     registered accounts, gives one row with a reason and no ``position``. Files of the other feeds
     give none. Each text is parsed once, for the valid and the rejected rows together.
     """
-    foreign = F.array_contains(F.array(*(_belongs_to(other) for other in FEEDS if other is not feed)), True)
-    placed = flag_registered(
-        files.where(~foreign).withColumn("account_id", path_account()), accounts, "account_id", "registered"
-    )
-    expected = F.col("registered") & _belongs_to(feed)
+    foreign = F.array_contains(F.array(*(belongs_to(other) for other in FEEDS if other is not feed)), True)
+    own = with_stored_path(files).where(~foreign).withColumn("account_id", path_account())
+    placed = flag_registered(own, accounts, "account_id", "registered")
+    expected = F.col("registered") & belongs_to(feed)
     listed = (
         placed.transform(computed_once, "document", F.when(expected, js.parse_object(F.col("file_text"))))
         .transform(computed_once, "records", js.list_at("document", f"$.{feed.list_key}"))
@@ -93,7 +101,7 @@ def parse_deliveries(files: DataFrame, accounts: DataFrame, feed: Feed) -> DataF
         js.unreadable_reason("file_text"),
         F.when(F.isnull("records"), f"no {feed.list_key} list"),
     )
-    origin = ["account_id", "file_path", "delivered_at"]
+    origin = ["account_id", "file_path", "stored_path", "delivered_at"]
     field_reasons = [F.when(F.isnull(name), f"missing or malformed {name}") for name in feed.required]
     return (
         listed.select(*origin, "records", file_reason.alias("reason"))
@@ -117,9 +125,9 @@ def delivered_records(files: DataFrame, accounts: DataFrame, feed: Feed) -> Data
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
-    """What could not be used, with the reason and the record's text; position -1 is a whole file."""
+    """What could not be used, under its stored path, with the reason and text; position -1 is a whole file."""
     return parsed.where("reason IS NOT NULL").selectExpr(
-        "file_path", "coalesce(position, -1) AS position", "delivered_at", "reason", "record"
+        "stored_path AS file_path", "coalesce(position, -1) AS position", "delivered_at", "reason", "record"
     )
 
 

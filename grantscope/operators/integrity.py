@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.arns import is_account_id
-from grantscope.operators.deliveries import path_account
+from grantscope.functions.object_paths import unpacked_path
+from grantscope.operators.deliveries import path_account, with_stored_path
 from grantscope.primitives.joins import join_skewed, stack
 from grantscope.primitives.planning import large
 
@@ -19,23 +20,38 @@ def validate_log_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
 
     Texts are hashed where they are read, so only hashes are shuffled. The sides meet in an
     aggregation rather than a join, which also works on two streams that arrive any time apart.
+
+    The files of a tree have a ``stored_path``, which the result then has too. Each gets its own row and is
+    judged by its own content. A gzip file that is not listed under its own name is held against the entry
+    for its unpacked name, ``listed_as``, and takes that name unless a plain file has it.
     """
-    hashes = [
-        manifest.select("file_path", F.lower("sha256").alias("expected")),
-        files.select("file_path", F.sha2("file_text", 256).alias("actual")),
-    ]
+    listed = manifest.select(F.col("file_path").alias("path"), F.lower("sha256").alias("expected"))
+    stored = with_stored_path(files).selectExpr("stored_path AS path", "sha2(file_text, 256) AS actual", "stored_path")
+    hashes = stack([listed, stored])
+    digests = [F.max("expected").alias("expected_sha256"), F.max("actual").alias("actual_sha256")]
+    if "stored_path" in files.columns:
+        paired = _with_either_spelling(hashes.groupBy("path").agg(*digests, F.max("stored_path").alias("stored_path")))
+    else:
+        paired = hashes.groupBy(F.col("path").alias("file_path")).agg(*digests)
     expected, actual = F.col("expected_sha256"), F.col("actual_sha256")
-    status = (
-        F.when(expected.isNull(), UNLISTED)
-        .when(actual.isNull(), MISSING)
-        .when(expected == actual, VALID)
-        .otherwise(MODIFIED)
+    status = F.when(expected.isNull(), UNLISTED).when(actual.isNull(), MISSING).when(expected == actual, VALID)
+    return paired.withColumn("status", status.otherwise(MODIFIED))
+
+
+def _with_either_spelling(paths: DataFrame) -> DataFrame:
+    """Let each unlisted gzip file borrow the entry of its plain namesake, and stand in for it if there is no file."""
+    row = F.expr("struct(path AS file_path, expected_sha256, actual_sha256, stored_path, path AS listed_as)")
+    is_plain, plain, packed = F.col("path") == unpacked_path("path"), F.col("plain"), F.col("packed")
+    borrowing = packed.withField("expected_sha256", plain["expected_sha256"]).withField("listed_as", F.col("name"))
+    rows = (
+        F.when(packed.isNull() | packed["expected_sha256"].isNotNull(), F.array(plain, packed))
+        .when(plain["stored_path"].isNotNull(), F.array(plain, borrowing))
+        .otherwise(F.array(borrowing.withField("file_path", F.col("name"))))
     )
     return (
-        stack(hashes)
-        .groupBy("file_path")
-        .agg(F.max("expected").alias("expected_sha256"), F.max("actual").alias("actual_sha256"))
-        .withColumn("status", status)
+        paths.groupBy(unpacked_path("path").alias("name"))
+        .agg(F.max(F.when(is_plain, row)).alias("plain"), F.max(F.when(~is_plain, row)).alias("packed"))
+        .select(F.inline(F.array_compact(rows)))
     )
 
 

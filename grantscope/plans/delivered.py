@@ -1,7 +1,8 @@
 """From delivered files to verdicts in one job, to be run again and again on the same state folder.
 
-``files`` is a :class:`LogTree`, or a stream of the ``log_files`` table, by default the estate's.
-Each run reads only new files, and then judges everything anew, since verdicts also change with time.
+``files`` is a :class:`FileTree`, or a stream of the ``log_files`` table, by default the estate's.
+Each run reads only new files and brings a small carried state up to date with them. From that state
+it judges everything anew, since verdicts also change with time.
 """
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,17 @@ from grantscope.plans.conformance import evaluations_of
 from grantscope.plans.estate import Estate
 from grantscope.plans.unused_access import publish_audit
 from grantscope.primitives.joins import stack, total
-from grantscope.sinks.tables import write_table
-from grantscope.streaming.central_store import CentralStore, LogTree
+from grantscope.sinks.stores import Store
+from grantscope.sinks.tables import quarantine, write_table
+from grantscope.sources.file_trees import FileTree
+from grantscope.streaming.carried_state import LAST_USES, LATEST_ITEMS
+from grantscope.streaming.central_store import CentralStore
 from grantscope.workspace import cached, checkpoint
 
 
-def delivered_log_audit(estate: Estate, state_folder: str, files: DataFrame | LogTree | None = None) -> DataFrame:
+def delivered_log_audit(
+    estate: Estate, state_folder: str, files: DataFrame | FileTree | None = None, buckets: Store | None = None
+) -> DataFrame:
     """Load new activity files into ``central_log``, audit every grant by it, and publish the reports.
 
     Also writes and returns ``account_summary``: each account's counters, the ``loaded_events`` that
@@ -31,15 +37,14 @@ def delivered_log_audit(estate: Estate, state_folder: str, files: DataFrame | Lo
     log = CentralStore(f"{state_folder}/central_log", ACTIVITY_FEED, tables.accounts)
     log.catch_up(tables.activity_log, tables.stream("log_files") if files is None else files)
 
-    events = log.rows().withColumn("gained", F.isnotnull("file_path"))
-    uses = checkpoint(usage.last_activity(events, as_of, per=[*GRANT, "gained"]))
+    uses = checkpoint(usage.last_activity(LAST_USES.at(log, as_of), as_of, per=[*GRANT, "gained"]))
     last_uses = uses.groupBy(*GRANT).agg(F.max("last_event_time").alias("last_event_time"))
     further = ["never_accessed_permissions", "loaded_events", "unreadable_files", "cleared_permissions"]
     with cached(estate.granted_services) as grants:
         counts = [
-            publish_audit(estate.log_audit(last_uses), state_folder),
-            log.gained().groupBy("account_id").agg(F.count("*").alias("loaded_events")),
-            unreadable_files(log.quarantined()),
+            publish_audit(estate.log_audit(last_uses), state_folder, buckets),
+            log.gained_counts().withColumnRenamed("gained", "loaded_events"),
+            unreadable_files(quarantine(log.quarantined(), state_folder, "log_records", as_of)),
             usage.cleared_permissions(usage.held_by(estate.audited, grants), uses, as_of),
         ]
         summary = stack(counts).groupBy("account_id").agg(*map(total, [*SUMMARY_COUNTERS, *further]))
@@ -47,7 +52,7 @@ def delivered_log_audit(estate: Estate, state_folder: str, files: DataFrame | Lo
 
 
 def delivered_config_conformance(
-    estate: Estate, state_folder: str, files: DataFrame | LogTree | None = None
+    estate: Estate, state_folder: str, files: DataFrame | FileTree | None = None
 ) -> DataFrame:
     """Load new configuration files into ``config_history``, and write ``evaluations`` and ``verdicts`` by it.
 
@@ -57,8 +62,10 @@ def delivered_config_conformance(
     history = CentralStore(f"{state_folder}/config_history", CONFIG_FEED, tables.accounts)
     history.catch_up(tables.config_items, tables.stream("log_files") if files is None else files)
 
-    with evaluations_of(estate, history.rows()) as evaluations:
+    quarantine(history.quarantined(), state_folder, "config_records", as_of)
+    items = LATEST_ITEMS.at(history, as_of)
+    with evaluations_of(estate, items) as evaluations:
         new = write_table(evaluations, state_folder, "evaluations", as_of)
     write_table(compliance.conformance_pack(new, tables.accounts), state_folder, "verdicts", as_of)
-    with evaluations_of(estate, history.recorded()) as old:
+    with evaluations_of(estate, items.where("NOT gained")) as old:
         return write_table(compliance.evaluation_changes(old, new), state_folder, "evaluation_changes", as_of)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope import folders
-from grantscope.operators import deliveries, integrity
+from grantscope.operators import deliveries, integrity, tampering, usage
 from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, Feed
 from grantscope.plans.estate import Estate
 from grantscope.primitives.joins import without_copies
 from grantscope.primitives.planning import spread
 from grantscope.sinks.tables import append_events, append_new, write_table
-from grantscope.workspace import stage
+from grantscope.workspace import cached, stage
 
 
 def ingest_activity_files(estate: Estate, output: str) -> DataFrame:
@@ -48,6 +48,22 @@ def validate_log_files(estate: Estate, output: str) -> DataFrame:
     return statuses
 
 
+def log_tamper_impact(estate: Estate, output: str) -> DataFrame:
+    """Write and return ``usage_evidence``: how far the files behind each permission's status can be trusted.
+
+    The suspect and lost files go to ``doubtful_files``, each with its reason.
+    """
+    tables, as_of = estate.tables, estate.as_of
+    # One reading serves both the hashes and the records, so a file cannot change in between.
+    with cached(spread(tables.log_files, "file_path")) as files:
+        doubts = tampering.file_doubts(files, tables.log_manifest).where("reason IS NOT NULL")
+        doubts = write_table(doubts, output, "doubtful_files", as_of)
+        records = deliveries.parse_deliveries(files, tables.accounts, ACTIVITY_FEED).where("reason IS NULL")
+        held = usage.held_by(estate.audited, estate.granted_services)
+        evidence = tampering.tamper_impact(held, tables.activity_log, records, doubts, tables.accounts, as_of)
+        return write_table(evidence, output, "usage_evidence", as_of)
+
+
 def _unpack(estate: Estate, output: str, feed: Feed) -> DataFrame:
     """The feed's valid records; everything else is added to ``quarantine/log_records``."""
     files = spread(estate.tables.log_files, "file_path")

@@ -8,7 +8,9 @@ from grantscope.operators.retention import RetentionLimits
 from grantscope.plans.estate import Estate
 from grantscope.plans.unused_access import BUCKETS_FOLDER
 from grantscope.sinks.documents import write_documents
+from grantscope.sinks.stores import Store
 from grantscope.sinks.tables import quarantine, write_table
+from grantscope.sources.file_trees import FileTree, read_report_entities
 from grantscope.workspace import cached
 
 
@@ -18,31 +20,38 @@ def load_archived_summaries(estate: Estate, output: str) -> DataFrame:
         return _write(archive.summaries(parsed), parsed, output, "archived_summaries", estate)
 
 
-def load_archived_details(estate: Estate, output: str) -> DataFrame:
+def load_archived_details(estate: Estate, output: str, tree: FileTree | None = None) -> DataFrame:
     """Write ``archived_services``, one row per run, principal and service, and quarantine unreadable reports."""
-    with cached(archive.parse_full_reports(estate.tables.report_objects)) as parsed:
+    with cached(_entities(estate, tree)) as parsed:
         return _write(archive.service_details(parsed), parsed, output, "archived_services", estate)
 
 
-def verify_report_archive(estate: Estate, output: str) -> DataFrame:
+def verify_report_archive(estate: Estate, output: str, tree: FileTree | None = None) -> DataFrame:
     """Write ``report_checks``, each full report recounted against its summary, and quarantine unreadable ones."""
     objects = estate.tables.report_objects
-    with cached(archive.parse_full_reports(objects)) as parsed:
+    with cached(_entities(estate, tree)) as parsed:
         checks = archive.verify_reports(parsed, archive.archived_summaries(objects))
         return _write(checks, parsed, output, "report_checks", estate)
 
 
+def _entities(estate: Estate, tree: FileTree | None) -> DataFrame:
+    """The entities of the full reports. From a ``tree`` they are streamed, so that no report must fit in a row."""
+    if tree:
+        return read_report_entities(estate.tables.spark, tree.root, tree.within)
+    return archive.parse_full_reports(estate.tables.report_objects)
+
+
 def _write(rows: DataFrame, parsed: DataFrame, output: str, name: str, estate: Estate) -> DataFrame:
     quarantine(archive.rejected_reports(parsed), output, name, estate.as_of)
     return write_table(rows, output, name, estate.as_of)
 
 
-def repair_latest_pointers(estate: Estate, output: str) -> DataFrame:
+def repair_latest_pointers(estate: Estate, output: str, buckets: Store | None = None) -> DataFrame:
     """Write and return ``pointer_states``, and put a new ``latest.json`` under ``buckets/`` where one is due."""
     objects = estate.tables.report_objects
     states = write_table(pointers.pointer_states(objects), output, "pointer_states", estate.as_of)
     corrections = pointers.corrected_pointers(states, objects).withColumn("path", object_path(*archive.OBJECT))
-    write_documents(corrections, f"{output}/{BUCKETS_FOLDER}")
+    write_documents(corrections, buckets or f"{output}/{BUCKETS_FOLDER}")
     return states
 
 

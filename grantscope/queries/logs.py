@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.operators import activity, integrity, sketches
+from grantscope.operators import activity, integrity, requests, sketches
 from grantscope.plans import log_store
 from grantscope.queries import AUDIT_TIME, open_estate
 from grantscope.sources.tables import Tables
@@ -54,6 +54,17 @@ def manifest_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.manifest_chain(Tables(spark, folder).log_manifest)
 
 
+def log_tamper_impact(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """Which permissions look used only through unverified log files, and which look idle where files were lost."""
+    return log_store.log_tamper_impact(open_estate(spark, folder, as_of), scratch_folder(spark))
+
+
+def denied_call_diagnosis(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """Why each refused call was refused, by the present policies: a denial, a missing grant or a condition."""
+    estate = open_estate(spark, folder, as_of)
+    return requests.diagnose_denied_calls(estate.tables.activity_log, estate.all_statements, estate.current_config)
+
+
 def trail_silences(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Stretches of more than a week in which an account recorded no call."""
     tables = Tables(spark, folder)

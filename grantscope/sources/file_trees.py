@@ -4,26 +4,44 @@ The executors list the tree, so no file is passed over for its name, size or age
 ``AWSLogs/*/*/*/2026/05/31``, given as ``within``, spares listing the rest of a large tree.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantscope.functions.object_paths import bucket_and_key
+from grantscope.functions.object_paths import bucket_and_key, unpacked_path
 from grantscope.operators import archive
 from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, LOG_ROOT, Feed, delivered_records
+from grantscope.operators.reports import DETAIL_SECTIONS, FULL_REPORT_FILE
+from grantscope.sources.json_streams import read_members
 from grantscope.sources.listings import list_files, list_files_under, with_content
 
 
+@dataclass(frozen=True)
+class FileTree:
+    """A folder tree, narrowed by the glob ``within``."""
+
+    root: str
+    within: str = ""
+
+
 def read_log_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
     """The plain and gzip files under ``root`` as a ``log_files`` table."""
     return as_log_files(list_files(spark, root, within), root)
 
 
 def as_log_files(listing: DataFrame, root: str) -> DataFrame:
-    """Read the listed files. Paths lose their ``.gz``, and a damaged archive has a null text."""
-    return with_content(listing, root, inflate=True).select(
-        F.regexp_replace("path", r"\.gz\z", "").alias("file_path"),
+    """Read the listed files, each with its ``stored_path``. A damaged archive has a null text.
+
+    ``file_path`` is that path without ``.gz``, unless a plain file of that name lies beside it.
+    """
+    alone = F.count("*").over(Window.partitionBy(unpacked_path("path"))) == 1
+    named = listing.withColumn("file_path", F.when(alone, unpacked_path("path")).otherwise(F.col("path")))
+    return with_content(named, root, inflate=True).select(
+        "file_path",
         F.col("modified_at").alias("delivered_at"),
         F.col("content").cast("string").alias("file_text"),
+        F.col("path").alias("stored_path"),
     )
 
 
@@ -40,6 +58,17 @@ def read_report_objects(spark: SparkSession, root: str, within: str = "") -> Dat
     )
 
 
+def read_report_entities(spark: SparkSession, root: str, within: str = "") -> DataFrame:
+    """The full reports under ``root`` as :func:`~grantscope.operators.archive.parse_full_reports` gives them.
+
+    Each file is cut into its entities as it streams in, so a report may have any size.
+    """
+    bucket, key = bucket_and_key(F.col("path"))
+    listing = list_files(spark, root, within).where(key.rlike(archive.run_key_pattern(FULL_REPORT_FILE)))
+    files, pieces = read_members(listing, root, ["report_metadata"], list(DETAIL_SECTIONS))
+    return archive.entities_of_pieces(files.withColumns({"bucket_name": bucket, "object_key": key}), pieces)
+
+
 def scan_activity_log(spark: SparkSession, root: str, accounts: DataFrame) -> DataFrame:
     """The valid events delivered under ``root`` for registered accounts, each once."""
     return _scan_feed(root, accounts, ACTIVITY_FEED)
@@ -60,7 +89,6 @@ def scan_report_archive(spark: SparkSession, root: str, kind: str = "summary") -
     """Published reports as a table: one row per run for ``summary``, one per service for ``full``."""
     if kind not in ("summary", "full"):
         raise ValueError(f"kind must be 'summary' or 'full', not {kind!r}")
-    objects = read_report_objects(spark, root)
     if kind == "summary":
-        return archive.archived_summaries(objects)
-    return archive.service_details(archive.parse_full_reports(objects))
+        return archive.archived_summaries(read_report_objects(spark, root))
+    return archive.service_details(read_report_entities(spark, root))

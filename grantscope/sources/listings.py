@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from grantscope import folders
 from grantscope.workspace import checkpoint, ship_package
 
+LISTING = "path string, size bigint, modified_at timestamp"
+
 _ENTRIES = pa.schema([("path", pa.string()), ("size", pa.int64()), ("modified", pa.int64())])
 # After so many more levels, the folders found are dealt out anew: in a log tree at accounts and at days.
 _FROM_ROOT, _FROM_FEED = (2, 5), (4,)
@@ -46,13 +48,26 @@ def lies_within(path: Column, within: str) -> Column:
     return path.rlike(rf"\A{'/'.join(segments)}(/|\z)") if segments else F.lit(True)
 
 
+def changed_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The listed files that are new, or have another size or time than in their last ``load`` in the ``ledger``."""
+    version = F.struct("size", "modified_at")
+    known = ledger.groupBy("path").agg(F.max_by(version, "load").alias("known"))
+    return listing.join(known, "path", "left").where(~F.equal_null(version, "known")).drop("known")
+
+
+def dealt_by_size(listing: DataFrame) -> DataFrame:
+    """The listing in as many partitions as reading its files needs."""
+    weight = listing.agg(F.sum(F.greatest("size", F.lit(_FILE_BYTES)))).first()[0] or 0
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(max(cores, math.ceil(weight / _TASK_BYTES)), "path")
+
+
 def with_content(listing: DataFrame, root: str, inflate: bool = False) -> DataFrame:
     """Add each listed file's ``content``. Files are opened after any filter, and only if the column is used.
 
     With ``inflate``, ``.gz`` files are unpacked, and a damaged one has no content.
     """
-    spark = listing.sparkSession
-    uri = folders.arrow_uri(spark, root)
+    uri = folders.arrow_uri(listing.sparkSession, root)
 
     def file_content(paths: pa.Array) -> pa.Array:
         file_system, base = fs.FileSystem.from_uri(uri)
@@ -63,9 +78,7 @@ def with_content(listing: DataFrame, root: str, inflate: bool = False) -> DataFr
 
         return pa.array(map(read, paths.to_pylist()), pa.binary())
 
-    weight = listing.agg(F.sum(F.greatest("size", F.lit(_FILE_BYTES)))).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(weight / _TASK_BYTES))
-    return listing.repartition(tasks, "path").withColumn("content", F.arrow_udf(file_content, "binary")("path"))
+    return dealt_by_size(listing).withColumn("content", F.arrow_udf(file_content, "binary")("path"))
 
 
 def _gunzip(packed: bytes) -> bytes | None:

@@ -1,92 +1,135 @@
 """A central table that starts as recorded history and takes in delivered files as they arrive."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantscope import folders
 from grantscope.operators import deliveries
 from grantscope.operators.deliveries import Feed
-from grantscope.primitives.joins import first_per_key, stack, without_copies
-from grantscope.primitives.planning import spread
-from grantscope.sinks.tables import append_new, empty_table, without_stored_keys
-from grantscope.sources.file_trees import as_log_files
-from grantscope.sources.listings import list_files
+from grantscope.primitives.joins import first_per_key, join_skewed, possible_matches, stack, total, without_copies
+from grantscope.primitives.planning import large, spread
+from grantscope.sinks.tables import append_new, empty_table
+from grantscope.sources.file_trees import FileTree, as_log_files
+from grantscope.sources.listings import LISTING, changed_files, list_files
 from grantscope.sources.schemas import SCHEMAS
 from grantscope.streaming.job import StreamJob
-from grantscope.workspace import checkpoint, staging
+from grantscope.workspace import Stage, checkpoint_counting, stage, staging
 
-
-@dataclass(frozen=True)
-class LogTree:
-    """A folder tree of plain or gzip files, narrowed by the glob ``within``."""
-
-    root: str
-    within: str = ""
+_DELIVERY_ORDER = ("delivered_at", "file_path")
+_REJECTED = "stored_path string, position int, delivered_at timestamp, reason string, record string"
 
 
 @dataclass(frozen=True)
 class CentralStore:
-    """One feed's records under ``folder``: those ``recorded`` at the start, and those ``delivered`` since.
+    """One feed's records under ``folder``: those ``recorded`` at the start, and what each load changed.
 
-    Every write appends only what is new, so a stop at any point loses and doubles nothing. Copies of
-    a delivered record that come in different batches are all stored. The first delivered is chosen
-    on reading, so the order of arrival cannot change which one counts.
+    A load is a numbered folder under ``loads`` that gets its name only when all its tables are complete,
+    so a stop at any point loses and doubles nothing. Of the copies of a record the first delivered
+    counts. If that one comes late, its load withdraws the other, so the order of arrival does not matter.
     """
 
     folder: str
     feed: Feed
     accounts: DataFrame
 
-    def catch_up(self, history: DataFrame, files: DataFrame | LogTree) -> None:
+    @property
+    def spark(self) -> SparkSession:
+        return self.accounts.sparkSession
+
+    def catch_up(self, history: DataFrame, files: DataFrame | FileTree) -> None:
         """Start from ``history`` if this is the first run, then load the files that earlier runs have not.
 
-        ``files`` is a stream of the ``log_files`` table, or a tree.
+        ``files`` is a stream of the ``log_files`` table, or a tree. A file of a tree is read again when its
+        size or modification time has changed, as when it was caught halfway through a copy. The records
+        of its earlier versions stay, so rewriting a file erases nothing.
         """
-        if not folders.is_complete(self.accounts.sparkSession, f"{self.folder}/recorded"):
+        if not folders.is_complete(self.spark, f"{self.folder}/recorded"):
             append_new(without_copies(history, self.feed.key), f"{self.folder}/recorded", self.feed.key)
-        if isinstance(files, LogTree):
-            self._load_new_files(files)
+        if isinstance(files, FileTree):
+            self._load_tree(files)
         else:
-            StreamJob(self.folder, files, lambda batch, _: self._load(spread(batch, "file_path")), self.rows).catch_up()
+            job = StreamJob(self.folder, files, lambda batch, _: self._load(spread(batch, "file_path")), self.rows)
+            job.start(availableNow=True).awaitTermination()
+
+    def last_load(self) -> int:
+        """The number of loads so far."""
+        return len(folders.child_names(self.spark, f"{self.folder}/loads"))
 
     def rows(self) -> DataFrame:
         """All records, each once; ``file_path`` is null for the recorded ones."""
-        return stack([self.recorded(), self.gained()])
+        gained = first_per_key(self.changes().where("sign > 0"), self.feed.key, *_DELIVERY_ORDER)
+        return stack([self.recorded(), gained.drop("sign")])
 
     def recorded(self) -> DataFrame:
         """The history that the store started from."""
-        return self.accounts.sparkSession.read.parquet(f"{self.folder}/recorded")
+        return self.spark.read.schema(SCHEMAS[self.feed.table]).parquet(f"{self.folder}/recorded")
+
+    def changes(self, after: int = 0) -> DataFrame:
+        """The records that later loads added, with the ``sign`` 1, and those that they withdrew, with -1."""
+        return self._loaded("changes", f"{self._record_schema}, sign int", after)
+
+    def gained_counts(self) -> DataFrame:
+        """Per account, how many records it has ``gained`` from files."""
+        return self._loaded("counts", "account_id string, gained bigint").groupBy("account_id").agg(total("gained"))
 
-    def gained(self) -> DataFrame:
-        """The records that files have added, each as it was first delivered."""
-        copies = self._stored("delivered", deliveries.accepted_records(self._parsed(), self.feed))
-        return first_per_key(copies, self.feed.key, "delivered_at", "file_path")
+    def ledger(self) -> DataFrame:
+        """Each version of a tree's file that was read: its ``path``, ``size``, ``modified_at`` and ``load``."""
+        return self._loaded("files", f"{LISTING}, load int")
 
     def quarantined(self) -> DataFrame:
-        """The files and records that could not be used, with the reason."""
-        return self._stored("quarantine", deliveries.rejected_records(self._parsed()))
-
-    def _load_new_files(self, tree: LogTree) -> None:
-        """Spark's file streams skip empty and hidden files, so a tree is compared with the paths loaded so far."""
-        listing = list_files(self.accounts.sparkSession, tree.root, tree.within)
-        new_files = checkpoint(without_stored_keys(listing, self._stored("loaded_files", listing), ["path"]))
-        self._load(as_log_files(new_files, tree.root))
-        new_files.write.parquet(f"{self.folder}/loaded_files", "append")
-
-    def _load(self, files: DataFrame) -> None:
-        with staging(files.sparkSession) as keep:
-            parsed = keep(self._parsed(files))
-            append_new(deliveries.rejected_records(parsed), f"{self.folder}/quarantine", ["file_path", "position"])
-            accepted = deliveries.accepted_records(parsed, self.feed)
-            unrecorded = without_stored_keys(accepted, self.recorded(), self.feed.key)
-            append_new(unrecorded, f"{self.folder}/delivered", [*self.feed.key, "file_path"])
-
-    def _parsed(self, files: DataFrame | None = None) -> DataFrame:
-        files = empty_table(self.accounts.sparkSession, SCHEMAS["log_files"]) if files is None else files
-        return deliveries.parse_deliveries(files, self.accounts, self.feed)
-
-    def _stored(self, name: str, shape: DataFrame) -> DataFrame:
-        """The named table, which has the columns of ``shape`` and is empty until it is first written."""
-        spark, path = shape.sparkSession, f"{self.folder}/{name}"
-        return spark.read.schema(shape.schema).parquet(path) if folders.exists(spark, path) else shape.limit(0)
+        """The files and records that cannot be used, with the reason. Of a tree's file only the last version counts."""
+        rejected = self._loaded("quarantine", f"{_REJECTED}, load int")
+        reads = self.ledger().selectExpr("path AS stored_path", "load")
+        reads = reads.join(rejected.select("stored_path").distinct(), "stored_path", "left_semi")
+        last_reads = reads.groupBy("stored_path").agg(F.max("load").alias("last_read"))
+        current = join_skewed(rejected, last_reads, ["stored_path"], "left").where("load >= coalesce(last_read, 0)")
+        current = first_per_key(current, ["stored_path", "position"], "load").drop("load", "last_read")
+        return current.withColumnRenamed("stored_path", "file_path")
+
+    def _load_tree(self, tree: FileTree) -> None:
+        """Spark's file streams skip empty and hidden files and never read a path twice, hence the ledger."""
+        listing = list_files(self.spark, tree.root, tree.within)
+        versions, counts = checkpoint_counting(changed_files(listing, self.ledger()))
+        if counts["rows"]:
+            self._load(as_log_files(versions, tree.root), versions)
+
+    def _load(self, files: DataFrame, versions: DataFrame | None = None) -> None:
+        number = self.last_load() + 1
+        with staging(self.spark) as keep, folders.temporary_folder(self.spark, f"{self.folder}/_pending") as pending:
+            draft, parsed = f"{pending}/load", keep(deliveries.parse_deliveries(files, self.accounts, self.feed))
+            rejected = deliveries.rejected_records(parsed).withColumnRenamed("file_path", "stored_path")
+            stage(rejected.withColumn("load", F.lit(number)).hint("rebalance"), f"{draft}/quarantine")
+            changes = stage(self._changes_by(deliveries.accepted_records(parsed, self.feed), keep), f"{draft}/changes")
+            stage(changes.groupBy("account_id").agg(F.sum("sign").alias("gained")), f"{draft}/counts")
+            if versions is not None:
+                stage(versions.withColumn("load", F.lit(number)), f"{draft}/files")
+            folders.rename(self.spark, draft, f"{self.folder}/loads/{number:08d}")
+
+    def _changes_by(self, accepted: DataFrame, keep: Stage) -> DataFrame:
+        """What a batch adds and withdraws. A Bloom filter of its keys keeps the stored records out of the shuffle."""
+        accepted, key = keep(accepted), list(self.feed.key)
+        stored = stack([self.recorded().select(*key), self.changes().where("sign > 0").drop("sign")])
+        # A recorded row has no delivery time, and so comes before every copy.
+        holders = first_per_key(possible_matches(stored, accepted, key, accepted.count()), key, *_DELIVERY_ORDER)
+        new, old = F.struct(*accepted.columns), F.col("holder")
+        comes_first = F.struct(*_DELIVERY_ORDER) < F.struct(*(old[name].alias(name) for name in _DELIVERY_ORDER))
+        signed = F.array(new.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1)))
+        return (
+            accepted.join(large(holders.select(*key, new.alias("holder"))), key, "left")
+            .where(old.isNull() | comes_first)
+            .select(F.inline(F.array_compact(signed)))
+        )
+
+    @cached_property
+    def _record_schema(self) -> str:
+        parsed = deliveries.parse_deliveries(empty_table(self.spark, SCHEMAS["log_files"]), self.accounts, self.feed)
+        return deliveries.accepted_records(parsed, self.feed).schema.toDDL()
+
+    def _loaded(self, table: str, schema: str, after: int = 0) -> DataFrame:
+        """One table of all loads after the given one."""
+        paths = [f"{self.folder}/loads/{number:08d}/{table}" for number in range(after + 1, self.last_load() + 1)]
+        paths = [path for path in paths if folders.exists(self.spark, path)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)

@@ -1,18 +1,22 @@
 """From delivered files to verdicts, over several runs. The damaged files are made up."""
 
 import gzip
+import hashlib
 import json
 import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from grantscope import cli
+from grantscope import cli, folders
+from grantscope.operators.deliveries import ACTIVITY_FEED
+from grantscope.operators.usage import last_activity
 from grantscope.plans.delivered import delivered_config_conformance, delivered_log_audit
 from grantscope.queries import open_estate, sql
+from grantscope.sources.file_trees import FileTree
 from grantscope.sources.tables import Tables
-from grantscope.streaming import central_store
-from grantscope.streaming.central_store import LogTree
+from grantscope.streaming.carried_state import LAST_USES
+from grantscope.streaming.central_store import CentralStore
 from tests.builders import HOME, account, ago, arn, catalog, config_item, deliver, event, listing, policy, rows_of
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -25,6 +29,17 @@ def calls(**event_ids):
     return gzip.compress(json.dumps({"Records": records}).encode())
 
 
+def uses(service, days_by_id):
+    records = [event(ago(days=days).isoformat(), service=service, event_id=key) for key, days in days_by_id.items()]
+    return json.dumps({"Records": records})
+
+
+def spoil(root, *patterns):
+    """Make stored tables unreadable, to show that a run does not read them."""
+    for pattern in patterns:
+        assert [file.write_bytes(b"spoilt") for file in root.rglob(pattern)]
+
+
 def put(root, feed, name, content, modified=0):
     path = root / "tree" / "AWSLogs" / HOME / feed / "north-1/2026/05/01" / name
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -50,15 +65,15 @@ def folder(tmp_path):
 
 def test_gzip_files_in_two_parts_reach_the_published_audit(spark, folder):
     def audit(as_of):
-        result = delivered_log_audit(open_estate(spark, str(folder), as_of), f"{folder}/out", LogTree(f"{folder}/tree"))
-        return rows_of(result, *COUNTS)
+        estate = open_estate(spark, str(folder), as_of)
+        return rows_of(delivered_log_audit(estate, f"{folder}/out", FileTree(f"{folder}/tree")), *COUNTS)
 
     put(folder, "CloudTrail", "a.json.gz", calls(sns=1, ec2=2), modified=5000)
     put(folder, "CloudTrail", "empty.json", b"")
     assert audit(ago(days=0)) == [(3, 1, 1, 1)]
 
-    # The first file must not be read again, and an earlier delivery of event 2 turns up late.
-    put(folder, "CloudTrail", "a.json.gz", calls(sns=9))
+    # The first file keeps its size and time, so it must not be read again. An earlier delivery of event 2 turns up.
+    put(folder, "CloudTrail", "a.json.gz", bytes(len(calls(sns=1, ec2=2))), modified=5000)
     put(folder, "CloudTrail", "_b.json.gz", calls(kms=2, sqs=3))
     assert audit(ago(days=-7)) == [(2, 2, 1, 2)]
     bucket = folder / "out" / "buckets" / "reports"
@@ -83,20 +98,101 @@ def test_the_command_line_evaluates_delivered_configuration(spark, folder):
     assert rows_of(verdicts, "verdict") == [("NON_COMPLIANT",)]
 
 
+def test_a_file_caught_halfway_is_loaded_once_it_is_whole(spark, folder):
+    def audit():
+        result = delivered_log_audit(open_estate(spark, str(folder)), f"{folder}/out", FileTree(f"{folder}/tree"))
+        return rows_of(result, *COUNTS), spark.read.parquet(f"{folder}/out/quarantine/log_records").count()
+
+    put(folder, "CloudTrail", "a.json.gz", calls(ec2=2)[:-12])
+    assert audit() == ([(4, 0, 1, 0)], 1)
+    put(folder, "CloudTrail", "a.json.gz", calls(ec2=2))
+    assert audit() == ([(3, 1, 0, 1)], 0)
+
+    spoil(folder / "out", "recorded/*.parquet", "changes/*.parquet")
+    assert audit() == ([(3, 1, 0, 1)], 0)
+
+
+def test_a_configuration_file_caught_halfway_is_loaded_once_it_is_whole(spark, folder):
+    def evaluate():
+        estate, tree = open_estate(spark, str(folder)), FileTree(f"{folder}/tree")
+        changes = delivered_config_conformance(estate, f"{folder}/out", tree).where("changed")
+        return rows_of(changes, "new_compliance"), spark.read.parquet(f"{folder}/out/quarantine/config_records").count()
+
+    item = config_item("AccountSecurity", HOME, {"root_mfa_enabled": False}, captured_at=ago(days=5).isoformat())
+    content = json.dumps({"configurationItems": [item]}).encode()
+    put(folder, "Config", "a.json", content[:-9].ljust(len(content)))
+    assert evaluate() == ([], 1)
+    put(folder, "Config", "a.json", content, modified=1)
+    assert evaluate() == ([("NON_COMPLIANT",)], 0)
+
+    spoil(folder / "out", "recorded/*.parquet", "changes/*.parquet")
+    assert evaluate() == ([("NON_COMPLIANT",)], 0)
+
+
+def test_a_late_first_delivery_corrects_the_carried_last_use(spark, folder):
+    tables = Tables(spark, str(folder))
+    log = CentralStore(f"{folder}/log", ACTIVITY_FEED, tables.accounts)
+
+    def load(name, modified, days_by_id):
+        put(folder, "CloudTrail", name, uses("ec2", days_by_id).encode(), modified)
+        log.catch_up(tables.activity_log, FileTree(f"{folder}/tree"))
+
+    def last_use(days_back):
+        carried = last_activity(LAST_USES.at(log, ago(days=days_back)), ago(days=days_back))
+        return rows_of(carried.where("service_namespace = 'ec2'"), "last_event_time")
+
+    load("late.json", 9, {2: 50, 3: 40, 4: 10})
+    assert last_use(20) == [(ago(days=40),)]
+    # Event 3 was first delivered with another time, so a use that the state had dropped is the last one again.
+    load("early.json", 5, {3: 60})
+    assert last_use(20) == [(ago(days=50),)]
+    assert last_use(55) == [(ago(days=60),)]
+    assert rows_of(log.gained_counts()) == [(HOME, 3)] and log.rows().count() == 4
+
+    # Neither a new event nor an equal copy needs the earlier loads.
+    load("equal.json", 1, {2: 50, 5: 30})
+    spoil(folder / "log", "recorded/*.parquet", "*[12]/changes/*.parquet")
+    assert last_use(20) == [(ago(days=30),)]
+    assert last_use(0) == [(ago(days=10),)]
+
+
+def test_a_forged_twin_and_a_lost_file_show_in_the_evidence(spark, folder):
+    true, forged = uses("ec2", {2: 5}), uses("kms", {2: 5})
+    put(folder, "CloudTrail", "a.json.gz", gzip.compress(true.encode()))
+    put(folder, "CloudTrail", "a.json", forged.encode())
+    day = f"AWSLogs/{HOME}/CloudTrail/north-1/2026/05/01"
+    entry = {"sha256": hashlib.sha256(true.encode()).hexdigest(), "listed_at": ago(days=5)}
+    deliver(folder, "log_manifest", [{**entry, "file_path": f"{day}/a.json", "previous_path": f"{day}/gone.json"}])
+    places = [f"--input={folder}", f"--output={folder}/out", f"--log-tree={folder}/tree"]
+    cli.main(["tamper-impact", *places, "--as-of=2026-06-01T06:00Z"])
+
+    evidence = spark.read.parquet(f"{folder}/out/usage_evidence")
+    assert rows_of(evidence, "service_namespace", "lost_files", "evidence") == [
+        ("ec2", 1, "VERIFIED_USE"),
+        ("kms", 1, "SUSPECT_USE"),
+        ("s3", 1, "VERIFIED_USE"),
+        ("sns", 1, "IDLE_WITH_GAPS"),
+        ("sqs", 1, "IDLE_WITH_GAPS"),
+    ]
+    doubtful = rows_of(spark.read.parquet(f"{folder}/out/doubtful_files"), "file_path", "reason")
+    assert doubtful == [(f"{day}/a.json", "MODIFIED"), (f"{day}/gone.json", "ENTRY_REMOVED")]
+
+
 def test_a_stop_between_writes_loses_and_doubles_nothing(spark, awkward_rows, awkward_folder, tmp_path, monkeypatch):
     def audit():
         stream = Tables(spark, str(tmp_path)).stream("log_files")
         return delivered_log_audit(open_estate(spark, awkward_folder), str(tmp_path / "state"), stream)
 
-    def append_and_stop(rows, path, keys, append=central_store.append_new):
-        append(rows, path, keys)
-        if path.endswith("delivered"):
-            raise RuntimeError("stopped on purpose")
+    def stop(*arguments, rename=folders.rename):
+        if after_the_load:
+            rename(*arguments)
+        raise RuntimeError("stopped on purpose")
 
     deliver(tmp_path, "log_files", awkward_rows["log_files"][1::2])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-        patch.setattr(central_store, "append_new", append_and_stop)
-        audit()
+    for after_the_load in (False, True):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+            patch.setattr(folders, "rename", stop)
+            audit()
     deliver(tmp_path, "log_files", awkward_rows["log_files"][::2])
     assert_same_rows(audit().toArrow(), duckdb_result(awkward_folder, sql.statement("delivered_log_audit")))
 

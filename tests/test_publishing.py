@@ -1,23 +1,28 @@
 """Published files: their names, their content, their order, and what reruns and failures do."""
 
 import json
-from unittest.mock import MagicMock
+import sys
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
 
+from grantscope import cli, folders
 from grantscope.folders import translated_uri
 from grantscope.plans.estate import Estate
 from grantscope.plans.report_buckets import repair_latest_pointers
 from grantscope.plans.unused_access import publish_audit_reports, unused_access_audit
 from grantscope.queries import AUDIT_TIME, open_estate, sql
-from grantscope.sinks.documents import _put, read_document_lines, write_documents
-from grantscope.sinks.reports import publish_reports, write_full_report, write_latest_pointer
+from grantscope.sinks.documents import read_document_lines, write_documents
+from grantscope.sinks.reports import publish_reports, read_publication, write_full_report, write_latest_pointer
+from grantscope.sinks.stores import EncryptionError, ObjectStore, store_at
 from grantscope.sources.file_trees import read_report_objects, scan_report_archive
 from grantscope.sources.tables import Tables
 from grantscope.workspace import checkpoint
 from tests.builders import HOME, SIBLING, account, ago, arn, estate_of, listing, response, rows_of
 from tests.compare import duckdb_result
+from tests.fake_object_store import FakeClient
 
 FOLDER = "iam-audit-reports/zürich labs"
 RUN = f"{FOLDER}/2026-06-01_06-00-00"
@@ -166,13 +171,45 @@ def test_unsafe_names_get_their_own_files_and_the_least_account_takes_a_shared_o
     ]
 
 
-def test_documents_are_offered_to_the_store_as_encrypted_json():
-    store = MagicMock()
-    _put(store, "bucket", "latest.json", [b"{}"], attempt=0)
-    assert store.open_output_stream.call_args.kwargs["metadata"] == {
-        "Content-Type": "application/json",
-        "x-amz-server-side-encryption": "AES256",
-    }
+@pytest.mark.parametrize("part_bytes", [2**25, 1])
+def test_every_published_object_is_marked_as_encrypted_json(estate, reports_and_records, tmp_path, caplog, part_bytes):
+    store = ObjectStore(partial(FakeClient, tmp_path), require_encryption=True, part_bytes=part_bytes)
+    unused_access_audit(estate, str(tmp_path / "tables"), buckets=store)
+    marks = {"ContentType": "application/json", "ServerSideEncryption": "AES256"}
+    assert FakeClient(tmp_path).headers() == dict.fromkeys(PUBLISHED, marks)
+    assert rows_of(read_publication(reports_and_records[0], store), "role_count", "total_unused") == [(2, 2)]
+    assert "not marked" not in caplog.text
+
+
+def test_a_run_says_so_when_the_store_cannot_mark_documents(spark, tmp_path, caplog):
+    documents, forgetful = spark.sql("SELECT 'b/k' AS path, '{}' AS text"), partial(FakeClient, tmp_path, False)
+    for root in (str(tmp_path / "folder"), ObjectStore(forgetful)):
+        caplog.clear()
+        assert write_documents(documents, root) == 1
+        assert "not marked as AES256-encrypted" in caplog.text
+    with pytest.raises(PythonException, match="did not confirm AES256"):
+        write_documents(documents, ObjectStore(forgetful, require_encryption=True))
+    with pytest.raises(EncryptionError):
+        cli.main(["audit", f"--input={tmp_path}", f"--output={tmp_path}", "--require-encryption"])
+
+
+def test_a_failed_upload_leaves_neither_an_object_nor_its_parts(tmp_path):
+    client = FakeClient(tmp_path, fails_on="report")
+    store = ObjectStore(lambda: client, "bucket/prefix/", part_bytes=2)
+    with pytest.raises(OSError, match="on purpose"):
+        store.put("report", [b"a", b"bc", b"d"])
+    assert store.put("other", [b"a", b"bc", b"d"]) and not client.uploads
+    assert (store.open("other").read(), store.open("oth"), store.open("report")) == (b"abcd", None, None)
+    assert set(client.headers()) == {"bucket/prefix/other"}
+
+
+def test_an_object_store_is_reached_through_its_client_library(spark, monkeypatch):
+    library = SimpleNamespace(__spec__=object(), client=lambda service, **settings: (service, settings))
+    monkeypatch.setitem(sys.modules, "boto3", library)
+    monkeypatch.setattr(folders, "hadoop_setting", lambda _, name: {"fs.s3a.endpoint": "store.test"}.get(name))
+    store = store_at(spark, "s3a://bucket/audits", require_encryption=True)
+    assert (store.prefix, store.require_encryption, store_at(spark, "s3://").prefix) == ("bucket/audits", True, "")
+    assert store.connect() == ("s3", {"region_name": None, "endpoint_url": "https://store.test"})
 
 
 def test_tasks_reach_the_store_that_hadoop_is_set_to():

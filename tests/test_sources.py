@@ -104,7 +104,8 @@ def log_tree(tmp_path):
 
 def test_a_tree_of_plain_and_gzip_files_reads_like_the_table(spark, log_tree):
     root, files = log_tree
-    assert rows_of(file_trees.read_log_files(spark, root)) == rows_of(frame(spark, "log_files", files))
+    read = file_trees.read_log_files(spark, root)
+    assert rows_of(read.drop("stored_path")) == rows_of(frame(spark, "log_files", files))
     events = file_trees.scan_activity_log(spark, root, frame(spark, "accounts", [account(), account(OUTSIDER)]))
     assert rows_of(events, "event_id", "account_id") == [(1, HOME), (2, HOME), (4, HOME), (5, HOME)]
 
@@ -129,6 +130,37 @@ def test_validating_a_tree_sees_emptied_and_planted_files_within_the_glob(spark,
     assert statuses(f"--log-tree={root}", "--within=AWSLogs/*/{Config,CloudTrail}/?/2026") == {"packed.json": "VALID"}
 
 
+def test_each_stored_file_is_judged_by_its_own_content_under_either_name(spark, tmp_path):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    true = records(1)
+    low, *_, high = sorted((records(2) + " " * padding for padding in range(500)), key=digest)
+    assert digest(low) < digest(true) < digest(high)
+    stored = {
+        **{"a.json": low, "a.json.gz": true, "b.json": true, "b.json.gz": high, "c.json.gz": true},
+        **{"d.json": low, "d.json.gz": true, "e.json": true, "f.json.gz": true, "f.json.gz.gz": true},
+    }
+    listed = ["a.json", "b.json", "c.json.gz", "d.json.gz", "e.json.gz", "f.json", "f.json.gz"]
+    (tmp_path / "tree").mkdir()
+    for name, text in stored.items():
+        (tmp_path / "tree" / name).write_bytes(gzip.compress(text.encode()) if name.endswith("gz") else text.encode())
+    deliver(tmp_path, "log_manifest", [{"file_path": name, "sha256": digest(true)} for name in listed])
+    cli.main(["validate-logs", f"--input={tmp_path}", f"--output={tmp_path}/out", f"--log-tree={tmp_path}/tree"])
+
+    valid = spark.read.parquet(f"{tmp_path}/out/log_file_statuses").where("status = 'VALID'")
+    assert [path for (path,) in rows_of(valid, "file_path")] == "a.json.gz b.json c.json.gz d.json.gz f.json.gz".split()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/log_file_exceptions"), "file_path", "status") == [
+        ("a.json", "MODIFIED"),
+        ("b.json.gz", "MODIFIED"),
+        ("d.json", "UNLISTED"),
+        ("e.json", "UNLISTED"),
+        ("e.json.gz", "MISSING"),
+        ("f.json", "MISSING"),
+        ("f.json.gz.gz", "UNLISTED"),
+    ]
+
+
 def test_configuration_items_are_scanned_from_their_own_folders(spark, tmp_path):
     item = {"resource_type": "Queue", "item_seq": 1, "captured_at": "2026-05-01T00:00Z", "deleted": False}
     for folder in (f"{HOME}/Config", f"{HOME}/CloudTrail", f"{OUTSIDER}/Config"):

@@ -1,5 +1,7 @@
 """Results worked out by hand at the boundaries of each rule. All accounts, keys and damaged texts are made up."""
 
+import hashlib
+import json
 from datetime import timedelta
 
 import pytest
@@ -381,6 +383,504 @@ case(
 )
 
 
+def share(name, *statements, **fields):
+    full = [{"Action": "s3:*", "Resource": "*", **statement} for statement in statements]
+    return policy(bucket(name), *full, kind="resource", **fields)
+
+
+def trusting(role, *sources, account_id=HOME, **statement):
+    trust = {"Action": "sts:AssumeRole", "Principal": {"AWS": list(sources)}, **statement}
+    return policy(role, trust, kind="trust", account_id=account_id)
+
+
+def assumption(days, caller, role, used_key, issued_key, **fields):
+    keys = {"access_key_id": used_key, "issued_key_id": issued_key}
+    return event(ago(days=days), service="sts", entity_arn=caller, resource_arn=role, **keys, **fields)
+
+
+def security(days, **settings):
+    sound = {"root_mfa_enabled": True, "root_access_key_count": 0, "password_policy": {}}
+    return config_item("AccountSecurity", HOME, sound | settings, captured_at=ago(days=days))
+
+
+def queue(item_seq, days, settings, **fields):
+    return config_item("Queue", "q", settings, item_seq=item_seq, captured_at=ago(days=days), **fields)
+
+
+def delivered(name, text, listed_days=None, **entry):
+    path = f"AWSLogs/{HOME}/CloudTrail/{name}"
+    listed = {"sha256": hashlib.sha256(text.encode()).hexdigest(), "listed_at": ago(days=listed_days or 1), **entry}
+    return {"file_path": path, "delivered_at": ago(days=1), "file_text": text, **listed}
+
+
+def call_record(service, time):
+    return json.dumps({"Records": [event(time.isoformat(), service=service, event_id=1)]})
+
+
+CUTOFF = ago(days=90)
+A, B, C, D = (arn(f"role/{name}") for name in "abcd")
+STRANGER = arn("role/x", OUTSIDER)
+TAGGED = {"StringEquals": {"aws:PrincipalTag/team": "x"}}
+THREE_PRINCIPALS = {
+    "accounts": [account(), account(SIBLING, environment="test", threshold_days=30), account(THIRD)],
+    "role_pages": [listing("role", "app"), listing("role", "job", account_id=SIBLING)],
+    "user_pages": [listing("user", "kim")],
+    "access_reports": [
+        response("role/app", {"s3": CUTOFF, "ec2": CUTOFF - TICK, "kms": None}),
+        response("user/kim", {"s3": ago(days=83), "ec2": ago(days=83) - TICK}),
+        response("role/job", {"s3": ago(days=60)}, SIBLING),
+    ],
+}
+
+case(
+    "audit_rollup",
+    "environment entity_type account_count principal_count granted unused_permissions distinct_unused_services",
+    [
+        ("production", "Role", 1, 1, 3, 2, 2),
+        ("production", "User", 1, 1, 2, 0, 0),
+        ("test", "Role", 1, 1, 1, 1, 1),
+        ("production", "ALL", 1, 2, 5, 2, 2),
+        ("test", "ALL", 1, 1, 1, 1, 1),
+        ("ALL", "Role", 2, 2, 4, 3, 3),
+        ("ALL", "User", 1, 1, 2, 0, 0),
+        ("ALL", "ALL", 2, 3, 6, 3, 3),
+    ],
+    **THREE_PRINCIPALS,
+)
+case(
+    "threshold_sensitivity",
+    "account_id threshold_days users_with_unused_permissions total_unused_service_permissions",
+    [
+        *[(HOME, 30, 1, 5), (HOME, 60, 1, 5), (HOME, 90, 0, 2), (HOME, 180, 0, 1), (HOME, 365, 0, 1)],
+        *[(SIBLING, 30, 0, 1), *((SIBLING, days, 0, 0) for days in (60, 90, 180, 365))],
+        *[(THIRD, days, 0, 0) for days in (30, 60, 90, 180, 365)],
+    ],
+    **THREE_PRINCIPALS,
+)
+case(
+    "unused_by_service",
+    "service_namespace granted used unused never_accessed affected_accounts last_authenticated",
+    [("s3", 3, 2, 1, 0, 1, ago(days=60)), ("ec2", 2, 1, 1, 0, 1, ago(days=83) - TICK), ("kms", 1, 0, 0, 1, 1, None)],
+    **THREE_PRINCIPALS,
+)
+case(
+    "grants_turning_unused",
+    "entity_arn service_namespace used_until becomes_dormant",
+    [(APP, "s3", AUDIT_TIME, True), (KIM, "ec2", ago(days=-7) - TICK, False)],
+    **THREE_PRINCIPALS,
+)
+case(
+    "report_log_reconciliation",
+    "entity_arn service_namespace logged_at verdict",
+    [
+        (APP, "s3", CUTOFF - TICK, "USED_IN_REPORT_ONLY"),
+        (APP, "ec2", CUTOFF, "USED_IN_LOG_ONLY"),
+        (KIM, "ec2", None, "USED_IN_REPORT_ONLY"),
+    ],
+    activity_log=[
+        event(CUTOFF - TICK),
+        event(CUTOFF, service="ec2", error_code="AccessDenied"),
+        event(AUDIT_TIME + TICK, service="kms"),
+        event(AUDIT_TIME, "user/kim"),
+    ],
+    **THREE_PRINCIPALS,
+)
+case(
+    "account_posture_scorecard",
+    "account_id unused_permissions failed_rules public_resources shared_resources damaged_log_files attention_rank",
+    [(HOME, 2, 1, 0, 1, 1, 2), (SIBLING, 1, 0, 0, 0, 0, 3), (THIRD, 0, 0, 1, 0, 0, 1)],
+    config_items=[security(1, root_mfa_enabled=False)],
+    policies=[share("a", {"Principal": {"AWS": OUTSIDER}}), share("b", {"Principal": "*"}, account_id=THIRD)],
+    log_manifest=[delivered("gone", "")],
+    log_files=[delivered("unlisted", "")],
+    **THREE_PRINCIPALS,
+)
+case(
+    "dormant_principals",
+    "entity_name total_services_granted idle_days",
+    [("old", 2, 90), ("undated", 1, None)],
+    role_pages=[
+        {
+            **listing("role"),
+            "role_list": [
+                {"role_name": name, "arn": arn(f"role/{name}"), "create_date": created}
+                for name, created in {"old": CUTOFF - TICK, "new": CUTOFF, "undated": None, "busy": None}.items()
+            ],
+        }
+    ],
+    access_reports=[
+        response("role/old", {"s3": ago(days=91) + TICK, "ec2": None}),
+        *(response(f"role/{name}", {"s3": None}) for name in ("new", "undated")),
+        response("role/busy", {"s3": CUTOFF, "ec2": None}),
+    ],
+)
+case(
+    "export_quality_report",
+    "registered repeated_pages rejected_entries relisted_entries missing_responses orphan_responses failed_jobs",
+    [(True, 2, 1, 1, 1, 0, 0), (False, 0, 0, 0, 0, 1, 1)],
+    role_pages=[
+        *[listing("role", "app", "silent", None)] * 2,
+        listing("role", "app", page_no=1),
+        listing("role", "linked", page_no=2, path="/aws-service-role/"),
+    ],
+    access_reports=[*[response("role/app", {})] * 2, response("role/x", {}, OUTSIDER, job_status="FAILED")],
+)
+case(
+    "risky_policy_statements",
+    "statement_no risk evidence",
+    [
+        (0, "FULL_ADMIN", ["*"]),
+        (0, "CHANGES_PERMISSIONS", ["*"]),
+        (1, "SERVICE_WILDCARD", ["IAM:*"]),
+        (1, "UNKNOWN_ACTION", [" iam:Grant", "iam:Grant?"]),
+        (2, "UNSUPPORTED", []),
+    ],
+    service_catalog=[{**catalog(iam=[])[0], "actions": [{"action_name": "Grant", "access_level": "Permissions"}]}],
+    policies=[
+        policy(
+            APP,
+            {"Action": "*", "Resource": "*", "Condition": TAGGED},
+            {"Action": ["IAM:*", "iam:Grant?", " iam:Grant", "iam:gr?nt"], "Resource": "one"},
+            {"NotAction": "iam:Grant", "Resource": "*"},
+            {"Effect": "Deny", "Action": "*", "Resource": "*"},
+        )
+    ],
+)
+case(
+    "duplicate_policies",
+    "policy_id group_id group_size account_count",
+    [(-2, -2, 2, 2), (-1, -2, 2, 2)],
+    policies=[
+        policy(A, {"Action": ["s3:Get", "s3:Put"], "Resource": "r"}, policy_id=-1),
+        policy(B, *({"Action": one, "Resource": "r"} for one in ("S3:PUT", "s3:get")), policy_id=-2, account_id=THIRD),
+        policy(C, {"Action": ["s3:Get", "s3:Put"], "Resource": "R"}),
+        policy(D, {"Action": ["s3:Get", "s3:Put"], "Resource": "r", "Condition": TAGGED}),
+        *(policy(owner, {"Action": "s3:Get"}) for owner in (A, B)),
+    ],
+)
+IN_A_TEAM = {
+    "user_pages": [listing("user", "kim")],
+    "service_catalog": catalog(s3=["Get"], ec2=["Run"], kms=["Sign"]),
+    "config_items": [config_item("User", KIM, {"groups": [TEAM, TEAM]})],
+    "policies": [policy(TEAM, {"Action": ["s3:Get", "ec2:*"]}), policy(KIM, {"Action": "s3:*"}, {"NotAction": "x"})],
+    "activity_log": [
+        event(CUTOFF, "user/kim"),
+        event(CUTOFF - TICK, "user/kim", "ec2"),
+        *[event(AUDIT_TIME, "user/kim", "kms")] * 2,
+        event(AUDIT_TIME + TICK, "user/kim", "kms"),
+        event(CUTOFF, service="kms", error_code="AccessDenied"),
+        event(CUTOFF),
+    ],
+}
+case(
+    "group_inherited_services",
+    "service_namespace via_groups also_direct status",
+    [("s3", [TEAM], True, "USED"), ("ec2", [TEAM], False, "UNUSED")],
+    **IN_A_TEAM,
+)
+case(
+    "activity_without_grant",
+    "entity_arn service_namespace calls last_call has_unsupported_policy",
+    [(KIM, "kms", 1, AUDIT_TIME, True), (APP, "s3", 1, CUTOFF, False)],
+    **IN_A_TEAM,
+)
+case(
+    "unused_external_access",
+    "resource_arn calls status",
+    [(bucket("a"), 1, "USED"), (bucket("b"), 1, "UNUSED"), (bucket("c"), 0, "NEVER_ACCESSED")],
+    policies=[share(name, {"Principal": {"AWS": [OUTSIDER, STRANGER, "*"]}}) for name in "abc"],
+    activity_log=[
+        *[event(CUTOFF, entity_arn=arn("user/y", OUTSIDER), resource_arn=bucket("a"))] * 2,
+        event(CUTOFF - TICK, entity_arn=STRANGER, resource_arn=bucket("b")),
+        event(CUTOFF, entity_arn=STRANGER, resource_arn=bucket("c"), error_code="AccessDenied"),
+        event(CUTOFF, resource_arn=bucket("c")),
+    ],
+)
+case(
+    "access_key_usage",
+    "key_id calls last_service status",
+    [("busy", 2, "ec2", "USED"), ("idle", 1, "s3", "UNUSED"), ("new", 0, None, "NEVER_ACCESSED")],
+    config_items=[config_item("AccessKey", key, {"active": key != "off"}) for key in ("busy", "idle", "new", "off")],
+    activity_log=[
+        *[event(CUTOFF, access_key_id="busy")] * 2,
+        event(CUTOFF, service="ec2", access_key_id="busy", account_id=OUTSIDER, error_code="AccessDenied"),
+        event(CUTOFF - TICK, access_key_id="idle"),
+        event(AUDIT_TIME + TICK, access_key_id="new"),
+    ],
+)
+case(
+    "retired_key_activity",
+    "event_time succeeded key_state state_captured_at",
+    [(ago(days=8), True, "INACTIVE", ago(days=8)), (ago(days=-1), False, "DELETED", ago(days=4))],
+    config_items=[
+        config_item("AccessKey", "key", settings, captured_at=ago(days=days))
+        for days, settings in {8: {"active": False}, 6: {"active": True}, 4: None}.items()
+    ],
+    activity_log=[
+        *(event(time, access_key_id="key") for time in (ago(days=8) - TICK, ago(days=8), ago(days=6))),
+        *[event(ago(days=-1), access_key_id="key", error_code="AccessDenied")] * 2,
+    ],
+)
+case(
+    "root_activity",
+    "calls calls_mfa_off calls_mfa_unknown active_days last_call",
+    [(4, 1, 2, 3, ago(days=4))],
+    config_items=[security(8, root_mfa_enabled=False), security(6), security(4, root_mfa_enabled="false")],
+    activity_log=[
+        *[event(time, "root") for time in (ago(days=8) - TICK, ago(days=8), ago(days=6), ago(days=4))] * 2,
+        *(event(ago(days=1), entity_arn=caller) for caller in (arn("root", OUTSIDER), arn("user/root"))),
+    ],
+)
+case(
+    "cross_account_activity",
+    "account_id caller_account caller_registered calls denied_calls callers resources",
+    [(HOME, OUTSIDER, False, 2, 1, 2, 1), (OUTSIDER, HOME, True, 1, 0, 1, 0)],
+    activity_log=[
+        *[event(CUTOFF, entity_arn=STRANGER, resource_arn="r", error_code="AccessDenied")] * 2,
+        event(ago(days=-1), entity_arn=arn("root", OUTSIDER), error_code="Throttled"),
+        event(CUTOFF, account_id=OUTSIDER),
+        *(event(CUTOFF, entity_arn=caller) for caller in (APP, None, arn("root", "12"))),
+    ],
+)
+QUEUE_HISTORY = [
+    *[queue(5, 9, {"size": 1, "tags": {"a": 1, "b": 2}, "note": None})] * 2,
+    queue(1, 8, {"size": 1, "tags": {"a": 1, "b": 2}, "note": None}),
+    queue(2, 8, {"tags": {"b": 2, "a": 1.0}, "size": "1", "note": "x"}),
+    queue(3, 7, {"size": "1", "note": "x"}),
+    queue(4, 6, None),
+    queue(6, 5, {"size": "1", "note": "x"}),
+]
+case(
+    "config_drift",
+    "item_seq setting change_kind new_json",
+    [(2, "size", "CHANGED", '"1"'), (2, "note", "ADDED", '"x"'), (3, "tags", "REMOVED", None)],
+    config_items=QUEUE_HISTORY,
+)
+case(
+    "config_history_intervals",
+    "first_item_seq valid_from valid_to item_count",
+    [
+        (5, ago(days=9), ago(days=8), 2),
+        (2, ago(days=8), ago(days=7), 1),
+        (3, ago(days=7), ago(days=6), 1),
+        (6, ago(days=5), None, 1),
+    ],
+    config_items=QUEUE_HISTORY,
+)
+case(
+    "config_change_attribution",
+    "item_seq event_id",
+    [(1, -1), (2, None), (3, -4)],
+    service_catalog=catalog(s3=["GetObject"]),
+    config_items=[queue(1, 9, {}), queue(2, 8, {}), queue(3, 7, None)],
+    activity_log=[
+        event(ago(days=9, minutes=15), resource_arn="q", event_id=-1),
+        event(ago(days=9), resource_arn="q", error_code="AccessDenied"),
+        *(event(time, resource_arn="q") for time in (ago(days=8, minutes=15) - TICK, ago(days=8) + TICK)),
+        event(ago(days=8), resource_arn="q", action_name="Unknown"),
+        *(event(ago(days=7), resource_arn="q", event_id=number) for number in (-5, -4)),
+    ],
+)
+case(
+    "noncompliance_episodes",
+    "rule_name started_at ended_at duration_seconds",
+    [
+        ("root-account-mfa-enabled", ago(days=9), ago(days=7), 172_800),
+        ("iam-root-access-key-check", ago(days=8), ago(days=7), 86_400),
+        ("root-account-mfa-enabled", ago(days=1), None, 86_400),
+    ],
+    config_items=[
+        security(9, root_mfa_enabled=False),
+        security(8, root_mfa_enabled=False, root_access_key_count=1),
+        {**security(7), "config_text": "{"},
+        security(1, root_mfa_enabled=False),
+        security(-1),
+    ],
+)
+case(
+    "role_trust_edges",
+    "source source_kind source_account always_conditional",
+    [
+        ("*", "PUBLIC", None, True),
+        (OUTSIDER, "ACCOUNT", OUTSIDER, False),
+        (arn("root"), "ACCOUNT", HOME, False),
+        (A, "ENTITY", HOME, False),
+    ],
+    policies=[
+        trusting(A, "*", OUTSIDER, Condition=TAGGED),
+        trusting(A, OUTSIDER, arn("root"), A, Action="STS:*"),
+        trusting(A, B, Effect="Deny"),
+        trusting(A, C, Action="sts:TagSession"),
+    ],
+)
+case(
+    "hops_to_admin",
+    "entity_arn hops nearest_admin next_arn",
+    [(C, 0, C, None), (D, 0, D, None), (A, 1, D, D), (B, 1, C, C), (KIM, 2, C, A)],
+    policies=[
+        *(policy(role, {"Action": action, "Resource": "*"}) for role, action in ((C, "*"), (D, "IAM:*"))),
+        policy(APP, {"Action": "*", "Resource": "*", "Condition": TAGGED}),
+        *(trusting(A, KIM, D), trusting(B, KIM), trusting(C, B, "*"), trusting(D, A), trusting(APP, KIM)),
+    ],
+)
+case(
+    "external_role_reach",
+    "outsider role_arn hops without_condition",
+    [(OUTSIDER, A, 1, True), (OUTSIDER, B, 1, True), ("*", C, 1, False), ("*", D, 2, False)],
+    policies=[
+        *(trusting(A, STRANGER, B), trusting(B, A), trusting(B, OUTSIDER, Condition=TAGGED)),
+        *(trusting(C, "*", Condition=TAGGED), trusting(D, C, HOME), trusting(STRANGER, "*", account_id=OUTSIDER)),
+    ],
+)
+case(
+    "account_trust_groups",
+    "account_id group_id group_size linked_accounts",
+    [(HOME, HOME, 3, 1), (SIBLING, HOME, 3, 1), (THIRD, HOME, 3, 2), ("0" * 12, "0" * 12, 1, 0)],
+    accounts=[account(account_id) for account_id in (HOME, SIBLING, THIRD, "0" * 12)],
+    policies=[
+        trusting(arn("role/hub", THIRD), KIM, SIBLING, account_id=THIRD),
+        trusting(A, THIRD, OUTSIDER, HOME),
+        trusting(arn("role/lone", "0" * 12), OUTSIDER, "*", account_id="0" * 12),
+    ],
+)
+SESSIONS = [
+    assumption(200, KIM, A, "long-lived", "k1"),
+    assumption(201, APP, A, None, "k1", error_code="AccessDenied"),
+    assumption(199, APP, C, None, "k1"),
+    assumption(300, A, B, "k1", "k2"),
+    assumption(9, APP, A, "k4", "k3"),
+    assumption(9, A, B, "k3", "k4"),
+    *[event(CUTOFF, entity_arn=B, access_key_id="k2", error_code="AccessDenied", account_id=OUTSIDER)] * 2,
+    event(CUTOFF - TICK, entity_arn=B, service="ec2", access_key_id="k4"),
+    event(AUDIT_TIME, entity_arn=A, service="ec2", access_key_id="k1"),
+    event(AUDIT_TIME, entity_arn=A, access_key_id="never issued"),
+]
+case(
+    "session_origins",
+    "issued_key_id role_arn origin_arn origin_key_id hops calls",
+    [
+        ("k1", A, KIM, "long-lived", 1, 2),
+        ("k2", B, KIM, "long-lived", 2, 1),
+        ("k3", A, None, None, None, 1),
+        ("k4", B, None, None, None, 2),
+    ],
+    activity_log=SESSIONS,
+)
+case(
+    "assumed_access_audit",
+    "entity_arn service_namespace role_count nearest_role hops status",
+    [
+        (KIM, "s3", 2, A, 1, "USED"),
+        (KIM, "ec2", 1, B, 2, "NEVER_ACCESSED"),
+        (APP, "s3", 2, A, 1, "NEVER_ACCESSED"),
+        (APP, "ec2", 1, B, 1, "UNUSED"),
+    ],
+    user_pages=[listing("user", "kim")],
+    service_catalog=catalog(s3=["Get"], ec2=["Run"]),
+    policies=[trusting(A, KIM, APP), trusting(B, A, APP), policy(A, {"Action": "s3:*"}), policy(B, {"Action": "*"})],
+    activity_log=SESSIONS,
+)
+SIGNED_FILES = [delivered("a", call_record("s3", CUTOFF)), delivered("b", call_record("ec2", CUTOFF))]
+case(
+    "log_tamper_impact",
+    "account_id service_namespace verified_at suspect_at lost_files evidence",
+    [
+        (HOME, "s3", CUTOFF, None, 2, "VERIFIED_USE"),
+        (HOME, "ec2", CUTOFF - TICK, CUTOFF, 2, "SUSPECT_USE"),
+        (HOME, "kms", None, CUTOFF - TICK, 2, "IDLE_WITH_GAPS"),
+        (SIBLING, "s3", None, None, 0, "IDLE"),
+    ],
+    accounts=[account(), account(SIBLING)],
+    role_pages=[listing("role", "app"), listing("role", "job", account_id=SIBLING)],
+    service_catalog=catalog(s3=["Get"], ec2=["Run"], kms=["Sign"]),
+    policies=[policy(APP, {"Action": "*"}), policy(arn("role/job", SIBLING), {"Action": "s3:*"}, account_id=SIBLING)],
+    activity_log=[event(CUTOFF - TICK, service="ec2")],
+    log_files=[*SIGNED_FILES, delivered("unlisted", call_record("kms", CUTOFF - TICK))],
+    log_manifest=[
+        *SIGNED_FILES,
+        delivered("gone", "", 90, previous_path=SIGNED_FILES[1]["file_path"], previous_sha256="0"),
+        delivered("long gone", "", 91),
+    ],
+)
+OFFICE = {"aws:SourceIp": ["192.0.2.0/25", "2001:db8::/32"]}
+case(
+    "denied_call_diagnosis",
+    "event_id cause policy_id statement_no",
+    [
+        (0, "UNEXPLAINED", -3, 0),
+        (1, "EXPLICIT_DENY", -2, 0),
+        (2, "POSSIBLE_DENY", -2, 0),
+        (3, "NO_ALLOW", None, None),
+        (4, "CONDITIONAL_ALLOW", -1, 1),
+        (5, "NO_CALLER", None, None),
+    ],
+    config_items=[config_item("User", KIM, {"groups": [TEAM]})],
+    policies=[
+        policy(TEAM, {"Action": "S3:get*", "Resource": "*"}, policy_id=-3),
+        policy(KIM, {"Effect": "Deny", "Action": "*", "Condition": {"NotIpAddress": OFFICE}}, policy_id=-2),
+    ],
+    perimeter_policies=[
+        share("a", {"NotPrincipal": {"AWS": HOME}}, {"Principal": {"AWS": HOME}, "Condition": TAGGED}, policy_id=-1)
+    ],
+    activity_log=[
+        event(CUTOFF, "user/kim", event_id=number, error_code="AccessDenied", **fields)
+        for number, fields in enumerate(
+            [
+                {"source_ip": "192.0.2.127"},
+                {"source_ip": "192.0.2.128"},
+                {"source_ip": None},
+                {"source_ip": None, "action_name": "Put"},
+                {"source_ip": "2001:DB8::1", "action_name": "Put", "resource_arn": bucket("a")},
+                {"entity_arn": None},
+            ]
+        )
+    ],
+)
+DENY_ALL = {"Effect": "Deny", "Principal": "*"}
+PERIMETER = {
+    "service_catalog": catalog(s3=["Get", "Put"]),
+    "config_items": [config_item("Bucket", bucket("a"), {"public_access_block": {"restrict_public_buckets": True}})],
+    "policies": [
+        share("a", {"Principal": "*"}),
+        share("b", {"Principal": "*", "Condition": {"StringEquals": {"aws:SourceAccount": HOME}}}),
+        *(share(name, {"Principal": {"AWS": STRANGER}}) for name in "cdef"),
+    ],
+    "perimeter_policies": [
+        share("c", {"Effect": "Deny", "Principal": {"AWS": OUTSIDER}}),
+        share("d", {**DENY_ALL, "Action": "s3:P*"}, {**DENY_ALL, "Condition": {"Bool": {"aws:SecureTransport": "no"}}}),
+        share("e", {**DENY_ALL, "Condition": {"NotIpAddress": OFFICE}}),
+        share("f", {**DENY_ALL, "Resource": bucket("f/private/*")}),
+    ],
+}
+case(
+    "condition_aware_exposure",
+    "resource_arn verdict open_actions",
+    [
+        (bucket("a"), "BLOCKED", []),
+        (bucket("b"), "INEFFECTIVE", []),
+        (bucket("c"), "DENIED", []),
+        (bucket("d"), "REACHABLE", ["Get"]),
+        (bucket("e"), "CONDITIONAL", ["Get", "Put"]),
+        (bucket("f"), "REACHABLE", ["Get", "Put"]),
+    ],
+    **PERIMETER,
+)
+case(
+    "perimeter_exposure",
+    "resource_arn verdict guards effective_actions",
+    [
+        (bucket("a"), "BLOCKED", [], []),
+        (bucket("b"), "CONDITION_EXCLUDES", ["ACCOUNT"], []),
+        (bucket("c"), "DENIED", [], []),
+        (bucket("d"), "OPEN", [], ["s3:*"]),
+        (bucket("e"), "GUARDED", ["NETWORK"], ["s3:*"]),
+        (bucket("f"), "OPEN", [], ["s3:*"]),
+    ],
+    **PERIMETER,
+)
+case("guarded_exposure", "verdict", [("BLOCKED",), ("CONDITION_EXCLUDES",), *[("OPEN",)] * 4], **PERIMETER)
+
+
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory, side_by_side):
     root = tmp_path_factory.mktemp("cases")
