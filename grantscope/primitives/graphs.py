@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.primitives.joins import join_skewed, possible_matches, stack
-from grantscope.workspace import checkpoint, checkpoint_counting
+from grantscope.workspace import cached, checkpoint, checkpoint_counting
 
 _PAGE_RANK_STEPS_PER_CHECKPOINT = 5
 _EXPECTED_FAN_OUT = 8
@@ -34,7 +34,8 @@ def propagate(
 
     Each step passes on only what the last one improved, and adds shortcuts of twice the length. A
     chain of n edges therefore takes about log n steps, unless hubs on it allow no shortcuts. A step
-    writes only the rows that it improves, and shuffles only those earlier rows that it may challenge.
+    works out its arrivals once, shuffles only the earlier rows that they may challenge, and writes only
+    the rows that they improve.
     """
     layers = [name for name in edges.columns if name not in ("src", "dst")]
     longest, counts = checkpoint_counting(edges.where("src != dst").distinct().withColumn("length", F.lit(1)))
@@ -52,8 +53,9 @@ def propagate(
             *per, "dst AS node", "true AS new", *("hops + length AS hops" if name == "hops" else name for name in least)
         )
         known = stack(found).withColumn("new", F.lit(False))
-        challenged = possible_matches(known, arrivals, place, _EXPECTED_FAN_OUT * sender_count)
-        improved, counts = checkpoint_counting(smallest(stack([challenged, arrivals])).where("new").drop("new"))
+        with cached(smallest(arrivals)) as arrivals:
+            challenged = possible_matches(known, arrivals, place, _EXPECTED_FAN_OUT * sender_count)
+            improved, counts = checkpoint_counting(smallest(stack([challenged, arrivals])).where("new").drop("new"))
         if not (sender_count := counts["rows"]):
             return checkpoint(smallest(known).drop("new"))
         found.append(improved)
