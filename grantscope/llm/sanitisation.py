@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.arrays import bind, excerpt, hash_set, is_member, pages, running
-from grantscope.llm.frames import beside_text, text_or_empty, unwrapped
+from grantscope.llm.disclosure import revealing_terms
+from grantscope.llm.frames import beside_text, text_digest, text_or_empty, unwrapped
 from grantscope.llm.identifiers import by_start, find_identifiers, matches
-from grantscope.primitives.joins import join_skewed
+from grantscope.primitives.joins import join_skewed, without_copies
 from grantscope.primitives.planning import computed_once, large
 from grantscope.workspace import Stage, stage, staging
 
@@ -37,23 +38,50 @@ def sanitise(documents: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     ``[TERM]``. Overlapping spans are replaced as one.
 
     A document without identifiers has no spans and keeps its text, even a null or empty one. Long
-    texts are searched whole. Each row is a document, so ids may be null and repeated rows add to the
-    counts. An empty table gives no rows. Other columns pass through, unless named like a result.
+    texts are searched whole. A term that discloses exactly ``max_disclosure`` stays. An identifier that
+    every document holds tells nothing about any of them, so no term reveals it. Each row is a document,
+    so ids may be null and repeated rows add to the counts. An empty table gives no rows. Other columns
+    pass through, unless named like a result.
+
+    All that stays in shared storage are the places to mask, under a digest of each text.
     """
+    if max_disclosure < 0:
+        raise ValueError("max_disclosure is a share, and cannot be negative")
     rows = computed_once(beside_text(documents), "identifiers", find_identifiers(text_or_empty()))
-    exposed = stage(rows.where("size(identifiers) > 0").withColumn("row_id", F.monotonically_increasing_id()))
+    exposed = rows.where("size(identifiers) > 0").withColumn("digest", text_digest())
     with staging(documents.sparkSession) as keep:
-        revealing = large(stage(_revealing_terms(exposed, documents, max_disclosure, keep)))
+        masks = stage(_masks(exposed.drop("row"), documents, max_disclosure, keep))
 
-    marked = computed_once(exposed.join(revealing, "row_id", "left"), "revealing", hash_set(F.col("revealing")))
-    changed = computed_once(marked, "spans", _all_spans()).select(
-        "row", "text", "spans", bind(pages(F.col("text")), _replaced).alias("sanitised")
-    )
+    masked = join_skewed(exposed.drop("identifiers"), large(masks), ["digest"])
+    spans, sanitised = (bind(pages(F.col("text")), step) for step in (_spans_with_values, _replaced))
+    changed = masked.select("row", "text", spans.alias("spans"), sanitised.alias("sanitised"))
     unchanged = rows.where("size(identifiers) = 0").select("row", "text", "identifiers", "text")
     both = changed.union(unchanged).withColumn("row", F.col("row").withField("text", F.col("text")))
     return unwrapped(both, spans=F.col("spans"), sanitised=F.col("sanitised"))
 
 
+def _masks(exposed: DataFrame, documents: DataFrame, max_disclosure: float, keep: Stage) -> DataFrame:
+    """For each ``digest`` its ``masks``: the spans without their values, and whether each keeps its stem."""
+
+    def mask(span: Column) -> Column:
+        has_stem = (span["kind"] == "term") & (F.length(span["value"]) > _STEM_LETTERS)
+        harmless = ~is_member(_stem(F.lower(span["value"])), F.col("revealing"))
+        return span.withField("keeps_stem", has_stem & harmless).dropFields("value")
+
+    exposed = keep(exposed.withColumn("row_id", F.monotonically_increasing_id()))
+    term = F.explode(_terms_and_stems(text_or_empty())).alias("term")
+    frequencies = documents.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = join_skewed(exposed.select("row_id", term), large(frequencies), ["term"])
+    held = exposed.select("row_id", F.explode(F.array_distinct(F.transform("identifiers", _entity))).alias("entity"))
+    revealing = large(keep(revealing_terms(terms, held, documents.count(), max_disclosure, keep)))
+    return (
+        without_copies(exposed, ["digest"])
+        .join(revealing, "row_id", "left")
+        .transform(computed_once, "revealing", hash_set(F.col("revealing")))
+        .select("digest", F.transform(_all_spans(), mask).alias("masks"))
+    )
+
+
 def _stem(term: Column) -> Column:
     return F.concat(F.substring(term, 1, _STEM_LETTERS), F.lit("*"))
 
@@ -65,49 +93,10 @@ def _terms_and_stems(text: Column) -> Column:
     return bind(terms, lambda found: F.array_distinct(F.concat(found, F.transform(found, _stem))))
 
 
-def _entities(exposed: DataFrame) -> DataFrame:
-    """One row per document and ``entity`` in it, with the number of documents ``with_entity``.
-
-    Entities that occur in just the same documents are given away by the same terms, so one stands for
-    them all. A directory of addresses and its copies thus cost no more than a single address.
-    """
-
-    def entity(span: Column) -> Column:
-        spelling = F.when(span["kind"].isin("card", "phone"), F.regexp_replace(span["value"], "[^0-9]", ""))
-        return F.xxhash64(span["kind"], spelling.otherwise(F.lower(span["value"])))
-
-    held = exposed.select("row_id", F.explode(F.array_distinct(F.transform("identifiers", entity))).alias("entity"))
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "row_id")).alias(half) for half in ("high", "low")))
-    representatives = (
-        held.groupBy("entity")
-        .agg(F.count("*").alias("with_entity"), digest.alias("holders"))
-        .groupBy("with_entity", "holders")
-        .agg(F.min("entity").alias("entity"))
-    )
-    return join_skewed(held, large(representatives.drop("holders")), ["entity"])
-
-
-def _revealing_terms(exposed: DataFrame, documents: DataFrame, max_disclosure: float, keep: Stage) -> DataFrame:
-    """For each ``row_id``, the ``revealing`` terms and stems: those that disclose too much of one of its entities."""
-    information = F.log(documents.count() / F.col("with_entity"))
-
-    def discloses(with_both: Column) -> Column:
-        return information + F.log(with_both / F.col("with_term")) > max_disclosure * information
-
-    term = F.explode(_terms_and_stems(text_or_empty())).alias("term")
-    frequencies = documents.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
-    terms = join_skewed(exposed.select("row_id", term), large(frequencies), ["term"])
-    pairs = join_skewed(terms, large(_entities(exposed)), ["row_id"])
-    # A pair is in no more documents than its rarer part, which rules out common terms before pairs are counted.
-    candidates = keep(pairs.where(discloses(F.least("with_entity", "with_term"))))
-    disclosing = (
-        candidates.groupBy("entity", "term", "with_entity", "with_term")
-        .agg(F.count("*").alias("with_both"))
-        .where(discloses(F.col("with_both")))
-        .select("entity", "term")
-    )
-    found = join_skewed(candidates, large(disclosing), ["entity", "term"])
-    return found.groupBy("row_id").agg(F.collect_set("term").alias("revealing"))
+def _entity(span: Column) -> Column:
+    """A hash of an identifier that is the same for all its spellings."""
+    digits = F.when(span["kind"].isin("card", "phone"), F.regexp_replace(span["value"], "[^0-9]", ""))
+    return F.xxhash64(span["kind"], digits.otherwise(F.lower(span["value"])))
 
 
 def _all_spans() -> Column:
@@ -141,15 +130,20 @@ def _covered_before(spans: Column) -> Column:
     return F.concat(F.array(F.lit(0)), running(spans["stop"], F.greatest))
 
 
+def _spans_with_values(paged: Column) -> Column:
+    def span(mask: Column) -> Column:
+        return mask.dropFields("keeps_stem").withField("value", excerpt(paged, mask["start"], mask["stop"]))
+
+    return F.transform("masks", span)
+
+
 def _replaced(paged: Column) -> Column:
-    def substitute(span: Column) -> Column:
-        stem = _stem(F.lower(span["value"]))
-        generalises = (span["kind"] == "term") & (F.length(span["value"]) > _STEM_LETTERS)
-        placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.when(generalises & ~is_member(stem, F.col("revealing")), stem).otherwise(placeholder)
+    def substitute(mask: Column) -> Column:
+        stem = _stem(F.lower(excerpt(paged, mask["start"], mask["stop"])))
+        return F.when(mask["keeps_stem"], stem).otherwise(F.concat(F.lit("["), F.upper(mask["kind"]), F.lit("]")))
 
-    def part(span: Column, covered: Column) -> Column:
-        up_to_span = F.concat(excerpt(paged, covered, span["start"]), substitute(span))
-        return F.when(span.isNull(), F.substr(F.col("text"), covered + 1)).when(span["start"] >= covered, up_to_span)
+    def part(mask: Column, covered: Column) -> Column:
+        up_to_mask = F.concat(excerpt(paged, covered, mask["start"]), substitute(mask))
+        return F.when(mask.isNull(), F.substr(F.col("text"), covered + 1)).when(mask["start"] >= covered, up_to_mask)
 
-    return F.concat_ws("", F.zip_with("spans", _covered_before(F.col("spans")), part))
+    return F.concat_ws("", F.zip_with("masks", _covered_before(F.col("masks")), part))

@@ -1,13 +1,19 @@
 """Small corpora for the tests. All texts, names and numbers here and in the tests are made up."""
 
 import random
+from contextlib import contextmanager
 from itertools import accumulate, product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
+from grantscope.workspace import shared_folder
+
 SYLLABLES = ["ba", "de", "ki", "lo", "mu", "na", "pé", "ro", "sü", "ti", "va", "wo"]
 VOCABULARY = ["".join(parts) for length in (1, 2, 3) for parts in product(SYLLABLES, repeat=length)]
 _ZIPF = list(accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
@@ -36,6 +42,15 @@ def documents(spark, texts, ids=None):
     return spark.createDataFrame(table).repartition(3, "doc_id")
 
 
+def xxhash64(*values):
+    """Spark's function of that name for texts and long integers: each value's hash seeds the next, from 42 on."""
+    seed = 42
+    for value in (value for value in values if value is not None):
+        content = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        seed = xxhash.xxh64_intdigest(content, seed)
+    return seed - 2**64 * (seed >= 2**63)
+
+
 def by_id(frame):
     return sorted(frame.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
 
@@ -51,6 +66,16 @@ def assert_passed_through(rows):
         assert [row[name] for name in CLASHING_NAMES] == CLASHING_NAMES
 
 
+@contextmanager
+def newly_stored(spark):
+    """A list that, after the block, has all rows of the tables that it left in shared storage."""
+    folder, rows = Path(urlparse(shared_folder(spark)).path), []
+    before = set(folder.iterdir())
+    yield rows
+    for table in set(folder.iterdir()) - before:
+        rows += [row for file in table.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+
+
 def sample_table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet")
 

@@ -8,10 +8,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from grantscope.llm import queries
+from grantscope import workspace
+from grantscope.llm import disclosure, queries
 from grantscope.llm.identifiers import KINDS, find_identifiers
 from grantscope.llm.sanitisation import sanitise
-from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_passed_through,
+    by_id,
+    documents,
+    newly_stored,
+    prose,
+    with_clashing_columns,
+)
 
 
 def digits_of(value):
@@ -76,9 +85,15 @@ def test_the_limit_is_a_share_of_the_information_content(spark):
     # Of 32 documents, 2 have the address and 4 the name: it discloses log(8) / log(16), three quarters.
     corpus = documents(spark, ["Bo 192.0.2.1"] * 2 + ["Bo"] * 2 + ["x"] * 28)
     assert [row.sanitised for row in by_id(sanitise(corpus, 0.74))[1:3]] == ["[TERM] [IP]", "Bo"]
+    assert [row.sanitised for row in by_id(sanitise(corpus, 0.75))[1:3]] == ["Bo [IP]", "Bo"]
     assert [row.sanitised for row in by_id(sanitise(corpus, 0.76))[1:3]] == ["Bo [IP]", "Bo"]
 
 
+def test_no_term_reveals_an_identifier_that_every_document_holds(spark):
+    rows = by_id(sanitise(documents(spark, ["Zorblat 192.0.2.1", "Marwick 192.0.2.1"])))
+    assert [row.sanitised for row in rows] == ["Zorblat [IP]", "Marwick [IP]"]
+
+
 @pytest.mark.parametrize("near", [0, 3, 9])
 def test_a_term_is_counted_and_masked_at_any_distance(spark, near):
     gaps = [" "] * near + [" the" * 100 + " "] * (10 - near)
@@ -86,9 +101,11 @@ def test_a_term_is_counted_and_masked_at_any_distance(spark, near):
     assert [row.sanitised for row in by_id(sanitise(corpus))[:10]] == [f"[TERM]{gap}[EMAIL]" for gap in gaps]
 
 
-def test_term_spans_equal_the_definition_over_all_pairs(spark):
+@pytest.mark.parametrize(("per_text", "few_entities"), [(3, 16), (9, 4), (9, 0)])
+def test_term_spans_equal_the_definition_over_all_pairs(spark, monkeypatch, per_text, few_entities):
+    monkeypatch.setattr(disclosure, "FEW_ENTITIES", few_entities)
     generator, addresses = random.Random(1), [f"u{number}@mail.test" for number in range(30)]
-    texts = [" ".join([prose(seed, 60), *generator.sample(addresses, seed % 3)]) for seed in range(60)]
+    texts = [" ".join([prose(seed, 60), *generator.sample(addresses, seed % per_text)]) for seed in range(60)]
     holders = {word: {text for text in texts if word in text.split()} for word in set(" ".join(texts).split())}
 
     def discloses(term, entity):
@@ -132,6 +149,36 @@ def test_a_long_text_full_of_identifiers_and_revealing_terms(spark):
     assert all(first.text[span.start : span.stop] == span.value for span in first.spans)
 
 
+@pytest.mark.parametrize("mentions", [0, 3])
+def test_directories_whose_addresses_recur_apart_store_a_linear_number_of_rows(spark, monkeypatch, mentions):
+    def counting_stage(frame, path=None, stage=workspace.stage):
+        stored = stage(frame, path)
+        sizes.append(stored.count())
+        return stored
+
+    def page(entry, numbers):
+        return "".join(map(entry.format, numbers))
+
+    entries, sizes = 20_000, []
+    editions = [page("Name{0} is u{0}@mail.test\n", range(length)) for length in (entries, entries // 2)]
+    letters = [f"write to u{number}@mail.test" for number in range(entries)]
+    # Each name that is also mentioned three times without an address needs both editions to give one away.
+    gossip = [page("name{} is ", range(entries))] * mentions
+    corpus = documents(spark, [*editions, *letters, *gossip, *["its name is"] * 1000])
+    monkeypatch.setattr(workspace, "stage", counting_stage)
+    masked = entries // 2 if mentions else entries
+    expected = page("nam* is [EMAIL]\n", range(masked)) + page("Name{} is [EMAIL]\n", range(masked, entries))
+    assert sanitise(corpus, 0.89).where("doc_id = 0").first().sanitised == expected
+    assert sum(sizes) < 30 * entries
+
+
+def test_no_personal_data_stays_in_shared_storage(spark):
+    with newly_stored(spark) as left_behind:
+        masked = sanitise(documents(spark, ["Zorblat is at z@clinic.test", *["it is at home"] * 20]))
+    assert by_id(masked)[0].sanitised == "[TERM] is at [EMAIL]"
+    assert left_behind and not re.search("(?i)zor|clinic|home", str(left_behind))
+
+
 def test_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
