@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from grantscope.llm.batches import batches_of, text_portions, tuples_of
-from grantscope.primitives.joins import first_per_key, total
+from grantscope.primitives.joins import first_per_key
+
+# The low bits of an increasing id count the rows of its partition.
+_ROW_NUMBER_BITS = 33
 
 
 def text_or_empty() -> Column:
@@ -117,14 +120,23 @@ def numbered(texts: DataFrame) -> DataFrame:
     return texts.withColumns({"number": F.monotonically_increasing_id(), "size": F.octet_length("text")})
 
 
-def in_blocks(stored: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Give stored :func:`numbered` texts a ``block`` of about ``block_bytes``; also returns about how many there are.
+def in_blocks(stored: DataFrame, blocks: int) -> tuple[DataFrame, int]:
+    """Cut stored :func:`numbered` texts into at least so many blocks; also returns a bound on the ``block`` numbers.
 
     A block's rows lie together, so a task can work on blocks without a shuffle and be answered by block.
     """
-    count, size = stored.agg(F.count("*"), total("size")).first()
-    blocks = group_count(stored, size, block_bytes)
-    return stored.withColumn("block", F.expr(f"number DIV {max(1, math.ceil(count / blocks))}")), blocks
+    partition, row = F.shiftright("number", _ROW_NUMBER_BITS), F.col("number") % 2**_ROW_NUMBER_BITS
+    count, partitions, longest = stored.agg(F.count("*"), F.max(partition) + 1, F.max(row) + 1).first()
+    if not count:
+        return stored.withColumn("block", partition), 1
+    per_partition = math.ceil(blocks * longest / count)
+    block = partition * per_partition + F.floor(row * per_partition / longest)
+    return stored.withColumn("block", block), partitions * per_partition
+
+
+def other_columns(documents: DataFrame) -> Column:
+    """All but ``doc_id`` and ``text`` as one text, to tell apart and order rows that agree in those two."""
+    return F.to_json(F.struct("*").dropFields("doc_id", "text")) if len(documents.columns) > 2 else F.lit("")
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

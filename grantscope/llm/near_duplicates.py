@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.llm.batches import flat, flat_hashes, lists
-from grantscope.llm.frames import numbered, text_digest, text_or_empty, unwrapped, wrapped
+from grantscope.llm.frames import numbered, other_columns, text_digest, text_or_empty, unwrapped, wrapped
 from grantscope.llm.shingles import shingle_vectors
 from grantscope.llm.weighted_minhash import band_keys, samples, weighted_jaccard
 from grantscope.primitives.graphs import chain_ends, connected_components
@@ -35,6 +35,7 @@ from grantscope.workspace import Stage, ship_package, stage, staging
 
 # The pivots that one task holds in memory have about this many shingles together.
 _TILE_SHINGLES = 2**22
+_TASK_SHINGLES = 2**20
 # Pivots per bucket in the first and in later rounds. Up to 1000, Spark applies the limit before the shuffle.
 _FIRST_PIVOTS, _MAX_PIVOTS = 32, 1000
 # Room for rounding where a bound rules a pair out.
@@ -65,10 +66,13 @@ def duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()) ->
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One unchanged row, the one with the least ``doc_id``, of each class of :func:`duplicate_classes`."""
+    """One unchanged row, the one with the least ``doc_id``, of each class of :func:`duplicate_classes`.
+
+    Of rows that agree in id and text, the one whose other columns sort first as JSON stays.
+    """
     leaders = _classes_of_texts(documents, likeness).where("leads")
-    rows = wrapped(documents, digest=text_digest())
-    firsts = first_per_key(rows, ["digest"], F.asc_nulls_last("row.doc_id"))
+    rows = wrapped(documents, digest=text_digest(), others=other_columns(documents))
+    firsts = first_per_key(rows, ["digest"], F.asc_nulls_last("row.doc_id"), "others")
     return firsts.join(leaders, "digest", "left_semi").select("row.*")
 
 
@@ -92,8 +96,10 @@ def _classes_of_texts(documents: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _connect(vectors: DataFrame, likeness: Likeness, keep: Stage) -> DataFrame:
     """The ``label`` of each linked ``node``'s class. A node without a row is its own label."""
+    # A shingle weighs at least 1, so this bounds the shingles that a task samples or compares.
+    tasks = max(full_parallelism(vectors), math.ceil(vectors.agg(total("weight")).first().weight / _TASK_SHINGLES))
     signatures = keep(
-        vectors.repartition(full_parallelism(vectors), "node").mapInArrow(
+        vectors.repartition(tasks, "node").mapInArrow(
             partial(_signatures, likeness),
             "node long, weight double, shared_weight double, shingles int, buckets array<long>",
         )
@@ -101,7 +107,7 @@ def _connect(vectors: DataFrame, likeness: Likeness, keep: Stage) -> DataFrame:
     pivot_groups = max(1, math.ceil(signatures.agg(total("shingles")).first().shingles / _TILE_SHINGLES))
 
     def links_among(pairs: DataFrame) -> DataFrame:
-        return keep(_verified(keep(pairs), vectors, likeness.threshold, pivot_groups))
+        return keep(_verified(keep(pairs), vectors, likeness.threshold, pivot_groups, tasks))
 
     members = signatures.select("node", "weight", "shared_weight", F.explode("buckets").alias("bucket"))
     # Each text has one centre, which is more central than itself, so these links form trees.
@@ -188,7 +194,7 @@ def _in_contested_buckets(members: DataFrame, labels: DataFrame, bound: float) -
     )
 
 
-def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float, pivot_groups: int) -> DataFrame:
+def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float, pivot_groups: int, tasks: int) -> DataFrame:
     """The pairs that reach the threshold, as ``src`` and ``dst``.
 
     Pairs are cut into tiles by both their ends, and a vector travels once per tile, not once per
@@ -200,7 +206,7 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float, pivot_grou
     others = pairs.groupBy("tile", "node").agg(F.collect_list("pivot").alias("pivots"))
     return (
         join_skewed(stack([pivots, others]), large(vectors.select("node", "keys", "weights")), ["node"])
-        .repartition(full_parallelism(pairs), "tile")
+        .repartition(tasks, "tile")
         .sortWithinPartitions("tile", F.isnotnull("pivots"))
         .mapInArrow(partial(_compare, threshold), "src long, dst long")
     )

@@ -35,7 +35,8 @@ from grantscope.llm.batches import (
     questions,
     split_words,
 )
-from grantscope.llm.frames import in_blocks
+from grantscope.llm.frames import group_count, in_blocks, one_task_each
+from grantscope.primitives.joins import total
 from grantscope.workspace import Stage
 
 _BLOCK_BYTES = 2**23
@@ -52,19 +53,21 @@ def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float, kee
     ``min_shared`` of its weight is not that similar to any other, and is left out; so is a text
     without words.
     """
-    blocks, buckets = in_blocks(texts, _BLOCK_BYTES)
-    blocks = blocks.select("block", "number", "text")
+    buckets = group_count(texts, texts.agg(total("size")).first().size, _BLOCK_BYTES)
+    blocks, block_count = in_blocks(texts.select("number", "text"), buckets)
+    asked = blocks.mapInArrow(
+        partial(_local_frequencies, shingle_words, buckets),
+        "bucket long, keys array<long>, counts array<int>, block long",
+    )
     frequencies = keep(
-        blocks.mapInArrow(
-            partial(_local_frequencies, shingle_words, buckets),
-            "bucket long, keys array<long>, counts array<int>, block long",
-        )
+        one_task_each(asked, "bucket", buckets)
         .groupBy("bucket")
         .applyInArrow(_shared_frequencies, "block long, keys array<long>, values array<long>")
     )
     return (
-        blocks.groupBy("block")
-        .cogroup(frequencies.groupBy("block"))
+        one_task_each(blocks, "block", block_count)
+        .groupBy("block")
+        .cogroup(one_task_each(frequencies, "block", block_count).groupBy("block"))
         .applyInArrow(partial(_vectors, shingle_words, texts.count(), min_shared), _VECTORS)
     )
 

@@ -5,10 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from grantscope.llm import near_duplicates, queries
+from grantscope.llm import near_duplicates, queries, shingles
+from grantscope.llm.frames import numbered
 from grantscope.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from grantscope.llm.weighted_minhash import samples, weighted_jaccard
+from grantscope.workspace import ship_package, stage
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, edited, prose, with_clashing_columns
 
 
@@ -74,6 +77,31 @@ def test_families_chains_and_near_misses_equal_brute_force(spark, monkeypatch):
     assert class_ids(duplicate_classes(documents(spark, texts), Likeness(bands=30, band_samples=2))) == expected
 
 
+def test_the_default_bands_find_pairs_just_above_the_threshold(spark):
+    # Adding 14 to 18 words to 80 gives similarities from 0.84 down to 0.8003; with 19 the pair falls short.
+    sources = [prose(1000 + number, 80) for number in range(480)]
+    texts = [*sources, *(f"{source} {prose(2000 + number, 14 + number % 6)}" for number, source in enumerate(sources))]
+    expected, found = brute_force(dict(enumerate(texts))), class_ids(duplicate_classes(documents(spark, texts)))
+    links, found_links = ({pair for pair in enumerate(ids) if pair[0] != pair[1]} for ids in (expected, found))
+    assert 300 < len(links) < len(sources)
+    assert found_links <= links and len(found_links) >= 0.99 * len(links)
+
+
+def test_the_number_of_tasks_follows_the_texts_and_not_the_settings(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_BLOCK_BYTES", 2**12)
+    ship_package(spark)
+    texts = [prose(seed, 300) for seed in range(200)]
+    vectors = shingles.shingle_vectors(stage(numbered(documents(spark, texts))), 5, 0, stage)
+    per_task = [row["count"] for row in vectors.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == len(texts) and max(per_task) <= math.ceil(2**12 / min(map(len, texts)))
+
+
+def test_the_same_copy_stays_whatever_the_order_of_rows(spark):
+    rows = [(1, "same text", source) for source in ("c", "a", "b")] + [(2, "other", source) for source in ("a", "b")]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert by_id(drop_near_duplicates(corpus)) == [(1, "same text", "a"), (2, "other", "a")]
+
+
 def test_a_large_family_of_near_misses_needs_few_comparisons(spark, monkeypatch):
     compared, verified = [], near_duplicates._verified
 
