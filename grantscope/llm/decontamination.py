@@ -1,6 +1,7 @@
 """Finding benchmark passages in training documents by Wu-Manber search, without moving any document."""
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.batches import NOT_ALPHANUMERIC, count_pairs, expand, lists, offsets_of, split_words
-from grantscope.llm.frames import per_text, text_or_empty, unwrapped, wrapped
+from grantscope.llm.frames import per_text, text_digest, text_or_empty, unwrapped, wrapped
 from grantscope.llm.wu_manber import WuManber
-from grantscope.primitives.joins import total
+from grantscope.primitives.joins import join_skewed, stack, total
 from grantscope.workspace import ship_package, stage
 
 _OVERLAP = "n_words long, hit_words array<long>, item_ids array<string>"
+_HITS = ("hit_words", "item_ids")
 _UNKNOWN_WORD = -1
 
 
@@ -47,17 +49,16 @@ def benchmark_overlap(
     size = items.select(F.octet_length("text").alias("size")).agg(total("size")).first().size
     parts = max(1, math.ceil(size / max_broadcast_bytes))
 
-    rows = wrapped(documents, hit_words=F.array(), item_ids=F.array())
-    for part in range(parts):
+    def found_by(part: int, text: Column) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        windows = spark.sparkContext.broadcast(BenchmarkWindows(chosen.toArrow(), window_words))
-        # Staging between passes keeps one part of the benchmark at a time in the workers' memory.
-        searched = (stage(rows) if part else rows).withColumn("found", _overlap(windows, F.col("row.text")))
-        rows = searched.select(
-            "row",
-            "found.n_words",
-            *(F.array_union(name, f"found.{name}").alias(name) for name in ("hit_words", "item_ids")),
-        )
+        return _overlap(spark.sparkContext.broadcast(BenchmarkWindows(chosen.toArrow(), window_words)), text)
+
+    rows = wrapped(documents, **dict.fromkeys(_HITS, F.array()))
+    if parts > 1:
+        earlier = _stored_hits(documents, (found_by(part, F.col("text")) for part in range(1, parts)))
+        rows = join_skewed(wrapped(documents, digest=text_digest()), earlier, ["digest"], "left")
+    united = (F.array_union(F.coalesce(name, F.array()), f"found.{name}").alias(name) for name in _HITS)
+    rows = rows.withColumn("found", found_by(0, F.col("row.text"))).select("row", "found.n_words", *united)
     hits = F.size("hit_words").cast("long")
     return unwrapped(
         rows,
@@ -74,6 +75,13 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return judged.where("NOT contaminated").select("row.*")
 
 
+def _stored_hits(documents: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """What the searches find, by the ``digest`` of the text. One runs at a time, and no text is stored."""
+    passes = (documents.select(text_digest().alias("digest"), search.alias("found")) for search in searches)
+    hits = stack(stage(rows.select("digest", "found.*").where("size(hit_words) > 0")) for rows in passes)
+    return hits.groupBy("digest").agg(*(F.flatten(F.collect_set(name)).alias(name) for name in _HITS))
+
+
 def _overlap(windows: Broadcast, text: Column) -> Column:
     return per_text(lambda texts: windows.value.find(texts), _OVERLAP, text.cast("string"))
 
