@@ -179,6 +179,8 @@ def decode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` spell, special tokens included.
 
     A null list is empty, null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
+    Long lists are decoded whole, and repeated rows alike. An empty table gives no rows. Other columns
+    pass through, unless named ``decoded``.
     """
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(codec)

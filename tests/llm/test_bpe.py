@@ -84,3 +84,12 @@ def test_query_equals_the_library(spark, corpus_folder, corpus_texts, library):
         (doc_id, len(encoding.ids), digest(",".join(map(str, encoding.ids))), digest(text))
         for (doc_id, text), encoding in zip(corpus_texts.items(), encodings)
     ]
+
+
+def test_decoding_repeated_rows_a_clashing_column_and_an_empty_table(spark, codec, library):
+    rows = [(1, library.encode("twice").ids)] * 2
+    table = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, token_ids array<int>"), "decoded")
+    decoded = decode_documents(table, codec).collect()
+    assert [row.decoded for row in decoded] == ["twice"] * 2
+    assert_passed_through(decoded)
+    assert decode_documents(table.limit(0), codec).collect() == []

@@ -1,11 +1,23 @@
 """The insults, the name and the addresses here are made up for the tests."""
 
+import re
+
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from grantscope.llm.queries import default_codec
-from tests.llm.corpora import CLASHING_NAMES, by_id, edited, prose, write_tables
+from tests.llm.corpora import (
+    CLASHING_NAMES,
+    assert_passed_through,
+    by_id,
+    documents,
+    edited,
+    newly_stored,
+    prose,
+    with_clashing_columns,
+    write_tables,
+)
 
 QUESTION = " ".join(f"question{number}" for number in range(20))
 EXTRA_COLUMNS = [*CLASHING_NAMES, "score", "evidence", "class_id", "contaminated", "spans", "sanitised", "decoded"]
@@ -68,7 +80,10 @@ def test_only_personal_data_changes_a_row(stage_results):
 def test_a_rare_name_is_masked_in_the_one_copy_that_stays(spark, tmp_path):
     others = [(number, f"{prose(number, 30)} write to us at home") for number in range(200, 220)]
     copies = [(number, "write to Zorblat at z@clinic.test") for number in (300, 301, 302)]
-    rows = by_id(corpus_pipeline.run(spark, folder_of(tmp_path, others + copies)))
+    with newly_stored(spark) as left_behind:
+        corpus_pipeline.write_stages(spark, folder_of(tmp_path, others + copies), f"{tmp_path}/output")
+    assert not re.search("(?i)zorblat|clinic|home", str(left_behind))
+    rows = by_id(spark.read.parquet(f"{tmp_path}/output/tokens"))
     assert [(row.doc_id, row.text) for row in rows] == [*others, (300, "write to [TERM] at [EMAIL]")]
 
 
@@ -79,6 +94,13 @@ def test_tokens_spell_the_masked_texts(stage_results):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in rows)
 
 
+def test_the_last_stage_replaces_columns_named_like_its_results(spark):
+    corpus = with_clashing_columns(documents(spark, ["hello", None]), "token_ids", "n_tokens", "round_trips")
+    rows = by_id(corpus_pipeline.tokenise(spark, corpus, "unused"))
+    assert [(len(row.token_ids), row.n_tokens, row.round_trips) for row in rows] == [(1, 1, True), (0, 0, True)]
+    assert_passed_through(rows)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, folder_of(tmp_path, []))
     assert result.collect() == [] and result.columns[-3:] == ["token_ids", "n_tokens", "round_trips"]

@@ -7,7 +7,15 @@ import pyarrow.parquet as pq
 
 from grantscope.llm import queries
 from grantscope.llm.shuffle import _shuffle_bucket, shuffled_shards, write_shuffled_shards
-from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_passed_through,
+    by_id,
+    documents,
+    prose,
+    with_clashing_columns,
+    xxhash64,
+)
 
 
 def order_of(frame):
@@ -76,3 +84,16 @@ def test_query_lists_every_document_once(spark, corpus_folder, corpus_texts):
     contents = {doc_id: text.encode() for doc_id, text in corpus_texts.items()}
     assert [row[:3] for row in rows] == [(key, len(data) + 1, zlib.crc32(data)) for key, data in contents.items()]
     assert_even_and_gapless(rows, 8)
+
+
+def test_query_equals_a_replay_of_both_passes(spark, corpus_folder, corpus_tables):
+    buckets, order = [[] for _ in range(512)], []
+    for row in corpus_tables["documents"].to_pylist():
+        ticket = xxhash64("0", row["doc_id"], row["text"])
+        buckets[ticket % len(buckets)].append((ticket, row["doc_id"]))
+    for number, cards in enumerate(map(sorted, buckets)):
+        picks = np.random.default_rng([0, number]).integers(np.arange(len(cards)) + 1)
+        for last, pick in reversed(list(enumerate(picks))):
+            cards[last], cards[pick] = cards[pick], cards[last]
+        order += [doc_id for _, doc_id in cards]
+    assert order_of(queries.shuffled_shards(spark, corpus_folder)) == order

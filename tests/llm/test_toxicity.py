@@ -70,6 +70,28 @@ def test_evidence_is_the_nearest_examples_by_cosine(spark, model):
     assert [example.similarity for example in row.evidence] == pytest.approx([cosines[e.doc_id] for e in row.evidence])
 
 
+def test_scores_equal_calibrated_votes_over_all_examples(spark):
+    # Texts differ in length, so no two examples tie. A few are labelled wrongly, so both sides get votes.
+    texts = [text_of(number) + " ba" * number for number in range(400)]
+    toxic = np.array([number % 5 == 0 and number % 35 != 0 for number in range(300)])
+    fitted = fit_toxicity_model(documents(spark, texts), labels_of(spark, list(enumerate(map(int, toxic)))))
+    counts = np.array([[text.split().count(cue.decode()) for cue in fitted.space.cues] for text in texts])
+    weights = (counts > 0) * (1 + np.log(counts.clip(1))) * (1 + np.log(401 / (1 + (counts > 0).sum(axis=0))))
+    other_words = np.array([len(text.split()) for text in texts]) - counts.sum(axis=1)
+    vectors = weights / np.sqrt((weights**2).sum(axis=1) + other_words)[:, None]
+    cosines = vectors @ vectors[:300].T
+    np.fill_diagonal(cosines, 0)
+    squares = (cosines * (cosines >= np.sort(cosines)[:, [-15]])) ** 2
+    votes = np.column_stack([np.ones(400), np.sqrt(squares @ ~toxic), np.sqrt(squares @ toxic)])
+
+    known, labels, slopes = np.vstack([votes[:300], [1, 0, 0]]), np.append(toxic, False), np.zeros(3)
+    for _ in range(50_000):
+        slopes += 0.01 * (known.T @ (labels - 1 / (1 + np.exp(-known @ slopes))) - 0.1 * slopes)
+    rows = by_id(fitted.score(documents(spark, texts[300:])))
+    assert votes[300:, 1].any()
+    assert [row.score for row in rows] == pytest.approx(1 / (1 + np.exp(-votes[300:] @ slopes)), abs=1e-5)
+
+
 def test_every_significant_word_is_a_cue(spark):
     common, rarer = (" ".join(f"{insult}{number}" for number in range(2100)) for insult in INSULTS[:2])
     corpus = documents(spark, [f"{text} n{at}" for at, text in enumerate([common] * 20 + [rarer] * 15 + ["ba"] * 60)])

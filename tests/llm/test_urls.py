@@ -1,3 +1,5 @@
+import re
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +81,19 @@ def test_query_agrees_with_sql(spark, corpus_tables):
     blocklist = pa.table({"url": [f"{url}#seen" for url in pages["url"].to_pylist()[::3]]})
     actual = queries.url_verdicts(spark.createDataFrame(pages), spark.createDataFrame(blocklist))
     assert_same_rows(actual.toArrow(), duckdb_rows(sql.statement("url_verdicts"), pages=pages, blocklist=blocklist))
+
+
+def test_query_equals_plain_python(spark, corpus_tables):
+    def judged(url):
+        host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+        host = host.encode().lower().decode()
+        fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+        rule = max((one for one in fitting if path.startswith(one.path)), key=lambda one: len(one.name), default=None)
+        return host, path, rule and rule.name, rule.verdict if rule else "block" if url in reported else "allow"
+
+    pages = corpus_tables["pages"].sort_by("page_id").select(["page_id", "url"])
+    reported = set(pages["url"].to_pylist()[10::3])
+    blocklist = urls(spark, [re.sub("^[a-z]+", "FTP", url) + "#reported" for url in reported])
+    actual = queries.url_verdicts(spark.createDataFrame(pages), blocklist).sort("page_id").collect()
+    assert [row[1:5] for row in actual] == [judged(url) for url in pages["url"].to_pylist()]
+    assert any(row.verdict == "block" and row.rule is None for row in actual)
