@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,19 +53,22 @@ class CarriedState:
 
     def _apply(self, table: UpsertTable, store: CentralStore, applied: int, upcoming: Column) -> None:
         """A copy that displaces an equal one cancels out. Only a key that really loses a record is worked out anew."""
+        settled = partial(self._settled, upcoming=upcoming)
         net, counts = checkpoint_counting(self._net(store.changes(after=applied)), lost=F.col("sign") < 0)
         arrivals, losers = net.where("sign > 0"), net.where("sign < 0").select(*self.keys, "gained").distinct()
-        if counts["lost"]:
-            suspects = possible_matches(store.changes(), losers, self.keys, counts["lost"])
-            arrivals = stack([arrivals, self._net(join_skewed(suspects, losers, self.keys, "left_semi"))])
+        if not counts["lost"]:
+            table.merge(store.last_load(), settled(arrivals), settled)
+            return
 
         def combine(both: DataFrame) -> DataFrame:
-            if counts["lost"]:
-                intact = join_skewed(both.where("arriving IS NULL"), losers, [*self.keys, "gained"], "left_anti")
-                both = stack([intact, both.where("arriving")])
-            return self._settled(both, upcoming)
-
-        table.merge(store.last_load(), self._settled(arrivals, upcoming).withColumn("arriving", F.lit(True)), combine)
+            intact = join_skewed(both.where("arriving IS NULL"), losers, [*self.keys, "gained"], "left_anti")
+            return settled(stack([intact, both.where("arriving")]))
+
+        suspects = possible_matches(store.changes(), losers, self.keys, counts["lost"])
+        remaining = self._net(join_skewed(suspects, losers, self.keys, "left_semi"))
+        arrivals = settled(stack([arrivals, remaining])).withColumn("arriving", F.lit(True))
+        # The losers go along as empty rows, or a key with no record left would not be touched.
+        table.merge(store.last_load(), stack([arrivals, losers]), combine)
 
     def _narrowed(self, records: DataFrame, *further: str) -> DataFrame:
         return records.where(self.relevant).select(*self.keys, *self.values, *further)

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with an offset and daylight saving shows up any code that leans on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
