@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from grantscope import folders
 from grantscope.operators import deliveries
-from grantscope.operators.deliveries import Feed
+from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, Feed
 from grantscope.primitives.joins import first_per_key, join_skewed, possible_matches, stack, total, without_copies
 from grantscope.primitives.planning import large, spread
 from grantscope.sinks.tables import append_new, empty_table
@@ -133,3 +133,21 @@ class CentralStore:
         paths = [f"{self.folder}/loads/{number:08d}/{table}" for number in range(after + 1, self.last_load() + 1)]
         paths = [path for path in paths if folders.exists(self.spark, path)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+
+def follow_activity_log(tree: FileTree, accounts: DataFrame, folder: str) -> DataFrame:
+    """All valid events that a tree has held so far, each once. Only files that are new or changed are read.
+
+    ``folder`` remembers them from call to call.
+    """
+    return _followed(tree, CentralStore(folder, ACTIVITY_FEED, accounts))
+
+
+def follow_config_items(tree: FileTree, accounts: DataFrame, folder: str) -> DataFrame:
+    """As :func:`follow_activity_log`, for configuration items."""
+    return _followed(tree, CentralStore(folder, CONFIG_FEED, accounts))
+
+
+def _followed(tree: FileTree, store: CentralStore) -> DataFrame:
+    store.catch_up(empty_table(store.spark, SCHEMAS[store.feed.table]), tree)
+    return store.rows()

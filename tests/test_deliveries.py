@@ -16,7 +16,7 @@ from grantscope.queries import open_estate, sql
 from grantscope.sources.file_trees import FileTree
 from grantscope.sources.tables import Tables
 from grantscope.streaming.carried_state import LAST_USES
-from grantscope.streaming.central_store import CentralStore
+from grantscope.streaming.central_store import CentralStore, follow_activity_log
 from tests.builders import HOME, account, ago, arn, catalog, config_item, deliver, event, listing, policy, rows_of
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -156,6 +156,19 @@ def test_a_late_first_delivery_corrects_the_carried_last_use(spark, folder):
     assert last_use(0) == [(ago(days=10),)]
 
 
+def test_rewriting_or_removing_a_followed_file_erases_nothing(spark, folder):
+    def services():
+        events = follow_activity_log(FileTree(f"{folder}/tree"), Tables(spark, str(folder)).accounts, f"{folder}/log")
+        return rows_of(events, "event_id", "service_namespace")
+
+    put(folder, "CloudTrail", "a.json.gz", calls(ec2=2, kms=3))
+    put(folder, "CloudTrail", "b.json.gz", calls(s3=4))
+    assert services() == [(2, "ec2"), (3, "kms"), (4, "s3")]
+    put(folder, "CloudTrail", "a.json.gz", calls(sns=2, sqs=5), modified=1)
+    next((folder / "tree").rglob("b.json.gz")).unlink()
+    assert services() == [(2, "ec2"), (3, "kms"), (4, "s3"), (5, "sqs")]
+
+
 def test_a_forged_twin_and_a_lost_file_show_in_the_evidence(spark, folder):
     true, forged = uses("ec2", {2: 5}), uses("kms", {2: 5})
     put(folder, "CloudTrail", "a.json.gz", gzip.compress(true.encode()))
