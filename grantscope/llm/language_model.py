@@ -92,7 +92,7 @@ class BloomLanguageModel:
             ranges = one_task_each(stack([found, repeats, no_ngrams]), "bucket", buckets[length])
             fill = partial(_segment_and_repeats, bits_per_insertion, buckets[length - 1])
             filled = stage(ranges.mapInArrow(fill, f"{_KEYS}, bits binary"))
-            filters.insert(0, LogFrequencyFilter(filled.select("bucket", "bits").dropna(), buckets[length]))
+            filters.insert(0, LogFrequencyFilter(filled.where("bits IS NOT NULL"), buckets[length]))
             repeats = filled.drop("bits").where("keys IS NOT NULL")
         return cls(unigrams, filters)
 

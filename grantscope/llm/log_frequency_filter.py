@@ -11,6 +11,7 @@ consecutive words, so a count costs about one cache miss.
 """
 
 import math
+import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from functools import cached_property, lru_cache, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +74,7 @@ def filled_segment(keys: np.ndarray, counts: np.ndarray, bits_per_insertion: int
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """A stored table with the ``bits`` of each range of keys, or ``bucket``, that holds a key."""
+    """A Parquet table with a file for the ``bits`` of each range of keys, or ``bucket``, that holds a key."""
 
     segments: DataFrame
     segment_count: int
@@ -92,17 +94,20 @@ class LogFrequencyFilter:
         spark = self.segments.sparkSession
         folder = shared_folder(spark)
         write = partial(_write_file, arrow_uri(spark, folder), self.segment_count)
-        [(name,)] = self.segments.coalesce(1).mapInArrow(write, "name string").collect() or [(None,)]
+        in_one_task = self.segments.select("bucket", "bits").coalesce(1)
+        [(name,)] = in_one_task.mapInArrow(write, "name string").collect() or [(None,)]
         return partial(_estimate, on_every_executor(spark, f"{folder}/{name}"), self.segment_count) if name else _zeros
 
     def answer(self, asked: DataFrame, with_twins: bool) -> DataFrame:
-        """The ``levels`` for each row of :meth:`Inquiry.questions`, without moving the whole filter to anyone.
+        """The ``levels`` for each row of :meth:`Inquiry.questions`, without shuffling the filter.
 
-        A task holds one segment, and the questions for that segment stream past it.
+        A task is told only which file has its segment. It reads that, and the questions stream past it.
         """
-        rows = one_task_each(stack([self.segments, asked]), "bucket", self.segment_count)
-        answer = partial(_answer_from_segment, with_twins)
-        return rows.sortWithinPartitions(F.isnull("bits")).mapInArrow(answer, "block long, bucket int, levels binary")
+        folder = arrow_uri(asked.sparkSession, posixpath.dirname(self.segments.inputFiles()[0]))
+        files = self.segments.select("bucket", F.col("_metadata.file_name").alias("file"))
+        rows = one_task_each(stack([files, asked]), "bucket", self.segment_count)
+        answer = partial(_answer_from_segment, folder, with_twins)
+        return rows.sortWithinPartitions(F.isnull("file")).mapInArrow(answer, "block long, bucket int, levels binary")
 
 
 class Inquiry:
@@ -186,11 +191,18 @@ def _zeros(keys: np.ndarray) -> np.ndarray:
     return np.zeros(len(keys))
 
 
-def _answer_from_segment(with_twins: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_segment(folder: str, file: str) -> np.ndarray:
+    file_system, base = fs.FileSystem.from_uri(folder)
+    with pq.ParquetFile(f"{base}/{file}", filesystem=file_system) as stored:
+        [bits] = stored.read(["bits"], use_threads=False)["bits"].drop_null().to_pylist()
+    return np.frombuffer(bits, np.uint64)
+
+
+def _answer_from_segment(folder: str, with_twins: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words = np.frombuffer(_EMPTY_SEGMENT, np.uint64)
     for asked in (batch[part] for batch in batches for part in text_portions(batch["fingerprints"])):
-        if asked["bits"][0].is_valid:
-            words, asked = np.frombuffer(asked["bits"][0].as_py(), np.uint64), asked[1:]
+        if asked["file"][0].is_valid:
+            words, asked = _read_segment(folder, asked["file"][0].as_py()), asked[1:]
         data, offsets = text_bytes(asked["fingerprints"])
         keys = data.view(np.uint32).astype(np.uint64)
         wanted = [keys, twins(keys)] if with_twins else [keys]
