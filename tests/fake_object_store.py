@@ -2,10 +2,16 @@
 
 import io
 import json
+import sys
 import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
+from pyspark import cloudpickle
+
+# Python workers cannot import the tests, so they are sent this module itself.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class FakeClient:
