@@ -5,12 +5,14 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.functions.object_paths import unpacked_path
 from grantscope.functions.times import in_utc
 from grantscope.operators.compliance import MAX_KEY_AGE_DAYS, PasswordRequirements
+from grantscope.operators.custody import RECHECK_DAYS
+from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED
 from grantscope.operators.exposure import ACCOUNT_SCOPE, SCOPES
 from grantscope.operators.retention import RetentionLimits
 from grantscope.plans import (
@@ -31,7 +33,6 @@ from grantscope.sinks.stores import Store, store_at
 from grantscope.sinks.tables import write_table
 from grantscope.sources import exports, file_trees
 from grantscope.sources.file_trees import FileTree
-from grantscope.sources.listings import lies_within
 from grantscope.sources.tables import Tables
 from grantscope.streaming.job import StreamJob
 
@@ -70,6 +71,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "merge-activity": log_store.merge_activity_deliveries,
     "ingest-config": log_store.ingest_config_files,
     "validate-logs": log_store.validate_log_files,
+    "watch-logs": log_store.watch_log_files,
     "tamper-impact": log_store.log_tamper_impact,
     "load-summaries": report_buckets.load_archived_summaries,
     "load-reports": report_buckets.load_archived_details,
@@ -81,6 +83,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 # These jobs list the log tree themselves, to read only its new files.
 DELIVERY_JOBS = ("audit-deliveries", "conformance-deliveries")
+# These need only one feed of a log tree, or only its hashes.
+TREE_READERS = {
+    "ingest-activity": partial(file_trees.read_log_files, feed=ACTIVITY_FEED),
+    "merge-activity": partial(file_trees.read_log_files, feed=ACTIVITY_FEED),
+    "ingest-config": partial(file_trees.read_log_files, feed=CONFIG_FEED),
+    "validate-logs": file_trees.hash_log_files,
+}
 PUBLISHING_JOBS = ("audit", "audit-deliveries", "publish", "repair-pointers")
 EXPORTS = {
     "role_pages": exports.scan_roles,
@@ -132,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].set_defaults(options=_streamed_reports)
     for name in PUBLISHING_JOBS:
         _add_store_options(commands[name])
+    _add_watch_options(commands["watch-logs"])
     _add_rule_options(commands["conformance"])
     _add_scope_option(commands["scan-exposure"])
     _add_retention_options(commands["plan-lifecycle"])
@@ -155,6 +165,16 @@ def _add_request_options(command: argparse.ArgumentParser) -> None:
     command.set_defaults(options=lambda arguments: {"request": _from_arguments(AuditRequest, arguments)})
 
 
+def _add_watch_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--recheck-days", type=int, default=RECHECK_DAYS, help="reread unchanged files this often")
+    command.set_defaults(
+        options=lambda arguments: {
+            "tree": FileTree(arguments.log_tree, arguments.within) if arguments.log_tree else None,
+            "recheck_days": arguments.recheck_days,
+        }
+    )
+
+
 def _add_rule_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--max-key-age-days", type=int, default=MAX_KEY_AGE_DAYS)
     command.add_argument("--strict-passwords", action="store_const", const=PasswordRequirements())
@@ -210,12 +230,12 @@ def _report_store(spark: SparkSession, arguments: argparse.Namespace) -> dict[st
 
 def _open_tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
     given = {table: scan(spark, path) for table, scan in EXPORTS.items() if (path := getattr(arguments, table))}
-    if arguments.log_tree and arguments.job not in DELIVERY_JOBS:
-        given["log_files"] = file_trees.read_log_files(spark, arguments.log_tree, arguments.within)
+    if arguments.log_tree and arguments.job not in (*DELIVERY_JOBS, "watch-logs"):
+        read_tree = TREE_READERS.get(arguments.job, file_trees.read_log_files)
+        given["log_files"] = read_tree(spark, arguments.log_tree, arguments.within)
     if arguments.log_tree and arguments.job in ("validate-logs", "tamper-impact"):
         manifest = Tables(spark, arguments.input, arguments.format).log_manifest
-        in_scope = lies_within(unpacked_path("file_path"), arguments.within.removesuffix(".gz"))
-        given["log_manifest"] = manifest.where(in_scope)
+        given["log_manifest"] = FileTree(arguments.log_tree, arguments.within).narrowed(manifest)
     if arguments.report_tree:
         given["report_objects"] = file_trees.read_report_objects(spark, arguments.report_tree, arguments.within)
     return Tables(spark, arguments.input, arguments.format, **given)

@@ -81,31 +81,42 @@ def belongs_to(feed: Feed) -> Column:
     return F.col("file_path").rlike(f"^{LOG_ROOT}/[^/]*/{feed.folder}/")
 
 
+def foreign_to(feed: Feed) -> Column:
+    """Whether ``file_path`` lies in a folder of another feed."""
+    return F.array_contains(F.array(*(belongs_to(other) for other in FEEDS if other is not feed)), True)
+
+
 def parse_deliveries(files: DataFrame, accounts: DataFrame, feed: Feed) -> DataFrame:
     """One row per record of the feed's files, with the account from the path and a ``reason``.
 
     ``reason`` is null for a valid record. A file that is unreadable, or lies outside the prefixes of
     registered accounts, gives one row with a reason and no ``position``. Files of the other feeds
     give none. Each text is parsed once, for the valid and the rejected rows together.
+
+    A file of a tree may come in parts, each with its ``first_position``, or with a ``fault`` for a text.
     """
-    foreign = F.array_contains(F.array(*(belongs_to(other) for other in FEEDS if other is not feed)), True)
-    own = with_stored_path(files).where(~foreign).withColumn("account_id", path_account())
+    if "first_position" not in files.columns:
+        files = files.withColumns({"first_position": F.lit(0), "fault": F.lit(None).cast("string")})
+    own = with_stored_path(files).where(~foreign_to(feed)).withColumn("account_id", path_account())
     placed = flag_registered(own, accounts, "account_id", "registered")
     expected = F.col("registered") & belongs_to(feed)
     listed = (
-        placed.transform(computed_once, "document", F.when(expected, js.parse_object(F.col("file_text"))))
+        placed.where(expected | (F.col("first_position") == 0))
+        .transform(computed_once, "document", F.when(expected, js.parse_object(F.col("file_text"))))
         .transform(computed_once, "records", js.list_at("document", f"$.{feed.list_key}"))
     )
     file_reason = F.coalesce(
         F.when(~expected, MISPLACED),
+        F.col("fault"),
         js.unreadable_reason("file_text"),
         F.when(F.isnull("records"), f"no {feed.list_key} list"),
     )
     origin = ["account_id", "file_path", "stored_path", "delivered_at"]
     field_reasons = [F.when(F.isnull(name), f"missing or malformed {name}") for name in feed.required]
     return (
-        listed.select(*origin, "records", file_reason.alias("reason"))
-        .select(*origin, "reason", F.posexplode_outer("records").alias("position", "record"))
+        listed.select(*origin, "first_position", "records", file_reason.alias("reason"))
+        .select(*origin, "first_position", "reason", F.posexplode_outer("records").alias("position", "record"))
+        .selectExpr(*origin, "reason", "first_position + position AS position", "record")
         .where("position IS NOT NULL OR reason IS NOT NULL")
         .select("*", *js.read_fields("record", feed.fields))
         .withColumn("reason", F.coalesce("reason", *field_reasons))

@@ -23,10 +23,12 @@ def validate_log_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
 
     The files of a tree have a ``stored_path``, which the result then has too. Each gets its own row and is
     judged by its own content. A gzip file that is not listed under its own name is held against the entry
-    for its unpacked name, ``listed_as``, and takes that name unless a plain file has it.
+    for its unpacked name, ``listed_as``, and takes that name unless a plain file has it. They also bring
+    their ``file_sha256``, taken as the bytes streamed in, so they need no text and may have any size.
     """
     listed = manifest.select(F.col("file_path").alias("path"), F.lower("sha256").alias("expected"))
-    stored = with_stored_path(files).selectExpr("stored_path AS path", "sha2(file_text, 256) AS actual", "stored_path")
+    digest = "file_sha256" if "file_sha256" in files.columns else "sha2(file_text, 256)"
+    stored = with_stored_path(files).selectExpr("stored_path AS path", f"{digest} AS actual", "stored_path")
     hashes = stack([listed, stored])
     digests = [F.max("expected").alias("expected_sha256"), F.max("actual").alias("actual_sha256")]
     if "stored_path" in files.columns:

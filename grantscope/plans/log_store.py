@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope import folders
-from grantscope.operators import deliveries, integrity, tampering, usage
+from grantscope.functions.times import instant
+from grantscope.operators import custody, deliveries, integrity, tampering, usage
 from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, Feed
 from grantscope.plans.estate import Estate
 from grantscope.primitives.joins import without_copies
 from grantscope.primitives.planning import spread
-from grantscope.sinks.tables import append_events, append_new, write_table
-from grantscope.workspace import cached, stage
+from grantscope.sinks.tables import append_events, append_new, previous_run, write_table
+from grantscope.sources.file_trees import FileTree, still_there
+from grantscope.sources.listings import LISTING, list_files
+from grantscope.sources.stored_files import with_digests
+from grantscope.workspace import cached, stage, staging
+
+_DIGESTS = f"{LISTING}, file_sha256 string, hashed_at timestamp"
 
 
 def ingest_activity_files(estate: Estate, output: str) -> DataFrame:
@@ -42,12 +48,52 @@ def ingest_config_files(estate: Estate, output: str) -> DataFrame:
 
 def validate_log_files(estate: Estate, output: str) -> DataFrame:
     """Write and return ``log_file_statuses``, and write those that are not valid to ``log_file_exceptions``."""
-    statuses = integrity.validate_log_files(estate.tables.log_files, estate.tables.log_manifest)
-    statuses = write_table(statuses, output, "log_file_statuses", estate.as_of)
+    return _write_statuses(estate, output, estate.tables.log_files, estate.tables.log_manifest)
+
+
+def watch_log_files(
+    estate: Estate, output: str, tree: FileTree | None = None, recheck_days: int = custody.RECHECK_DAYS
+) -> DataFrame:
+    """Validate the logs again and again, and hold each file against the hash at which it was first found valid.
+
+    Writes what :func:`validate_log_files` writes, adds to ``log_file_seals``, and writes and returns
+    ``log_file_custody``. Keep ``output`` out of the reach of those who can write to the logs.
+
+    Of a ``tree`` a run reads the files that are new, changed or were not valid last time, and enough of the
+    others that no verdict rests on a digest as old as ``recheck_days``. ``log_file_digests`` tells when each
+    was read.
+    """
+    tables, as_of = estate.tables, estate.as_of
+    files = _current_digests(estate, output, tree, recheck_days) if tree else tables.log_files
+    manifest = tree.narrowed(tables.log_manifest) if tree else tables.log_manifest
+    statuses = _write_statuses(estate, output, files, manifest)
+    seals = append_new(custody.new_seals(statuses, as_of), f"{output}/log_file_seals", ["file_path"])
+    if tree:
+        seals = tree.narrowed(seals)
+    else:
+        files = statuses.selectExpr("file_path", "actual_sha256 AS file_sha256")
+    return write_table(custody.custody_of(files, manifest, seals), output, "log_file_custody", as_of)
+
+
+def _write_statuses(estate: Estate, output: str, files: DataFrame, manifest: DataFrame) -> DataFrame:
+    statuses = write_table(integrity.validate_log_files(files, manifest), output, "log_file_statuses", estate.as_of)
     write_table(statuses.where(F.col("status") != integrity.VALID), output, "log_file_exceptions", estate.as_of)
     return statuses
 
 
+def _current_digests(estate: Estate, output: str, tree: FileTree, recheck_days: int) -> DataFrame:
+    spark, as_of = estate.tables.spark, estate.as_of
+    doubted = previous_run(spark, output, "log_file_exceptions", as_of, "stored_path string").toDF("path")
+    earlier = previous_run(spark, output, "log_file_digests", as_of, _DIGESTS).join(doubted, "path", "left_anti")
+    listing = list_files(spark, tree.root, tree.within)
+    with staging(spark) as keep:
+        known = keep(custody.with_carried_digests(listing, earlier, as_of, recheck_days))
+        due = known.where("file_sha256 IS NULL").select(*listing.columns)
+        fresh = still_there(with_digests(due, tree.root)).drop("fault").withColumn("hashed_at", instant(as_of))
+        digests = known.where("file_sha256 IS NOT NULL").unionByName(fresh)
+        return write_table(digests, output, "log_file_digests", as_of).withColumnRenamed("path", "stored_path")
+
+
 def log_tamper_impact(estate: Estate, output: str) -> DataFrame:
     """Write and return ``usage_evidence``: how far the files behind each permission's status can be trusted.
 
@@ -55,7 +101,7 @@ def log_tamper_impact(estate: Estate, output: str) -> DataFrame:
     """
     tables, as_of = estate.tables, estate.as_of
     # One reading serves both the hashes and the records, so a file cannot change in between.
-    with cached(spread(tables.log_files, "file_path")) as files:
+    with cached(_dealt_out(tables.log_files)) as files:
         doubts = tampering.file_doubts(files, tables.log_manifest).where("reason IS NOT NULL")
         doubts = write_table(doubts, output, "doubtful_files", as_of)
         records = deliveries.parse_deliveries(files, tables.accounts, ACTIVITY_FEED).where("reason IS NULL")
@@ -66,11 +112,15 @@ def log_tamper_impact(estate: Estate, output: str) -> DataFrame:
 
 def _unpack(estate: Estate, output: str, feed: Feed) -> DataFrame:
     """The feed's valid records; everything else is added to ``quarantine/log_records``."""
-    files = spread(estate.tables.log_files, "file_path")
-    parsed = stage(deliveries.parse_deliveries(files, estate.tables.accounts, feed))
+    parsed = stage(deliveries.parse_deliveries(_dealt_out(estate.tables.log_files), estate.tables.accounts, feed))
     append_new(deliveries.rejected_records(parsed), f"{output}/quarantine/log_records", ["file_path", "position"])
     return deliveries.accepted_records(parsed, feed)
 
 
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """The files of a tree are shared among the tasks already."""
+    return files if "stored_path" in files.columns else spread(files, "file_path")
+
+
 def _without_file(stored: DataFrame, feed: Feed) -> DataFrame:
     return without_copies(stored, feed.key).withColumn("file_path", F.lit(None).cast("string"))

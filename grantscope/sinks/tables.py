@@ -32,13 +32,22 @@ def write_table(rows: DataFrame, output: str, name: str, as_of: datetime) -> Dat
     _install_ready_runs(spark, table)
     if folders.exists(spark, f"{table}/{run}"):
         pending = _pending_folder(table)
-        rows.write.parquet(pending)
+        rows.write.options(**folders.MARK_COMPLETE).parquet(pending)
         _put_in_place(spark, pending, table, run)
     else:
-        rows.write.parquet(f"{table}/{run}")
+        rows.write.options(**folders.MARK_COMPLETE).parquet(f"{table}/{run}")
     return spark.read.schema(rows.schema).parquet(f"{table}/{run}")
 
 
+def previous_run(spark: SparkSession, output: str, name: str, as_of: datetime, schema: str) -> DataFrame:
+    """The last complete partition that :func:`write_table` wrote for a time before ``as_of``; empty if none."""
+    table, own = f"{output}/{name}", f"run={run_stamp(as_of)}"
+    for run in reversed(folders.child_names(spark, table)):
+        if run.startswith("run=") and run < own and folders.is_complete(spark, f"{table}/{run}"):
+            return spark.read.schema(schema).parquet(f"{table}/{run}")
+    return empty_table(spark, schema)
+
+
 def write_runs(rows: DataFrame, output: str, name: str) -> DataFrame:
     """As :func:`write_table` for all the stamps in the column ``run``; returns the whole table."""
     spark, table = rows.sparkSession, f"{output}/{name}"

@@ -10,41 +10,67 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions.object_paths import bucket_and_key, unpacked_path
-from grantscope.operators import archive
+from grantscope.operators import archive, deliveries
 from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, LOG_ROOT, Feed, delivered_records
 from grantscope.operators.reports import DETAIL_SECTIONS, FULL_REPORT_FILE
 from grantscope.sources.json_streams import read_members
-from grantscope.sources.listings import list_files, list_files_under, with_content
+from grantscope.sources.listings import lies_within, list_files, list_files_under, with_content
+from grantscope.sources.stored_files import GONE, PART_BYTES, in_parts, with_digests
 
 
 @dataclass(frozen=True)
 class FileTree:
-    """A folder tree, narrowed by the glob ``within``."""
+    """A folder tree, narrowed by the glob ``within``. Log files above ``part_bytes`` are read in parts."""
 
     root: str
     within: str = ""
+    part_bytes: int = PART_BYTES
 
+    def narrowed(self, entries: DataFrame) -> DataFrame:
+        """The rows whose ``file_path`` lies within the glob, with or without ``.gz``."""
+        return entries.where(lies_within(unpacked_path("file_path"), self.within.removesuffix(".gz")))
 
-def read_log_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
-    """The plain and gzip files under ``root`` as a ``log_files`` table."""
-    return as_log_files(list_files(spark, root, within), root)
 
+def read_log_files(
+    spark: SparkSession, root: str, within: str = "", feed: Feed | None = None, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """The plain and gzip files under ``root`` as a ``log_files`` table; see :func:`as_log_files`."""
+    return still_there(as_log_files(list_files(spark, root, within), root, feed, part_bytes))
 
-def as_log_files(listing: DataFrame, root: str) -> DataFrame:
-    """Read the listed files, each with its ``stored_path``. A damaged archive has a null text.
 
-    ``file_path`` is that path without ``.gz``, unless a plain file of that name lies beside it.
+def hash_log_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
+    """Only the ``stored_path`` and ``file_sha256`` of each file, which is all that validating a tree needs."""
+    hashed = still_there(with_digests(list_files(spark, root, within), root))
+    return hashed.selectExpr("path AS stored_path", "file_sha256")
+
+
+def as_log_files(listing: DataFrame, root: str, feed: Feed | None = None, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Read the listed files, each with its ``stored_path`` and its ``file_sha256`` or ``fault``.
+
+    ``file_path`` is that path without ``.gz``, unless a plain file of that name lies beside it. A large
+    file comes in several rows, whose texts hold its records from ``first_position`` on. With a ``feed``,
+    the files of the other feeds are not opened.
     """
     alone = F.count("*").over(Window.partitionBy(unpacked_path("path"))) == 1
     named = listing.withColumn("file_path", F.when(alone, unpacked_path("path")).otherwise(F.col("path")))
-    return with_content(named, root, inflate=True).select(
+    wanted = named.where(~deliveries.foreign_to(feed)) if feed else named
+    list_key = F.coalesce(*(F.when(deliveries.belongs_to(each), each.list_key) for each in deliveries.FEEDS))
+    return in_parts(wanted.withColumn("list_key", list_key), root, part_bytes).select(
         "file_path",
         F.col("modified_at").alias("delivered_at"),
         F.col("content").cast("string").alias("file_text"),
         F.col("path").alias("stored_path"),
+        "first_position",
+        "file_sha256",
+        "fault",
     )
 
 
+def still_there(files: DataFrame) -> DataFrame:
+    """Leave out the files that went after they were listed, as a slightly later listing would."""
+    return files.where(~F.col("fault").eqNullSafe(GONE))
+
+
 def read_report_objects(spark: SparkSession, root: str, within: str = "") -> DataFrame:
     """The files under ``root``, which has a folder per bucket, as a ``report_objects`` table."""
     bucket, key = bucket_and_key(F.col("path"))
@@ -82,7 +108,7 @@ def scan_config_items(spark: SparkSession, root: str, accounts: DataFrame) -> Da
 def _scan_feed(root: str, accounts: DataFrame, feed: Feed) -> DataFrame:
     """Only the feed's own folder of each account is listed."""
     prefixes = accounts.select(F.format_string(f"{LOG_ROOT}/%s/{feed.folder}", "account_id").alias("path"))
-    return delivered_records(as_log_files(list_files_under(prefixes, root), root), accounts, feed)
+    return delivered_records(as_log_files(list_files_under(prefixes, root), root, feed), accounts, feed)
 
 
 def scan_report_archive(spark: SparkSession, root: str, kind: str = "summary") -> DataFrame:

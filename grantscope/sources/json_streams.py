@@ -5,6 +5,7 @@ Python only finds where values end. Spark parses the pieces, after they have bee
 
 import io
 import json
+import math
 import re
 from collections.abc import Collection, Iterator
 from typing import TextIO
@@ -57,9 +58,14 @@ def read_members(
     return cut.where(F.isnull("member")).select("path", "reason"), pieces.select("path", "member", "position", "text")
 
 
-def pieces_of(stream: TextIO, whole: Collection[str], lists: Collection[str]) -> Iterator[dict]:
-    """The pieces of one text; then, if it proves readable, the members that count; then its ``reason``."""
-    reader, counting = _Reader(stream), {}
+def pieces_of(
+    stream: TextIO, whole: Collection[str], lists: Collection[str], longest: float = math.inf
+) -> Iterator[dict]:
+    """The pieces of one text; then, if it proves readable, the members that count; then its ``reason``.
+
+    A list element or other member of more than ``longest`` characters makes the text unreadable.
+    """
+    reader, counting = _Reader(stream, longest), {}
     if reader.is_empty():
         yield {"reason": EMPTY_TEXT}
         return
@@ -74,6 +80,7 @@ def pieces_of(stream: TextIO, whole: Collection[str], lists: Collection[str]) ->
                 elements = ({**member, "position": at, "text": reader.value()} for at in reader.entries("[", "]"))
                 yield from (element for element in elements if member["member"] in lists)
             else:
+                counting.pop(member["member"], None)
                 reader.value()
         reader.expect("")
     except (ValueError, RecursionError):
@@ -91,8 +98,8 @@ class _Reader:
 
     _decoder = json.JSONDecoder(parse_constant=_refuse)
 
-    def __init__(self, stream: TextIO) -> None:
-        self._stream, self._text, self._at = stream, "", 0
+    def __init__(self, stream: TextIO, longest: float) -> None:
+        self._stream, self._longest, self._text, self._at = stream, longest, "", 0
 
     def is_empty(self) -> bool:
         return not self._text and not self._read_on()
@@ -135,9 +142,12 @@ class _Reader:
                 _, end = self._decoder.raw_decode(self._text, self._at)
             except json.JSONDecodeError as error:
                 cut_short = error.msg.startswith("Unterminated") or error.pos + _LOOK_AHEAD > len(self._text)
-                if not (cut_short and self._read_on()):
+                may_fit = len(self._text) - self._at <= self._longest
+                if not (cut_short and may_fit and self._read_on()):
                     raise
             else:
+                if end - self._at > self._longest:
+                    raise ValueError("The value is too long")
                 if end + _LOOK_AHEAD <= len(self._text) or not self._read_on():
                     start, self._at = self._at, end
                     return self._text[start:end]

@@ -4,10 +4,8 @@ Spark's own readers gather the listing in one process and leave out empty files
 with ``_`` or ``.``. A check for tampering must see exactly those.
 """
 
-import gzip
 import math
 import re
-import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import islice
@@ -18,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope import folders
+from grantscope.primitives.joins import stack
 from grantscope.workspace import checkpoint, ship_package
 
 LISTING = "path string, size bigint, modified_at timestamp"
@@ -48,11 +47,19 @@ def lies_within(path: Column, within: str) -> Column:
     return path.rlike(rf"\A{'/'.join(segments)}(/|\z)") if segments else F.lit(True)
 
 
-def changed_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The listed files that are new, or have another size or time than in their last ``load`` in the ``ledger``."""
+def changed_files(listing: DataFrame, ledger: DataFrame, again: DataFrame, within: str = "") -> DataFrame:
+    """The files that are new, differ from their last ``load`` in the ``ledger``, or whose path is in ``again``.
+
+    A known file ``within`` the glob that is no longer listed has changed too, to a null size and time.
+    """
     version = F.struct("size", "modified_at")
-    known = ledger.groupBy("path").agg(F.max_by(version, "load").alias("known"))
-    return listing.join(known, "path", "left").where(~F.equal_null(version, "known")).drop("known")
+    known = (
+        stack([ledger, again.select("path", F.lit(True).alias("again"))])
+        .groupBy("path")
+        .agg(F.when(F.count("again") == 0, F.max_by(version, "load")).alias("known"))
+    )
+    in_view = listing.join(known, "path", "full").where(F.isnotnull("size") | lies_within(F.col("path"), within))
+    return in_view.where(~F.equal_null(version, "known")).drop("known")
 
 
 def dealt_by_size(listing: DataFrame) -> DataFrame:
@@ -62,32 +69,22 @@ def dealt_by_size(listing: DataFrame) -> DataFrame:
     return listing.repartition(max(cores, math.ceil(weight / _TASK_BYTES)), "path")
 
 
-def with_content(listing: DataFrame, root: str, inflate: bool = False) -> DataFrame:
-    """Add each listed file's ``content``. Files are opened after any filter, and only if the column is used.
-
-    With ``inflate``, ``.gz`` files are unpacked, and a damaged one has no content.
-    """
+def with_content(listing: DataFrame, root: str) -> DataFrame:
+    """Add each listed file's ``content``. Files are opened after any filter, and only if the column is used."""
     uri = folders.arrow_uri(listing.sparkSession, root)
 
     def file_content(paths: pa.Array) -> pa.Array:
         file_system, base = fs.FileSystem.from_uri(uri)
 
-        def read(path: str) -> bytes | None:
+        def read(path: str) -> bytes:
             with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                return _gunzip(stream.read()) if inflate and path.endswith(".gz") else stream.read()
+                return stream.read()
 
         return pa.array(map(read, paths.to_pylist()), pa.binary())
 
     return dealt_by_size(listing).withColumn("content", F.arrow_udf(file_content, "binary")("path"))
 
 
-def _gunzip(packed: bytes) -> bytes | None:
-    try:
-        return gzip.decompress(packed)
-    except (OSError, EOFError, zlib.error):
-        return None
-
-
 def _segments(glob: str) -> list[str]:
     """A regular expression for each level of the glob."""
     return ["".join(_GLOB_SIGNS.get(sign, re.escape(sign)) for sign in level) for level in glob.split("/") if level]

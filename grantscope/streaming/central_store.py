@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from grantscope import folders
 from grantscope.operators import deliveries
+from grantscope.operators.accounts import flag_registered
 from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, Feed
 from grantscope.primitives.joins import first_per_key, join_skewed, possible_matches, stack, total, without_copies
 from grantscope.primitives.planning import large, spread
@@ -15,6 +16,7 @@ from grantscope.sinks.tables import append_new, empty_table
 from grantscope.sources.file_trees import FileTree, as_log_files
 from grantscope.sources.listings import LISTING, changed_files, list_files
 from grantscope.sources.schemas import SCHEMAS
+from grantscope.sources.stored_files import GONE
 from grantscope.streaming.job import StreamJob
 from grantscope.workspace import Stage, checkpoint_counting, stage, staging
 
@@ -43,8 +45,9 @@ class CentralStore:
         """Start from ``history`` if this is the first run, then load the files that earlier runs have not.
 
         ``files`` is a stream of the ``log_files`` table, or a tree. A file of a tree is read again when its
-        size or modification time has changed, as when it was caught halfway through a copy. The records
-        of its earlier versions stay, so rewriting a file erases nothing.
+        size or modification time has changed, as when it was caught halfway through a copy, and when its
+        account has been registered since. The records of its earlier versions stay, so rewriting or removing
+        a file erases nothing.
         """
         if not folders.is_complete(self.spark, f"{self.folder}/recorded"):
             append_new(without_copies(history, self.feed.key), f"{self.folder}/recorded", self.feed.key)
@@ -76,11 +79,14 @@ class CentralStore:
         return self._loaded("counts", "account_id string, gained bigint").groupBy("account_id").agg(total("gained"))
 
     def ledger(self) -> DataFrame:
-        """Each version of a tree's file that was read: its ``path``, ``size``, ``modified_at`` and ``load``."""
+        """Each ``load``'s versions of a tree's files: ``path``, ``size`` and ``modified_at``, null if it has gone."""
         return self._loaded("files", f"{LISTING}, load int")
 
     def quarantined(self) -> DataFrame:
-        """The files and records that cannot be used, with the reason. Of a tree's file only the last version counts."""
+        """The files and records that cannot be used, with the reason.
+
+        Of a tree's file only the last version counts, and none once it has gone, as a copy's temporary name does.
+        """
         rejected = self._loaded("quarantine", f"{_REJECTED}, load int")
         reads = self.ledger().selectExpr("path AS stored_path", "load")
         reads = reads.join(rejected.select("stored_path").distinct(), "stored_path", "left_semi")
@@ -92,19 +98,31 @@ class CentralStore:
     def _load_tree(self, tree: FileTree) -> None:
         """Spark's file streams skip empty and hidden files and never read a path twice, hence the ledger."""
         listing = list_files(self.spark, tree.root, tree.within)
-        versions, counts = checkpoint_counting(changed_files(listing, self.ledger()))
+        versions, counts = checkpoint_counting(changed_files(listing, self.ledger(), self._admitted(), tree.within))
         if counts["rows"]:
-            self._load(as_log_files(versions, tree.root), versions)
+            files = as_log_files(versions.where("size IS NOT NULL"), tree.root, self.feed, tree.part_bytes)
+            self._load(files, versions)
+
+    def _admitted(self) -> DataFrame:
+        """The ``path`` of each file that was turned away only because its account was not registered yet."""
+        refused = self.quarantined().where((F.col("reason") == deliveries.MISPLACED) & deliveries.belongs_to(self.feed))
+        owned = refused.withColumn("account_id", deliveries.path_account())
+        flagged = flag_registered(owned, self.accounts, "account_id", "registered")
+        return flagged.where("registered").selectExpr("file_path AS path")
 
     def _load(self, files: DataFrame, versions: DataFrame | None = None) -> None:
         number = self.last_load() + 1
         with staging(self.spark) as keep, folders.temporary_folder(self.spark, f"{self.folder}/_pending") as pending:
             draft, parsed = f"{pending}/load", keep(deliveries.parse_deliveries(files, self.accounts, self.feed))
             rejected = deliveries.rejected_records(parsed).withColumnRenamed("file_path", "stored_path")
-            stage(rejected.withColumn("load", F.lit(number)).hint("rebalance"), f"{draft}/quarantine")
+            unusable = rejected.where(F.col("reason") != GONE)
+            stage(unusable.withColumn("load", F.lit(number)).hint("rebalance"), f"{draft}/quarantine")
             changes = stage(self._changes_by(deliveries.accepted_records(parsed, self.feed), keep), f"{draft}/changes")
             stage(changes.groupBy("account_id").agg(F.sum("sign").alias("gained")), f"{draft}/counts")
             if versions is not None:
+                # A file that went before it was read may come back with the size and time of its listing.
+                gone = rejected.where(F.col("reason") == GONE).selectExpr("stored_path AS path")
+                versions = stack([versions.join(gone, "path", "left_anti"), gone])
                 stage(versions.withColumn("load", F.lit(number)), f"{draft}/files")
             folders.rename(self.spark, draft, f"{self.folder}/loads/{number:08d}")
 

@@ -15,6 +15,7 @@ from grantscope.plans.delivered import delivered_config_conformance, delivered_l
 from grantscope.queries import open_estate, sql
 from grantscope.sources.file_trees import FileTree
 from grantscope.sources.tables import Tables
+from grantscope.streaming import central_store
 from grantscope.streaming.carried_state import LAST_USES
 from grantscope.streaming.central_store import CentralStore, follow_activity_log
 from tests.builders import HOME, account, ago, arn, catalog, config_item, deliver, event, listing, policy, rows_of
@@ -169,6 +170,53 @@ def test_rewriting_or_removing_a_followed_file_erases_nothing(spark, folder):
     assert services() == [(2, "ec2"), (3, "kms"), (4, "s3"), (5, "sqs")]
 
 
+def test_the_temporary_name_of_a_copy_leaves_the_quarantine_but_files_out_of_view_do_not(spark, folder):
+    tables = Tables(spark, str(folder))
+    log = CentralStore(f"{folder}/log", ACTIVITY_FEED, tables.accounts)
+
+    def quarantined(within=""):
+        log.catch_up(tables.activity_log, FileTree(f"{folder}/tree", within))
+        return [path.rpartition("/")[2] for (path,) in rows_of(log.quarantined(), "file_path")]
+
+    put(folder, "CloudTrail", "a.json.gz._COPYING_", calls(ec2=2))
+    put(folder, "CloudTrail", "torn.json", b"{")
+    assert quarantined() == ["a.json.gz._COPYING_", "torn.json"]
+    [copy] = (folder / "tree").rglob("*_COPYING_")
+    copy.rename(copy.with_suffix(""))
+    for _ in range(2):
+        assert quarantined("AWSLogs/*/*/*/*/*/*/a*") == ["torn.json"]
+    assert (rows_of(log.gained_counts()), log.last_load()) == ([(HOME, 1)], 2)
+
+
+def test_a_file_that_is_away_while_it_should_be_read_is_loaded_when_it_is_back(spark, folder, monkeypatch):
+    tables, tree = Tables(spark, str(folder)), FileTree(f"{folder}/tree")
+    log = CentralStore(f"{folder}/log", ACTIVITY_FEED, tables.accounts)
+    put(folder, "CloudTrail", "a.json.gz", calls(ec2=2))
+    [file] = (folder / "tree").rglob("a.json.gz")
+
+    def list_then_move(*arguments, list_files=central_store.list_files):
+        listed = list_files(*arguments)
+        file.rename(folder / "aside")
+        return listed
+
+    with monkeypatch.context() as patch:
+        patch.setattr(central_store, "list_files", list_then_move)
+        log.catch_up(tables.activity_log, tree)
+    assert log.quarantined().isEmpty() and log.changes().isEmpty()
+    (folder / "aside").rename(file)
+    log.catch_up(tables.activity_log, tree)
+    assert rows_of(log.changes(), "event_id") == [(2,)]
+
+
+def test_files_are_loaded_once_their_account_is_registered(spark, folder):
+    accounts, tree = Tables(spark, str(folder)).accounts, FileTree(f"{folder}/tree", part_bytes=100)
+    put(folder, "CloudTrail", "a.json.gz", calls(ec2=2, kms=3))
+    assert follow_activity_log(tree, accounts.limit(0), f"{folder}/log").isEmpty()
+    assert rows_of(follow_activity_log(tree, accounts, f"{folder}/log"), "event_id") == [(2,), (3,)]
+    follow_activity_log(tree, accounts, f"{folder}/log")
+    assert CentralStore(f"{folder}/log", ACTIVITY_FEED, accounts).last_load() == 2
+
+
 def test_a_forged_twin_and_a_lost_file_show_in_the_evidence(spark, folder):
     true, forged = uses("ec2", {2: 5}), uses("kms", {2: 5})
     put(folder, "CloudTrail", "a.json.gz", gzip.compress(true.encode()))

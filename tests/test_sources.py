@@ -105,7 +105,7 @@ def log_tree(tmp_path):
 def test_a_tree_of_plain_and_gzip_files_reads_like_the_table(spark, log_tree):
     root, files = log_tree
     read = file_trees.read_log_files(spark, root)
-    assert rows_of(read.drop("stored_path")) == rows_of(frame(spark, "log_files", files))
+    assert rows_of(read, "file_path", "delivered_at", "file_text") == rows_of(frame(spark, "log_files", files))
     events = file_trees.scan_activity_log(spark, root, frame(spark, "accounts", [account(), account(OUTSIDER)]))
     assert rows_of(events, "event_id", "account_id") == [(1, HOME), (2, HOME), (4, HOME), (5, HOME)]
 
