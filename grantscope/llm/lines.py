@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantscope.llm.arrays import bind
 from grantscope.llm.batches import WHITE_SPACE
 from grantscope.llm.frames import lower_ascii, text_or_empty, unwrapped, wrapped
-from grantscope.primitives.joins import join_skewed
+from grantscope.primitives.joins import join_skewed, possible_matches, without_copies
 from grantscope.primitives.planning import large
 from grantscope.workspace import stage, staging
 
@@ -45,6 +45,35 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 5, min_length:
     )
 
 
+def list_common_lines(documents: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
+    """What :func:`drop_common_lines` would drop, for choosing its limits before any text is cut.
+
+    Each common ``line`` is given as it first stands in its ``keeper``, with the ``n_documents`` that hold it
+    and the ``n_dropped`` of its occurrences. Odd rows count as they do there, and other columns are ignored.
+    Hardly any texts but the keepers' are shuffled.
+    """
+    text = text_or_empty()
+    texts = documents.select(F.struct("doc_id", F.xxhash64(text).alias("version")).alias("row_key"), text.alias("text"))
+    kept = stage(
+        _long_lines(texts, min_length)
+        .groupBy("line", "row_key.doc_id")
+        .agg(F.count("*").alias("times"), F.expr("max(struct(row_key, -position AS back)) AS at"))
+        .groupBy("line")
+        .agg(*map(F.expr, ["count(*) AS n_documents", "sum(times) - max_by(times, at) AS n_dropped", "max(at) AS at"]))
+        .where(F.col("n_documents") >= min_documents)
+        .groupBy("at.row_key")
+        .agg(F.expr("collect_list(struct(-at.back AS line, n_documents, n_dropped)) AS common"))
+    )
+
+    def spelt_out(lines: Column) -> Column:
+        return F.transform("common", lambda common: common.withField("line", lines[common["line"]]))
+
+    keepers = without_copies(possible_matches(texts, kept, ["row_key"], kept.count()), ["row_key"])
+    return keepers.join(large(kept), "row_key").select(
+        F.inline(bind(F.split("text", "\n"), spelt_out)), F.col("row_key.doc_id").alias("keeper")
+    )
+
+
 def _long_lines(texts: DataFrame, min_length: int) -> DataFrame:
     """The ``position`` and the hash of each normalised ``line`` that is long enough to be dropped."""
     stripped = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE.decode())))

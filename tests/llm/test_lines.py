@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from grantscope.llm import queries, sql
-from grantscope.llm.lines import drop_common_lines
+from grantscope.llm.lines import drop_common_lines, list_common_lines
 from tests.compare import assert_same_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -70,6 +70,18 @@ def test_random_texts_equal_brute_force(spark, min_documents, min_length):
     assert [row[2:] for row in found] == brute_force([row[:2] for row in found], min_documents, min_length)
 
 
+def test_the_list_of_common_lines_adds_up_to_what_is_dropped(spark):
+    rare = "A made-up line that only four documents share"
+    rows = [
+        *[(None, NOTICE), (1, f"{NOTICE}\n{rare}\n{NOTICE}"), (2, f"{rare}\n{NOTICE}"), (2, f"{rare}\n{NOTICE}")],
+        *[(3, f"{NOTICE}\n{rare}"), *[(4, f"{rare}\n\t{NOTICE.upper()}\n{NOTICE}")] * 2, (5, None), (6, "")],
+    ]
+    corpus = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"), "line", "keeper")
+    dropped = sum(len(positions) for _, positions, _ in brute_force(rows, 5, 40))
+    assert list_common_lines(corpus).collect() == [(f"\t{NOTICE.upper()}", 5, dropped, 4)]
+    assert list_common_lines(corpus.limit(0)).collect() == []
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     def kept(ids):
         return [row.kept for row in by_id(drop_common_lines(documents(spark, [NOTICE] * len(ids), ids)))]
