@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.llm.postorder_log import DIGEST_LENGTH, NODES, Layout, around, fold_proof
-from grantscope.primitives.joins import first_per_key, join_skewed, stack
+from grantscope.primitives.joins import first_per_key, join_skewed, stack, total
 from grantscope.primitives.planning import large
 from grantscope.primitives.ranking import with_place
 from grantscope.workspace import ship_package, stage, staging
@@ -42,15 +42,27 @@ def write_manifest(
     a leaf; rows that share an id are ordered by their digests. A lone leaf is its own subroot, and a
     lone subroot is the root. An empty table has the root ``None``. Other columns are ignored.
     """
-    spark = documents.sparkSession
+    return _write(_leaves(documents, fields, group), path, fields, group, fan_out, builder_levels)
+
+
+def _leaves(documents: DataFrame, fields: Sequence[str], group: str) -> DataFrame:
+    return documents.select(_boxed(group), "doc_id", leaf_digest(fields).alias("digest"))
+
+
+def _boxed(group: str) -> Column:
+    """Inside a struct, a null group joins like any other."""
+    return F.struct(F.col(group).alias("value")).alias("group")
+
+
+def _write(
+    rows: DataFrame, path: str, fields: Sequence[str], group: str, fan_out: int, builder_levels: int
+) -> "Manifest":
+    spark = rows.sparkSession
     ship_package(spark)
 
     def write_tier(nodes: DataFrame) -> DataFrame:
         return stage(nodes, f"{path}/log/{uuid.uuid4().hex}")
 
-    # Inside a struct, a null group joins like any other.
-    boxed = F.struct(F.col(group).alias("value"))
-    rows = documents.select(boxed.alias("group"), "doc_id", leaf_digest(fields).alias("digest"))
     with staging(spark) as keep:
         placed = with_place(rows, ["group"], ["doc_id", "digest"], keep).withColumnRenamed("peers", "leaves")
         groups = placed.where("place = 0").select("group", "leaves")
@@ -63,7 +75,7 @@ def write_manifest(
     subroots = stack(layout.append(entries, write_tier, builder_levels)).where("is_root")
     top_leaves = subroots.selectExpr(f"{TOP_TREE}L AS tree", f"{tree_count}L AS leaves", "tree AS place", "digest")
     top = stack(Layout.fitting(tree_count, fan_out).append(top_leaves, write_tier, builder_levels))
-    settings = {"fields": list(fields), "trees": tree_count, "fan_out": fan_out, "height": layout.height}
+    settings = dict(fields=list(fields), group=group, trees=tree_count, fan_out=fan_out, height=layout.height)
     root = top.where("is_root").agg(F.max("digest").alias("root"))
     stage(root.withColumns({name: F.lit(value) for name, value in settings.items()}), f"{path}/head")
     return Manifest.read(spark, path)
@@ -75,6 +87,7 @@ class Manifest:
 
     root: str | None
     fields: Sequence[str]
+    group: str
     trees: int
     layout: Layout
     entries: DataFrame
@@ -85,7 +98,7 @@ class Manifest:
         """Open what :func:`write_manifest` wrote."""
         head, entries = spark.read.parquet(f"{path}/head").first(), spark.read.parquet(f"{path}/entries")
         log = spark.read.schema(NODES).parquet(f"{path}/log", recursiveFileLookup=True)
-        return cls(head.root, head.fields, head.trees, Layout(head.fan_out, head.height), entries, log)
+        return cls(head.root, head.fields, head.group, head.trees, Layout(head.fan_out, head.height), entries, log)
 
     def verify(self, documents: DataFrame) -> DataFrame:
         """Prove any rows against the manifest: each row's ``doc_id``, its ``digest``, and whether it is ``verified``.
@@ -127,6 +140,74 @@ class Manifest:
         present = documents.select(leaf_digest(self.fields).alias("digest")).distinct()
         return join_skewed(self.entries, present, ["digest"], "left_anti")
 
+    def revised(self, path: str, documents: DataFrame, withdrawn: DataFrame, builder_levels: int = 4) -> "Manifest":
+        """Write the manifest of the next release to the new folder ``path``, without reading the rows that stay.
+
+        All leaves with a ``doc_id`` of either table go, and each row of ``documents`` becomes a leaf. The root
+        is the one that :func:`write_manifest` gives for the whole new table, also for null ids, repeated rows
+        and empty tables. A manifest with :meth:`damaged_nodes` is refused: a new root would vouch for them.
+        """
+        if not self.damaged_nodes().isEmpty():
+            raise ValueError("The digests of this manifest do not lead to its root")
+        row_id = F.struct(F.col("doc_id").cast(self.entries.schema["doc_id"].dataType)).alias("id")
+        leaving = documents.select(row_id).union(withdrawn.select(row_id)).distinct()
+        staying = join_skewed(self.entries.withColumn("id", row_id), leaving, ["id"], "left_anti")
+        rows = staying.select(_boxed("group"), "doc_id", "digest").union(_leaves(documents, self.fields, self.group))
+        return _write(rows, path, self.fields, self.group, self.layout.fan_out, builder_levels)
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each ``doc_id`` whose rows differ between two releases, with the leaves that it has ``gained`` and ``lost``.
+
+        An edited row counts as both, and so does one that has changed its group. Each copy of a repeated
+        row counts, and null is an id like any other. Groups with equal subroots are not compared.
+        """
+        if (list(self.fields), self.group) != (list(earlier.fields), earlier.group) or "doc_id" not in self.fields:
+            raise ValueError("Both manifests need the same group and the same fields, among them doc_id")
+
+        def differing(own: Manifest, other: Manifest, sign: int) -> DataFrame:
+            trees = own._subroots().join(other._subroots(), ["group", "digest"], "left_anti")
+            return join_skewed(own.entries, trees.select("tree"), ["tree"], "left_semi").withColumn("sign", F.lit(sign))
+
+        return (
+            stack([differing(self, earlier, 1), differing(earlier, self, -1)])
+            .groupBy("doc_id", "group", "digest")
+            .agg(total("sign"))
+            .where("sign != 0")
+            .groupBy("doc_id")
+            .agg(F.expr("sum(greatest(sign, 0)) AS gained"), F.expr("sum(greatest(-sign, 0)) AS lost"))
+        )
+
+    def damaged_nodes(self) -> DataFrame:
+        """Check the manifest itself: the ``tree``, ``level`` and ``place`` of each node that is wrong or missing.
+
+        A leaf must equal its entry, or its group's subroot; any other node the hash of its children; and the
+        topmost the ``root``. If none is listed, every stored digest is vouched for by that root.
+        """
+        node, fan_out = ["tree", "level", "place"], self.layout.fan_out
+        children = F.sort_array(F.collect_list(F.struct("place", "digest")))["digest"]
+        parents = (
+            self.log.where("NOT is_root")
+            .groupBy("tree", "level", F.expr(f"place div {fan_out} AS run"))
+            .agg(F.sha2(F.concat_ws("", children), 256).alias("digest"))
+            .selectExpr("tree", "level + 1 AS level", "run AS place", "digest")
+        )
+        subroots = self.log.where(F.col("is_root") & (F.col("tree") != TOP_TREE))
+        top_leaves = subroots.selectExpr(f"{TOP_TREE}L AS tree", "0L AS level", "tree AS place", "digest")
+        derived = stack([self.entries.selectExpr("tree", "0L AS level", "place", "digest"), parents, top_leaves])
+        top = f"{TOP_TREE}L AS tree", f"{Layout.fitting(self.trees, fan_out).height}L AS level", "0L AS place"
+        published = self.log.sparkSession.range(min(self.trees, 1)).selectExpr(*top, "true AS published")
+        stored = self.log.select(*node, "digest", "is_root")
+        is_sound = F.expr(
+            "count(is_root) = 1 AND count(derived) = 1 AND count(digest) = count(*) AND min(digest) = max(digest)"
+            f" AND count_if(is_root AND tree = {TOP_TREE}) = count(published)"
+        )
+        claims = [stored, derived.withColumn("derived", F.lit(True)), published.withColumn("digest", F.lit(self.root))]
+        return stack(claims).groupBy(*node).agg(is_sound.alias("sound")).where("NOT sound").select(*node)
+
+    def _subroots(self) -> DataFrame:
+        groups = self.entries.where("place = 0").select("tree", _boxed("group"))
+        return groups.join(self.log.where("is_root").select("tree", "digest"), "tree")
+
     def _listed(self) -> DataFrame:
         entry = F.struct("tree", "place", "leaves", "digest")
         return self.entries.select(F.struct("doc_id").alias("id"), "digest", entry.alias("entry"))

@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import groupby
 
 import pyarrow as pa
@@ -122,6 +123,32 @@ def test_a_proof_can_be_checked_without_the_manifest(spark, odd_rows, odd_manife
     assert odd_manifest.log.where((F.col("tree") == TOP_TREE) & F.col("is_root")).first().digest == odd_manifest.root
 
 
+def test_a_revision_has_the_root_of_the_whole_new_table_and_tells_its_changes(spark, odd_rows, odd_manifest, tmp_path):
+    added = [(7, "large", "again"), (12, "new group", "moved"), (None, "a", "one"), *[(-99, "large", None)] * 2]
+    withdrawn = [900, 900, 5000]
+    rows = [row for row in odd_rows if row[0] not in (*withdrawn, *(new[0] for new in added))] + added
+    revision = odd_manifest.revised(
+        str(tmp_path / "next"),
+        with_clashing_columns(spark.createDataFrame(added, SCHEMA), "id", "group"),
+        spark.createDataFrame([(doc_id,) for doc_id in withdrawn], "doc_id int"),
+    )
+    assert revision.root == brute_force([(row[1], row[0], leaf_of(row)) for row in rows], 3)[0]
+    changes = {row.doc_id: row[1:] for row in revision.changes_since(odd_manifest).collect()}
+    assert changes == {7: (0, 40), 12: (1, 1), None: (0, 2), -99: (2, 0), 900: (0, 1)}
+
+
+def test_damage_to_the_manifest_itself_is_located_and_stops_a_revision(spark, odd_manifest, tmp_path):
+    # The damage is done on purpose: a forged entry, a lost leaf of the log, and another published root.
+    forged = odd_manifest.entries.withColumn("digest", F.expr("if(tree = 0 AND place = 1, sha2('', 256), digest)"))
+    holed = odd_manifest.log.where("NOT (tree = 1 AND level = 0 AND place = 0)")
+    damaged = replace(odd_manifest, entries=forged, log=holed, root=sha256("other"))
+    top = (TOP_TREE, Layout.fitting(odd_manifest.trees, 3).height, 0)
+    assert sorted(damaged.damaged_nodes().collect()) == [top, (0, 0, 1), (1, 0, 0), (1, 1, 0)]
+    nothing = spark.createDataFrame([], SCHEMA)
+    with pytest.raises(ValueError, match="do not lead to its root"):
+        damaged.revised(str(tmp_path / "next"), nothing, nothing)
+
+
 def test_a_lone_row_is_its_own_root(spark, tmp_path):
     corpus = spark.createDataFrame([(1, "en", "é")], SCHEMA)
     [row] = write_manifest(corpus, str(tmp_path / "lone"), FIELDS, "lang").verify(corpus).collect()
@@ -134,6 +161,7 @@ def test_empty_tables(spark, odd_manifest, tmp_path):
     assert odd_manifest.verify(nothing).collect() == []
     manifest = write_manifest(nothing, str(tmp_path / "empty"), FIELDS, "lang")
     assert manifest.root is None
+    assert manifest.damaged_nodes().isEmpty() and manifest.changes_since(manifest).isEmpty()
     unknown = manifest.verify(spark.createDataFrame([(1, "en", "x")], SCHEMA)).first()
     assert unknown[2:] == (None, None, None, None, False)
 
