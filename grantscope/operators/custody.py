@@ -1,8 +1,8 @@
-"""Log integrity over time: what has happened to a file since it was first found valid.
+"""Log integrity over time: what has happened to a file since its manifest entry was first seen.
 
 Whoever can rewrite a log file can often rewrite or remove its manifest entry too, and a single
-validation then finds nothing. So the first valid hash of each path is kept as its *seal*, which later
-runs never change.
+validation then finds nothing. So the first hash listed for each path is kept as its *seal*, which
+later runs never change.
 """
 
 from datetime import datetime
@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.times import DAY, instant, shifted, time_slice
-from grantscope.operators.integrity import MISSING, MODIFIED, UNLISTED, VALID, validate_log_files
+from grantscope.operators.integrity import MISSING, MODIFIED, UNLISTED, validate_log_files
 from grantscope.primitives.joins import stack
 from grantscope.primitives.planning import large
 
 RECHECK_DAYS = 28
 
 
-def new_seals(statuses: DataFrame, as_of: datetime) -> DataFrame:
-    """The ``file_path`` and ``sha256`` of each manifest entry that a file bears out, as ``sealed_at`` this time."""
-    valid = _with_listed_name(statuses).where(F.col("status") == VALID)
-    entries = valid.selectExpr("listed_as AS file_path", "actual_sha256 AS sha256").distinct()
+def as_seals(manifest: DataFrame, as_of: datetime) -> DataFrame:
+    """The ``file_path`` and ``sha256`` of each entry, as ``sealed_at`` this time.
+
+    An entry that its file contradicts is sealed too, or adapting it later would clear a forged file.
+    """
+    entries = manifest.groupBy("file_path").agg(F.max(F.lower("sha256")).alias("sha256"))
     return entries.withColumn("sealed_at", instant(as_of))
 
 
@@ -39,7 +41,9 @@ def custody_of(files: DataFrame, manifest: DataFrame, seals: DataFrame) -> DataF
     LOST          gone or unreadable still there
     ============= ================== =================================
     """
-    against_seals = _with_listed_name(validate_log_files(files, seals)).where(F.col("status") != UNLISTED)
+    against_seals = validate_log_files(files, seals).where(F.col("status") != UNLISTED)
+    if "listed_as" not in against_seals.columns:
+        against_seals = against_seals.withColumn("listed_as", F.col("file_path"))
     entries = (
         stack([manifest.select("file_path", "sha256"), seals.select("file_path", "sealed_at")])
         .groupBy(F.col("file_path").alias("listed_as"))
@@ -71,7 +75,3 @@ def with_carried_digests(listing: DataFrame, earlier: DataFrame, as_of: datetime
     turn = F.pmod(F.xxhash64("path"), F.lit(period))
     then, now = (time_slice(shifted(moment, turn), period) for moment in ("hashed_at", as_of))
     return listing.join(large(earlier.where(then == now)), ["path", "size", "modified_at"], "left")
-
-
-def _with_listed_name(statuses: DataFrame) -> DataFrame:
-    return statuses if "listed_as" in statuses.columns else statuses.withColumn("listed_as", F.col("file_path"))

@@ -54,7 +54,7 @@ def validate_log_files(estate: Estate, output: str) -> DataFrame:
 def watch_log_files(
     estate: Estate, output: str, tree: FileTree | None = None, recheck_days: int = custody.RECHECK_DAYS
 ) -> DataFrame:
-    """Validate the logs again and again, and hold each file against the hash at which it was first found valid.
+    """Validate the logs again and again, and hold each file against the first hash that was listed for it.
 
     Writes what :func:`validate_log_files` writes, adds to ``log_file_seals``, and writes and returns
     ``log_file_custody``. Keep ``output`` out of the reach of those who can write to the logs.
@@ -66,8 +66,8 @@ def watch_log_files(
     tables, as_of = estate.tables, estate.as_of
     files = _current_digests(estate, output, tree, recheck_days) if tree else tables.log_files
     manifest = tree.narrowed(tables.log_manifest) if tree else tables.log_manifest
+    seals = append_new(custody.as_seals(manifest, as_of), f"{output}/log_file_seals", ["file_path"])
     statuses = _write_statuses(estate, output, files, manifest)
-    seals = append_new(custody.new_seals(statuses, as_of), f"{output}/log_file_seals", ["file_path"])
     if tree:
         seals = tree.narrowed(seals)
     else:

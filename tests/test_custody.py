@@ -32,13 +32,14 @@ def test_each_kind_of_change_since_the_seal_by_hand(spark, tmp_path):
         estate = estate_of(spark, ago(days=days), log_files=log_files, log_manifest=entries(listed.items()) * 2)
         return rows_of(watch_log_files(estate, str(tmp_path)), "file_path", "sealed_at", "custody")
 
-    first = dict.fromkeys("abcdefgh", "true")
-    watch(7, {**first, "never valid": "x"}, {**first, "never valid": "y"})
-    files = {**dict.fromkeys("abc", "true"), **dict.fromkeys("de", "forged"), "h": None, "new": ""}
-    listed = {**dict.fromkeys("aegh", "true"), **dict.fromkeys("bd", "forged"), "new": ""}
-    sealed = ["INTACT", "ENTRY_CHANGED", "ENTRY_CHANGED", "REWRITTEN", "ALTERED", "ERASED", "LOST", "LOST"]
+    first = dict.fromkeys("abcdefghi", "true")
+    # File i is forged before the first run, and its entry only after it.
+    watch(7, {**first, "i": "forged"}, first)
+    files = {**dict.fromkeys("abc", "true"), **dict.fromkeys("dei", "forged"), "h": None, "new": "", "stray": ""}
+    listed = {**dict.fromkeys("aegh", "true"), **dict.fromkeys("bdi", "forged"), "new": ""}
+    sealed = "INTACT ENTRY_CHANGED ENTRY_CHANGED REWRITTEN ALTERED ERASED LOST LOST REWRITTEN".split()
     expected = [*((path, ago(days=7), state) for path, state in zip(first, sealed)), ("new", ago(days=0), "INTACT")]
-    # Running again must not seal the rewritten file anew, although it is valid by the manifest.
+    # Running again must not seal the rewritten files anew, although they are valid by the manifest.
     for _ in range(2):
         assert watch(0, files, listed) == expected
 
