@@ -136,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("audit", "audit-on-demand", "report-documents"):
         _add_request_options(commands[name])
     for name in DELIVERY_JOBS:
-        commands[name].set_defaults(options=_delivered_files)
+        _add_delivery_options(commands[name])
     for name in ("load-reports", "verify-reports"):
         commands[name].set_defaults(options=_streamed_reports)
     for name in PUBLISHING_JOBS:
@@ -169,7 +169,7 @@ def _add_watch_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--recheck-days", type=int, default=RECHECK_DAYS, help="reread unchanged files this often")
     command.set_defaults(
         options=lambda arguments: {
-            "tree": FileTree(arguments.log_tree, arguments.within) if arguments.log_tree else None,
+            "tree": _log_tree(arguments),
             "recheck_days": arguments.recheck_days,
         }
     )
@@ -213,8 +213,15 @@ def _add_store_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--require-encryption", action="store_true", help="stop unless the store confirms AES256")
 
 
-def _delivered_files(arguments: argparse.Namespace) -> dict[str, FileTree]:
-    return {"files": FileTree(arguments.log_tree, arguments.within)} if arguments.log_tree else {}
+def _add_delivery_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--verified-only", action="store_true", help="withhold files that lack their listed hash")
+    command.set_defaults(
+        options=lambda arguments: {"files": _log_tree(arguments), "verified_only": arguments.verified_only}
+    )
+
+
+def _log_tree(arguments: argparse.Namespace) -> FileTree | None:
+    return FileTree(arguments.log_tree, arguments.within) if arguments.log_tree else None
 
 
 def _streamed_reports(arguments: argparse.Namespace) -> dict[str, FileTree]:

@@ -15,6 +15,7 @@ from grantscope.primitives.planning import computed_once
 # Delivered files lie under <root>/<account id>/<feed folder>/.
 LOG_ROOT = "AWSLogs"
 MISPLACED = "outside the prefixes of registered accounts"
+WITHHELD = NOT_LISTED, NOT_AS_LISTED = "not in the manifest", "differs from the manifest"
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,12 @@ def with_stored_path(files: DataFrame) -> DataFrame:
     return files if "stored_path" in files.columns else files.withColumn("stored_path", F.col("file_path"))
 
 
+def as_parts(files: DataFrame) -> DataFrame:
+    """Give rows of the ``log_files`` table the ``first_position`` and ``fault`` that the files of a tree have."""
+    whole = {"first_position": F.lit(0), "fault": F.lit(None).cast("string")}
+    return files if "first_position" in files.columns else files.withColumns(whole)
+
+
 def belongs_to(feed: Feed) -> Column:
     """Whether ``file_path`` lies in some account's folder of the feed."""
     return F.col("file_path").rlike(f"^{LOG_ROOT}/[^/]*/{feed.folder}/")
@@ -95,9 +102,7 @@ def parse_deliveries(files: DataFrame, accounts: DataFrame, feed: Feed) -> DataF
 
     A file of a tree may come in parts, each with its ``first_position``, or with a ``fault`` for a text.
     """
-    if "first_position" not in files.columns:
-        files = files.withColumns({"first_position": F.lit(0), "fault": F.lit(None).cast("string")})
-    own = with_stored_path(files).where(~foreign_to(feed)).withColumn("account_id", path_account())
+    own = with_stored_path(as_parts(files)).where(~foreign_to(feed)).withColumn("account_id", path_account())
     placed = flag_registered(own, accounts, "account_id", "registered")
     expected = F.col("registered") & belongs_to(feed)
     listed = (
@@ -144,7 +149,7 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 
 def unreadable_files(rejected: DataFrame) -> DataFrame:
     """Per registered account, how many of the :func:`rejected_records` are whole files under its own prefix."""
-    files = rejected.where((F.col("position") == -1) & (F.col("reason") != MISPLACED))
+    files = rejected.where((F.col("position") == -1) & ~F.col("reason").isin(MISPLACED, *WITHHELD))
     return files.groupBy(path_account().alias("account_id")).agg(F.count("*").alias("unreadable_files"))
 
 

@@ -2,13 +2,14 @@
 
 ``files`` is a :class:`FileTree`, or a stream of the ``log_files`` table, by default the estate's.
 Each run reads only new files and brings a small carried state up to date with them. From that state
-it judges everything anew, since verdicts also change with time.
+it judges everything anew, since verdicts also change with time. With ``verified_only``, files that
+``log_manifest`` does not vouch for are withheld.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators import compliance, usage
+from grantscope.operators import admission, compliance, usage
 from grantscope.operators.access import GRANT
 from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, unreadable_files
 from grantscope.operators.summary import SUMMARY_COUNTERS
@@ -25,41 +26,51 @@ from grantscope.workspace import cached, checkpoint
 
 
 def delivered_log_audit(
-    estate: Estate, state_folder: str, files: DataFrame | FileTree | None = None, buckets: Store | None = None
+    estate: Estate,
+    state_folder: str,
+    files: DataFrame | FileTree | None = None,
+    buckets: Store | None = None,
+    verified_only: bool = False,
 ) -> DataFrame:
     """Load new activity files into ``central_log``, audit every grant by it, and publish the reports.
 
     Also writes and returns ``account_summary``: each account's counters, the ``loaded_events`` that
     files have added, the ``unreadable_files``, and the ``cleared_permissions`` that only those events
-    show to be in use.
+    show to be in use. With ``verified_only`` it also has the ``withheld_files``.
     """
     tables, as_of = estate.tables, estate.as_of
-    log = CentralStore(f"{state_folder}/central_log", ACTIVITY_FEED, tables.accounts)
+    manifest = tables.log_manifest if verified_only else None
+    log = CentralStore(f"{state_folder}/central_log", ACTIVITY_FEED, tables.accounts, manifest)
     log.catch_up(tables.activity_log, tables.stream("log_files") if files is None else files)
 
     uses = checkpoint(usage.last_activity(LAST_USES.at(log, as_of), as_of, per=[*GRANT, "gained"]))
     last_uses = uses.groupBy(*GRANT).agg(F.max("last_event_time").alias("last_event_time"))
     further = ["never_accessed_permissions", "loaded_events", "unreadable_files", "cleared_permissions"]
+    rejected = quarantine(log.quarantined(), state_folder, "log_records", as_of)
     with cached(estate.granted_services) as grants:
         counts = [
             publish_audit(estate.log_audit(last_uses), state_folder, buckets),
             log.gained_counts().withColumnRenamed("gained", "loaded_events"),
-            unreadable_files(quarantine(log.quarantined(), state_folder, "log_records", as_of)),
+            unreadable_files(rejected),
             usage.cleared_permissions(usage.held_by(estate.audited, grants), uses, as_of),
         ]
+        if verified_only:
+            counts.append(admission.withheld_files(rejected))
+            further.append("withheld_files")
         summary = stack(counts).groupBy("account_id").agg(*map(total, [*SUMMARY_COUNTERS, *further]))
         return write_table(summary, state_folder, "account_summary", as_of)
 
 
 def delivered_config_conformance(
-    estate: Estate, state_folder: str, files: DataFrame | FileTree | None = None
+    estate: Estate, state_folder: str, files: DataFrame | FileTree | None = None, verified_only: bool = False
 ) -> DataFrame:
     """Load new configuration files into ``config_history``, and write ``evaluations`` and ``verdicts`` by it.
 
     Also writes and returns ``evaluation_changes``: each evaluation beside that of the starting history.
     """
     tables, as_of = estate.tables, estate.as_of
-    history = CentralStore(f"{state_folder}/config_history", CONFIG_FEED, tables.accounts)
+    manifest = tables.log_manifest if verified_only else None
+    history = CentralStore(f"{state_folder}/config_history", CONFIG_FEED, tables.accounts, manifest)
     history.catch_up(tables.config_items, tables.stream("log_files") if files is None else files)
 
     quarantine(history.quarantined(), state_folder, "config_records", as_of)

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from grantscope.operators import activity, integrity, requests, sketches
-from grantscope.plans import log_store
+from grantscope.plans import delivered, log_store
 from grantscope.queries import AUDIT_TIME, open_estate
 from grantscope.sources.tables import Tables
+from grantscope.streaming.central_store import follow_activity_log, follow_config_items
 from grantscope.workspace import scratch_folder
 
 DELIVERED_EVENT_COLUMNS = (
@@ -49,6 +50,24 @@ def validate_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return log_store.validate_log_files(open_estate(spark, folder), scratch_folder(spark))
 
 
+def verified_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid events of the activity files that have their listed hash, each once."""
+    tables, state = Tables(spark, folder), scratch_folder(spark)
+    events = follow_activity_log(tables.stream("log_files"), tables.accounts, state, tables.log_manifest)
+    return events.select(*DELIVERED_EVENT_COLUMNS)
+
+
+def verified_config_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid items of the configuration files that have their listed hash, each once."""
+    tables = Tables(spark, folder)
+    return follow_config_items(tables.stream("log_files"), tables.accounts, scratch_folder(spark), tables.log_manifest)
+
+
+def verified_log_audit(spark: SparkSession, folder: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """Each account's counters by the log and the verified files alone, and how many files were withheld."""
+    return delivered.delivered_log_audit(open_estate(spark, folder, as_of), scratch_folder(spark), verified_only=True)
+
+
 def manifest_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """The state of every link in the manifest's hash chains."""
     return integrity.manifest_chain(Tables(spark, folder).log_manifest)

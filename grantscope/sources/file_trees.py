@@ -49,7 +49,7 @@ def as_log_files(listing: DataFrame, root: str, feed: Feed | None = None, part_b
 
     ``file_path`` is that path without ``.gz``, unless a plain file of that name lies beside it. A large
     file comes in several rows, whose texts hold its records from ``first_position`` on. With a ``feed``,
-    the files of the other feeds are not opened.
+    the files of the other feeds are not opened. Further columns of the listing pass through.
     """
     alone = F.count("*").over(Window.partitionBy(unpacked_path("path"))) == 1
     named = listing.withColumn("file_path", F.when(alone, unpacked_path("path")).otherwise(F.col("path")))
@@ -63,6 +63,7 @@ def as_log_files(listing: DataFrame, root: str, feed: Feed | None = None, part_b
         "first_position",
         "file_sha256",
         "fault",
+        *listing.drop("path", "size", "modified_at").columns,
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope import folders
-from grantscope.operators import deliveries
+from grantscope.operators import admission, deliveries
 from grantscope.operators.accounts import flag_registered
 from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, Feed
 from grantscope.primitives.joins import first_per_key, join_skewed, possible_matches, stack, total, without_copies
@@ -18,7 +18,7 @@ from grantscope.sources.listings import LISTING, changed_files, list_files
 from grantscope.sources.schemas import SCHEMAS
 from grantscope.sources.stored_files import GONE
 from grantscope.streaming.job import StreamJob
-from grantscope.workspace import Stage, checkpoint_counting, stage, staging
+from grantscope.workspace import Stage, checkpoint, checkpoint_counting, stage, staging
 
 _DELIVERY_ORDER = ("delivered_at", "file_path")
 _REJECTED = "stored_path string, position int, delivered_at timestamp, reason string, record string"
@@ -31,11 +31,16 @@ class CentralStore:
     A load is a numbered folder under ``loads`` that gets its name only when all its tables are complete,
     so a stop at any point loses and doubles nothing. Of the copies of a record the first delivered
     counts. If that one comes late, its load withdraws the other, so the order of arrival does not matter.
+
+    With a ``manifest``, a file is loaded only if it has the first hash that was ever listed for its path.
+    Others stay in the quarantine until they are listed or put right. The first load settles whether a store
+    verifies its files, so that one careless run cannot let in what all others have kept out.
     """
 
     folder: str
     feed: Feed
     accounts: DataFrame
+    manifest: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -45,17 +50,17 @@ class CentralStore:
         """Start from ``history`` if this is the first run, then load the files that earlier runs have not.
 
         ``files`` is a stream of the ``log_files`` table, or a tree. A file of a tree is read again when its
-        size or modification time has changed, as when it was caught halfway through a copy, and when its
-        account has been registered since. The records of its earlier versions stay, so rewriting or removing
-        a file erases nothing.
+        size or modification time has changed, as when it was caught halfway through a copy. The records of its
+        earlier versions stay, so rewriting or removing a file erases nothing. A file of either kind that came
+        before its account was registered, or before its manifest entry, is loaded by the first run after that.
         """
+        seals = self._seals()
         if not folders.is_complete(self.spark, f"{self.folder}/recorded"):
             append_new(without_copies(history, self.feed.key), f"{self.folder}/recorded", self.feed.key)
         if isinstance(files, FileTree):
-            self._load_tree(files)
+            self._load_tree(files, seals)
         else:
-            job = StreamJob(self.folder, files, lambda batch, _: self._load(spread(batch, "file_path")), self.rows)
-            job.start(availableNow=True).awaitTermination()
+            self._load_stream(files, seals)
 
     def last_load(self) -> int:
         """The number of loads so far."""
@@ -95,23 +100,64 @@ class CentralStore:
         current = first_per_key(current, ["stored_path", "position"], "load").drop("load", "last_read")
         return current.withColumnRenamed("stored_path", "file_path")
 
-    def _load_tree(self, tree: FileTree) -> None:
+    def _seals(self) -> DataFrame | None:
+        """The first ``sha256`` listed for each ``file_path``, by this run's manifest or an earlier one."""
+        path, verifying = f"{self.folder}/seals", self.manifest is not None
+        verified = folders.exists(self.spark, path)
+        if verified != verifying and (verified or self.last_load()):
+            raise ValueError(f"{self.folder} was begun {'with' if verified else 'without'} verifying its files")
+        if not verifying:
+            return None
+        entries = self.manifest.where(deliveries.belongs_to(self.feed))
+        return append_new(entries.groupBy("file_path").agg(F.expr("max(lower(sha256)) AS sha256")), path, ["file_path"])
+
+    def _load_tree(self, tree: FileTree, seals: DataFrame | None) -> None:
         """Spark's file streams skip empty and hidden files and never read a path twice, hence the ledger."""
-        listing = list_files(self.spark, tree.root, tree.within)
-        versions, counts = checkpoint_counting(changed_files(listing, self.ledger(), self._admitted(), tree.within))
+        listing, admitted = list_files(self.spark, tree.root, tree.within), self._admitted(seals, in_tree=True)
+        versions, counts = checkpoint_counting(changed_files(listing, self.ledger(), admitted, tree.within))
         if counts["rows"]:
-            files = as_log_files(versions.where("size IS NOT NULL"), tree.root, self.feed, tree.part_bytes)
-            self._load(files, versions)
+            due = versions.where("size IS NOT NULL")
+            due = due if seals is None else checkpoint(admission.with_listed_digest_of_tree(due, seals))
+            self._load(as_log_files(due, tree.root, self.feed, tree.part_bytes), versions)
+
+    def _load_stream(self, stream: DataFrame, seals: DataFrame | None) -> None:
+        """A stream brings each file once, so those that may be admitted later are kept ``waiting`` with their texts."""
+
+        def load(files: DataFrame, versions: DataFrame | None = None) -> None:
+            files = files if seals is None else admission.with_listed_digest(files, seals)
+            early = "NOT registered" if seals is None else "NOT registered OR listed_sha256 IS NULL"
+            self._load(spread(files, "file_path"), versions, self._owned(files).where(early).select(*stream.columns))
+
+        if self.last_load():
+            admitted, counts = checkpoint_counting(self._admitted(seals, in_tree=False))
+            if counts["rows"]:
+                waiting = self._loaded("waiting", SCHEMAS["log_files"])
+                due = waiting.join(admitted.toDF("file_path"), "file_path", "left_semi")
+                load(due, due.selectExpr("file_path AS path"))
+        job = StreamJob(self.folder, stream, lambda batch, _: load(batch), self.rows)
+        job.start(availableNow=True).awaitTermination()
+
+    def _admitted(self, seals: DataFrame | None, in_tree: bool) -> DataFrame:
+        """The ``path`` of each file that was turned away for want of an account or an entry that it now has."""
+        refused = self.quarantined().where(F.col("reason").isin(deliveries.MISPLACED, deliveries.NOT_LISTED))
+        early = self._owned(refused).where("registered").selectExpr("file_path", "file_path AS path", "reason")
+        if seals is None:
+            return early.select("path")
+        early = checkpoint(early)
+        if in_tree:
+            listed = admission.with_listed_digest_of_tree(early.drop("file_path"), seals)
+        else:
+            listed = admission.with_listed_digest(early, seals)
+        return listed.where((F.col("reason") == deliveries.MISPLACED) | F.isnotnull("listed_sha256")).select("path")
 
-    def _admitted(self) -> DataFrame:
-        """The ``path`` of each file that was turned away only because its account was not registered yet."""
-        refused = self.quarantined().where((F.col("reason") == deliveries.MISPLACED) & deliveries.belongs_to(self.feed))
-        owned = refused.withColumn("account_id", deliveries.path_account())
-        flagged = flag_registered(owned, self.accounts, "account_id", "registered")
-        return flagged.where("registered").selectExpr("file_path AS path")
+    def _owned(self, files: DataFrame) -> DataFrame:
+        """The files in some account's folder of this feed, and whether that account is ``registered``."""
+        owned = files.where(deliveries.belongs_to(self.feed)).withColumn("account_id", deliveries.path_account())
+        return flag_registered(owned, self.accounts, "account_id", "registered")
 
-    def _load(self, files: DataFrame, versions: DataFrame | None = None) -> None:
+    def _load(self, files: DataFrame, versions: DataFrame | None, waiting: DataFrame | None = None) -> None:
         number = self.last_load() + 1
+        files = files if self.manifest is None else admission.withhold_unverified(files)
         with staging(self.spark) as keep, folders.temporary_folder(self.spark, f"{self.folder}/_pending") as pending:
             draft, parsed = f"{pending}/load", keep(deliveries.parse_deliveries(files, self.accounts, self.feed))
             rejected = deliveries.rejected_records(parsed).withColumnRenamed("file_path", "stored_path")
@@ -124,6 +170,8 @@ class CentralStore:
                 gone = rejected.where(F.col("reason") == GONE).selectExpr("stored_path AS path")
                 versions = stack([versions.join(gone, "path", "left_anti"), gone])
                 stage(versions.withColumn("load", F.lit(number)), f"{draft}/files")
+            if waiting is not None:
+                stage(waiting, f"{draft}/waiting")
             folders.rename(self.spark, draft, f"{self.folder}/loads/{number:08d}")
 
     def _changes_by(self, accepted: DataFrame, keep: Stage) -> DataFrame:
@@ -153,19 +201,23 @@ class CentralStore:
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
 
-def follow_activity_log(tree: FileTree, accounts: DataFrame, folder: str) -> DataFrame:
-    """All valid events that a tree has held so far, each once. Only files that are new or changed are read.
+def follow_activity_log(
+    files: DataFrame | FileTree, accounts: DataFrame, folder: str, manifest: DataFrame | None = None
+) -> DataFrame:
+    """All valid events that a tree or stream has held so far, each once. Only new or changed files are read.
 
-    ``folder`` remembers them from call to call.
+    ``folder`` remembers them from call to call. With a ``manifest``, only the files that it vouches for count.
     """
-    return _followed(tree, CentralStore(folder, ACTIVITY_FEED, accounts))
+    return _followed(files, CentralStore(folder, ACTIVITY_FEED, accounts, manifest))
 
 
-def follow_config_items(tree: FileTree, accounts: DataFrame, folder: str) -> DataFrame:
+def follow_config_items(
+    files: DataFrame | FileTree, accounts: DataFrame, folder: str, manifest: DataFrame | None = None
+) -> DataFrame:
     """As :func:`follow_activity_log`, for configuration items."""
-    return _followed(tree, CentralStore(folder, CONFIG_FEED, accounts))
+    return _followed(files, CentralStore(folder, CONFIG_FEED, accounts, manifest))
 
 
-def _followed(tree: FileTree, store: CentralStore) -> DataFrame:
-    store.catch_up(empty_table(store.spark, SCHEMAS[store.feed.table]), tree)
+def _followed(files: DataFrame | FileTree, store: CentralStore) -> DataFrame:
+    store.catch_up(empty_table(store.spark, SCHEMAS[store.feed.table]), files)
     return store.rows()
