@@ -167,10 +167,12 @@ def _add_request_options(command: argparse.ArgumentParser) -> None:
 
 def _add_watch_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--recheck-days", type=int, default=RECHECK_DAYS, help="reread unchanged files this often")
+    command.add_argument("--retention-days", type=int, help="files may be removed this long after they were listed")
     command.set_defaults(
         options=lambda arguments: {
             "tree": _log_tree(arguments),
             "recheck_days": arguments.recheck_days,
+            "retention_days": arguments.retention_days,
         }
     )
 

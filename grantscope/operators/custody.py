@@ -7,27 +7,40 @@ later runs never change.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions.times import DAY, instant, shifted, time_slice
+from grantscope.functions.times import DAY, days_before, instant, shifted, time_slice
 from grantscope.operators.integrity import MISSING, MODIFIED, UNLISTED, validate_log_files
 from grantscope.primitives.joins import stack
 from grantscope.primitives.planning import large
 
 RECHECK_DAYS = 28
+SOUND = INTACT, EXPIRED = "INTACT", "EXPIRED"
+INCIDENTS = (
+    "file_path string, custody string, actual_sha256 string, opened_at timestamp, closed_at timestamp, closed_as string"
+)
 
 
 def as_seals(manifest: DataFrame, as_of: datetime) -> DataFrame:
-    """The ``file_path`` and ``sha256`` of each entry, as ``sealed_at`` this time.
+    """The ``file_path``, ``sha256`` and ``listed_at`` of each entry, as ``sealed_at`` this time.
 
     An entry that its file contradicts is sealed too, or adapting it later would clear a forged file.
     """
-    entries = manifest.groupBy("file_path").agg(F.max(F.lower("sha256")).alias("sha256"))
-    return entries.withColumn("sealed_at", instant(as_of))
+    sealed = [F.max(F.lower("sha256")).alias("sha256"), F.max("listed_at").alias("listed_at")]
+    return manifest.groupBy("file_path").agg(*sealed).withColumn("sealed_at", instant(as_of))
 
 
-def custody_of(files: DataFrame, manifest: DataFrame, seals: DataFrame) -> DataFrame:
+def past_retention(as_of: datetime, retention_days: int | None) -> Column:
+    """Whether a seal's file need no longer be kept. The listing time is sealed too, so it cannot be backdated."""
+    if retention_days is None:
+        return F.lit(False)
+    if retention_days < 1:
+        raise ValueError("retention_days must be positive, or every removal would pass for expiry")
+    return F.least("listed_at", "sealed_at") <= days_before(as_of, retention_days)
+
+
+def custody_of(files: DataFrame, manifest: DataFrame, seals: DataFrame, may_go: Column) -> DataFrame:
     """Each file that answers to a seal, and each seal without a file, with its three hashes and its ``custody``.
 
     ============= ================== =================================
@@ -40,20 +53,23 @@ def custody_of(files: DataFrame, manifest: DataFrame, seals: DataFrame) -> DataF
     ERASED        gone or unreadable gone
     LOST          gone or unreadable still there
     ============= ================== =================================
+
+    In place of the last two, a file whose seal meets the condition ``may_go`` is EXPIRED.
     """
     against_seals = validate_log_files(files, seals).where(F.col("status") != UNLISTED)
     if "listed_as" not in against_seals.columns:
         against_seals = against_seals.withColumn("listed_as", F.col("file_path"))
     entries = (
-        stack([manifest.select("file_path", "sha256"), seals.select("file_path", "sealed_at")])
+        stack([manifest.select("file_path", "sha256"), seals.select("file_path", "sealed_at", may_go.alias("old"))])
         .groupBy(F.col("file_path").alias("listed_as"))
-        .agg(F.max(F.lower("sha256")).alias("expected_sha256"), F.min("sealed_at").alias("sealed_at"))
+        .agg(*map(F.expr, ["max(lower(sha256)) AS expected_sha256", "min(sealed_at) AS sealed_at", "any(old) AS old"]))
     )
     status, agrees = F.col("status"), F.col("expected_sha256") == F.col("actual_sha256")
     custody = (
-        F.when(status == MISSING, F.when(F.isnull("expected_sha256"), "ERASED").otherwise("LOST"))
+        F.when((status == MISSING) & F.col("old"), EXPIRED)
+        .when(status == MISSING, F.when(F.isnull("expected_sha256"), "ERASED").otherwise("LOST"))
         .when(status == MODIFIED, F.when(agrees, "REWRITTEN").otherwise("ALTERED"))
-        .otherwise(F.when(agrees, "INTACT").otherwise("ENTRY_CHANGED"))
+        .otherwise(F.when(agrees, INTACT).otherwise("ENTRY_CHANGED"))
     )
     hashes = ["sealed_sha256", "expected_sha256", "actual_sha256"]
     return (
@@ -63,6 +79,28 @@ def custody_of(files: DataFrame, manifest: DataFrame, seals: DataFrame) -> DataF
     )
 
 
+def track_incidents(earlier: DataFrame, custody: DataFrame, as_of: datetime, in_view: Column) -> DataFrame:
+    """Bring the :data:`INCIDENTS` up to date: the stretches of runs that found a file in one unsound ``custody``.
+
+    An incident keeps the hash that it began with. Once the file is found otherwise it is ``closed_as`` that
+    state, or as REMOVED for a planted twin that has gone. So putting a file back, or waiting for it to expire,
+    does not hide what happened. Incidents whose ``file_path`` is not ``in_view`` of this run stay as they are.
+    """
+    watched, now = F.isnull("closed_at") & in_view, instant(as_of)
+    current = custody.selectExpr("file_path", "custody AS found", "actual_sha256 AS found_sha256")
+    changed = ~F.equal_null("custody", "found")
+
+    def incident(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in zip(earlier.columns[1:], values, strict=True)))
+
+    ending = F.when(changed, now), F.when(changed, F.coalesce("found", F.lit("REMOVED")))
+    known = incident(F.col("custody"), F.col("actual_sha256"), F.col("opened_at"), *ending)
+    new = incident(F.col("found"), F.col("found_sha256"), now, F.lit(None), F.lit(None))
+    both = F.array(F.when(F.isnotnull("custody"), known), F.when(changed & ~F.col("found").isin(*SOUND), new))
+    paired = earlier.where(watched).join(current, "file_path", "full")
+    return earlier.where(~watched).unionByName(paired.select("file_path", F.inline(F.array_compact(both))))
+
+
 def with_carried_digests(listing: DataFrame, earlier: DataFrame, as_of: datetime, recheck_days: int) -> DataFrame:
     """Add the ``earlier`` ``file_sha256`` and ``hashed_at`` of the listed files that need not be read again.
 

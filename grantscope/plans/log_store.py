@@ -3,6 +3,8 @@
 Loads only ever append rows whose key is new, so they can be repeated and restarted freely.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,27 +54,47 @@ def validate_log_files(estate: Estate, output: str) -> DataFrame:
 
 
 def watch_log_files(
-    estate: Estate, output: str, tree: FileTree | None = None, recheck_days: int = custody.RECHECK_DAYS
+    estate: Estate,
+    output: str,
+    tree: FileTree | None = None,
+    recheck_days: int = custody.RECHECK_DAYS,
+    retention_days: int | None = None,
 ) -> DataFrame:
     """Validate the logs again and again, and hold each file against the first hash that was listed for it.
 
     Writes what :func:`validate_log_files` writes, adds to ``log_file_seals``, and writes and returns
     ``log_file_custody``. Keep ``output`` out of the reach of those who can write to the logs.
 
+    Each run's ``log_file_incidents`` lists all that was ever found wrong, and how it ended. A file may go
+    without an incident once ``retention_days`` have passed since it was listed.
+
     Of a ``tree`` a run reads the files that are new, changed or were not valid last time, and enough of the
     others that no verdict rests on a digest as old as ``recheck_days``. ``log_file_digests`` tells when each
     was read.
     """
     tables, as_of = estate.tables, estate.as_of
+    may_go = custody.past_retention(as_of, retention_days)
     files = _current_digests(estate, output, tree, recheck_days) if tree else tables.log_files
-    manifest = tree.narrowed(tables.log_manifest) if tree else tables.log_manifest
+    in_view = tree.in_view() if tree else F.lit(True)
+    manifest = tables.log_manifest.where(in_view)
     seals = append_new(custody.as_seals(manifest, as_of), f"{output}/log_file_seals", ["file_path"])
     statuses = _write_statuses(estate, output, files, manifest)
-    if tree:
-        seals = tree.narrowed(seals)
-    else:
+    if not tree:
         files = statuses.selectExpr("file_path", "actual_sha256 AS file_sha256")
-    return write_table(custody.custody_of(files, manifest, seals), output, "log_file_custody", as_of)
+    found = custody.custody_of(files, manifest, seals.where(in_view), may_go)
+    found = write_table(found, output, "log_file_custody", as_of)
+    incidents = custody.track_incidents(log_file_incidents(estate, output), found, as_of, in_view)
+    write_table(incidents, output, "log_file_incidents", as_of)
+    return found
+
+
+def log_file_incidents(estate: Estate, output: str) -> DataFrame:
+    """All incidents that :func:`watch_log_files` has recorded up to the audit time.
+
+    Those of that very time count too, so a rerun, or a run for another glob, builds on them and forgets none.
+    """
+    just_after = estate.as_of + timedelta(seconds=1)
+    return previous_run(estate.tables.spark, output, "log_file_incidents", just_after, custody.INCIDENTS)
 
 
 def _write_statuses(estate: Estate, output: str, files: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Nothing here deletes data. What a rerun replaces is kept in the table's ``_replaced`` folder, which
 readers of the table skip. A replacement is committed by one move into ``_ready``; if a job stops
-before it is in place, the next write to the table completes it.
+before it is in place, the next use of the table completes it.
 """
 
 import uuid
@@ -42,6 +42,7 @@ def write_table(rows: DataFrame, output: str, name: str, as_of: datetime) -> Dat
 def previous_run(spark: SparkSession, output: str, name: str, as_of: datetime, schema: str) -> DataFrame:
     """The last complete partition that :func:`write_table` wrote for a time before ``as_of``; empty if none."""
     table, own = f"{output}/{name}", f"run={run_stamp(as_of)}"
+    _install_ready_runs(spark, table)
     for run in reversed(folders.child_names(spark, table)):
         if run.startswith("run=") and run < own and folders.is_complete(spark, f"{table}/{run}"):
             return spark.read.schema(schema).parquet(f"{table}/{run}")

@@ -6,7 +6,7 @@ The executors list the tree, so no file is passed over for its name, size or age
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions.object_paths import bucket_and_key, unpacked_path
@@ -26,9 +26,13 @@ class FileTree:
     within: str = ""
     part_bytes: int = PART_BYTES
 
+    def in_view(self) -> Column:
+        """Whether ``file_path`` lies within the glob, with or without ``.gz``."""
+        return lies_within(unpacked_path("file_path"), self.within.removesuffix(".gz"))
+
     def narrowed(self, entries: DataFrame) -> DataFrame:
-        """The rows whose ``file_path`` lies within the glob, with or without ``.gz``."""
-        return entries.where(lies_within(unpacked_path("file_path"), self.within.removesuffix(".gz")))
+        """The rows that are :meth:`in_view`."""
+        return entries.where(self.in_view())
 
 
 def read_log_files(

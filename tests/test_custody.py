@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grantscope import cli
 from grantscope.functions.times import instant
 from grantscope.operators.custody import with_carried_digests
-from grantscope.plans.log_store import watch_log_files
+from grantscope.plans.log_store import log_file_incidents, watch_log_files
 from grantscope.sources.file_trees import FileTree
 from tests.builders import ago, deliver, estate_of, rows_of
 
@@ -44,6 +44,32 @@ def test_each_kind_of_change_since_the_seal_by_hand(spark, tmp_path):
         assert watch(0, files, listed) == expected
 
 
+def test_expiry_is_no_incident_and_hides_none(spark, tmp_path):
+    def watch(days, files, listed_days):
+        log_files = [{"file_path": path, "file_text": text} for path, text in files.items()]
+        listed = [{**entries([(path, "true")])[0], "listed_at": ago(days=age)} for path, age in listed_days.items()]
+        estate = estate_of(spark, ago(days=days), log_files=log_files, log_manifest=listed)
+        custody = dict(rows_of(watch_log_files(estate, str(tmp_path), retention_days=30), "file_path", "custody"))
+        return custody, rows_of(log_file_incidents(estate, str(tmp_path)))
+
+    ages = {"aged": 30, "taken": 30, "young": 29.999, "backdated": 8, "restored": 8, "lasting": 40, "worse": 8}
+    files = {**dict.fromkeys(ages.keys() - {"taken"}, "true"), **dict.fromkeys(["restored", "lasting", "worse"], "x")}
+    watch(7, files, ages)
+    then, now, forged = ago(days=7), ago(days=0), hashlib.sha256(b"x").hexdigest()
+    for _ in range(2):
+        custody, incidents = watch(0, {"restored": "true", "lasting": "y"}, {**ages, "backdated": 99})
+        assert [path for path in custody if custody[path] == "EXPIRED"] == ["aged", "taken"]
+        assert incidents == [
+            ("backdated", "LOST", None, now, None, None),
+            ("lasting", "ALTERED", forged, then, None, None),
+            ("restored", "ALTERED", forged, then, now, "INTACT"),
+            ("taken", "LOST", None, then, now, "EXPIRED"),
+            ("worse", "ALTERED", forged, then, now, "LOST"),
+            ("worse", "LOST", None, now, None, None),
+            ("young", "LOST", None, now, None, None),
+        ]
+
+
 def test_a_change_that_keeps_size_and_time_is_found_within_the_recheck_period(spark, tmp_path):
     def watch(days, recheck_days):
         estate = estate_of(spark, ago(days=days), log_manifest=entries([("a", "true"), ("b", "true")]))
@@ -77,6 +103,9 @@ def test_a_narrowed_run_misses_nothing_outside_its_glob_and_sees_a_twin(spark, t
     assert watch("2026-05-01") == {"x/a": "INTACT", "y/b": "INTACT"}
     put(tmp_path / "tree/x/a", "forged")
     assert watch("2026-05-02", "--within=x", "--recheck-days=0") == {"x/a": "ALTERED", "x/a.gz": "INTACT"}
+    assert watch("2026-05-02", "--within=y", "--retention-days=365") == {"y/b": "INTACT"}
+    incidents = log_file_incidents(estate_of(spark), f"{tmp_path}/out")
+    assert rows_of(incidents, "file_path", "custody", "closed_at") == [("x/a", "ALTERED", None)]
 
 
 @pytest.mark.parametrize(("age", "recheck_days", "share"), [(0, 28, 1), (7, 28, 0.75), (28, 28, 0), (1, 0, 0)])
