@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from grantscope.llm.arrays import bind
 from grantscope.llm.batches import WHITE_SPACE
 from grantscope.llm.frames import lower_ascii, text_or_empty, unwrapped, wrapped
-from grantscope.primitives.joins import join_skewed, possible_matches, without_copies
+from grantscope.primitives.joins import join_skewed, possible_matches, stack, total, without_copies
 from grantscope.primitives.planning import large
 from grantscope.workspace import stage, staging
 
 
-def drop_common_lines(documents: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
+def drop_common_lines(
+    documents: DataFrame, min_documents: int = 5, min_length: int = 40, elsewhere: DataFrame | None = None
+) -> DataFrame:
     """Add ``n_lines``, the positions from 0 of the ``dropped_lines``, and the ``kept`` text without them.
 
     Lines end at a line feed. They are equal if they differ only in ASCII white space at their ends
@@ -22,6 +24,9 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 5, min_length:
     that stands in ``min_documents`` or more stays only in the one with the largest ``doc_id``, and
     there as often as it occurs.
 
+    A corpus can be cut one part at a time. Given as ``elsewhere`` the :func:`count_lines` of all other parts,
+    these documents lose exactly what they would in the whole corpus, and no other text is read.
+
     A null or empty text is one empty line, and keeps the empty text; so does a text that loses all its
     lines. Long texts are read whole. Rows that share an id count as one document, and each is cut by
     its own lines. Null is an id below all others. An empty table gives no rows. Other columns pass
@@ -32,7 +37,7 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 5, min_length:
     row_key = F.struct("doc_id", F.xxhash64(text).alias("version"))
     with staging(documents.sparkSession) as keep:
         occurrences = keep(_long_lines(documents.select(row_key.alias("row_key"), text.alias("text")), min_length))
-        surplus = stage(_surplus_positions(occurrences, min_documents))
+        surplus = stage(_surplus_positions(occurrences, min_documents, elsewhere))
 
     rows = join_skewed(wrapped(documents, row_key=row_key), large(surplus), ["row_key"], "left")
     whole = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
@@ -45,6 +50,21 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 5, min_length:
     )
 
 
+def count_lines(documents: DataFrame, min_length: int = 40) -> DataFrame:
+    """The hash of each long ``line`` in one part of a corpus, the ``documents`` that hold it, and their ``keeper``.
+
+    The table holds no text, so it can be stored beside its part, such as one crawl. Different parts must not share
+    a ``doc_id``. Odd rows count as in :func:`drop_common_lines`, and other columns are ignored.
+    """
+    texts = documents.select(F.struct("doc_id").alias("row_key"), text_or_empty().alias("text"))
+    return _counted(_long_lines(texts, min_length))
+
+
+def merge_line_counts(*parts: DataFrame) -> DataFrame:
+    """The :func:`count_lines` of several parts together, from those of each."""
+    return stack(parts).groupBy("line").agg(total("documents"), F.max("keeper").alias("keeper"))
+
+
 def list_common_lines(documents: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
     """What :func:`drop_common_lines` would drop, for choosing its limits before any text is cut.
 
@@ -85,15 +105,17 @@ def _long_lines(texts: DataFrame, min_length: int) -> DataFrame:
     )
 
 
-def _surplus_positions(occurrences: DataFrame, min_documents: int) -> DataFrame:
+def _counted(occurrences: DataFrame) -> DataFrame:
+    holders = occurrences.select("line", "row_key.doc_id").distinct()
+    return holders.groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+
+
+def _surplus_positions(occurrences: DataFrame, min_documents: int, elsewhere: DataFrame | None) -> DataFrame:
     """For each ``row_key`` that loses lines, their sorted ``positions``."""
-    common = (
-        occurrences.select("line", "row_key.doc_id")
-        .distinct()
-        .groupBy("line")
-        .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-        .where(F.col("documents") >= min_documents)
-    )
+    counts = _counted(occurrences)
+    if elsewhere is not None:
+        counts = merge_line_counts(counts, possible_matches(elsewhere, occurrences, ["line"], occurrences.count()))
+    common = counts.where(F.col("documents") >= min_documents)
     return (
         join_skewed(large(occurrences), common, ["line"])
         .where("NOT row_key.doc_id <=> keeper")

@@ -6,7 +6,8 @@ from collections import defaultdict
 import pytest
 
 from grantscope.llm import queries, sql
-from grantscope.llm.lines import drop_common_lines, list_common_lines
+from grantscope.llm.lines import count_lines, drop_common_lines, list_common_lines, merge_line_counts
+from grantscope.workspace import stage
 from tests.compare import assert_same_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -111,3 +112,16 @@ def test_query_agrees_with_sql_and_brute_force_and_runs_no_python(spark, corpus_
     assert actual["kept_sha256"].to_pylist() == [hashlib.sha256(kept.encode()).hexdigest() for _, _, kept in expected]
     assert sum(actual["n_dropped"].to_pylist()) > 0
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
+
+
+def test_parts_cut_by_each_others_counts_equal_the_whole_corpus(spark):
+    generator = random.Random(5)
+    pool = [f"{NOTICE} {number}" for number in range(25)] + ["", "short", f" {NOTICE.upper()} 1"]
+    rows = [(-1, None)] + [(doc_id, "\n".join(generator.choices(pool, k=4))) for doc_id in [*range(30), None]]
+    parts = [spark.createDataFrame(rows[first::3], "doc_id long, text string") for first in (0, 1, 2, len(rows))]
+    counts = [stage(count_lines(with_clashing_columns(part.union(part), "line", "keeper"))) for part in parts]
+    expected = brute_force(rows, 5, 40)
+    for number, part in enumerate(parts[:3]):
+        elsewhere = merge_line_counts(*counts[:number], *counts[number + 1 :])
+        assert results(drop_common_lines(part, elsewhere=elsewhere)) == expected[number::3]
+        assert brute_force(rows[number::3], 5, 40) != expected[number::3]
