@@ -6,6 +6,8 @@
 3. Each shard builds a ternary search tree and adds up its nodes from the leaves to the root.
 4. Only nodes on the path of a shard's first or last conversation can occur in another shard. These
    *boundary* nodes are merged; all others are final as they are.
+
+A very long conversation goes through these steps in :mod:`~grantscope.llm.stretches`.
 """
 
 import hashlib
@@ -13,7 +15,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from grantscope.llm.batches import batches_of, tuples_of
+from grantscope.llm.stretches import STRETCH, UNCUT, anchors, grafted, with_starts, with_sums_below
 from grantscope.llm.ternary_tree import ROOT, TernaryTree
 from grantscope.primitives.joins import join_skewed, stack, total
 from grantscope.primitives.planning import large
@@ -41,6 +45,17 @@ _LOCAL_NODES = pa.schema(
 )
 
 
+class _Stretch(NamedTuple):
+    rank: int
+    conv_id: int
+    start: int
+    anchor: str
+    turn_ids: list[int]
+    sizes: list[int]
+    leaves_below: int
+    saved_below: int
+
+
 @dataclass(frozen=True)
 class PrefixTrie:
     """The ``nodes`` of a trie, and the conversations that end at each.
@@ -57,11 +72,14 @@ class PrefixTrie:
     ends: DataFrame
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = 2**17) -> PrefixTrie:
+def prefix_trie(
+    turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = 2**17, stretch_turns: int = 2**16
+) -> PrefixTrie:
     """The trie of ``turns``, a table of an integer ``conv_id``, ``turn``, ``role`` and ``text``.
 
     ``conversations`` may name further ids in its ``conv_id``; those without turns end at the root. A
-    task holds the tree of about ``shard_turns`` turns at a time, or of one conversation that is longer.
+    task holds the tree of about ``shard_turns`` turns at a time, and a row at most ``stretch_turns``, however
+    long a conversation is. Neither changes the result.
 
     Turns are ordered by ``turn``, null first, then by role and text. A null role or text is empty. Texts
     are compared whole, by their SHA-256. A repeated row is a further turn. A row without a ``conv_id``
@@ -69,26 +87,41 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_
     are ignored.
     """
     ship_package(turns.sparkSession)
+    tries = partial(_tries, shard_turns, stretch_turns)
     with staging(turns.sparkSession) as keep:
-        sequences = keep(_encoded(turns, conversations, keep))
-        ranges = sequences.repartitionByRange("turn_ids", "conv_id").sortWithinPartitions("turn_ids", "conv_id")
-        in_order = ranges.select(F.monotonically_increasing_id().alias("rank"), "conv_id", "turn_ids", "sizes")
-        local = stage(in_order.mapInArrow(partial(_local_nodes, shard_turns), from_arrow_schema(_LOCAL_NODES)))
-
-    merged = stage(_merged(local.where("prefix IS NOT NULL").drop("members")))
+        stretches = keep(_encoded(turns, conversations, stretch_turns, keep))
+        if stretches.where("start > 0").isEmpty():
+            return tries(stretches, stage)
+        anchored = keep(anchors(stretches, stretch_turns))
+        later = tries(stretches.join(anchored.where("start > 0"), STRETCH), keep)
+        roots = stage(later.nodes.where("parent_conv_id IS NULL"))
+        summed = tries(stretches.join(keep(with_sums_below(anchored, roots)), STRETCH, "left").fillna(UNCUT), stage)
+    return PrefixTrie(grafted(summed.nodes, roots), summed.ends)
+
+
+def _tries(shard_turns: int, stretch_turns: int, stretches: DataFrame, store: Stage) -> PrefixTrie:
+    """One trie for each anchor, all in the same tables."""
+    order = ["anchor", "turn_ids", "conv_id"]
+    unset = {name: F.lit(value) for name, value in UNCUT.items() if name not in stretches.columns}
+    ranges = stretches.withColumns(unset).repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = ranges.withColumn("rank", F.monotonically_increasing_id()).select(*_Stretch._fields)
+    local = store(in_order.mapInArrow(partial(_local_nodes, shard_turns), from_arrow_schema(_LOCAL_NODES)))
+
+    merged = store(_merged(local.where("prefix IS NOT NULL").drop("members")))
     nodes = stack([local.where("prefix IS NULL"), merged])
     parents = merged.selectExpr("prefix AS parent_prefix", "conv_id AS parent_conv_id")
     below_boundary = nodes.where("parent_prefix IS NOT NULL").drop("parent_conv_id")
     nodes = stack([nodes.where("parent_prefix IS NULL"), join_skewed(below_boundary, parents, ["parent_prefix"])])
 
-    ends = local.where("members IS NOT NULL").select(*NODE, "members", "prefix")
+    not_full = f"parent_conv_id IS NULL OR depth % {stretch_turns} > 0"
+    ends = local.where("members IS NOT NULL").where(not_full).select(*NODE, "members", "prefix")
     on_boundary = join_skewed(ends.drop("conv_id"), merged.select("prefix", "conv_id"), ["prefix"])
     ends = stack([ends.where("prefix IS NULL"), on_boundary]).drop("prefix")
     return PrefixTrie(nodes.select(*NODE, "parent_conv_id", *_SUMS, "turn_bytes"), ends)
 
 
-def _encoded(turns: DataFrame, conversations: DataFrame | None, keep: Stage) -> DataFrame:
-    """Each ``conv_id`` with the ``turn_ids`` of its turns in order, and the ``sizes`` of their texts."""
+def _encoded(turns: DataFrame, conversations: DataFrame | None, stretch_turns: int, keep: Stage) -> DataFrame:
+    """Each stretch with the ``turn_ids`` of its turns in order, and the ``sizes`` of their texts."""
     conv_id = F.col("conv_id").cast("long")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     digest = F.expr("unhex(sha2(concat(octet_length(role), ':', role, text), 256))")
@@ -98,10 +131,14 @@ def _encoded(turns: DataFrame, conversations: DataFrame | None, keep: Stage) ->
     dictionary = keep(hashed.select("digest").distinct().withColumn("turn_id", F.monotonically_increasing_id()))
     encoded = _with_tie_breaks(join_skewed(large(hashed), dictionary, ["digest"]), hashed, spoken, keep)
     rows = encoded.select("slot.conv_id", F.struct("slot.turn", "tie_break", "turn_id", "size").alias("turn"))
+    rows = rows.withColumn("start", F.lit(0).cast("long"))
+    long_ones = keep(hashed.groupBy("slot.conv_id").count().where(F.col("count") >= stretch_turns))
+    if not long_ones.isEmpty():
+        rows = with_starts(keep(rows), long_ones, stretch_turns, keep)
     if conversations is not None:
         rows = stack([rows, conversations.select(conv_id).dropna()])
-    gathered = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    return gathered.selectExpr("conv_id", "turns.turn_id AS turn_ids", "turns.size AS sizes")
+    gathered = rows.fillna(0, "start").groupBy(*STRETCH).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return gathered.selectExpr(*STRETCH, "turns.turn_id AS turn_ids", "turns.size AS sizes")
 
 
 def _with_tie_breaks(encoded: DataFrame, hashed: DataFrame, spoken: DataFrame, keep: Stage) -> DataFrame:
@@ -143,31 +180,36 @@ def _merged(parts: DataFrame) -> DataFrame:
 
 def _local_nodes(shard_turns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shard, filled = [], 0
-    for conversation in tuples_of(batches):
-        shard.append(conversation)
-        filled += 1 + len(conversation[2])
-        if filled >= shard_turns:
+    for stretch in map(_Stretch._make, tuples_of(batches)):
+        if shard and (filled >= shard_turns or stretch.anchor != shard[0].anchor):
             yield from batches_of(_nodes_of_shard(shard), _LOCAL_NODES)
             shard, filled = [], 0
+        shard.append(stretch)
+        filled += 1 + len(stretch.turn_ids)
     if shard:
         yield from batches_of(_nodes_of_shard(shard), _LOCAL_NODES)
 
 
-def _nodes_of_shard(conversations: list[tuple]) -> Iterator[tuple]:
-    """The rows of ``_LOCAL_NODES`` for sorted conversations. The rank of the first one numbers the shard."""
+def _nodes_of_shard(stretches: list[_Stretch]) -> Iterator[tuple]:
+    """The rows of ``_LOCAL_NODES`` for sorted stretches of one anchor. The rank of the first numbers the shard."""
     sequences, copies, size_of = [], [], {None: 0}
-    for (turn_ids, sizes), equal in groupby(conversations, itemgetter(2, 3)):
+    for (turn_ids, sizes), equal in groupby(stretches, attrgetter("turn_ids", "sizes")):
         sequences.append(turn_ids)
-        copies.append([conv_id for _, conv_id, _, _ in equal])
+        copies.append(list(equal))
         size_of.update(zip(turn_ids, sizes, strict=True))
     tree = TernaryTree(sequences)
-    parents, depths = {ROOT: None}, {ROOT: 0}
+    parents, depths = {ROOT: None}, {ROOT: stretches[0].start}
     for cell, parent in tree.walk():
         parents[cell], depths[cell] = parent, depths[parent] + 1
 
-    ending = dict(zip(tree.last_cells, copies, strict=True))
-    least = {cell: ids[0] for cell, ids in ending.items()}
+    ending = {cell: [] for cell in tree.last_cells}
     members, children, leaves, saved = ([0] * len(parents) for _ in _SUMS)
+    for cell, equal in zip(tree.last_cells, copies, strict=True):
+        for stretch in equal:
+            ending[cell].append(stretch.conv_id)
+            leaves[cell] += stretch.leaves_below
+            saved[cell] += stretch.saved_below
+    least = {cell: ids[0] for cell, ids in ending.items()}
     for cell, parent in reversed(parents.items()):
         members[cell] += len(ending.get(cell, ()))
         leaves[cell] += not children[cell]
@@ -179,16 +221,16 @@ def _nodes_of_shard(conversations: list[tuple]) -> Iterator[tuple]:
             leaves[parent] += leaves[cell]
             saved[parent] += saved[cell]
 
-    shard, prefixes = conversations[0][0], _boundary_prefixes(tree, parents)
+    shard, prefixes = stretches[0].rank, _boundary_prefixes(tree, parents, stretches[0].anchor)
     for cell, parent in parents.items():
         node = least[cell], depths[cell], least.get(parent)
         sums = members[cell], children[cell], leaves[cell], saved[cell], size_of[tree.symbols[cell]]
         yield shard, *node, *sums, ending.get(cell), prefixes.get(cell), prefixes.get(parent)
 
 
-def _boundary_prefixes(tree: TernaryTree, parents: dict[int, int | None]) -> dict[int, bytes]:
+def _boundary_prefixes(tree: TernaryTree, parents: dict[int, int | None], anchor: str) -> dict[int, bytes]:
     """A digest for each cell of the first and the last sequence, which is the same in every shard."""
-    prefixes = {ROOT: b""}
+    prefixes = {ROOT: anchor.encode()}
     for cell in (tree.last_cells[0], tree.last_cells[-1]):
         path = []
         while cell not in prefixes:

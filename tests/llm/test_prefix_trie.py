@@ -94,9 +94,24 @@ def test_a_crowd_of_equal_conversations_is_spread_over_shards(spark):
     assert max(len(row.members) for row in trie.ends.collect()) <= 30
 
 
-def test_very_long_conversations_need_no_recursion(spark):
+@pytest.mark.parametrize(("shard_turns", "stretch_turns"), [(9, 3), (2**17, 1)])
+def test_conversations_cut_into_stretches_equal_brute_force(spark, shard_turns, stretch_turns):
+    generator = random.Random(stretch_turns)
+    # Most turns are alike, so conversations part, end and repeat each other before, at and after the cuts.
+    rows = [
+        (conv_id, min(turn, 7) or None, "user", generator.choice(["é", "é", "é", "é", "other", None]))
+        for conv_id in range(90)
+        for turn in range(generator.randrange(11))
+    ]
+    table, ids = spark.createDataFrame(rows, SCHEMA), spark.range(90).toDF("conv_id")
+    with preferring(spark, MANY_PARTITIONS):
+        assert described(prefix_trie(table, ids, shard_turns, stretch_turns)) == brute_force(rows, range(90))
+
+
+@pytest.mark.parametrize("stretch_turns", [2**16, 500])
+def test_very_long_conversations_need_no_recursion(spark, stretch_turns):
     turns = spark.range(40_000).selectExpr("id % 2 AS conv_id", "id AS turn", "'user' AS role", "'ab' AS text")
-    nodes = prefix_trie(turns.where("turn > 0"), shard_turns=1000).nodes
+    nodes = prefix_trie(turns.where("turn > 0"), shard_turns=1000, stretch_turns=stretch_turns).nodes
     assert nodes.count() == 20_001
     assert nodes.where("depth = 0").first() == (0, 0, None, 2, 1, 1, 2 * 19_999, 0)
     assert nodes.where("depth = 20000").first() == (1, 20_000, 0, 1, 0, 1, 0, 2)
