@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 from grantscope.functions.times import days_before
 from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.usage import by_principal, last_activity
-from grantscope.primitives.joins import first_per_key, join_skewed, stack
+from grantscope.primitives.joins import first_per_key, join_skewed, join_tiled, stack, total
 from grantscope.primitives.planning import computed_once, full_parallelism, large
-from grantscope.workspace import checkpoint
+from grantscope.workspace import checkpoint, checkpoint_counting
 
 Policy = list[str]
 
-# A service is split into parts with about this many of the profiles that hold it.
-_PROFILES_PER_PART = 2000
+# A pass takes only candidates with this share of its best gain.
+_NEAR_THE_BEST = 0.5
+# Up to so many pairs of a candidate and a profile, scoring them all is cheaper than finding bounds.
+_PAIRS_WITHOUT_BOUNDS = 50_000_000
+# Results depend on neither: how many promising candidates are scored first, and how many may be broadcast.
+_PROBES, _BROADCAST_CANDIDATES = 64, 20_000
+# The most held services are compared as bits, in so many words. Bit 0 stands for none.
+_WORDS, _SERVICES_PER_WORD = 4, 63
+# Added to bounds, so that rounding never leaves one below its gain.
+_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -29,11 +37,19 @@ class Tradeoff:
     attachment_cost: float = 0.5
     min_members: int = 2
 
+    @property
+    def rewards_only_need(self) -> bool:
+        """Whether a policy can gain only by covering needed services; a negative cost is a further reward."""
+        return min(self.excess_cost, self.attachment_cost) >= 0
+
     def gain(self, policy: Column, shared: Column) -> Column:
         """What a policy is worth to a row's principal that already gets the ``shared`` services."""
         added = F.array_except(policy, shared)
-        needed = F.array_size(F.array_intersect(added, "used"))
-        return (1 + self.excess_cost) * needed - self.excess_cost * F.array_size(added) - self.attachment_cost
+        return self.gain_of_counts(F.array_size(added), F.array_size(F.array_intersect(added, "used")))
+
+    def gain_of_counts(self, added: Column, needed: Column) -> Column:
+        """The same from how many services a policy adds, and how many of those are needed."""
+        return (1 + self.excess_cost) * needed - self.excess_cost * added - self.attachment_cost
 
 
 def service_needs(audited: DataFrame, services: DataFrame, activity: DataFrame, as_of: datetime) -> DataFrame:
@@ -84,56 +100,126 @@ def consolidation_plan(needs: DataFrame, tradeoff: Tradeoff = Tradeoff()) -> Dat
 def learn_policies(needs: DataFrame, tradeoff: Tradeoff) -> list[Policy]:
     """Greedy weighted set cover, whose candidates are all usage sets and all single services.
 
-    Each pass scores every candidate and brings back only its winners. Candidates without a common
-    service do not affect each other's gain, so a pass takes all that are near the best and lead on
-    each of their services.
+    Each pass scores every candidate that could win it and brings back only the winners. Candidates
+    without a common service do not affect each other's gain, so a pass takes all that are near the
+    best and lead on each of their services.
     """
     profiles = checkpoint(needs.where("size(used) > 0").groupBy("used", "held").agg(F.count("*").alias("weight")))
-    holders, candidates = _meeting_by_service(profiles)
+    services = checkpoint(profiles.select(F.explode("held").alias("service")).groupBy("service").count())
+    words = _words(services)
+    candidates = checkpoint(_candidates(profiles, services, words))
+    pairs = candidates.agg(total("holders")).first()[0]
+    narrowing = tradeoff.rewards_only_need and pairs > _PAIRS_WITHOUT_BOUNDS
+    profiles = profiles.repartition(full_parallelism(profiles), "used", "held")
+    profiles = profiles.select("*", _bits("used", words), _bits("held", words))
     policies: list[Policy] = []
     while free := tradeoff.max_policies - len(policies):
-        leaders = _leaders(_gains(_assign(holders, policies, tradeoff), candidates, tradeoff))
+        profiles = checkpoint(_still_wanting(profiles, policies, tradeoff, words))
+        contenders = _contenders(profiles, candidates, tradeoff) if narrowing else candidates
+        leaders = _leaders(_gains(profiles, contenders, tradeoff))
         winners = leaders.orderBy(F.desc("gain"), "policy").limit(free).collect()
         if not winners:
             break
-        policies += [row.policy for row in winners if row.gain >= winners[0].gain / 2]
+        policies += [row.policy for row in winners if row.gain >= winners[0].gain * _NEAR_THE_BEST]
     return policies
 
 
-def _meeting_by_service(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The profiles with their ``places``, and each candidate at its ``service`` and every ``part`` of that.
+def _words(services: DataFrame) -> list[Column]:
+    """For each word, the list of the services that its bits stand for."""
+    most_held = services.orderBy(F.desc("count"), "service").limit(_WORDS * _SERVICES_PER_WORD).collect()
+    names = [row.service for row in most_held if row.service is not None]
+    return [F.from_json(F.lit(json.dumps(names[word::_WORDS])), "array<string>") for word in range(_WORDS)]
+
+
+def _bits(services: str, words: list[Column]) -> Column:
+    """The column ``<services>_bits``: those of a list's services that have a bit."""
+
+    def word(names: Column) -> Column:
+        def add(bits: Column, service: Column) -> Column:
+            place = F.array_position(names, service).cast("int")
+            return bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), place))
+
+        return F.aggregate(services, F.expr("0L"), add).bitwiseAND(~1)
 
-    Only holders of all its services can take a policy, so it need only meet the holders of its rarest.
+    return F.array(*map(word, words)).alias(f"{services}_bits")
+
+
+def _candidates(profiles: DataFrame, services: DataFrame, words: list[Column]) -> DataFrame:
+    """Each candidate ``policy`` with its rarest ``service``, its bits, and its services ``without_bit``.
+
+    Only holders of all its services can take a policy, so it need only meet the ``holders`` of its rarest.
     """
-    holdings = profiles.withColumn("service", F.explode("held"))
-    services = holdings.groupBy("service").count().withColumn("parts", F.ceil(F.col("count") / _PROFILES_PER_PART))
-    place = F.struct("service", F.pmod(F.xxhash64("used", "held"), "parts").alias("part"))
-    holders = (
-        join_skewed(holdings, services, ["service"])
-        .groupBy(*profiles.columns)
-        .agg(F.collect_list(place).alias("places"))
-    )
     offers = (
         profiles.selectExpr("explode(array_union(array(used), transform(used, s -> array(s)))) AS policy")
         .distinct()
         .withColumn("service", F.explode("policy"))
     )
     rarest = first_per_key(join_skewed(offers, services, ["service"]), ["policy"], "count", "service")
-    candidates = rarest.selectExpr("policy", "service", "explode(sequence(0, parts - 1)) AS part")
-    return checkpoint(holders), checkpoint(candidates)
+    without_bit = F.array_except("policy", F.concat(*words)).alias("without_bit")
+    return rarest.select("policy", "service", F.col("count").alias("holders"), _bits("policy", words), without_bit)
+
+
+def _still_wanting(profiles: DataFrame, policies: list[Policy], tradeoff: Tradeoff, words: list[Column]) -> DataFrame:
+    """The profiles that could take a further policy, with the services ``shared`` so far and those still ``wanted``."""
+    assigned = _assign(profiles.select("used", "held", "weight", "used_bits", "held_bits"), policies, tradeoff)
+    wanting = assigned.drop("shared_policies").withColumn("wanted", F.array_except("used", "shared"))
+    if tradeoff.rewards_only_need:
+        wanting = wanting.where("size(wanted) > 0")
+    return wanting.select("*", _bits("shared", words), _bits("wanted", words))
 
 
-def _gains(assigned: DataFrame, candidates: DataFrame, tradeoff: Tradeoff) -> DataFrame:
+def _contenders(profiles: DataFrame, candidates: DataFrame, tradeoff: Tradeoff) -> DataFrame:
+    """The candidates whose bound is near a gain that one really has. No other can win, or outdo a winner."""
+    bounded = checkpoint(_bounds(profiles, candidates, tradeoff))
+    promising = bounded.where("size(policy) > 1").orderBy(F.desc("bound"), "policy").limit(_PROBES)
+    probed = _gains(profiles, stack([promising, bounded.where("size(policy) = 1")]), tradeoff)
+    reached = probed.agg(F.max("gain")).first()[0] or 0
+    return bounded.where(F.col("bound") >= reached * _NEAR_THE_BEST)
+
+
+def _bounds(profiles: DataFrame, candidates: DataFrame, tradeoff: Tradeoff) -> DataFrame:
+    """The candidates that anyone might take, with an upper ``bound`` on their gain. None meets a profile here.
+
+    A wanted service is worth at most one, less its share of the attachment cost. Within a policy it is
+    worth that only to holders of each other service, so the least of those sums bounds its part.
+    """
+    pair = ["wanted_service", "held_service"]
+
+    def paired(rows: DataFrame, wanted: str, held: str) -> DataFrame:
+        return rows.withColumn(pair[0], F.explode(wanted)).withColumn(pair[1], F.explode(held))
+
+    share = F.greatest(1 - tradeoff.attachment_cost / F.size("wanted"), F.lit(0)) + _SLACK
+    valued = profiles.withColumn("worth", F.col("weight") * share)
+    worth = paired(valued, "wanted", "held").groupBy(*pair).agg(F.sum("worth").alias("worth"))
+    return (
+        join_skewed(paired(candidates, "policy", "policy"), worth, pair, "left")
+        .groupBy(*candidates.columns, pair[0])
+        .agg(F.min(F.zeroifnull("worth")).alias("worth"))
+        .groupBy(*candidates.columns)
+        .agg(F.sum("worth").alias("bound"))
+        .where("bound > 0")
+    )
+
+
+def _gains(profiles: DataFrame, candidates: DataFrame, tradeoff: Tradeoff) -> DataFrame:
     """The total ``gain`` of each candidate ``policy`` that enough principals would take."""
-    place, policy = ["service", "part"], F.col("policy")
+
+    def among(services: str) -> Column:
+        """How many of the policy's services are in one of the profile's lists."""
+        words = " + ".join(f"bit_count(policy_bits[{word}] & {services}_bits[{word}])" for word in range(_WORDS))
+        return F.expr(f"{words} + if(size(without_bit) = 0, 0, size(array_intersect(without_bit, {services})))")
+
+    holdings, size = profiles.withColumn("service", F.explode("held")), F.size("policy")
+    if candidates.count() <= _BROADCAST_CANDIDATES:
+        pairs = holdings.join(F.broadcast(candidates), "service")
+    else:
+        pairs = join_tiled(holdings, candidates, "service")
     return (
-        assigned.select("used", "held", "shared", "weight", F.inline("places"))
-        .repartition(full_parallelism(assigned), *place)
-        .join(candidates, place)
-        .where(_suits(policy))
-        .withColumn("gain", tradeoff.gain(policy, F.col("shared")))
+        pairs.where((among("held") == size) & (among("used") > 0))
+        .withColumn("gain", tradeoff.gain_of_counts(size - among("shared"), among("wanted")))
+        .where("gain > 0")
         .groupBy("policy")
-        .agg(F.expr("sum(weight * greatest(gain, 0)) AS gain"), F.expr("sum(if(gain > 0, weight, 0)) AS members"))
+        .agg(F.expr("sum(weight * gain) AS gain"), F.sum("weight").alias("members"))
         .where(F.col("members") >= max(tradeoff.min_members, 1))
     )
 
