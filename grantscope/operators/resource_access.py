@@ -1,8 +1,9 @@
 """The audit by resource: how many principals may read, change or share it, and how many do.
 
 Principals are not paired with all resources of their account. Those with equal rules for a service
-form one profile. A profile is judged once for the resources that none of its patterns names, and
-again only for each resource that one of them does name.
+form one profile, which is judged once for the resources that none of its patterns names. Each distinct
+pattern is matched once, however many profiles have it, and resources that the same patterns name
+share one correction to that default.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.times import days_before
-from grantscope.functions.wildcards import as_like_pattern, literal_start
+from grantscope.functions.wildcards import has_wildcard, literal_start, matches
 from grantscope.operators.access import GRANT
 from grantscope.operators.accounts import attach_account_settings, in_registered_accounts
 from grantscope.operators.actions import match_actions
@@ -20,14 +21,21 @@ from grantscope.operators.inventory import PRINCIPAL
 from grantscope.operators.resource_settings import USER, with_settings
 from grantscope.operators.statements import OWNER, STATEMENT
 from grantscope.operators.usage import last_activity
-from grantscope.primitives.joins import join_skewed, stack, total
+from grantscope.primitives.joins import join_skewed, join_tiled, stack, total
 from grantscope.primitives.planning import large
 from grantscope.workspace import checkpoint
 
 _SERVICE = ["account_id", "service_namespace"]
 _RESOURCE = [*_SERVICE, "resource_arn"]
+_START = [*_SERVICE, "start"]
+_STEP = [*_SERVICE, "known", "added"]
 _EVERYTHING = r"\A\*+\z"
 
+# So many patterns with one start, or profiles with one pattern, may meet each resource one by one.
+_FEW = 16
+_PIECE_LENGTH = 6
+_TILE_SIDE = 256
+
 
 def resource_access_review(
     current: DataFrame,
@@ -65,19 +73,18 @@ def resource_access_review(
     holders = checkpoint(_rules_of_principals(_rules(statements, catalog), audited, current))
     profiles = checkpoint(holders.groupBy(*_SERVICE, "rules").agg(F.count("*").alias("entitled")))
     anywhere = _held(lambda pattern: pattern.rlike(_EVERYTHING))
-    here = _held(lambda pattern: F.like("resource_arn", as_like_pattern(pattern)))
+    here = _held(lambda pattern: matches(pattern, F.col("resource_arn")))
 
     by_default = by_level(profiles.withColumn("actions", anywhere)).groupBy(*_SERVICE, "access_level")
-    corrections = F.array(
-        F.struct(here.alias("actions"), F.col("entitled")),
-        F.struct(anywhere.alias("actions"), (-F.col("entitled")).alias("entitled")),
-    )
-    named = _named_resources(profiles, resources).select(*_RESOURCE, F.inline(corrections))
+    mentions = checkpoint(_mentions(profiles))
+    steps = checkpoint(_steps(resources, mentions))
+    corrections = by_level(_corrections(mentions, steps)).groupBy(*_STEP, "access_level").agg(total("entitled"))
+    named = join_skewed(steps, corrections, _STEP)
     calling = join_skewed(_recent_calls(activity, accounts, as_of), holders, GRANT).select(
         *_RESOURCE, F.array_intersect(here, "called").alias("actions"), F.lit(1).alias("active")
     )
     key = [*_RESOURCE, "access_level"]
-    counts = by_level(stack([named, calling])).groupBy(*key).agg(total("entitled"), total("active"))
+    counts = stack([named, by_level(calling)]).groupBy(*key).agg(total("entitled"), total("active"))
 
     rows = join_skewed(resources, levels, ["service_namespace"]).join(large(counts), key, "left")
     defaults = by_default.agg(F.sum("entitled").alias("by_default"))
@@ -129,34 +136,97 @@ def _held(fits: Callable[[Column], Column]) -> Column:
 
     def actions(allows: bool) -> Column:
         def applies(rule: Column) -> Column:
-            matches = F.exists(rule["resources"], fits) | ~F.exists(rule["not_resources"], fits)
-            return (rule["allows"] == allows) & matches
+            reaches = F.exists(rule["resources"], fits) | ~F.exists(rule["not_resources"], fits)
+            return (rule["allows"] == allows) & reaches
 
         return F.flatten(F.filter("rules", applies)["actions"])
 
     return F.array_except(actions(True), actions(False))
 
 
-def _named_resources(profiles: DataFrame, resources: DataFrame) -> DataFrame:
-    """Each profile with the resources that one of its patterns singles out, joined on the pattern's literal start."""
-    listed = "flatten(array_compact(concat(rules.resources, rules.not_resources)))"
-    patterns = (
-        profiles.selectExpr("*", f"explode(array_distinct({listed})) AS pattern")
-        .where(~F.col("pattern").rlike(_EVERYTHING))
-        .withColumn("start", literal_start(F.col("pattern")))
+def _mentions(profiles: DataFrame) -> DataFrame:
+    """Each profile with each ``pattern`` among those of its ``patterns`` that single out some resources."""
+    listed = F.expr("array_distinct(flatten(array_compact(concat(rules.resources, rules.not_resources))))")
+    narrow = F.filter(listed, lambda pattern: ~pattern.rlike(_EVERYTHING))
+    return profiles.withColumn("patterns", narrow).withColumn("pattern", F.explode("patterns"))
+
+
+def _steps(resources: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The patterns that match each resource, in up to two steps: those ``added`` to those already ``known``.
+
+    Patterns that many profiles have come first, a step that many resources share. The others follow,
+    so that a pattern of a resource's own has only its few profiles judged again.
+    """
+    patterns = mentions.groupBy(*_SERVICE, "pattern").agg((F.count("*") > _FEW).alias("is_common"))
+    return (
+        _matching(resources, patterns)
+        .groupBy(*_RESOURCE)
+        .agg(
+            F.expr("sort_array(collect_list(pattern) FILTER (WHERE is_common)) AS common"),
+            F.expr("sort_array(collect_list(pattern) FILTER (WHERE NOT is_common)) AS rare"),
+        )
+        .selectExpr(*_RESOURCE, "stack(2, slice(common, 1, 0), common, common, rare) AS (known, added)")
+        .where("size(added) > 0")
     )
-    lengths = patterns.groupBy(*_SERVICE).agg(F.collect_set(F.length("start")).alias("lengths"))
+
+
+def _corrections(mentions: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per distinct step and profile that it concerns, the ``actions`` held after it and, negatively, before it."""
+
+    def held_with(fitting: Column) -> Column:
+        return _held(lambda pattern: F.array_contains(fitting, pattern) | pattern.rlike(_EVERYTHING)).alias("actions")
+
+    key = F.struct(*_SERVICE, "pattern").alias("key")
+    distinct = steps.select(*_STEP).distinct().withColumn("pattern", F.explode("added"))
+    before_and_after = F.array(
+        F.struct(held_with(F.col("known")), (-F.col("entitled")).alias("entitled")),
+        F.struct(held_with(F.concat("known", "added")), F.col("entitled")),
+    )
+    return (
+        join_tiled(mentions.select("*", key), checkpoint(distinct.select(key, "known", "added")), "key", _TILE_SIDE)
+        # A profile meets a step once for each pattern that both have, and must count once.
+        .where("pattern = array_min(array_intersect(patterns, added))")
+        .select(*_STEP, F.inline(before_and_after))
+    )
+
+
+def _matching(resources: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each resource with each ``pattern`` of its account and service that matches it.
+
+    They are joined on the pattern's literal start. Where many patterns share one, as when the region is a
+    wildcard, they are also joined on the literal ``piece`` that the fewest of those have.
+    """
+    piece, pattern, resource = F.col("piece"), F.col("pattern"), F.col("resource_arn")
+    patterns = patterns.withColumn("start", literal_start(pattern))
+    pieces = patterns.withColumn("piece", F.explode(_pieces(pattern))).where(~has_wildcard(piece))
+    rarest = F.min_by(piece, F.struct(piece == "", "count", piece)).alias("piece")
+    indexed = checkpoint(
+        join_skewed(pieces, large(pieces.groupBy(*_START, "piece").count()), [*_START, "piece"])
+        .groupBy(*patterns.columns)
+        .agg(rarest, (F.max("count") > _FEW).alias("crowded"))
+        .withColumn("clue", F.when(F.col("crowded"), piece).otherwise(""))
+    )
+    lengths = indexed.groupBy(*_SERVICE).agg(F.collect_set(F.length("start")).alias("lengths"))
     starts = join_skewed(resources, lengths, _SERVICE).selectExpr(
         *_RESOURCE, "explode(array_distinct(transform(lengths, size -> left(resource_arn, size)))) AS start"
     )
+    clues = F.when(F.col("crowded"), _pieces(resource)).otherwise(F.array(F.lit("")))
     return (
-        join_skewed(starts, large(patterns), [*_SERVICE, "start"])
-        .where(F.like("resource_arn", as_like_pattern(F.col("pattern"))))
-        .select(*profiles.columns, "resource_arn")
-        .distinct()
+        join_skewed(starts, indexed.where("crowded").select(*_START, "crowded").distinct(), _START, "left")
+        .select(*starts.columns, F.explode(clues).alias("clue"))
+        .transform(join_skewed, indexed, [*_START, "clue"])
+        .where(resource.contains(piece) & matches(pattern, resource))
+        .select(*patterns.columns, "resource_arn")
     )
 
 
+def _pieces(text: Column) -> Column:
+    """The distinct pieces of a text after the row's ``start``, and the empty one, which every text has."""
+    first = F.length("start") + 1
+    places = F.sequence(first, F.greatest(first, F.length(text) - _PIECE_LENGTH + 1))
+    return F.array_union(F.transform(places, lambda at: F.substr(text, at, F.lit(_PIECE_LENGTH))), F.array(F.lit("")))
+
+
 def _recent_calls(activity: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
     """The actions that each caller has ``called`` on each resource with success, within the threshold."""
     successes = activity.where("error_code IS NULL AND split_part(resource_arn, ':', 3) = service_namespace")
