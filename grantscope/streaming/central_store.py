@@ -10,7 +10,7 @@ from grantscope import folders
 from grantscope.operators import admission, deliveries
 from grantscope.operators.accounts import flag_registered
 from grantscope.operators.deliveries import ACTIVITY_FEED, CONFIG_FEED, Feed
-from grantscope.primitives.joins import first_per_key, join_skewed, possible_matches, stack, total, without_copies
+from grantscope.primitives.joins import first_per_key, join_skewed, possible_matches, stack, total, without_rare_copies
 from grantscope.primitives.planning import large, spread
 from grantscope.sinks.tables import append_new, empty_table
 from grantscope.sources.file_trees import FileTree, as_log_files
@@ -56,7 +56,7 @@ class CentralStore:
         """
         seals = self._seals()
         if not folders.is_complete(self.spark, f"{self.folder}/recorded"):
-            append_new(without_copies(history, self.feed.key), f"{self.folder}/recorded", self.feed.key)
+            append_new(without_rare_copies(history, self.feed.key), f"{self.folder}/recorded", self.feed.key)
         if isinstance(files, FileTree):
             self._load_tree(files, seals)
         else:
@@ -124,9 +124,11 @@ class CentralStore:
         """A stream brings each file once, so those that may be admitted later are kept ``waiting`` with their texts."""
 
         def load(files: DataFrame, versions: DataFrame | None = None) -> None:
+            # Asking a join for its number of splits would run its shuffles, so the files are spread first.
+            files = spread(files, "file_path")
             files = files if seals is None else admission.with_listed_digest(files, seals)
             early = "NOT registered" if seals is None else "NOT registered OR listed_sha256 IS NULL"
-            self._load(spread(files, "file_path"), versions, self._owned(files).where(early).select(*stream.columns))
+            self._load(files, versions, self._owned(files).where(early).select(*stream.columns))
 
         if self.last_load():
             admitted, counts = checkpoint_counting(self._admitted(seals, in_tree=False))
